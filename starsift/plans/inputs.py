@@ -1,0 +1,68 @@
+"""The first steps that the jobs have in common: reading tables, and cleaning and scoring the reviews."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.functions.sentiment import star_class
+from starsift.operators.cleaning import TextCleaner
+from starsift.operators.rows import drop_nulls
+from starsift.operators.sentiment import SentimentAnalyzer
+from starsift.operators.vectors import usable_vectors
+from starsift.runtime import concurrently
+from starsift.sources.tables import read_table
+
+VECTOR_WIDTH = 64
+
+
+class Inputs:
+    """The tables of one data folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, spread)
+
+    def reviews(self) -> DataFrame:
+        """The stored reviews, laid out for text work."""
+        return self.table("reviews", spread=True)
+
+    def new_messages(self) -> DataFrame:
+        """The feed's messages that have a text, a redelivered one counting once."""
+        feed = drop_nulls(self.table("review_feed", spread=True), "review_text")
+        return feed.select("message_id", "review_text").distinct()
+
+    def vectors(self) -> DataFrame:
+        """The rows of ``labelled_vectors`` whose features are whole."""
+        return usable_vectors(self.table("labelled_vectors", spread=True), "features", VECTOR_WIDTH)
+
+    def search_stop_words(self) -> DataFrame:
+        return self.table("stop_words").where("list_name = 'similarity'")
+
+    def cleaner(self, **options: str) -> TextCleaner:
+        return TextCleaner(self.table("contractions"), self.table("stop_words"), self.table("lemmas"), **options)
+
+    def analyzer(self) -> SentimentAnalyzer:
+        return SentimentAnalyzer(self.table("sentiment_lexicon"))
+
+    def scorer(self) -> Callable[[DataFrame], DataFrame]:
+        """What adds ``cleaned_text``, its four scores and its ``sentiment`` to rows with a ``review_text``."""
+        cleaner, analyzer = concurrently(self.spark, [self.cleaner, self.analyzer])
+        return lambda reviews: analyzer.classify(cleaner.clean(reviews, "review_text"), "cleaned_text")
+
+    def cleaned_reviews(self) -> DataFrame:
+        """The reviews that have a text, with ``cleaned_text`` in its place."""
+        return self.cleaner().clean(self.reviews(), "review_text").drop("review_text")
+
+    def scored_reviews(self) -> DataFrame:
+        """The ``cleaned_reviews`` with the scores and class of the cleaned text."""
+        return self.scorer()(self.reviews()).drop("review_text")
+
+
+def with_star_class(reviews: DataFrame) -> DataFrame:
+    """The reviews that have both a text and stars, with the ``star_class`` that classifiers learn."""
+    return drop_nulls(reviews, "review_text", "review_star").withColumn("star_class", star_class())
