@@ -42,4 +42,4 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter on it. It does not look through a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.withColumn(name, value).withColumn(name, F.expr(f"explode(array({quoted(name)}))"))

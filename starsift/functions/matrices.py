@@ -24,16 +24,21 @@ class SparseRows(NamedTuple):
         matrix[self.rows[kept], np.searchsorted(columns, self.columns[kept])] = self.values[kept]
         return matrix
 
+    def squared(self) -> SparseRows:
+        return self._replace(values=self.values**2)
+
     def squared_lengths(self) -> np.ndarray:
         return np.bincount(self.rows, self.values**2, self.n_rows)
 
-    def dot(self, vector: np.ndarray) -> np.ndarray:
-        """The matrix times ``vector``."""
-        return np.bincount(self.rows, self.values * vector[self.columns], self.n_rows)
+    def dot(self, directions: np.ndarray) -> np.ndarray:
+        """Each row's dot product with each row of ``directions``."""
+        products = (self.values * direction[self.columns] for direction in directions)
+        return np.array([np.bincount(self.rows, cells, self.n_rows) for cells in products], dtype=np.float64).T
 
-    def weighted_sum(self, weights: np.ndarray, width: int) -> np.ndarray:
-        """The sum of the rows, each times its weight."""
-        return np.bincount(self.columns, self.values * weights[self.rows], width)
+    def weighted_sums(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each column of ``weights``, the sum of the rows, each times its weight."""
+        products = (self.values * column[self.rows] for column in weights.T)
+        return np.array([np.bincount(self.columns, cells, width) for cells in products], dtype=np.float64)
 
 
 def sparse_rows(vectors: pa.Array | pa.ChunkedArray) -> SparseRows:
@@ -58,3 +63,9 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
     mask = None if missing is None else pa.array(missing)
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=mask)
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """The logarithms of each row's exponentials as shares of their sum, without overflow."""
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -1,49 +1,73 @@
-"""The ways a text is cut into pieces. Java's own \\w, \\d and \\s are ASCII-only, hence the explicit classes."""
+"""The ways a text is cut into pieces.
+
+Java's own \\w, \\d and \\s are ASCII-only, hence the explicit Unicode classes. These are slow to test, and
+every byte of every review passes through here, so each pattern tries plain ASCII first.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import quoted
+
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 TYPOGRAPHIC_APOSTROPHE = "\N{RIGHT SINGLE QUOTATION MARK}"
+WORD = f"[{WORD_CHARACTERS}]++(?:['{TYPOGRAPHIC_APOSTROPHE}][{WORD_CHARACTERS}]++)*+"
 
+# With more alternatives than this, a pattern is slower than looking every word up.
+_MAX_ALTERNATIVES = 100
 
-def normalized_words(text: Column | str) -> Column:
+
+def normalized_words(text: str) -> Column:
     """The words of a text without digits, case or punctuation. 'well-made.Great 5/5' is one word."""
-    lowered = F.lower(F.regexp_replace(text, r"\p{Nd}+", ""))
-    stripped = F.regexp_replace(lowered, f"[^{WORD_CHARACTERS}{WHITE_SPACE}]+", "")
-    return F.regexp_extract_all(stripped, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+    column = quoted(text)
+    # Digits go before lower-casing, but only a sigma can tell: its form depends on whether it ends the word.
+    lowered = rf"lower(IF(contains({column}, 'Σ'), regexp_replace({column}, r'\p{{Nd}}', ''), {column}))"
+    stripped = rf"regexp_replace({lowered}, r'[^a-z ](?<![\p{{L}}\p{{Nl}}\p{{No}}_{WHITE_SPACE}])', '')"
+    spaced = f"regexp_replace({stripped}, r'[^ -~](?<=[{WHITE_SPACE}])', ' ')"
+    return F.expr(f"array_remove(split({spaced}, ' '), '')")
 
 
-def normalize(text: Column | str) -> Column:
+def normalize(text: str) -> Column:
     """The normalised words, joined by single spaces."""
     return F.array_join(normalized_words(text), " ")
 
 
-def words_and_gaps(text: Column | str) -> Column:
-    """The text cut into words, inner apostrophes included, and what lies between them. Nothing is lost."""
-    run = f"[{WORD_CHARACTERS}]++"
-    return F.regexp_extract_all(text, F.lit(f"{run}(?:['{TYPOGRAPHIC_APOSTROPHE}]{run})*+|[^{WORD_CHARACTERS}]++"), 0)
+def isolate_words(text: str, wanted: Iterable[str] | None = None) -> Column:
+    """Cut a text into pieces, losing nothing, so that each word is one; inner apostrophes belong to a word.
+
+    If only some lower-case words are ``wanted``, stretches of other words may stay in one piece.
+    """
+    plain = None if wanted is None else sorted(word for word in wanted if re.fullmatch(r"\w+", word, re.ASCII))
+    stretch = ""
+    if plain is not None and len(plain) <= _MAX_ALTERNATIVES:
+        stretch = rf"(?:(?!(?i:{'|'.join(plain)})\W)\w+[ ,.!]+)++|"
+    return F.regexp_extract_all(quoted(text), F.lit(f"{stretch}{WORD}|[^{WORD_CHARACTERS}]++"), 0)
 
 
-def space_separated(text: Column | str) -> Column:
+def space_separated(text: str) -> Column:
     """The words of a text that is already clean."""
-    return F.array_remove(F.split(text, " "), "")
+    return F.expr(f"array_remove(split({quoted(text)}, ' '), '')")
 
 
-def terms(text: Column | str) -> Column:
+def terms(text: str) -> Column:
     """What vocabularies count: the lower-cased runs of two or more word characters."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]{{2,}}"), 0)
+    spaced = f"regexp_replace(lower({quoted(text)}), r'[^a-z ](?<![{WORD_CHARACTERS}])', ' ')"
+    return F.expr(f"filter(split({spaced}, ' '), run -> length(run) > 1)")
 
 
-def sentiment_tokens(text: Column | str) -> Column:
+def sentiment_tokens(text: str) -> Column:
     """What sentiment rules read: white-space-separated pieces of two or more characters, case kept.
 
     ASCII punctuation is stripped from both ends, unless less than two characters would be left, which
     keeps emoticons whole.
     """
     visible, inner = f"[^{WHITE_SPACE}]", rf"[^\p{{Punct}}{WHITE_SPACE}]"
-    core = f"{inner}{visible}*{inner}"
-    return F.regexp_extract_all(text, F.lit(rf"(?:\p{{Punct}}++(?={core}))?+({core}|{visible}{visible}++){visible}*+"), 1)
+    plain, core = r"\p{Alpha}\p{Alpha}+(?=[.,]? )", f"{inner}{visible}*{inner}"
+    pattern = rf"(?:\p{{Punct}}++(?={core}))?+({plain}|{core}|{visible}{visible}++)(?: |{visible}*+)"
+    return F.expr(f"regexp_extract_all({quoted(text)}, r'{pattern}', 1)")

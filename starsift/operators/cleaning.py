@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import with_costly_column
-from starsift.functions.text import TYPOGRAPHIC_APOSTROPHE, normalized_words, words_and_gaps
+from starsift.functions.text import TYPOGRAPHIC_APOSTROPHE, WORD, isolate_words, normalized_words
 from starsift.operators.rows import drop_nulls
 from starsift.operators.word_table import WordTable
 from starsift.runtime import concurrently
@@ -42,14 +42,15 @@ class TextCleaner:
             words = words.where(F.col("lang") == language)
         else:
             words = words.withColumn("word", F.concat_ws(_LANGUAGE_SEPARATOR, "lang", "word"))
+        forms = contractions.where(F.rlike("form", F.lit(rf"\A{WORD}\z")))
         self._contractions, self._words = concurrently(contractions.sparkSession, [
-            lambda: WordTable(contractions.selectExpr("form AS word", "expansion")),
+            lambda: WordTable(forms.selectExpr("form AS word", "expansion")),
             lambda: WordTable(words.drop("lang")),
         ])
 
     def expand_contractions(self, frame: DataFrame, text: str, output: str = "expanded_text") -> DataFrame:
         """Add the text with whole-word contractions written out, and their number ``n_expanded``."""
-        pieces = drop_nulls(frame, text).withColumn("_pieces", words_and_gaps(text))
+        pieces = drop_nulls(frame, text).withColumn("_pieces", isolate_words(text, self._contractions.inlined_words))
         forms = F.expr(f"transform(_pieces, piece -> lower(replace(piece, '{TYPOGRAPHIC_APOSTROPHE}', chr(39))))")
         expanded = self._contractions.look_up(pieces, forms, "_forms").withColumns({
             output: F.expr("concat_ws('', zip_with(_pieces, _forms, (piece, form) -> coalesce(form.expansion, piece)))"),

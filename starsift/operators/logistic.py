@@ -1,0 +1,147 @@
+"""Fitting many penalised logistic regressions in the same few passes over the rows.
+
+MLlib's solver divides each feature by its spread. With the penalty on unscaled weights, the rare terms of
+TF-IDF then stall it: on review text it had not converged after 1,000 passes. Here Spark sums each model's
+loss, gradient and curvature. Narrow features take about 7 passes and wide ones about 35, and all candidates
+and folds of a grid search share them.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.matrices import log_softmax, sparse_rows
+from starsift.operators.array_sums import ArraySums
+
+# Up to this many weights the whole Hessian is summed, and beyond that only its diagonal.
+MAX_HESSIAN_WEIGHTS = 400
+
+# A fit ends when the next step promises less gain than this in the summed log loss.
+TOLERANCE = 1e-4
+
+
+def fit_softmax(
+    rows: DataFrame, n_classes: int, problems: Sequence[tuple[float, int | None]], max_passes: int
+) -> list[np.ndarray]:
+    """For each (penalty, fold to leave out), minimise the summed log loss plus penalty / 2 times the squared weights.
+
+    ``rows`` holds ``features``, a class index ``label`` and ``fold``. Each result has one row per class: its
+    weights, and last its intercept, which is not penalised.
+    """
+    mean = rows.select(Summarizer.mean(rows.features)).first()[0].toArray()
+    shape = (n_classes, len(mean) + 1)
+    method = _Newton if shape[0] * shape[1] <= MAX_HESSIAN_WEIGHTS else _QuasiNewton
+    searches = [method(shape, penalty, left_out) for penalty, left_out in problems]
+    sums = ArraySums(rows.select(F.unwrap_udt("features").alias("features"), "label", "fold"))
+    for _ in range(max_passes):
+        running = [search for search in searches if not search.is_done]
+        if not running:
+            break
+        totals = sums.of(partial(method.derivatives, mean=mean, trials=[(s.trial, s.left_out) for s in running]))
+        for search, total in zip(running, totals.reshape(len(running), -1)):
+            search.advance(total)
+    # The search ran on centred features, which only moves the intercepts.
+    return [np.column_stack([s.trial[:, :-1], s.trial[:, -1] - s.trial[:, :-1] @ mean]) for s in searches]
+
+
+class _Search:
+    """A descent with backtracking. Subclasses say what curvature to sum, and how to turn it into a step."""
+
+    def __init__(self, shape: tuple[int, int], penalty: float, left_out: int | None):
+        self.penalty, self.left_out = penalty, left_out
+        self.ridge = np.append(np.full(shape[1] - 1, penalty), 0)
+        self.weights = self.gradient = self.step = np.zeros(shape)
+        self.loss = np.inf
+        self.is_done = False
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.weights + self.step
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Take the summed derivatives at ``trial``, and choose the next one."""
+        trial = self.trial
+        (loss,), gradient, curvature = np.split(totals, [1, 1 + trial.size])
+        loss, gradient = loss + np.sum(self.ridge * trial**2) / 2, gradient.reshape(trial.shape) + self.ridge * trial
+        if loss > self.loss + 0.01 * np.sum(self.gradient * self.step):
+            self.step = self.step / 3
+        else:
+            self.step = -self._divide_by_curvature(gradient, curvature)
+            self.weights, self.gradient, self.loss = trial, gradient, loss
+        self.is_done = -np.sum(self.gradient * self.step) < TOLERANCE * min(1, self.penalty) + 1e-13 * self.loss
+
+    def _divide_by_curvature(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+
+class _Newton(_Search):
+    @staticmethod
+    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list) -> np.ndarray:
+        """For each trial in turn, a batch's loss, gradient and Hessian."""
+        centred = np.column_stack([sparse_rows(batch["features"]).dense(np.arange(len(mean))) - mean, np.ones(len(batch))])
+        parts = []
+        for weights, left_out in trials:
+            loss, chances, errors = _judge(centred @ weights.T, batch, left_out)
+            weighted = (chances[:, :, None] * centred[:, None, :]).reshape(len(batch), -1)
+            hessian = -(weighted.T @ weighted).reshape(weights.shape * 2)
+            classes = range(len(weights))
+            hessian[classes, :, classes] += (weighted.T @ centred).reshape(*weights.shape, -1)
+            parts += [loss, errors.T @ centred, hessian]
+        return np.concatenate(parts, axis=None)
+
+    def _divide_by_curvature(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        ridge = np.tile(self.ridge, len(gradient))
+        # Raising all intercepts alike changes nothing, so that direction is given a curvature of its own.
+        hessian = curvature.reshape(len(ridge), -1) + np.diag(ridge) + np.outer(ridge == 0, ridge == 0)
+        return np.linalg.solve(hessian, gradient.ravel()).reshape(gradient.shape)
+
+
+class _QuasiNewton(_Search):
+    """L-BFGS (Nocedal, 1980), starting every step from the diagonal of the Hessian. Sparse rows stay sparse."""
+
+    def __init__(self, shape: tuple[int, int], penalty: float, left_out: int | None):
+        super().__init__(shape, penalty, left_out)
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=40)
+
+    @staticmethod
+    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list) -> np.ndarray:
+        """For each trial in turn, a batch's loss, gradient and curvature per feature."""
+        rows, parts = sparse_rows(batch["features"]), []
+        for weights, left_out in trials:
+            slopes, intercepts = weights[:, :-1], weights[:, -1]
+            loss, chances, errors = _judge(rows.dot(slopes) - slopes @ mean + intercepts, batch, left_out)
+            doubt, error = np.mean(chances * (1 - chances), axis=1, keepdims=True), errors.sum(axis=0)
+            gradient = np.column_stack([rows.weighted_sums(errors, len(mean)) - np.outer(error, mean), error])
+            parts += [loss, gradient, rows.squared().weighted_sums(doubt, len(mean)), doubt.sum()]
+        return np.concatenate(parts, axis=None)
+
+    def _divide_by_curvature(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        diagonal, change = curvature + self.penalty, gradient - self.gradient
+        if (bend := np.sum(self.step * change)) > 0:
+            self._history.append((self.step, change, bend))
+            diagonal *= np.sum(change**2 / diagonal) / bend
+        direction, shares = gradient.copy(), []
+        for step, change, bend in reversed(self._history):
+            shares.append(np.sum(step * direction) / bend)
+            direction -= shares[-1] * change
+        direction /= diagonal
+        for step, change, bend in self._history:
+            direction += (shares.pop() - np.sum(change * direction) / bend) * step
+        return direction
+
+
+def _judge(scores: np.ndarray, batch: pa.RecordBatch, left_out: int | None) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss, the probabilities, and their excess over the truth. Left-out rows count as zeros."""
+    counted = (np.asarray(batch["fold"]) != left_out)[:, None]
+    truth = counted & (np.asarray(batch["label"])[:, None] == np.arange(scores.shape[1]))
+    log_chances = log_softmax(scores)
+    chances = np.exp(log_chances) * counted
+    return -log_chances[truth].sum(), chances, chances - truth

@@ -1,10 +1,9 @@
-"""Cross-validation and grid search. Every fit is a distributed job, and independent ones run side by side."""
+"""Cross-validation and grid search. The candidates and folds are fitted together, not one after another."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 from itertools import product
 from statistics import fmean
 from typing import Any
@@ -12,10 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.columns import RANKING_SCALE, quoted
-from starsift.operators.classifiers import Classifier, ClassifierModel
+from starsift.operators.classifiers import Classifier, Trial, fit_trials
 from starsift.operators.metrics import check_metric, evaluate
+from starsift.operators.models import ClassifierModel, predict_with_each
 from starsift.operators.splits import Folds, stratified_folds
-from starsift.runtime import concurrently, small_table
+from starsift.runtime import small_table
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,10 @@ def cross_validate(
     classifier: Classifier, frame: DataFrame, key: str, label: str, n_folds: int = 5, metric: str = "weighted_f1"
 ) -> Validation:
     """Validate on stratified folds of ``frame``, which has a ``features`` column and should be checkpointed."""
-    return _validate([classifier], stratified_folds(frame, key, label, n_folds), label, metric)[0]
+    check_metric(metric)
+    folds = stratified_folds(frame, key, label, n_folds)
+    models = fit_trials([Trial(classifier, fold) for fold in range(n_folds)], folds, label)
+    return _judge([classifier], models, folds, label, metric)[0]
 
 
 def grid_search(
@@ -73,30 +76,29 @@ def grid_search(
     metric: str = "weighted_f1",
 ) -> GridSearch:
     """Validate every combination of the settings in ``grid``, and refit the best. The first wins a tie."""
+    check_metric(metric)
     candidates = [dict(zip(grid, values)) for values in product(*grid.values())]
     classifiers = [replace(classifier, **settings) for settings in candidates]
     folds = stratified_folds(frame, key, label, n_folds)
-    validations = _validate(classifiers, folds, label, metric)
+    trials = [Trial(*trial) for trial in product(classifiers, range(n_folds))]
+    # Refitting every candidate within the same passes is cheaper than further passes for the winner.
+    refits = [Trial(candidate) for candidate in classifiers] if classifier.shares_passes else []
+    models = fit_trials(trials + refits, folds, label)
+    validations = _judge(classifiers, models[: len(trials)], folds, label, metric)
     best = max(range(len(candidates)), key=lambda place: round(validations[place].mean * RANKING_SCALE))
-    class_sizes = {name: sum(sizes) for name, sizes in folds.class_sizes.items()}
-    return GridSearch(candidates, validations, best, classifiers[best].fit(frame, label, class_sizes))
-
-
-def _validate(classifiers: Sequence[Classifier], folds: Folds, label: str, metric: str) -> list[Validation]:
-    check_metric(metric)
-
-    def held_out_predictions(candidate: int, fold: int) -> DataFrame:
-        model = classifiers[candidate].fit(folds.rows.where(f"fold != {fold}"), label, folds.sizes_without(fold))
-        predictions = model.predict(folds.rows.where(f"fold = {fold}"))
-        return predictions.selectExpr(f"{candidate} AS candidate", "fold", f"{quoted(label)} AS actual", "predicted")
-
-    numbers = range(folds.n_folds)
-    trials = [partial(held_out_predictions, *trial) for trial in product(range(len(classifiers)), numbers)]
-    predictions = reduce(DataFrame.union, concurrently(folds.rows.sparkSession, trials))
-    measured = evaluate(predictions, [metric], ["candidate", "fold"]).collect()
-    scores = {(row.candidate, row.fold): row[metric] for row in measured}
-    fold_sizes = [sum(sizes[fold] for sizes in folds.class_sizes.values()) for fold in numbers]
+    refitted = models[len(trials) + best] if refits else fit_trials([Trial(classifiers[best])], folds, label)[0]
+    return GridSearch(candidates, validations, best, refitted)
+
+
+def _judge(
+    classifiers: Sequence[Classifier], models: Sequence[ClassifierModel], folds: Folds, label: str, metric: str
+) -> list[Validation]:
+    """Score each model on the fold it has not seen. ``models`` holds each classifier's folds in turn."""
+    n_folds, rows = folds.n_folds, folds.rows.selectExpr("fold", "features", f"{quoted(label)} AS actual")
+    predictions = predict_with_each(models, rows, "model").where(f"fold = model % {n_folds}")
+    found = dict(evaluate(predictions, [metric], ["model"]).select("model", metric).collect())
+    scores = [found.get(place, 0.0) for place in range(len(models))]
     return [
-        Validation(classifier, fold_sizes, [scores.get((candidate, fold), 0.0) for fold in numbers])
-        for candidate, classifier in enumerate(classifiers)
+        Validation(classifier, folds.fold_sizes, scores[place * n_folds : (place + 1) * n_folds])
+        for place, classifier in enumerate(classifiers)
     ]

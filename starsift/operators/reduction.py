@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import sum_of_arrays
 from starsift.functions.matrices import sparse_rows, to_lists
+from starsift.operators.array_sums import ArraySums
 from starsift.runtime import small_table
 from starsift.sources.storage import Location, save_facts, saved_model
 
@@ -88,8 +88,7 @@ class PcaModel:
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
             axes, projected_mean = shared.value
-            rows = sparse_rows(vectors)
-            return to_lists(np.column_stack([rows.dot(axis) for axis in axes]) - projected_mean)
+            return to_lists(sparse_rows(vectors).dot(axes) - projected_mean)
 
         return frame.withColumn(features, project(F.unwrap_udt(features))).withColumnRenamed(features, output)
 
@@ -99,12 +98,15 @@ def _leading_axes(vectors: DataFrame, mean: np.ndarray, variances: np.ndarray, k
 
     Returns the ``k`` leading axes, and the sum of the squared projections on each.
     """
-    width = len(mean)
-    block = np.random.default_rng(0).standard_normal((min(width, k + max(10, k // 2)), width)) * variances
+    width, random = len(mean), np.random.default_rng(0)
+    sums = ArraySums(vectors.select(F.unwrap_udt("features")))
+    # The leading axes lean on the features that vary most, so the search starts from those, with a little of all.
+    block = random.standard_normal((min(width, 2 * k + 10), width)) * 1e-3
+    block[np.arange(len(block)), np.argsort(-variances)[: len(block)]] = 1
     basis, images, scatter = np.empty((0, width)), np.empty((0, width)), np.zeros(k)
     while True:
-        directions = np.linalg.qr(np.vstack([basis, block]).T).Q.T[len(basis) :]
-        block = _times_scatter_matrix(vectors, mean, directions)
+        directions = _new_directions(block[: width - len(basis)], basis, random)
+        block = sums.of(partial(_times_scatter_matrix, directions=directions, mean=mean)).reshape(-1, width)
         basis, images = np.vstack([basis, directions]), np.vstack([images, block])
         values, rotation = np.linalg.eigh(images @ basis.T)
         previous, scatter = scatter, values[::-1][:k].clip(min=0)
@@ -112,22 +114,18 @@ def _leading_axes(vectors: DataFrame, mean: np.ndarray, variances: np.ndarray, k
             return rotation.T[::-1][:k] @ basis, scatter
 
 
-def _times_scatter_matrix(vectors: DataFrame, mean: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """For each direction, the sum of the centred vectors weighted by their projections on it, in one pass."""
-    n_directions, width = directions.shape
-    shared = vectors.sparkSession.sparkContext.broadcast((np.ascontiguousarray(directions), mean))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, centre = shared.value
-        sums = np.zeros_like(block)
-        for batch in batches:
-            rows = sparse_rows(batch.column(0))
-            for direction, total in zip(block, sums):
-                projections = rows.dot(direction) - centre @ direction
-                total += rows.weighted_sum(projections, width) - centre * projections.sum()
-        yield pa.record_batch({"feature": np.arange(width), "sums": to_lists(sums.T)})
-
-    partial = vectors.select(F.unwrap_udt("features")).mapInArrow(partial_sums, "feature bigint, sums array<double>")
-    totals = partial.groupBy("feature").agg(sum_of_arrays("sums", n_directions).alias("sums")).toArrow()
-    shared.destroy()
-    return np.asarray(totals.sort_by("feature")["sums"].combine_chunks().flatten()).reshape(width, n_directions).T
+def _new_directions(block: np.ndarray, basis: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Orthonormal rows for what ``block`` adds to ``basis``. A trace of noise fills in where it adds too little."""
+    block = block / (np.abs(block).max() or 1) + 1e-7 * random.standard_normal(block.shape)
+    for _ in range(2):
+        block = block - block @ basis.T @ basis
+        lengths, rotation = np.linalg.eigh(block @ block.T)
+        block = (rotation / np.sqrt(lengths.clip(min=1e-15 * lengths[-1]))).T @ block
+    return block
+
+
+def _times_scatter_matrix(batch: pa.RecordBatch, directions: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """For each direction, the sum of the batch's centred vectors, weighted by their projections on it."""
+    rows = sparse_rows(batch.column(0))
+    projections = rows.dot(directions) - directions @ mean
+    return rows.weighted_sums(projections, len(mean)) - np.outer(projections.sum(axis=0), mean)

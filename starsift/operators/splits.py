@@ -66,8 +66,14 @@ class Folds(NamedTuple):
     n_folds: int
     class_sizes: dict[Any, list[int]]
 
-    def sizes_without(self, fold: int) -> dict[Any, int]:
-        return {label: sum(sizes) - sizes[fold] for label, sizes in self.class_sizes.items()}
+    @property
+    def fold_sizes(self) -> list[int]:
+        return [sum(sizes[fold] for sizes in self.class_sizes.values()) for fold in range(self.n_folds)]
+
+    def classes_without(self, left_out: int | None) -> list:
+        """The classes, in order, that have rows outside the fold ``left_out``."""
+        others = [fold for fold in range(self.n_folds) if fold != left_out]
+        return sorted(name for name, sizes in self.class_sizes.items() if any(sizes[fold] for fold in others))
 
 
 def stratified_split(frame: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:

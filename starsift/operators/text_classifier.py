@@ -10,9 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.classifiers import Classifier, ClassifierModel
+from starsift.operators.classifiers import Classifier, MultinomialNaiveBayes
+from starsift.operators.models import ClassifierModel
 from starsift.operators.reduction import PcaModel
 from starsift.operators.vocabulary import Vocabulary
+from starsift.runtime import materialize
 from starsift.sources.storage import Location, new_version, saved_model
 
 
@@ -37,7 +39,9 @@ class TextClassifier:
     ) -> TextClassifier:
         """Fit a vocabulary and then ``classifier`` on the same rows, which are read several times."""
         vocabulary = Vocabulary.fit(frame, text)
-        return cls(vocabulary, method, classifier.fit(vocabulary.encode(frame, text, method), label, class_sizes))
+        encoded = vocabulary.encode(frame, text, method).select(label, "features")
+        reads_once = isinstance(classifier, MultinomialNaiveBayes)
+        return cls(vocabulary, method, classifier.fit(encoded if reads_once else materialize(encoded), label, class_sizes))
 
     def predict(self, frame: DataFrame, text: str) -> DataFrame:
         """Add ``predicted`` and ``probability``. Nothing is shuffled, so ``frame`` may be a stream."""

@@ -31,6 +31,11 @@ class WordTable:
         rows = table.coalesce(1).take(bound + 1)
         self._rows = rows if len(rows) <= bound else None
 
+    @property
+    def inlined_words(self) -> list[str] | None:
+        """The listed words, or None if they were too many to fetch."""
+        return None if self._rows is None else [row.word for row in self._rows]
+
     def look_up(self, frame: DataFrame, words: Column | str, output: str) -> DataFrame:
         """Add an array that holds the entry of each of the ``words``, or null where a word is not listed."""
         if self._rows is not None:

@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.runtime import concurrently, materialize, new_work_folder
-from starsift.sources.exports import (
-    ExportFolder,
-    accepted_reviews,
-    mark_key_conflicts,
-    rejected_records,
-    validation_report,
-)
-from starsift.sources.tables import read_table
+from starsift.plans.inputs import Inputs
+from starsift.runtime import concurrently, materialize
+from starsift.sources.exports import accepted_reviews, mark_key_conflicts, rejected_records, validation_report
 from starsift.sources.versioned import Outputs
 
 
@@ -25,7 +19,7 @@ def read_reviews_csv(
     nothing tells which is right.
     """
     outputs = Outputs(spark, output_dir)
-    records = mark_key_conflicts(materialize(export_folder(spark, data_dir, exports_dir).records()))
+    records = mark_key_conflicts(materialize(Inputs(spark, data_dir).exports(exports_dir).records()))
     reviews, _ = concurrently(spark, [
         lambda: outputs.table("reviews").write(accepted_reviews(records)),
         lambda: outputs.table("quarantine").write(rejected_records(records)),
@@ -35,15 +29,6 @@ def read_reviews_csv(
 
 def validate_reviews_csv(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
     """Tell for each CSV export how many records are usable, and why the others are not."""
-    exports = export_folder(spark, data_dir, exports_dir)
+    exports = Inputs(spark, data_dir).exports(exports_dir)
     records = mark_key_conflicts(materialize(exports.records().drop("record")))
     return validation_report(records, exports.file_names())
-
-
-def export_folder(
-    spark: SparkSession, data_dir: str, exports_dir: str | None, unpack_dir: str | None = None
-) -> ExportFolder:
-    """The files in ``exports_dir``, or else those archived in the ``review_files`` table, unpacked."""
-    if exports_dir is not None:
-        return ExportFolder(spark, exports_dir)
-    return ExportFolder.unpack(read_table(spark, data_dir, "review_files"), unpack_dir or new_work_folder(spark))

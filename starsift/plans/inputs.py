@@ -11,7 +11,8 @@ from starsift.operators.cleaning import TextCleaner
 from starsift.operators.rows import drop_nulls
 from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.vectors import usable_vectors
-from starsift.runtime import concurrently
+from starsift.runtime import concurrently, new_work_folder
+from starsift.sources.exports import ExportFolder
 from starsift.sources.tables import read_table
 
 VECTOR_WIDTH = 64
@@ -31,6 +32,12 @@ class Inputs:
         """The stored reviews, laid out for text work."""
         return self.table("reviews", spread=True)
 
+    def exports(self, exports_dir: str | None, unpack_dir: str | None = None) -> ExportFolder:
+        """The CSV files in ``exports_dir``, or else those archived in the ``review_files`` table, unpacked."""
+        if exports_dir is not None:
+            return ExportFolder(self.spark, exports_dir)
+        return ExportFolder.unpack(self.table("review_files"), unpack_dir or new_work_folder(self.spark))
+
     def new_messages(self) -> DataFrame:
         """The feed's messages that have a text, a redelivered one counting once."""
         feed = drop_nulls(self.table("review_feed", spread=True), "review_text")

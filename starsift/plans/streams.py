@@ -13,7 +13,6 @@ from starsift.operators.ratings import MIN_ITEM_RATINGS, MIN_USER_RATINGS, Ratin
 from starsift.operators.text_classifier import TextClassifier
 from starsift.operators.updates import ProductSummary
 from starsift.operators.words import word_counts
-from starsift.plans.ingest import export_folder
 from starsift.plans.inputs import Inputs, with_star_class
 from starsift.runtime import materialize
 from starsift.sources.exports import REVIEW_COLUMNS
@@ -36,7 +35,7 @@ def stream_csv_ingest(
     source text. As one table, both sides come from a single read of each file and are committed together.
     """
     outputs = Outputs(spark, output_dir)
-    records = export_folder(spark, data_dir, exports_dir, outputs.path("exports")).stream_records().selectExpr(
+    records = Inputs(spark, data_dir).exports(exports_dir, outputs.path("exports")).stream_records().selectExpr(
         "file_name", *REVIEW_COLUMNS, "reason",
         "IF(reason IS NULL, NULL, record) AS record",
         "IF(reason IS NULL, 'accepted', 'quarantined') AS status",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 12
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from starsift.plans.sql import statement
 from starsift.sources.tables import SCHEMAS
@@ -51,3 +52,7 @@ def _order(row: tuple) -> tuple:
 
 def _type_name(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
