@@ -28,8 +28,8 @@ def normalized_words(text: str) -> Column:
     column = quoted(text)
     # Digits go before lower-casing, but only a sigma can tell: its form depends on whether it ends the word.
     lowered = rf"lower(IF(contains({column}, 'Σ'), regexp_replace({column}, r'\p{{Nd}}', ''), {column}))"
-    stripped = rf"regexp_replace({lowered}, r'[^a-z ](?<![\p{{L}}\p{{Nl}}\p{{No}}_{WHITE_SPACE}])', '')"
-    spaced = f"regexp_replace({stripped}, r'[^ -~](?<=[{WHITE_SPACE}])', ' ')"
+    stripped = rf"regexp_replace({lowered}, r'[^[a-z ][\p{{L}}\p{{Nl}}\p{{No}}_{WHITE_SPACE}]]', '')"
+    spaced = f"regexp_replace({stripped}, r'[[^ -~]&&[{WHITE_SPACE}]]', ' ')"
     return F.expr(f"array_remove(split({spaced}, ' '), '')")
 
 
@@ -57,7 +57,7 @@ def space_separated(text: str) -> Column:
 
 def terms(text: str) -> Column:
     """What vocabularies count: the lower-cased runs of two or more word characters."""
-    spaced = f"regexp_replace(lower({quoted(text)}), r'[^a-z ](?<![{WORD_CHARACTERS}])', ' ')"
+    spaced = f"regexp_replace(lower({quoted(text)}), r'[^[a-z ][{WORD_CHARACTERS}]]', ' ')"
     return F.expr(f"filter(split({spaced}, ' '), run -> length(run) > 1)")
 
 

@@ -78,4 +78,4 @@ def test_the_iterative_solver_copes_with_any_rank(spark, rank):
 
 def test_partial_sums_are_merged_in_a_tree(spark):
     sums = ArraySums(spark.range(0, 100, numPartitions=9).where("id >= 20"), fan_in=2)
-    assert sums.of(lambda batch: np.array([len(batch), np.sum(batch["id"])])).tolist() == [80, sum(range(20, 100))]
+    assert sums.of(lambda batch: np.array([len(batch), np.asarray(batch["id"]).sum()])).tolist() == [80, sum(range(20, 100))]
