@@ -1,61 +1,97 @@
 """Cosine similarity within one tile: two bounded blocks of vectors that a task holds in memory.
 
-A block is an Arrow table of ``key`` and ``vector``. Scores are computed a strip at a time by matrix
-multiplication, and only the wanted pairs leave the task, as (key, neighbour, similarity).
+A block is an Arrow table of ``key`` and ``vector``. Scores are computed a strip of queries at a time by matrix
+multiplication, and only the wanted pairs leave the task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from starsift.functions.columns import RANKING_SCALE
-from starsift.functions.graphs import key_order, links_to_roots, merge_components
-from starsift.functions.matrices import sparse_rows
+from starsift.functions.graphs import key_order, links_to_roots, merge_components, number_keys
+from starsift.functions.matrices import SparseRows, list_lengths, sparse_rows
 
 STRIP_ROWS = 256
 
 # Marks the pairs that are not eligible; it is below every cosine.
 EXCLUDED = -2.0
 
-# Takes a strip of scores, and gives the rows and columns of the pairs to keep.
-Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
-def highest(k: int, above: float = EXCLUDED) -> Choice:
-    """Keep the ``k`` best scores of each row, the earlier column on a tie, as far as they exceed ``above``."""
-
-    def choose(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n_rows, n_columns = scores.shape
-        kept = min(k, n_columns)
-        order = np.rint(scores * -RANKING_SCALE)
-        order *= n_columns
-        order += np.arange(n_columns)
-        rows, columns = np.repeat(np.arange(n_rows), kept), order.argpartition(kept - 1)[:, :kept].ravel()
-        eligible = scores[rows, columns] > above
-        return rows[eligible], columns[eligible]
-
-    return choose
+# Single precision is twice as fast. It holds whole numbers below the limit exactly, and a cosine within the error.
+_SINGLE_LIMIT, _SINGLE_ERROR = 2**24, 1e-6
+
+# Queries that fill less than this share of the dimensions are multiplied without being made dense.
+_SPARSE_SHARE = 1 / 30
+
+# The rows, the columns and the cosines of some cells of a strip.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Strip(NamedTuple):
+    """Dot products of queries with candidates, their squared lengths, and ``rough`` cosines to screen them by."""
+
+    dots: np.ndarray
+    row_squares: np.ndarray
+    column_squares: np.ndarray
+    rough: np.ndarray
+
+    @classmethod
+    def of(cls, dots: np.ndarray, row_squares: np.ndarray, column_squares: np.ndarray) -> Strip:
+        """A zero vector is given length 1, so that it scores 0."""
+        rows, columns = (np.where(squares > 0, squares, 1) for squares in (row_squares, column_squares))
+        rough = dots * (columns**-0.5).astype(dots.dtype)
+        rough *= (rows**-0.5).astype(dots.dtype)[:, None]
+        return cls(dots, rows, columns, rough)
+
+    def highest(self, k: int, only_positive: bool = False) -> Pairs:
+        """The ``k`` best cells of each row in order, the earlier column first on a tie."""
+        n_rows, n_columns = self.rough.shape
+        # The k-th best of the maxima of a few groups of columns is a floor for the k-th best of all, and cheap.
+        n_groups, k = min(16 * k, n_columns), min(k, n_columns)
+        maxima = self.rough[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
+        floor = np.sort(maxima)[:, -k, None] - _SINGLE_ERROR
+        lowest = np.finfo(floor.dtype).tiny if only_positive else -1 - _SINGLE_ERROR
+        return _first_of_each_row(self._reaching(floor.clip(min=lowest)), k)
+
+    def at_least(self, threshold: float) -> Pairs:
+        rows, columns, scores = self._reaching(threshold - _SINGLE_ERROR)
+        kept = np.rint(scores * RANKING_SCALE) >= np.rint(threshold * RANKING_SCALE)
+        return rows[kept], columns[kept], scores[kept]
+
+    def _reaching(self, floor: np.ndarray | float) -> Pairs:
+        rows, columns = np.divmod(np.flatnonzero(self.rough >= floor), self.rough.shape[1])
+        scores = self.dots[rows, columns] / np.sqrt(self.row_squares[rows] * self.column_squares[columns])
+        return rows, columns, scores.clip(-1, 1)
+
+
+def search_tile(
+    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], same_block: bool = False
+) -> pa.Table:
+    """The chosen (key, neighbour, similarity) pairs. With ``same_block`` both sides hold the same rows."""
+    queries, candidates = _in_key_order(queries), _in_key_order(candidates)
+    rows, columns, scores = _chosen(queries, candidates, choose, same_block)
+    return pa.table({"key": queries["key"].take(rows), "neighbour": candidates["key"].take(columns), "similarity": scores})
 
 
-def at_least(threshold: float) -> Choice:
-    """Keep the scores that reach ``threshold``."""
-    return lambda scores: np.nonzero(np.rint(scores * RANKING_SCALE) >= np.rint(threshold * RANKING_SCALE))
+def neighbour_lists(block: pa.Table, k: int) -> pa.Table:
+    """For each ``key`` of one block, ``found`` lists its ``k`` best (neighbour, similarity) above 0."""
+    block = _in_key_order(block)
+    rows, columns, scores = _chosen(block, block, lambda strip: strip.highest(k, only_positive=True), same_block=True)
+    return pa.table({"key": block["key"], "found": _as_lists(len(block), rows, block["key"].take(columns), scores)})
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, choose: Choice, same_block: bool = False) -> pa.Table:
-    """The chosen pairs of two blocks. With ``same_block`` they hold the same rows, and none meets itself."""
-    queries, candidates = _in_key_order(queries), _in_key_order(candidates)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for start, scores in _strips(queries, candidates, same_block):
-        rows, columns = choose(scores)
-        found.append((rows + start, columns, scores[rows, columns].clip(-1, 1)))
-    rows, columns, similarity = map(np.concatenate, zip(*found))
-    return pa.table({
-        "key": queries["key"].take(rows), "neighbour": candidates["key"].take(columns), "similarity": similarity
-    })
+def best_distinct(lists: pa.ListArray, k: int) -> pa.ListArray:
+    """Cut each list of (neighbour, similarity), in which a neighbour may recur, to its ``k`` best in order."""
+    neighbours, scores = lists.flatten().flatten()
+    keys, columns = number_keys(pa.chunked_array([neighbours]))
+    rows = np.repeat(np.arange(len(lists)), list_lengths(lists))
+    _, once = np.unique(rows * len(keys) + columns, return_index=True)
+    rows, columns, scores = _first_of_each_row((rows[once], columns[once], np.asarray(scores)[once]), k)
+    return _as_lists(len(lists), rows, keys.take(columns), scores)
 
 
 def link_tile(left: pa.Table, right: pa.Table, threshold: float, same_block: bool = False) -> pa.Table:
@@ -63,31 +99,73 @@ def link_tile(left: pa.Table, right: pa.Table, threshold: float, same_block: boo
     left, right = _in_key_order(left), _in_key_order(right)
     keys, offset = pa.concat_tables([left, right])["key"], 0 if same_block else len(left)
     roots = np.arange(len(keys))
-    for start, scores in _strips(left, right, same_block):
-        rows, columns = at_least(threshold)(scores)
+    for start, strip in _strips(left, right, same_block):
+        rows, columns, _ = strip.at_least(threshold)
         roots = merge_components(roots, rows + start, columns + offset)
     return links_to_roots(keys, roots)
 
 
-def cosines(dots: np.ndarray, row_squares: np.ndarray, column_squares: np.ndarray) -> np.ndarray:
-    """Divide dot products by the vectors' lengths, in place. A zero vector scores 0."""
-    lengths = np.outer(np.where(row_squares > 0, row_squares, 1), np.where(column_squares > 0, column_squares, 1))
-    return np.divide(dots, np.sqrt(lengths), out=dots)
+def _first_of_each_row(pairs: Pairs, k: int) -> Pairs:
+    """Of pairs in row and column order, each row's ``k`` best in order of rank."""
+    rows, columns, scores = pairs
+    order = np.argsort((rows << 32) - np.rint(scores * RANKING_SCALE).astype(np.int64), stable=True)
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept], scores[kept]
+
+
+def _as_lists(n_rows: int, rows: np.ndarray, neighbours: pa.ChunkedArray, scores: np.ndarray) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays([neighbours.combine_chunks(), scores], ["neighbour", "similarity"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), entries)
+
+
+def _chosen(queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], same_block: bool) -> Pairs:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for start, strip in _strips(queries, candidates, same_block):
+        rows, columns, scores = choose(strip)
+        found.append((rows + start, columns, scores))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _strips(queries: pa.Table, candidates: pa.Table, same_block: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """The scores of a few queries at a time against all candidates, each with its first query's row number."""
+def _strips(queries: pa.Table, candidates: pa.Table, same_block: bool) -> Iterator[tuple[int, Strip]]:
+    """Each strip with the row number of its first query. In the ``same_block``, no row meets itself."""
     if len(candidates) == 0:
         return
     targets = sparse_rows(candidates["vector"])
-    dimensions = np.unique(targets.columns)
-    matrix, squares = targets.dense(dimensions), targets.squared_lengths()
+    dimensions, squares = np.unique(targets.columns), targets.squared_lengths()
+    matrix = np.zeros((len(dimensions), len(candidates)), np.float32 if _are_counts(targets.values) else np.float64)
+    matrix[np.searchsorted(dimensions, targets.columns), targets.rows] = targets.values
     for start in range(0, len(queries), STRIP_ROWS):
-        strip = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
-        scores = cosines(strip.dense(dimensions) @ matrix.T, strip.squared_lengths(), squares)
+        sources = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
+        strip = Strip.of(_exact_dots(sources.narrowed(dimensions), matrix), sources.squared_lengths(), squares)
         if same_block:
-            np.fill_diagonal(scores[:, start:], EXCLUDED)
-        yield start, scores
+            np.fill_diagonal(strip.rough[:, start:], EXCLUDED)
+        yield start, strip
+
+
+def _exact_dots(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
+    """Multiply counts in single precision, and redo in double precision the few products too large for that."""
+    if matrix.dtype == np.float64 or not _are_counts(rows.values):
+        return _multiply(rows, matrix.astype(np.float64, copy=False))
+    dots = _multiply(rows, matrix)
+    if dots.max() >= _SINGLE_LIMIT:
+        columns, large = (np.flatnonzero(dots.max(axis) >= _SINGLE_LIMIT) for axis in (0, 1))
+        dots = dots.astype(np.float64)
+        dots[np.ix_(large, columns)] = rows.dense(len(matrix))[large] @ matrix[:, columns]
+    return dots
+
+
+def _multiply(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
+    if len(rows.values) >= _SPARSE_SHARE * rows.n_rows * len(matrix):
+        return rows.dense(len(matrix)).astype(matrix.dtype) @ matrix
+    values, ends = rows.values.astype(matrix.dtype), np.searchsorted(rows.rows, np.arange(rows.n_rows + 1)).tolist()
+    dots = np.empty((rows.n_rows, matrix.shape[1]), matrix.dtype)
+    for row, start, stop in zip(dots, ends, ends[1:]):
+        np.dot(values[start:stop], matrix[rows.columns[start:stop]], out=row)
+    return dots
+
+
+def _are_counts(values: np.ndarray) -> bool:
+    return bool(np.all(values == np.rint(values).clip(0, _SINGLE_LIMIT)))
 
 
 def _in_key_order(block: pa.Table) -> pa.Table:

@@ -13,6 +13,17 @@ def key_order(keys: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names]), dtype=np.int64)
 
 
+def number_keys(keys: pa.ChunkedArray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The distinct keys in ascending order, and each row's place among them."""
+    order = key_order(keys)
+    is_new = np.arange(len(keys)) == 0
+    for field in pa.table({"key": keys.take(order)}).flatten().columns:
+        is_new[1:] |= np.asarray(pc.not_equal(field[1:], field[:-1]), dtype=bool)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return keys.take(order[is_new]), places
+
+
 def merge_components(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each node's lowest connected node, return the same after adding the edges ``left``-``right``."""
     while True:
@@ -33,14 +44,8 @@ def links_to_roots(keys: pa.ChunkedArray, roots: np.ndarray) -> pa.Table:
 
 def contract_links(links: pa.Table) -> pa.Table:
     """Replace (key, neighbour) links by one from each key to the lowest key that they connect it with."""
-    ends = pa.chunked_array([*links["key"].chunks, *links["neighbour"].chunks])
-    order = key_order(ends)
-    is_new = np.arange(len(ends)) == 0
-    for field in pa.table({"key": ends.take(order)}).flatten().columns:
-        is_new[1:] |= np.asarray(pc.not_equal(field[1:], field[:-1]))
-    nodes = (np.cumsum(is_new) - 1)[np.argsort(order)]
-    roots = merge_components(np.arange(is_new.sum()), nodes[: len(links)], nodes[len(links) :])
-    return links_to_roots(ends.take(order[is_new]), roots)
+    keys, nodes = number_keys(pa.chunked_array([*links["key"].chunks, *links["neighbour"].chunks]))
+    return links_to_roots(keys, merge_components(np.arange(len(keys)), nodes[: len(links)], nodes[len(links) :]))
 
 
 def cascade(left: np.ndarray, right: np.ndarray, spare: np.ndarray) -> np.ndarray:

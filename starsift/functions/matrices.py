@@ -17,13 +17,16 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        """The matrix narrowed to the given ascending ``columns``."""
-        kept = np.isin(self.columns, columns)
-        matrix = np.zeros((self.n_rows, len(columns)))
-        matrix[self.rows[kept], np.searchsorted(columns, self.columns[kept])] = self.values[kept]
+    def dense(self, width: int) -> np.ndarray:
+        matrix = np.zeros((self.n_rows, width))
+        matrix[self.rows, self.columns] = self.values
         return matrix
 
+    def narrowed(self, columns: np.ndarray) -> SparseRows:
+        """The matrix of only the given ascending ``columns``."""
+        kept = np.isin(self.columns, columns)
+        return SparseRows(self.n_rows, self.rows[kept], np.searchsorted(columns, self.columns[kept]), self.values[kept])
+
     def squared(self) -> SparseRows:
         return self._replace(values=self.values**2)
 

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructType, TimestampType
 
+from starsift.functions.columns import quoted
 from starsift.runtime import materialize
 
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "starsift.join.broadcastBytes", 64 << 20
@@ -21,7 +23,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        size = "coalesce(sum(32 + octet_length(CAST(struct(*) AS string))), 0)"
+        size = f"coalesce(sum({_row_bytes(self.table.schema)}), 0)"
         self.n_rows, self.n_bytes = self.table.selectExpr("count(*)", size).first()
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", view: DataFrame | None = None) -> DataFrame:
@@ -42,6 +44,18 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table).join(rows, keys, how)
 
 
+def _row_bytes(fields: StructType, prefix: str = "") -> str:
+    """SQL for about the size of a row in memory."""
+    sizes = [f"{16 * len(fields)}L"]
+    for field in fields:
+        name = prefix + quoted(field.name)
+        if isinstance(field.dataType, StructType):
+            sizes.append(_row_bytes(field.dataType, f"{name}."))
+        elif not isinstance(field.dataType, (NumericType, BooleanType, TimestampType)):
+            sizes.append(f"coalesce(octet_length(string({name})), 0)")
+    return " + ".join(sizes)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
     # As a struct, a null key equals itself, so a mass of null keys is spread out like any other hot key.
     key = F.struct(*keys)

@@ -86,7 +86,7 @@ class _Newton(_Search):
     @staticmethod
     def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list) -> np.ndarray:
         """For each trial in turn, a batch's loss, gradient and Hessian."""
-        centred = np.column_stack([sparse_rows(batch["features"]).dense(np.arange(len(mean))) - mean, np.ones(len(batch))])
+        centred = np.column_stack([sparse_rows(batch["features"]).dense(len(mean)) - mean, np.ones(len(batch))])
         parts = []
         for weights, left_out in trials:
             loss, chances, errors = _judge(centred @ weights.T, batch, left_out)

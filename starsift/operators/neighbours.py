@@ -18,10 +18,10 @@ from starsift.functions import cosine
 from starsift.functions.matrices import sparse_rows, to_lists
 from starsift.operators.ordering import with_position
 from starsift.operators.rows import sample_rows
-from starsift.operators.similarity import TOP_K, best_matches, best_per_key, one_task_per_tile, pair_schema
-from starsift.runtime import materialize
+from starsift.operators.similarity import TOP_K, best_matches, best_per_key, group_by_tile
+from starsift.runtime import materialize, spread_by
 
-BLOCK_ROWS = 512
+BLOCK_ROWS = 2048
 
 # A signature packs this many terms, of this many bits each, into one integer.
 _SIGNATURE_TERMS, _TERM_BITS = 5, 12
@@ -41,23 +41,28 @@ def approximate_neighbours(
     filled = vectors.select("key", "vector").where("array_size(vector.values) > 0")
     n_rows = max(1, filled.count())
     n_blocks = math.ceil(n_rows / block_rows)
-    n_orders = n_orders or 1 + math.ceil(2 * math.log10(n_blocks))
+    n_orders = n_orders or 1 + math.ceil(math.log(n_blocks, 6))
 
     @F.arrow_udf("array<bigint>")
     def sign(batch: pa.Array) -> pa.Array:
         return to_lists(np.column_stack([_signatures(batch, [seed, order]) for order in range(n_orders)]))
 
-    def search(block: pa.Table) -> pa.Table:
-        return cosine.search_tile(block, block, cosine.highest(k, above=0), same_block=True)
-
     signed = materialize(filled.withColumn("signatures", sign("vector")))
     copies = signed.selectExpr("key", "vector", "posexplode(signatures) AS (order, signature)")
     placed = with_position(copies, ["order", "signature", "key"], "place")
     tile = f"bigint(order) * {n_blocks} + (place % {n_rows}) * {n_blocks}BD DIV {n_rows} AS tile"
-    blocks = one_task_per_tile(placed.selectExpr("key", "vector", tile), math.ceil(n_orders * n_rows / 25_000))
-    found = blocks.applyInArrow(search, pair_schema(filled, filled))
-    distinct = found.repartition("key").groupBy("key", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return best_per_key(distinct, k)
+    blocks = group_by_tile(placed.selectExpr("key", "vector", tile), n_orders * n_blocks, tiles_per_task=16)
+    key_type = filled.schema["key"].dataType.simpleString()
+    list_type = f"array<struct<neighbour: {key_type}, similarity: double>>"
+
+    @F.arrow_udf(list_type)
+    def best_distinct(found: pa.Array) -> pa.Array:
+        return cosine.best_distinct(found, k)
+
+    lists = blocks.applyInArrow(lambda block: cosine.neighbour_lists(block, k), f"key {key_type}, found {list_type}")
+    # A key has one list of k entries for each order, and no more.
+    merged = spread_by(lists, "key").groupBy("key").agg(F.expr("flatten(collect_list(found)) AS found"))
+    return merged.select("key", F.posexplode(best_distinct("found"))).selectExpr("key", "col.*", "pos + 1 AS rank")
 
 
 def neighbour_quality(
@@ -81,7 +86,9 @@ def _signatures(vectors: pa.Array, seed: list[int]) -> np.ndarray:
     """Let each row's terms run an exponential race, heavier ones faster, and pack the first few to arrive."""
     cells = sparse_rows(vectors)
     delays = np.random.default_rng(seed).exponential(size=cells.columns.max(initial=0) + 1)
-    arrival = np.lexsort((delays[cells.columns] / cells.values**_WEIGHT_POWER, cells.rows))
+    times = (delays[cells.columns] / cells.values**_WEIGHT_POWER).astype(np.float32)
+    # The bits of a positive float sort as the float does, so one integer orders by row and then by time.
+    arrival = np.argsort((cells.rows << 32) + times.view(np.int32))
     place = np.arange(len(arrival)) - np.searchsorted(cells.rows, cells.rows)
     early = place < _SIGNATURE_TERMS
     codes = (cells.columns[arrival[early]] + 1) % (1 << _TERM_BITS)

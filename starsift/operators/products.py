@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import quoted
 from starsift.operators.joins import Lookup
 from starsift.operators.rows import drop_nulls
+from starsift.runtime import spread_by
 
 PRODUCT = ("product_name", "main_department", "sub_department")
 
@@ -45,11 +46,13 @@ def product_medians(reviews: DataFrame, scores: Sequence[str] = ()) -> DataFrame
     balances, medians = [], []
     for i, value in enumerate(measures):
         rows = f"sum(IF({value} IS NULL, 0, count))"
+        so_far = f"{rows} OVER ({product} ORDER BY {value} ROWS UNBOUNDED PRECEDING)"
+        in_all = f"{rows} OVER ({product} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         # The rows up to here less the rows after here: it changes sign at the median.
-        balances.append(f"2 * {rows} OVER ({product} ORDER BY {value}) - {rows} OVER ({product}) AS balance_{i}")
+        balances.append(f"2 * {so_far} - {in_all} AS balance_{i}")
         lower, upper = (f"min(IF(balance_{i} {test} 0, {value}, NULL))" for test in (">=", ">"))
         medians.append(F.expr(f"({lower} + {upper}) / 2 AS {value}"))
-    counts = reviews.groupBy(*PRODUCT, *measures).count().selectExpr("*", *balances)
+    counts = spread_by(reviews.groupBy(*PRODUCT, *measures).count(), *PRODUCT).selectExpr("*", *balances)
     summary = counts.groupBy(*PRODUCT).agg(F.expr("sum(count) AS n_reviews"), *medians)
     return summary.withColumn("review_star", F.rint("review_star"))
 

@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions import cosine
 from starsift.functions.columns import quoted
+from starsift.functions.cosine import Strip
 from starsift.functions.graphs import cascade
 from starsift.operators.joins import Lookup
 from starsift.operators.rows import drop_nulls
-from starsift.operators.similarity import TOP_K, best_per_key, one_task_per_tile
+from starsift.operators.similarity import TOP_K, best_per_key, group_by_tile
 from starsift.runtime import materialize
 
 MIN_ITEM_RATINGS, MIN_USER_RATINGS = 300, 1500
@@ -94,9 +94,8 @@ class RatingLog:
             .selectExpr("bigint(item) AS item", "user", "value", places)
             .withColumn("tile", F.expr(f"{first_tile} + tile"))
         )
-        choose = cosine.highest(k, above=0) if n_groups == 1 else np.nonzero
-        partial = one_task_per_tile(dealt, n_groups * n_blocks**2).applyInArrow(
-            lambda tile: _item_products(tile, choose), "key bigint, neighbour bigint, similarity double"
+        partial = group_by_tile(dealt, n_groups * n_blocks**2).applyInArrow(
+            lambda tile: _item_products(tile, k if n_groups == 1 else None), "key bigint, neighbour bigint, similarity double"
         )
         sums = partial.groupBy("key", "neighbour").agg(F.expr("least(sum(similarity), 1D) AS similarity"))
         return best_per_key(sums.where("similarity > 0"), k)
@@ -114,7 +113,7 @@ class RatingLog:
         """Those that reach their minimum now, but are certain to drop below it, as (side, id)."""
         edges = self._match_both_sides(ratings.select(self.user, self.item), fragile, "inner")
         dealt = edges.toDF("user", "item", "user_spare", "item_spare").withColumn("tile", F.expr(f"pmod(xxhash64(user), {n_tasks})"))
-        removed = one_task_per_tile(dealt, n_tasks).applyInArrow(_follow_removals, "is_user boolean, id bigint")
+        removed = group_by_tile(dealt, n_tasks).applyInArrow(_follow_removals, "is_user boolean, id bigint")
         return removed.selectExpr(f"IF(is_user, 'user', '{self.item_side}') AS side", "id")
 
 
@@ -132,8 +131,8 @@ def _follow_removals(edges: pa.Table) -> pa.Table:
     return pa.table({"is_user": removed < len(users), "id": ids[removed]})
 
 
-def _item_products(tile: pa.Table, choose: cosine.Choice) -> pa.Table:
-    """The chosen dot products between the tile's left and right items."""
+def _item_products(tile: pa.Table, k: int | None) -> pa.Table:
+    """The dot products between a tile's left and right items: the ``k`` best, or all that are not zero."""
     item, value, is_left = (np.asarray(tile[name]) for name in ("item", "value", "is_left"))
     users, user = np.unique(tile["user"], return_inverse=True)
     left, right = np.unique(item[is_left]), np.unique(item[~is_left])
@@ -148,5 +147,8 @@ def _item_products(tile: pa.Table, choose: cosine.Choice) -> pa.Table:
     for cells in np.split(by_user, np.searchsorted(user[by_user], np.arange(BLOCK_USERS, len(users), BLOCK_USERS))):
         products += matrix(left, cells[is_left[cells]]) @ matrix(right, cells[~is_left[cells]]).T
     products[left[:, None] == right] = 0
-    rows, columns = choose(products) if products.size else np.nonzero(products)
+    if k is None or products.size == 0:
+        rows, columns = np.nonzero(products)
+    else:
+        rows, columns, _ = Strip.of(products, np.ones(len(left)), np.ones(len(right))).highest(k, only_positive=True)
     return pa.table({"key": left[rows], "neighbour": right[columns], "similarity": products[rows, columns]})

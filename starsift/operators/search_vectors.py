@@ -7,62 +7,92 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import highest_first, quoted
-from starsift.operators.ordering import top_per_group
+from starsift.functions.columns import RANKING_SCALE, constant
+from starsift.operators.joins import Lookup
 from starsift.operators.products import PRODUCT, product_key
-from starsift.operators.vocabulary import Vocabulary, group_term_counts
-from starsift.runtime import materialize
+from starsift.operators.vocabulary import Terms, inverse_frequency
+from starsift.runtime import concurrently, materialize, spread_by
 
 SEARCH_FEATURES = 1000
 
+# No more of one product's text than this is brought together to be counted.
+MAX_GATHERED_BYTES = 256 << 10
+
 _VECTOR_TYPE = "struct<indices: array<int>, values: array<double>>"
 
 
-def text_vectors(frame: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
+def text_vectors(frame: DataFrame, text: str, vocabulary: Terms) -> DataFrame:
     """Replace a text by the ``vector`` of its term counts."""
-    encoded = vocabulary.encode(frame, text, "bow", "vector").drop(text).withColumn("vector", F.unwrap_udt("vector"))
+    encoded = vocabulary.count(frame, text, "vector").drop(text).withColumn("vector", F.unwrap_udt("vector"))
     return encoded.withColumn("vector", _vector("vector.indices", "vector.values"))
 
 
 def dense_vector(values: str) -> Column:
     """An array column as a ``vector``."""
-    return _vector("NULL", quoted(values))
+    return _vector("NULL", values)
 
 
 @dataclass(frozen=True)
-class ProductTerms:
-    """The term ``counts`` of every product's reviews taken together, and the ``vocabulary`` fitted on them."""
+class ProductVectors:
+    """One row of (key, vector) for every product, counting the ``vocabulary`` in all its reviews together."""
 
-    counts: DataFrame
-    vocabulary: Vocabulary
+    table: DataFrame
+    vocabulary: Terms
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, text: str, max_features: int = SEARCH_FEATURES, stop_words: DataFrame | None = None
-    ) -> ProductTerms:
-        """Count in a single pass over ``reviews``, which must all name a whole product."""
-        counts = materialize(group_term_counts(reviews, PRODUCT, text))
-        return cls(counts, Vocabulary.fit_groups(counts, max_features, stop_words))
-
-    def rows(self) -> DataFrame:
-        """One row per product and vocabulary term in its reviews."""
-        return self._with_vocabulary("left_semi").select(*PRODUCT, "term", "n")
-
-    def vectors(self) -> DataFrame:
-        """One (key, vector) row per product. A product without vocabulary terms has the zero vector."""
-        cells = F.expr("sort_array(collect_list(struct(term_index, n)) FILTER (WHERE term_index IS NOT NULL)) AS cells")
-        gathered = self._with_vocabulary("left").groupBy(*PRODUCT).agg(cells)
-        return gathered.select(product_key().alias("key"), _vector("cells.term_index", "cells.n"))
+        cls,
+        reviews: DataFrame,
+        text: str,
+        max_features: int = SEARCH_FEATURES,
+        stop_words: DataFrame | None = None,
+        max_gathered_bytes: int = MAX_GATHERED_BYTES,
+    ) -> ProductVectors:
+        """``reviews`` must all name a whole product, and should be checkpointed, as they are read several times.
+
+        A typical product's reviews are scattered, and their text is far less to shuffle than their term counts.
+        For a large product it is the other way round: its counts collapse within each partition, so even a
+        product with a third of all reviews sends no more than ``max_features`` rows from each.
+        """
+        spark, texts = reviews.sparkSession, reviews.select(*PRODUCT, text).toDF(*PRODUCT, "text")
+        sizes = texts.groupBy(*PRODUCT).agg(F.expr("sum(octet_length(text) + 1) AS size"))
+        vocabulary, large = concurrently(spark, [
+            lambda: Terms.most_frequent(texts, "text", max_features, stop_words),
+            lambda: Lookup(sizes.where(f"size > {max_gathered_bytes}")),
+        ])
+        small = large.join(texts, PRODUCT, "left_anti") if large.n_rows else texts
+        gathered = spread_by(small, *PRODUCT).groupBy(*PRODUCT).agg(F.expr("concat_ws(' ', collect_list(text)) AS text"))
+        vectors = text_vectors(gathered, "text", vocabulary)
+        if large.n_rows:
+            vectors = vectors.union(_summed_counts(large.join(texts, PRODUCT, "left_semi"), vocabulary))
+        return cls(materialize(vectors.select(product_key().alias("key"), "vector")), vocabulary)
+
+    def term_rows(self) -> DataFrame:
+        """One row per product and vocabulary term in its reviews, with its count ``n``."""
+        cells = self.table.selectExpr("key", "inline(arrays_zip(vector.indices, vector.values)) AS (place, n)")
+        return cells.select("key.*", self.vocabulary.term_at("place"), F.expr("bigint(n) AS n"))
 
     def keywords(self, k: int) -> DataFrame:
-        """Each product's ``k`` terms with the highest TF-IDF ``weight``, its weights scaled to unit length."""
-        length = f"sqrt(sum(pow(n * idf, 2)) OVER (PARTITION BY {', '.join(PRODUCT)}))"
-        weights = self._with_vocabulary("inner").selectExpr(*PRODUCT, "term", f"n * idf / {length} AS weight")
-        return top_per_group(weights, PRODUCT, [highest_first("weight"), "term"], k)
-
-    def _with_vocabulary(self, how: str) -> DataFrame:
-        """The vocabulary has ``max_features`` rows at most, which bounds the broadcast and each product's rows."""
-        return self.counts.join(F.broadcast(self.vocabulary.table(self.counts.sparkSession)), "term", how)
+        """Each product's ``k`` terms with the highest TF-IDF ``weight``, taking products as the documents."""
+        # Place -1 stands in every product, and so counts them.
+        holders = dict(self.table.selectExpr("explode(array_append(vector.indices, -1))").groupBy("col").count().collect())
+        idf = constant([inverse_frequency(holders[place], holders[-1]) for place in sorted(holders)[1:]], "array<double>")
+        weights = F.zip_with("vector.indices", "vector.values", lambda place, n: n * F.get(idf, place))
+        ranked = f"""aggregate(weights, 0D, (squares, raw) -> squares + raw * raw, squares ->
+            sort_array(zip_with(vector.indices, weights, (place, raw) ->
+                struct(-rint(raw / sqrt(squares) * {RANKING_SCALE}D), place, raw / sqrt(squares) AS weight))))"""
+        best = self.table.withColumn("weights", weights).selectExpr("key", f"posexplode(slice({ranked}, 1, {k}))")
+        return best.select("key.*", F.expr("pos + 1 AS rank"), self.vocabulary.term_at("col.place"), "col.weight")
+
+
+def _summed_counts(texts: DataFrame, vocabulary: Terms) -> DataFrame:
+    cells = text_vectors(texts, "text", vocabulary).selectExpr(
+        *PRODUCT, "inline_outer(arrays_zip(vector.indices, vector.values)) AS (place, n)"
+    )
+    counts = cells.groupBy(*PRODUCT, "place").agg(F.expr("sum(n) AS n"))
+    filled = "collect_list(struct(place, n)) FILTER (WHERE n > 0)"
+    listed = counts.groupBy(*PRODUCT).agg(F.expr(f"sort_array({filled}) AS cells"))
+    return listed.select(*PRODUCT, _vector("cells.place", "cells.n"))
 
 
 def _vector(indices: str, values: str) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,8 @@ TOP_K = 10
 
 # With 1,000 dimensions a block takes 64 MB as a dense matrix.
 BLOCK_ROWS = 8192
+_MIN_BLOCK_ROWS = 1024
+_MAX_TASKS_PER_CORE = 64
 
 
 def most_similar_to(vectors: DataFrame, query: Row, k: int = TOP_K) -> DataFrame:
@@ -63,7 +65,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = TOP_K, block_rows: int = BLO
     """For every row, the ``k`` nearest other rows: (key, neighbour, similarity, rank). Zero scores count."""
 
     def search(left: pa.Table, right: pa.Table, on_diagonal: bool) -> pa.Table:
-        return cosine.search_tile(left, right, cosine.highest(k), same_block=on_diagonal)
+        return cosine.search_tile(left, right, lambda strip: strip.highest(k), same_block=on_diagonal)
 
     n_blocks = _block_count(vectors, block_rows)
     return best_per_key(_search_tiles(vectors, n_blocks, vectors, n_blocks, search), k)
@@ -73,7 +75,7 @@ def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K, bloc
     """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank)."""
 
     def search(left: pa.Table, right: pa.Table, _: bool) -> pa.Table:
-        return cosine.search_tile(left, right, cosine.highest(k, above=0))
+        return cosine.search_tile(left, right, lambda strip: strip.highest(k, only_positive=True))
 
     n_right = max(1, math.ceil(candidates.count() / block_rows))
     n_left = max(math.ceil(queries.count() / block_rows), math.ceil(_cores(queries) / n_right))
@@ -84,7 +86,7 @@ def similar_pairs(vectors: DataFrame, threshold: float, block_rows: int = BLOCK_
     """Every pair whose similarity reaches ``threshold``, once, with the lower key first."""
 
     def search(left: pa.Table, right: pa.Table, on_diagonal: bool) -> pa.Table:
-        pairs = cosine.search_tile(left, right, cosine.at_least(threshold), same_block=on_diagonal)
+        pairs = cosine.search_tile(left, right, lambda strip: strip.at_least(threshold), same_block=on_diagonal)
         return pairs.append_column("mirrored", pa.repeat(on_diagonal, len(pairs)))
 
     n_blocks = _block_count(vectors, block_rows)
@@ -123,8 +125,9 @@ def _cores(frame: DataFrame) -> int:
 
 
 def _block_count(vectors: DataFrame, block_rows: int) -> int:
-    """Enough blocks to bound their size, and to give every core a tile."""
-    return max(math.ceil(vectors.count() / block_rows), math.isqrt(_cores(vectors)))
+    """Enough blocks to bound their size and, where the rows are worth it, to give every core a few tiles."""
+    n_rows = vectors.count()
+    return max(2, math.ceil(n_rows / block_rows), min(n_rows // _MIN_BLOCK_ROWS, math.isqrt(2 * _cores(vectors))))
 
 
 def _search_tiles(
@@ -155,11 +158,12 @@ def _search_tiles(
 
     rows = dealt(left, "left_key", n_left, row_tiles)
     both = rows.unionByName(dealt(right, "right_key", n_right, column_tiles), allowMissingColumns=True)
-    return one_task_per_tile(both, n_left * n_right).applyInArrow(run, schema or pair_schema(left, right))
+    return group_by_tile(both, n_left * n_right).applyInArrow(run, schema or pair_schema(left, right))
 
 
-def one_task_per_tile(rows: DataFrame, n_tiles: int):
-    """Group by ``tile``. Tiles are small in bytes but not in work, so they must be neither hashed nor coalesced."""
-    n_tasks = min(n_tiles, 64 * _cores(rows))
+def group_by_tile(rows: DataFrame, n_tiles: int, tiles_per_task: int = 1) -> GroupedData:
+    """Group by a ``tile`` number. Tiles are small in bytes but not in work, so they are dealt out to tasks in turn."""
+    cores = _cores(rows)
+    n_tasks = min(n_tiles, cores * min(math.ceil(n_tiles / tiles_per_task / cores), _MAX_TASKS_PER_CORE))
     placed = rows.withColumn("task", F.expr(f"int(tile % {n_tasks})"))
     return placed.repartitionById(n_tasks, "task").groupBy("task", "tile")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import Lookup
 from starsift.operators.ordering import top_per_group
 from starsift.operators.products import PRODUCT, product_columns, with_product
-from starsift.runtime import materialize
+from starsift.runtime import materialize, spread_by
 from starsift.sources.versioned import VersionedTable
 
 VERSION = ("version_at", "message_id")
@@ -81,10 +81,10 @@ class ProductSummary:
         The reviews are committed last, so after a stop in between, the same messages finish the job.
         """
         if not self.reviews.exists():
-            self.build(latest_versions(messages))
+            self.build(spread_by(latest_versions(messages), "review_id"))
             return
         stored = self.reviews.read()
-        changes = Lookup(self._scored(newer_versions(messages, stored, PRODUCT), "previous"))
+        changes = Lookup(self._scored(spread_by(newer_versions(messages, stored, PRODUCT), "review_id"), "previous"))
         if changes.n_rows == 0:
             return
         changed = changes.table.drop("previous")

@@ -1,14 +1,17 @@
-"""Vocabularies, and the word-count and TF-IDF vectors that they define."""
+"""Vocabularies, and the word-count and TF-IDF vectors that they define.
+
+A vocabulary's size is bounded by ``max_features`` whatever the corpus, so it is sent to every executor, and
+encoding a text needs no shuffle.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import constant, quoted, with_costly_column
@@ -19,63 +22,62 @@ from starsift.sources.storage import Location, save_facts, saved_model
 MAX_FEATURES = 5000
 METHODS = ("bow", "tfidf")
 
-# No real term is empty. Counting this one once per document keeps documents without terms in view.
-_EVERY_DOCUMENT = ""
 
+def inverse_frequency(doc_count: int, n_documents: int) -> float:
+    """The idf of a term, smoothed and raised by one so that no term weighs nothing."""
+    return math.log((1 + n_documents) / (1 + doc_count)) + 1
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent terms of a corpus in code point order; a term's place is its index in vectors.
 
-    Its size is bounded by ``max_features`` whatever the corpus, so it is sent to every executor and encoding
-    a text needs no shuffle.
-    """
+@dataclass(frozen=True)
+class Terms:
+    """Terms in code point order. A term's place is its index in vectors."""
 
     terms: list[str]
+
+    @staticmethod
+    def most_frequent(documents: DataFrame, text: str, max_features: int, stop_words: DataFrame | None = None) -> Terms:
+        """The terms with the highest total count, the smallest on a tie, other than ``stop_words`` (word)."""
+        totals = documents.select(F.explode(terms(text)).alias("word")).groupBy("word").count()
+        if stop_words is not None:
+            totals = totals.join(stop_words, "word", "left_anti")
+        return Terms(sorted(row.word for row in totals.orderBy(F.desc("count"), "word").take(max_features)))
+
+    def count(self, frame: DataFrame, text: str, output: str) -> DataFrame:
+        """Add the sparse MLlib vector of a text's term counts. A null text has none."""
+        # The same model as CountVectorizerModel.from_vocabulary, which makes two JVM calls for every term.
+        jvm = frame.sparkSession._jvm
+        term_array = getattr(jvm, "java.util.regex.Pattern").compile(" ").split(" ".join(self.terms))
+        counter = CountVectorizerModel(getattr(jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(term_array))
+        listed = frame.withColumn("_terms", F.coalesce(terms(text), F.array()))
+        return counter.setInputCol("_terms").setOutputCol(output).transform(listed).drop("_terms")
+
+    def term_at(self, place: str) -> Column:
+        return F.get(constant(self.terms, "array<string>"), place).alias("term")
+
+
+@dataclass(frozen=True)
+class Vocabulary(Terms):
+    """The most frequent terms of a corpus, with what it takes to weight them."""
+
     total_counts: list[int]
     doc_counts: list[int]
     n_documents: int
 
     @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        text: str,
-        max_features: int = MAX_FEATURES,
-        stop_words: DataFrame | None = None,
-        allow_empty: bool = False,
-    ) -> Vocabulary:
-        """Keep the terms with the highest total count, the smallest on a tie, other than ``stop_words`` (word)."""
-        tallies = f"array(_terms, array_append(array_distinct(_terms), '{_EVERY_DOCUMENT}'))"
+    def fit(cls, documents: DataFrame, text: str, max_features: int = MAX_FEATURES) -> Vocabulary:
+        """Keep the terms with the highest total count, the smallest on a tie, in one pass over the documents."""
+        # No real term is empty. Adding that one to every document counts the documents along the way.
         totals = (
-            documents.select(terms(text).alias("_terms"))
-            .selectExpr(f"posexplode({tallies}) AS (tally, terms)")
+            documents.select(terms(text).alias("terms"))
+            .selectExpr("posexplode(array(terms, array_append(array_distinct(terms), ''))) AS (tally, terms)")
             .selectExpr("tally", "explode(terms) AS term")
             .groupBy("term")
             .agg(F.expr("count_if(tally = 0) AS total_count"), F.expr("count_if(tally = 1) AS doc_count"))
         )
-        vocabulary = cls._most_frequent(totals, max_features, stop_words)
-        if not vocabulary.terms and not allow_empty:
+        rows = sorted(totals.orderBy(F.expr("term != ''"), F.desc("total_count"), "term").take(max_features + 1))
+        if len(rows) < 2:
             raise ValueError(f"empty vocabulary: column {text!r} holds no terms")
-        return vocabulary
-
-    @classmethod
-    def fit_groups(
-        cls, counts: DataFrame, max_features: int = MAX_FEATURES, stop_words: DataFrame | None = None
-    ) -> Vocabulary:
-        """Fit on ``group_term_counts``, where each group of texts is one document. The result may be empty."""
-        totals = counts.groupBy("term").agg(F.expr("sum(n) AS total_count"), F.expr("count(*) AS doc_count"))
-        return cls._most_frequent(totals, max_features, stop_words)
-
-    @classmethod
-    def _most_frequent(cls, totals: DataFrame, max_features: int, stop_words: DataFrame | None) -> Vocabulary:
-        if stop_words is not None:
-            unwanted = stop_words.selectExpr("word AS term").where(f"term != '{_EVERY_DOCUMENT}'")
-            totals = totals.join(unwanted, "term", "left_anti")
-        order = [F.expr(f"term != '{_EVERY_DOCUMENT}'"), F.desc("total_count"), "term"]
-        rows = sorted(totals.orderBy(*order).take(max_features + 1))
-        kept = rows[1:]
-        return cls(*([row[field] for row in kept] for field in range(3)), rows[0].doc_count if rows else 0)
+        return cls(*map(list, zip(*rows[1:])), n_documents=rows[0].doc_count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
@@ -88,8 +90,7 @@ class Vocabulary:
 
     @property
     def idf(self) -> list[float]:
-        """Inverse document frequencies, smoothed and raised by one so that no term weighs nothing."""
-        return [math.log((1 + self.n_documents) / (1 + doc_count)) + 1 for doc_count in self.doc_counts]
+        return [inverse_frequency(doc_count, self.n_documents) for doc_count in self.doc_counts]
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.terms, range(len(self.terms)), self.total_counts, self.doc_counts, self.idf)
@@ -99,15 +100,13 @@ class Vocabulary:
         """Add a sparse MLlib vector: term counts for 'bow', or unit-length weights for 'tfidf'."""
         if method not in METHODS:
             raise ValueError(f"unknown method {method!r}: use one of {', '.join(METHODS)}")
-        listed = frame.withColumn("_terms", F.coalesce(terms(text), F.array()))
-        counted = self._counter(frame.sparkSession).transform(listed).drop("_terms")
         if method == "bow":
-            return counted.withColumnRenamed("_counts", output)
-        return self._weighted(counted, "_counts", output).drop("_counts")
+            return self.count(frame, text, output)
+        return self._weighted(self.count(frame, text, "_counts"), "_counts", output).drop("_counts")
 
     def attach(self, frame: DataFrame, text: str) -> DataFrame:
         """Add both encodings as three aligned arrays: ``term_indexes``, ``term_counts`` and ``weights``."""
-        encoded = self._weighted(self.encode(frame, text, "bow", "_bow"), "_bow", "_tfidf")
+        encoded = self._weighted(self.count(frame, text, "_bow"), "_bow", "_tfidf")
         both = F.struct(F.unwrap_udt("_bow").alias("bow"), F.unwrap_udt("_tfidf").alias("tfidf"))
         return with_costly_column(encoded, "_encoded", both).selectExpr(
             *map(quoted, frame.columns),
@@ -119,26 +118,9 @@ class Vocabulary:
     def term_rows(self, frame: DataFrame, key: str, text: str) -> DataFrame:
         """One row per text and vocabulary term in it, with its count ``n`` and its TF-IDF ``weight``."""
         cells = "inline(arrays_zip(term_indexes, term_counts, weights)) AS (term_index, n, weight)"
-        term = F.get(constant(self.terms, "array<string>"), "term_index").alias("term")
         rows = self.attach(frame.select(key, text), text).selectExpr(quoted(key), cells)
-        return rows.select(key, term, "term_index", "n", "weight")
-
-    def _counter(self, spark: SparkSession) -> CountVectorizerModel:
-        # The same model as CountVectorizerModel.from_vocabulary, which makes two JVM calls for every term.
-        term_array = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms))
-        model = CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(term_array))
-        return model.setInputCol("_terms").setOutputCol("_counts")
+        return rows.select(key, self.term_at("term_index"), "term_index", "n", "weight")
 
     def _weighted(self, frame: DataFrame, counts: str, output: str) -> DataFrame:
         scaling = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol=counts, outputCol="_scaled")
         return Normalizer(inputCol="_scaled", outputCol=output).transform(scaling.transform(frame)).drop("_scaled")
-
-
-def group_term_counts(frame: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
-    """The count ``n`` of each ``term`` in all texts of a group, plus a row with an empty term for every group.
-
-    Counts add up across texts, so a group's texts never have to meet: a group with a third of all rows
-    shuffles one partial count per term and partition.
-    """
-    listed = F.array_append(terms(text), _EVERY_DOCUMENT)
-    return frame.select(*groups, F.explode(listed).alias("term")).groupBy(*groups, "term").agg(F.expr("count(*) AS n"))

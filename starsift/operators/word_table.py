@@ -13,7 +13,6 @@ from starsift.functions.columns import constant
 from starsift.runtime import materialize
 
 INLINE_ROWS_SETTING, DEFAULT_INLINE_ROWS = "starsift.dictionary.inlineRows", 100_000
-WORDS_PER_BUCKET = 3
 
 
 class WordTable:
@@ -47,7 +46,7 @@ class WordTable:
     @cached_property
     def _buckets(self) -> tuple[Column, int]:
         """Spark searches a map from start to end, so the entries are hashed into many short maps."""
-        buckets: list[dict] = [{} for _ in range(len(self._rows) // WORDS_PER_BUCKET + 1)]
+        buckets: list[dict] = [{} for _ in range(1 << (len(self._rows) // 3).bit_length())]
         for row in self._rows:
             entry = {name: value for name, value in row.asDict().items() if value is not None}
             word = entry.pop("word")
@@ -56,7 +55,7 @@ class WordTable:
 
     def _inlined_entry(self, word: Column) -> Column:
         buckets, n_buckets = self._buckets
-        return F.get(buckets, (F.crc32(word) % n_buckets).cast("int"))[word]
+        return F.get(buckets, F.crc32(word).bitwiseAND(n_buckets - 1).cast("int"))[word]
 
     def _joined_entries(self, frame: DataFrame, words: Column | str, output: str) -> DataFrame:
         listed = F.col(words) if isinstance(words, str) else words

@@ -9,7 +9,7 @@ from starsift.operators import catalogue, rows
 from starsift.operators.ratings import MIN_ITEM_RATINGS, MIN_USER_RATINGS, RatingLog
 from starsift.operators.search_vectors import SEARCH_FEATURES, text_vectors
 from starsift.operators.similarity import TOP_K, similar_to_first
-from starsift.operators.vocabulary import Vocabulary
+from starsift.operators.vocabulary import Terms
 from starsift.plans.inputs import Inputs
 from starsift.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def similar_items(spark: SparkSession, data_dir: str, title: str | None = None,
     """Find the movies whose synopsis is most like that of the first one with a given title, or with any."""
     inputs = Inputs(spark, data_dir)
     movies = rows.drop_nulls(inputs.table("movies", spread=True), "synopsis").withColumnRenamed("movie_id", "key")
-    vocabulary = Vocabulary.fit(movies, "synopsis", SEARCH_FEATURES, inputs.search_stop_words(), allow_empty=True)
+    vocabulary = Terms.most_frequent(movies, "synopsis", SEARCH_FEATURES, inputs.search_stop_words())
     matches = F.col("title").isNotNull() if title is None else F.col("title") == title
     nearest = similar_to_first(text_vectors(movies, "synopsis", vocabulary), matches, k)
     return nearest.selectExpr("query_key AS query_movie_id", "rank", "key AS movie_id", "title", "similarity")

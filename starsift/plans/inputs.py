@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.sentiment import star_class
 from starsift.operators.cleaning import TextCleaner
+from starsift.operators.products import PRODUCT, with_product
 from starsift.operators.rows import drop_nulls
 from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.vectors import usable_vectors
-from starsift.runtime import concurrently, new_work_folder
+from starsift.runtime import concurrently, materialize, new_work_folder
 from starsift.sources.exports import ExportFolder
 from starsift.sources.tables import read_table
 
@@ -65,6 +66,11 @@ class Inputs:
         """The reviews that have a text, with ``cleaned_text`` in its place."""
         return self.cleaner().clean(self.reviews(), "review_text").drop("review_text")
 
+    def cleaned_product_texts(self, cleaner: TextCleaner) -> DataFrame:
+        """The product and ``cleaned_text`` of every review that has both, checkpointed."""
+        cleaned = cleaner.clean(with_product(self.reviews()), "review_text")
+        return materialize(cleaned.select(*PRODUCT, "cleaned_text"))
+
     def scored_reviews(self) -> DataFrame:
         """The ``cleaned_reviews`` with the scores and class of the cleaned text."""
         return self.scorer()(self.reviews()).drop("review_text")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from starsift.operators.products import (
 )
 from starsift.operators.recommendations import evaluate_leaving_last_out, recommend
 from starsift.operators.rows import drop_nulls, most_frequent_value, random_value
-from starsift.operators.search_vectors import SEARCH_FEATURES, ProductTerms, dense_vector, text_vectors
+from starsift.operators.search_vectors import SEARCH_FEATURES, ProductVectors, dense_vector, text_vectors
 from starsift.operators.similarity import TOP_K
-from starsift.operators.vocabulary import Vocabulary
+from starsift.operators.vocabulary import Terms
 from starsift.plans.ingest import read_reviews_csv
 from starsift.plans.inputs import VECTOR_WIDTH, Inputs
 from starsift.runtime import concurrently, materialize
@@ -65,7 +67,7 @@ def recommend_products(
     figures = ["count(DISTINCT product_name) AS n_product_names", "count_if(review_text IS NULL) AS n_null_texts_dropped"]
     name, vectors, *_ = concurrently(spark, [
         choose_name,
-        lambda: materialize(_product_terms(inputs, cleaned).vectors()),
+        lambda: _count_products(inputs, cleaned).table,
         lambda: _deliver_products(cleaned, outputs),
         lambda: outputs.report(**reviews.selectExpr(*figures).first().asDict()),
     ])
@@ -109,13 +111,12 @@ def audit_similar_reviews(spark: SparkSession, data_dir: str, n_probes: int = 20
 
 def product_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the most frequent terms in each product's cleaned reviews: the vectors that searches compare."""
-    inputs = Inputs(spark, data_dir)
-    return _product_terms(inputs, inputs.cleaned_reviews()).rows()
+    return _product_vectors(spark, data_dir).term_rows()
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """List every pair of products whose similarity reaches a threshold."""
-    return similarity.similar_pairs(_product_vectors(spark, data_dir), threshold).selectExpr(
+    return similarity.similar_pairs(_product_vectors(spark, data_dir).table, threshold).selectExpr(
         *product_columns("key", ("name_a", "main_department_a", "sub_department_a")),
         *product_columns("neighbour", ("name_b", "main_department_b", "sub_department_b")),
         "similarity",
@@ -124,7 +125,7 @@ def cosine_pairs(spark: SparkSession, data_dir: str, threshold: float = LINK_THR
 
 def product_families(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Group products that are linked, directly or through others, by very similar reviews."""
-    vectors = _product_vectors(spark, data_dir)
+    vectors = _product_vectors(spark, data_dir).table
     return connected_components(vectors.select("key"), similarity.similarity_links(vectors, threshold)).selectExpr(
         *product_columns("key"),
         *product_columns("root", ("family_name", "family_main_department", "family_sub_department")),
@@ -134,7 +135,7 @@ def product_families(spark: SparkSession, data_dir: str, threshold: float = LINK
 
 def similar_products_all(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K) -> DataFrame:
     """Write the table ``similar_products`` with the nearest products of every product."""
-    neighbours = similarity.nearest_neighbours(_product_vectors(spark, data_dir), k)
+    neighbours = similarity.nearest_neighbours(_product_vectors(spark, data_dir).table, k)
     return Outputs(spark, output_dir).table("similar_products").write(_product_pairs(neighbours))
 
 
@@ -151,13 +152,11 @@ def match_new_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     """For every message of the feed, find the stored products whose reviews read most like it."""
     inputs = Inputs(spark, data_dir)
     cleaner = inputs.cleaner()
-    terms = _product_terms(inputs, cleaner.clean(inputs.reviews(), "review_text"))
     messages = cleaner.clean(inputs.new_messages(), "review_text").selectExpr("message_id AS key", "cleaned_text")
-    queries, products = concurrently(spark, [
-        lambda: materialize(text_vectors(messages, "cleaned_text", terms.vocabulary)),
-        lambda: materialize(terms.vectors()),
+    messages, products = concurrently(spark, [
+        partial(materialize, messages), lambda: _count_products(inputs, inputs.cleaned_product_texts(cleaner)),
     ])
-    matches = similarity.best_matches(queries, products, k)
+    matches = similarity.best_matches(text_vectors(messages, "cleaned_text", products.vocabulary), products.table, k)
     return matches.selectExpr("key AS message_id", "rank", *product_columns("neighbour"), "similarity")
 
 
@@ -173,18 +172,18 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K)
     return results.withColumnRenamed("n_users", "n_reviewers")
 
 
-def _product_terms(inputs: Inputs, cleaned: DataFrame) -> ProductTerms:
-    return ProductTerms.fit(with_product(cleaned), "cleaned_text", stop_words=inputs.search_stop_words())
+def _count_products(inputs: Inputs, cleaned: DataFrame) -> ProductVectors:
+    return ProductVectors.fit(cleaned, "cleaned_text", stop_words=inputs.search_stop_words())
 
 
-def _product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _product_vectors(spark: SparkSession, data_dir: str) -> ProductVectors:
     inputs = Inputs(spark, data_dir)
-    return materialize(_product_terms(inputs, inputs.cleaned_reviews()).vectors())
+    return _count_products(inputs, inputs.cleaned_product_texts(inputs.cleaner()))
 
 
 def _review_vectors(inputs: Inputs, *columns: str) -> DataFrame:
     documents = materialize(inputs.cleaned_reviews().selectExpr("review_id AS key", "cleaned_text", *columns))
-    vocabulary = Vocabulary.fit(documents, "cleaned_text", SEARCH_FEATURES, inputs.search_stop_words(), allow_empty=True)
+    vocabulary = Terms.most_frequent(documents, "cleaned_text", SEARCH_FEATURES, inputs.search_stop_words())
     return text_vectors(documents, "cleaned_text", vocabulary)
 
 
@@ -197,12 +196,12 @@ def _histories_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataF
     scored = with_product(inputs.scored_reviews())
     scored = materialize(scored.select("review_id", "reviewer_name", *PRODUCT, "review_star", "cleaned_text", "compound"))
     authored = drop_nulls(scored, "reviewer_name").groupBy(F.col("reviewer_name").alias("user"), product_key().alias("key"))
-    history, neighbours = concurrently(spark, [
-        lambda: materialize(authored.agg(F.max("review_id").alias("last_seen"))),
-        lambda: materialize(similarity.nearest_neighbours(materialize(_product_terms(inputs, scored).vectors()))),
+    history, neighbours, sentiment = concurrently(spark, [
+        lambda: materialize(spread_by(authored.agg(F.max("review_id").alias("last_seen")), "user", "key")),
+        lambda: materialize(similarity.nearest_neighbours(_count_products(inputs, scored).table)),
+        lambda: Lookup(product_medians(scored, ["compound"]).select(product_key().alias("neighbour"), "compound")),
     ])
-    sentiment = product_medians(scored, ["compound"]).select(product_key().alias("neighbour"), "compound")
-    return history, join_lookup(neighbours, sentiment, ["neighbour"])
+    return history, sentiment.join(neighbours, ["neighbour"])
 
 
 def _deliver_products(cleaned: DataFrame, outputs: Outputs) -> None:

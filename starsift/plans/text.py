@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.functions.text import normalize
 from starsift.operators import tagging
 from starsift.operators.cleaning import DEFAULT_LANGUAGE, TextCleaner
-from starsift.operators.products import PRODUCT, with_product
+from starsift.operators.products import PRODUCT
 from starsift.operators.rows import drop_nulls
-from starsift.operators.search_vectors import ProductTerms
+from starsift.operators.search_vectors import ProductVectors
 from starsift.operators.vocabulary import MAX_FEATURES
 from starsift.operators.words import CLOUD_WORDS, top_words, with_label_share, word_counts
 from starsift.plans.inputs import Inputs
@@ -110,5 +110,5 @@ def top_words_by_sentiment(spark: SparkSession, data_dir: str, k: int = CLOUD_WO
 
 def product_keywords(spark: SparkSession, data_dir: str, k: int = 10, max_features: int = MAX_FEATURES) -> DataFrame:
     """Describe every product by the terms that set its reviews apart from those of other products."""
-    terms = ProductTerms.fit(with_product(Inputs(spark, data_dir).cleaned_reviews()), "cleaned_text", max_features)
-    return terms.keywords(k).select(*PRODUCT, "rank", "term", "weight")
+    inputs = Inputs(spark, data_dir)
+    return ProductVectors.fit(inputs.cleaned_product_texts(inputs.cleaner()), "cleaned_text", max_features).keywords(k)

@@ -44,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of costly work. Adaptive execution would merge the partitions by their bytes."""
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, min(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))), *keys)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -125,7 +125,7 @@ def accepted_reviews(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The quarantine: each rejected record's file, reason and source text."""
-    return records.where("reason IS NOT NULL").select("file_name", "reason", "record")
+    return records.where("reason IS NOT NULL").select("file_name", "reason", "record").hint("rebalance")
 
 
 def validation_report(records: DataFrame, file_names: DataFrame) -> DataFrame:

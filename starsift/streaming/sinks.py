@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.sources.versioned import Outputs
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamRunner:
     """Runs streams into the tables of an output folder.
@@ -43,8 +46,22 @@ class StreamRunner:
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        query = timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with _bounded_file_listing(self.outputs.spark):
+            query = timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+
+@contextmanager
+def _bounded_file_listing(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, Spark starts a task for every file of a batch merely to look it up."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)

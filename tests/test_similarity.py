@@ -44,6 +44,14 @@ def test_dense_neighbours_may_be_negative_or_few(spark, n_rows):
     assert_same_rows(similarity.nearest_neighbours(vectors).collect(), expected)
 
 
+def test_huge_counts_and_sparse_rows_lose_no_precision(spark):
+    random = np.random.default_rng(17)
+    matrix = (random.random((300, 400)) < 0.01) * random.choice([1, 2, 3, 5001, 999_983], (300, 400)).astype(float)
+    matrix[7, 0], matrix[8, 0] = 2**24 + 1, 0.1
+    expected = brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 3)
+    assert_same_rows(similarity.nearest_neighbours(sparse_table(spark, matrix), 3, 60).collect(), expected, 1e-13)
+
+
 def test_matches_between_two_tables_are_above_zero(spark):
     queries, candidates = word_counts(50, 14), word_counts(70)
     scores = brute_force.cosine_matrix(queries, np.pad(candidates, [(0, 0), (0, 2)]))

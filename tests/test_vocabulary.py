@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
+from starsift.operators.search_vectors import ProductVectors
 from starsift.operators.vectors import spread_columns
-from starsift.operators.vocabulary import Vocabulary
+from starsift.operators.vocabulary import Terms, Vocabulary
 from starsift.plans import features
+from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
 from starsift.sources.storage import NotFittedError
 from tests.comparison import assert_same_rows, assert_same_table, physical_plan, sql_result
@@ -25,7 +28,7 @@ def test_worked_weights_as_one_column_per_term(documents):
 def test_the_smaller_term_wins_a_tie_at_the_cut(spark, documents):
     assert Vocabulary.fit(documents, "text", max_features=3).terms == ["aa", "bb", "cc"]
     stop_words = small_table(spark, [("aa",), ("",)], "word string")
-    assert Vocabulary.fit(documents, "text", 2, stop_words) == Vocabulary(["bb", "cc"], [2, 1], [2, 1], 4)
+    assert Terms.most_frequent(documents, "text", 2, stop_words).terms == ["bb", "cc"]
 
 
 def test_encoding_needs_no_shuffle_and_no_python(spark, documents):
@@ -46,3 +49,13 @@ def test_a_saved_vocabulary_encodes_later_texts(spark, odd_dir, tmp_path):
     features.attach_features(spark, odd_dir, str(tmp_path))
     encoded = features.transform_new_texts(spark, odd_dir, vocabulary_dir=str(tmp_path / "vocabulary"))
     assert_same_table(encoded.toArrow(), sql_result("transform_new_texts", odd_dir))
+
+
+def test_large_products_are_counted_without_gathering_their_text(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    texts, stop_words = inputs.cleaned_product_texts(inputs.cleaner()), inputs.search_stop_words()
+    gathered = ProductVectors.fit(texts, "cleaned_text", stop_words=stop_words)
+    mixed = ProductVectors.fit(texts, "cleaned_text", stop_words=stop_words, max_gathered_bytes=100)
+    assert sorted(mixed.table.collect()) == sorted(gathered.table.collect())
+    blank = ProductVectors.fit(texts.withColumn("cleaned_text", F.lit("x")), "cleaned_text", max_gathered_bytes=0)
+    assert sorted(blank.table.collect()) == sorted((row.key, ([], [])) for row in gathered.table.collect())
