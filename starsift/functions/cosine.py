@@ -18,9 +18,6 @@ from starsift.functions.matrices import SparseRows, list_lengths, sparse_rows
 
 STRIP_ROWS = 256
 
-# Marks the pairs that are not eligible; it is below every cosine.
-EXCLUDED = -2.0
-
 # Single precision is twice as fast. It holds whole numbers below the limit exactly, and a cosine within the error.
 _SINGLE_LIMIT, _SINGLE_ERROR = 2**24, 1e-6
 
@@ -54,8 +51,9 @@ class Strip(NamedTuple):
         n_groups, k = min(16 * k, n_columns), min(k, n_columns)
         maxima = self.rough[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
         floor = np.sort(maxima)[:, -k, None] - _SINGLE_ERROR
-        lowest = np.finfo(floor.dtype).tiny if only_positive else -1 - _SINGLE_ERROR
-        return _first_of_each_row(self._reaching(floor.clip(min=lowest)), k)
+        if only_positive:
+            floor = floor.clip(min=np.finfo(floor.dtype).tiny)
+        return _first_of_each_row(self._reaching(floor), k)
 
     def at_least(self, threshold: float) -> Pairs:
         rows, columns, scores = self._reaching(threshold - _SINGLE_ERROR)
@@ -69,18 +67,19 @@ class Strip(NamedTuple):
 
 
 def search_tile(
-    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], same_block: bool = False
+    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], skip_lower_keys: bool = False
 ) -> pa.Table:
-    """The chosen (key, neighbour, similarity) pairs. With ``same_block`` both sides hold the same rows."""
+    """The chosen (key, neighbour, similarity) pairs. With ``skip_lower_keys``, lower neighbours may be missing."""
     queries, candidates = _in_key_order(queries), _in_key_order(candidates)
-    rows, columns, scores = _chosen(queries, candidates, choose, same_block)
-    return pa.table({"key": queries["key"].take(rows), "neighbour": candidates["key"].take(columns), "similarity": scores})
+    rows, columns, scores = _joined(_chosen(queries, candidates, choose, skip_lower_keys))
+    return pa.table([queries["key"].take(rows), candidates["key"].take(columns), scores], ["key", "neighbour", "similarity"])
 
 
 def neighbour_lists(block: pa.Table, k: int) -> pa.Table:
-    """For each ``key`` of one block, ``found`` lists its ``k`` best (neighbour, similarity) above 0."""
+    """For each ``key`` of one block, ``found`` lists at least its ``k`` best other (neighbour, similarity) above 0."""
     block = _in_key_order(block)
-    rows, columns, scores = _chosen(block, block, lambda strip: strip.highest(k, only_positive=True), same_block=True)
+    pairs = _joined(_chosen(block, block, lambda strip: strip.highest(k + 1, only_positive=True)))
+    rows, columns, scores = (part[pairs[0] != pairs[1]] for part in pairs)
     return pa.table({"key": block["key"], "found": _as_lists(len(block), rows, block["key"].take(columns), scores)})
 
 
@@ -94,14 +93,13 @@ def best_distinct(lists: pa.ListArray, k: int) -> pa.ListArray:
     return _as_lists(len(lists), rows, keys.take(columns), scores)
 
 
-def link_tile(left: pa.Table, right: pa.Table, threshold: float, same_block: bool = False) -> pa.Table:
-    """At most one (key, neighbour) link per row, connecting the same rows as all pairs that reach ``threshold``."""
+def link_tile(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """At most one (key, neighbour) link per row, connecting all rows that reach ``threshold`` with a higher key."""
     left, right = _in_key_order(left), _in_key_order(right)
-    keys, offset = pa.concat_tables([left, right])["key"], 0 if same_block else len(left)
+    keys, nodes = number_keys(pa.concat_tables([left, right])["key"])
     roots = np.arange(len(keys))
-    for start, strip in _strips(left, right, same_block):
-        rows, columns, _ = strip.at_least(threshold)
-        roots = merge_components(roots, rows + start, columns + offset)
+    for rows, columns, _ in _chosen(left, right, lambda strip: strip.at_least(threshold), skip_lower_keys=True):
+        roots = merge_components(roots, nodes[rows], nodes[len(left) + columns])
     return links_to_roots(keys, roots)
 
 
@@ -118,28 +116,29 @@ def _as_lists(n_rows: int, rows: np.ndarray, neighbours: pa.ChunkedArray, scores
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), entries)
 
 
-def _chosen(queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], same_block: bool) -> Pairs:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for start, strip in _strips(queries, candidates, same_block):
-        rows, columns, scores = choose(strip)
-        found.append((rows + start, columns, scores))
-    return tuple(map(np.concatenate, zip(*found)))
+def _joined(strips: Iterator[Pairs]) -> Pairs:
+    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    return tuple(map(np.concatenate, zip(nothing, *strips)))
 
 
-def _strips(queries: pa.Table, candidates: pa.Table, same_block: bool) -> Iterator[tuple[int, Strip]]:
-    """Each strip with the row number of its first query. In the ``same_block``, no row meets itself."""
-    if len(candidates) == 0:
-        return
+def _chosen(
+    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], skip_lower_keys: bool = False
+) -> Iterator[Pairs]:
+    """The chosen pairs of two blocks in key order, strip by strip, with row numbers in the blocks."""
     targets = sparse_rows(candidates["vector"])
     dimensions, squares = np.unique(targets.columns), targets.squared_lengths()
     matrix = np.zeros((len(dimensions), len(candidates)), np.float32 if _are_counts(targets.values) else np.float64)
     matrix[np.searchsorted(dimensions, targets.columns), targets.rows] = targets.values
-    for start in range(0, len(queries), STRIP_ROWS):
-        sources = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
-        strip = Strip.of(_exact_dots(sources.narrowed(dimensions), matrix), sources.squared_lengths(), squares)
-        if same_block:
-            np.fill_diagonal(strip.rough[:, start:], EXCLUDED)
-        yield start, strip
+    skipped = np.zeros(len(queries), np.int64)
+    if skip_lower_keys:
+        _, places = number_keys(pa.concat_tables([queries, candidates])["key"])
+        skipped = np.searchsorted(places[len(queries) :], places[: len(queries)])
+    for start, first in zip(range(0, len(queries), STRIP_ROWS), skipped[::STRIP_ROWS]):
+        if first < len(candidates):
+            sources = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
+            dots = _exact_dots(sources.narrowed(dimensions), matrix[:, first:])
+            rows, columns, scores = choose(Strip.of(dots, sources.squared_lengths(), squares[first:]))
+            yield rows + start, columns + first, scores
 
 
 def _exact_dots(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
@@ -157,10 +156,9 @@ def _exact_dots(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
 def _multiply(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
     if len(rows.values) >= _SPARSE_SHARE * rows.n_rows * len(matrix):
         return rows.dense(len(matrix)).astype(matrix.dtype) @ matrix
-    values, ends = rows.values.astype(matrix.dtype), np.searchsorted(rows.rows, np.arange(rows.n_rows + 1)).tolist()
     dots = np.empty((rows.n_rows, matrix.shape[1]), matrix.dtype)
-    for row, start, stop in zip(dots, ends, ends[1:]):
-        np.dot(values[start:stop], matrix[rows.columns[start:stop]], out=row)
+    for row, (columns, values) in zip(dots, rows._replace(values=rows.values.astype(matrix.dtype)).each()):
+        np.dot(values, matrix[columns], out=row)
     return dots
 
 

@@ -1,0 +1,50 @@
+"""What a few numbers per cell of vectors tell about the cosines that a query can find there."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+N_LIKELIEST = 2
+
+# Any positive multiplier gives a valid bound; the best of these few comes close to the best of all.
+_MULTIPLIERS = (0.05, 0.3, 0.55, 0.8)
+
+# Covers floating-point noise, and the rounding of scores that are compared at nine decimals.
+_SLACK = 1e-8
+
+
+class Envelopes(NamedTuple):
+    """By dimension and cell: the lowest and highest entry among the cell's unit vectors and 0, and its direction.
+
+    A query is given as the ``places`` and ``values`` of its unit vector.
+    """
+
+    lows: np.ndarray
+    highs: np.ndarray
+    centres: np.ndarray
+
+    def bounds(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each cell, a cosine that none of its vectors exceeds.
+
+        Since |x| <= 1, q.x <= m / 2 + sum(q x - m x^2 / 2) for every m > 0. Each summand is largest where x is
+        as close to q / m as the cell's range allows.
+        """
+        known = places < len(self.lows)
+        query, lows, highs = values[known, None], self.lows[places[known]], self.highs[places[known]]
+        closest = ((multiplier, (query / multiplier).clip(lows, highs)) for multiplier in _MULTIPLIERS)
+        return np.min([m / 2 + np.sum(x * (query - m / 2 * x), axis=0) for m, x in closest], axis=0)
+
+    def likeliest(self, places: np.ndarray, values: np.ndarray, _: float | None = None) -> np.ndarray:
+        """The few cells that point most nearly the query's way."""
+        known = places < len(self.lows)
+        return np.argsort(-np.sum(values[known, None] * self.centres[places[known]], axis=0), stable=True)[:N_LIKELIEST]
+
+    def reaching(self, places: np.ndarray, values: np.ndarray, floor: float) -> np.ndarray:
+        """The cells that may hold a cosine of ``floor`` or more."""
+        return np.flatnonzero(self.bounds(places, values) >= floor - _SLACK)
+
+    def also_reaching(self, places: np.ndarray, values: np.ndarray, floor: float) -> np.ndarray:
+        """The same, less the ``likeliest``."""
+        return np.setdiff1d(self.reaching(places, values, floor), self.likeliest(places, values), assume_unique=True)

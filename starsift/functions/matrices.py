@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,23 @@ class SparseRows(NamedTuple):
     def squared_lengths(self) -> np.ndarray:
         return np.bincount(self.rows, self.values**2, self.n_rows)
 
+    def unit(self) -> SparseRows:
+        """Every row scaled to length 1; a zero row stays as it is."""
+        lengths = np.sqrt(self.squared_lengths())
+        return self._replace(values=self.values / np.where(lengths > 0, lengths, 1)[self.rows])
+
+    def each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The columns and values of each row in turn."""
+        ends = np.searchsorted(self.rows, np.arange(self.n_rows + 1)).tolist()
+        return ((self.columns[start:stop], self.values[start:stop]) for start, stop in pairwise(ends))
+
+    def largest(self) -> tuple[np.ndarray, np.ndarray]:
+        """The column and the value of each row's largest cell; -1 and minus infinity without cells."""
+        columns, values = np.full(self.n_rows, -1), np.full(self.n_rows, -np.inf)
+        np.maximum.at(values, self.rows, self.values)
+        np.maximum.at(columns, self.rows, np.where(self.values == values[self.rows], self.columns, -1))
+        return columns, values
+
     def dot(self, directions: np.ndarray) -> np.ndarray:
         """Each row's dot product with each row of ``directions``."""
         products = (self.values * direction[self.columns] for direction in directions)

@@ -8,6 +8,7 @@ buckets, blocks cannot overflow: a mass of copies just fills many of them.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from starsift.functions import cosine
 from starsift.functions.matrices import sparse_rows, to_lists
 from starsift.operators.ordering import with_position
 from starsift.operators.rows import sample_rows
-from starsift.operators.similarity import TOP_K, best_matches, best_per_key, group_by_tile
-from starsift.runtime import materialize, spread_by
+from starsift.operators.similarity import TOP_K, best_matches, best_per_key
+from starsift.runtime import group_by_tile, materialize, spread_by
 
 BLOCK_ROWS = 2048
 
@@ -75,7 +76,8 @@ def neighbour_quality(
     """
     filled = vectors.select("key", "vector").where("array_size(vector.values) > 0")
     probes = materialize(sample_rows(filled, "key", n_probes, seed))
-    exact = best_per_key(best_matches(probes, filled, k + 1).where("key != neighbour"), k)
+    # For so few queries, one scan of a single cell is cheaper than sorting the rows into many.
+    exact = best_per_key(best_matches(probes, filled, k + 1, cell_rows=sys.maxsize).where("key != neighbour"), k)
     best = materialize(exact.groupBy("key").agg(F.sum("similarity").alias("best")))
     found = neighbours.join(F.broadcast(best), "key", "left_semi").groupBy("key").agg(F.sum("similarity").alias("found"))
     ratios = best.join(found, "key", "left").selectExpr("coalesce(found, 0) / best AS ratio")

@@ -15,8 +15,8 @@ from starsift.functions.cosine import Strip
 from starsift.functions.graphs import cascade
 from starsift.operators.joins import Lookup
 from starsift.operators.rows import drop_nulls
-from starsift.operators.similarity import TOP_K, best_per_key, group_by_tile
-from starsift.runtime import materialize
+from starsift.operators.similarity import TOP_K, best_per_key
+from starsift.runtime import group_by_tile, materialize
 
 MIN_ITEM_RATINGS, MIN_USER_RATINGS = 300, 1500
 

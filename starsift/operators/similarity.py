@@ -3,33 +3,32 @@
 The key is unique, sortable and may be a struct; the lower key wins a tie. The vector is a struct of
 ``indices`` and ``values``, as ``starsift.operators.search_vectors`` builds it.
 
-One query takes a single scan. For many queries both sides are hashed into blocks of bounded size, and
-each task multiplies one block by another and passes on only its winners. No join on terms is involved, so
-a term or vector shared by a third of all rows costs nothing extra. An exact answer still takes arithmetic
-in proportion to queries times candidates; ``starsift.operators.neighbours`` is the near-linear alternative.
+One query takes a single scan. Many queries go through ``starsift.operators.cells``, where bounds rule out
+most candidates unseen, and a task passes on only the winners among the rest. There is no join on terms, so a
+term that a third of all rows share costs nothing extra. How much the bounds save depends on the data, though;
+``starsift.operators.neighbours`` is the alternative whose cost is almost linear on any.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starsift.functions import cosine
 from starsift.functions.columns import constant, highest_first
+from starsift.functions.envelopes import Envelopes
+from starsift.operators.cells import Cells
+from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
+from starsift.runtime import materialize
 
 TOP_K = 10
+CELL_ROWS = 2048
 
-# With 1,000 dimensions a block takes 64 MB as a dense matrix.
-BLOCK_ROWS = 8192
-_MIN_BLOCK_ROWS = 1024
-_MAX_TASKS_PER_CORE = 64
+# With fewer cells than this, the bounds save less than they cost, and the candidates stay in a single one.
+MIN_CELLS = 24
 
 
 def most_similar_to(vectors: DataFrame, query: Row, k: int = TOP_K) -> DataFrame:
@@ -61,109 +60,80 @@ def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> Dat
     return most_similar_to(vectors.where(F.col("key") != query_key), query.vector, k).withColumn("query_key", query_key)
 
 
-def nearest_neighbours(vectors: DataFrame, k: int = TOP_K, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int = TOP_K, cell_rows: int = CELL_ROWS) -> DataFrame:
     """For every row, the ``k`` nearest other rows: (key, neighbour, similarity, rank). Zero scores count."""
+    return best_per_key(_shortlist(vectors, vectors, k + 1, False, cell_rows).where("key != neighbour"), k)
 
-    def search(left: pa.Table, right: pa.Table, on_diagonal: bool) -> pa.Table:
-        return cosine.search_tile(left, right, lambda strip: strip.highest(k), same_block=on_diagonal)
 
-    n_blocks = _block_count(vectors, block_rows)
-    return best_per_key(_search_tiles(vectors, n_blocks, vectors, n_blocks, search), k)
-
-
-def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K, cell_rows: int = CELL_ROWS) -> DataFrame:
     """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank)."""
+    return best_per_key(_shortlist(queries, candidates, k, True, cell_rows), k)
 
-    def search(left: pa.Table, right: pa.Table, _: bool) -> pa.Table:
-        return cosine.search_tile(left, right, lambda strip: strip.highest(k, only_positive=True))
 
-    n_right = max(1, math.ceil(candidates.count() / block_rows))
-    n_left = max(math.ceil(queries.count() / block_rows), math.ceil(_cores(queries) / n_right))
-    return best_per_key(_search_tiles(queries, n_left, candidates, n_right, search), k)
+def similar_pairs(vectors: DataFrame, threshold: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Every pair whose similarity reaches a positive ``threshold``, once, with the lower key first."""
+    cells, visits = _within_reach(vectors, threshold, cell_rows)
+    compare = partial(cosine.search_tile, choose=lambda strip: strip.at_least(threshold), skip_lower_keys=True)
+    return cells.search(visits, compare, f"{_key_fields(vectors, vectors)}, similarity double").where("key < neighbour")
 
 
-def similar_pairs(vectors: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every pair whose similarity reaches ``threshold``, once, with the lower key first."""
+def similarity_links(vectors: DataFrame, threshold: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Links (key, neighbour) that connect the same rows as the ``similar_pairs`` do, but far fewer of them.
 
-    def search(left: pa.Table, right: pa.Table, on_diagonal: bool) -> pa.Table:
-        pairs = cosine.search_tile(left, right, lambda strip: strip.at_least(threshold), same_block=on_diagonal)
-        return pairs.append_column("mirrored", pa.repeat(on_diagonal, len(pairs)))
+    Copies are linked to the first of their kind, which alone is searched, and each tile passes on a spanning
+    forest of its pairs.
+    """
+    digested = vectors.where("exists(vector.values, value -> value != 0)").withColumn("digest", _digest())
+    firsts = materialize(top_per_group(digested, ["digest"], ["key"], 1))
+    cells, visits = _within_reach(firsts, threshold, cell_rows)
+    links = cells.search(visits, partial(cosine.link_tile, threshold=threshold), _key_fields(vectors, vectors))
+    copies = join_lookup(digested.select("key", "digest"), firsts.selectExpr("digest", "key AS neighbour"), ["digest"])
+    return links.union(copies.select("key", "neighbour").where("key != neighbour"))
 
-    n_blocks = _block_count(vectors, block_rows)
-    schema = pair_schema(vectors, vectors).add("mirrored", "boolean")
-    pairs = _search_tiles(vectors, n_blocks, vectors, n_blocks, search, schema, upper_half=True)
-    return pairs.where("NOT mirrored OR key < neighbour").selectExpr(
-        "least(key, neighbour) AS key", "greatest(key, neighbour) AS neighbour", "similarity"
-    )
+
+def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
+    """Rank each key's neighbours, and keep the first ``k``."""
+    return top_per_group(pairs, ["key"], [highest_first("similarity"), "neighbour"], k)
 
 
-def similarity_links(vectors: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Links (key, neighbour) that connect the same rows as the ``similar_pairs`` do, but far fewer of them.
+def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive: bool, cell_rows: int) -> DataFrame:
+    """Distinct pairs that are sure to include every query's ``k`` best.
 
-    Each tile passes on a spanning forest of its pairs, so a mass of copies gives a link per copy, not per pair.
+    The k-th best score in a query's likeliest cells is a floor, which rules out most of the other cells.
     """
+    compare = partial(cosine.search_tile, choose=lambda strip: strip.highest(k, only_positive))
+    schema = f"{_key_fields(queries, candidates)}, similarity double"
+    if single := _single_cell(candidates, cell_rows):
+        return single.search(queries.withColumn("cell", F.lit(0)), compare, schema)
+    # Ties go to the lower key, so no copy of a vector can win beyond its first k.
+    cells = Cells.build(top_per_group(candidates.withColumn("digest", _digest()), ["digest"], ["key"], k), cell_rows)
+    lowest = F.lit(0.0 if only_positive else -1.0)
+    probes = cells.visits(queries, Envelopes.likeliest, lowest)
+    likely = materialize(best_per_key(cells.search(probes, compare, schema), k))
+    floored = queries.join(likely.where(f"rank = {k}"), "key", "left")
+    others = cells.visits(floored, Envelopes.also_reaching, F.coalesce("similarity", lowest))
+    return likely.drop("rank").union(cells.search(others, compare, schema))
 
-    def search(left: pa.Table, right: pa.Table, on_diagonal: bool) -> pa.Table:
-        return cosine.link_tile(left, right, threshold, same_block=on_diagonal)
 
-    n_blocks = _block_count(vectors, block_rows)
-    return _search_tiles(vectors, n_blocks, vectors, n_blocks, search, pair_schema(vectors, vectors)[:2], upper_half=True)
+def _within_reach(vectors: DataFrame, threshold: float, cell_rows: int) -> tuple[Cells, DataFrame]:
+    """The rows in cells, and each row's visits to the cells where it may reach ``threshold``."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0, which all pairs reach, and 1 at most")
+    if single := _single_cell(vectors, cell_rows):
+        return single, single.rows
+    cells = Cells.build(vectors, cell_rows)
+    return cells, cells.visits(vectors, Envelopes.reaching, F.lit(threshold))
 
 
-def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
-    """Rank each key's neighbours, and keep the first ``k``."""
-    return top_per_group(pairs, ["key"], [highest_first("similarity"), "neighbour"], k)
+def _single_cell(candidates: DataFrame, cell_rows: int) -> Cells | None:
+    n_rows = candidates.count()
+    return Cells(candidates.withColumn("cell", F.lit(0)), n_rows) if n_rows < MIN_CELLS * cell_rows else None
+
+
+def _digest() -> Column:
+    return F.expr("unhex(sha2(string(vector), 256))")
 
 
-def pair_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
+def _key_fields(queries: DataFrame, candidates: DataFrame) -> str:
     key, neighbour = (side.schema["key"].dataType.simpleString() for side in (queries, candidates))
-    return StructType.fromDDL(f"key {key}, neighbour {neighbour}, similarity double")
-
-
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def _block_count(vectors: DataFrame, block_rows: int) -> int:
-    """Enough blocks to bound their size and, where the rows are worth it, to give every core a few tiles."""
-    n_rows = vectors.count()
-    return max(2, math.ceil(n_rows / block_rows), min(n_rows // _MIN_BLOCK_ROWS, math.isqrt(2 * _cores(vectors))))
-
-
-def _search_tiles(
-    left: DataFrame,
-    n_left: int,
-    right: DataFrame,
-    n_right: int,
-    search: Callable[[pa.Table, pa.Table, bool], pa.Table],
-    schema: StructType | None = None,
-    upper_half: bool = False,
-) -> DataFrame:
-    """Run ``search`` on every pair of a left and a right block, or on one of each two mirrored pairs."""
-    row_tiles = f"sequence(block * {n_right} + {'block' if upper_half else 0}, block * {n_right} + {n_right - 1})"
-    column_tiles = f"sequence(block, block + {'block' if upper_half else n_left - 1} * {n_right}L, {n_right}L)"
-
-    def dealt(side: DataFrame, name: str, n_blocks: int, tiles: str) -> DataFrame:
-        key = f"CAST(key AS {side.schema['key'].dataType.simpleString()}) AS {name}"
-        blocks = side.selectExpr(key, "vector", f"pmod(xxhash64(key), {n_blocks}) AS block")
-        return blocks.selectExpr(name, "vector", f"explode({tiles}) AS tile")
-
-    def run(tile: pa.Table) -> pa.Table:
-        blocks = (
-            tile.select([name, "vector"]).filter(pc.is_valid(tile[name])).rename_columns(["key", "vector"])
-            for name in ("left_key", "right_key")
-        )
-        row, column = divmod(tile["tile"][0].as_py(), n_right)
-        return search(*blocks, row == column)
-
-    rows = dealt(left, "left_key", n_left, row_tiles)
-    both = rows.unionByName(dealt(right, "right_key", n_right, column_tiles), allowMissingColumns=True)
-    return group_by_tile(both, n_left * n_right).applyInArrow(run, schema or pair_schema(left, right))
-
-
-def group_by_tile(rows: DataFrame, n_tiles: int, tiles_per_task: int = 1) -> GroupedData:
-    """Group by a ``tile`` number. Tiles are small in bytes but not in work, so they are dealt out to tasks in turn."""
-    cores = _cores(rows)
-    n_tasks = min(n_tiles, cores * min(math.ceil(n_tiles / tiles_per_task / cores), _MAX_TASKS_PER_CORE))
-    placed = rows.withColumn("task", F.expr(f"int(tile % {n_tasks})"))
-    return placed.repartitionById(n_tasks, "task").groupBy("task", "tile")
+    return f"key {key}, neighbour {neighbour}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -10,11 +11,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
+MAX_TASKS_PER_CORE = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,15 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(cores, min(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))), *keys)
 
 
+def group_by_tile(rows: DataFrame, n_tiles: int, tiles_per_task: int = 1) -> GroupedData:
+    """Group by a ``tile`` number. Tiles are small in bytes but not in work, so they are dealt out to tasks in turn."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = min(math.ceil(n_tiles / tiles_per_task / cores), MAX_TASKS_PER_CORE)
+    n_tasks = max(1, min(n_tiles, n_waves * cores))
+    placed = rows.selectExpr("*", f"int(tile % {n_tasks}) AS task")
+    return placed.repartitionById(n_tasks, "task").groupBy("task", "tile")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -5,7 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import similarity
+from starsift import runtime
+from starsift.functions import cosine
+from starsift.functions.envelopes import Envelopes
+from starsift.operators import cells, similarity
 from starsift.operators.components import connected_components
 from starsift.operators.neighbours import approximate_neighbours, neighbour_quality
 from starsift.operators.search_vectors import dense_vector
@@ -29,45 +32,61 @@ def word_counts(n_rows: int, width: int = 12) -> np.ndarray:
     return matrix
 
 
-@pytest.mark.parametrize("block_rows", [1000, 20])
-def test_nearest_neighbours_match_brute_force(spark, block_rows):
+@pytest.fixture(params=[1000, 3], ids=["single cell", "pruned cells"])
+def cell_rows(request, monkeypatch) -> int:
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 40 if request.param > 3 else 2)
+    monkeypatch.setattr(cells, "CHUNK_ROWS", 60)
+    monkeypatch.setattr(cosine, "STRIP_ROWS", 16)
+    monkeypatch.setattr(runtime, "MAX_TASKS_PER_CORE", 1)
+    return request.param
+
+
+def test_nearest_neighbours_match_brute_force(spark, cell_rows):
     matrix = word_counts(90)
-    found = similarity.nearest_neighbours(sparse_table(spark, matrix), 5, block_rows)
+    found = similarity.nearest_neighbours(sparse_table(spark, matrix), 5, cell_rows)
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 5))
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 3, 700])
-def test_dense_neighbours_may_be_negative_or_few(spark, n_rows):
+@pytest.mark.parametrize(("n_rows", "rows_per_cell"), [(0, 10), (1, 10), (3, 10), (700, 1000), (700, 10)])
+def test_dense_neighbours_may_be_negative_or_few(spark, n_rows, rows_per_cell):
     matrix = np.random.default_rng(13).normal(size=(n_rows, 4))
-    vectors = small_table(spark, enumerate(matrix.tolist()), "key bigint, values array<double>").select("key", dense_vector("values"))
-    expected = brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 10)
-    assert_same_rows(similarity.nearest_neighbours(vectors).collect(), expected)
+    arrays = small_table(spark, enumerate(matrix.tolist()), "key bigint, values array<double>")
+    found = similarity.nearest_neighbours(arrays.select("key", dense_vector("values")), cell_rows=rows_per_cell)
+    assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 10))
 
 
-def test_huge_counts_and_sparse_rows_lose_no_precision(spark):
-    random = np.random.default_rng(17)
-    matrix = (random.random((300, 400)) < 0.01) * random.choice([1, 2, 3, 5001, 999_983], (300, 400)).astype(float)
-    matrix[7, 0], matrix[8, 0] = 2**24 + 1, 0.1
+def test_huge_counts_and_sparse_rows_lose_no_precision(spark, monkeypatch):
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 60)
+    rng = np.random.default_rng(17)
+    matrix = (rng.random((300, 400)) < 0.01) * rng.choice([1, 2, 3, 5001, 999_983], (300, 400)).astype(float)
+    matrix[7, :2] = 2**24 + 1, 0.1
     expected = brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 3)
-    assert_same_rows(similarity.nearest_neighbours(sparse_table(spark, matrix), 3, 60).collect(), expected, 1e-13)
+    assert_same_rows(similarity.nearest_neighbours(sparse_table(spark, matrix), 3).collect(), expected, 1e-13)
 
 
-def test_matches_between_two_tables_are_above_zero(spark):
-    queries, candidates = word_counts(50, 14), word_counts(70)
+def test_matches_between_two_tables_are_above_zero(spark, cell_rows):
+    queries, candidates = word_counts(50, 14), word_counts(80)
     scores = brute_force.cosine_matrix(queries, np.pad(candidates, [(0, 0), (0, 2)]))
-    found = similarity.best_matches(sparse_table(spark, queries), sparse_table(spark, candidates), 4, block_rows=20)
+    found = similarity.best_matches(sparse_table(spark, queries), sparse_table(spark, candidates), 4, cell_rows)
     assert_same_rows(found.collect(), brute_force.nearest(scores, 4, above=0, skip_self=False))
 
 
 @pytest.mark.parametrize("threshold", [0.8, 1.0])
-def test_pairs_and_links_at_a_threshold(spark, threshold):
+def test_pairs_and_links_at_a_threshold(spark, cell_rows, threshold):
     matrix = word_counts(150)
     scores, vectors = brute_force.cosine_matrix(matrix, matrix), sparse_table(spark, matrix)
     pairs = [(a, b) for a in range(150) for b in range(a + 1, 150) if round(scores[a, b], 9) >= threshold]
-    assert_same_rows(similarity.similar_pairs(vectors, threshold, 50).collect(), [(a, b, scores[a, b]) for a, b in pairs])
-    links = similarity.similarity_links(vectors, threshold, 50).collect()
+    found = similarity.similar_pairs(vectors, threshold, cell_rows)
+    assert_same_rows(found.collect(), [(a, b, scores[a, b]) for a, b in pairs])
+    links = similarity.similarity_links(vectors, threshold, cell_rows).collect()
     assert brute_force.component_roots(range(150), links) == brute_force.component_roots(range(150), pairs)
-    assert len(links) < 3 * 150 < len(pairs)
+    assert len(links) < len(pairs) / 3
+
+
+def test_rows_of_one_topic_do_not_visit_the_cells_of_others(spark):
+    matrix = np.random.default_rng(18).poisson(0.3, (1000, 50)) + 10 * np.eye(50)[np.arange(1000) % 50]
+    vectors = sparse_table(spark, matrix)
+    assert cells.Cells.build(vectors, cell_rows=20).visits(vectors, Envelopes.reaching, F.lit(0.8)).count() < 2000
 
 
 @pytest.mark.parametrize("query", [0, 4, 5])
