@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import constant
@@ -38,12 +38,19 @@ _MIN_CHUNK_ROWS = 256
 
 @dataclass(frozen=True)
 class Cells:
-    """``rows`` of (key, vector, cell), about ``cell_rows`` to a cell, and the cells' broadcast ``Envelopes``."""
+    """``n_rows`` rows of (key, vector, cell), ``cell_rows`` to a cell, and the arrays of the cells' ``Envelopes``."""
 
     rows: DataFrame
+    n_rows: int
     cell_rows: int
     envelopes: Broadcast | None = None
 
+    @classmethod
+    def single(cls, candidates: DataFrame) -> Cells:
+        """All candidates in one cell, which every query visits. It is still searched in bounded tiles."""
+        n_rows = candidates.count()
+        return cls(candidates.withColumn("cell", F.lit(0)), n_rows, n_rows)
+
     @classmethod
     def build(cls, candidates: DataFrame, cell_rows: int) -> Cells:
         """Sort the rows by the dimension in which each stands out most from the mean, and cut that order up."""
@@ -52,34 +59,43 @@ class Cells:
         n_rows, width = rows.selectExpr("count(*)", f"greatest({extent}, 1)").first()
         cell_rows = max(cell_rows, math.ceil(n_rows * width / MAX_ENVELOPE_ENTRIES))
 
-        def summed(batch: pa.RecordBatch) -> np.ndarray:
-            return sparse_rows(batch["vector"]).unit().weighted_sums(np.ones((len(batch), 1)), width)
+        def moments(batch: pa.RecordBatch) -> np.ndarray:
+            units = sparse_rows(batch["vector"]).unit()
+            return np.array([np.bincount(units.columns, f(units.values), width) for f in (np.positive, np.abs, np.square)])
 
-        mean = ArraySums(rows.select("vector")).of(summed) / n_rows
+        mean, size, square = ArraySums(rows.select("vector")).of(moments).reshape(3, width) / n_rows
+        # A dimension that is large in a few rows tells more about a row than one that is middling in all.
+        burstiness = np.sqrt((square - mean**2).clip(min=0) / np.where(size > 0, size, 1))
 
         @F.arrow_udf("dimension bigint, excess double")
         def salient(vectors: pa.Array) -> pa.Array:
             units = sparse_rows(vectors).unit()
-            excess = units._replace(values=units.values - mean[units.columns])
+            excess = units._replace(values=(units.values - mean[units.columns]) * burstiness[units.columns])
             return pa.StructArray.from_arrays(excess.largest(), ["dimension", "excess"])
 
         placed = with_position(rows.withColumn("salient", salient("vector")), ["salient", "key"], "place")
         rows = placed.selectExpr("key", "vector", f"int(place DIV {cell_rows}) AS cell")
         envelopes = _envelopes(rows, math.ceil(n_rows / cell_rows), width)
-        return cls(rows, cell_rows, rows.sparkSession.sparkContext.broadcast(envelopes))
+        return cls(rows, n_rows, cell_rows, rows.sparkSession.sparkContext.broadcast(tuple(envelopes)))
 
-    def visits(self, queries: DataFrame, choose: Callable[..., np.ndarray], floor: Column) -> DataFrame:
-        """Repeat each query for every ``cell`` that ``choose``, a method of ``Envelopes``, picks for its ``floor``."""
+    def visits(self, queries: DataFrame, choose: Callable[..., np.ndarray] = Envelopes.reaching) -> DataFrame:
+        """Repeat each (key, vector, floor) query for every ``cell`` that ``choose`` picks for it."""
+        if self.envelopes is None:
+            return queries.selectExpr("key", "vector", "0 AS cell")
         shared = self.envelopes
 
         @F.arrow_udf("array<bigint>")
         def chosen(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            rows = zip(sparse_rows(vectors).unit().each(), floors.to_pylist())
-            return pa.array([choose(shared.value, *row, lowest) for row, lowest in rows], pa.list_(pa.int64()))
+            envelopes, rows = Envelopes(*shared.value), zip(sparse_rows(vectors).unit().each(), floors.to_pylist())
+            return pa.array([choose(envelopes, *row, lowest) for row, lowest in rows], pa.list_(pa.int64()))
 
-        routed = materialize(queries.select("key", "vector", chosen("vector", floor).alias("cells")))
+        routed = materialize(queries.select("key", "vector", chosen("vector", "floor").alias("cells")))
         return routed.selectExpr("key", "vector", "explode(CAST(cells AS array<int>)) AS cell")
 
+    def visited_share(self, queries: DataFrame) -> float:
+        """The share of all comparisons that these (key, vector, floor) queries still have to make."""
+        return self.visits(queries).count() * self.cell_rows / max(1, queries.count() * self.n_rows)
+
     def search(self, visits: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``compare`` on the queries and the candidates of every tile that the ``visits`` call for."""
         n_visits = dict(visits.groupBy("cell").count().collect())

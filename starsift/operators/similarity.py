@@ -3,10 +3,11 @@
 The key is unique, sortable and may be a struct; the lower key wins a tie. The vector is a struct of
 ``indices`` and ``values``, as ``starsift.operators.search_vectors`` builds it.
 
-One query takes a single scan. Many queries go through ``starsift.operators.cells``, where bounds rule out
-most candidates unseen, and a task passes on only the winners among the rest. There is no join on terms, so a
-term that a third of all rows share costs nothing extra. How much the bounds save depends on the data, though;
-``starsift.operators.neighbours`` is the alternative whose cost is almost linear on any.
+One query takes a single scan. Many queries are compared with the candidates in bounded tiles, each of which
+passes on only its winners. There is no join on terms, so a term in a third of all rows costs nothing extra.
+For large inputs, the bounds of ``starsift.operators.cells`` are tried on a few queries, and used if they rule
+out enough candidates unseen. Where they do not, the arithmetic goes with queries times candidates, and
+``starsift.operators.neighbours`` is the alternative whose cost is almost linear.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from starsift.functions.envelopes import Envelopes
 from starsift.operators.cells import Cells
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
+from starsift.operators.rows import sample_rows
 from starsift.runtime import materialize
 
 TOP_K = 10
 CELL_ROWS = 2048
 
-# With fewer cells than this, the bounds save less than they cost, and the candidates stay in a single one.
-MIN_CELLS = 24
+# With fewer cells, or with more of them visited by the trial queries, the bounds cost more than they save.
+MIN_CELLS, MAX_VISITED_SHARE = 48, 0.5
+_TRIAL_QUERIES = 256
 
 
 def most_similar_to(vectors: DataFrame, query: Row, k: int = TOP_K) -> DataFrame:
@@ -83,11 +86,12 @@ def similarity_links(vectors: DataFrame, threshold: float, cell_rows: int = CELL
     Copies are linked to the first of their kind, which alone is searched, and each tile passes on a spanning
     forest of its pairs.
     """
-    digested = vectors.where("exists(vector.values, value -> value != 0)").withColumn("digest", _digest())
-    firsts = materialize(top_per_group(digested, ["digest"], ["key"], 1))
+    filled = vectors.where("exists(vector.values, value -> value != 0)")
+    firsts = materialize(_first_copies(filled, 1))
     cells, visits = _within_reach(firsts, threshold, cell_rows)
     links = cells.search(visits, partial(cosine.link_tile, threshold=threshold), _key_fields(vectors, vectors))
-    copies = join_lookup(digested.select("key", "digest"), firsts.selectExpr("digest", "key AS neighbour"), ["digest"])
+    originals = firsts.selectExpr("digest", "key AS neighbour")
+    copies = join_lookup(filled.select("key", _digest().alias("digest")), originals, ["digest"])
     return links.union(copies.select("key", "neighbour").where("key != neighbour"))
 
 
@@ -103,31 +107,45 @@ def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive:
     """
     compare = partial(cosine.search_tile, choose=lambda strip: strip.highest(k, only_positive))
     schema = f"{_key_fields(queries, candidates)}, similarity double"
-    if single := _single_cell(candidates, cell_rows):
-        return single.search(queries.withColumn("cell", F.lit(0)), compare, schema)
-    # Ties go to the lower key, so no copy of a vector can win beyond its first k.
-    cells = Cells.build(top_per_group(candidates.withColumn("digest", _digest()), ["digest"], ["key"], k), cell_rows)
-    lowest = F.lit(0.0 if only_positive else -1.0)
-    probes = cells.visits(queries, Envelopes.likeliest, lowest)
-    likely = materialize(best_per_key(cells.search(probes, compare, schema), k))
-    floored = queries.join(likely.where(f"rank = {k}"), "key", "left")
-    others = cells.visits(floored, Envelopes.also_reaching, F.coalesce("similarity", lowest))
-    return likely.drop("rank").union(cells.search(others, compare, schema))
+
+    def best_in(cells: Cells, visits: DataFrame) -> DataFrame:
+        return materialize(best_per_key(cells.search(visits, compare, schema), k))
+
+    def with_floors(rows: DataFrame, best: DataFrame) -> DataFrame:
+        floor = f"coalesce(similarity, {0 if only_positive else -1}) AS floor"
+        return rows.join(best.where(f"rank = {k}"), "key", "left").selectExpr("key", "vector", floor)
+
+    whole = Cells.single(candidates)
+    if whole.n_rows >= MIN_CELLS * cell_rows:
+        # Ties go to the lower key, so no copy of a vector can win beyond its first k.
+        cells = Cells.build(_first_copies(candidates, k), cell_rows)
+        whole, trial = Cells.single(cells.rows), _trial_queries(queries)
+        if cells.visited_share(with_floors(trial, best_in(whole, whole.visits(trial)))) <= MAX_VISITED_SHARE:
+            likely = best_in(cells, cells.visits(queries.selectExpr("*", "-1D AS floor"), Envelopes.likeliest))
+            others = cells.visits(with_floors(queries, likely), Envelopes.also_reaching)
+            return likely.drop("rank").union(cells.search(others, compare, schema))
+    return whole.search(whole.visits(queries), compare, schema)
 
 
 def _within_reach(vectors: DataFrame, threshold: float, cell_rows: int) -> tuple[Cells, DataFrame]:
     """The rows in cells, and each row's visits to the cells where it may reach ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0, which all pairs reach, and 1 at most")
-    if single := _single_cell(vectors, cell_rows):
-        return single, single.rows
-    cells = Cells.build(vectors, cell_rows)
-    return cells, cells.visits(vectors, Envelopes.reaching, F.lit(threshold))
+    chosen, queries = Cells.single(vectors), vectors.withColumn("floor", F.lit(float(threshold)))
+    if chosen.n_rows >= MIN_CELLS * cell_rows:
+        cells = Cells.build(vectors, cell_rows)
+        if cells.visited_share(_trial_queries(queries)) <= MAX_VISITED_SHARE:
+            chosen = cells
+    return chosen, chosen.visits(queries)
+
+
+def _trial_queries(queries: DataFrame) -> DataFrame:
+    """A sample that decides how to search, and has no effect on what is found."""
+    return materialize(sample_rows(queries, "key", _TRIAL_QUERIES, seed=0))
 
 
-def _single_cell(candidates: DataFrame, cell_rows: int) -> Cells | None:
-    n_rows = candidates.count()
-    return Cells(candidates.withColumn("cell", F.lit(0)), n_rows) if n_rows < MIN_CELLS * cell_rows else None
+def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
+    return top_per_group(vectors.withColumn("digest", _digest()), ["digest"], ["key"], k)
 
 
 def _digest() -> Column:

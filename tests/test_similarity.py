@@ -32,13 +32,16 @@ def word_counts(n_rows: int, width: int = 12) -> np.ndarray:
     return matrix
 
 
-@pytest.fixture(params=[1000, 3], ids=["single cell", "pruned cells"])
+@pytest.fixture(params=[(1000, 0), (3, 0), (3, 9)], ids=["too few cells", "bounds save too little", "pruned"])
 def cell_rows(request, monkeypatch) -> int:
-    monkeypatch.setattr(cells, "BLOCK_ROWS", 40 if request.param > 3 else 2)
+    rows, max_visited_share = request.param
+    monkeypatch.setattr(similarity, "MAX_VISITED_SHARE", max_visited_share)
+    monkeypatch.setattr(similarity, "MIN_CELLS", 2)
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 2 if max_visited_share else 40)
     monkeypatch.setattr(cells, "CHUNK_ROWS", 60)
     monkeypatch.setattr(cosine, "STRIP_ROWS", 16)
     monkeypatch.setattr(runtime, "MAX_TASKS_PER_CORE", 1)
-    return request.param
+    return rows
 
 
 def test_nearest_neighbours_match_brute_force(spark, cell_rows):
@@ -48,7 +51,8 @@ def test_nearest_neighbours_match_brute_force(spark, cell_rows):
 
 
 @pytest.mark.parametrize(("n_rows", "rows_per_cell"), [(0, 10), (1, 10), (3, 10), (700, 1000), (700, 10)])
-def test_dense_neighbours_may_be_negative_or_few(spark, n_rows, rows_per_cell):
+def test_dense_neighbours_may_be_negative_or_few(spark, monkeypatch, n_rows, rows_per_cell):
+    monkeypatch.setattr(similarity, "MAX_VISITED_SHARE", 9)
     matrix = np.random.default_rng(13).normal(size=(n_rows, 4))
     arrays = small_table(spark, enumerate(matrix.tolist()), "key bigint, values array<double>")
     found = similarity.nearest_neighbours(arrays.select("key", dense_vector("values")), cell_rows=rows_per_cell)
