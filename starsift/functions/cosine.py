@@ -6,7 +6,9 @@ multiplication, and only the wanted pairs leave the task.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -66,21 +68,27 @@ class Strip(NamedTuple):
         return rows, columns, scores.clip(-1, 1)
 
 
-def search_tile(
-    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], skip_lower_keys: bool = False
-) -> pa.Table:
-    """The chosen (key, neighbour, similarity) pairs. With ``skip_lower_keys``, lower neighbours may be missing."""
-    queries, candidates = _in_key_order(queries), _in_key_order(candidates)
-    rows, columns, scores = _joined(_chosen(queries, candidates, choose, skip_lower_keys))
-    return pa.table([queries["key"].take(rows), candidates["key"].take(columns), scores], ["key", "neighbour", "similarity"])
+def best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, only_positive: bool) -> pa.Table:
+    """Each query's ``k`` best (key, neighbour, similarity) pairs."""
+    candidates = _in_key_order(candidates)
+    candidates = candidates.take(_first_copies(candidates, k))
+    return _as_table(queries, candidates, _chosen(queries, candidates, lambda strip: strip.highest(k, only_positive)))
+
+
+def pairs_in_tile(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """The (key, neighbour, similarity) pairs that reach ``threshold``. Those with a lower neighbour may be missing."""
+    left, right = _in_key_order(left), _in_key_order(right)
+    return _as_table(left, right, _chosen(left, right, lambda strip: strip.at_least(threshold), skip_lower_keys=True))
 
 
 def neighbour_lists(block: pa.Table, k: int) -> pa.Table:
     """For each ``key`` of one block, ``found`` lists at least its ``k`` best other (neighbour, similarity) above 0."""
     block = _in_key_order(block)
-    pairs = _joined(_chosen(block, block, lambda strip: strip.highest(k + 1, only_positive=True)))
-    rows, columns, scores = (part[pairs[0] != pairs[1]] for part in pairs)
-    return pa.table({"key": block["key"], "found": _as_lists(len(block), rows, block["key"].take(columns), scores)})
+    kept = _first_copies(block, k + 1)
+    rows, columns, scores = _joined(_chosen(block, block.take(kept), lambda strip: strip.highest(k + 1, True)))
+    others = rows != kept[columns]
+    found = _as_lists(len(block), rows[others], block["key"].take(kept[columns[others]]), scores[others])
+    return pa.table({"key": block["key"], "found": found})
 
 
 def best_distinct(lists: pa.ListArray, k: int) -> pa.ListArray:
@@ -111,6 +119,19 @@ def _first_of_each_row(pairs: Pairs, k: int) -> Pairs:
     return rows[kept], columns[kept], scores[kept]
 
 
+def _first_copies(block: pa.Table, k: int) -> np.ndarray:
+    """The rows that can win a tie: the first ``k`` of each distinct vector."""
+    copies: defaultdict[bytes, Iterator[int]] = defaultdict(count)
+    rows = sparse_rows(block["vector"]).each()
+    return np.flatnonzero([next(copies[columns.tobytes() + values.tobytes()]) < k for columns, values in rows])
+
+
+def _as_table(queries: pa.Table, candidates: pa.Table, strips: Iterator[Pairs]) -> pa.Table:
+    rows, columns, scores = _joined(strips)
+    keys, neighbours = queries["key"].take(rows), candidates["key"].take(columns)
+    return pa.table({"key": keys, "neighbour": neighbours, "similarity": scores})
+
+
 def _as_lists(n_rows: int, rows: np.ndarray, neighbours: pa.ChunkedArray, scores: np.ndarray) -> pa.ListArray:
     entries = pa.StructArray.from_arrays([neighbours.combine_chunks(), scores], ["neighbour", "similarity"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), entries)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
-from starsift.operators.joins import Lookup
+from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.rows import drop_nulls
 from starsift.runtime import spread_by
 
@@ -16,7 +16,7 @@ PRODUCT = ("product_name", "main_department", "sub_department")
 
 TEXT_PART_BYTES = 32 << 20
 
-# A product's text is only cut between runs of 2^12 review ids, which bounds what is added up to place the cuts.
+# A product's text is only cut between runs of 2^12 review ids.
 _RUN_BITS = 12
 
 
@@ -69,10 +69,11 @@ def product_sentiment_counts(classified: DataFrame) -> DataFrame:
 def product_text_parts(reviews: DataFrame, text: str, part_bytes: int = TEXT_PART_BYTES) -> DataFrame:
     """Each product's texts joined by spaces in review_id order, in rows of about ``part_bytes`` at most.
 
-    Nearly every product has one row, with ``text_part`` 0. A larger one continues in rows with higher
-    numbers, each built by a task of its own, so this works for products of any size. ``reviews`` is read twice.
+    Nearly every product has one row. A larger one has several, in the order of their ``first_review_id``, each
+    built by a task of its own, so this works for products of any size. ``reviews`` is read several times.
     """
-    return _joined_parts(reviews, text, _later_parts(reviews, text, part_bytes))
+    whole, parts = _whole_texts_and_parts(reviews, text, part_bytes)
+    return whole if parts is None else whole.union(parts)
 
 
 def product_texts(reviews: DataFrame, text: str, part_bytes: int = TEXT_PART_BYTES) -> DataFrame:
@@ -80,28 +81,27 @@ def product_texts(reviews: DataFrame, text: str, part_bytes: int = TEXT_PART_BYT
 
     A Spark string holds 2 GB at most. Where one product has more text than that, keep the parts instead.
     """
-    later_parts = _later_parts(reviews, text, part_bytes)
-    parts = _joined_parts(reviews, text, later_parts)
-    if later_parts.n_rows == 0:
-        return parts.drop("text_part")
-    return parts.groupBy(*PRODUCT).agg(_joined(text, "text_part"))
-
-
-def _later_parts(reviews: DataFrame, text: str, part_bytes: int) -> Lookup:
-    """The runs of ids that do not fit into their product's first part. Only text lengths are shuffled."""
-    runs = _with_run(reviews).groupBy(*PRODUCT, "run").agg(F.expr(f"sum(octet_length({quoted(text)}) + 1) AS size"))
-    before = f"sum(size) OVER (PARTITION BY {', '.join(PRODUCT)} ORDER BY run) - size"
-    return Lookup(runs.selectExpr(*PRODUCT, "run", f"({before}) DIV {part_bytes} AS text_part").where("text_part > 0"))
-
-
-def _joined_parts(reviews: DataFrame, text: str, later_parts: Lookup) -> DataFrame:
-    texts = _with_run(reviews.select(*PRODUCT, "review_id", text))
-    placed = later_parts.join(texts, [*PRODUCT, "run"], "left").fillna({"text_part": 0})
-    return placed.groupBy(*PRODUCT, "text_part").agg(_joined(text, "review_id"))
-
-
-def _with_run(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("run", F.shiftright("review_id", _RUN_BITS))
+    whole, parts = _whole_texts_and_parts(reviews, text, part_bytes)
+    whole = whole.drop("first_review_id")
+    return whole if parts is None else whole.union(parts.groupBy(*PRODUCT).agg(_joined(text, "first_review_id")))
+
+
+def _whole_texts_and_parts(reviews: DataFrame, text: str, part_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The texts of the products that fit into one part, and the parts of the others, if there are any."""
+    texts = reviews.select(*PRODUCT, "review_id", text).withColumn("run", F.shiftright("review_id", _RUN_BITS))
+    size = F.expr(f"sum(octet_length({quoted(text)}) + 1) AS size")
+    joined = [F.expr("min(review_id) AS first_review_id"), _joined(text, "review_id")]
+    large = Lookup(texts.groupBy(*PRODUCT).agg(size).where(f"size > {part_bytes}"))
+    if large.n_rows == 0:
+        return texts.groupBy(*PRODUCT).agg(*joined), None
+    whole = large.join(texts, PRODUCT, "left_anti").groupBy(*PRODUCT).agg(*joined)
+    long_texts = large.join(texts, PRODUCT, "left_semi")
+    # Only lengths are shuffled to place the cuts, and a product's lengths are added up in many ranges at once.
+    runs = long_texts.groupBy(*PRODUCT, "run").agg(size).repartitionByRange(*PRODUCT, "run")
+    before = f"sum(size) OVER (PARTITION BY {', '.join(PRODUCT)}, span ORDER BY run) - size"
+    cuts = runs.withColumn("span", F.spark_partition_id()).selectExpr("*", f"({before}) DIV {part_bytes} AS part")
+    placed = join_lookup(long_texts, cuts, [*PRODUCT, "run"])
+    return whole, placed.groupBy(*PRODUCT, "span", "part").agg(*joined).drop("span", "part")
 
 
 def _joined(text: str, order: str) -> Column:

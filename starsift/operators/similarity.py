@@ -76,7 +76,7 @@ def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K, cell
 def similar_pairs(vectors: DataFrame, threshold: float, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Every pair whose similarity reaches a positive ``threshold``, once, with the lower key first."""
     cells, visits = _within_reach(vectors, threshold, cell_rows)
-    compare = partial(cosine.search_tile, choose=lambda strip: strip.at_least(threshold), skip_lower_keys=True)
+    compare = partial(cosine.pairs_in_tile, threshold=threshold)
     return cells.search(visits, compare, f"{_key_fields(vectors, vectors)}, similarity double").where("key < neighbour")
 
 
@@ -105,7 +105,7 @@ def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive:
 
     The k-th best score in a query's likeliest cells is a floor, which rules out most of the other cells.
     """
-    compare = partial(cosine.search_tile, choose=lambda strip: strip.highest(k, only_positive))
+    compare = partial(cosine.best_in_tile, k=k, only_positive=only_positive)
     schema = f"{_key_fields(queries, candidates)}, similarity double"
 
     def best_in(cells: Cells, visits: DataFrame) -> DataFrame:

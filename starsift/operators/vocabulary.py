@@ -7,6 +7,7 @@ encoding a text needs no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -98,8 +99,7 @@ class Vocabulary(Terms):
 
     def encode(self, frame: DataFrame, text: str, method: str = "tfidf", output: str = "features") -> DataFrame:
         """Add a sparse MLlib vector: term counts for 'bow', or unit-length weights for 'tfidf'."""
-        if method not in METHODS:
-            raise ValueError(f"unknown method {method!r}: use one of {', '.join(METHODS)}")
+        _check_method(method)
         if method == "bow":
             return self.count(frame, text, output)
         return self._weighted(self.count(frame, text, "_counts"), "_counts", output).drop("_counts")
@@ -115,12 +115,20 @@ class Vocabulary(Terms):
             "_encoded.tfidf.values AS weights",
         )
 
-    def term_rows(self, frame: DataFrame, key: str, text: str) -> DataFrame:
-        """One row per text and vocabulary term in it, with its count ``n`` and its TF-IDF ``weight``."""
+    def term_rows(self, frame: DataFrame, key: str, text: str, methods: Sequence[str] = METHODS) -> DataFrame:
+        """One row per text and vocabulary term in it, with its count ``n`` for 'bow' and its ``weight`` for 'tfidf'."""
+        for method in methods:
+            _check_method(method)
         cells = "inline(arrays_zip(term_indexes, term_counts, weights)) AS (term_index, n, weight)"
         rows = self.attach(frame.select(key, text), text).selectExpr(quoted(key), cells)
-        return rows.select(key, self.term_at("term_index"), "term_index", "n", "weight")
+        values = ("n" if method == "bow" else "weight" for method in methods)
+        return rows.select(key, self.term_at("term_index"), "term_index", *values)
 
     def _weighted(self, frame: DataFrame, counts: str, output: str) -> DataFrame:
         scaling = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol=counts, outputCol="_scaled")
         return Normalizer(inputCol="_scaled", outputCol=output).transform(scaling.transform(frame)).drop("_scaled")
+
+
+def _check_method(method: str) -> None:
+    if method not in METHODS:
+        raise ValueError(f"unknown method {method!r}: use one of {', '.join(METHODS)}")

@@ -204,7 +204,7 @@ def grid_search(
 
 
 def _star_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(with_star_class(Inputs(spark, data_dir).table("reviews")).select("review_id", "star_class"))
+    return materialize(with_star_class(Inputs(spark, data_dir).reviews()).select("review_id", "star_class"))
 
 
 def _split_vectors(spark: SparkSession, data_dir: str) -> splits.Split:

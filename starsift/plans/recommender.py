@@ -205,11 +205,12 @@ def _histories_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataF
 
 
 def _deliver_products(cleaned: DataFrame, outputs: Outputs) -> None:
-    """A product with more text than one row should hold continues in further rows, numbered by ``text_part``."""
+    """A product with more text than one row should hold has several, so that no size of product stops the job."""
     parts = product_text_parts(cleaned, "cleaned_text")
     products = outputs.table("products").write(product_medians(cleaned).join(parts, list(PRODUCT)))
     types = profile.table_info(products).select("column_name", "data_type", "n_null")
+    per_name = products.select(*PRODUCT).distinct().groupBy("product_name").count()
     concurrently(outputs.spark, [
         lambda: outputs.table("product_profile").write(types.join(profile.describe(products), "column_name")),
-        lambda: outputs.table("products_per_name").write(products.where("text_part = 0").groupBy("product_name").count()),
+        lambda: outputs.table("products_per_name").write(per_name),
     ])

@@ -18,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
 MAX_TASKS_PER_CORE = 64
 
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,8 +51,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of costly work. Adaptive execution would merge the partitions by their bytes."""
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, min(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))), *keys)
+    configured = (int(spark.conf.get(setting, None) or 1) for setting in _PARTITION_SETTINGS)
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
 
 
 def group_by_tile(rows: DataFrame, n_tiles: int, tiles_per_task: int = 1) -> GroupedData:

@@ -62,7 +62,7 @@ class ExportFolder:
 
     @classmethod
     def unpack(cls, archive: DataFrame, path: str) -> ExportFolder:
-        """Have the executors write a table of (file_name, csv_text) out as files in a shared folder."""
+        """Have the executors write a table of (file_name, csv_text) out as files, where not done yet."""
         folder = Location(archive.sparkSession, path)
         folder.make_folder()
         # Hadoop and Arrow use different scheme names for the same object store.
@@ -143,10 +143,11 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator
     file_system, folder = FileSystem.from_uri(folder_uri)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(text.as_buffer())
-            file_system.move(draft, f"{folder}/{_escape(name)}")
+            draft, target = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{_escape(name)}"
+            if not file_system.get_file_info(target).is_file:
+                with file_system.open_output_stream(draft) as stream:
+                    stream.write(text.as_buffer())
+                file_system.move(draft, target)
         yield batch.select(["file_name"])
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starsift import runtime
 from starsift.functions import cosine
-from starsift.functions.envelopes import Envelopes
 from starsift.operators import cells, similarity
 from starsift.operators.components import connected_components
 from starsift.operators.neighbours import approximate_neighbours, neighbour_quality
@@ -90,7 +89,7 @@ def test_pairs_and_links_at_a_threshold(spark, cell_rows, threshold):
 def test_rows_of_one_topic_do_not_visit_the_cells_of_others(spark):
     matrix = np.random.default_rng(18).poisson(0.3, (1000, 50)) + 10 * np.eye(50)[np.arange(1000) % 50]
     vectors = sparse_table(spark, matrix)
-    assert cells.Cells.build(vectors, cell_rows=20).visits(vectors, Envelopes.reaching, F.lit(0.8)).count() < 2000
+    assert cells.Cells.build(vectors, cell_rows=20).visited_share(vectors.withColumn("floor", F.lit(0.8))) < 0.04
 
 
 @pytest.mark.parametrize("query", [0, 4, 5])

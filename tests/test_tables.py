@@ -80,11 +80,12 @@ def test_median_stars_round_half_to_even(spark):
     assert dict(product_medians(reviews).select("product_name", "review_star").collect()) == {"a": 2, "b": 4, "c": 1, "d": None}
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_large_products_text_is_built_in_parts(spark):
     texts = {number * 1500: "" if number % 7 == 0 else f"text {number}" for number in range(-50, 250)}
     listed = [(key, "hot", "m", "s", 5.0, text) for key, text in texts.items()] + [(1, "cold", "m", "s", 5.0, "alone")]
     reviews, whole = small_table(spark, listed, REVIEWS).repartition(4), " ".join(texts.values())
-    parts = product_text_parts(reviews, "text", part_bytes=200).where("product_name = 'hot'").orderBy("text_part").collect()
+    parts = sorted(product_text_parts(reviews, "text", part_bytes=200).where("product_name = 'hot'").collect())
     assert " ".join(part.text for part in parts) == whole
     assert max(len(part.text) for part in parts) < 250
     joined = product_texts(reviews, "text", part_bytes=200)
