@@ -45,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
             if kind == "bool":
                 command.add_argument(option, action="store_true")
             elif kind in _PARSERS:
-                command.add_argument(option, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s")
+                default = parameter.default
+                command.add_argument(option, type=_PARSERS[kind], default=default, help=f"default: {default}")
     return parser
 
 

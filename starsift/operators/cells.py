@@ -61,7 +61,8 @@ class Cells:
 
         def moments(batch: pa.RecordBatch) -> np.ndarray:
             units = sparse_rows(batch["vector"]).unit()
-            return np.array([np.bincount(units.columns, f(units.values), width) for f in (np.positive, np.abs, np.square)])
+            powers = (units.values, np.abs(units.values), units.values**2)
+            return np.array([np.bincount(units.columns, values, width) for values in powers])
 
         mean, size, square = ArraySums(rows.select("vector")).of(moments).reshape(3, width) / n_rows
         # A dimension that is large in a few rows tells more about a row than one that is middling in all.

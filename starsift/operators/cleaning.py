@@ -52,8 +52,9 @@ class TextCleaner:
         """Add the text with whole-word contractions written out, and their number ``n_expanded``."""
         pieces = drop_nulls(frame, text).withColumn("_pieces", isolate_words(text, self._contractions.inlined_words))
         forms = F.expr(f"transform(_pieces, piece -> lower(replace(piece, '{TYPOGRAPHIC_APOSTROPHE}', chr(39))))")
+        replaced = "zip_with(_pieces, _forms, (piece, form) -> coalesce(form.expansion, piece))"
         expanded = self._contractions.look_up(pieces, forms, "_forms").withColumns({
-            output: F.expr("concat_ws('', zip_with(_pieces, _forms, (piece, form) -> coalesce(form.expansion, piece)))"),
+            output: F.concat_ws("", F.expr(replaced)),
             "n_expanded": F.expr("array_size(array_compact(_forms))"),
         })
         return expanded.drop("_pieces", "_forms")

@@ -35,8 +35,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_task_links: int
 def _downward(links: DataFrame) -> DataFrame:
     """Every link once, pointing from the higher key to the lower."""
     key_type = links.schema["key"].dataType.simpleString()
-    ends = (f"CAST({end}(key, neighbour) AS {key_type}) AS {name}" for end, name in (("greatest", "key"), ("least", "neighbour")))
-    return links.where("key != neighbour").selectExpr(*ends).distinct()
+    higher, lower = (f"CAST({end}(key, neighbour) AS {key_type})" for end in ("greatest", "least"))
+    return links.where("key != neighbour").selectExpr(f"{higher} AS key", f"{lower} AS neighbour").distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

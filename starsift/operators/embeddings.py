@@ -78,7 +78,8 @@ def embed_with_encoder(
 
 def group_mean_vectors(frame: DataFrame, groups: Sequence[str], vector: str, width: int) -> DataFrame:
     """The element-wise mean of each group's non-null vectors."""
-    sums = drop_nulls(frame, vector).groupBy(*groups).agg(sum_of_arrays(vector, width).alias("_sum"), F.count("*").alias("_n"))
+    totals = [sum_of_arrays(vector, width).alias("_sum"), F.expr("count(*) AS _n")]
+    sums = drop_nulls(frame, vector).groupBy(*groups).agg(*totals)
     return sums.select(*groups, F.expr("transform(_sum, total -> total / _n)").alias(vector))
 
 
@@ -119,7 +120,8 @@ def _pool_from_broadcast(listed: DataFrame, token_vectors: DataFrame, width: int
 def _pool_by_join(listed: DataFrame, token_vectors: DataFrame, width: int) -> DataFrame:
     texts = materialize(listed.withColumn("_text", F.monotonically_increasing_id()))
     known = texts.select("_text", F.explode("_words").alias("token")).join(token_vectors, "token")
-    sums = known.groupBy("_text").agg(sum_of_arrays("embedding", width).alias("_sum"), F.expr("int(count(*)) AS n_known"))
+    totals = [sum_of_arrays("embedding", width).alias("_sum"), F.expr("int(count(*)) AS n_known")]
+    sums = known.groupBy("_text").agg(*totals)
     pooled = sums.withColumn("embedding", F.expr("transform(_sum, total -> total / n_known)"))
     return texts.join(pooled, "_text", "left").fillna({"n_known": 0})
 

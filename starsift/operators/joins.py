@@ -26,7 +26,9 @@ class Lookup:
         size = f"coalesce(sum({_row_bytes(self.table.schema)}), 0)"
         self.n_rows, self.n_bytes = self.table.selectExpr("count(*)", size).first()
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", view: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", view: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows`` to the table, or to a filtered or renamed ``view`` of it: inner, left, semi or anti.
 
         A small table is broadcast. Otherwise the rows of each hot key are dealt out over as many salts as

@@ -79,7 +79,8 @@ def neighbour_quality(
     # For so few queries, one scan of a single cell is cheaper than sorting the rows into many.
     exact = best_per_key(best_matches(probes, filled, k + 1, cell_rows=sys.maxsize).where("key != neighbour"), k)
     best = materialize(exact.groupBy("key").agg(F.sum("similarity").alias("best")))
-    found = neighbours.join(F.broadcast(best), "key", "left_semi").groupBy("key").agg(F.sum("similarity").alias("found"))
+    probed = neighbours.join(F.broadcast(best), "key", "left_semi")
+    found = probed.groupBy("key").agg(F.sum("similarity").alias("found"))
     ratios = best.join(found, "key", "left").selectExpr("coalesce(found, 0) / best AS ratio")
     return ratios.selectExpr("count(*) AS n_probes", "avg(ratio) AS mean_ratio", "min(ratio) AS min_ratio")
 

@@ -28,7 +28,8 @@ _DESCRIPTION = (
 
 def null_counts(frame: DataFrame) -> DataFrame:
     """The number of missing values in each column."""
-    counts = nan_to_null(frame).selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in map(quoted, frame.columns)))
+    names = map(quoted, frame.columns)
+    counts = nan_to_null(frame).selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in names))
     return counts.unpivot([], None, "column_name", "n_null")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
@@ -43,7 +43,9 @@ class RatingLog:
         mentions = ratings.selectExpr(sides, quoted(self.rating)).where("id IS NOT NULL")
         return mentions.groupBy("side", "id").agg(F.count(self.rating).alias("n_ratings"))
 
-    def supported(self, ratings: DataFrame, min_item: int = MIN_ITEM_RATINGS, min_user: int = MIN_USER_RATINGS) -> DataFrame:
+    def supported(
+        self, ratings: DataFrame, min_item: int = MIN_ITEM_RATINGS, min_user: int = MIN_USER_RATINGS
+    ) -> DataFrame:
         """The ``counts`` that reach their side's minimum."""
         return self.counts(ratings).where(f"{_spare(min_item, min_user)} >= 0")
 
@@ -53,7 +55,9 @@ class RatingLog:
         """The rows whose item and user both reach their minimum, counted once over the unfiltered log."""
         return self._match_both_sides(ratings, Lookup(self.supported(ratings, min_item, min_user)), "left_semi")
 
-    def core(self, ratings: DataFrame, min_item: int, min_user: int, ratings_per_task: int = RATINGS_PER_TASK) -> DataFrame:
+    def core(
+        self, ratings: DataFrame, min_item: int, min_user: int, ratings_per_task: int = RATINGS_PER_TASK
+    ) -> DataFrame:
         """The largest set of complete rows within which every item and user reaches its minimum.
 
         Those below it are removed until none is left. One removal leads to the next almost only among those
@@ -72,7 +76,11 @@ class RatingLog:
             rows = materialize(self._match_both_sides(rows, doomed, "left_anti"))
 
     def similar_items(
-        self, ratings: DataFrame, k: int = TOP_K, block_items: int = BLOCK_ITEMS, ratings_per_task: int = RATINGS_PER_TASK
+        self,
+        ratings: DataFrame,
+        k: int = TOP_K,
+        block_items: int = BLOCK_ITEMS,
+        ratings_per_task: int = RATINGS_PER_TASK,
     ) -> DataFrame:
         """Each item's ``k`` nearest by the cosine of their users' mean ratings: (key, neighbour, similarity, rank).
 
@@ -85,17 +93,11 @@ class RatingLog:
         cores = ratings.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(math.ceil(lengths.n_rows / block_items), math.isqrt(cores))
         n_groups = max(1, math.ceil(2 * cells.count() / n_blocks / ratings_per_task))
-
-        block, first_tile = f"pmod(xxhash64(item), {n_blocks})", f"pmod(xxhash64(user), {n_groups}) * {n_blocks**2}"
-        places = f"stack(2, true, {block} * {n_blocks} + other, false, other * {n_blocks}L + {block}) AS (is_left, tile)"
-        dealt = (
-            lengths.join(cells, ["item"])
-            .selectExpr("item", "user", "value / length AS value", f"explode(sequence(0, {n_blocks - 1})) AS other")
-            .selectExpr("bigint(item) AS item", "user", "value", places)
-            .withColumn("tile", F.expr(f"{first_tile} + tile"))
-        )
-        partial = group_by_tile(dealt, n_groups * n_blocks**2).applyInArrow(
-            lambda tile: _item_products(tile, k if n_groups == 1 else None), "key bigint, neighbour bigint, similarity double"
+        units = lengths.join(cells, ["item"]).selectExpr("bigint(item) AS item", "user", "value / length AS value")
+        # A task that sees all users has whole products, and need only pass on the best.
+        kept = k if n_groups == 1 else None
+        partial = _item_tiles(units, n_groups, n_blocks).applyInArrow(
+            lambda tile: _item_products(tile, kept), "key bigint, neighbour bigint, similarity double"
         )
         sums = partial.groupBy("key", "neighbour").agg(F.expr("least(sum(similarity), 1D) AS similarity"))
         return best_per_key(sums.where("similarity > 0"), k)
@@ -112,7 +114,8 @@ class RatingLog:
     def _knock_on_removals(self, ratings: DataFrame, fragile: Lookup, n_tasks: int) -> DataFrame:
         """Those that reach their minimum now, but are certain to drop below it, as (side, id)."""
         edges = self._match_both_sides(ratings.select(self.user, self.item), fragile, "inner")
-        dealt = edges.toDF("user", "item", "user_spare", "item_spare").withColumn("tile", F.expr(f"pmod(xxhash64(user), {n_tasks})"))
+        named = edges.toDF("user", "item", "user_spare", "item_spare")
+        dealt = named.withColumn("tile", F.expr(f"pmod(xxhash64(user), {n_tasks})"))
         removed = group_by_tile(dealt, n_tasks).applyInArrow(_follow_removals, "is_user boolean, id bigint")
         return removed.selectExpr(f"IF(is_user, 'user', '{self.item_side}') AS side", "id")
 
@@ -131,6 +134,19 @@ def _follow_removals(edges: pa.Table) -> pa.Table:
     return pa.table({"is_user": removed < len(users), "id": ids[removed]})
 
 
+def _item_tiles(cells: DataFrame, n_groups: int, n_blocks: int) -> GroupedData:
+    """One tile for each group of users, left block of items and right block of items."""
+    placed = cells.selectExpr(
+        "*",
+        f"pmod(xxhash64(user), {n_groups}) AS user_group",
+        f"pmod(xxhash64(item), {n_blocks}) AS own",
+        f"explode(sequence(0L, {n_blocks - 1})) AS other",
+    )
+    sided = placed.selectExpr("*", "stack(2, true, own, other, false, other, own) AS (is_left, row, column)")
+    tile = f"(user_group * {n_blocks} + row) * {n_blocks} + column AS tile"
+    return group_by_tile(sided.selectExpr("item", "user", "value", "is_left", tile), n_groups * n_blocks**2)
+
+
 def _item_products(tile: pa.Table, k: int | None) -> pa.Table:
     """The dot products between a tile's left and right items: the ``k`` best, or all that are not zero."""
     item, value, is_left = (np.asarray(tile[name]) for name in ("item", "value", "is_left"))

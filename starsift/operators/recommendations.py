@@ -32,7 +32,9 @@ def evaluate_leaving_last_out(history: DataFrame, neighbours: DataFrame, k: int
 
     One row for ranking with sentiment and one without, with the hit rate and the mean reciprocal rank.
     """
-    users = history.groupBy("user").agg(F.expr("count(*) - 1 AS history_size"), F.expr("max_by(key, last_seen) AS hidden"))
+    users = history.groupBy("user").agg(
+        F.expr("count(*) - 1 AS history_size"), F.expr("max_by(key, last_seen) AS hidden")
+    )
     tested = Lookup(users.where("history_size > 0"))
     visible = tested.join(history.select("user", "key"), ["user"]).where("key != hidden")
     variants = _candidates(visible, neighbours).selectExpr(
@@ -53,11 +55,13 @@ def _candidates(history: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Score the neighbours of each user's items. Columns of ``history`` other than ``key`` describe the user."""
     # Listing each item as its own neighbour marks a user's items within the same aggregation, with no anti-join.
     itself = neighbours.selectExpr("key", "key AS neighbour").distinct()
-    listed = neighbours.select("key", "neighbour", "similarity", "compound").unionByName(itself, allowMissingColumns=True)
+    others = neighbours.select("key", "neighbour", "similarity", "compound")
+    listed = others.unionByName(itself, allowMissingColumns=True)
     user = [name for name in history.columns if name != "key"]
     sums = join_lookup(history, listed, ["key"]).groupBy(*user, "neighbour").agg(
         F.expr("sum(similarity) / history_size AS affinity"),
         F.expr("max(compound) AS compound"),
         F.expr("any(similarity IS NULL) AS is_known"),
     )
-    return sums.where("NOT is_known").selectExpr(*user, "neighbour", "affinity", "affinity * (1 + compound) / 2 AS score")
+    unknown = sums.where("NOT is_known")
+    return unknown.selectExpr(*user, "neighbour", "affinity", "affinity * (1 + compound) / 2 AS score")

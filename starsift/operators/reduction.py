@@ -49,10 +49,12 @@ class PcaModel:
         ones stay sparse.
         """
         vectors = frame.select(F.col(features).alias("features"))
+        if len(vectors.take(2)) < 2:
+            raise ValueError("PCA needs at least two rows")
         summary = vectors.select(Summarizer.metrics("count", "mean", "variance").summary(vectors.features)).first()[0]
         mean, variances = summary["mean"].toArray(), summary["variance"].toArray()
-        if summary["count"] < 2 or n_components > len(mean):
-            raise ValueError(f"cannot fit {n_components} components to {summary['count']} rows of {len(mean)} features")
+        if n_components > len(mean):
+            raise ValueError(f"cannot fit {n_components} components to {len(mean)} features")
         if len(mean) <= max_exact_features:
             exact = PCA(k=n_components, inputCol="features", outputCol="components").fit(vectors)
             axes, ratios = exact.pc.toArray().T, np.nan_to_num(exact.explainedVariance.toArray())
@@ -79,7 +81,8 @@ class PcaModel:
         """Each component's share of the variance of all features, and whether the running total is at 95%."""
         ratios = zip(self.variance_ratios.tolist(), self.cumulative_ratios)
         rows = [(place, ratio, total, total >= VARIANCE_TARGET) for place, (ratio, total) in enumerate(ratios)]
-        return small_table(spark, rows, "component int, variance_ratio double, cumulative_ratio double, reaches_95 boolean")
+        schema = "component int, variance_ratio double, cumulative_ratio double, reaches_95 boolean"
+        return small_table(spark, rows, schema)
 
     def transform(self, frame: DataFrame, features: str = "features", output: str = "components") -> DataFrame:
         """Replace a column of MLlib vectors by the array of their components, about the training mean."""

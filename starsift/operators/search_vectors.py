@@ -61,7 +61,8 @@ class ProductVectors:
             lambda: Lookup(sizes.where(f"size > {max_gathered_bytes}")),
         ])
         small = large.join(texts, PRODUCT, "left_anti") if large.n_rows else texts
-        gathered = spread_by(small, *PRODUCT).groupBy(*PRODUCT).agg(F.expr("concat_ws(' ', collect_list(text)) AS text"))
+        joined = F.expr("concat_ws(' ', collect_list(text)) AS text")
+        gathered = spread_by(small, *PRODUCT).groupBy(*PRODUCT).agg(joined)
         vectors = text_vectors(gathered, "text", vocabulary)
         if large.n_rows:
             vectors = vectors.union(_summed_counts(large.join(texts, PRODUCT, "left_semi"), vocabulary))
@@ -75,8 +76,9 @@ class ProductVectors:
     def keywords(self, k: int) -> DataFrame:
         """Each product's ``k`` terms with the highest TF-IDF ``weight``, taking products as the documents."""
         # Place -1 stands in every product, and so counts them.
-        holders = dict(self.table.selectExpr("explode(array_append(vector.indices, -1))").groupBy("col").count().collect())
-        idf = constant([inverse_frequency(holders[place], holders[-1]) for place in sorted(holders)[1:]], "array<double>")
+        places = self.table.selectExpr("explode(array_append(vector.indices, -1)) AS place")
+        (_, n_products), *holders = sorted(places.groupBy("place").count().collect()) or [(-1, 0)]
+        idf = constant([inverse_frequency(n_holders, n_products) for _, n_holders in holders], "array<double>")
         weights = F.zip_with("vector.indices", "vector.values", lambda place, n: n * F.get(idf, place))
         ranked = f"""aggregate(weights, 0D, (squares, raw) -> squares + raw * raw, squares ->
             sort_array(zip_with(vector.indices, weights, (place, raw) ->

@@ -161,7 +161,9 @@ class _Classes:
         searches = {(index, place): (whole[index], place) for index, place in targets}
         while True:
             open_searches = {
-                target: (run, skip) for target, (run, skip) in searches.items() if 0 < skip < run.n and run.first < run.last
+                target: (run, skip)
+                for target, (run, skip) in searches.items()
+                if 0 < skip < run.n and run.first < run.last
             }
             if not open_searches:
                 return {target: run.first if skip < run.n else _AFTER_ALL for target, (run, skip) in searches.items()}
@@ -182,7 +184,8 @@ class _Classes:
         own = F.get(constant(by_class, "array<array<struct<low: string, high: string, digits: int>>>"), "_class")
         inside = self._keyed.select("_class", "_key", F.inline(own)).where("_key BETWEEN low AND high")
         pieces = defaultdict(list)
-        for index, low, _, *piece in sorted(self._summarise(inside, "_class", "low", F.expr("left(_key, digits)")).collect()):
+        summaries = self._summarise(inside, "_class", "low", F.expr("left(_key, digits)"))
+        for index, low, _, *piece in sorted(summaries.collect()):
             pieces[index, low].append(_Run(*piece))
         return pieces
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
 from starsift.operators.rows import drop_nulls, only_value
-from starsift.runtime import materialize, small_table
+from starsift.runtime import materialize, small_table, spread_by
 
 SCORE_DECIMALS = 4
 HISTOGRAM_BINS = 20
@@ -36,7 +36,7 @@ def correlation_matrix(frame: DataFrame, scores: Sequence[str]) -> DataFrame:
     )
     cells = (
         f"""named_struct('a', {i}, 'b', {j}, 'correlation',
-                IF(varies_{i} AND varies_{j}, try_divide(c_{min(i, j)}_{max(i, j)}, sqrt(c_{i}_{i} * c_{j}_{j})), NULL))"""
+                IF(varies_{i} AND varies_{j}, c_{min(i, j)}_{max(i, j)} / sqrt(c_{i}_{i} * c_{j}_{j}), NULL))"""
         for i, j in product(places, places)
     )
     listed = F.lit(list(scores))
@@ -88,12 +88,14 @@ def density_curve(
     curve = counts.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point").groupBy("point").agg(
         F.expr(f"{kernels} / {total * bandwidth * math.sqrt(math.tau)}D AS density")
     )
-    return curve.selectExpr("point", f"{x} AS x", "density", f"density * {total * (high - low) / bins}D AS scaled_count")
+    bin_width = (high - low) / bins
+    return curve.selectExpr("point", f"{x} AS x", "density", f"density * {total * bin_width}D AS scaled_count")
 
 
 def score_means(frame: DataFrame, scores: Sequence[str]) -> DataFrame:
     """The mean of each score."""
-    return frame.selectExpr(*(f"avg({name}) AS {name}" for name in map(quoted, scores))).unpivot([], None, "score", "mean")
+    means = frame.selectExpr(*(f"avg({name}) AS {name}" for name in map(quoted, scores)))
+    return means.unpivot([], None, "score", "mean")
 
 
 def group_means(frame: DataFrame, group: str, scores: Sequence[str]) -> DataFrame:
@@ -129,10 +131,9 @@ def bootstrap_group_means(
         return result
 
     counts = _long_scores(frame, group, scores).groupBy(group, "score", "value").count()
-    # A group is small in bytes but not in work, so the groups must not be coalesced into one task.
-    spread = counts.repartition(frame.sparkSession.sparkContext.defaultParallelism, group, "score")
     fields = "score string, n bigint, mean double, ci_low double, ci_high double"
-    return spread.groupBy(group, "score").applyInArrow(resample, f"{quoted(group)} {dict(frame.dtypes)[group]}, {fields}")
+    schema = f"{quoted(group)} {dict(frame.dtypes)[group]}, {fields}"
+    return spread_by(counts, group, "score").groupBy(group, "score").applyInArrow(resample, schema)
 
 
 def _unit_counts(frame: DataFrame, score: str, unit: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -104,11 +105,11 @@ class SuffixTagger:
         return lambda: cls(shared.value)
 
     def __call__(self, texts: list[str]) -> Iterable[list[tuple[str, str, str]]]:
-        analyses: dict[tuple, tuple[str, str, str]] = {}
+        analyse = cache(self._analyse)
         for text in texts:
             words = text.split()
             contexts = zip(words, map(_TAG_AFTER.get, ["", *words]))
-            yield [analyses.get(context) or analyses.setdefault(context, self._analyse(*context)) for context in contexts]
+            yield [analyse(word, expected) for word, expected in contexts]
 
     def _analyse(self, word: str, expected: str | None) -> tuple[str, str, str]:
         seen = self._evidence.get(word, {})

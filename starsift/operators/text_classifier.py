@@ -41,7 +41,8 @@ class TextClassifier:
         vocabulary = Vocabulary.fit(frame, text)
         encoded = vocabulary.encode(frame, text, method).select(label, "features")
         reads_once = isinstance(classifier, MultinomialNaiveBayes)
-        return cls(vocabulary, method, classifier.fit(encoded if reads_once else materialize(encoded), label, class_sizes))
+        model = classifier.fit(encoded if reads_once else materialize(encoded), label, class_sizes)
+        return cls(vocabulary, method, model)
 
     def predict(self, frame: DataFrame, text: str) -> DataFrame:
         """Add ``predicted`` and ``probability``. Nothing is shuffled, so ``frame`` may be a stream."""

@@ -52,7 +52,8 @@ def start_review_table(table: VersionedTable, reviews: DataFrame) -> None:
 def merge_reviews(table: VersionedTable, messages: DataFrame) -> None:
     """Merge messages into a review table, whose ``origin`` tells 'kept', 'updated' and 'inserted' rows apart."""
     origin = F.expr("IF(previous.origin != 'inserted', 'updated', 'inserted')")
-    changes = materialize(newer_versions(messages, table.read(), ["origin"]).withColumn("origin", origin).drop("previous"))
+    newer = newer_versions(messages, table.read(), ["origin"])
+    changes = materialize(newer.withColumn("origin", origin).drop("previous"))
     if not changes.isEmpty():
         table.upsert(changes)
 

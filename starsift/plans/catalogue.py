@@ -39,7 +39,9 @@ def title_by_id(spark: SparkSession, data_dir: str, movie_id: int | None = None)
     return rows.rows_for_keys(movies, read_table(spark, data_dir, "ratings"), "movie_id")
 
 
-def compare_items(spark: SparkSession, data_dir: str, movie_a: int | None = None, movie_b: int | None = None) -> DataFrame:
+def compare_items(
+    spark: SparkSession, data_dir: str, movie_a: int | None = None, movie_b: int | None = None
+) -> DataFrame:
     """Set two movies side by side for every feature; by default, the two with the lowest keys."""
     cells = read_table(spark, data_dir, "movie_features")
     if movie_a is None or movie_b is None:
@@ -55,13 +57,18 @@ def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def min_support_filter(
-    spark: SparkSession, data_dir: str, min_movie_ratings: int = MIN_ITEM_RATINGS, min_user_ratings: int = MIN_USER_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    min_movie_ratings: int = MIN_ITEM_RATINGS,
+    min_user_ratings: int = MIN_USER_RATINGS,
 ) -> DataFrame:
     """Keep only the ratings of often-rated movies by very active users."""
     return RatingLog().filter_by_support(read_table(spark, data_dir, "ratings"), min_movie_ratings, min_user_ratings)
 
 
-def rating_core(spark: SparkSession, data_dir: str, min_movie_ratings: int = 10, min_user_ratings: int = 10) -> DataFrame:
+def rating_core(
+    spark: SparkSession, data_dir: str, min_movie_ratings: int = 10, min_user_ratings: int = 10
+) -> DataFrame:
     """Filter by support again and again, until every movie and user has enough of the remaining ratings."""
     return RatingLog().core(read_table(spark, data_dir, "ratings"), min_movie_ratings, min_user_ratings)
 

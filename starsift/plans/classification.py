@@ -115,7 +115,9 @@ def multinomial_nb(spark: SparkSession, data_dir: str, output_dir: str | None =
     return predictions
 
 
-def tfidf_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0) -> DataFrame:
+def tfidf_logistic_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+) -> DataFrame:
     """Train a logistic regression on unreduced TF-IDF, save it as ``classifier`` and predict the held-out reviews."""
     chain, predictions = _predict_held_out_reviews(LogisticRegression(c), "tfidf", spark, data_dir)
     chain.save(spark, Outputs(spark, output_dir).path("classifier"))
@@ -152,14 +154,16 @@ def compare_classifiers(
     for name, fitted in zip(classifiers, concurrently(spark, fits)):
         predictions = fitted.predict(predictions).drop("probability").withColumnRenamed("predicted", name)
     predictions = materialize(predictions.drop("features"))
-    scores = metrics.evaluate(predictions.unpivot("actual", list(classifiers), "model", "predicted"), ["weighted_f1"], ["model"])
+    by_model = predictions.unpivot("actual", list(classifiers), "model", "predicted")
+    scores = metrics.evaluate(by_model, ["weighted_f1"], ["model"])
     Outputs(spark, output_dir).report(weighted_f1=dict(scores.select("model", "weighted_f1").collect()))
     return predictions.withColumnsRenamed({name: f"predicted_{name}" for name in classifiers})
 
 
 def predict_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the main department from the review text, and predict it for the reviews that lack one."""
-    cleaned = materialize(Inputs(spark, data_dir).cleaned_reviews().select("review_id", "main_department", "cleaned_text"))
+    reviews = Inputs(spark, data_dir).cleaned_reviews()
+    cleaned = materialize(reviews.select("review_id", "main_department", "cleaned_text"))
     known = drop_nulls(cleaned, "main_department")
     if known.isEmpty():
         return small_table(spark, [], "review_id bigint, predicted string, probability double")
@@ -179,7 +183,8 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, model: str = "gaussian_nb", n_folds: int = 5) -> DataFrame:
     """Validate a classifier by its weighted F1 on stratified folds of the labelled vectors' training rows."""
     classifier = classifier_named(model)
-    result = model_selection.cross_validate(classifier, _split_vectors(spark, data_dir).train, "sample_id", "actual", n_folds)
+    train = _split_vectors(spark, data_dir).train
+    result = model_selection.cross_validate(classifier, train, "sample_id", "actual", n_folds)
     rows = [(fold, result.fold_sizes[fold], score, result.mean) for fold, score in enumerate(result.scores)]
     return small_table(spark, rows, "fold int, n_rows bigint, weighted_f1 double, mean_f1 double")
 
@@ -198,7 +203,8 @@ def grid_search(
     train = _split_cleaned_reviews(spark, data_dir).train
     vocabulary = Vocabulary.fit(train, "cleaned_text")
     counts = materialize(vocabulary.encode(train, "cleaned_text", "bow").drop("cleaned_text"))
-    search = model_selection.grid_search(classifier, grid or DEFAULT_GRIDS[model], counts, "review_id", "actual", metric=metric)
+    grid = grid or DEFAULT_GRIDS[model]
+    search = model_selection.grid_search(classifier, grid, counts, "review_id", "actual", metric=metric)
     TextClassifier(vocabulary, "bow", search.model).save(spark, Outputs(spark, output_dir).path("classifier"))
     return search.table(spark, metric.removeprefix("weighted_"))
 
@@ -219,7 +225,9 @@ def _split_cleaned_reviews(spark: SparkSession, data_dir: str) -> splits.Split:
     return splits.stratified_split(rows, "review_id", "actual")
 
 
-def _predict_held_out_vectors(classifier: Classifier, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _predict_held_out_vectors(
+    classifier: Classifier, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     split = _split_vectors(spark, data_dir)
     model = classifier.fit(split.train, "actual", split.train_sizes)
     model.save(spark, Outputs(spark, output_dir).path("model"))

@@ -70,10 +70,13 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: with_position(product_medians(reviews), PRODUCT, "product_index"),
         lambda: product_texts(reviews, "review_text"),
     ])
-    return numbered.join(texts, list(PRODUCT)).select(*PRODUCT, "product_index", "n_reviews", "review_text", "review_star")
+    products = numbered.join(texts, list(PRODUCT))
+    return products.select(*PRODUCT, "product_index", "n_reviews", "review_text", "review_star")
 
 
-def rows_for_label(spark: SparkSession, data_dir: str, label: str = "product_name", value: str | None = None) -> DataFrame:
+def rows_for_label(
+    spark: SparkSession, data_dir: str, label: str = "product_name", value: str | None = None
+) -> DataFrame:
     """Fetch the reviews whose label has a given value, by default its most frequent one."""
     reviews = read_table(spark, data_dir, "reviews")
     return rows.rows_for_label(reviews, label, rows.most_frequent_value(reviews, label) if value is None else value)

@@ -61,15 +61,17 @@ def recommend_products(
         if product_name is not None:
             return product_name
         if random_seed is not None:
-            return random_value(cleaned.select("product_name", product_key().alias("key")), "key", "product_name", random_seed)
+            return random_value(cleaned.withColumn("key", product_key()), "key", "product_name", random_seed)
         return most_frequent_value(cleaned, "product_name")
 
-    figures = ["count(DISTINCT product_name) AS n_product_names", "count_if(review_text IS NULL) AS n_null_texts_dropped"]
+    figures = reviews.selectExpr(
+        "count(DISTINCT product_name) AS n_product_names", "count_if(review_text IS NULL) AS n_null_texts_dropped"
+    )
     name, vectors, *_ = concurrently(spark, [
         choose_name,
         lambda: _count_products(inputs, cleaned).table,
         lambda: _deliver_products(cleaned, outputs),
-        lambda: outputs.report(**reviews.selectExpr(*figures).first().asDict()),
+        lambda: outputs.report(**figures.first().asDict()),
     ])
     nearest = similarity.similar_to_first(vectors, F.col("key.product_name") == F.lit(name), k)
     return nearest.selectExpr("query_key.product_name AS query_name", "rank", *product_columns("key"), "similarity")
@@ -89,7 +91,8 @@ def similar_reviews(
     elif product_name is None:
         product_name = most_frequent_value(vectors, "product_name")
     name = F.lit(product_name).cast("string")
-    by_name = similarity.similar_to_first(vectors, F.col("product_name") == name, k).groupBy("query_key", "product_name").agg(
+    nearest = similarity.similar_to_first(vectors, F.col("product_name") == name, k)
+    by_name = nearest.groupBy("query_key", "product_name").agg(
         F.expr("min(rank) AS rank"), F.expr("min(similarity) AS similarity"), F.expr("count(*) AS n_reviews")
     )
     return by_name.withColumn("query_name", name).selectExpr(
@@ -133,7 +136,9 @@ def product_families(spark: SparkSession, data_dir: str, threshold: float = LINK
     )
 
 
-def similar_products_all(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K) -> DataFrame:
+def similar_products_all(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
+) -> DataFrame:
     """Write the table ``similar_products`` with the nearest products of every product."""
     neighbours = similarity.nearest_neighbours(_product_vectors(spark, data_dir).table, k)
     return Outputs(spark, output_dir).table("similar_products").write(_product_pairs(neighbours))
@@ -188,14 +193,16 @@ def _review_vectors(inputs: Inputs, *columns: str) -> DataFrame:
 
 
 def _product_pairs(neighbours: DataFrame) -> DataFrame:
-    return neighbours.selectExpr(*product_columns("key", _QUERY_PRODUCT), "rank", *product_columns("neighbour"), "similarity")
+    query, found = product_columns("key", _QUERY_PRODUCT), product_columns("neighbour")
+    return neighbours.selectExpr(*query, "rank", *found, "similarity")
 
 
 def _histories_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     scored = with_product(inputs.scored_reviews())
-    scored = materialize(scored.select("review_id", "reviewer_name", *PRODUCT, "review_star", "cleaned_text", "compound"))
-    authored = drop_nulls(scored, "reviewer_name").groupBy(F.col("reviewer_name").alias("user"), product_key().alias("key"))
+    scored = materialize(scored.drop("lang", "neg", "neu", "pos", "sentiment"))
+    user, product = F.col("reviewer_name").alias("user"), product_key().alias("key")
+    authored = drop_nulls(scored, "reviewer_name").groupBy(user, product)
     history, neighbours, sentiment = concurrently(spark, [
         lambda: materialize(spread_by(authored.agg(F.max("review_id").alias("last_seen")), "user", "key")),
         lambda: materialize(similarity.nearest_neighbours(_count_products(inputs, scored).table)),

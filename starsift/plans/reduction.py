@@ -50,7 +50,8 @@ def tfidf_pca(
 ) -> DataFrame:
     """Reduce every review's sparse TF-IDF vector to principal components, and report the variance they keep."""
     documents = materialize(Inputs(spark, data_dir).cleaned_reviews().select("review_id", "cleaned_text"))
-    vectors = materialize(Vocabulary.fit(documents, "cleaned_text").encode(documents, "cleaned_text").drop("cleaned_text"))
+    vocabulary = Vocabulary.fit(documents, "cleaned_text")
+    vectors = materialize(vocabulary.encode(documents, "cleaned_text").drop("cleaned_text"))
     model = PcaModel.fit(vectors, n_components=n_components)
     Outputs(spark, output_dir).report(cumulative_explained_variance=model.cumulative_ratios)
     return model.transform(vectors)

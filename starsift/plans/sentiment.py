@@ -110,9 +110,12 @@ def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.group_means(Inputs(spark, data_dir).scored_reviews(), "review_star", SCORES)
 
 
-def sentiment_by_rating_bootstrap(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 42) -> DataFrame:
+def sentiment_by_rating_bootstrap(
+    spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 42
+) -> DataFrame:
     """Give the same means per star with bootstrap intervals, which do not assume a normal shape."""
-    return statistics.bootstrap_group_means(Inputs(spark, data_dir).scored_reviews(), "review_star", SCORES, resamples, seed)
+    scored = Inputs(spark, data_dir).scored_reviews()
+    return statistics.bootstrap_group_means(scored, "review_star", SCORES, resamples, seed)
 
 
 def cleaning_effect_on_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

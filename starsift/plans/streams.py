@@ -85,7 +85,8 @@ def stream_word_counts(
 ) -> DataFrame:
     """Keep the ``word_counts`` behind each department's word cloud current."""
     messages = distinct_messages(stream_table(spark, data_dir, "review_feed"), "main_department")
-    counts = word_counts(Inputs(spark, data_dir).cleaner().clean(messages, "review_text"), "main_department", "cleaned_text")
+    cleaned = Inputs(spark, data_dir).cleaner().clean(messages, "review_text")
+    counts = word_counts(cleaned, "main_department", "cleaned_text")
     return StreamRunner(Outputs(spark, output_dir), interval).upsert(counts, "word_counts", ["main_department", "word"])
 
 

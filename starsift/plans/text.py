@@ -95,7 +95,9 @@ def word_counts_by_label(spark: SparkSession, data_dir: str, label: str = "produ
     return word_counts(labelled, "label", "cleaned_text")
 
 
-def top_words_by_label(spark: SparkSession, data_dir: str, label: str = "product_name", k: int = CLOUD_WORDS) -> DataFrame:
+def top_words_by_label(
+    spark: SparkSession, data_dir: str, label: str = "product_name", k: int = CLOUD_WORDS
+) -> DataFrame:
     """Give the words and weights of a word cloud for every label."""
     clouds = top_words(word_counts_by_label(spark, data_dir, label), "label", k)
     return clouds.select("label", "rank", "word", "n", "weight")

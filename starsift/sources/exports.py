@@ -115,7 +115,8 @@ def mark_key_conflicts(records: DataFrame) -> DataFrame:
     versions = records.where("reason IS NULL").select(*REVIEW_COLUMNS).distinct()
     conflicts = versions.groupBy("review_id").count().where("count > 1").selectExpr("review_id", "true AS _conflict")
     marked = join_lookup(records, conflicts, ["review_id"], "left")
-    return marked.withColumn("reason", F.expr("coalesce(reason, IF(_conflict, 'key_conflict', NULL))")).drop("_conflict")
+    reason = F.expr("coalesce(reason, IF(_conflict, 'key_conflict', NULL))")
+    return marked.withColumn("reason", reason).drop("_conflict")
 
 
 def accepted_reviews(records: DataFrame) -> DataFrame:

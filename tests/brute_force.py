@@ -22,12 +22,14 @@ def expand(text: str) -> str:
 
 def normalize(text: str) -> str:
     lowered = "".join(char for char in text if not char.isdecimal()).lower()
-    return " ".join("".join(c for c in lowered if unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace()).split())
+    kept = (char for char in lowered if unicodedata.category(char)[0] in "LN" or char == "_" or char.isspace())
+    return " ".join("".join(kept).split())
 
 
 def clean(text: str, language: str = "english") -> str:
     lemmas = {form: lemma for lang, form, lemma in LEMMAS if lang == language}
-    return " ".join(lemmas.get(word, word) for word in normalize(expand(text)).split() if (language, word) not in STOP_WORDS)
+    words = normalize(expand(text)).split()
+    return " ".join(lemmas.get(word, word) for word in words if (language, word) not in STOP_WORDS)
 
 
 def sentiment_tokens(text: str) -> list[str]:
@@ -157,7 +159,8 @@ def logistic_probabilities(train: np.ndarray, labels: np.ndarray, test: np.ndarr
 
 
 def weighted_f1(actual: list, predicted: list) -> float:
-    right, support, claimed = Counter(a for a, p in zip(actual, predicted) if a == p), Counter(actual), Counter(predicted)
+    support, claimed = Counter(actual), Counter(predicted)
+    right = Counter(label for label, guess in zip(actual, predicted) if label == guess)
     return sum(n * 2 * right[label] / (n + claimed[label]) for label, n in support.items()) / len(actual)
 
 

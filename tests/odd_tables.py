@@ -42,10 +42,11 @@ LEXICON = [
 PLAIN_WORDS = """good GOOD bad BAD love loved kind of okay broken :) :D very VERY so barely not never this half least
     at but BUT cables cable phone lid strap battery was did best better the a I x review_id niños más el""".split()
 ODD_WORDS = [
-    "don't", "DON’T", "dont", "Dont,", "dont-care", "dont2", "it's", "'it's'", "we'll", "well", "gonna", "gonnabe", "Kinda",
-    "wouldn't've", "ain't", "'tis", "&", "sister's", "good!", "bad?", "??", "(good)", "...", "well-made.Great", "5/5",
-    "x²", "½", "\N{ARABIC-INDIC DIGIT THREE}a", "cafe\N{COMBINING ACUTE ACCENT}", "İstanbul", "ΟΔΟΣ", "Größe", "好用",
-    "😀", "😀😀", "𝒜𝒜", "\N{FULLWIDTH LATIN SMALL LETTER Z}" * 2, "<br />", 'say "hi"', "back\\slash",
+    "don't", "DON’T", "dont", "Dont,", "dont-care", "dont2", "it's", "'it's'", "we'll", "well", "gonna", "gonnabe",
+    "Kinda", "wouldn't've", "ain't", "'tis", "&", "sister's", "good!", "bad?", "??", "(good)", "...",
+    "well-made.Great", "5/5", "x²", "½", "\N{ARABIC-INDIC DIGIT THREE}a", "cafe\N{COMBINING ACUTE ACCENT}",
+    "İstanbul", "ΟΔΟΣ", "Größe", "好用", "😀", "😀😀", "𝒜𝒜", "\N{FULLWIDTH LATIN SMALL LETTER Z}" * 2,
+    "<br />", 'say "hi"', "back\\slash",
 ]
 SEPARATORS = [" "] * 12 + ["  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\N{EM SPACE}", ", ", ". "]
 WHOLE_TEXTS = [None, "", "   ", "123 !!!", "the a I", "ALL GOOD BUT BAD", "good phone", "good phone", "N/A"]
@@ -120,7 +121,8 @@ def _files(rng: random.Random) -> list[tuple]:
             product, main, sub, author, star, text, _ = _review(rng)
             key = rng.choice([*[str(rng.randrange(600))] * 12, "x1", "", "9" * 19])
             star = rng.choice([*[star] * 9, "five", " 4", "-1"])
-            records.append([key, product, main, sub, author, "title", text, star, "2024-01-01", ""][: rng.choice([9] * 12 + [3, 10])])
+            n_fields = rng.choice([9] * 12 + [3, 10])
+            records.append([key, product, main, sub, author, "title", text, star, "2024-01-01", ""][:n_fields])
         body = io.StringIO()
         csv.writer(body, lineterminator=rng.choice(["\n", "\r\n"])).writerows([*records, [], *resent])
         files.append((name, f"{CSV_HEADER}\n{body.getvalue()}" + rng.choice(["", '7,P,M,S,u,t,"cut off,\nhere'])))
@@ -133,7 +135,8 @@ def _feed(rng: random.Random, stored_ids: list[int]) -> list[tuple]:
     for message_id in range(120):
         written = rng.choice([None, *[start + timedelta(hours=11 * rng.randrange(8))] * 6])
         received = start + timedelta(hours=rng.randrange(120))
-        messages.append((message_id, rng.choice([*stored_ids, *range(60_000, 60_030)]), *_review(rng), written, received))
+        review_id = rng.choice([*stored_ids, *range(60_000, 60_030)])
+        messages.append((message_id, review_id, *_review(rng), written, received))
     return rng.sample(messages + messages[:15], 135)
 
 
@@ -143,7 +146,8 @@ def _ratings(rng: random.Random, movie_ids: list[int]) -> list[tuple]:
         (user_id, rng.choice(movies), rng.randint(1, 10) / 2)
         for user_id, n_ratings in {1: 1499, 2: 1500, 2**40: 1700, None: 1600}.items() for _ in range(n_ratings)
     ]
-    return rows + [(rng.randint(1, 60), rng.choice(movie_ids), rng.choice([None, math.nan, 1.0, 4.5, 5.0])) for _ in range(1000)]
+    values = [None, math.nan, 1.0, 4.5, 5.0]
+    return rows + [(rng.randint(1, 60), rng.choice(movie_ids), rng.choice(values)) for _ in range(1000)]
 
 
 def _labelled_vector(rng: random.Random) -> tuple:

@@ -28,7 +28,8 @@ CLASSES = ["negative", "neutral", "positive"]
 
 def examples(spark, matrix, labels):
     rows = zip(range(len(labels)), np.array(matrix, dtype=float).tolist(), np.array(labels).tolist())
-    return usable_vectors(small_table(spark, rows, "id bigint, features array<double>, label int"), "features", len(matrix[0]))
+    table = small_table(spark, rows, "id bigint, features array<double>, label int")
+    return usable_vectors(table, "features", len(matrix[0]))
 
 
 def small(kind):
@@ -71,7 +72,8 @@ def test_logistic_models_fitted_together_each_reach_their_own_minimum(spark, n_c
 
 
 def test_the_logistic_job_matches_the_minimiser(spark, odd_dir):
-    split = [tuple(row.values())[1:] for row in sql_result("split_rows", odd_dir).to_pylist() if row["source"] == "vectors"]
+    rows = sql_result("split_rows", odd_dir).to_pylist()
+    split = [(row["id"], row["label"], row["split"]) for row in rows if row["source"] == "vectors"]
     features = {key: vector for key, vector, _ in odd_tables()["labelled_vectors"]}
     assert_near_the_minimiser(classification.logistic_regression(spark, odd_dir), features, split)
 
@@ -122,7 +124,8 @@ def test_worked_metrics(spark):
 def test_grid_search_finds_the_depth_that_the_data_needs(spark):
     matrix = np.random.default_rng(12).random((300, 1))
     rows = examples(spark, matrix, (matrix[:, 0] * 4).astype(int) % 2)
-    search = model_selection.grid_search(RandomForest(n_trees=1), {"max_depth": [1, 4]}, rows, "id", "label", 2, "accuracy")
+    tree, grid = RandomForest(n_trees=1), {"max_depth": [1, 4]}
+    search = model_selection.grid_search(tree, grid, rows, "id", "label", n_folds=2, metric="accuracy")
     assert search.best == 1
     assert search.validations[1].mean > 0.9 > search.validations[0].mean
     assert search.model.members[0].getMaxDepth() == 4
@@ -145,10 +148,13 @@ def test_compared_classifiers_learn_and_are_reported(spark, medium_dir, tmp_path
 
 
 def test_the_tuned_classifier_learns_and_can_be_reused(spark, medium_dir, tmp_path):
-    keys, actual, predicted, chosen = zip(*classification.train_review_classifier(spark, medium_dir, str(tmp_path)).collect())
+    predictions = classification.train_review_classifier(spark, medium_dir, str(tmp_path))
+    keys, actual, predicted, chosen = zip(*predictions.collect())
     assert brute_force.gain_over_majority(actual, predicted) > 0.1
     report = Outputs(spark, str(tmp_path)).last_report()
     assert set(chosen) == {report["best_parameters"]["c"]}
-    assert (report["n_test"], len(report["weighted_f1_by_fold"]), len(report["cumulative_explained_variance"])) == (len(keys), 5, 50)
-    again = TextClassifier.load(spark, str(tmp_path / "classifier")).predict(Inputs(spark, medium_dir).cleaned_reviews(), "cleaned_text")
+    assert report["n_test"] == len(keys)
+    assert len(report["weighted_f1_by_fold"]) == 5 and len(report["cumulative_explained_variance"]) == 50
+    saved = TextClassifier.load(spark, str(tmp_path / "classifier"))
+    again = saved.predict(Inputs(spark, medium_dir).cleaned_reviews(), "cleaned_text")
     assert dict(zip(keys, predicted)).items() <= dict(again.select("review_id", "predicted").collect()).items()

@@ -61,12 +61,14 @@ def test_cleaning_matches_brute_force(spark, odd_dir, configure, texts, inline_r
 
 def test_many_short_forms_are_looked_up_word_by_word(spark, odd_dir, texts):
     forms = small_table(spark, CONTRACTIONS + [(f"slang{n}", "x") for n in range(300)], "form string, expansion string")
-    expanded = TextCleaner(forms, Inputs(spark, odd_dir).table("stop_words")).expand_contractions(as_table(spark, texts), "text")
+    cleaner = TextCleaner(forms, Inputs(spark, odd_dir).table("stop_words"))
+    expanded = cleaner.expand_contractions(as_table(spark, texts), "text")
     assert_same_rows(expanded.drop("n_expanded").collect(), [(text, brute_force.expand(text)) for text in texts])
 
 
 def test_one_language_for_all_rows(spark, odd_dir):
-    cleaned = Inputs(spark, odd_dir).cleaner(language="spanish").clean(as_table(spark, ["El niños, MÁS mas the"]), "text", "text")
+    cleaner = Inputs(spark, odd_dir).cleaner(language="spanish")
+    cleaned = cleaner.clean(as_table(spark, ["El niños, MÁS mas the"]), "text", output="text")
     assert cleaned.collect() == [("niño mas the",)]
 
 

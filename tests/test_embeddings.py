@@ -30,7 +30,8 @@ def pooled(words, vectors, max_length):
 
 
 def test_mean_pooling_cuts_before_it_looks_up(spark, odd_dir, words, vectors):
-    assert_same_rows(features.mean_pool_embeddings(spark, odd_dir, max_length=5).collect(), pooled(words, vectors, 5), 1e-6)
+    result = features.mean_pool_embeddings(spark, odd_dir, max_length=5)
+    assert_same_rows(result.collect(), pooled(words, vectors, 5), 1e-6)
 
 
 def test_a_table_too_large_to_broadcast_is_joined(spark, odd_dir, words, vectors):
@@ -44,7 +45,8 @@ def test_a_table_too_large_to_broadcast_is_joined(spark, odd_dir, words, vectors
 def test_batched_attention_equals_one_text_at_a_time(spark, odd_dir, words, vectors, max_length):
     expected = []
     for key, tokens in words.items():
-        sequence = np.array([vectors.get(token, vectors["[UNK]"]) for token in ["[CLS]", *tokens[: max_length - 2], "[SEP]"]])
+        positions = ["[CLS]", *tokens[: max_length - 2], "[SEP]"]
+        sequence = np.array([vectors.get(token, vectors["[UNK]"]) for token in positions])
         outputs = [np.average(sequence, axis=0, weights=np.exp(sequence @ position / 8)) for position in sequence]
         expected.append((key, len(sequence), np.mean(outputs, axis=0).tolist()))
     assert_same_rows(features.embed_with_model(spark, odd_dir, max_length).collect(), expected, 1e-6)
@@ -68,7 +70,7 @@ def lookup_model(table: np.ndarray) -> bytes:
     graph = message(
         (1, message((1, "table"), (1, "input_ids"), (2, "hidden"), (4, "Gather"))),
         (2, "lookup"),
-        (5, message((1, table.shape[0]), (1, table.shape[1]), (2, 1), (8, "table"), (9, table.astype("<f4").tobytes()))),
+        (5, message(*((1, size) for size in table.shape), (2, 1), (8, "table"), (9, table.astype("<f4").tobytes()))),
         (11, message((1, "input_ids"), (2, int64_type))),
         (11, message((1, "attention_mask"), (2, int64_type))),
         (12, message((1, "hidden"), (2, float_type))),
@@ -79,7 +81,8 @@ def lookup_model(table: np.ndarray) -> bytes:
 def test_an_onnx_model_is_pooled_without_its_padding(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"[UNK]": 0, "[CLS]": 1, "[SEP]": 2, "good": 3}, "[UNK]"))
+    ids = {"[UNK]": 0, "[CLS]": 1, "[SEP]": 2, "good": 3}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(ids, "[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.post_processor = tokenizers.processors.BertProcessing(("[SEP]", 2), ("[CLS]", 1))
     tokenizer.save(str(tmp_path / "tokenizer.json"))

@@ -24,8 +24,10 @@ def random_export(rng: random.Random, n_records: int) -> str:
         fields = [random_field(rng) for _ in range(11)]
         fields[0] = rng.choice(["1", "007", '"12"', "9" * 18, "9" * 19, "-1", "٣", '"1\n"', fields[0]])
         fields[7] = rng.choice(["5", '"4.5"', "-1", "", "nan", "5.", ".5", "1e1", fields[7]])
-        text += rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) + ",".join(fields[: rng.choice([9] * 8 + [1, 8, 10, 11])])
-    return text + rng.choice(["", "\n", "\r\n", '\n1,p,m,s,u,t,"open\n2,p,m,s,u,t,x,5,d\n', '\n1,p,m,s,u,t,x,5,"d', '\n1,,,,,,,,"d""'])
+        text += rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
+        text += ",".join(fields[: rng.choice([9] * 8 + [1, 8, 10, 11])])
+    left_open = ['\n1,p,m,s,u,t,"open\n2,p,m,s,u,t,x,5,d\n', '\n1,p,m,s,u,t,x,5,"d', '\n1,,,,,,,,"d""']
+    return text + rng.choice(["", "\n", "\r\n", *left_open])
 
 
 def judged(fields: list[str] | None) -> tuple:
@@ -45,18 +47,22 @@ def test_records_match_a_character_by_character_reading(spark, tmp_path):
     exports = {f"export {n}+%20.csv": random_export(rng, rng.randint(0, 30) if n else 9000) for n in range(40)}
     for name, text in exports.items():
         (tmp_path / name).write_bytes(text.encode())
+    compared = ["review_id", "product_name", "reviewer_name", "review_text", "review_star"]
     read = [
-        (r.file_name, *([r.reason] if r.reason else [r.review_id, r.product_name, r.reviewer_name, r.review_text, r.review_star]))
-        for r in ExportFolder(spark, str(tmp_path)).records().collect()
+        (row.file_name, *([row.reason] if row.reason else [row[name] for name in compared]))
+        for row in ExportFolder(spark, str(tmp_path)).records().collect()
     ]
-    assert_same_rows(read, [(name, *judged(fields)) for name, text in exports.items() for fields in brute_force.split_csv(text)])
+    expected = [(name, *judged(fields)) for name, text in exports.items() for fields in brute_force.split_csv(text)]
+    assert_same_rows(read, expected)
 
 
 def test_loading_quarantines_bad_records_and_can_be_repeated(spark, tmp_path):
     exports, output_dir = tmp_path / "exports", str(tmp_path / "out")
     exports.mkdir()
-    (exports / "a.csv").write_text(f'{CSV_HEADER}\n1,P,M,S,u,t,"say ""hi""\nnext",5,d\n2,P,M,S,u,t,x,1,d\n3,P,M,S,u,t,None,,d\n4,P')
-    (exports / "b.csv").write_text(f"{CSV_HEADER}\n2,P,M,S,u,t,y,1,d\n03,P,M,S,u,other title,N/A,,d\n5,P,M,S,u,t,x,five,d")
+    first = ['1,P,M,S,u,t,"say ""hi""\nnext",5,d', "2,P,M,S,u,t,x,1,d", "3,P,M,S,u,t,None,,d", "4,P"]
+    second = ["2,P,M,S,u,t,y,1,d", "03,P,M,S,u,other title,N/A,,d", "5,P,M,S,u,t,x,five,d"]
+    (exports / "a.csv").write_text("\n".join([CSV_HEADER, *first]))
+    (exports / "b.csv").write_text("\n".join([CSV_HEADER, *second]))
     for _ in range(2):
         reviews = read_reviews_csv(spark, "unused", output_dir, str(exports))
         assert_same_rows(reviews.select("review_id", "review_text").collect(), [(1, 'say "hi"\nnext'), (3, None)])

@@ -44,8 +44,11 @@ def test_the_core_is_the_same_when_the_work_is_split(spark):
 @pytest.mark.parametrize("ratings_per_task", [10_000, 100], ids=["whole products", "partial products"])
 def test_similar_items_match_brute_force(spark, monkeypatch, ratings_per_task):
     monkeypatch.setattr(ratings, "BLOCK_USERS", 7)
-    rows = [(int(reader), int(book), float(stars)) for reader, book, stars in np.random.default_rng(16).integers(0, [60, 29, 6], (400, 3))]
+    drawn = np.random.default_rng(16).integers(0, [60, 29, 6], (400, 3)).tolist()
+    rows = [(reader, book, float(stars)) for reader, book, stars in drawn]
     rows += [(0, 29, 0.0), *rows[:30]]
-    matrix = np.array([[np.mean([s for r, b, s in rows if (r, b) == (reader, book)] or 0) for reader in range(60)] for book in range(30)])
+    matrix = np.zeros((30, 60))
+    for reader, book, _ in rows:
+        matrix[book, reader] = np.mean([row[2] for row in rows if row[:2] == (reader, book)])
     found = LOG.similar_items(as_table(spark, [*rows, (None, 1, 5.0), (1, 2, None)]), 5, 10, ratings_per_task)
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 5, above=0))

@@ -19,7 +19,8 @@ WHOLE = [
 
 
 def test_worked_case_from_columns_to_columns(spark):
-    points = small_table(spark, [(0, 12, 10), (1, 8, 10), (2, 10, 11), (3, 10, 9), (4, None, 1)], "id int, x int, y int")
+    rows = [(0, 12, 10), (1, 8, 10), (2, 10, 11), (3, 10, 9), (4, None, 1)]
+    points = small_table(spark, rows, "id int, x int, y int")
     vectors = gather_columns(points, ["x", "y"])
     model = PcaModel.fit(vectors, n_components=2)
     reduced = spread_columns(model.transform(vectors), "components", range(2), "component_")
@@ -78,4 +79,5 @@ def test_the_iterative_solver_copes_with_any_rank(spark, rank):
 
 def test_partial_sums_are_merged_in_a_tree(spark):
     sums = ArraySums(spark.range(0, 100, numPartitions=9).where("id >= 20"), fan_in=2)
-    assert sums.of(lambda batch: np.array([len(batch), np.asarray(batch["id"]).sum()])).tolist() == [80, sum(range(20, 100))]
+    count_and_total = sums.of(lambda batch: np.array([len(batch), np.asarray(batch["id"]).sum()]))
+    assert count_and_total.tolist() == [80, sum(range(20, 100))]

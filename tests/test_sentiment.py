@@ -76,6 +76,7 @@ def test_scores_match_brute_force(spark, odd_dir, configure, inline_rows):
     configure(INLINE_ROWS_SETTING, inline_rows)
     rng = random.Random(3)
     texts = [random_text(rng, 25) for _ in range(2000)] + ["not bad, " * 50_000 + "but GOOD", "!" * 100_000 + " good"]
-    scored = Inputs(spark, odd_dir).analyzer().score(small_table(spark, zip(texts), "text string").repartition(2), "text")
+    table = small_table(spark, zip(texts), "text string").repartition(2)
+    scored = Inputs(spark, odd_dir).analyzer().score(table, "text")
     expected = [(text, *([None] * 4 if text is None else brute_force.scores(text))) for text in texts]
     assert_same_rows(scored.collect(), expected)

@@ -20,7 +20,7 @@ from tests.odd_tables import STOP_WORDS
 
 
 def sparse_table(spark, matrix):
-    rows = [(key, {"indices": np.flatnonzero(row).tolist(), "values": row[row != 0].tolist()}) for key, row in enumerate(matrix)]
+    rows = enumerate({"indices": np.flatnonzero(row).tolist(), "values": row[row != 0].tolist()} for row in matrix)
     return small_table(spark, rows, "key bigint, vector struct<indices: array<int>, values: array<double>>")
 
 
@@ -106,7 +106,9 @@ def test_components_follow_long_chains_and_large_stars(spark, max_task_links):
     links = [*zip(nodes[:50], nodes[1:51]), *((nodes[60], node) for node in nodes[60:110]), (nodes[1], nodes[0])]
     roots = brute_force.component_roots(nodes, links)
     found = connected_components(
-        small_table(spark, zip(nodes), "key bigint"), small_table(spark, links, "key bigint, neighbour bigint"), max_task_links
+        small_table(spark, zip(nodes), "key bigint"),
+        small_table(spark, links, "key bigint, neighbour bigint"),
+        max_task_links,
     )
     expected = [(node, root, Counter(roots.values())[root]) for node, root in roots.items()]
     assert_same_rows(found.select("key", "root", "size").collect(), expected)
@@ -117,7 +119,8 @@ def mean_ratio(found: list[tuple], scores: np.ndarray) -> float:
     lists, best = defaultdict(list), Counter()
     for key, neighbour, score, rank in sorted(found, key=lambda row: row[3]):
         lists[key].append((-round(score, 9), neighbour))
-        assert key != neighbour and score == pytest.approx(scores[key, neighbour]) and score > 0 and rank == len(lists[key])
+        assert key != neighbour and rank == len(lists[key])
+        assert 0 < score == pytest.approx(scores[key, neighbour])
     assert all(entries == sorted(set(entries)) and len(entries) <= 10 for entries in lists.values())
     for key, _, score, _ in brute_force.nearest(scores, 10, above=0):
         best[key] += score
@@ -134,12 +137,14 @@ def test_approximate_neighbours_come_close_in_small_blocks(spark):
 
 
 def test_the_approximate_job_on_odd_reviews(spark, odd_dir):
-    cells = [cell for cell in sql_result("bag_of_words", odd_dir).to_pylist() if ("similarity", cell["term"]) not in STOP_WORDS]
-    places = {key: place for place, key in enumerate(sorted({cell["review_id"] for cell in cells}))}
+    counts = sql_result("bag_of_words", odd_dir).to_pylist()
+    kept = [cell for cell in counts if ("similarity", cell["term"]) not in STOP_WORDS]
+    places = {key: place for place, key in enumerate(sorted({cell["review_id"] for cell in kept}))}
     matrix = np.zeros((len(places), 200))
-    for cell in cells:
+    for cell in kept:
         matrix[places[cell["review_id"]], cell["term_index"]] = cell["n"]
-    found = [(places[key], places[other], score, rank) for key, rank, other, score in recommender.approx_similar_reviews(spark, odd_dir).collect()]
+    rows = recommender.approx_similar_reviews(spark, odd_dir).collect()
+    found = [(places[key], places[other], score, rank) for key, rank, other, score in rows]
     assert mean_ratio(found, brute_force.cosine_matrix(matrix, matrix)) > 0.95
     assert recommender.audit_similar_reviews(spark, odd_dir).first().mean_ratio > 0.95
 

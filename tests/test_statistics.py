@@ -16,13 +16,14 @@ def scores(spark, values):
 
 
 def test_a_score_on_an_edge_goes_to_the_higher_bin(spark):
-    bins = statistics.histogram(scores(spark, [0.0, 0.3, 0.6, 0.7, 1.0, None]), "score", bins=10).orderBy("bin").collect()
+    bins = sorted(statistics.histogram(scores(spark, [0.0, 0.3, 0.6, 0.7, 1.0, None]), "score", bins=10).collect())
     assert [row.n for row in bins] == [1, 0, 0, 1, 0, 0, 1, 1, 0, 1]
 
 
 def test_constant_and_missing_scores(spark):
     constant, missing = scores(spark, [-0.25] * 3), scores(spark, [None])
-    assert_same_rows(statistics.histogram(constant, "score", bins=2).collect(), [(0, -0.75, -0.25, 0), (1, -0.25, 0.25, 3)])
+    halves = statistics.histogram(constant, "score", bins=2)
+    assert_same_rows(halves.collect(), [(0, -0.75, -0.25, 0), (1, -0.25, 0.25, 3)])
     assert statistics.histogram(missing, "score").collect() == []
     assert statistics.density_curve(constant, "score").collect() == []
     assert statistics.density_curve(missing, "score").collect() == []
@@ -37,14 +38,16 @@ def test_a_constant_column_has_no_correlation(spark):
 
 def test_bootstrap_intervals_match_resampling_the_rows(spark):
     random = np.random.default_rng(8)
-    groups = {"wide": random.exponential(size=2000).round(3), "few": [0.0, 0.0, 0.0, 1.0], "one": [0.3], "flat": [0.1] * 7}
+    wide = random.exponential(size=2000).round(3)
+    groups = {"wide": wide, "few": [0.0, 0.0, 0.0, 1.0], "one": [0.3], "flat": [0.1] * 7}
     frame = small_table(spark, [(name, float(v)) for name in groups for v in groups[name]], "name string, x double")
     intervals = statistics.bootstrap_group_means(frame, "name", ["x"]).collect()
     assert len(intervals) == len(groups)
     for row in intervals:
         values = groups[row.name]
         resampled = np.percentile(random.choice(values, (5000, len(values))).mean(axis=1), [2.5, 97.5])
-        assert [row.ci_low, row.ci_high] == pytest.approx(resampled, abs=0.3 * np.std(values) / math.sqrt(len(values)) + 1e-12)
+        standard_error = np.std(values) / math.sqrt(len(values))
+        assert [row.ci_low, row.ci_high] == pytest.approx(resampled, abs=0.3 * standard_error + 1e-12)
         assert min(values) <= row.ci_low <= row.ci_high <= max(values)
     assert sorted(statistics.bootstrap_group_means(frame.repartition(3), "name", ["x"]).collect()) == sorted(intervals)
 
@@ -81,7 +84,8 @@ def test_quartile_estimates_are_within_one_percent_of_their_rank(spark, odd_dir)
         values, n = by_product[row[:3]], row.n_reviews
         assert n == len(values)
         for share, estimate in zip((0.25, 0.5, 0.75), row[4:]):
-            assert values[max(0, math.floor((share - 0.01) * n) - 1)] <= estimate <= values[min(n - 1, math.ceil((share + 0.01) * n))]
+            lowest, highest = max(0, math.floor((share - 0.01) * n) - 1), min(n - 1, math.ceil((share + 0.01) * n))
+            assert values[lowest] <= estimate <= values[highest]
 
 
 def test_frequent_terms_stand_out_from_a_tail_that_overflows_the_sketch(spark):

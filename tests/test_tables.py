@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from starsift.operators import profile, rows
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, with_position
-from starsift.operators.products import product_medians, product_text_parts, product_texts
+from starsift.operators.products import PRODUCT, product_medians, product_text_parts, product_texts
 from starsift.runtime import small_table
 from starsift.sources import tables
 from tests.comparison import assert_same_rows, physical_plan
 
-REVIEWS = "review_id bigint, product_name string, main_department string, sub_department string, review_star double, text string"
+REVIEWS = f"review_id bigint, {', '.join(f'{name} string' for name in PRODUCT)}, review_star double, text string"
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -54,13 +54,15 @@ def test_quartiles_are_exact(spark, max_percentile_values):
     frame = small_table(spark, zip([*values, None, math.nan]), "`odd.name` double")
     described = profile.describe(frame, max_percentile_values).first()
     assert described.column_name == "odd.name"
-    assert described[1:9] == pytest.approx([602, np.mean(values), np.std(values, ddof=1), *np.percentile(values, range(0, 101, 25))])
+    five_numbers = np.percentile(values, [0, 25, 50, 75, 100])
+    assert described[1:9] == pytest.approx([602, np.mean(values), np.std(values, ddof=1), *five_numbers])
 
 
 def test_an_empty_table_still_lists_its_columns(spark):
     empty = small_table(spark, [], "number double, word string")
-    assert_same_rows(profile.table_info(empty).collect(), [("number", "double", 0, 0, 0, 0), ("word", "string", 0, 0, 0, 0)])
-    assert_same_rows(profile.describe(empty).collect(), [("number", 0, *[None] * 10), ("word", 0, *[None] * 7, 0, None, None)])
+    info, described = profile.table_info(empty).collect(), profile.describe(empty).collect()
+    assert_same_rows(info, [("number", "double", 0, 0, 0, 0), ("word", "string", 0, 0, 0, 0)])
+    assert_same_rows(described, [("number", 0, *[None] * 10), ("word", 0, *[None] * 7, 0, None, None)])
 
 
 def test_a_sample_ignores_the_layout_and_extends_a_smaller_one(spark):
@@ -77,7 +79,8 @@ def test_columns_are_kept_in_order_and_renamed(spark):
 def test_median_stars_round_half_to_even(spark):
     stars = {"a": [2.0, 3.0], "b": [3.0, 4.0, None], "c": [1.0, 1.0, 5.0], "d": [None]}
     reviews = small_table(spark, [(0, name, "m", "s", star, "") for name in stars for star in stars[name]], REVIEWS)
-    assert dict(product_medians(reviews).select("product_name", "review_star").collect()) == {"a": 2, "b": 4, "c": 1, "d": None}
+    medians = product_medians(reviews).select("product_name", "review_star")
+    assert dict(medians.collect()) == {"a": 2, "b": 4, "c": 1, "d": None}
 
 
 @pytest.mark.usefixtures("as_if_large")

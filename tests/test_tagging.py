@@ -44,7 +44,8 @@ def test_lemmas_agree_with_a_dictionary_that_the_tagger_never_saw(spark, medium_
     dictionary = Inputs(spark, medium_dir).table("lemmas").where("lang = 'english'")
     words = text_jobs.lemmatize_with_tagger(spark, medium_dir).selectExpr("inline(arrays_zip(tokens, lemmas))")
     listed = words.join(dictionary, words.tokens == dictionary.form)
-    right, changed, total = listed.selectExpr("count_if(lemmas = lemma)", "count_if(lemmas != form)", "count(*)").first()
+    counts = listed.selectExpr("count_if(lemmas = lemma)", "count_if(lemmas != form)", "count(*)")
+    right, changed, total = counts.first()
     assert right / changed > 0.95
     assert right / total > 0.25
 

@@ -45,7 +45,8 @@ class Arrivals:
 
 
 def run_and_check(spark, arrivals, job):
-    assert_same_table(job(spark, arrivals.data_dir, arrivals.output_dir).toArrow(), sql_result(job.__name__, arrivals.data_dir))
+    result = job(spark, arrivals.data_dir, arrivals.output_dir)
+    assert_same_table(result.toArrow(), sql_result(job.__name__, arrivals.data_dir))
 
 
 def pairs(spark, rows):
@@ -109,7 +110,9 @@ def test_a_stop_right_after_a_commit_neither_loses_nor_repeats_anything(spark, t
     run_and_check(spark, arrivals, job)
 
 
-@pytest.mark.parametrize("job", [streams.stream_review_sentiment, streams.stream_product_sentiment, streams.stream_rating_support])
+@pytest.mark.parametrize(
+    "job", [streams.stream_review_sentiment, streams.stream_product_sentiment, streams.stream_rating_support]
+)
 def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path, job):
     arrivals = Arrivals(tmp_path)
     assert job(spark, arrivals.data_dir, arrivals.output_dir).collect() == []
@@ -118,6 +121,7 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path, job):
 def test_streamed_exports_are_quarantined_with_file_and_reason(spark, odd_dir, tmp_path):
     streams.stream_csv_ingest(spark, odd_dir, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "landing")).where(F.col("status") == "quarantined").collect()
-    expected = [(row["file_name"], row["reason"]) for row in sql_result("export_records", odd_dir).to_pylist() if row["reason"]]
+    records = sql_result("export_records", odd_dir).to_pylist()
+    expected = [(row["file_name"], row["reason"]) for row in records if row["reason"]]
     assert sorted((row.file_name, row.reason) for row in quarantined) == sorted(expected)
     assert all(row.record for row in quarantined)

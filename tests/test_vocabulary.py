@@ -21,7 +21,10 @@ def test_worked_weights_as_one_column_per_term(documents):
     wide = spread_columns(vocabulary.encode(documents, "text").drop("text"), "features", vocabulary.terms, "term_")
     assert wide.columns == ["id", "term_aa", "term_bb", "term_cc", "term_dd"]
     assert_same_rows(wide.collect(), [
-        (0, 0.850816, 0.525464, 0, 0), (1, 0.538029, 0, 0.842926, 0), (2, 0.448100, 0.553492, 0, 0.702035), (3, 0, 0, 0, 0),
+        (0, 0.850816, 0.525464, 0, 0),
+        (1, 0.538029, 0, 0.842926, 0),
+        (2, 0.448100, 0.553492, 0, 0.702035),
+        (3, 0, 0, 0, 0),
     ], tolerance=1e-6)
 
 
@@ -32,7 +35,8 @@ def test_the_smaller_term_wins_a_tie_at_the_cut(spark, documents):
 
 
 def test_encoding_needs_no_shuffle_and_no_python(spark, documents):
-    plan = physical_plan(Vocabulary.fit(documents, "text").attach(spark.range(9).selectExpr("string(id) AS text"), "text"))
+    texts = spark.range(9).selectExpr("string(id) AS text")
+    plan = physical_plan(Vocabulary.fit(documents, "text").attach(texts, "text"))
     assert "Exchange" not in plan and "Python" not in plan
 
 
