@@ -23,7 +23,7 @@ from starsift.functions.envelopes import Envelopes
 from starsift.operators.cells import Cells
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
-from starsift.operators.rows import sample_rows
+from starsift.operators.rows import only_value, sample_rows
 from starsift.runtime import materialize
 
 TOP_K = 10
@@ -52,15 +52,12 @@ def most_similar_to(vectors: DataFrame, query: Row, k: int = TOP_K) -> DataFrame
 def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> DataFrame:
     """The ``k`` other rows nearest to the first row that ``matches``, whose key is added as ``query_key``.
 
-    There are no rows if nothing matches. ``vectors`` is read twice.
+    There are no rows if nothing matches.
     """
-    key_type = vectors.schema["key"].dataType.simpleString()
-    query = vectors.where(matches).orderBy("key").select("key", "vector").first()
-    if query is None:
-        nothing = most_similar_to(vectors.limit(0), Row(indices=[], values=[]), k)
-        return nothing.withColumn("query_key", F.col("key"))
-    query_key = constant({"key": query.asDict(recursive=True)["key"]}, f"key {key_type}")["key"]
-    return most_similar_to(vectors.where(F.col("key") != query_key), query.vector, k).withColumn("query_key", query_key)
+    first = vectors.where(matches).selectExpr("min(key) AS key")
+    query_key = constant(first.first().asDict(recursive=True), first.schema.simpleString())["key"]
+    query = only_value(vectors.where(F.col("key") == query_key).select("vector")) or Row(indices=[], values=[])
+    return most_similar_to(vectors.where(F.col("key") != query_key), query, k).withColumn("query_key", query_key)
 
 
 def nearest_neighbours(vectors: DataFrame, k: int = TOP_K, cell_rows: int = CELL_ROWS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exactly stratified train/test splits and cross-validation folds.
 
-Both come down to a few cut points in each class. These are found by counting, without sorting or shuffling
+Both come down to a few cut points in each class. These are found by counting, without shuffling
 the rows, so a class with most of the rows is no bottleneck, and labelling the rows is a plain projection.
 The input is read a few times: checkpoint it first if it is costly. Labels must not be null.
 """
@@ -177,7 +177,8 @@ class _Classes:
 
     def _subdivide(self, runs: set[tuple[int, _Run]]) -> dict[tuple[int, str], list[_Run]]:
         """Split each run by the next few digits of its keys, in one pass for all."""
-        digits = max(1, min(3, int(math.log(_COUNTS_PER_PASS / len(runs), 16))))
+        n_pieces = min(_COUNTS_PER_PASS / len(runs), max(256, math.isqrt(max(run.n for _, run in runs))))
+        digits = max(1, round(math.log2(n_pieces)) // 4)
         by_class: list[list[dict]] = [[] for _ in self.runs]
         for index, (first, last, _) in runs:
             by_class[index].append({"low": first, "high": last, "digits": len(commonprefix([first, last])) + digits})

@@ -64,16 +64,13 @@ def recommend_products(
             return random_value(cleaned.withColumn("key", product_key()), "key", "product_name", random_seed)
         return most_frequent_value(cleaned, "product_name")
 
-    figures = reviews.selectExpr(
-        "count(DISTINCT product_name) AS n_product_names", "count_if(review_text IS NULL) AS n_null_texts_dropped"
-    )
-    name, vectors, *_ = concurrently(spark, [
-        choose_name,
-        lambda: _count_products(inputs, cleaned).table,
-        lambda: _deliver_products(cleaned, outputs),
-        lambda: outputs.report(**figures.first().asDict()),
+    def search() -> DataFrame:
+        name, vectors = concurrently(spark, [choose_name, lambda: _count_products(inputs, cleaned).table])
+        return similarity.similar_to_first(vectors, F.col("key.product_name") == F.lit(name), k)
+
+    nearest, *_ = concurrently(spark, [
+        search, lambda: _deliver_products(cleaned, outputs), lambda: _report_on_reviews(reviews, outputs),
     ])
-    nearest = similarity.similar_to_first(vectors, F.col("key.product_name") == F.lit(name), k)
     return nearest.selectExpr("query_key.product_name AS query_name", "rank", *product_columns("key"), "similarity")
 
 
@@ -144,6 +141,11 @@ def similar_products_all(
     return Outputs(spark, output_dir).table("similar_products").write(_product_pairs(neighbours))
 
 
+def approx_similar_products(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Find about the nearest products for every product, for catalogues too large for an exact search."""
+    return _product_pairs(approximate_neighbours(_product_vectors(spark, data_dir).table, k))
+
+
 def similar_products_by_embedding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find every product's nearest products by the mean embedding of their reviews."""
     inputs = Inputs(spark, data_dir)
@@ -165,15 +167,20 @@ def match_new_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     return matches.selectExpr("key AS message_id", "rank", *product_columns("neighbour"), "similarity")
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Offer every author products like those they wrote about, favouring products with better sentiment."""
-    offers = recommend(*_histories_and_neighbours(spark, data_dir), k)
+def recommend_for_user(spark: SparkSession, data_dir: str, k: int = TOP_K, approximate: bool = False) -> DataFrame:
+    """Offer every author products like those they wrote about, favouring products with better sentiment.
+
+    With ``approximate``, the products' neighbours are those of ``approx_similar_products``.
+    """
+    offers = recommend(*_histories_and_neighbours(spark, data_dir, approximate), k)
     return offers.selectExpr("user AS reviewer_name", "rank", *product_columns("neighbour"), "affinity", "score")
 
 
-def evaluate_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def evaluate_recommendations(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, approximate: bool = False
+) -> DataFrame:
     """Test whether sentiment improves personal recommendations, by hiding each author's latest product."""
-    results = evaluate_leaving_last_out(*_histories_and_neighbours(spark, data_dir), k)
+    results = evaluate_leaving_last_out(*_histories_and_neighbours(spark, data_dir, approximate), k)
     return results.withColumnRenamed("n_users", "n_reviewers")
 
 
@@ -197,7 +204,8 @@ def _product_pairs(neighbours: DataFrame) -> DataFrame:
     return neighbours.selectExpr(*query, "rank", *found, "similarity")
 
 
-def _histories_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _histories_and_neighbours(spark: SparkSession, data_dir: str, approximate: bool) -> tuple[DataFrame, DataFrame]:
+    search = approximate_neighbours if approximate else similarity.nearest_neighbours
     inputs = Inputs(spark, data_dir)
     scored = with_product(inputs.scored_reviews())
     scored = materialize(scored.drop("lang", "neg", "neu", "pos", "sentiment"))
@@ -205,7 +213,7 @@ def _histories_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataF
     authored = drop_nulls(scored, "reviewer_name").groupBy(user, product)
     history, neighbours, sentiment = concurrently(spark, [
         lambda: materialize(spread_by(authored.agg(F.max("review_id").alias("last_seen")), "user", "key")),
-        lambda: materialize(similarity.nearest_neighbours(_count_products(inputs, scored).table)),
+        lambda: materialize(search(_count_products(inputs, scored).table)),
         lambda: Lookup(product_medians(scored, ["compound"]).select(product_key().alias("neighbour"), "compound")),
     ])
     return history, sentiment.join(neighbours, ["neighbour"])
@@ -221,3 +229,8 @@ def _deliver_products(cleaned: DataFrame, outputs: Outputs) -> None:
         lambda: outputs.table("product_profile").write(types.join(profile.describe(products), "column_name")),
         lambda: outputs.table("products_per_name").write(per_name),
     ])
+
+
+def _report_on_reviews(reviews: DataFrame, outputs: Outputs) -> None:
+    n_names, n_null_texts = reviews.selectExpr("count(DISTINCT product_name)", "count_if(review_text IS NULL)").first()
+    outputs.report(n_product_names=n_names, n_null_texts_dropped=n_null_texts)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starsift-")
-    if context.getCheckpointDir() is None:
+    if not _lies_in(context.getCheckpointDir(), folder):
         context.setCheckpointDir(folder)
     return folder
 
@@ -76,3 +78,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [()] * len(fields)
     return spark.createDataFrame(pa.table([pa.array(column) for column in columns], fields.names), fields)
+
+
+def _lies_in(path: str | None, folder: str) -> bool:
+    """Spark reports its checkpoint folder in full, with a scheme, which the setting may lack."""
+    return path is not None and f"{posixpath.normpath(urlparse(folder).path or '/').rstrip('/')}/" in f"{path}/"

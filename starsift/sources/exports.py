@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,9 +31,6 @@ MISSING_VALUE_WORDS = (
     "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Spark hands over a record's source text only when the record does not fit the schema. Declaring one field
-# too many gets it for sound records too, which is the only way to notice a quote left open in the last field.
-SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "surplus_field", "record"))
 OPTIONS = {
     "header": True,
     "multiLine": True,
@@ -44,7 +41,6 @@ OPTIONS = {
 }
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _KEY = r"\A[0-9]{1,18}\z"
 _STAR = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -52,13 +48,18 @@ _STAR = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 class ExportFolder:
     """A folder of CSV exports. Quoted line breaks make a file unsplittable, so work is shared out by file.
 
+    ``fields`` names the fields in file order, and must include the ``REVIEW_COLUMNS``.
     ``escaped_names`` says that the files' real names were percent-encoded to store them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, escaped_names: bool = False):
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS, escaped_names: bool = False):
         self.spark = spark
         self.path = path
+        self.fields = fields
         self.escaped_names = escaped_names
+        # Spark hands over a record's source text only when the record does not fit the schema. Declaring one field
+        # too many gets it for sound records too, which is the only way to notice a quote left open in the last field.
+        self.schema = ", ".join(f"{name} string" for name in (*fields, "surplus_field", "record"))
 
     @classmethod
     def unpack(cls, archive: DataFrame, path: str) -> ExportFolder:
@@ -77,11 +78,11 @@ class ExportFolder:
 
     def records(self) -> DataFrame:
         """Every record, typed, with its file, its source text and the ``reason`` against it, if any."""
-        return self._checked(self.spark.read.schema(SCHEMA).options(**OPTIONS).csv(self.path))
+        return self._checked(self.spark.read.schema(self.schema).options(**OPTIONS).csv(self.path))
 
     def stream_records(self, files_per_batch: int = 10_000) -> DataFrame:
         """The same as ``records``, as a stream over the files that land in the folder."""
-        reader = self.spark.readStream.schema(SCHEMA).options(**OPTIONS, maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.schema(self.schema).options(**OPTIONS, maxFilesPerTrigger=files_per_batch)
         # A copied file may keep an old modification time; by default Spark would skip it after a week.
         return self._checked(reader.option("maxFileAge", "36500d").csv(self.path))
 
@@ -91,16 +92,21 @@ class ExportFolder:
 
     def _checked(self, raw: DataFrame) -> DataFrame:
         missing = ", ".join(f"'{word}'" for word in MISSING_VALUE_WORDS)
+        rebuilt = f"to_csv(struct({', '.join(self.fields)}, surplus_field), map('escape', '\"'))"
+        # Lines are split at LF alone, since a file may mix both endings. An unquoted last field keeps the CR.
+        last = self.fields[-1]
         fields = (
             raw.select("*", self._file_name())
             .where("record IS DISTINCT FROM ''")
+            .withColumn(last, F.expr(rf"""IF(endswith(record, '"'), {last}, regexp_replace({last}, r'\r\z', ''))"""))
             .selectExpr(
                 "file_name",
-                f"coalesce(record, to_csv(struct({', '.join(FIELDS)}, surplus_field), map('escape', '\"'))) AS record",
+                f"coalesce(record, {rebuilt}) AS record",
                 *(f"IF({name} IN ({missing}), NULL, {name}) AS {name}" for name in REVIEW_COLUMNS),
             )
         )
-        reason = f"""CASE WHEN record NOT RLIKE r'{_WHOLE_RECORD}' THEN 'bad_shape'
+        whole_record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.fields) - 1}}}\z"
+        reason = f"""CASE WHEN record NOT RLIKE r'{whole_record}' THEN 'bad_shape'
                           WHEN review_id IS NULL OR review_id NOT RLIKE r'{_KEY}' THEN 'bad_key'
                           WHEN review_star NOT RLIKE r'{_STAR}' THEN 'bad_star' END"""
         return fields.withColumns({

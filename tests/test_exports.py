@@ -4,7 +4,7 @@ import random
 import re
 
 from starsift.plans.ingest import read_reviews_csv
-from starsift.sources.exports import MISSING_VALUE_WORDS, ExportFolder
+from starsift.sources.exports import MISSING_VALUE_WORDS, REVIEW_COLUMNS, ExportFolder
 from starsift.sources.versioned import Outputs
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -72,3 +72,9 @@ def test_loading_quarantines_bad_records_and_can_be_repeated(spark, tmp_path):
             ("b.csv", "key_conflict", "2,P,M,S,u,t,y,1,d"),
             ("b.csv", "bad_star", "5,P,M,S,u,t,x,five,d"),
         ])
+
+
+def test_exports_may_have_other_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'header\r\n1,P,M,S,u,5,plain\r\n2,P,M,S,u,5,"kept\r"\r\n3,P,M,S,u,5,NA\r\n')
+    records = ExportFolder(spark, str(tmp_path), fields=REVIEW_COLUMNS).records().where("reason IS NULL")
+    assert dict(records.select("review_id", "review_text").collect()) == {1: "plain", 2: "kept\r", 3: None}

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from starsift.plans import catalogue, recommender
 from starsift.runtime import materialize, small_table
 from starsift.sources.versioned import Outputs
 from tests import brute_force
-from tests.comparison import assert_same_rows, sql_result
+from tests.comparison import assert_same_rows, assert_same_table, sql_result
 from tests.odd_tables import STOP_WORDS
 
 
@@ -149,6 +150,11 @@ def test_the_approximate_job_on_odd_reviews(spark, odd_dir):
     assert recommender.audit_similar_reviews(spark, odd_dir).first().mean_ratio > 0.95
 
 
+def test_approximate_products_are_exact_while_they_fit_one_block(spark, odd_dir):
+    exact = sql_result("similar_products_all", odd_dir).filter(pc.field("similarity") > 0)
+    assert_same_table(recommender.approx_similar_products(spark, odd_dir).toArrow(), exact)
+
+
 def test_an_unknown_name_finds_nothing(spark, odd_dir):
     assert recommender.similar_reviews(spark, odd_dir, product_name="no such thing").collect() == []
     assert catalogue.similar_items(spark, odd_dir, title="no such thing").collect() == []
