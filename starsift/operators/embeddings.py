@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import quoted, sum_of_arrays, with_costly_column
 from starsift.functions.matrices import list_lengths, to_lists
 from starsift.functions.text import normalized_words
+from starsift.operators.joins import join_lookup
 from starsift.operators.rows import drop_nulls, expand_struct
 from starsift.runtime import materialize
 
@@ -119,7 +120,7 @@ def _pool_from_broadcast(listed: DataFrame, token_vectors: DataFrame, width: int
 
 def _pool_by_join(listed: DataFrame, token_vectors: DataFrame, width: int) -> DataFrame:
     texts = materialize(listed.withColumn("_text", F.monotonically_increasing_id()))
-    known = texts.select("_text", F.explode("_words").alias("token")).join(token_vectors, "token")
+    known = join_lookup(texts.select("_text", F.explode("_words").alias("token")), token_vectors, ["token"])
     totals = [sum_of_arrays("embedding", width).alias("_sum"), F.expr("int(count(*)) AS n_known")]
     sums = known.groupBy("_text").agg(*totals)
     pooled = sums.withColumn("embedding", F.expr("transform(_sum, total -> total / n_known)"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.columns import constant
+from starsift.operators.joins import Lookup
 from starsift.runtime import materialize
 
 INLINE_ROWS_SETTING, DEFAULT_INLINE_ROWS = "starsift.dictionary.inlineRows", 100_000
@@ -20,7 +21,7 @@ class WordTable:
 
     Several rows may fill different columns of one entry. A dictionary of up to
     ``starsift.dictionary.inlineRows`` rows becomes a constant of the plan, so that texts are processed where
-    they lie, in batches and streams alike. A larger one is joined to the exploded words.
+    they lie, in batches and streams alike. A larger one is joined to the exploded words, salting common ones.
     """
 
     def __init__(self, table: DataFrame):
@@ -57,17 +58,16 @@ class WordTable:
         buckets, n_buckets = self._buckets
         return F.get(buckets, F.crc32(word).bitwiseAND(n_buckets - 1).cast("int"))[word]
 
+    @cached_property
+    def _lookup(self) -> Lookup:
+        merged = F.struct(*(F.max(name).alias(name) for name in self._entry.names)).alias("entry")
+        return Lookup(self._table.groupBy("word").agg(merged))
+
     def _joined_entries(self, frame: DataFrame, words: Column | str, output: str) -> DataFrame:
         listed = F.col(words) if isinstance(words, str) else words
         texts = materialize(frame.withColumns({"_text": F.monotonically_increasing_id(), "_listed": listed}))
-        merged = F.struct(*(F.max(name).alias(name) for name in self._entry.names)).alias("entry")
-        # With a checkpoint on this side, adaptive execution is free to split the partitions of common words.
-        entries = materialize(self._table.groupBy("word").agg(merged))
-        found = (
-            texts.selectExpr("_text", "posexplode(_listed) AS (place, word)")
-            .join(entries, "word", "left")
-            .groupBy("_text")
-            .agg(F.expr("sort_array(collect_list(struct(place, entry))).entry AS _found"))
-        )
+        exploded = texts.selectExpr("_text", "posexplode(_listed) AS (place, word)")
+        in_order = F.expr("sort_array(collect_list(struct(place, entry))).entry AS _found")
+        found = self._lookup.join(exploded, ["word"], "left").groupBy("_text").agg(in_order)
         aligned = F.expr("IF(array_size(_listed) = 0, array(), _found)")
         return texts.join(found, "_text", "left").withColumn(output, aligned).drop("_text", "_listed", "_found")

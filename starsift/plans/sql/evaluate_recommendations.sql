@@ -4,7 +4,8 @@ variants AS (SELECT unnest(['with_sentiment', 'content_only']) AS variant),
 scored AS (
     SELECT variant, reviewer_name, candidate AS product,
         sum(similarity) / (history_size - 1) * if(variant = 'with_sentiment', (1 + compound) / 2, 1) AS score
-    FROM variants, visible JOIN neighbour_lists USING (product) GROUP BY variant, reviewer_name, candidate, history_size, compound
+    FROM variants, visible JOIN neighbour_lists USING (product)
+    GROUP BY variant, reviewer_name, candidate, history_size, compound
 ), offers AS (
     SELECT *, row_number() OVER (PARTITION BY variant, reviewer_name ORDER BY round(score, 9) DESC, product) AS rank
     FROM scored ANTI JOIN visible USING (reviewer_name, product) QUALIFY rank <= 10

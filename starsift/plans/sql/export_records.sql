@@ -9,7 +9,8 @@ WITH listed AS (
 ), fields AS (
     SELECT file_name, regexp_full_match(record || ',', '(?:(?:"(?:[^"]|"")*"|[^",][^,]*|),){9}') AS is_whole,
         [CASE WHEN value NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
-                                 '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN value END
+                                 '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan',
+                                 'null') THEN value END
          FOR value IN [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
                        FOR field IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]] AS f
     FROM records WHERE record != ''

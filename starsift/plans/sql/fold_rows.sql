@@ -10,5 +10,6 @@ WITH sets AS (
     FROM (SELECT *, min(id) OVER (PARTITION BY source, label) AS first_id FROM sets)
 )
 SELECT source, id, label, fold FROM placed JOIN (
-    SELECT source, label, dealt::INT AS fold, row_number() OVER (PARTITION BY source, label ORDER BY dealt) AS turn FROM placed
+    SELECT source, label, dealt::INT AS fold, row_number() OVER (PARTITION BY source, label ORDER BY dealt) AS turn
+    FROM placed
 ) USING (source, label, turn)

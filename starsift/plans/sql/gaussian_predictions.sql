@@ -5,7 +5,8 @@ WITH trials AS (
     UNION ALL
     SELECT trial, id, label, fold = trial FROM fold_rows, range(5) AS numbers(trial) WHERE source = 'vectors'
 ), cells AS (
-    SELECT trials.*, generate_subscripts(features, 1) AS feature, unnest(features) AS x FROM trials JOIN labelled_vectors ON sample_id = id
+    SELECT trials.*, generate_subscripts(features, 1) AS feature, unnest(features) AS x FROM trials
+    JOIN labelled_vectors ON sample_id = id
 ), smoothing AS (
     SELECT trial, 1e-9 * max(variance) AS epsilon
     FROM (SELECT trial, var_pop(x) AS variance FROM cells WHERE NOT held_out GROUP BY trial, feature) GROUP BY trial
@@ -16,5 +17,6 @@ WITH trials AS (
     SELECT trial, id, label, class, ln(size) - sum(ln(variance) + (x - mean) ^ 2 / variance) / 2 AS score
     FROM cells JOIN model USING (trial, feature) WHERE held_out GROUP BY trial, id, label, class, size
 )
-SELECT trial, id, label AS actual, first(class ORDER BY score DESC, class) AS predicted, 1 / sum(exp(score - best)) AS probability
+SELECT trial, id, label AS actual, first(class ORDER BY score DESC, class) AS predicted,
+    1 / sum(exp(score - best)) AS probability
 FROM (SELECT *, max(score) OVER (PARTITION BY trial, id) AS best FROM scores) GROUP BY trial, id, label

@@ -7,7 +7,8 @@ WITH trials AS (
     SELECT 'grid', trial, id, label, review_text, fold = trial
     FROM range(3) AS numbers(trial), fold_rows JOIN reviews ON review_id = id WHERE source = 'reviews'
     UNION ALL
-    SELECT 'departments', 0, review_id, main_department, review_text, main_department IS NULL FROM reviews WHERE review_text IS NOT NULL
+    SELECT 'departments', 0, review_id, main_department, review_text, main_department IS NULL FROM reviews
+    WHERE review_text IS NOT NULL
     UNION ALL
     SELECT 'feed', 0, review_id, star_class, review_text, false FROM starred_reviews
     UNION ALL
@@ -15,7 +16,8 @@ WITH trials AS (
 ), kept AS (
     SELECT task, term FROM trials JOIN text_terms USING (review_text) WHERE NOT held_out GROUP BY task, term
     QUALIFY row_number() OVER (PARTITION BY task ORDER BY sum(n) DESC, term) <= 5000
-), cells AS (SELECT * EXCLUDE (review_text) FROM trials JOIN text_terms USING (review_text) JOIN kept USING (task, term)),
+), cells AS (SELECT * EXCLUDE (review_text) FROM trials JOIN text_terms USING (review_text)
+    JOIN kept USING (task, term)),
 seen AS (SELECT task, trial, label AS class, term, sum(n) AS times FROM cells WHERE NOT held_out GROUP BY ALL),
 classes AS (
     SELECT *, unnest(if(task = 'grid', [0.01, 0.1, 1, 10], [1]))::DOUBLE AS alpha
@@ -24,11 +26,13 @@ classes AS (
     JOIN (SELECT task, count(*) AS width FROM kept GROUP BY task) USING (task)
 ), scores AS (
     SELECT task, trial, alpha, id, trials.label, class,
-        ln(size) + coalesce(sum(n * ln((coalesce(times, 0) + alpha) / (coalesce(total, 0) + alpha * width))), 0) AS score
+        ln(size) + coalesce(sum(n * ln((coalesce(times, 0) + alpha) / (coalesce(total, 0) + alpha * width))),
+            0) AS score
     FROM trials JOIN classes USING (task, trial) LEFT JOIN cells USING (task, trial, id, held_out)
     LEFT JOIN seen USING (task, trial, class, term)
     WHERE held_out GROUP BY task, trial, alpha, id, trials.label, class, size
 )
 SELECT task, trial, alpha, id, label AS actual, first(class ORDER BY score DESC, class) AS predicted,
     1 / sum(exp(score - best)) AS probability
-FROM (SELECT *, max(score) OVER (PARTITION BY task, trial, alpha, id) AS best FROM scores) GROUP BY task, trial, alpha, id, label
+FROM (SELECT *, max(score) OVER (PARTITION BY task, trial, alpha, id) AS best FROM scores)
+GROUP BY task, trial, alpha, id, label

@@ -1,2 +1,3 @@
 -- uses: normalized_texts
-SELECT review_id, coalesce(array_to_string(words, ' '), '') AS normalized_text FROM reviews JOIN normalized_texts ON text = review_text
+SELECT review_id, coalesce(array_to_string(words, ' '), '') AS normalized_text FROM reviews
+JOIN normalized_texts ON text = review_text

@@ -8,5 +8,6 @@ lowered AS (
     )) AS lowered
     FROM texts
 )
-SELECT text, regexp_extract_all(regexp_replace(lowered, '[^\pL\pN_\pZ\t-\r\x1c-\x1f\x85]', '', 'g'), '[\pL\pN_]+') AS words
+SELECT text, regexp_extract_all(regexp_replace(lowered, '[^\pL\pN_\pZ\t-\r\x1c-\x1f\x85]', '', 'g'),
+    '[\pL\pN_]+') AS words
 FROM lowered

@@ -6,5 +6,6 @@ WITH kept AS (
     SELECT product, term, n * idf / sqrt(sum((n * idf) ^ 2) OVER (PARTITION BY product)) AS weight
     FROM product_terms JOIN kept USING (term)
 )
-SELECT product.*, row_number() OVER (PARTITION BY product ORDER BY round(weight, 9) DESC, term)::INT AS rank, term, weight
+SELECT product.*, row_number() OVER (PARTITION BY product ORDER BY round(weight, 9) DESC, term)::INT AS rank, term,
+    weight
 FROM weights QUALIFY rank <= 10

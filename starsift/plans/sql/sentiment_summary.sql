@@ -1,4 +1,5 @@
 -- uses: score_values
 SELECT score, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max_value
+    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+    max(value) AS max_value
 FROM score_values GROUP BY score

@@ -2,7 +2,8 @@
 -- The tokens of every raw and every cleaned text.
 WITH texts AS (SELECT review_text AS text FROM cleaned_texts UNION SELECT cleaned_text FROM cleaned_texts),
 listed AS (
-    SELECT text, row_number() OVER () AS text_id, regexp_extract_all(text, '[^\pZ\t-\r\x1c-\x1f\x85]{2,}') AS pieces FROM texts
+    SELECT text, row_number() OVER () AS text_id, regexp_extract_all(text, '[^\pZ\t-\r\x1c-\x1f\x85]{2,}') AS pieces
+    FROM texts
 ), pieces AS (
     SELECT text, text_id, (generate_subscripts(pieces, 1) - 1)::INT AS token_pos, unnest(pieces) AS piece FROM listed
 ), tokens AS (

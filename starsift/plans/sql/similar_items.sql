@@ -11,6 +11,7 @@ dots AS (
     SELECT v.movie_id, sum(q.unit * v.unit) AS dot
     FROM chosen JOIN vectors q ON q.movie_id = query_movie_id JOIN vectors v USING (term) GROUP BY ALL
 )
-SELECT query_movie_id, row_number() OVER (ORDER BY round(coalesce(dot, 0), 9) DESC, movie_id)::INT AS rank, movie_id, title,
+SELECT query_movie_id, row_number() OVER (ORDER BY round(coalesce(dot, 0), 9) DESC, movie_id)::INT AS rank, movie_id,
+    title,
     coalesce(dot, 0) AS similarity
 FROM chosen, described LEFT JOIN dots USING (movie_id) WHERE movie_id != query_movie_id QUALIFY rank <= 10

@@ -6,6 +6,7 @@ WITH vectors AS (
     SELECT a.movie_id, b.movie_id AS similar_movie_id, sum(a.unit * b.unit) AS similarity
     FROM vectors a JOIN vectors b USING (user_id) WHERE a.movie_id != b.movie_id GROUP BY ALL
 )
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_movie_id)::INT AS rank,
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC,
+    similar_movie_id)::INT AS rank,
     similar_movie_id, similarity
 FROM pairs WHERE similarity > 0 QUALIFY rank <= 10

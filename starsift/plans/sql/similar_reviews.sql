@@ -12,8 +12,10 @@ WITH counts AS (
     SELECT v.review_id, sum(q.unit * v.unit) AS dot
     FROM chosen JOIN vectors q ON q.review_id = query_review_id JOIN vectors v USING (term) GROUP BY ALL
 ), nearest AS (
-    SELECT chosen.*, product_name, coalesce(dot, 0) AS score, row_number() OVER (ORDER BY round(score, 9) DESC, review_id) AS place
+    SELECT chosen.*, product_name, coalesce(dot, 0) AS score,
+        row_number() OVER (ORDER BY round(score, 9) DESC, review_id) AS place
     FROM chosen, drop_null_text LEFT JOIN dots USING (review_id) WHERE review_id != query_review_id QUALIFY place <= 10
 )
-SELECT query_name, query_review_id, min(place)::INT AS rank, product_name, min(score) AS similarity, count(*) AS n_reviews
+SELECT query_name, query_review_id, min(place)::INT AS rank, product_name, min(score) AS similarity,
+    count(*) AS n_reviews
 FROM nearest GROUP BY ALL

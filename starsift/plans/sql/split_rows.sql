@@ -1,6 +1,7 @@
 -- uses: labelled_rows
 WITH sizes AS (
-    SELECT source, label, count(*) AS m, sum(count(*)) OVER (PARTITION BY source) AS n FROM labelled_rows GROUP BY source, label
+    SELECT source, label, count(*) AS m, sum(count(*)) OVER (PARTITION BY source) AS n FROM labelled_rows
+    GROUP BY source, label
 ), shares AS (SELECT *, (n + 4) // 5 AS n_test, n_test * m // n AS whole, n_test * m % n AS remainder FROM sizes),
 quotas AS (
     SELECT source, label, whole + (row_number() OVER (PARTITION BY source ORDER BY remainder DESC, label)

@@ -1,9 +1,11 @@
 -- uses: cleaned_texts, sentiment_tokens, text_valences
 WITH texts AS (SELECT review_text AS text FROM cleaned_texts UNION SELECT cleaned_text FROM cleaned_texts),
 sums AS (
-    SELECT text, round(sum(v), 11) AS total, round(sum(if(v > 0, v + 1, 0)), 11) AS p, round(sum(if(v < 0, 1 - v, 0)), 11) AS m,
+    SELECT text, round(sum(v), 11) AS total, round(sum(if(v > 0, v + 1, 0)), 11) AS p,
+        round(sum(if(v < 0, 1 - v, 0)), 11) AS m,
         count(*) FILTER (v = 0) AS u
-    FROM (SELECT text, coalesce(text_valences.valence, 0) AS v FROM sentiment_tokens LEFT JOIN text_valences USING (text, token_pos))
+    FROM (SELECT text, coalesce(text_valences.valence, 0) AS v FROM sentiment_tokens
+        LEFT JOIN text_valences USING (text, token_pos))
     GROUP BY text
 ), emphasised AS (
     SELECT text, u, len(regexp_extract_all(text, '\?')) AS questions,

@@ -28,4 +28,8 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("starsift").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # The default of 200 partitions is slow on one machine, above all for streams, which cannot merge them.
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

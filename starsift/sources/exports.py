@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,35 +32,40 @@ MISSING_VALUE_WORDS = (
     "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "record",
-}
+OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
 _KEY = r"\A[0-9]{1,18}\z"
 _STAR = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
+@dataclass(frozen=True)
 class ExportFolder:
-    """A folder of CSV exports. Quoted line breaks make a file unsplittable, so work is shared out by file.
+    """A folder of CSV exports.
 
-    ``fields`` names the fields in file order, and must include the ``REVIEW_COLUMNS``.
-    ``escaped_names`` says that the files' real names were percent-encoded to store them.
+    ``fields`` names the fields in file order, and must include the ``REVIEW_COLUMNS``. A file that may hold
+    ``quoted_line_breaks`` has to be read by one task; without them, large files are split. ``escaped_names``
+    says that the files' real names were percent-encoded to store them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS, escaped_names: bool = False):
-        self.spark = spark
-        self.path = path
-        self.fields = fields
-        self.escaped_names = escaped_names
-        # Spark hands over a record's source text only when the record does not fit the schema. Declaring one field
-        # too many gets it for sound records too, which is the only way to notice a quote left open in the last field.
-        self.schema = ", ".join(f"{name} string" for name in (*fields, "surplus_field", "record"))
+    spark: SparkSession
+    path: str
+    fields: Sequence[str] = FIELDS
+    quoted_line_breaks: bool = True
+    escaped_names: bool = False
+
+    @property
+    def schema(self) -> str:
+        """Spark hands over a record's source text only when the record does not fit the schema.
+
+        One field too many gets it for sound records too, which is how a quote left open in the last field is noticed.
+        """
+        return ", ".join(f"{name} string" for name in (*self.fields, "surplus_field", "record"))
+
+    @property
+    def options(self) -> dict:
+        """Spark would assume one kind of line ending per file, so multi-line records are split at LF alone."""
+        return OPTIONS | {"multiLine": True, "lineSep": "\n"} if self.quoted_line_breaks else OPTIONS
 
     @classmethod
     def unpack(cls, archive: DataFrame, path: str) -> ExportFolder:
@@ -78,11 +84,11 @@ class ExportFolder:
 
     def records(self) -> DataFrame:
         """Every record, typed, with its file, its source text and the ``reason`` against it, if any."""
-        return self._checked(self.spark.read.schema(self.schema).options(**OPTIONS).csv(self.path))
+        return self._checked(self.spark.read.schema(self.schema).options(**self.options).csv(self.path))
 
     def stream_records(self, files_per_batch: int = 10_000) -> DataFrame:
         """The same as ``records``, as a stream over the files that land in the folder."""
-        reader = self.spark.readStream.schema(self.schema).options(**OPTIONS, maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.schema(self.schema).options(**self.options, maxFilesPerTrigger=files_per_batch)
         # A copied file may keep an old modification time; by default Spark would skip it after a week.
         return self._checked(reader.option("maxFileAge", "36500d").csv(self.path))
 
@@ -93,7 +99,7 @@ class ExportFolder:
     def _checked(self, raw: DataFrame) -> DataFrame:
         missing = ", ".join(f"'{word}'" for word in MISSING_VALUE_WORDS)
         rebuilt = f"to_csv(struct({', '.join(self.fields)}, surplus_field), map('escape', '\"'))"
-        # Lines are split at LF alone, since a file may mix both endings. An unquoted last field keeps the CR.
+        # An unquoted last field still holds the CR of a CRLF.
         last = self.fields[-1]
         fields = (
             raw.select("*", self._file_name())

@@ -15,12 +15,14 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster. As there,
+    # a failed task runs again.
     with chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[4]", settings)
+        session = build_session("local[8, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

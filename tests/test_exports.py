@@ -78,3 +78,15 @@ def test_exports_may_have_other_fields(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'header\r\n1,P,M,S,u,5,plain\r\n2,P,M,S,u,5,"kept\r"\r\n3,P,M,S,u,5,NA\r\n')
     records = ExportFolder(spark, str(tmp_path), fields=REVIEW_COLUMNS).records().where("reason IS NULL")
     assert dict(records.select("review_id", "review_text").collect()) == {1: "plain", 2: "kept\r", 3: None}
+
+
+def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    lines = [f'{key},P,M,S,u,t,"a, ""b""",{key % 3 or "bad"},d'[: 99 if key % 7 else 18] for key in range(500)]
+    (tmp_path / "a.csv").write_bytes("\r\n".join([CSV_HEADER, *lines, "", ""]).encode())
+    records = ExportFolder(spark, str(tmp_path), quoted_line_breaks=False).records()
+    assert records.rdd.getNumPartitions() > 5
+    assert_same_rows(records.drop("record").where("reason IS NULL").collect(), [
+        ("a.csv", key, "P", "M", "S", "u", float(key % 3), 'a, "b"', None) for key in range(500) if key % 3 and key % 7
+    ])
+    assert sorted(row.record for row in records.collect()) == sorted(lines)

@@ -1,10 +1,16 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from starsift import cli
+from starsift.operators.ordering import with_position
 from starsift.runtime import SHARED_FOLDER_SETTING, concurrently, materialize, new_work_folder, shared_folder
+from starsift.sources.exports import ExportFolder, accepted_reviews, mark_key_conflicts
+from starsift.sources.tables import read_table
 from starsift.sources.versioned import VersionedTable
+from tests.comparison import assert_same_table, sql_result
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -20,6 +26,27 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster)
 
 
+def failing_at_first(frame: DataFrame) -> DataFrame:
+    """The same rows, from tasks that are lost in their first attempt after they have passed their rows on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lost_tasks_neither_lose_nor_repeat_rows(spark, odd_dir, tmp_path):
+    exports = ExportFolder.unpack(failing_at_first(read_table(spark, odd_dir, "review_files")), str(tmp_path / "in"))
+    reviews = accepted_reviews(mark_key_conflicts(failing_at_first(exports.records())))
+    numbered = with_position(failing_at_first(reviews), ["review_id"], "place")
+    written = VersionedTable(spark, str(tmp_path / "out")).write(failing_at_first(numbered))
+    assert_same_table(written.drop("place").toArrow(), sql_result("read_reviews_csv", odd_dir))
+    assert [row.place for row in sorted(written.collect())] == list(range(written.count()))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(5).count, spark.range(2).count]) == [5, 2]
     with pytest.raises(ZeroDivisionError):
