@@ -51,7 +51,8 @@ class TextCleaner:
     def expand_contractions(self, frame: DataFrame, text: str, output: str = "expanded_text") -> DataFrame:
         """Add the text with whole-word contractions written out, and their number ``n_expanded``."""
         pieces = drop_nulls(frame, text).withColumn("_pieces", isolate_words(text, self._contractions.inlined_words))
-        forms = F.expr(f"transform(_pieces, piece -> lower(replace(piece, '{TYPOGRAPHIC_APOSTROPHE}', chr(39))))")
+        form = f"lower(replace(piece, '{TYPOGRAPHIC_APOSTROPHE}', chr(39)))"
+        forms = F.expr(f"transform(_pieces, piece -> IF(contains(piece, ' '), NULL, {form}))")
         replaced = "zip_with(_pieces, _forms, (piece, form) -> coalesce(form.expansion, piece))"
         expanded = self._contractions.look_up(pieces, forms, "_forms").withColumns({
             output: F.concat_ws("", F.expr(replaced)),

@@ -8,11 +8,12 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted, sum_of_arrays, with_costly_column
-from starsift.functions.matrices import list_lengths, to_lists
+from starsift.functions.matrices import SparseRows, list_lengths, to_lists
 from starsift.functions.text import normalized_words
 from starsift.operators.joins import join_lookup
 from starsift.operators.rows import drop_nulls, expand_struct
@@ -35,25 +36,57 @@ class Encoder(Protocol):
         """A vector per text and position. ``mask`` is false at padding, which must not affect the rest."""
 
 
-def mean_pool(
-    frame: DataFrame,
-    text: str,
-    token_vectors: DataFrame,
-    max_length: int | None = MAX_LENGTH,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Add ``embedding``, the mean vector of a text's words, with ``n_tokens`` words read and ``n_known`` found.
-
-    ``token_vectors`` holds (token, embedding). ``max_length`` is the model's context window in words; None
-    reads any number. The embedding is null if no word is known, and rows with a null text are dropped.
-    A vector table within ``max_broadcast_bytes`` is sent to the executors; a larger one is joined.
-    """
-    words = normalized_words(text)
-    words = words if max_length is None else F.slice(words, 1, max_length)
-    listed = drop_nulls(frame, text).withColumn("_words", words).withColumn("n_tokens", F.array_size("_words"))
-    width, n_bytes = vector_table_size(token_vectors)
-    pool = _pool_from_broadcast if n_bytes <= max_broadcast_bytes else _pool_by_join
-    return pool(listed, token_vectors, width).select(*map(quoted, frame.columns), "n_tokens", "n_known", "embedding")
+class WordVectors:
+    """A table of (token, embedding). Within ``max_broadcast_bytes`` it is sent to the executors, else joined."""
+
+    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        self._table = table.select("token", "embedding")
+        self.width, n_bytes = table.selectExpr(
+            "coalesce(max(array_size(embedding)), 0)",
+            "coalesce(sum(octet_length(token) + 8L * array_size(embedding)), 0)",
+        ).first()
+        self._fits = n_bytes <= max_broadcast_bytes
+
+    def mean_pool(self, frame: DataFrame, text: str, max_length: int | None = MAX_LENGTH) -> DataFrame:
+        """Add ``embedding``, the mean vector of a text's words, with ``n_tokens`` words read and ``n_known`` found.
+
+        ``max_length`` is the model's context window in words; None reads any number. The embedding is null if
+        no word is known, and rows with a null text are dropped.
+        """
+        words = normalized_words(text) if max_length is None else F.slice(normalized_words(text), 1, max_length)
+        listed = drop_nulls(frame, text).withColumn("_words", words).withColumn("n_tokens", F.array_size("_words"))
+        pooled = self._pool_from_broadcast(listed) if self._fits else self._pool_by_join(listed)
+        return pooled.select(*map(quoted, frame.columns), "n_tokens", "n_known", "embedding")
+
+    def broadcast(self) -> Broadcast:
+        """Send the executors the Arrow array of the tokens and the matrix of their vectors."""
+        if not self._fits:
+            raise ValueError("the word vectors are too large to broadcast")
+        tokens, vectors = (column.combine_chunks() for column in self._table.toArrow().columns)
+        matrix = np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(tokens), self.width)
+        return self._table.sparkSession.sparkContext.broadcast((tokens, matrix))
+
+    def _pool_from_broadcast(self, listed: DataFrame) -> DataFrame:
+        shared = self.broadcast()
+
+        @F.arrow_udf("n_known int, embedding array<double>")
+        def pool(words: pa.Array) -> pa.Array:
+            tokens, matrix = shared.value
+            places = np.asarray(pc.index_in(words.flatten(), tokens).fill_null(-1), dtype=np.int64)
+            texts = np.repeat(np.arange(len(words)), list_lengths(words))[places >= 0]
+            n_known = np.bincount(texts, minlength=len(words))
+            sums = SparseRows(len(words), texts, places[places >= 0], np.ones(len(texts))).dot(matrix.T)
+            means = to_lists(sums.reshape(len(words), matrix.shape[1]) / n_known.clip(min=1)[:, None], n_known == 0)
+            return pa.StructArray.from_arrays([pa.array(n_known, pa.int32()), means], ["n_known", "embedding"])
+
+        return expand_struct(with_costly_column(listed, "_pooled", pool("_words")), "_pooled")
+
+    def _pool_by_join(self, listed: DataFrame) -> DataFrame:
+        texts = materialize(listed.withColumn("_text", F.monotonically_increasing_id()))
+        known = join_lookup(texts.select("_text", F.explode("_words").alias("token")), self._table, ["token"])
+        pooled = group_mean_vectors(known, ["_text"], "embedding", self.width)
+        counted = pooled.selectExpr("_text", "embedding", "int(n_vectors) AS n_known")
+        return texts.join(counted, "_text", "left").fillna({"n_known": 0})
 
 
 def embed_with_encoder(
@@ -78,53 +111,10 @@ def embed_with_encoder(
 
 
 def group_mean_vectors(frame: DataFrame, groups: Sequence[str], vector: str, width: int) -> DataFrame:
-    """The element-wise mean of each group's non-null vectors."""
-    totals = [sum_of_arrays(vector, width).alias("_sum"), F.expr("count(*) AS _n")]
+    """The element-wise mean of each group's non-null vectors, and their number ``n_vectors``."""
+    totals = [sum_of_arrays(vector, width).alias(vector), F.expr("count(*) AS n_vectors")]
     sums = drop_nulls(frame, vector).groupBy(*groups).agg(*totals)
-    return sums.select(*groups, F.expr("transform(_sum, total -> total / _n)").alias(vector))
-
-
-def vector_table_size(token_vectors: DataFrame) -> tuple[int, int]:
-    """The width of a table's vectors, and the bytes that the table takes in memory."""
-    width, n_bytes = token_vectors.selectExpr(
-        "max(array_size(embedding))", "sum(octet_length(token) + 8L * array_size(embedding))"
-    ).first()
-    return width or 0, n_bytes or 0
-
-
-def fetch_vector_table(token_vectors: DataFrame, width: int) -> tuple[pa.Array, np.ndarray]:
-    """The tokens and the matrix of a vector table whose size has been checked."""
-    table = token_vectors.select("token", "embedding").toArrow()
-    values = np.asarray(table["embedding"].combine_chunks().flatten(), dtype=np.float64)
-    return table["token"].combine_chunks(), values.reshape(table.num_rows, width)
-
-
-def _pool_from_broadcast(listed: DataFrame, token_vectors: DataFrame, width: int) -> DataFrame:
-    shared = listed.sparkSession.sparkContext.broadcast(fetch_vector_table(token_vectors, width))
-
-    @F.arrow_udf("n_known int, embedding array<double>")
-    def pool(words: pa.Array) -> pa.Array:
-        tokens, matrix = shared.value
-        places = np.asarray(pc.index_in(words.flatten(), tokens).fill_null(-1), dtype=np.int64)
-        texts = np.repeat(np.arange(len(words)), list_lengths(words))[places >= 0]
-        places = places[places >= 0]
-        n_known = np.bincount(texts, minlength=len(words))
-        sums = np.zeros((len(words), width))
-        for dimension in range(width):
-            sums[:, dimension] = np.bincount(texts, matrix[places, dimension], len(words))
-        means = to_lists(sums / n_known.clip(min=1)[:, None], missing=n_known == 0)
-        return pa.StructArray.from_arrays([pa.array(n_known, pa.int32()), means], ["n_known", "embedding"])
-
-    return expand_struct(with_costly_column(listed, "_pooled", pool("_words")), "_pooled")
-
-
-def _pool_by_join(listed: DataFrame, token_vectors: DataFrame, width: int) -> DataFrame:
-    texts = materialize(listed.withColumn("_text", F.monotonically_increasing_id()))
-    known = join_lookup(texts.select("_text", F.explode("_words").alias("token")), token_vectors, ["token"])
-    totals = [sum_of_arrays("embedding", width).alias("_sum"), F.expr("int(count(*)) AS n_known")]
-    sums = known.groupBy("_text").agg(*totals)
-    pooled = sums.withColumn("embedding", F.expr("transform(_sum, total -> total / n_known)"))
-    return texts.join(pooled, "_text", "left").fillna({"n_known": 0})
+    return sums.withColumn(vector, F.expr(f"transform({quoted(vector)}, total -> total / n_vectors)"))
 
 
 def _pooled_encodings(encoder: Encoder, sequences: list[Sequence[int]], lengths: np.ndarray) -> np.ndarray:

@@ -6,9 +6,9 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
-from starsift.operators.embeddings import MAX_BROADCAST_BYTES, fetch_vector_table, vector_table_size
+from starsift.operators.embeddings import WordVectors
 
 FIRST_TOKEN, LAST_TOKEN, UNKNOWN_TOKEN = "[CLS]", "[SEP]", "[UNK]"
 
@@ -19,18 +19,14 @@ class AttentionEncoder:
     It reads normalised text, whose words are separated by spaces.
     """
 
-    def __init__(self, tokens: Sequence[str], vectors: np.ndarray):
-        self._ids = {token: place for place, token in enumerate(tokens)}
+    def __init__(self, tokens: pa.Array, vectors: np.ndarray):
+        self._ids = {token: place for place, token in enumerate(tokens.to_pylist())}
         self._vectors = vectors
 
     @classmethod
-    def loader(cls, token_vectors: DataFrame) -> Callable[[], AttentionEncoder]:
-        """Broadcast a (token, embedding) table, and return what builds the encoder from it on an executor."""
-        width, n_bytes = vector_table_size(token_vectors)
-        if n_bytes > MAX_BROADCAST_BYTES:
-            raise ValueError("the vector table is too large to broadcast: use mean_pool, or load a model from a file")
-        tokens, vectors = fetch_vector_table(token_vectors, width)
-        shared = token_vectors.sparkSession.sparkContext.broadcast((tokens.to_pylist(), vectors))
+    def loader(cls, vectors: WordVectors) -> Callable[[], AttentionEncoder]:
+        """What builds the encoder on an executor. The vectors must include the three special tokens."""
+        shared = vectors.broadcast()
         return lambda: cls(*shared.value)
 
     def tokenize(self, texts: list[str], max_length: int) -> list[Sequence[int]]:

@@ -71,7 +71,7 @@ class _Search:
         trial = self.trial
         (loss,), gradient, curvature = np.split(totals, [1, 1 + trial.size])
         loss, gradient = loss + np.sum(self.ridge * trial**2) / 2, gradient.reshape(trial.shape) + self.ridge * trial
-        if loss > self.loss + 0.01 * np.sum(self.gradient * self.step):
+        if np.isnan(loss) or loss > self.loss + 0.01 * np.sum(self.gradient * self.step):
             self.step = self.step / 3
         else:
             self.step = -self._divide_by_curvature(gradient, curvature)

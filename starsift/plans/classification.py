@@ -19,12 +19,11 @@ from starsift.operators.classifiers import (
     RandomForest,
     classifier_named,
 )
-from starsift.operators.embeddings import mean_pool
 from starsift.operators.reduction import PcaModel
 from starsift.operators.rows import drop_nulls
 from starsift.operators.text_classifier import TextClassifier, reduced_features
 from starsift.operators.vocabulary import Vocabulary
-from starsift.plans.inputs import VECTOR_WIDTH, Inputs, with_star_class
+from starsift.plans.inputs import Inputs, with_star_class
 from starsift.runtime import concurrently, materialize, small_table
 from starsift.sources.versioned import Outputs
 
@@ -145,8 +144,9 @@ def compare_classifiers(
     """
     classifiers = {name: classifier_named(kind) for name, kind in (models or COMPARED_MODELS).items()}
     inputs = Inputs(spark, data_dir)
-    pooled = mean_pool(with_star_class(inputs.reviews()), "review_text", inputs.table("token_vectors"))
-    features = array_to_vector(F.expr(f"coalesce(embedding, array_repeat(0D, {VECTOR_WIDTH}))"))
+    words = inputs.word_vectors()
+    pooled = words.mean_pool(with_star_class(inputs.reviews()), "review_text")
+    features = array_to_vector(F.expr(f"coalesce(embedding, array_repeat(0D, {words.width}))"))
     rows = materialize(pooled.select("review_id", F.col("star_class").alias("actual"), features.alias("features")))
     split = splits.stratified_split(rows, "review_id", "actual")
     fits = [partial(classifier.fit, split.train, "actual", split.train_sizes) for classifier in classifiers.values()]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.sentiment import star_class
 from starsift.operators.cleaning import TextCleaner
+from starsift.operators.embeddings import WordVectors
 from starsift.operators.products import PRODUCT, with_product
 from starsift.operators.rows import drop_nulls
 from starsift.operators.sentiment import SentimentAnalyzer
@@ -16,7 +17,7 @@ from starsift.runtime import concurrently, materialize, new_work_folder
 from starsift.sources.exports import ExportFolder
 from starsift.sources.tables import read_table
 
-VECTOR_WIDTH = 64
+LABELLED_VECTOR_WIDTH = 64
 
 
 class Inputs:
@@ -46,7 +47,7 @@ class Inputs:
 
     def vectors(self) -> DataFrame:
         """The rows of ``labelled_vectors`` whose features are whole."""
-        return usable_vectors(self.table("labelled_vectors", spread=True), "features", VECTOR_WIDTH)
+        return usable_vectors(self.table("labelled_vectors", spread=True), "features", LABELLED_VECTOR_WIDTH)
 
     def search_stop_words(self) -> DataFrame:
         return self.table("stop_words").where("list_name = 'similarity'")
@@ -57,6 +58,9 @@ class Inputs:
     def analyzer(self) -> SentimentAnalyzer:
         return SentimentAnalyzer(self.table("sentiment_lexicon"))
 
+    def word_vectors(self) -> WordVectors:
+        return WordVectors(self.table("token_vectors"))
+
     def scorer(self) -> Callable[[DataFrame], DataFrame]:
         """What adds ``cleaned_text``, its four scores and its ``sentiment`` to rows with a ``review_text``."""
         cleaner, analyzer = concurrently(self.spark, [self.cleaner, self.analyzer])

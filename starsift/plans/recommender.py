@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import profile, similarity
 from starsift.operators.components import connected_components
-from starsift.operators.embeddings import group_mean_vectors, mean_pool
+from starsift.operators.embeddings import group_mean_vectors
 from starsift.operators.joins import Lookup
 from starsift.operators.neighbours import approximate_neighbours, neighbour_quality
 from starsift.operators.products import (
@@ -26,7 +26,7 @@ from starsift.operators.search_vectors import SEARCH_FEATURES, ProductVectors, d
 from starsift.operators.similarity import TOP_K
 from starsift.operators.vocabulary import Terms
 from starsift.plans.ingest import read_reviews_csv
-from starsift.plans.inputs import VECTOR_WIDTH, Inputs
+from starsift.plans.inputs import Inputs
 from starsift.runtime import concurrently, materialize, spread_by
 from starsift.sources.tables import spread_if_small
 from starsift.sources.versioned import Outputs
@@ -149,8 +149,9 @@ def approx_similar_products(spark: SparkSession, data_dir: str, k: int = TOP_K)
 def similar_products_by_embedding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find every product's nearest products by the mean embedding of their reviews."""
     inputs = Inputs(spark, data_dir)
-    pooled = mean_pool(with_product(inputs.reviews()), "review_text", inputs.table("token_vectors"))
-    means = group_mean_vectors(pooled, PRODUCT, "embedding", VECTOR_WIDTH)
+    words = inputs.word_vectors()
+    pooled = words.mean_pool(with_product(inputs.reviews()), "review_text")
+    means = group_mean_vectors(pooled, PRODUCT, "embedding", words.width)
     vectors = materialize(means.select(product_key().alias("key"), dense_vector("embedding")))
     return _product_pairs(similarity.nearest_neighbours(vectors, k))
 

@@ -3,7 +3,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from starsift.operators.embeddings import embed_with_encoder, mean_pool
+from starsift.operators.embeddings import WordVectors, embed_with_encoder
 from starsift.operators.encoders import OnnxEncoder
 from starsift.plans import features
 from starsift.plans.inputs import Inputs
@@ -37,7 +37,8 @@ def test_mean_pooling_cuts_before_it_looks_up(spark, odd_dir, words, vectors):
 def test_a_table_too_large_to_broadcast_is_joined(spark, odd_dir, words, vectors):
     inputs = Inputs(spark, odd_dir)
     reviews = inputs.table("reviews").select("review_id", "review_text")
-    result = mean_pool(reviews, "review_text", inputs.table("token_vectors"), max_length=None, max_broadcast_bytes=0)
+    too_large = WordVectors(inputs.table("token_vectors"), max_broadcast_bytes=0)
+    result = too_large.mean_pool(reviews, "review_text", max_length=None)
     assert_same_rows(result.drop("review_text").collect(), pooled(words, vectors, None))
 
 

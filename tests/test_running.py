@@ -1,3 +1,5 @@
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -65,3 +67,8 @@ def test_job_parameters_become_options():
     assert "recommend_products" in parser.format_help()
     assert parser.parse_args(["grid_search", "--data-dir", "d", "--grid", '{"alpha": [2]}']).grid == {"alpha": [2]}
     assert parser.parse_args(["review_sentiment_report", "--data-dir", "d", "--score-raw-text"]).score_raw_text
+
+
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert sorted(re.findall(r"^- \*\*(\w+)\*\*", catalogue, re.MULTILINE)) == sorted(cli.jobs())
