@@ -1,8 +1,8 @@
 """Fitting many penalised logistic regressions in the same few passes over the rows.
 
 MLlib's solver divides each feature by its spread. With the penalty on unscaled weights, the rare terms of
-TF-IDF then stall it: on review text it had not converged after 1,000 passes. Here Spark sums each model's
-loss, gradient and curvature. Narrow features take about 7 passes and wide ones about 35, and all candidates
+TF-IDF then stall it: on review text it ran for all of its 1,000 iterations. Here Spark sums each model's
+loss, gradient and curvature. Narrow features take about 7 passes and wide ones a few dozen, and all candidates
 and folds of a grid search share them.
 """
 
@@ -21,12 +21,18 @@ from pyspark.sql import functions as F
 from starsift.functions.matrices import log_softmax, sparse_rows
 from starsift.operators.array_sums import ArraySums
 
-# Up to this many weights the whole Hessian is summed, and beyond that only its diagonal.
+# Up to this many weights the whole Hessian is summed.
 MAX_HESSIAN_WEIGHTS = 400
 
+# Beyond that, only this many of the heaviest features have their correlations summed.
+HEAVY_FEATURES = 600
+
 # A fit ends when the next step promises less gain than this in the summed log loss.
 TOLERANCE = 1e-4
 
+# Hessians are summed over slices of a batch that fit into the processor's cache.
+_SLICE_ROWS = 1024
+
 
 def fit_softmax(
     rows: DataFrame, n_classes: int, problems: Sequence[tuple[float, int | None]], max_passes: int
@@ -37,15 +43,15 @@ def fit_softmax(
     weights, and last its intercept, which is not penalised.
     """
     mean = rows.select(Summarizer.mean(rows.features)).first()[0].toArray()
-    shape = (n_classes, len(mean) + 1)
-    method = _Newton if shape[0] * shape[1] <= MAX_HESSIAN_WEIGHTS else _QuasiNewton
-    searches = [method(shape, penalty, left_out) for penalty, left_out in problems]
+    method = _Newton if n_classes * (len(mean) + 1) <= MAX_HESSIAN_WEIGHTS else _QuasiNewton
+    searches = [method(n_classes, mean, penalty, left_out) for penalty, left_out in problems]
     sums = ArraySums(rows.select(F.unwrap_udt("features").alias("features"), "label", "fold"))
-    for _ in range(max_passes):
+    for number in range(1, max_passes + 1):
         running = [search for search in searches if not search.is_done]
         if not running:
             break
-        totals = sums.of(partial(method.derivatives, mean=mean, trials=[(s.trial, s.left_out) for s in running]))
+        trials = [(search.trial, search.left_out) for search in running]
+        totals = sums.of(partial(method.derivatives, mean=mean, trials=trials, pass_number=number))
         for search, total in zip(running, totals.reshape(len(running), -1)):
             search.advance(total)
     # The search ran on centred features, which only moves the intercepts.
@@ -55,10 +61,10 @@ def fit_softmax(
 class _Search:
     """A descent with backtracking. Subclasses say what curvature to sum, and how to turn it into a step."""
 
-    def __init__(self, shape: tuple[int, int], penalty: float, left_out: int | None):
+    def __init__(self, n_classes: int, mean: np.ndarray, penalty: float, left_out: int | None):
         self.penalty, self.left_out = penalty, left_out
-        self.ridge = np.append(np.full(shape[1] - 1, penalty), 0)
-        self.weights = self.gradient = self.step = np.zeros(shape)
+        self.ridge = np.append(np.full(len(mean), penalty), 0)
+        self.weights = self.gradient = self.step = np.zeros((n_classes, len(self.ridge)))
         self.loss = np.inf
         self.is_done = False
 
@@ -84,8 +90,11 @@ class _Search:
 
 class _Newton(_Search):
     @staticmethod
-    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list) -> np.ndarray:
+    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list, pass_number: int) -> np.ndarray:
         """For each trial in turn, a batch's loss, gradient and Hessian."""
+        if len(batch) > _SLICE_ROWS:
+            slices = (batch.slice(start, _SLICE_ROWS) for start in range(0, len(batch), _SLICE_ROWS))
+            return sum(_Newton.derivatives(rows, mean, trials, pass_number) for rows in slices)
         centred = np.column_stack([sparse_rows(batch["features"]).dense(len(mean)) - mean, np.ones(len(batch))])
         parts = []
         for weights, left_out in trials:
@@ -105,42 +114,65 @@ class _Newton(_Search):
 
 
 class _QuasiNewton(_Search):
-    """L-BFGS (Nocedal, 1980), starting every step from the diagonal of the Hessian. Sparse rows stay sparse."""
+    """L-BFGS (Nocedal, 1980), starting from a Hessian that is diagonal but for the heaviest features.
+
+    Stock phrases and copied texts tie exactly those together, and would otherwise take hundreds of passes.
+    """
 
-    def __init__(self, shape: tuple[int, int], penalty: float, left_out: int | None):
-        super().__init__(shape, penalty, left_out)
+    def __init__(self, n_classes: int, mean: np.ndarray, penalty: float, left_out: int | None):
+        super().__init__(n_classes, mean, penalty, left_out)
         self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=40)
+        self._heavy = np.append(_heaviest(mean), len(mean))
+        self._diagonal, self._inverse_block = np.ones(len(self.ridge)), np.eye(len(self._heavy))
 
     @staticmethod
-    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list) -> np.ndarray:
-        """For each trial in turn, a batch's loss, gradient and curvature per feature."""
-        rows, parts = sparse_rows(batch["features"]), []
+    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list, pass_number: int) -> np.ndarray:
+        """For each trial in turn, a batch's loss and gradient, and in passes 1, 2, 4, 8 and so on its curvature."""
+        rows, heavy, parts = sparse_rows(batch["features"]), _heaviest(mean), []
         for weights, left_out in trials:
             slopes, intercepts = weights[:, :-1], weights[:, -1]
             loss, chances, errors = _judge(rows.dot(slopes) - slopes @ mean + intercepts, batch, left_out)
             doubt, error = np.mean(chances * (1 - chances), axis=1, keepdims=True), errors.sum(axis=0)
-            gradient = np.column_stack([rows.weighted_sums(errors, len(mean)) - np.outer(error, mean), error])
-            parts += [loss, gradient, rows.squared().weighted_sums(doubt, len(mean)), doubt.sum()]
+            parts += [loss, np.column_stack([rows.weighted_sums(errors, len(mean)) - np.outer(error, mean), error])]
+            if pass_number.bit_count() == 1:
+                scaled = rows.narrowed(heavy).dense(len(heavy) + 1)
+                scaled -= np.append(mean[heavy], -1)
+                scaled *= np.sqrt(doubt)
+                parts += [rows.squared().weighted_sums(doubt, len(mean) + 1), scaled.T @ scaled]
         return np.concatenate(parts, axis=None)
 
     def _divide_by_curvature(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        diagonal, change = curvature + self.penalty, gradient - self.gradient
+        if len(curvature):
+            diagonal, block = np.split(curvature, [len(self.ridge)])
+            ridge = self.penalty * np.eye(len(self._heavy))
+            self._diagonal = diagonal + self.penalty
+            self._inverse_block = np.linalg.inv(block.reshape(ridge.shape) + ridge)
+        change, scale = gradient - self.gradient, 1.0
         if (bend := np.sum(self.step * change)) > 0:
             self._history.append((self.step, change, bend))
-            diagonal *= np.sum(change**2 / diagonal) / bend
+            scale = bend / np.sum(change * self._precondition(change))
         direction, shares = gradient.copy(), []
         for step, change, bend in reversed(self._history):
             shares.append(np.sum(step * direction) / bend)
             direction -= shares[-1] * change
-        direction /= diagonal
+        direction = scale * self._precondition(direction)
         for step, change, bend in self._history:
             direction += (shares.pop() - np.sum(change * direction) / bend) * step
         return direction
 
+    def _precondition(self, slopes: np.ndarray) -> np.ndarray:
+        divided = slopes / self._diagonal
+        divided[:, self._heavy] = slopes[:, self._heavy] @ self._inverse_block
+        return divided
+
+
+def _heaviest(mean: np.ndarray) -> np.ndarray:
+    return np.sort(np.argsort(-np.abs(mean), stable=True)[:HEAVY_FEATURES])
+
 
 def _judge(scores: np.ndarray, batch: pa.RecordBatch, left_out: int | None) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log loss, the probabilities, and their excess over the truth. Left-out rows count as zeros."""
-    counted = (np.asarray(batch["fold"]) != left_out)[:, None]
+    counted = (np.asarray(batch["fold"]) != (-1 if left_out is None else left_out))[:, None]
     truth = counted & (np.asarray(batch["label"])[:, None] == np.arange(scores.shape[1]))
     log_chances = log_softmax(scores)
     chances = np.exp(log_chances) * counted

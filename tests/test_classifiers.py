@@ -17,7 +17,7 @@ from starsift.operators.text_classifier import TextClassifier
 from starsift.operators.vectors import usable_vectors
 from starsift.plans import classification
 from starsift.plans.inputs import Inputs
-from starsift.runtime import small_table
+from starsift.runtime import materialize, small_table
 from starsift.sources.versioned import Outputs
 from tests import brute_force
 from tests.comparison import assert_same_rows, sql_result
@@ -71,6 +71,19 @@ def test_logistic_models_fitted_together_each_reach_their_own_minimum(spark, n_c
         assert np.array(found) == pytest.approx(expected, abs=0.003)
 
 
+def test_stock_phrases_and_copies_do_not_slow_the_wide_solver(spark):
+    random = np.random.default_rng(19)
+    phrases = (random.random((40, 700)) < 0.01).astype(float)
+    used = random.random((900, 40)) < 0.08
+    matrix = used @ phrases + (random.random((900, 700)) < 0.002)
+    matrix[::3] = phrases[0]
+    labels = (used @ random.normal(size=(40, 3)) + random.normal(size=(900, 3))).argmax(axis=1)
+    rows = materialize(examples(spark, matrix, labels).coalesce(2))
+    model = LogisticRegression(max_iterations=25).fit(rows, "label")
+    found = [row.votes for row in model.with_votes(rows, "votes").drop("features").orderBy("id").collect()]
+    assert np.array(found) == pytest.approx(brute_force.logistic_probabilities(matrix, labels, matrix, 1), abs=0.003)
+
+
 def test_the_logistic_job_matches_the_minimiser(spark, odd_dir):
     rows = sql_result("split_rows", odd_dir).to_pylist()
     split = [(row["id"], row["label"], row["split"]) for row in rows if row["source"] == "vectors"]
