@@ -110,7 +110,7 @@ class _Newton(_Search):
         ridge = np.tile(self.ridge, len(gradient))
         # Raising all intercepts alike changes nothing, so that direction is given a curvature of its own.
         hessian = curvature.reshape(len(ridge), -1) + np.diag(ridge) + np.outer(ridge == 0, ridge == 0)
-        return np.linalg.solve(hessian, gradient.ravel()).reshape(gradient.shape)
+        return (_inverse(hessian) @ gradient.ravel()).reshape(gradient.shape)
 
 
 class _QuasiNewton(_Search):
@@ -146,7 +146,7 @@ class _QuasiNewton(_Search):
             diagonal, block = np.split(curvature, [len(self.ridge)])
             ridge = self.penalty * np.eye(len(self._heavy))
             self._diagonal = diagonal + self.penalty
-            self._inverse_block = np.linalg.inv(block.reshape(ridge.shape) + ridge)
+            self._inverse_block = _inverse(block.reshape(ridge.shape) + ridge)
         change, scale = gradient - self.gradient, 1.0
         if (bend := np.sum(self.step * change)) > 0:
             self._history.append((self.step, change, bend))
@@ -166,6 +166,16 @@ class _QuasiNewton(_Search):
         return divided
 
 
+def _inverse(hessian: np.ndarray) -> np.ndarray:
+    """Invert a positive definite matrix by its eigenvalues, after scaling its diagonal to 1.
+
+    ``np.linalg.inv`` has been seen to hang here, with OpenBLAS 0.3.30 in the process that started the JVM.
+    """
+    scale = np.outer(*[np.diag(hessian) ** -0.5] * 2)
+    values, vectors = np.linalg.eigh(hessian * scale)
+    return scale * (vectors / values.clip(min=1e-14) @ vectors.T)
+
+
 def _heaviest(mean: np.ndarray) -> np.ndarray:
     return np.sort(np.argsort(-np.abs(mean), stable=True)[:HEAVY_FEATURES])
 
