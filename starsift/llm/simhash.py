@@ -28,6 +28,8 @@ HASH_SEED = 42
 # A signature that would join more pairs than this is crowded, and is compared in tiles of bounded size.
 MAX_JOINED_PAIRS = 64
 TILE_SIDE = 1024
+# A fingerprint is 8 bytes but 64 signatures, so tasks that are sized by their input would be far too large.
+FINGERPRINTS_PER_TASK = 10_000
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -83,7 +85,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """(key, neighbour) links that connect exactly the distinct fingerprints ``key`` that a chain of near ones joins."""
     signature = ["open_bit", "rest"]
-    signatures = _signatures(fingerprints, max_distance)
+    n_tasks = fingerprints.count() // FINGERPRINTS_PER_TASK + 1
+    signatures = _signatures(fingerprints.repartition(n_tasks), max_distance)
     crowded = Lookup(
         signatures.groupBy(signature)
         .agg(F.count_if("is_left").alias("n_left"), F.count_if("is_right").alias("n_right"))
