@@ -9,11 +9,13 @@ whole copies. Sources stay rows of a table throughout, so there may be any numbe
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.llm.batches import blocks, split_words
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import with_position
 from starsift.runtime import materialize
@@ -44,12 +46,18 @@ def plan_mix(
     a positive weight gets no words. A null or blank text has size 0 and keeps its one copy. Rows that agree in
     ``doc_id`` (null or not) and text are rounded together. An empty table gives an empty result.
     """
+
+    @F.arrow_udf("int")
+    def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in blocks(batches):
+            yield split_words(texts).value_lengths()
+
     # As a struct, a null source equals itself in joins.
     source_key = F.struct(F.col("source").cast("string").alias("source")).alias("key")
     sized = documents.select(
         F.struct("*").alias("document"),
         source_key,
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        count_words("text").cast("long").alias("size"),
         ((F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(2**52)) + 0.5) / 2**52).alias("draw"),
     )
     sizes = materialize(sized.drop("document")).where(F.col("size") > 0)
