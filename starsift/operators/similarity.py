@@ -5,9 +5,8 @@ The key is unique, sortable and may be a struct; the lower key wins a tie. The v
 
 One query takes a single scan. Many queries are compared with the candidates in bounded tiles, each of which
 passes on only its winners. There is no join on terms, so a term in a third of all rows costs nothing extra.
-For large inputs, the bounds of ``starsift.operators.cells`` are tried on a few queries, and used if they rule
-out enough candidates unseen. Where they do not, the arithmetic goes with queries times candidates, and
-``starsift.operators.neighbours`` is the alternative whose cost is almost linear.
+The arithmetic goes with queries times candidates; ``starsift.operators.neighbours`` is the approximate
+alternative, whose cost is almost linear.
 """
 
 from __future__ import annotations
@@ -19,19 +18,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions import cosine
 from starsift.functions.columns import constant, highest_first
-from starsift.functions.envelopes import Envelopes
-from starsift.operators.cells import Cells
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
-from starsift.operators.rows import only_value, sample_rows
+from starsift.operators.rows import only_value
+from starsift.operators.tiles import compare_among_themselves, compare_with_candidates
 from starsift.runtime import materialize
 
 TOP_K = 10
-CELL_ROWS = 2048
-
-# With fewer cells, or with more of them visited by the trial queries, the bounds cost more than they save.
-MIN_CELLS, MAX_VISITED_SHARE = 48, 0.5
-_TRIAL_QUERIES = 256
 
 
 def most_similar_to(vectors: DataFrame, query: Row, k: int = TOP_K) -> DataFrame:
@@ -60,33 +53,35 @@ def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> Dat
     return most_similar_to(vectors.where(F.col("key") != query_key), query, k).withColumn("query_key", query_key)
 
 
-def nearest_neighbours(vectors: DataFrame, k: int = TOP_K, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every row, the ``k`` nearest other rows: (key, neighbour, similarity, rank). Zero scores count."""
-    return best_per_key(_shortlist(vectors, vectors, k + 1, False, cell_rows).where("key != neighbour"), k)
+    return best_per_key(_shortlist(vectors, vectors, k + 1, False).where("key != neighbour"), k)
 
 
-def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K, cell_rows: int = CELL_ROWS) -> DataFrame:
+def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank)."""
-    return best_per_key(_shortlist(queries, candidates, k, True, cell_rows), k)
+    return best_per_key(_shortlist(queries, candidates, k, True), k)
 
 
-def similar_pairs(vectors: DataFrame, threshold: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """Every pair whose similarity reaches a positive ``threshold``, once, with the lower key first."""
-    cells, visits = _within_reach(vectors, threshold, cell_rows)
-    compare = partial(cosine.pairs_in_tile, threshold=threshold)
-    return cells.search(visits, compare, f"{_key_fields(vectors, vectors)}, similarity double").where("key < neighbour")
+    _check_threshold(threshold)
+    schema = f"{_key_fields(vectors, vectors)}, similarity double"
+    pairs = compare_among_themselves(vectors, partial(cosine.pairs_in_tile, threshold=threshold), schema)
+    return pairs.where(F.col("key") < F.col("neighbour"))
 
 
-def similarity_links(vectors: DataFrame, threshold: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+def similarity_links(vectors: DataFrame, threshold: float) -> DataFrame:
     """Links (key, neighbour) that connect the same rows as the ``similar_pairs`` do, but far fewer of them.
 
     Copies are linked to the first of their kind, which alone is searched, and each tile passes on a spanning
     forest of its pairs.
     """
+    _check_threshold(threshold)
     filled = vectors.where("exists(vector.values, value -> value != 0)")
     firsts = materialize(_first_copies(filled, 1))
-    cells, visits = _within_reach(firsts, threshold, cell_rows)
-    links = cells.search(visits, partial(cosine.link_tile, threshold=threshold), _key_fields(vectors, vectors))
+    link_tile = partial(cosine.link_tile, threshold=threshold)
+    links = compare_among_themselves(firsts, link_tile, _key_fields(vectors, vectors))
     originals = firsts.selectExpr("digest", "key AS neighbour")
     copies = join_lookup(filled.select("key", _digest().alias("digest")), originals, ["digest"])
     return links.union(copies.select("key", "neighbour").where("key != neighbour"))
@@ -97,48 +92,16 @@ def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["key"], [highest_first("similarity"), "neighbour"], k)
 
 
-def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive: bool, cell_rows: int) -> DataFrame:
-    """Distinct pairs that are sure to include every query's ``k`` best.
-
-    The k-th best score in a query's likeliest cells is a floor, which rules out most of the other cells.
-    """
+def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive: bool) -> DataFrame:
+    """Distinct pairs that are sure to include every query's ``k`` best."""
     compare = partial(cosine.best_in_tile, k=k, only_positive=only_positive)
     schema = f"{_key_fields(queries, candidates)}, similarity double"
+    return compare_with_candidates(queries, candidates, compare, schema)
 
-    def best_in(cells: Cells, visits: DataFrame) -> DataFrame:
-        return materialize(best_per_key(cells.search(visits, compare, schema), k))
-
-    def with_floors(rows: DataFrame, best: DataFrame) -> DataFrame:
-        floor = f"coalesce(similarity, {0 if only_positive else -1}) AS floor"
-        return rows.join(best.where(f"rank = {k}"), "key", "left").selectExpr("key", "vector", floor)
 
-    whole = Cells.single(candidates)
-    if whole.n_rows >= MIN_CELLS * cell_rows:
-        # Ties go to the lower key, so no copy of a vector can win beyond its first k.
-        cells = Cells.build(_first_copies(candidates, k), cell_rows)
-        whole, trial = Cells.single(cells.rows), _trial_queries(queries)
-        if cells.visited_share(with_floors(trial, best_in(whole, whole.visits(trial)))) <= MAX_VISITED_SHARE:
-            likely = best_in(cells, cells.visits(queries.selectExpr("*", "-1D AS floor"), Envelopes.likeliest))
-            others = cells.visits(with_floors(queries, likely), Envelopes.also_reaching)
-            return likely.drop("rank").union(cells.search(others, compare, schema))
-    return whole.search(whole.visits(queries), compare, schema)
-
-
-def _within_reach(vectors: DataFrame, threshold: float, cell_rows: int) -> tuple[Cells, DataFrame]:
-    """The rows in cells, and each row's visits to the cells where it may reach ``threshold``."""
+def _check_threshold(threshold: float) -> None:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0, which all pairs reach, and 1 at most")
-    chosen, queries = Cells.single(vectors), vectors.withColumn("floor", F.lit(float(threshold)))
-    if chosen.n_rows >= MIN_CELLS * cell_rows:
-        cells = Cells.build(vectors, cell_rows)
-        if cells.visited_share(_trial_queries(queries)) <= MAX_VISITED_SHARE:
-            chosen = cells
-    return chosen, chosen.visits(queries)
-
-
-def _trial_queries(queries: DataFrame) -> DataFrame:
-    """A sample that decides how to search, and has no effect on what is found."""
-    return materialize(sample_rows(queries, "key", _TRIAL_QUERIES, seed=0))
 
 
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:

@@ -7,8 +7,6 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from starsift.functions import cosine, graphs
-from starsift.functions.envelopes import Envelopes
-from starsift.functions.matrices import sparse_rows
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -55,15 +53,6 @@ def test_links_connect_what_pairs_connect(matrix, threshold):
     assert brute_force.component_roots(nodes, links) == brute_force.component_roots(nodes, pairs)
 
 
-@repeatable
-@given(matrices, matrices)
-def test_no_vector_of_a_cell_exceeds_its_bound(queries, cell):
-    units = sparse_rows(as_block(cell)["vector"]).unit().dense(5)
-    envelopes = Envelopes(units.min(axis=0, initial=0)[:, None], units.max(axis=0, initial=0)[:, None], None)
-    for places, values in sparse_rows(as_block(queries)["vector"]).unit().each():
-        assert np.all(units[:, places] @ values <= envelopes.bounds(places, values) + 1e-12)
-
-
 @repeatable
 @given(edges)
 def test_contracted_links_point_to_the_lowest_connected_key(links):
