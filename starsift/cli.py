@@ -13,11 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from starsift import plans
+from starsift.plans.inputs import LANGUAGE_SETTING
 from starsift.session import build_session
 from starsift.sources.versioned import VersionedTable
 
 # How an option is parsed, by the start of its parameter's annotation.
-_PARSERS = {"str": str, "int": int, "float": float, "Mapping": json.loads}
+_PARSERS = {"str": str, "int": int, "float": float, "Mapping": json.loads, "Sequence": json.loads}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
         command.add_argument("--result-dir", help="write the result there, as a new version, instead of showing it")
+        command.add_argument("--language", help="whose stop words and lemmas clean the texts; default: english")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation.replace("[", " ").split()[0]
             if kind == "bool":
@@ -52,10 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result_dir")
+    job, result_dir, language = options.pop("job"), options.pop("result_dir"), options.pop("language")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
     spark = build_session()
+    if language is not None:
+        spark.conf.set(LANGUAGE_SETTING, language)
     result = job(spark, **options)
     if result_dir is None:
         result.show(truncate=60)

@@ -30,6 +30,20 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, st
     return placed.withColumn(name, F.get(constant(offsets, "array<bigint>"), partition) + place)
 
 
+def with_total_before(frame: DataFrame, groups: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, in the ``order`` of a unique column.
+
+    The rows are cut into ranges, so a large group is summed by many tasks and only its range totals meet in one.
+    """
+    ranged = materialize(frame.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_total")
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias("_total"))
+    starts = totals.select(*groups, "_range", earlier_ranges.alias("_start"))
+    in_range = F.sum(value).over(Window.partitionBy(*groups, "_range").orderBy(order)) - F.col(value)
+    placed = ranged.join(starts, [*groups, "_range"])
+    return placed.withColumn(name, F.col("_start") + in_range).drop("_range", "_start")
+
+
 def top_per_group(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
 ) -> DataFrame:

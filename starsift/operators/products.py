@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
 from starsift.operators.joins import Lookup, join_lookup
+from starsift.operators.ordering import with_total_before
 from starsift.operators.rows import drop_nulls
-from starsift.runtime import spread_by
+from starsift.runtime import materialize, spread_by
+from starsift.sources.versioned import VersionedTable
 
 PRODUCT = ("product_name", "main_department", "sub_department")
 
@@ -57,33 +59,45 @@ def product_medians(reviews: DataFrame, scores: Sequence[str] = ()) -> DataFrame
     return summary.withColumn("review_star", F.rint("review_star"))
 
 
-def product_sentiment_counts(classified: DataFrame) -> DataFrame:
-    """Per product: its reviews in all and by ``sentiment`` class, and their mean ``compound``."""
-    return classified.groupBy(*PRODUCT).agg(
-        F.expr("count(*) AS n_reviews"),
-        *(F.expr(f"count_if(sentiment = '{name}') AS n_{name}") for name in ("positive", "neutral", "negative")),
-        F.expr("avg(compound) AS mean_compound"),
-    )
-
-
 def product_text_parts(reviews: DataFrame, text: str, part_bytes: int = TEXT_PART_BYTES) -> DataFrame:
-    """Each product's texts joined by spaces in review_id order, in rows of about ``part_bytes`` at most.
+    """Each product's texts joined by spaces in review_id order, as rows of bounded size, for products of any size.
 
-    Nearly every product has one row. A larger one has several, in the order of their ``first_review_id``, each
-    built by a task of its own, so this works for products of any size. ``reviews`` is read several times.
+    A part holds the reviews that begin within the same stretch of ``part_bytes`` of the joined text, so no review
+    is split. Only lengths are sorted to place the cuts. ``reviews`` is read several times.
     """
-    whole, parts = _whole_texts_and_parts(reviews, text, part_bytes)
-    return whole if parts is None else whole.union(parts)
+    sizes = reviews.select(*PRODUCT, "review_id", (F.octet_length(text) + 1).alias("size"))
+    offsets = with_total_before(sizes, PRODUCT, "review_id", "size", "offset")
+    ends_part = (F.col("offset") % part_bytes + F.col("size") >= part_bytes).cast("int")
+    numbered = with_total_before(offsets.withColumn("ends", ends_part), PRODUCT, "review_id", "ends", "part_index")
+    return (
+        reviews.select(*PRODUCT, "review_id", text)
+        .join(numbered.select("review_id", "part_index"), "review_id")
+        .groupBy(*PRODUCT, "part_index")
+        .agg(F.min("review_id").alias("first_review_id"), F.count("*").alias("n_reviews"), _joined(text, "review_id"))
+        .withColumnRenamed(text, "part_text")
+    )
 
 
-def product_texts(reviews: DataFrame, text: str, part_bytes: int = TEXT_PART_BYTES) -> DataFrame:
-    """The ``product_text_parts`` put together, one row per product.
+def with_product_texts(
+    products: DataFrame,
+    reviews: DataFrame,
+    text: str,
+    part_bytes: int = TEXT_PART_BYTES,
+    parts_table: VersionedTable | None = None,
+) -> DataFrame:
+    """Add to each row of ``products`` the texts of its ``reviews``, joined by spaces in review_id order.
 
-    A Spark string holds 2 GB at most. Where one product has more text than that, keep the parts instead.
+    A text above ``part_bytes`` is built in parts by many tasks, which are kept in ``parts_table`` if there is one.
+    Putting them together is the very last step, so the whole is never sorted or shuffled. A Spark string holds
+    2 GB at most; where one product has more text than that, use ``product_text_parts``.
     """
     whole, parts = _whole_texts_and_parts(reviews, text, part_bytes)
-    whole = whole.drop("first_review_id")
-    return whole if parts is None else whole.union(parts.groupBy(*PRODUCT).agg(_joined(text, "first_review_id")))
+    columns = [*products.columns, text]
+    if parts is None:
+        return products.join(whole, list(PRODUCT)).select(columns)
+    products, parts = materialize(products), parts_table.write(parts) if parts_table else parts
+    large = join_lookup(parts, products, PRODUCT).groupBy(products.columns).agg(_joined(text, "first_review_id"))
+    return products.join(whole, list(PRODUCT)).select(columns).unionByName(large)
 
 
 def _whole_texts_and_parts(reviews: DataFrame, text: str, part_bytes: int) -> tuple[DataFrame, DataFrame | None]:

@@ -32,13 +32,13 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     return top_per_group(timed, ["review_id"], [F.desc(name) for name in VERSION], 1, "_rank").drop("_rank")
 
 
-def newer_versions(messages: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
+def newer_versions(messages: DataFrame, stored: VersionedTable, remember: Sequence[str]) -> DataFrame:
     """The latest versions that are newer than the ``stored`` ones.
 
     The struct ``previous`` holds the columns to ``remember`` of the row that is replaced, if there is one.
     """
     latest = Lookup(latest_versions(messages))
-    known = stored.select("review_id", F.struct(*VERSION, *remember).alias("previous"))
+    known = stored.read(near=latest.table).select("review_id", F.struct(*VERSION, *remember).alias("previous"))
     replaced = latest.join(known, ["review_id"], "left_semi")
     is_newer = "previous.message_id IS NULL OR (version_at, message_id) > (previous.version_at, previous.message_id)"
     return latest.table.join(replaced, "review_id", "left").where(is_newer)
@@ -52,12 +52,19 @@ def start_review_table(table: VersionedTable, reviews: DataFrame) -> None:
 def merge_reviews(table: VersionedTable, messages: DataFrame) -> None:
     """Merge messages into a review table, whose ``origin`` tells 'kept', 'updated' and 'inserted' rows apart."""
     origin = F.expr("IF(previous.origin != 'inserted', 'updated', 'inserted')")
-    newer = newer_versions(messages, table.read(), ["origin"])
+    newer = newer_versions(messages, table, ["origin"])
     changes = materialize(newer.withColumn("origin", origin).drop("previous"))
     if not changes.isEmpty():
         table.upsert(changes)
 
 
+def score_versions(versions: DataFrame, score: Callable[[DataFrame], DataFrame], *extra: str) -> DataFrame:
+    """What is stored of a version. One without text is kept too, unscored, so that no older one can bring it back."""
+    flagged = versions.withColumn("has_text", F.col("review_text").isNotNull()).fillna({"review_text": ""})
+    kept = ["review_id", *VERSION, *PRODUCT, "review_star", "has_text", "compound", "sentiment", *extra]
+    return score(flagged).select(*kept)
+
+
 @dataclass(frozen=True)
 class ProductSummary:
     """A table of ``products`` that is kept in step with a table of scored ``reviews``.
@@ -72,7 +79,7 @@ class ProductSummary:
 
     def build(self, versions: DataFrame) -> None:
         """Write both tables from scratch."""
-        scored = materialize(self._scored(versions))
+        scored = materialize(score_versions(versions, self.score))
         self.products.write(self.summarise(self._counted(scored)))
         self.reviews.write(scored)
 
@@ -81,11 +88,9 @@ class ProductSummary:
 
         The reviews are committed last, so after a stop in between, the same messages finish the job.
         """
-        if not self.reviews.exists():
-            self.build(spread_by(latest_versions(messages), "review_id"))
-            return
         stored = self.reviews.read()
-        changes = Lookup(self._scored(spread_by(newer_versions(messages, stored, PRODUCT), "review_id"), "previous"))
+        newer = spread_by(newer_versions(messages, self.reviews, PRODUCT), "review_id")
+        changes = Lookup(score_versions(newer, self.score, "previous"))
         if changes.n_rows == 0:
             return
         changed = changes.table.drop("previous")
@@ -96,12 +101,6 @@ class ProductSummary:
         self.products.upsert(summaries, removed_keys=touched.table.join(summaries, list(PRODUCT), "left_anti"))
         self.reviews.upsert(changed)
 
-    def _scored(self, versions: DataFrame, *extra: str) -> DataFrame:
-        """A review without text is stored too, unscored, so that an older version cannot bring it back."""
-        flagged = versions.withColumn("has_text", F.expr("review_text IS NOT NULL")).fillna({"review_text": ""})
-        kept = ["review_id", *VERSION, *PRODUCT, "review_star", "has_text", "compound", "sentiment", *extra]
-        return self.score(flagged).select(*kept)
-
     @staticmethod
     def _counted(scored: DataFrame) -> DataFrame:
         return with_product(scored).where("has_text")

@@ -21,7 +21,7 @@ class WordTable:
 
     Several rows may fill different columns of one entry. A dictionary of up to
     ``starsift.dictionary.inlineRows`` rows becomes a constant of the plan, so that texts are processed where
-    they lie, in batches and streams alike. A larger one is joined to the exploded words, salting common ones.
+    they lie. A larger one is joined to the exploded words, salting common ones.
     """
 
     def __init__(self, table: DataFrame):
@@ -41,7 +41,7 @@ class WordTable:
         if self._rows is not None:
             return frame.withColumn(output, F.transform(words, self._inlined_entry))
         if frame.isStreaming:
-            raise ValueError(f"a stream needs its dictionaries inline: raise {INLINE_ROWS_SETTING}")
+            raise ValueError("a dictionary too large to inline is joined: look words up in each batch of the stream")
         return self._joined_entries(frame, words, output)
 
     @cached_property

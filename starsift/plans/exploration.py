@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import profile, rows
+from starsift.operators import products, profile, rows
 from starsift.operators.ordering import with_position
-from starsift.operators.products import PRODUCT, product_medians, product_texts, with_product
+from starsift.operators.products import PRODUCT, product_medians, with_product, with_product_texts
 from starsift.plans.inputs import Inputs
-from starsift.runtime import concurrently
+from starsift.runtime import materialize
 from starsift.sources.tables import read_table
 
 WORKING_COLUMNS = (*PRODUCT, "review_star", "review_text")
@@ -66,12 +66,18 @@ def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the reviews into one numbered document per product, with its rounded median star."""
     reviews = with_product(drop_null_text(spark, data_dir))
-    numbered, texts = concurrently(spark, [
-        lambda: with_position(product_medians(reviews), PRODUCT, "product_index"),
-        lambda: product_texts(reviews, "review_text"),
-    ])
-    products = numbered.join(texts, list(PRODUCT))
-    return products.select(*PRODUCT, "product_index", "n_reviews", "review_text", "review_star")
+    numbered = with_position(product_medians(reviews), PRODUCT, "product_index")
+    documents = with_product_texts(numbered, reviews, "review_text")
+    return documents.select(*PRODUCT, "product_index", "n_reviews", "review_text", "review_star")
+
+
+def product_text_parts(spark: SparkSession, data_dir: str, part_size: int = 8192, cleaned: bool = False) -> DataFrame:
+    """Give every product's joined text, raw or ``cleaned``, as ordered rows of about ``part_size`` bytes."""
+    if cleaned:
+        reviews, text = materialize(Inputs(spark, data_dir).cleaned_reviews()), "cleaned_text"
+    else:
+        reviews, text = drop_null_text(spark, data_dir), "review_text"
+    return products.product_text_parts(with_product(reviews), text, part_size)
 
 
 def rows_for_label(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.inputs import Inputs
@@ -11,15 +13,20 @@ from starsift.sources.versioned import Outputs
 
 
 def read_reviews_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exports_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exports_dir: str | None = None,
+    csv_layout: Mapping | None = None,
 ) -> DataFrame:
     """Load the CSV exports into a typed ``reviews`` table, and put bad records into ``quarantine``.
 
     A record that was sent twice counts once. Records that share a key but differ are all rejected, because
-    nothing tells which is right.
+    nothing tells which is right. ``csv_layout`` may give the ``fields`` in file order, ``quoted_line_breaks``
+    and ``max_fields``.
     """
     outputs = Outputs(spark, output_dir)
-    records = mark_key_conflicts(materialize(Inputs(spark, data_dir).exports(exports_dir).records()))
+    records = mark_key_conflicts(materialize(Inputs(spark, data_dir).exports(exports_dir, csv_layout).records()))
     reviews, _ = concurrently(spark, [
         lambda: outputs.table("reviews").write(accepted_reviews(records)),
         lambda: outputs.table("quarantine").write(rejected_records(records)),
@@ -27,8 +34,10 @@ def read_reviews_csv(
     return reviews
 
 
-def validate_reviews_csv(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
+def validate_reviews_csv(
+    spark: SparkSession, data_dir: str, exports_dir: str | None = None, csv_layout: Mapping | None = None
+) -> DataFrame:
     """Tell for each CSV export how many records are usable, and why the others are not."""
-    exports = Inputs(spark, data_dir).exports(exports_dir)
+    exports = Inputs(spark, data_dir).exports(exports_dir, csv_layout)
     records = mark_key_conflicts(materialize(exports.records().drop("record")))
     return validation_report(records, exports.file_names())

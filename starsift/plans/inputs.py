@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.sentiment import star_class
-from starsift.operators.cleaning import TextCleaner
+from starsift.operators.cleaning import DEFAULT_LANGUAGE, TextCleaner
 from starsift.operators.embeddings import WordVectors
 from starsift.operators.products import PRODUCT, with_product
 from starsift.operators.rows import drop_nulls
@@ -18,6 +18,7 @@ from starsift.sources.exports import ExportFolder
 from starsift.sources.tables import read_table
 
 LABELLED_VECTOR_WIDTH = 64
+LANGUAGE_SETTING = "starsift.text.language"
 
 
 class Inputs:
@@ -34,11 +35,17 @@ class Inputs:
         """The stored reviews, laid out for text work."""
         return self.table("reviews", spread=True)
 
-    def exports(self, exports_dir: str | None, unpack_dir: str | None = None) -> ExportFolder:
-        """The CSV files in ``exports_dir``, or else those archived in the ``review_files`` table, unpacked."""
+    def exports(
+        self, exports_dir: str | None, csv_layout: Mapping | None = None, unpack_dir: str | None = None
+    ) -> ExportFolder:
+        """The CSV files in ``exports_dir``, or else those archived in the ``review_files`` table, unpacked.
+
+        ``csv_layout`` may set the ``fields``, ``quoted_line_breaks`` and ``max_fields`` of an ``ExportFolder``.
+        """
+        layout = dict(csv_layout or {})
         if exports_dir is not None:
-            return ExportFolder(self.spark, exports_dir)
-        return ExportFolder.unpack(self.table("review_files"), unpack_dir or new_work_folder(self.spark))
+            return ExportFolder(self.spark, exports_dir, **layout)
+        return ExportFolder.unpack(self.table("review_files"), unpack_dir or new_work_folder(self.spark), **layout)
 
     def new_messages(self) -> DataFrame:
         """The feed's messages that have a text, a redelivered one counting once."""
@@ -53,6 +60,8 @@ class Inputs:
         return self.table("stop_words").where("list_name = 'similarity'")
 
     def cleaner(self, **options: str) -> TextCleaner:
+        """Cleans in the language that the session's ``starsift.text.language`` names, by default English."""
+        options.setdefault("language", self.spark.conf.get(LANGUAGE_SETTING, DEFAULT_LANGUAGE))
         return TextCleaner(self.table("contractions"), self.table("stop_words"), self.table("lemmas"), **options)
 
     def analyzer(self) -> SentimentAnalyzer:

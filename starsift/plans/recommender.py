@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,15 @@ from starsift.operators import profile, similarity
 from starsift.operators.components import connected_components
 from starsift.operators.embeddings import group_mean_vectors
 from starsift.operators.joins import Lookup
-from starsift.operators.neighbours import approximate_neighbours, neighbour_quality
+from starsift.operators.neighbours import BLOCK_ROWS, approximate_neighbours, neighbour_quality
 from starsift.operators.products import (
     PRODUCT,
+    TEXT_PART_BYTES,
     product_columns,
     product_key,
     product_medians,
-    product_text_parts,
     with_product,
+    with_product_texts,
 )
 from starsift.operators.recommendations import evaluate_leaving_last_out, recommend
 from starsift.operators.rows import drop_nulls, most_frequent_value, random_value
@@ -44,15 +46,18 @@ def recommend_products(
     product_name: str | None = None,
     random_seed: int | None = None,
     k: int = TOP_K,
+    part_bytes: int = TEXT_PART_BYTES,
+    csv_layout: Mapping | None = None,
 ) -> DataFrame:
     """Go from the CSV exports to the products whose reviews read most like those of a chosen product.
 
     That is ``product_name``; or else a random product, if there is a ``random_seed``; or else the name with
-    the most reviews. The tables ``products``, ``product_profile`` and ``products_per_name`` are delivered too.
+    the most reviews. The tables ``products``, ``product_profile`` and ``products_per_name`` are delivered too,
+    and ``large_product_parts`` holds in bounded rows the texts that exceed ``part_bytes``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     reviews, cleaner = concurrently(spark, [
-        lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir), inputs.cleaner,
+        lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir, csv_layout), inputs.cleaner,
     ])
     cleaned = cleaner.clean(with_product(spread_if_small(reviews)), "review_text")
     cleaned = materialize(cleaned.select("review_id", *PRODUCT, "review_star", "cleaned_text"))
@@ -69,7 +74,7 @@ def recommend_products(
         return similarity.similar_to_first(vectors, F.col("key.product_name") == F.lit(name), k)
 
     nearest, *_ = concurrently(spark, [
-        search, lambda: _deliver_products(cleaned, outputs), lambda: _report_on_reviews(reviews, outputs),
+        search, lambda: _deliver_products(cleaned, outputs, part_bytes), lambda: _report_on_reviews(reviews, outputs),
     ])
     return nearest.selectExpr("query_key.product_name AS query_name", "rank", *product_columns("key"), "similarity")
 
@@ -141,9 +146,11 @@ def similar_products_all(
     return Outputs(spark, output_dir).table("similar_products").write(_product_pairs(neighbours))
 
 
-def approx_similar_products(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def approx_similar_products(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Find about the nearest products for every product, for catalogues too large for an exact search."""
-    return _product_pairs(approximate_neighbours(_product_vectors(spark, data_dir).table, k))
+    return _product_pairs(approximate_neighbours(_product_vectors(spark, data_dir).table, k, block_rows=block_rows))
 
 
 def similar_products_by_embedding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -220,12 +227,12 @@ def _histories_and_neighbours(spark: SparkSession, data_dir: str, approximate: b
     return history, sentiment.join(neighbours, ["neighbour"])
 
 
-def _deliver_products(cleaned: DataFrame, outputs: Outputs) -> None:
-    """A product with more text than one row should hold has several, so that no size of product stops the job."""
-    parts = product_text_parts(cleaned, "cleaned_text")
-    products = outputs.table("products").write(product_medians(cleaned).join(parts, list(PRODUCT)))
+def _deliver_products(cleaned: DataFrame, outputs: Outputs, part_bytes: int) -> None:
+    parts_table = outputs.table("large_product_parts")
+    documents = with_product_texts(product_medians(cleaned), cleaned, "cleaned_text", part_bytes, parts_table)
+    products = outputs.table("products").write(documents)
     types = profile.table_info(products).select("column_name", "data_type", "n_null")
-    per_name = products.select(*PRODUCT).distinct().groupBy("product_name").count()
+    per_name = products.groupBy("product_name").count()
     concurrently(outputs.spark, [
         lambda: outputs.table("product_profile").write(types.join(profile.describe(products), "column_name")),
         lambda: outputs.table("products_per_name").write(per_name),

@@ -6,6 +6,8 @@ lemmas match more of the lexicon. Each job says which it scores.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starsift.functions.columns import highest_first
 from starsift.functions.sentiment import SCORES, sentiment_class
 from starsift.operators import sentiment, statistics
 from starsift.operators.ordering import top_per_group
-from starsift.operators.products import PRODUCT, product_medians, product_texts, with_product
+from starsift.operators.products import PRODUCT, product_medians, with_product, with_product_texts
 from starsift.operators.profile import describe_numbers
 from starsift.operators.rows import expand_struct
 from starsift.plans.ingest import read_reviews_csv
@@ -29,6 +31,7 @@ def review_sentiment_report(
     output_dir: str | None = None,
     exports_dir: str | None = None,
     score_raw_text: bool = False,
+    csv_layout: Mapping | None = None,
 ) -> DataFrame:
     """Go from the CSV exports to the tables ``scored_reviews``, ``sentiment_by_star`` and ``products``.
 
@@ -36,7 +39,9 @@ def review_sentiment_report(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     reviews, cleaner, analyzer = concurrently(spark, [
-        lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir), inputs.cleaner, inputs.analyzer,
+        lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir, csv_layout),
+        inputs.cleaner,
+        inputs.analyzer,
     ])
     cleaned = cleaner.clean(spread_if_small(reviews), "review_text")
     scores = analyzer.score(cleaned, "review_text" if score_raw_text else "cleaned_text")
@@ -49,10 +54,16 @@ def review_sentiment_report(
     return products
 
 
-def sentiment_scores(spark: SparkSession, data_dir: str, text_column: str = "review_text") -> DataFrame:
-    """Score the raw text of every review; a review without one has null scores."""
+def sentiment_scores(
+    spark: SparkSession, data_dir: str, text_column: str = "review_text", lexicon_path: str | None = None
+) -> DataFrame:
+    """Score the raw text of every review; a review without one has null scores.
+
+    ``lexicon_path`` names a Parquet table of (token, kind, valence) to use in place of ``sentiment_lexicon``.
+    """
     inputs = Inputs(spark, data_dir)
-    return inputs.analyzer().score(inputs.reviews(), text_column).select("review_id", *SCORES)
+    lexicon = spark.read.parquet(lexicon_path) if lexicon_path else inputs.table("sentiment_lexicon")
+    return sentiment.SentimentAnalyzer(lexicon).score(inputs.reviews(), text_column).select("review_id", *SCORES)
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +158,5 @@ def best_products_by_department(spark: SparkSession, data_dir: str, k: int = 10)
 
 def _product_table(scored: DataFrame) -> DataFrame:
     reviews = with_product(scored)
-    joined = product_medians(reviews, ["compound"]).join(product_texts(reviews, "cleaned_text"), list(PRODUCT))
+    joined = with_product_texts(product_medians(reviews, ["compound"]), reviews, "cleaned_text")
     return joined.select(*PRODUCT, "n_reviews", "cleaned_text", "review_star", "compound")

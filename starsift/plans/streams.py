@@ -4,23 +4,35 @@ run again on the same ``output_dir``. With an ``interval`` such as '1 minute' it
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import SCORES
 from starsift.operators.classifiers import MultinomialNaiveBayes
-from starsift.operators.products import PRODUCT, product_sentiment_counts
+from starsift.operators.products import PRODUCT
 from starsift.operators.ratings import MIN_ITEM_RATINGS, MIN_USER_RATINGS, RatingLog
 from starsift.operators.text_classifier import TextClassifier
-from starsift.operators.updates import ProductSummary
+from starsift.operators.updates import latest_versions, newer_versions, score_versions
 from starsift.operators.words import word_counts
 from starsift.plans.inputs import Inputs, with_star_class
-from starsift.runtime import materialize
+from starsift.runtime import materialize, spread_by
 from starsift.sources.exports import REVIEW_COLUMNS
 from starsift.sources.tables import stream_table
 from starsift.sources.versioned import Outputs
-from starsift.streaming.feed import daily_sentiment, distinct_messages
+from starsift.streaming.feed import (
+    COUNTED_COLUMNS,
+    daily_sentiment,
+    distinct_messages,
+    mean_compound,
+    product_increments,
+)
 from starsift.streaming.sinks import StreamRunner
 
+# Choose enough that a bucket of the stored table is quick to read.
+N_BUCKETS = 16
+
 
 def stream_csv_ingest(
     spark: SparkSession,
@@ -28,6 +40,7 @@ def stream_csv_ingest(
     output_dir: str | None = None,
     exports_dir: str | None = None,
     interval: str | None = None,
+    csv_layout: Mapping | None = None,
 ) -> DataFrame:
     """Pick up CSV exports as they land, and append their records to the table ``landing``.
 
@@ -35,59 +48,91 @@ def stream_csv_ingest(
     source text. As one table, both sides come from a single read of each file and are committed together.
     """
     outputs = Outputs(spark, output_dir)
-    records = Inputs(spark, data_dir).exports(exports_dir, outputs.path("exports")).stream_records().selectExpr(
-        "file_name", *REVIEW_COLUMNS, "reason",
-        "IF(reason IS NULL, NULL, record) AS record",
-        "IF(reason IS NULL, 'accepted', 'quarantined') AS status",
+    exports = Inputs(spark, data_dir).exports(exports_dir, csv_layout, outputs.path("exports"))
+    is_rejected = F.col("reason").isNotNull()
+    records = exports.stream_records().select(
+        "file_name",
+        *REVIEW_COLUMNS,
+        "reason",
+        F.when(is_rejected, F.col("record")).alias("record"),
+        F.when(is_rejected, "quarantined").otherwise("accepted").alias("status"),
     )
     landed = StreamRunner(outputs, interval).append(records, "landing", partition_by=["status"])
-    return landed.where("status = 'accepted'").select("file_name", *REVIEW_COLUMNS)
+    return landed.where(F.col("status") == "accepted").select("file_name", *REVIEW_COLUMNS)
 
 
 def stream_review_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Clean, score and class each message as it arrives, and append it to ``scored_messages``."""
-    scored = Inputs(spark, data_dir).scorer()(distinct_messages(stream_table(spark, data_dir, "review_feed")))
-    runner = StreamRunner(Outputs(spark, output_dir), interval)
-    return runner.append(scored.select("message_id", "review_id", *SCORES, "sentiment"), "scored_messages")
+    outputs, score = Outputs(spark, output_dir), Inputs(spark, data_dir).scorer()
+    messages = distinct_messages(stream_table(spark, data_dir, "review_feed"))
+    table = outputs.table("scored_messages")
+
+    def append_scores(batch: DataFrame, batch_id: int) -> None:
+        table.append(score(batch).select("message_id", "review_id", *SCORES, "sentiment"), batch_id)
+
+    return StreamRunner(outputs, interval).maintain(table, messages, append_scores)
 
 
 def stream_product_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
-    """Keep ``product_sentiment`` current over the feed, with an edit taking back what it replaces."""
-    outputs, feed = Outputs(spark, output_dir), stream_table(spark, data_dir, "review_feed")
-    summary = ProductSummary(
-        reviews=outputs.table("latest_reviews", ["review_id"]),
-        products=outputs.table("product_sentiment", PRODUCT),
-        score=Inputs(spark, data_dir).scorer(),
-        summarise=product_sentiment_counts,
-    )
-    StreamRunner(outputs, interval).for_each_batch(feed, "product_sentiment", summary.apply)
-    if not summary.products.exists():
-        summary.apply(spark.createDataFrame([], feed.schema))
-    return summary.products.read()
+    """Keep ``product_sentiment`` current over the feed, with an edit taking back what it replaces.
+
+    A batch reads only the buckets of its own reviews and products, and adds signed increments to the totals.
+    """
+    outputs, score = Outputs(spark, output_dir), Inputs(spark, data_dir).scorer()
+    feed = stream_table(spark, data_dir, "review_feed")
+    reviews = outputs.table("latest_reviews", ["review_id"], n_buckets)
+    products = outputs.table("product_sentiment", PRODUCT, n_buckets)
+    if not reviews.exists():
+        reviews.write(score_versions(latest_versions(spark.createDataFrame([], feed.schema).limit(0)), score))
+
+    def apply_messages(batch: DataFrame, batch_id: int) -> None:
+        newer = spread_by(newer_versions(batch, reviews, COUNTED_COLUMNS), "review_id")
+        changes = materialize(score_versions(newer, score, "previous"))
+        # The reviews are committed last, so after a stop in between, the same batch finds the same changes.
+        products.add(product_increments(changes), batch_id, mean_compound=mean_compound("n_reviews"))
+        reviews.upsert(changes.drop("previous"))
+
+    return StreamRunner(outputs, interval).maintain(products, feed, apply_messages).drop("compound_points")
 
 
 def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``daily_sentiment`` per department and day of writing, correcting past days as late messages come."""
+    outputs, score = Outputs(spark, output_dir), Inputs(spark, data_dir).scorer()
     messages = distinct_messages(stream_table(spark, data_dir, "review_feed"), "main_department")
-    days = daily_sentiment(Inputs(spark, data_dir).scorer()(messages), "main_department")
-    runner = StreamRunner(Outputs(spark, output_dir), interval)
-    return runner.upsert(days, "daily_sentiment", ["review_day", "main_department"])
+    table = outputs.table("daily_sentiment", ["review_day", "main_department"])
+
+    def add_days(batch: DataFrame, batch_id: int) -> None:
+        table.add(daily_sentiment(score(batch), "main_department"), batch_id, mean_compound=mean_compound("n_messages"))
+
+    return StreamRunner(outputs, interval).maintain(table, messages, add_days).drop("compound_points")
 
 
 def stream_word_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Keep the ``word_counts`` behind each department's word cloud current."""
+    outputs, cleaner = Outputs(spark, output_dir), Inputs(spark, data_dir).cleaner()
     messages = distinct_messages(stream_table(spark, data_dir, "review_feed"), "main_department")
-    cleaned = Inputs(spark, data_dir).cleaner().clean(messages, "review_text")
-    counts = word_counts(cleaned, "main_department", "cleaned_text")
-    return StreamRunner(Outputs(spark, output_dir), interval).upsert(counts, "word_counts", ["main_department", "word"])
+    table = outputs.table("word_counts", ["main_department", "word"], n_buckets)
+
+    def add_words(batch: DataFrame, batch_id: int) -> None:
+        table.add(word_counts(cleaner.clean(batch, "review_text"), "main_department", "cleaned_text"), batch_id)
+
+    return StreamRunner(outputs, interval).maintain(table, messages, add_words)
 
 
 def stream_classify_reviews(
@@ -105,10 +150,15 @@ def stream_classify_reviews(
         train = materialize(cleaned.select("star_class", "cleaned_text"))
         fitted = TextClassifier.fit(MultinomialNaiveBayes(), "bow", train, "cleaned_text", "star_class")
         fitted.save(spark, outputs.path("classifier"))
-    messages = cleaner.clean(distinct_messages(stream_table(spark, data_dir, "review_feed")), "review_text")
-    predictions = TextClassifier.load(spark, outputs.path("classifier")).predict(messages, "cleaned_text")
-    runner = StreamRunner(outputs, interval)
-    return runner.append(predictions.select("message_id", "review_id", "predicted", "probability"), "predictions")
+    classifier = TextClassifier.load(spark, outputs.path("classifier"))
+    messages = distinct_messages(stream_table(spark, data_dir, "review_feed"))
+    table = outputs.table("predictions")
+
+    def append_predictions(batch: DataFrame, batch_id: int) -> None:
+        predictions = classifier.predict(cleaner.clean(batch, "review_text"), "cleaned_text")
+        table.append(predictions.select("message_id", "review_id", "predicted", "probability"), batch_id)
+
+    return StreamRunner(outputs, interval).maintain(table, messages, append_predictions)
 
 
 def stream_rating_support(
@@ -121,4 +171,7 @@ def stream_rating_support(
 ) -> DataFrame:
     """Keep the table ``rating_support`` of the movies and users that have enough ratings, with their counts."""
     supported = RatingLog().supported(stream_table(spark, data_dir, "ratings"), min_movie_ratings, min_user_ratings)
-    return StreamRunner(Outputs(spark, output_dir), interval).upsert(supported, "rating_support", ["side", "id"])
+    outputs = Outputs(spark, output_dir)
+    table = outputs.table("rating_support", ["side", "id"])
+    # Changed groups come with their totals, not with increments, so a repeated batch does no harm.
+    return StreamRunner(outputs, interval).maintain(table, supported, lambda changed, _: table.upsert(changed))

@@ -17,11 +17,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of many steps generates more classes than the default cache holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams remember every message id, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import Lookup, join_lookup
 from starsift.sources.storage import Location
 
 # The nine fields of an export, in file order.
@@ -24,6 +26,11 @@ FIELDS = (
 REVIEW_COLUMNS = (
     "review_id", "product_name", "main_department", "sub_department", "reviewer_name", "review_star", "review_text",
 )
+# The heading of each review column but the key, which comes first and has none.
+HEADINGS = {
+    "product_name": "productName", "main_department": "mainDepartment", "sub_department": "subDepartment",
+    "reviewer_name": "reviewerName", "review_star": "reviewStar", "review_text": "reviewText",
+}
 REASONS = ("bad_shape", "bad_key", "bad_star", "key_conflict")
 
 # Fields that stand for a missing value: the empty one, and the words that spreadsheets and pandas write.
@@ -44,15 +51,17 @@ class ExportFolder:
     """A folder of CSV exports.
 
     ``fields`` names the fields in file order, and must include the ``REVIEW_COLUMNS``. A file that may hold
-    ``quoted_line_breaks`` has to be read by one task; without them, large files are split. ``escaped_names``
-    says that the files' real names were percent-encoded to store them.
+    ``quoted_line_breaks`` has to be read by one task; without them, large files are split. The parser sets aside
+    four bytes for each of ``max_fields``, the widest bad record that it can quarantine rather than fail on.
+    ``real_names`` gives the ``file_name`` of files that lie under another ``stored_name``.
     """
 
     spark: SparkSession
     path: str
     fields: Sequence[str] = FIELDS
     quoted_line_breaks: bool = True
-    escaped_names: bool = False
+    max_fields: int = 1_000_000
+    real_names: Lookup | None = None
 
     @property
     def schema(self) -> str:
@@ -65,22 +74,31 @@ class ExportFolder:
     @property
     def options(self) -> dict:
         """Spark would assume one kind of line ending per file, so multi-line records are split at LF alone."""
-        return OPTIONS | {"multiLine": True, "lineSep": "\n"} if self.quoted_line_breaks else OPTIONS
+        options = OPTIONS | {"maxColumns": self.max_fields}
+        return options | {"multiLine": True, "lineSep": "\n"} if self.quoted_line_breaks else options
 
     @classmethod
-    def unpack(cls, archive: DataFrame, path: str) -> ExportFolder:
-        """Have the executors write a table of (file_name, csv_text) out as files, where not done yet."""
+    def unpack(cls, archive: DataFrame, path: str, **layout: Any) -> ExportFolder:
+        """Have the executors write a table of (file_name, csv_text) out as files, where not done yet.
+
+        Each is stored under a digest of its name, which no file system finds too long and Spark does not skip.
+        No record can be wider than its file, so ``max_fields`` follows from the archive.
+        """
         folder = Location(archive.sparkSession, path)
         folder.make_folder()
         # Hadoop and Arrow use different scheme names for the same object store.
         uri = re.sub(r"^s3[an]:", "s3:", folder.uri())
-        written = archive.mapInArrow(lambda batches: _write_files(batches, uri), "file_name string")
-        written.write.format("noop").mode("append").save()
-        return cls(archive.sparkSession, path, escaped_names=True)
+        written = Lookup(
+            archive.mapInArrow(
+                lambda batches: _write_files(batches, uri), "file_name string, stored_name string, n_commas int"
+            )
+        )
+        widest = (written.table.agg(F.max("n_commas")).first()[0] or 0) + len(FIELDS) + 2
+        return cls(archive.sparkSession, path, real_names=written, **{"max_fields": widest} | layout)
 
     def file_names(self) -> DataFrame:
         """One row per file, including files without records. No content is read."""
-        return self.spark.read.format("binaryFile").load(self.path).select(self._file_name())
+        return self._with_file_name(self.spark.read.format("binaryFile").load(self.path)).select("file_name")
 
     def records(self) -> DataFrame:
         """Every record, typed, with its file, its source text and the ``reason`` against it, if any."""
@@ -92,9 +110,14 @@ class ExportFolder:
         # A copied file may keep an old modification time; by default Spark would skip it after a week.
         return self._checked(reader.option("maxFileAge", "36500d").csv(self.path))
 
-    def _file_name(self) -> Column:
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        return F.expr(f"url_decode({name})" if self.escaped_names else name).alias("file_name")
+    def _with_file_name(self, rows: DataFrame) -> DataFrame:
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        if self.real_names is None:
+            return rows.withColumn("file_name", name)
+        rows = rows.withColumn("stored_name", name)
+        if rows.isStreaming:
+            return rows.join(self.real_names.table, "stored_name", "left")
+        return self.real_names.join(rows, ["stored_name"], "left")
 
     def _checked(self, raw: DataFrame) -> DataFrame:
         missing = ", ".join(f"'{word}'" for word in MISSING_VALUE_WORDS)
@@ -102,7 +125,7 @@ class ExportFolder:
         # An unquoted last field still holds the CR of a CRLF.
         last = self.fields[-1]
         fields = (
-            raw.select("*", self._file_name())
+            self._with_file_name(raw)
             .where("record IS DISTINCT FROM ''")
             .withColumn(last, F.expr(rf"""IF(endswith(record, '"'), {last}, regexp_replace({last}, r'\r\z', ''))"""))
             .selectExpr(
@@ -122,6 +145,52 @@ class ExportFolder:
         })
 
 
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Load a folder of exports whose columns differ in order and number, by the ``HEADINGS`` in each file's header.
+
+    Unknown columns are ignored, and a file without reviewers gives nulls. A file that lacks any other column is
+    refused. Records are not checked: a key or star that is no number becomes null.
+    """
+    # A header begins with an empty heading, so the widest line that does is wide enough for every file.
+    lines = spark.read.text(path).where(F.col("value").rlike('^("")?,'))
+    width = lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    places = [f"field_{place}" for place in range(width)]
+    rows = spark.read.csv(
+        path, ", ".join(f"{name} string" for name in places), escape='"', multiLine=True, lineSep="\n"
+    ).select(F.col("_metadata.file_path").alias("file"), F.array(*places).alias("fields"))
+
+    first_row = F.min_by("fields", "row").alias("header")
+    headers = Lookup(
+        rows.withColumn("row", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(first_row)
+        .withColumn("headings", F.transform("header", lambda heading: F.rtrim(heading, F.lit("\r"))))
+    )
+    required = [heading for name, heading in HEADINGS.items() if name != "reviewer_name"]
+    lacking = headers.table.select("file", F.array_except(F.lit(required), "headings").alias("missing"))
+    for file, missing in lacking.where(F.size("missing") > 0).take(1):
+        raise ValueError(f"{file} has no column {', '.join(missing)}")
+
+    def field(heading: str) -> Column:
+        place = F.array_position("headings", heading).cast("int") - 1
+        value = F.get("fields", place)
+        # In a file with CRLF, the last heading still holds the CR, and so does an unquoted field below it.
+        ends_line = F.get("header", place).endswith("\r")
+        value = F.when(ends_line, F.regexp_replace(value, r"\r\z", "")).otherwise(value)
+        return F.when(~value.isin(*MISSING_VALUE_WORDS), value)
+
+    is_empty_line = F.array_compact("fields") == F.array(F.lit("\r"))
+    return (
+        headers.join(rows, ["file"])
+        .where((F.col("fields") != F.col("header")) & ~is_empty_line)
+        .select(
+            F.get("fields", 0).try_cast("long").alias("review_id"),
+            *(field(heading).alias(name) for name, heading in HEADINGS.items()),
+        )
+        .withColumn("review_star", F.col("review_star").try_cast("double"))
+    )
+
+
 def mark_key_conflicts(records: DataFrame) -> DataFrame:
     """Reject sound records that share a review_id but not their content. ``records`` is read twice."""
     versions = records.where("reason IS NULL").select(*REVIEW_COLUMNS).distinct()
@@ -155,16 +224,15 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator
     """Write each file under a hidden name first, so that a lost or repeated task leaves no partial file."""
     file_system, folder = FileSystem.from_uri(folder_uri)
     for batch in batches:
-        for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-            draft, target = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{_escape(name)}"
+        stored_names = [f"{hashlib.sha256(name.encode()).hexdigest()}.csv" for name in batch["file_name"].to_pylist()]
+        for name, text in zip(stored_names, batch["csv_text"]):
+            draft, target = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{name}"
             if not file_system.get_file_info(target).is_file:
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())
                 file_system.move(draft, target)
-        yield batch.select(["file_name"])
-
-
-def _escape(file_name: str) -> str:
-    """Percent-encode what would make Spark skip a file (a leading . or _) or decompress it (its ending)."""
-    encoded = quote(file_name, safe="")
-    return re.sub(r"^[._]|\.(?!csv$)", lambda match: f"%{ord(match[0]):02X}", encoded)
+        yield pa.record_batch({
+            "file_name": batch["file_name"],
+            "stored_name": stored_names,
+            "n_commas": pc.count_substring(batch["csv_text"], ",").cast(pa.int32()),
+        })

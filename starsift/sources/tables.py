@@ -50,6 +50,7 @@ def spread_if_small(table: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the Parquet files that are added to it, with NaN turned into null."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # A copied file may keep an old modification time; by default Spark would skip it after a week.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source takes a folder or a pattern; as a pattern, the name may also be that of a single file.
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.operators.joins import Lookup
 from starsift.operators.ordering import top_per_group
 from starsift.runtime import new_work_folder
 from starsift.sources.storage import Location, committed_versions, new_version, save_facts
@@ -24,47 +26,86 @@ class VersionedTable:
     """A folder holding a snapshot of a table and the sets of changes made since.
 
     An update writes only the changed rows, so its cost does not grow with the table. Reading lays the
-    changes over the snapshot by ``key``, whose columns must be unique together and never null.
+    changes over the snapshot by ``key``, whose columns must be unique together and never null. With ``n_buckets``,
+    rows are stored by a hash of their key, and looking a few keys up reads only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), n_buckets: int | None = None):
         self.spark = spark
         self.folder = Location(spark, path)
         self.key = list(key)
+        self.n_buckets = n_buckets
 
     def exists(self) -> bool:
         return any(committed_versions(self.folder))
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, **facts: Any) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as read from it."""
-        return self._commit(rows, is_snapshot=True)
+        return self._commit(rows, is_snapshot=True, **facts)
 
-    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, **facts: Any) -> None:
         """Insert or replace ``rows`` and drop the ``removed_keys``, which must be other keys, in one commit."""
         n_layers = len(self._layers())
         if n_layers == 0:
-            self.write(rows)
+            self.write(rows, **facts)
             return
         changes = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             changes = changes.unionByName(removed_keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        self._commit(changes, is_snapshot=False)
+        self._commit(changes, is_snapshot=False, **facts)
         if n_layers > MAX_CHANGE_SETS:
-            self.write(self.read())
+            self.write(self.read(), **facts)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned frame."""
-        layers = [self._scan(version, StructType.fromJson(facts["schema"])) for version, facts in self._layers()]
-        if not layers:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a stream's batch, unless they are there already, to a table that only ever grows."""
+        if not self._has_batch(batch_id):
+            self._commit(rows, is_snapshot=False, only_grows=True, batch_id=batch_id)
+
+    def add(self, increments: DataFrame, batch_id: int, **derived: Column) -> None:
+        """Add the ``increments`` of a stream's batch to the totals of their keys, unless that has been done already.
+
+        The first column after the key is a count, and a key goes once that is zero. The ``derived`` columns are
+        computed from the new totals.
+        """
+        if self._has_batch(batch_id):
+            return
+        measures = [name for name in increments.columns if name not in self.key]
+        if self.exists():
+            touched = Lookup(increments)
+            stored = touched.join(self.read(near=touched.table), self.key, "left_semi")
+            increments = touched.table.unionByName(stored.select(increments.columns))
+        totals = increments.groupBy(self.key).agg(*(F.sum(name).alias(name) for name in measures))
+        is_gone = F.col(measures[0]) == 0
+        remaining, gone = totals.where(~is_gone), totals.where(is_gone).select(self.key)
+        remaining = remaining.select("*", *(value.alias(name) for name, value in derived.items()))
+        self.upsert(remaining, gone, batch_id=batch_id)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or at least the rows whose keys are in ``near``. Later commits do not change it."""
+        versions = self._layers()
+        if not versions:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        *change_sets, snapshot = layers
+        if versions[0][1].get("only_grows"):
+            reader = self.spark.read.schema(StructType.fromJson(versions[0][1]["schema"]))
+            return reader.parquet(*(version.path for version, _ in versions))
+        buckets = None
+        if near is not None and self.n_buckets:
+            buckets = [row[0] for row in near.select(self._bucket()).distinct().collect()]
+        *change_sets, snapshot = (self._scan(version, facts, buckets) for version, facts in versions)
         if not change_sets:
             return snapshot
+        key = self.key or versions[0][1]["key"]
         aged = [change_set.withColumn("_age", F.lit(age)) for age, change_set in enumerate(change_sets)]
         changes = reduce(DataFrame.unionByName, aged)
-        newest = top_per_group(changes, self.key, ["_age"], 1, "_rank") if len(aged) > 1 else changes
-        untouched = snapshot.join(changes, self.key, "left_anti")
-        return newest.where("NOT _removed").select(snapshot.columns).unionByName(untouched)
+        newest = top_per_group(changes, key, ["_age"], 1, "_rank") if len(aged) > 1 else changes
+        untouched = snapshot.join(changes, key, "left_anti")
+        return newest.where(~F.col("_removed")).select(snapshot.columns).unionByName(untouched)
+
+    def _has_batch(self, batch_id: int) -> bool:
+        return any(facts.get("batch_id") == batch_id for _, facts in islice(committed_versions(self.folder), 1))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(self.n_buckets))
 
     def _layers(self) -> list[tuple[Location, dict]]:
         """The versions that make up the table, from the newest back to the last snapshot."""
@@ -75,13 +116,24 @@ class VersionedTable:
                 break
         return layers
 
-    def _commit(self, rows: DataFrame, is_snapshot: bool) -> DataFrame:
-        with new_version(self.folder, is_snapshot=is_snapshot, schema=rows.schema.jsonValue()) as version:
-            rows.write.parquet(version.path)
-        return self._scan(version, rows.schema)
-
-    def _scan(self, version: Location, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(version.path)
+    def _commit(self, rows: DataFrame, **facts: Any) -> DataFrame:
+        facts |= {"schema": rows.schema.jsonValue(), "key": self.key, "n_buckets": self.n_buckets}
+        with new_version(self.folder, **facts) as version:
+            if self.n_buckets:
+                by_bucket = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+                by_bucket.write.partitionBy("_bucket").parquet(version.path)
+            else:
+                rows.write.parquet(version.path)
+        return self._scan(version, facts)
+
+    def _scan(self, version: Location, facts: dict, buckets: list[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(facts["schema"])
+        if not facts.get("n_buckets"):
+            return self.spark.read.schema(schema).parquet(version.path)
+        rows = self.spark.read.schema(schema.add("_bucket", "integer")).parquet(version.path)
+        if buckets is not None and facts["n_buckets"] == self.n_buckets:
+            rows = rows.where(F.col("_bucket").isin(buckets))
+        return rows.drop("_bucket")
 
 
 class Outputs:
@@ -97,8 +149,8 @@ class Outputs:
     def holds(self, name: str) -> bool:
         return any(committed_versions(self.folder / name))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), key)
+    def table(self, name: str, key: Sequence[str] = (), n_buckets: int | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), key, n_buckets)
 
     def report(self, **figures: Any) -> None:
         """Log the figures that describe a run, and keep them beside its results."""

@@ -6,11 +6,16 @@ exactly. The price is one stored key per message, which the RocksDB state store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.products import PRODUCT, with_product
 from starsift.operators.rows import drop_nulls
 
+# What a review contributes to its product. Compound scores have four decimals.
+COUNTED_COLUMNS = (*PRODUCT, "has_text", "compound", "sentiment")
+POINTS_PER_COMPOUND = 10_000
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -19,13 +24,35 @@ def distinct_messages(feed: DataFrame, *required: str) -> DataFrame:
     return drop_nulls(feed, "review_text", *required).dropDuplicates(["message_id"])
 
 
+def compound_points() -> Column:
+    """The compound score as a whole number, so that it can be added and taken back without any drift."""
+    return F.rint(F.col("compound") * POINTS_PER_COMPOUND).cast("long")
+
+
+def mean_compound(count: str) -> Column:
+    return F.col("compound_points") / POINTS_PER_COMPOUND / F.col(count)
+
+
 def daily_sentiment(classified: DataFrame, group: str) -> DataFrame:
-    """Messages, their classes and their mean compound score per group and UTC day of writing."""
-    seconds = "unix_seconds(coalesce(written_at, received_at))"
-    day = F.expr(f"date_from_unix_date(int(floor({seconds} / {_SECONDS_PER_DAY}))) AS review_day")
-    return classified.groupBy(day, group).agg(
-        F.expr("count(*) AS n_messages"),
-        F.expr("count_if(sentiment = 'positive') AS n_positive"),
-        F.expr("count_if(sentiment = 'negative') AS n_negative"),
-        F.expr("avg(compound) AS mean_compound"),
+    """Messages, their classes and their summed compound score per group and UTC day of writing."""
+    days = F.floor(F.unix_seconds(F.coalesce("written_at", "received_at")) / _SECONDS_PER_DAY)
+    return classified.groupBy(F.date_from_unix_date(days.cast("int")).alias("review_day"), group).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("sentiment") == "positive").alias("n_positive"),
+        F.count_if(F.col("sentiment") == "negative").alias("n_negative"),
+        F.sum(compound_points()).alias("compound_points"),
+    )
+
+
+def product_increments(changes: DataFrame) -> DataFrame:
+    """What scored versions add to the figures of their products, less what their ``previous`` versions had added."""
+    added = changes.select(*COUNTED_COLUMNS, F.lit(1).alias("sign"))
+    taken_back = changes.select(*(f"previous.{name}" for name in COUNTED_COLUMNS), F.lit(-1).alias("sign"))
+    return with_product(added.unionByName(taken_back)).where(F.col("has_text")).groupBy(*PRODUCT).agg(
+        F.sum("sign").alias("n_reviews"),
+        *(
+            F.sum(F.when(F.col("sentiment") == name, F.col("sign")).otherwise(0)).alias(f"n_{name}")
+            for name in ("positive", "neutral", "negative")
+        ),
+        F.sum(F.col("sign") * compound_points()).alias("compound_points"),
     )

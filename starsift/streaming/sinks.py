@@ -4,20 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsift.sources.versioned import Outputs
-
+from starsift.runtime import materialize
+from starsift.sources.versioned import Outputs, VersionedTable
+
+# The streams remember every message id, which outgrows the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Unless told otherwise, Spark starts a task for every file of a batch merely to look it up.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STARTING = Lock()
 
 
 class StreamRunner:
     """Runs streams into the tables of an output folder.
 
     By default a run takes what has arrived and then stops, so it can be scheduled like a batch job. With an
-    ``interval`` such as '1 minute', it goes on until it is stopped.
+    ``interval`` such as '1 minute', it goes on until it is stopped. State is kept in RocksDB, unless the session
+    names another store.
     """
 
     def __init__(self, outputs: Outputs, interval: str | None = None):
@@ -31,23 +43,26 @@ class StreamRunner:
         self._run(writer.partitionBy(*partition_by) if partition_by else writer, name)
         return self.outputs.spark.read.schema(stream.schema).parquet(path)
 
-    def upsert(self, aggregates: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """Keep a table equal to a running aggregation, and return it.
+    def maintain(self, table: VersionedTable, stream: DataFrame, action: Callable[[DataFrame, int], None]) -> DataFrame:
+        """Hand every batch and its number to ``action``, which updates ``table``, and return that table.
 
-        Only changed groups are written. They hold totals, not increments, so a repeated batch does no harm.
+        A batch is an ordinary DataFrame, so it may be joined and regrouped freely. After a stop the last one may
+        come again. If nothing has arrived yet, an empty batch numbered -1 creates the table.
         """
-        table = self.outputs.table(name, key)
-        self.for_each_batch(aggregates, name, table.upsert)
-        return table.read() if table.exists() else self.outputs.spark.createDataFrame([], aggregates.schema)
-
-    def for_each_batch(self, stream: DataFrame, name: str, action: Callable[[DataFrame], None]) -> None:
-        """Hand every batch to ``action``, which must cope with getting the last one again after a stop."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: action(batch)), name)
+        writer = stream.writeStream.outputMode("update")
+        name = table.folder.path.rpartition("/")[2]
+        self._run(writer.foreachBatch(lambda batch, batch_id: action(materialize(batch), batch_id)), name)
+        if not table.exists():
+            action(self.outputs.spark.createDataFrame([], stream.schema), -1)
+        return table.read()
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
+        spark = self.outputs.spark
         timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        with _bounded_file_listing(self.outputs.spark):
-            query = timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
+        with _by_default(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+            # A query copies the session's state settings as it starts.
+            with _STARTING, _by_default(spark, STATE_SETTINGS):
+                query = timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
             try:
                 query.awaitTermination()
             finally:
@@ -55,13 +70,13 @@ class StreamRunner:
 
 
 @contextmanager
-def _bounded_file_listing(spark: SparkSession) -> Iterator[None]:
-    """Unless told otherwise, Spark starts a task for every file of a batch merely to look it up."""
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply for a while those ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -87,7 +87,7 @@ def test_a_filter_on_the_result_neither_shuffles_nor_repeats_the_work(spark, odd
     assert "ReadSchema: struct<review_id:bigint,review_text:string>" in plan
 
 
-def test_a_stream_refuses_a_dictionary_that_needs_a_join(spark, odd_dir, configure):
+def test_a_joined_dictionary_has_to_be_applied_batch_by_batch(spark, odd_dir, configure):
     configure(INLINE_ROWS_SETTING, 0)
     with pytest.raises(ValueError, match="inline"):
         Inputs(spark, odd_dir).cleaner().clean(stream_table(spark, odd_dir, "review_feed"), "review_text")

@@ -3,12 +3,15 @@
 import random
 import re
 
-from starsift.plans.ingest import read_reviews_csv
-from starsift.sources.exports import MISSING_VALUE_WORDS, REVIEW_COLUMNS, ExportFolder
+import pytest
+
+from starsift.plans.ingest import read_reviews_csv, validate_reviews_csv
+from starsift.plans.streams import stream_csv_ingest
+from starsift.sources.exports import MISSING_VALUE_WORDS, REVIEW_COLUMNS, ExportFolder, read_by_header
 from starsift.sources.versioned import Outputs
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.odd_tables import CSV_HEADER
+from tests.odd_tables import CSV_HEADER, write_table
 
 
 def random_field(rng: random.Random) -> str:
@@ -90,3 +93,37 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, confi
         ("a.csv", key, "P", "M", "S", "u", float(key % 3), 'a, "b"', None) for key in range(500) if key % 3 and key % 7
     ])
     assert sorted(row.record for row in records.collect()) == sorted(lines)
+
+
+@pytest.mark.parametrize("is_archived", [True, False])
+def test_a_very_wide_record_is_quarantined_and_a_long_name_is_kept(spark, tmp_path, is_archived):
+    name, text = "評" * 80 + ".csv", "\n".join([CSV_HEADER, "," * 25_000, "1,P,M,S,u,t,x,5,d"])
+    write_table(tmp_path / "review_files.parquet", "review_files", [(name, text)])
+    exports_dir = None
+    if not is_archived:
+        name, exports_dir = "a.csv", str(tmp_path / "exports")
+        (tmp_path / "exports").mkdir()
+        (tmp_path / "exports" / name).write_text(text)
+    assert validate_reviews_csv(spark, str(tmp_path), exports_dir).collect() == [(name, 2, 1, 0, 0, 0, 1, 0)]
+    landed = stream_csv_ingest(spark, str(tmp_path), exports_dir=exports_dir)
+    assert landed.select("file_name", "review_id").collect() == [(name, 1)]
+
+
+def test_jobs_take_the_layout_of_the_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n1,P,M,S,u,5,plain\n")
+    layout = {"fields": REVIEW_COLUMNS, "quoted_line_breaks": False}
+    reviews = read_reviews_csv(spark, "unused", exports_dir=str(tmp_path), csv_layout=layout)
+    assert reviews.collect() == [(1, "P", "M", "S", "u", 5.0, "plain")]
+
+
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{CSV_HEADER}\n1,P,M,S,u,t," two\n,lines\\",4.5,d\n')
+    (tmp_path / "b.csv").write_bytes(
+        b',reviewStar,reviewText,subDepartment,mainDepartment,productName\r\n2,N/A,"a ""b""",s,,p\r\n\r\n'
+    )
+    assert sorted(read_by_header(spark, str(tmp_path)).collect()) == [
+        (1, "P", "M", "S", "u", 4.5, " two\n,lines\\"), (2, "p", None, "s", None, None, 'a "b"'),
+    ]
+    (tmp_path / "c.csv").write_text(CSV_HEADER.replace("reviewText", "reviewtext"))
+    with pytest.raises(ValueError, match="c.csv has no column reviewText"):
+        read_by_header(spark, str(tmp_path))

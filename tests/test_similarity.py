@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift import runtime
 from starsift.functions import cosine
-from starsift.operators import cells, similarity
+from starsift.operators import similarity, tiles
 from starsift.operators.components import connected_components
 from starsift.operators.neighbours import approximate_neighbours, neighbour_quality
 from starsift.operators.search_vectors import dense_vector
@@ -32,35 +32,31 @@ def word_counts(n_rows: int, width: int = 12) -> np.ndarray:
     return matrix
 
 
-@pytest.fixture(params=[(1000, 0), (3, 0), (3, 9)], ids=["too few cells", "bounds save too little", "pruned"])
-def cell_rows(request, monkeypatch) -> int:
-    rows, max_visited_share = request.param
-    monkeypatch.setattr(similarity, "MAX_VISITED_SHARE", max_visited_share)
-    monkeypatch.setattr(similarity, "MIN_CELLS", 2)
-    monkeypatch.setattr(cells, "BLOCK_ROWS", 2 if max_visited_share else 40)
-    monkeypatch.setattr(cells, "CHUNK_ROWS", 60)
+@pytest.fixture(params=[1000, 40, 11], ids=["one block", "few blocks", "many blocks"])
+def block_rows(request, monkeypatch) -> None:
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", request.param)
+    monkeypatch.setattr(tiles, "CHUNK_ROWS", 60)
     monkeypatch.setattr(cosine, "STRIP_ROWS", 16)
     monkeypatch.setattr(runtime, "MAX_TASKS_PER_CORE", 1)
-    return rows
 
 
-def test_nearest_neighbours_match_brute_force(spark, cell_rows):
+def test_nearest_neighbours_match_brute_force(spark, block_rows):
     matrix = word_counts(90)
-    found = similarity.nearest_neighbours(sparse_table(spark, matrix), 5, cell_rows)
+    found = similarity.nearest_neighbours(sparse_table(spark, matrix), 5)
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 5))
 
 
-@pytest.mark.parametrize(("n_rows", "rows_per_cell"), [(0, 10), (1, 10), (3, 10), (700, 1000), (700, 10)])
-def test_dense_neighbours_may_be_negative_or_few(spark, monkeypatch, n_rows, rows_per_cell):
-    monkeypatch.setattr(similarity, "MAX_VISITED_SHARE", 9)
+@pytest.mark.parametrize(("n_rows", "rows_per_block"), [(0, 10), (1, 10), (3, 10), (700, 1000), (700, 10)])
+def test_dense_neighbours_may_be_negative_or_few(spark, monkeypatch, n_rows, rows_per_block):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", rows_per_block)
     matrix = np.random.default_rng(13).normal(size=(n_rows, 4))
     arrays = small_table(spark, enumerate(matrix.tolist()), "key bigint, values array<double>")
-    found = similarity.nearest_neighbours(arrays.select("key", dense_vector("values")), cell_rows=rows_per_cell)
+    found = similarity.nearest_neighbours(arrays.select("key", dense_vector("values")))
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 10))
 
 
 def test_huge_counts_and_sparse_rows_lose_no_precision(spark, monkeypatch):
-    monkeypatch.setattr(cells, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 60)
     rng = np.random.default_rng(17)
     matrix = (rng.random((300, 400)) < 0.01) * rng.choice([1, 2, 3, 5001, 999_983], (300, 400)).astype(float)
     matrix[7, :2] = 2**24 + 1, 0.1
@@ -68,29 +64,29 @@ def test_huge_counts_and_sparse_rows_lose_no_precision(spark, monkeypatch):
     assert_same_rows(similarity.nearest_neighbours(sparse_table(spark, matrix), 3).collect(), expected, 1e-13)
 
 
-def test_matches_between_two_tables_are_above_zero(spark, cell_rows):
+def test_matches_between_two_tables_are_above_zero(spark, block_rows):
     queries, candidates = word_counts(50, 14), word_counts(80)
     scores = brute_force.cosine_matrix(queries, np.pad(candidates, [(0, 0), (0, 2)]))
-    found = similarity.best_matches(sparse_table(spark, queries), sparse_table(spark, candidates), 4, cell_rows)
+    found = similarity.best_matches(sparse_table(spark, queries), sparse_table(spark, candidates), 4)
     assert_same_rows(found.collect(), brute_force.nearest(scores, 4, above=0, skip_self=False))
 
 
 @pytest.mark.parametrize("threshold", [0.8, 1.0])
-def test_pairs_and_links_at_a_threshold(spark, cell_rows, threshold):
+def test_pairs_and_links_at_a_threshold(spark, block_rows, threshold):
     matrix = word_counts(150)
     scores, vectors = brute_force.cosine_matrix(matrix, matrix), sparse_table(spark, matrix)
     pairs = [(a, b) for a in range(150) for b in range(a + 1, 150) if round(scores[a, b], 9) >= threshold]
-    found = similarity.similar_pairs(vectors, threshold, cell_rows)
+    found = similarity.similar_pairs(vectors, threshold)
     assert_same_rows(found.collect(), [(a, b, scores[a, b]) for a, b in pairs])
-    links = similarity.similarity_links(vectors, threshold, cell_rows).collect()
+    links = similarity.similarity_links(vectors, threshold).collect()
     assert brute_force.component_roots(range(150), links) == brute_force.component_roots(range(150), pairs)
     assert len(links) < len(pairs) / 3
 
 
-def test_rows_of_one_topic_do_not_visit_the_cells_of_others(spark):
-    matrix = np.random.default_rng(18).poisson(0.3, (1000, 50)) + 10 * np.eye(50)[np.arange(1000) % 50]
-    vectors = sparse_table(spark, matrix)
-    assert cells.Cells.build(vectors, cell_rows=20).visited_share(vectors.withColumn("floor", F.lit(0.8))) < 0.04
+def test_each_pair_is_found_once_even_if_some_blocks_are_empty(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 1)
+    found = similarity.similar_pairs(sparse_table(spark, np.ones((5, 2))), 0.5)
+    assert_same_rows(found.collect(), [(a, b, 1.0) for a in range(5) for b in range(a + 1, 5)])
 
 
 @pytest.mark.parametrize("query", [0, 4, 5])
@@ -172,3 +168,21 @@ def test_recommending_for_a_random_product_delivers_the_product_tables(spark, od
         "n_product_names": len(set(reviews["product_name"]) - {None}),
         "n_null_texts_dropped": reviews["review_text"].count(None),
     }
+
+
+def test_the_part_size_changes_neither_the_product_table_nor_its_profile(spark, odd_dir, tmp_path):
+    recommender.recommend_products(spark, odd_dir, str(tmp_path), part_bytes=40)
+    outputs = Outputs(spark, str(tmp_path))
+    products = sql_result("review_sentiment_report", odd_dir).drop(["compound"]).to_pydict()
+    assert_same_rows(outputs.table("products").read().select(*products).collect(), zip(*products.values()))
+    stars = [star for star in products["review_star"] if star is not None]
+    profile = outputs.table("product_profile").read().where(F.col("column_name") == "review_star").first()
+    assert (profile.n, profile.mean, profile.q50) == pytest.approx((len(stars), np.mean(stars), np.median(stars)))
+    assert not outputs.table("large_product_parts").read().isEmpty()
+
+
+def test_approximate_products_come_close_over_many_blocks(spark, medium_dir):
+    exact = sql_result("similar_products_all", medium_dir)
+    assert exact.num_rows > 10 * 4 * 32
+    found = recommender.approx_similar_products(spark, medium_dir, block_rows=32).toArrow()
+    assert 0.85 < pc.sum(found["similarity"]).as_py() / pc.sum(exact["similarity"]).as_py() <= 1

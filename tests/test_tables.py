@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators import profile, rows
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, with_position
-from starsift.operators.products import PRODUCT, product_medians, product_text_parts, product_texts
+from starsift.operators.products import PRODUCT, product_medians, product_text_parts, with_product_texts
 from starsift.runtime import small_table
 from starsift.sources import tables
 from tests.comparison import assert_same_rows, physical_plan
@@ -89,10 +89,13 @@ def test_a_large_products_text_is_built_in_parts(spark):
     listed = [(key, "hot", "m", "s", 5.0, text) for key, text in texts.items()] + [(1, "cold", "m", "s", 5.0, "alone")]
     reviews, whole = small_table(spark, listed, REVIEWS).repartition(4), " ".join(texts.values())
     parts = sorted(product_text_parts(reviews, "text", part_bytes=200).where("product_name = 'hot'").collect())
-    assert " ".join(part.text for part in parts) == whole
-    assert max(len(part.text) for part in parts) < 250
-    joined = product_texts(reviews, "text", part_bytes=200)
+    assert " ".join(part.part_text for part in parts) == whole
+    assert [part.part_index for part in parts] == list(range(len(parts)))
+    assert max(len(part.part_text) for part in parts) < 210
+    joined = with_product_texts(product_medians(reviews), reviews, "text", part_bytes=200)
     assert dict(joined.select("product_name", "text").collect()) == {"hot": whole, "cold": "alone"}
+    last_branch = physical_plan(joined).split("\n   +- ")[-1]
+    assert last_branch.startswith("ObjectHashAggregate") and "collect_list" in last_branch.splitlines()[0]
 
 
 def test_only_small_tables_are_shuffled_to_spread_them(spark, odd_dir, monkeypatch):

@@ -1,11 +1,14 @@
 """Tables that change: stored versions, merges and streams, with stops and restarts in between."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starsift.operators.word_table import INLINE_ROWS_SETTING
 from starsift.plans import streams, updates
 from starsift.runtime import small_table
 from starsift.sources import versioned
@@ -40,8 +43,11 @@ class Arrivals:
                 write_table(folder / f"{name}.parquet", name, rows)
 
     def deliver(self, half: int) -> None:
+        """The second half bears an old modification time, as a backfill that was copied in does."""
         for name in self.GROWING:
-            write_table(self.folder / f"{name}.parquet" / f"{half}.parquet", name, odd_tables()[name][half::2])
+            path = self.folder / f"{name}.parquet" / f"{half}.parquet"
+            write_table(path, name, odd_tables()[name][half::2])
+            os.utime(path, (time.time() - half * 30 * 86_400,) * 2)
 
 
 def run_and_check(spark, arrivals, job):
@@ -125,3 +131,31 @@ def test_streamed_exports_are_quarantined_with_file_and_reason(spark, odd_dir, t
     expected = [(row["file_name"], row["reason"]) for row in records if row["reason"]]
     assert sorted((row.file_name, row.reason) for row in quarantined) == sorted(expected)
     assert all(row.record for row in quarantined)
+
+
+@pytest.mark.parametrize("job", FEED_JOBS[2:7])
+def test_text_streams_join_dictionaries_that_are_too_large_to_inline(spark, odd_dir, configure, job):
+    configure(INLINE_ROWS_SETTING, 0)
+    assert_same_table(job(spark, odd_dir).toArrow(), sql_result(job.__name__, odd_dir))
+
+
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, odd_dir, tmp_path):
+    streams.stream_review_sentiment(spark, odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/scored_messages/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_one_message_reads_only_its_own_bucket_of_reviews(spark, tmp_path):
+    arrivals = Arrivals(tmp_path)
+    arrivals.deliver(0)
+    streams.stream_product_sentiment(spark, arrivals.data_dir, arrivals.output_dir)
+    _, review_id, *_, received = odd_tables()["review_feed"][0]
+    bucket = spark.range(1).select(F.pmod(F.hash(F.lit(review_id).cast("long")), F.lit(streams.N_BUCKETS))).first()[0]
+    stored = (tmp_path / "out/latest_reviews").glob("*/_bucket=*/*.parquet")
+    others = [file for file in stored if file.parent.name != f"_bucket={bucket}"]
+    assert others
+    for file in others:
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    edit = (999, review_id, "New", "Home", "Misc", None, 5.0, "good", None, received.replace(year=2030), received)
+    write_table(tmp_path / "review_feed.parquet/edit.parquet", "review_feed", [edit])
+    run_and_check(spark, arrivals, streams.stream_product_sentiment)
