@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import constant, quoted, with_costly_column
+from starsift.functions.columns import constant, with_costly_column
 from starsift.functions.text import normalize, space_separated
 from starsift.operators.cleaning import TextCleaner
+from starsift.operators.word_table import WordTable
+from starsift.runtime import materialize
 
 # Gives the (token, part of speech, lemma) triples of each text in a batch.
 Tagger = Callable[[list[str]], Iterable[list[tuple[str, str, str]]]]
@@ -30,6 +31,9 @@ ENDINGS = {
     "ADJ": (("ier", "y"), ("iest", "y"), ("er", "e"), ("er", ""), ("est", "e"), ("est", "")),
 }
 
+# The irregular forms of the English auxiliary verbs.
+AUXILIARIES = {"be": "be am is are was were been being", "have": "have has had having", "do": "do does did done doing"}
+
 _TAG_AFTER = {word: tag for tag, words in CUE_WORDS.items() for word in words.split()}
 _UNKNOWN_TAG = "X"
 
@@ -54,11 +58,14 @@ def lemmatize_with_tagger(
         for texts in batches:
             yield pa.array(list(tagger(texts.to_pylist())), triples)
 
-    tagged = with_costly_column(prepared, "_tagged", tag(text)).selectExpr(
-        *map(quoted, prepared.columns), "_tagged.token AS tokens", "_tagged.tag AS tags", "_tagged.lemma AS lemmas"
-    )
-    kept = F.expr("concat_ws(' ', zip_with(lemmas, _entries, (lemma, entry) -> IF(entry.is_stop, NULL, lemma)))")
-    return cleaner.look_up(tagged, "tokens", "_entries").withColumn("cleaned_text", kept).drop("_entries")
+    return _with_cleaned_text(with_costly_column(prepared, "_tagged", tag(text)), cleaner)
+
+
+def _with_cleaned_text(tagged: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    arrays = tagged.withColumns({f"{name}s": F.col(f"_tagged.{name}") for name in ("token", "tag", "lemma")})
+    kept = F.zip_with("lemmas", "_entries", lambda lemma, entry: F.when(~entry["is_stop"].eqNullSafe(True), lemma))
+    looked_up = cleaner.look_up(arrays.drop("_tagged"), "tokens", "_entries")
+    return looked_up.withColumn("cleaned_text", F.concat_ws(" ", kept)).drop("_entries")
 
 
 def spacy_tagger(model_name: str) -> Tagger:
@@ -76,55 +83,66 @@ def spacy_tagger(model_name: str) -> Tagger:
     return tag
 
 
-class SuffixTagger:
-    """A small English tagger for where no pretrained one is at hand, trained on unlabelled text.
+def learn_word_forms(prepared: DataFrame, text: str) -> DataFrame:
+    """A small English model for where no pretrained one is at hand, learnt from unlabelled text.
 
-    It knows how often each word follows the cue words of each part of speech. An ending is only taken off
-    if it fits the word's part of speech, and what remains has been seen as that part of speech too.
+    For each ``word`` it has the ``tags`` whose cue words it repeatedly follows, the ``usual`` one, and its stem as a
+    ``NOUN``, ``VERB`` and ``ADJ``. An ending is only taken off if what remains is seen as that part of speech too.
     """
+    tokens = F.col("tokens")
+    cued = F.transform(tokens, lambda word, place: F.struct(word.alias("word"), _cued(tokens, place).alias("tag")))
+    uses = prepared.select(space_separated(text).alias("tokens")).select(F.inline(cued))
+    counts = materialize(uses.groupBy("word", "tag").count())
+    evidence = counts.where(F.col("tag").isNotNull() & (F.col("count") > 1))
+    seen = evidence.groupBy("word").agg(
+        F.collect_list("tag").alias("tags"), F.min_by("tag", F.struct(-F.col("count"), "tag")).alias("usual")
+    )
+
+    listed = [{"tag": tag, "ending": old, "instead": new} for tag, pairs in ENDINGS.items() for old, new in pairs]
+    rules = constant(listed, "array<struct<tag: string, ending: string, instead: string>>")
+    word = F.col("word")
+    stem = F.concat(F.left(word, F.length(word) - F.length("rule.ending")), "rule.instead")
+    spellings = F.array(stem, F.regexp_replace(stem, r"(.)\1$", "$1"))
+    stems = (
+        counts.select("word")
+        .distinct()
+        .select("word", F.posexplode(rules).alias("preference", "rule"))
+        .where(word.endswith(F.col("rule.ending")) & ~word.endswith("ss") & (F.length(stem) > 2))
+        .select("word", "rule.tag", "preference", F.posexplode(spellings).alias("undoubled", "stem"))
+        .join(evidence.select(word.alias("stem"), "tag"), ["stem", "tag"], "left_semi")
+        .groupBy("word")
+        .pivot("tag", list(ENDINGS))
+        .agg(F.min(F.struct("preference", "undoubled", "stem")))
+        .select("word", *(F.col(f"{tag}.stem").alias(tag) for tag in ENDINGS))
+    )
+    return seen.join(stems, "word", "full")
 
-    def __init__(self, evidence: dict[str, dict[str, int]]):
-        self._evidence = evidence
-
-    @classmethod
-    def train(cls, prepared: DataFrame, text: str, max_words: int = 50_000) -> Callable[[], SuffixTagger]:
-        """Count the evidence for the ``max_words`` best attested words, and return the executors' loader."""
-        neighbours = "transform(_words, (word, i) -> struct(get(_words, i - 1) AS cue, word))"
-        counts = (
-            prepared.select(space_separated(text).alias("_words"))
-            .selectExpr(f"inline({neighbours})")
-            .where(f"cue IN {tuple(_TAG_AFTER)}")
-            .groupBy("word", constant(_TAG_AFTER, "map<string, string>")[F.col("cue")].alias("tag"))
-            .count()
-            .where("count > 1")
-            .groupBy("word")
-            .agg(F.expr("map_from_entries(collect_list(struct(tag, count))) AS tags"), F.expr("sum(count) AS n"))
+
+def lemmatize_with_word_forms(prepared: DataFrame, text: str, cleaner: TextCleaner, forms: DataFrame) -> DataFrame:
+    """The same columns as ``lemmatize_with_tagger``, from a table of ``learn_word_forms`` of any size.
+
+    A word takes the part of speech that the word before it suggests, unless it has only been seen as others.
+    """
+    tokens = F.col("tokens")
+    irregular = {form: lemma for lemma, spelled in AUXILIARIES.items() for form in spelled.split()}
+
+    def analyse(token: Column, place: Column) -> Column:
+        form, cued = F.get("_forms", place), _cued(tokens, place)
+        auxiliary = constant(irregular, "map<string, string>")[token]
+        tag = F.coalesce(
+            F.when(auxiliary.isNotNull(), "AUX"),
+            F.when(form["tags"].isNull() | F.array_contains(form["tags"], cued), cued),
+            form["usual"],
+            F.when(form["NOUN"].isNotNull(), "NOUN").when(form["VERB"].isNotNull(), "VERB").otherwise(_UNKNOWN_TAG),
         )
-        best = counts.orderBy(F.desc("n"), "word").take(max_words)
-        shared = prepared.sparkSession.sparkContext.broadcast({row.word: row.tags for row in best})
-        return lambda: cls(shared.value)
-
-    def __call__(self, texts: list[str]) -> Iterable[list[tuple[str, str, str]]]:
-        analyse = cache(self._analyse)
-        for text in texts:
-            words = text.split()
-            contexts = zip(words, map(_TAG_AFTER.get, ["", *words]))
-            yield [analyse(word, expected) for word, expected in contexts]
-
-    def _analyse(self, word: str, expected: str | None) -> tuple[str, str, str]:
-        seen = self._evidence.get(word, {})
-        tag = expected if expected and (expected in seen or not seen) else max(sorted(seen), key=seen.get, default=None)
-        for candidate in [tag] if tag else ("NOUN", "VERB"):
-            for stem in _stems(word, candidate):
-                if candidate in self._evidence.get(stem, ()):
-                    return word, candidate, stem
-        return word, tag or _UNKNOWN_TAG, word
-
-
-def _stems(word: str, tag: str) -> Iterator[str]:
-    for ending, replacement in ENDINGS[tag]:
-        stem = word.removesuffix(ending) + replacement
-        if word.endswith(ending) and not word.endswith("ss") and len(stem) > 2:
-            yield stem
-            if stem[-1] == stem[-2]:
-                yield stem[:-1]
+        stem = F.create_map(*(part for name in ENDINGS for part in (F.lit(name), form[name])))[tag]
+        return F.struct(token.alias("token"), tag.alias("tag"), F.coalesce(auxiliary, stem, token).alias("lemma"))
+
+    listed = WordTable(forms).look_up(prepared.withColumn("tokens", space_separated(text)), "tokens", "_forms")
+    tagged = with_costly_column(listed, "_tagged", F.transform(tokens, analyse))
+    return _with_cleaned_text(tagged.drop("_forms"), cleaner)
+
+
+def _cued(tokens: Column, place: Column) -> Column:
+    """The part of speech that the token before ``place`` suggests, if any."""
+    return constant(_TAG_AFTER, "map<string, string>")[F.get(tokens, place - 1)]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import normalize
 from starsift.operators import tagging
-from starsift.operators.cleaning import DEFAULT_LANGUAGE, TextCleaner
+from starsift.operators.cleaning import DEFAULT_LANGUAGE
 from starsift.operators.products import PRODUCT
 from starsift.operators.rows import drop_nulls
 from starsift.operators.search_vectors import ProductVectors
@@ -36,7 +37,7 @@ def clean_text(
 def clean_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every review with the stop words and lemmas of its declared language, English if it has none."""
     inputs = Inputs(spark, data_dir)
-    cleaned = inputs.cleaner(language_column="lang").clean(inputs.reviews(), "review_text")
+    cleaned = inputs.cleaner(language=DEFAULT_LANGUAGE, language_column="lang").clean(inputs.reviews(), "review_text")
     return cleaned.select("review_id", "lang", "cleaned_text").fillna({"lang": DEFAULT_LANGUAGE})
 
 
@@ -73,19 +74,25 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("review_id", "lemmatized_text")
 
 
-def lemmatize_with_tagger(spark: SparkSession, data_dir: str, spacy_model: str | None = None) -> DataFrame:
+def lemmatize_with_tagger(
+    spark: SparkSession,
+    data_dir: str,
+    spacy_model: str | None = None,
+    load_tagger: Callable[[], tagging.Tagger] | None = None,
+) -> DataFrame:
     """Tag every review's words with their parts of speech, and choose each lemma accordingly.
 
-    Without the name of an installed spaCy model, a small suffix tagger is trained on the reviews themselves.
+    The model is the one that ``load_tagger`` builds on the executors, or an installed ``spacy_model``. Without
+    either, word forms are learnt from the reviews themselves.
     """
     inputs = Inputs(spark, data_dir)
-    cleaner = TextCleaner(inputs.table("contractions"), inputs.table("stop_words"))
+    cleaner = inputs.cleaner()
     prepared = tagging.prepare_for_tagging(inputs.reviews().select("review_id", "review_text"), "review_text", cleaner)
-    if spacy_model is None:
+    if load_tagger is None and spacy_model is None:
         prepared = materialize(prepared)
-        load_tagger = tagging.SuffixTagger.train(prepared, "review_text")
-    else:
-        load_tagger = partial(tagging.spacy_tagger, spacy_model)
+        forms = materialize(tagging.learn_word_forms(prepared, "review_text"))
+        return tagging.lemmatize_with_word_forms(prepared, "review_text", cleaner, forms).drop("review_text")
+    load_tagger = load_tagger or partial(tagging.spacy_tagger, spacy_model)
     return tagging.lemmatize_with_tagger(prepared, "review_text", cleaner, load_tagger).drop("review_text")
 
 

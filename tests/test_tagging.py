@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from starsift.operators import tagging
+from starsift.operators.word_table import INLINE_ROWS_SETTING
 from starsift.plans import text as text_jobs
 from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
@@ -21,16 +22,29 @@ def test_the_callers_tagger_sees_whole_texts_and_its_lemmas_are_used(spark, odd_
     assert dict(tagged.select("id", "cleaned_text").collect()) == {1: "love3 cables5", 2: ""}
 
 
-def test_the_suffix_tagger_chooses_lemmas_by_part_of_speech(spark):
+@pytest.mark.parametrize("inline_rows", [1000, 0], ids=["inlined", "joined"])
+def test_learnt_forms_choose_lemmas_by_part_of_speech(spark, odd_dir, configure, inline_rows):
+    cleaner = Inputs(spark, odd_dir).cleaner()
+    configure(INLINE_ROWS_SETTING, inline_rows)
     corpus = ["the building", "we build", "been building", "i stop", "a battery", "really thin"] * 2
-    tagger = tagging.SuffixTagger.train(small_table(spark, zip(corpus), "text string"), "text")()
     texts = ["the building", "been building", "we stopped", "my batteries", "much thinner", "the thinner", "zzz"]
-    assert [triples[-1][1:] for triples in tagger(texts)] == [
+    rows = small_table(spark, zip(corpus + texts), "text string")
+    tagged = tagging.lemmatize_with_word_forms(rows, "text", cleaner, tagging.learn_word_forms(rows, "text"))
+    last_words = {row.text: (row.tags[-1], row.lemmas[-1]) for row in tagged.collect()}
+    assert [last_words[text] for text in texts] == [
         ("NOUN", "building"), ("VERB", "build"), ("VERB", "stop"), ("NOUN", "battery"),
         ("ADJ", "thin"), ("NOUN", "thinner"), ("X", "zzz"),
     ]
 
 
+def test_the_job_takes_the_callers_tagger(spark, odd_dir):
+    def tagger(texts):
+        return [[(word, "OWN", word) for word in text.split()] for text in texts]
+
+    rows = text_jobs.lemmatize_with_tagger(spark, odd_dir, load_tagger=lambda: tagger).collect()
+    assert {tag for row in rows for tag in row.tags} == {"OWN"}
+
+
 def test_every_token_is_kept(spark, odd_dir):
     texts = dict(Inputs(spark, odd_dir).table("reviews").select("review_id", "review_text").dropna().collect())
     rows = text_jobs.lemmatize_with_tagger(spark, odd_dir).collect()
@@ -47,7 +61,7 @@ def test_lemmas_agree_with_a_dictionary_that_the_tagger_never_saw(spark, medium_
     counts = listed.selectExpr("count_if(lemmas = lemma)", "count_if(lemmas != form)", "count(*)")
     right, changed, total = counts.first()
     assert right / changed > 0.95
-    assert right / total > 0.25
+    assert right / total > 0.55
 
 
 def test_the_spacy_adapter_reads_tokens_tags_and_lemmas(monkeypatch):
