@@ -40,12 +40,12 @@ class WordVectors:
     """A table of (token, embedding). Within ``max_broadcast_bytes`` it is sent to the executors, else joined."""
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._table = table.select("token", "embedding")
+        self.table = table.select("token", "embedding")
         self.width, n_bytes = table.selectExpr(
             "coalesce(max(array_size(embedding)), 0)",
             "coalesce(sum(octet_length(token) + 8L * array_size(embedding)), 0)",
         ).first()
-        self._fits = n_bytes <= max_broadcast_bytes
+        self.fits_broadcast = n_bytes <= max_broadcast_bytes
 
     def mean_pool(self, frame: DataFrame, text: str, max_length: int | None = MAX_LENGTH) -> DataFrame:
         """Add ``embedding``, the mean vector of a text's words, with ``n_tokens`` words read and ``n_known`` found.
@@ -55,16 +55,16 @@ class WordVectors:
         """
         words = normalized_words(text) if max_length is None else F.slice(normalized_words(text), 1, max_length)
         listed = drop_nulls(frame, text).withColumn("_words", words).withColumn("n_tokens", F.array_size("_words"))
-        pooled = self._pool_from_broadcast(listed) if self._fits else self._pool_by_join(listed)
+        pooled = self._pool_from_broadcast(listed) if self.fits_broadcast else self._pool_by_join(listed)
         return pooled.select(*map(quoted, frame.columns), "n_tokens", "n_known", "embedding")
 
     def broadcast(self) -> Broadcast:
         """Send the executors the Arrow array of the tokens and the matrix of their vectors."""
-        if not self._fits:
+        if not self.fits_broadcast:
             raise ValueError("the word vectors are too large to broadcast")
-        tokens, vectors = (column.combine_chunks() for column in self._table.toArrow().columns)
+        tokens, vectors = (column.combine_chunks() for column in self.table.toArrow().columns)
         matrix = np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(tokens), self.width)
-        return self._table.sparkSession.sparkContext.broadcast((tokens, matrix))
+        return self.table.sparkSession.sparkContext.broadcast((tokens, matrix))
 
     def _pool_from_broadcast(self, listed: DataFrame) -> DataFrame:
         shared = self.broadcast()
@@ -83,7 +83,7 @@ class WordVectors:
 
     def _pool_by_join(self, listed: DataFrame) -> DataFrame:
         texts = materialize(listed.withColumn("_text", F.monotonically_increasing_id()))
-        known = join_lookup(texts.select("_text", F.explode("_words").alias("token")), self._table, ["token"])
+        known = join_lookup(texts.select("_text", F.explode("_words").alias("token")), self.table, ["token"])
         pooled = group_mean_vectors(known, ["_text"], "embedding", self.width)
         counted = pooled.selectExpr("_text", "embedding", "int(n_vectors) AS n_known")
         return texts.join(counted, "_text", "left").fillna({"n_known": 0})

@@ -7,8 +7,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.operators.embeddings import WordVectors
+from starsift.functions.text import space_separated
+from starsift.operators.embeddings import WordVectors, embed_with_encoder
+from starsift.operators.joins import join_lookup
 
 FIRST_TOKEN, LAST_TOKEN, UNKNOWN_TOKEN = "[CLS]", "[SEP]", "[UNK]"
 
@@ -36,11 +40,42 @@ class AttentionEncoder:
         ]
 
     def encode(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        vectors = self._vectors[ids]
-        affinity = vectors @ vectors.transpose(0, 2, 1) / math.sqrt(vectors.shape[2])
-        affinity = np.where(mask[:, None, :], affinity, -np.inf)
-        weights = np.exp(affinity - affinity.max(axis=2, keepdims=True))
-        return weights @ vectors / weights.sum(axis=2, keepdims=True)
+        return _self_attention(self._vectors[ids], mask)
+
+
+def _self_attention(vectors: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    affinity = vectors @ vectors.transpose(0, 2, 1) / math.sqrt(vectors.shape[2])
+    affinity = np.where(mask[:, None, :], affinity, -np.inf)
+    weights = np.exp(affinity - affinity.max(axis=2, keepdims=True))
+    return weights @ vectors / weights.sum(axis=2, keepdims=True)
+
+
+def embed_by_attention(texts: DataFrame, key: str, text: str, vectors: WordVectors, max_length: int) -> DataFrame:
+    """(key, n_positions, embedding) from the ``AttentionEncoder``, for a vector table of any size.
+
+    One that is too large to broadcast is joined to the positions, of which a text has ``max_length`` at most.
+    """
+    if vectors.fits_broadcast:
+        embedded = embed_with_encoder(texts, text, AttentionEncoder.loader(vectors), max_length)
+        return embedded.select(key, "n_positions", "embedding")
+
+    @F.arrow_udf("array<float>")
+    def pool(sequences: pa.Array) -> pa.Array:
+        inputs = (np.asarray(row.values.flatten(), np.float64).reshape(1, len(row), -1) for row in sequences)
+        outputs = (_self_attention(row, np.ones(row.shape[:2], bool))[0] for row in inputs)
+        return pa.array([row.mean(axis=0).astype(np.float32) for row in outputs], pa.list_(pa.float32()))
+
+    unknown = F.lit(vectors.table.where(F.col("token") == UNKNOWN_TOKEN).first().embedding).cast("array<float>")
+    words = F.slice(space_separated(text), 1, max_length - 2)
+    tokens = F.concat(F.array(F.lit(FIRST_TOKEN)), words, F.array(F.lit(LAST_TOKEN)))
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("embedding", unknown).alias("vector"))))
+    positions = texts.select(key, F.posexplode(tokens).alias("position", "token"))
+    return (
+        join_lookup(positions, vectors.table, ["token"], "left")
+        .groupBy(key)
+        .agg(in_order["vector"].alias("sequence"))
+        .select(key, F.size("sequence").alias("n_positions"), pool("sequence").alias("embedding"))
+    )
 
 
 class OnnxEncoder:

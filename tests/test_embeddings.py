@@ -42,15 +42,16 @@ def test_a_table_too_large_to_broadcast_is_joined(spark, odd_dir, words, vectors
     assert_same_rows(result.drop("review_text").collect(), pooled(words, vectors, None))
 
 
-@pytest.mark.parametrize("max_length", [6, 512])
-def test_batched_attention_equals_one_text_at_a_time(spark, odd_dir, words, vectors, max_length):
+@pytest.mark.parametrize(("max_length", "broadcast_bytes"), [(6, 1 << 20), (512, 1 << 20), (6, 0)])
+def test_batched_attention_equals_one_text_at_a_time(spark, odd_dir, words, vectors, max_length, broadcast_bytes):
     expected = []
     for key, tokens in words.items():
         positions = ["[CLS]", *tokens[: max_length - 2], "[SEP]"]
         sequence = np.array([vectors.get(token, vectors["[UNK]"]) for token in positions])
         outputs = [np.average(sequence, axis=0, weights=np.exp(sequence @ position / 8)) for position in sequence]
         expected.append((key, len(sequence), np.mean(outputs, axis=0).tolist()))
-    assert_same_rows(features.embed_with_model(spark, odd_dir, max_length).collect(), expected, 1e-6)
+    embedded = features.embed_with_model(spark, odd_dir, max_length, max_broadcast_bytes=broadcast_bytes)
+    assert_same_rows(embedded.collect(), expected, 1e-6)
 
 
 def message(*fields: tuple[int, int | str | bytes]) -> bytes:
