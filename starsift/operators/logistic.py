@@ -1,9 +1,8 @@
-"""Fitting many penalised logistic regressions in the same few passes over the rows.
+"""Penalised logistic regression on wide, sparse features such as TF-IDF, in a few dozen passes over the rows.
 
-MLlib's solver divides each feature by its spread. With the penalty on unscaled weights, the rare terms of
-TF-IDF then stall it: on review text it ran for all of its 1,000 iterations. Here Spark sums each model's
-loss, gradient and curvature. Narrow features take about 7 passes and wide ones a few dozen, and all candidates
-and folds of a grid search share them.
+MLlib's solver, which fits all other logistic models here, divides each feature by its spread. With the penalty on
+unscaled weights, rare terms then stall it: on review text it ran for all of its 1,000 iterations. Here Spark sums
+each model's loss, gradient and curvature, and all candidates and folds of a grid search share the passes.
 """
 
 from __future__ import annotations
@@ -21,18 +20,12 @@ from pyspark.sql import functions as F
 from starsift.functions.matrices import log_softmax, sparse_rows
 from starsift.operators.array_sums import ArraySums
 
-# Up to this many weights the whole Hessian is summed.
-MAX_HESSIAN_WEIGHTS = 400
-
-# Beyond that, only this many of the heaviest features have their correlations summed.
+# Only this many of the heaviest features have their correlations summed.
 HEAVY_FEATURES = 600
 
 # A fit ends when the next step promises less gain than this in the summed log loss.
 TOLERANCE = 1e-4
 
-# Hessians are summed over slices of a batch that fit into the processor's cache.
-_SLICE_ROWS = 1024
-
 
 def fit_softmax(
     rows: DataFrame, n_classes: int, problems: Sequence[tuple[float, int | None]], max_passes: int
@@ -43,15 +36,14 @@ def fit_softmax(
     weights, and last its intercept, which is not penalised.
     """
     mean = rows.select(Summarizer.mean(rows.features)).first()[0].toArray()
-    method = _Newton if n_classes * (len(mean) + 1) <= MAX_HESSIAN_WEIGHTS else _QuasiNewton
-    searches = [method(n_classes, mean, penalty, left_out) for penalty, left_out in problems]
+    searches = [_Search(n_classes, mean, penalty, left_out) for penalty, left_out in problems]
     sums = ArraySums(rows.select(F.unwrap_udt("features").alias("features"), "label", "fold"))
     for number in range(1, max_passes + 1):
         running = [search for search in searches if not search.is_done]
         if not running:
             break
         trials = [(search.trial, search.left_out) for search in running]
-        totals = sums.of(partial(method.derivatives, mean=mean, trials=trials, pass_number=number))
+        totals = sums.of(partial(_Search.derivatives, mean=mean, trials=trials, pass_number=number))
         for search, total in zip(running, totals.reshape(len(running), -1)):
             search.advance(total)
     # The search ran on centred features, which only moves the intercepts.
@@ -59,7 +51,10 @@ def fit_softmax(
 
 
 class _Search:
-    """A descent with backtracking. Subclasses say what curvature to sum, and how to turn it into a step."""
+    """L-BFGS (Nocedal, 1980), starting from a Hessian that is diagonal but for the heaviest features.
+
+    Stock phrases and copied texts tie exactly those together, and would otherwise take hundreds of passes.
+    """
 
     def __init__(self, n_classes: int, mean: np.ndarray, penalty: float, left_out: int | None):
         self.penalty, self.left_out = penalty, left_out
@@ -67,6 +62,9 @@ class _Search:
         self.weights = self.gradient = self.step = np.zeros((n_classes, len(self.ridge)))
         self.loss = np.inf
         self.is_done = False
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=40)
+        self._heavy = np.append(_heaviest(mean), len(mean))
+        self._diagonal, self._inverse_block = np.ones(len(self.ridge)), np.eye(len(self._heavy))
 
     @property
     def trial(self) -> np.ndarray:
@@ -84,47 +82,6 @@ class _Search:
             self.weights, self.gradient, self.loss = trial, gradient, loss
         self.is_done = -np.sum(self.gradient * self.step) < TOLERANCE * min(1, self.penalty) + 1e-13 * self.loss
 
-    def _divide_by_curvature(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
-
-
-class _Newton(_Search):
-    @staticmethod
-    def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list, pass_number: int) -> np.ndarray:
-        """For each trial in turn, a batch's loss, gradient and Hessian."""
-        if len(batch) > _SLICE_ROWS:
-            slices = (batch.slice(start, _SLICE_ROWS) for start in range(0, len(batch), _SLICE_ROWS))
-            return sum(_Newton.derivatives(rows, mean, trials, pass_number) for rows in slices)
-        centred = np.column_stack([sparse_rows(batch["features"]).dense(len(mean)) - mean, np.ones(len(batch))])
-        parts = []
-        for weights, left_out in trials:
-            loss, chances, errors = _judge(centred @ weights.T, batch, left_out)
-            weighted = (chances[:, :, None] * centred[:, None, :]).reshape(len(batch), -1)
-            hessian = -(weighted.T @ weighted).reshape(weights.shape * 2)
-            classes = range(len(weights))
-            hessian[classes, :, classes] += (weighted.T @ centred).reshape(*weights.shape, -1)
-            parts += [loss, errors.T @ centred, hessian]
-        return np.concatenate(parts, axis=None)
-
-    def _divide_by_curvature(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        ridge = np.tile(self.ridge, len(gradient))
-        # Raising all intercepts alike changes nothing, so that direction is given a curvature of its own.
-        hessian = curvature.reshape(len(ridge), -1) + np.diag(ridge) + np.outer(ridge == 0, ridge == 0)
-        return (_inverse(hessian) @ gradient.ravel()).reshape(gradient.shape)
-
-
-class _QuasiNewton(_Search):
-    """L-BFGS (Nocedal, 1980), starting from a Hessian that is diagonal but for the heaviest features.
-
-    Stock phrases and copied texts tie exactly those together, and would otherwise take hundreds of passes.
-    """
-
-    def __init__(self, n_classes: int, mean: np.ndarray, penalty: float, left_out: int | None):
-        super().__init__(n_classes, mean, penalty, left_out)
-        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=40)
-        self._heavy = np.append(_heaviest(mean), len(mean))
-        self._diagonal, self._inverse_block = np.ones(len(self.ridge)), np.eye(len(self._heavy))
-
     @staticmethod
     def derivatives(batch: pa.RecordBatch, mean: np.ndarray, trials: list, pass_number: int) -> np.ndarray:
         """For each trial in turn, a batch's loss and gradient, and in passes 1, 2, 4, 8 and so on its curvature."""

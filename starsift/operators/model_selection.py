@@ -8,10 +8,12 @@ from itertools import product
 from statistics import fmean
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.functions.columns import RANKING_SCALE, quoted
-from starsift.operators.classifiers import Classifier, Trial, fit_trials
+from starsift.operators.classifiers import Classifier, Trial, classifier_named, fit_trials
 from starsift.operators.metrics import check_metric, evaluate
 from starsift.operators.models import ClassifierModel, predict_with_each
 from starsift.operators.splits import Folds, stratified_folds
@@ -42,16 +44,18 @@ class GridSearch:
 
     def table(self, spark: SparkSession, score: str) -> DataFrame:
         """One row per candidate with its settings, its score on each fold and their mean, named after ``score``."""
+        names = dict.fromkeys(name for candidate in self.candidates for name in candidate)
+        settings = {name: pa.array([candidate.get(name) for candidate in self.candidates]) for name in names}
         fields = [
             "candidate int",
-            *(f"{setting} double" for setting in self.candidates[0]),
+            *(f"{name} {from_arrow_type(values.type).simpleString()}" for name, values in settings.items()),
             *(f"{score}_fold{fold} double" for fold in range(len(self.validations[0].scores))),
             f"mean_{score} double",
             "is_best boolean",
         ]
         rows = [
-            (place, *map(float, settings.values()), *validation.scores, validation.mean, place == self.best)
-            for place, (settings, validation) in enumerate(zip(self.candidates, self.validations))
+            (place, *map(chosen.get, names), *validation.scores, validation.mean, place == self.best)
+            for place, (chosen, validation) in enumerate(zip(self.candidates, self.validations))
         ]
         return small_table(spark, rows, ", ".join(fields))
 
@@ -79,10 +83,29 @@ def grid_search(
     check_metric(metric)
     candidates = [dict(zip(grid, values)) for values in product(*grid.values())]
     classifiers = [replace(classifier, **settings) for settings in candidates]
-    folds = stratified_folds(frame, key, label, n_folds)
-    trials = [Trial(*trial) for trial in product(classifiers, range(n_folds))]
+    return _search(candidates, classifiers, stratified_folds(frame, key, label, n_folds), label, metric)
+
+
+def search_models(
+    grids: Mapping[str, Mapping[str, Sequence]],
+    frame: DataFrame,
+    key: str,
+    label: str,
+    n_folds: int = 3,
+    metric: str = "weighted_f1",
+) -> GridSearch:
+    """The same search over several kinds of ``model`` at once, each named with a grid of its own settings."""
+    check_metric(metric)
+    choices = [(name, dict(zip(grid, values))) for name, grid in grids.items() for values in product(*grid.values())]
+    classifiers = [classifier_named(name, **settings) for name, settings in choices]
+    candidates = [{"model": name, **settings} for name, settings in choices]
+    return _search(candidates, classifiers, stratified_folds(frame, key, label, n_folds), label, metric)
+
+
+def _search(candidates: list[dict], classifiers: list[Classifier], folds: Folds, label: str, metric: str) -> GridSearch:
+    trials = [Trial(*trial) for trial in product(classifiers, range(folds.n_folds))]
     # Refitting every candidate within the same passes is cheaper than further passes for the winner.
-    refits = [Trial(candidate) for candidate in classifiers] if classifier.shares_passes else []
+    refits = list(map(Trial, classifiers)) if all(classifier.shares_passes for classifier in classifiers) else []
     models = fit_trials(trials + refits, folds, label)
     validations = _judge(classifiers, models[: len(trials)], folds, label, metric)
     best = max(range(len(candidates)), key=lambda place: round(validations[place].mean * RANKING_SCALE))

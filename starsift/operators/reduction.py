@@ -20,9 +20,6 @@ from starsift.sources.storage import Location, save_facts, saved_model
 N_COMPONENTS = 50
 VARIANCE_TARGET = 0.95
 
-# MLlib decomposes the whole covariance matrix on one core, which takes minutes beyond about this width.
-MAX_EXACT_FEATURES = 512
-
 # The iterative solver stops once a pass adds less than this share to the variance of any leading components.
 CONVERGENCE = 0.005
 
@@ -41,13 +38,15 @@ class PcaModel:
         frame: DataFrame,
         features: str = "features",
         n_components: int = N_COMPONENTS,
-        max_exact_features: int = MAX_EXACT_FEATURES,
+        solver: str = "exact",
     ) -> PcaModel:
         """Fit on a column of MLlib vectors, centred but not scaled. ``frame`` is read several times.
 
-        Narrow vectors are decomposed exactly. For wide ones the covariance matrix is never formed, and sparse
-        ones stay sparse.
+        The 'exact' ``solver`` decomposes the covariance matrix on one core, which takes minutes beyond about
+        1,000 features. The 'iterative' one is approximate, never forms that matrix, and keeps sparse vectors sparse.
         """
+        if solver not in ("exact", "iterative"):
+            raise ValueError(f"unknown solver {solver!r}: use exact or iterative")
         vectors = frame.select(F.col(features).alias("features"))
         if len(vectors.take(2)) < 2:
             raise ValueError("PCA needs at least two rows")
@@ -55,7 +54,7 @@ class PcaModel:
         mean, variances = summary["mean"].toArray(), summary["variance"].toArray()
         if n_components > len(mean):
             raise ValueError(f"cannot fit {n_components} components to {len(mean)} features")
-        if len(mean) <= max_exact_features:
+        if solver == "exact":
             exact = PCA(k=n_components, inputCol="features", outputCol="components").fit(vectors)
             axes, ratios = exact.pc.toArray().T, np.nan_to_num(exact.explainedVariance.toArray())
         else:

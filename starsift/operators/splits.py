@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import constant, quoted, seeded_digest
 
-MAX_CLASSES = 1000
+# Classes are collected, and models hold a row for each. ``term_weights`` is the classifier without such a bound.
+MAX_CLASSES_SETTING, MAX_CLASSES = "starsift.classifier.maxClasses", 1000
 TEST_SHARE = 0.2
 SEED = 42
 
@@ -115,9 +116,10 @@ def stratified_folds(frame: DataFrame, key: str, label: str, n_folds: int) -> Fo
 
 def collect_classes(per_class: DataFrame) -> list:
     """Fetch a table with one row per class in class order, refusing a label that is too varied to be one."""
-    rows = per_class.take(MAX_CLASSES + 1)
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
+    max_classes = int(per_class.sparkSession.conf.get(MAX_CLASSES_SETTING, str(MAX_CLASSES)))
+    rows = per_class.take(max_classes + 1)
+    if len(rows) > max_classes:
+        raise ValueError(f"the label has more than {max_classes} classes: raise {MAX_CLASSES_SETTING}")
     if any(row[0] is None for row in rows):
         raise ValueError("the label is null in some rows")
     return sorted(rows)

@@ -21,6 +21,7 @@ from starsift.operators.classifiers import (
 )
 from starsift.operators.reduction import PcaModel
 from starsift.operators.rows import drop_nulls
+from starsift.operators.term_weights import fit_term_weights, predict_from_term_weights
 from starsift.operators.text_classifier import TextClassifier, reduced_features
 from starsift.operators.vocabulary import Vocabulary
 from starsift.plans.inputs import Inputs, with_star_class
@@ -34,7 +35,13 @@ DEFAULT_GRIDS = {
     "gaussian_nb": {},
     "multinomial_nb": {"alpha": [0.01, 0.1, 1.0, 10.0]},
     "logistic_regression": {"c": [0.1, 1.0, 10.0]},
-    "random_forest": {"max_depth": [8, 12]},
+    "random_forest": {"max_depth": [8, 16]},
+}
+
+# What tune_model_settings tries by default.
+TUNED_MODELS = {
+    "gaussian_nb": {"var_smoothing": [1e-9, 0.1], "priors": ["observed", "uniform"]},
+    "logistic_regression": {"class_weight": ["none", "balanced"], "fit_intercept": [True, False]},
 }
 
 # The models that compare_classifiers trains by default, by the ending of their column's name.
@@ -56,7 +63,7 @@ def train_review_classifier(
     split = _split_cleaned_reviews(spark, data_dir)
     vocabulary = Vocabulary.fit(split.train, "cleaned_text")
     weighted = materialize(vocabulary.encode(split.train, "cleaned_text").drop("cleaned_text"))
-    pca = PcaModel.fit(weighted)
+    pca = PcaModel.fit(weighted, solver="iterative")
     train = materialize(reduced_features(pca, weighted))
     search = model_selection.grid_search(classifier, grid or DEFAULT_GRIDS[model], train, "review_id", "actual")
     chosen, settings = search.validations[search.best].classifier, search.candidates[search.best]
@@ -118,7 +125,7 @@ def tfidf_logistic_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
 ) -> DataFrame:
     """Train a logistic regression on unreduced TF-IDF, save it as ``classifier`` and predict the held-out reviews."""
-    chain, predictions = _predict_held_out_reviews(LogisticRegression(c), "tfidf", spark, data_dir)
+    chain, predictions = _predict_held_out_reviews(LogisticRegression(c, solver="sparse"), "tfidf", spark, data_dir)
     chain.save(spark, Outputs(spark, output_dir).path("classifier"))
     return predictions
 
@@ -164,12 +171,9 @@ def predict_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the main department from the review text, and predict it for the reviews that lack one."""
     reviews = Inputs(spark, data_dir).cleaned_reviews()
     cleaned = materialize(reviews.select("review_id", "main_department", "cleaned_text"))
-    known = drop_nulls(cleaned, "main_department")
-    if known.isEmpty():
-        return small_table(spark, [], "review_id bigint, predicted string, probability double")
-    chain = TextClassifier.fit(MultinomialNaiveBayes(), "bow", known, "cleaned_text", "main_department")
-    predictions = chain.predict(cleaned.where("main_department IS NULL"), "cleaned_text")
-    return predictions.select("review_id", "predicted", "probability")
+    is_known = F.col("main_department").isNotNull()
+    weights = fit_term_weights(cleaned.where(is_known), "cleaned_text", "main_department")
+    return predict_from_term_weights(cleaned.where(~is_known), "review_id", "cleaned_text", weights)
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +213,19 @@ def grid_search(
     return search.table(spark, metric.removeprefix("weighted_"))
 
 
+def tune_model_settings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grids: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """Choose a kind of classifier for the labelled vectors together with its settings, and save it as ``model``.
+
+    ``grids`` maps each kind of model to the values to try for its settings, be they numbers, words or flags.
+    """
+    train = _split_vectors(spark, data_dir).train
+    search = model_selection.search_models(grids or TUNED_MODELS, train, "sample_id", "actual")
+    search.model.save(spark, Outputs(spark, output_dir).path("model"))
+    return search.table(spark, "f1")
+
+
 def _star_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(with_star_class(Inputs(spark, data_dir).reviews()).select("review_id", "star_class"))
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators.reduction import N_COMPONENTS, PcaModel
 from starsift.operators.rows import drop_nulls
+from starsift.operators.vectors import gather_columns, spread_columns
 from starsift.operators.vocabulary import Vocabulary
 from starsift.plans.inputs import Inputs
 from starsift.runtime import materialize
@@ -45,6 +49,45 @@ def pca_transform(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return model.transform(vectors.where("class_label IS NULL")).select("sample_id", "components")
 
 
+def pca_named_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] | None = None,
+    n_components: int = N_COMPONENTS,
+) -> DataFrame:
+    """Write the wide table ``movie_features``, and replace some ``features``, by default all, by their components.
+
+    A feature's column is numbered as well as named, because Spark does not tell names apart by their case.
+    The fit is saved as ``pca``, and the report lists the columns that it takes.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    cells = inputs.table("movie_features")
+    names = sorted(row.feature for row in cells.select("feature").distinct().collect())
+    columns = {name: f"feature_{place}_{name}" for place, name in enumerate(names)}
+    for name in set(features or ()) - set(names):
+        raise ValueError(f"unknown feature {name!r}")
+
+    by_movie = (
+        cells.where(F.abs("feature_value") < float("inf"))
+        .groupBy("movie_id")
+        .agg(F.map_from_entries(F.collect_set(F.struct("feature", "feature_value"))).alias("cells"))
+    )
+    values = [F.coalesce(F.col("cells")[F.lit(name)], F.lit(0.0)).alias(column) for name, column in columns.items()]
+    wide = outputs.table("movie_features").write(
+        inputs.table("movies").join(by_movie, "movie_id", "left").select("movie_id", "title", *values)
+    )
+    if wide.count() < n_components:
+        raise ValueError(f"cannot fit {n_components} components to fewer movies")
+
+    reduced = [column for name, column in columns.items() if features is None or name in features]
+    vectors = materialize(gather_columns(wide, reduced))
+    model = PcaModel.fit(vectors, n_components=n_components)
+    model.save(spark, outputs.path("pca"))
+    outputs.report(reduced_columns=reduced)
+    return spread_columns(model.transform(vectors), "components", range(n_components), "pca_componente_")
+
+
 def tfidf_pca(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = N_COMPONENTS
 ) -> DataFrame:
@@ -52,6 +95,6 @@ def tfidf_pca(
     documents = materialize(Inputs(spark, data_dir).cleaned_reviews().select("review_id", "cleaned_text"))
     vocabulary = Vocabulary.fit(documents, "cleaned_text")
     vectors = materialize(vocabulary.encode(documents, "cleaned_text").drop("cleaned_text"))
-    model = PcaModel.fit(vectors, n_components=n_components)
+    model = PcaModel.fit(vectors, n_components=n_components, solver="iterative")
     Outputs(spark, output_dir).report(cumulative_explained_variance=model.cumulative_ratios)
     return model.transform(vectors)

@@ -4,6 +4,7 @@ import pytest
 from starsift.operators import metrics, model_selection
 from starsift.operators.classifiers import (
     CLASSIFIERS,
+    GaussianNaiveBayes,
     LogisticRegression,
     MultinomialNaiveBayes,
     RandomForest,
@@ -21,7 +22,7 @@ from starsift.runtime import materialize, small_table
 from starsift.sources.versioned import Outputs
 from tests import brute_force
 from tests.comparison import assert_same_rows, sql_result
-from tests.odd_tables import odd_tables
+from tests.odd_tables import odd_tables, write_odd_tables, write_table
 
 CLASSES = ["negative", "neutral", "positive"]
 
@@ -33,7 +34,7 @@ def examples(spark, matrix, labels):
 
 
 def small(kind):
-    return RandomForest(n_trees=4, max_depth=3) if kind == "random_forest" else classifier_named(kind)
+    return RandomForest(n_trees=15, max_depth=3) if kind == "random_forest" else classifier_named(kind)
 
 
 def assert_near_the_minimiser(predictions, features, split):
@@ -63,7 +64,8 @@ def test_logistic_models_fitted_together_each_reach_their_own_minimum(spark, n_c
     matrix[:, 0], matrix[:, 1] = 1e-4 * matrix[:, 0], 3
     folds = stratified_folds(examples(spark, matrix, labels).coalesce(2), "id", "label", 2)
     fold = np.array([row.fold for row in folds.rows.orderBy("id").collect()])
-    trials = [Trial(LogisticRegression(c=0.1)), Trial(LogisticRegression(c=3), left_out=1)]
+    solver = "sparse" if width > 100 else "mllib"
+    trials = [Trial(LogisticRegression(0.1, solver=solver)), Trial(LogisticRegression(3, solver=solver), left_out=1)]
     for trial, model in zip(trials, fit_trials(trials, folds, "label")):
         seen = fold != trial.left_out
         expected = brute_force.logistic_probabilities(matrix[seen], labels[seen], matrix, trial.classifier.c)
@@ -79,7 +81,7 @@ def test_stock_phrases_and_copies_do_not_slow_the_wide_solver(spark):
     matrix[::3] = phrases[0]
     labels = (used @ random.normal(size=(40, 3)) + random.normal(size=(900, 3))).argmax(axis=1)
     rows = materialize(examples(spark, matrix, labels).coalesce(2))
-    model = LogisticRegression(max_iterations=25).fit(rows, "label")
+    model = LogisticRegression(max_iterations=25, solver="sparse").fit(rows, "label")
     found = [row.votes for row in model.with_votes(rows, "votes").drop("features").orderBy("id").collect()]
     assert np.array(found) == pytest.approx(brute_force.logistic_probabilities(matrix, labels, matrix, 1), abs=0.003)
 
@@ -171,3 +173,56 @@ def test_the_tuned_classifier_learns_and_can_be_reused(spark, medium_dir, tmp_pa
     saved = TextClassifier.load(spark, str(tmp_path / "classifier"))
     again = saved.predict(Inputs(spark, medium_dir).cleaned_reviews(), "cleaned_text")
     assert dict(zip(keys, predicted)).items() <= dict(again.select("review_id", "predicted").collect()).items()
+
+
+@pytest.mark.parametrize("shift", [0, 1e8])
+def test_worked_gaussian_posteriors_ignore_a_shift(spark, shift):
+    # One class has mean 1 and variance 1, the other mean 6, variance 4 and twice the rows.
+    rows = examples(spark, np.array([[0], [2], [4], [8], [4], [8]]) + shift, [0, 0, 1, 1, 1, 1])
+    densities = np.array([np.exp(-2), np.exp(-9 / 8) / 2])
+    for priors, odds in [("observed", densities * [1, 2]), ("uniform", densities)]:
+        model = GaussianNaiveBayes(priors=priors).fit(rows, "label")
+        found = model.predict(examples(spark, [[3 + shift]], [0])).first()
+        assert (found.predicted, found.probability) == (1, pytest.approx(odds[1] / odds.sum()))
+
+
+def test_balanced_weights_even_out_the_classes(spark):
+    rows = examples(spark, [[0.0]] * 3 + [[1.0]] * 3 + [[0.0], [1.0]], [0] * 6 + [1] * 2)
+    settings = [{}, {"class_weight": "balanced"}, {"fit_intercept": False}]
+    chances = [LogisticRegression(**own).fit(rows, "label").predict(rows).first().probability for own in settings]
+    assert chances == pytest.approx([0.75, 0.5, 0.5], abs=1e-3)
+
+
+def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
+    random = np.random.default_rng(20)
+    rows = examples(spark, random.random((80, 4)), random.integers(2, size=80))
+    forest = RandomForest(n_trees=12, max_depth=2)
+    first, second = (forest.fit(layout, "label").predict(rows) for layout in (rows, rows.repartition(7)))
+    assert_same_rows(first.drop("features").collect(), second.drop("features").collect())
+
+
+def test_any_number_of_departments_is_predicted(spark, tmp_path):
+    def word(number: int) -> str:
+        return "zz" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    known = [(number, "P", f"D{number:04}", "S", None, 5.0, word(number), None) for number in range(1201)]
+    unknown = [(-1, "P", None, "S", None, 5.0, word(1200), None), (-2, "P", None, "S", None, 5.0, "unheard", None)]
+    write_odd_tables(tmp_path)
+    write_table(tmp_path / "reviews.parquet", "reviews", known + unknown)
+    predictions = classification.predict_departments(spark, str(tmp_path)).collect()
+    assert_same_rows(predictions, [(-1, "D1200", 2 / 1202), (-2, "D0000", 1 / 1201)])
+
+
+def test_models_are_tuned_over_numbers_words_and_flags(spark, odd_dir, tmp_path):
+    table = classification.tune_model_settings(spark, odd_dir, str(tmp_path))
+    assert table.dtypes[1:6] == [
+        ("model", "string"), ("var_smoothing", "double"), ("priors", "string"),
+        ("class_weight", "string"), ("fit_intercept", "boolean"),
+    ]
+    rows = sorted(table.collect())
+    assert rows[1][1:6] == ("gaussian_nb", 1e-9, "uniform", None, None)
+    assert rows[6][1:6] == ("logistic_regression", None, None, "balanced", True)
+    assert [row.mean_f1 for row in rows if row.is_best] == [pytest.approx(max(row.mean_f1 for row in rows))]
+    assert ClassifierModel.load(spark, str(tmp_path / "model")).classes == CLASSES
+    with pytest.raises(ValueError, match="unknown setting"):
+        classifier_named("gaussian_nb", alpha=1)

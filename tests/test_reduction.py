@@ -71,7 +71,7 @@ def test_the_iterative_solver_copes_with_any_rank(spark, rank):
     random = np.random.default_rng(9)
     matrix = random.normal(size=(90, rank)) @ random.normal(size=(rank, 70)) + 5
     vectors = usable_vectors(small_table(spark, zip(matrix.tolist()), "features array<double>"), "features", 70)
-    model = PcaModel.fit(vectors, n_components=5, max_exact_features=0)
+    model = PcaModel.fit(vectors, n_components=5, solver="iterative")
     assert model.axes @ model.axes.T == pytest.approx(np.eye(5), abs=1e-9)
     best = np.linalg.eigvalsh(np.cov(matrix.T))[::-1][:5]
     assert (matrix @ model.axes.T).var(axis=0, ddof=1) == pytest.approx(best, rel=0.005, abs=1e-6)
@@ -81,3 +81,19 @@ def test_partial_sums_are_merged_in_a_tree(spark):
     sums = ArraySums(spark.range(0, 100, numPartitions=9).where("id >= 20"), fan_in=2)
     count_and_total = sums.of(lambda batch: np.array([len(batch), np.asarray(batch["id"]).sum()]))
     assert count_and_total.tolist() == [80, sum(range(20, 100))]
+
+
+def test_named_columns_are_replaced_and_the_others_stay(spark, odd_dir):
+    tables, chosen = odd_tables(), ["", "War", "sea", "war"]
+    cells = {(movie, name): value for movie, name, value in tables["movie_features"] if value in (0.5, 1.0)}
+    matrix = np.array([[cells.get((movie, name), 0) for name in chosen] for movie, _, _ in tables["movies"]])
+    components = (matrix - matrix.mean(axis=0)) @ brute_force.principal_axes(matrix, 2)[0].T
+    expected = [
+        (movie, title, cells.get((movie, "noir"), 0.0), cells.get((movie, "space"), 0.0), *row)
+        for (movie, title, _), row in zip(tables["movies"], components.tolist())
+    ]
+    reduced = reduction.pca_named_columns(spark, odd_dir, features=chosen[::-1], n_components=2)
+    assert reduced.columns[2:] == ["feature_2_noir", "feature_4_space", "pca_componente_0", "pca_componente_1"]
+    assert_same_rows(reduced.collect(), expected, 1e-7)
+    with pytest.raises(ValueError, match="unknown feature"):
+        reduction.pca_named_columns(spark, odd_dir, features=["WAR"])
