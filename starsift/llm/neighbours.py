@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.runtime import group_by_tile, materialize
+from starsift.runtime import group_by_tile
 
 LEAF_POINTS = 128
 QUERIES_PER_BATCH = 1024
@@ -88,7 +88,12 @@ class ProjectionIndex:
             for leaf, visitors in zip(self.leaves, map(np.flatnonzero, visits)):
                 near, far = centres[visitors], self.points[leaf]
                 distances = (near**2).sum(axis=1)[:, None] + (far**2).sum(axis=1) - 2 * near @ far.T
-                askers, rows = np.nonzero(distances <= reach[visitors, None])
+                is_met = distances <= reach[visitors, None]
+                meets_any = is_met.any(axis=1)
+                visitors, is_met = visitors[meets_any], is_met[meets_any]
+                # One matrix product tells, up to rounding, which of the points met can still win.
+                floors = kth_score[visitors] - 1e-9 * norms[visitors] * self.radius
+                askers, rows = np.nonzero(is_met & (queries[visitors] @ self.vectors[leaf].T >= floors[:, None]))
                 askers, rows = visitors[askers], leaf[rows]
                 scores = self._verify(queries, askers, rows)
                 bars = kth_score[askers]
@@ -105,7 +110,7 @@ class ProjectionIndex:
         return pa.table({"query_id": query_ids[askers], "vec_id": neighbours, "score": best_scores[askers, places]})
 
     def _verify(self, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The inner products of pairs, a few at a time so that the gathered vectors stay in the processor's cache."""
+        """The inner products of pairs, each summed in the same order, so that equal vectors tie exactly."""
         scores = np.empty(len(rows))
         for start in range(0, len(rows), PAIRS_PER_BATCH):
             batch = slice(start, start + PAIRS_PER_BATCH)
@@ -133,9 +138,9 @@ def nearest_neighbours(
     A repeated id counts once, with the vector that sorts first. Only vectors of equal length are compared.
     If either table is empty, so is the result.
     """
-    queries, candidates = materialize(_usable_vectors(queries)), materialize(_usable_vectors(candidates))
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
     n_shards = max(1, math.ceil(candidates.count() / shard_rows))
+    queries, candidates = _usable_vectors(queries), _usable_vectors(candidates)
     block, shard = (F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (n_blocks, n_shards))
     tiles_of_block = F.sequence(block * n_shards, (block + 1) * n_shards - 1)
     tiles_of_shard = F.sequence(shard, shard + (n_blocks - 1) * n_shards, F.lit(n_shards))
@@ -144,7 +149,7 @@ def nearest_neighbours(
     quantile = chi_square_quantile(confidence, n_projections)
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("vec_id")
+        tile = _one_row_per_id(tile)
         widths, is_query = pc.list_value_length(tile["embedding"]).to_numpy(), tile["is_query"].to_numpy()
         found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
         for width in np.intersect1d(widths[is_query], widths[~is_query]):
@@ -166,8 +171,15 @@ def nearest_neighbours(
 def _usable_vectors(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    by_id = vectors.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
+    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
+
+
+def _one_row_per_id(tile: pa.Table) -> pa.Table:
+    """A tile's candidates and queries by ascending id. Of different vectors with one id, the smallest stays."""
+    by_id = tile.append_column("row", [np.arange(len(tile))]).group_by(["is_query", "vec_id"], use_threads=False)
+    groups = by_id.aggregate([("row", "list")]).sort_by("vec_id")["row_list"].to_pylist()
+    vectors = tile["embedding"]
+    return tile.take([min(rows, key=lambda row: vectors[row].as_py()) if rows[1:] else rows[0] for rows in groups])
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

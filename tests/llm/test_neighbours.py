@@ -36,7 +36,7 @@ def test_odd_vectors_and_ties(spark):
     vectors = [
         (0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [2.0, 5.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (5, [-1.0, 0.0]),
         (1, None), (2, [0.0, 0.0]), (3, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [None, 1.0]), (8, []),
-        (10, [1.0, 1.0, 1.0]), (None, [3.0, 3.0]),
+        (10, [1.0, 1.0, 1.0]), (None, [3.0, 3.0]), (9, [7.0, 0.0]),
     ]
     rows = spark.createDataFrame(vectors, "vec_id long, embedding array<float>").withColumn("tile", F.lit("extra"))
     found = nearest_neighbours(rows.where(F.col("vec_id").isin(0, 1, 2, 10)), rows)
