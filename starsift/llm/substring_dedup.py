@@ -50,7 +50,8 @@ class TaskSizes:
     """How the work is cut up. None of these changes the result."""
 
     shard_words: int = 200_000
-    bucket_windows: int = 1_000_000
+    # A word and its space take at least two bytes, which bounds the windows of a bucket.
+    bucket_text_bytes: int = 4 << 20
     bucket_bits_per_shuffle: int = 14
 
 
@@ -84,8 +85,8 @@ def _find_leads(texts: DataFrame, min_words: int, sizes: TaskSizes) -> DataFrame
     There is a window for every word, so windows travel in compressed parcels rather than as rows. They are dealt
     into buckets by the leading bits of their hash, over several shuffles if one would leave the parcels too small.
     """
-    n_words = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 1
-    bucket_bits = max(1, math.ceil(math.log2(n_words / sizes.bucket_windows)))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    bucket_bits = max(1, math.ceil(math.log2(n_bytes / sizes.bucket_text_bytes)))
     step = sizes.bucket_bits_per_shuffle
     first_bits, *later_bits = [*range(step, bucket_bits, step), bucket_bits]
 

@@ -40,7 +40,7 @@ def test_many_shards_and_shuffles_without_broadcasts(spark, as_if_large):
     texts = [" ".join(chance.choices("abcde", k=chance.randint(0, 60))) for _ in range(300)]
     texts += ["x y z x y z y x " + chance.choice("abc") for _ in range(700)] + [" ".join(chance.choices("abc", k=5000))]
     documents = list(zip(chance.sample(range(10_000), len(texts)), texts))
-    sizes = TaskSizes(shard_words=3000, bucket_windows=2000, bucket_bits_per_shuffle=2)
+    sizes = TaskSizes(shard_words=3000, bucket_text_bytes=4000, bucket_bits_per_shuffle=2)
     found = remove_repeated_spans(spark.createDataFrame(documents, "doc_id long, text string"), 6, sizes).collect()
 
     def positions(spans):
