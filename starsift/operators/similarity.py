@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import cosine
 from starsift.functions.columns import constant, highest_first
+from starsift.functions.graphs import contract_links
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
@@ -81,7 +82,7 @@ def similarity_links(vectors: DataFrame, threshold: float) -> DataFrame:
     filled = vectors.where("exists(vector.values, value -> value != 0)")
     firsts = materialize(_first_copies(filled, 1))
     link_tile = partial(cosine.link_tile, threshold=threshold)
-    links = compare_among_themselves(firsts, link_tile, _key_fields(vectors, vectors))
+    links = compare_among_themselves(firsts, link_tile, _key_fields(vectors, vectors), condense=contract_links)
     originals = firsts.selectExpr("digest", "key AS neighbour")
     copies = join_lookup(filled.select("key", _digest().alias("digest")), originals, ["digest"])
     return links.union(copies.select("key", "neighbour").where("key != neighbour"))
