@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import blocks, split_words, utf8_bytes
@@ -152,15 +152,16 @@ class _Words:
         return rows, keys % N_FEATURES, np.sqrt(frequencies / self.counts[rows])
 
 
-def labeller_votes(text: Column) -> Column:
-    """The votes of the ``LABELLERS`` on a text, in their order."""
+def count_votes(documents: DataFrame) -> DataFrame:
+    """Every distinct array of ``votes`` of the ``LABELLERS``, in their order, and the ``count`` of its texts."""
 
-    @F.arrow_udf("array<bigint>")
-    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in blocks(batches):
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(LABELLERS), _Words(texts).votes().ravel())
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            votes, counts = np.unique(_Words(block["text"]).votes(), axis=0, return_counts=True)
+            yield pa.record_batch({"votes": votes.tolist(), "count": counts})
 
-    return vote(text)
+    by_block = documents.select("text").mapInArrow(vote, "votes array<bigint>, count long")
+    return by_block.groupBy("votes").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
@@ -220,9 +221,8 @@ def train_quality_scorer(documents: DataFrame, max_training_rows: int = 10_000,
     Texts without words take no part, and copies of a text are one training row. With nothing to learn from,
     the scorer accepts every text that has a word.
     """
-    texts = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "text")
     # However large the corpus, there are at most 3 ** len(LABELLERS) rows of votes.
-    patterns = sorted(texts.select(labeller_votes(F.col("text")).alias("votes")).groupBy("votes").count().collect())
+    patterns = sorted(count_votes(documents).collect())
     counts = np.array([row["count"] for row in patterns])
     label_model = LabelModel.fit(np.array([row.votes for row in patterns]).reshape(-1, len(LABELLERS)), counts)
     for name, on_prose, on_junk in zip(LABELLERS, label_model.accuracy_on_prose, label_model.accuracy_on_junk):
@@ -240,7 +240,8 @@ def train_quality_scorer(documents: DataFrame, max_training_rows: int = 10_000,
             })
 
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(max(int(counts.sum()), 1)))
-    drawn = materialize(texts.where(draw < max_training_rows).select("text", F.xxhash64("text").alias("order")))
+    drawn = materialize(documents.where(draw < max_training_rows).select("text", F.xxhash64("text").alias("order")))
+    drawn = drawn.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     within_bound = drawn.select("order").distinct().orderBy("order").limit(max_training_rows)
     n_rows, last = within_bound.agg(F.count("*"), F.max("order")).first()
     if not n_rows:
