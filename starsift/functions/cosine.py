@@ -75,10 +75,21 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, only_positive:
     return _as_table(queries, candidates, _chosen(queries, candidates, lambda strip: strip.highest(k, only_positive)))
 
 
-def pairs_in_tile(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    """The (key, neighbour, similarity) pairs that reach ``threshold``. Those with a lower neighbour may be missing."""
-    left, right = _in_key_order(left), _in_key_order(right)
-    return _as_table(left, right, _chosen(left, right, lambda strip: strip.at_least(threshold), skip_lower_keys=True))
+def prefix_terms(vectors: pa.Array, rarity: np.ndarray, threshold: float) -> pa.ListArray:
+    """Each vector's rarest terms: as many as leave less than ``threshold`` of its length to all the others."""
+    cells = sparse_rows(vectors).unit()
+    order = np.lexsort((rarity[cells.columns], cells.rows))
+    terms, values = cells.columns[order], cells.values[order]
+    squares_before = np.r_[0, np.cumsum(values**2)]
+    row_ends = np.searchsorted(cells.rows, cells.rows, side="right")
+    is_kept = (np.sqrt(squares_before[row_ends] - squares_before[:-1]) >= threshold - _SINGLE_ERROR) & (values != 0)
+    offsets = np.searchsorted(cells.rows[is_kept], np.arange(cells.n_rows + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(terms[is_kept], pa.int32()))
+
+
+def pairs_in_tile(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, threshold: float) -> pa.Table:
+    """The (key, neighbour, similarity) pairs that reach ``threshold`` and share no term that ``is_rarer``, once."""
+    return _as_table(left, right, _pairs_under_term(left, right, is_rarer, threshold))
 
 
 def neighbour_lists(block: pa.Table, k: int) -> pa.Table:
@@ -101,16 +112,40 @@ def best_distinct(lists: pa.ListArray, k: int) -> pa.ListArray:
     return _as_lists(len(lists), rows, keys.take(columns), scores)
 
 
-def link_tile(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    """At most one (key, neighbour) link per row, connecting all rows that reach ``threshold`` with a higher key."""
-    left, right = _in_key_order(left), _in_key_order(right)
+def link_tile(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, threshold: float) -> pa.Table:
+    """At most one (key, neighbour) link per row, connecting the same rows as the ``pairs_in_tile`` do."""
     keys, nodes = number_keys(pa.concat_tables([left, right])["key"])
     roots = np.arange(len(keys))
-    for rows, columns, _ in _chosen(left, right, lambda strip: strip.at_least(threshold), skip_lower_keys=True):
+    for rows, columns, _ in _pairs_under_term(left, right, is_rarer, threshold):
         roots = merge_components(roots, nodes[rows], nodes[len(left) + columns])
     return links_to_roots(keys, roots)
 
 
+def _pairs_under_term(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, threshold: float) -> Iterator[Pairs]:
+    """The pairs of two blocks, or within one that is given twice, that reach ``threshold`` without a rarer term.
+
+    A row's *reach* is the share of its length outside the rarer terms. Such a pair scores at most the product of
+    its two reaches, so with both blocks in order of reach, each row can skip the start of the other block.
+    """
+    sides = [sparse_rows(block["vector"]).unit() for block in (left, right)]
+    reaches = [np.sqrt(np.bincount(side.rows, side.values**2 * ~is_rarer[side.columns], side.n_rows)) for side in sides]
+    left_order, right_order = (np.argsort(reach, stable=True) for reach in reaches)
+    firsts = np.searchsorted(reaches[1][right_order], (threshold - _SINGLE_ERROR) / reaches[0][left_order])
+    if left is right:
+        firsts = np.maximum(firsts, np.arange(len(left)) + 1)
+    rarer = np.intersect1d(*(side.columns[is_rarer[side.columns]] for side in sides))
+    left_holds, right_holds = ((side.narrowed(rarer).dense(len(rarer)) != 0).astype(np.float32) for side in sides)
+
+    strips = _chosen(left.take(left_order), right.take(right_order), lambda strip: strip.at_least(threshold), firsts)
+    for rows, columns, scores in strips:
+        is_new = columns >= firsts[rows]
+        rows, columns = left_order[rows], right_order[columns]
+        lefts, rights = np.unique_inverse(rows), np.unique_inverse(columns)
+        n_shared = left_holds[lefts.values] @ right_holds[rights.values].T
+        is_new &= n_shared[lefts.inverse_indices, rights.inverse_indices] == 0
+        yield rows[is_new], columns[is_new], scores[is_new]
+
+
 def _first_of_each_row(pairs: Pairs, k: int) -> Pairs:
     """Of pairs in row and column order, each row's ``k`` best in order of rank."""
     rows, columns, scores = pairs
@@ -143,18 +178,18 @@ def _joined(strips: Iterator[Pairs]) -> Pairs:
 
 
 def _chosen(
-    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], skip_lower_keys: bool = False
+    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], firsts: np.ndarray | None = None
 ) -> Iterator[Pairs]:
-    """The chosen pairs of two blocks in key order, strip by strip, with row numbers in the blocks."""
+    """The chosen pairs of two blocks, strip by strip, with row numbers in the blocks.
+
+    ``firsts`` may give each query's first candidate of interest. Pairs with earlier ones can then be missing.
+    """
     targets = sparse_rows(candidates["vector"])
     dimensions, squares = np.unique(targets.columns), targets.squared_lengths()
     matrix = np.zeros((len(dimensions), len(candidates)), np.float32 if _are_counts(targets.values) else np.float64)
     matrix[np.searchsorted(dimensions, targets.columns), targets.rows] = targets.values
-    skipped = np.zeros(len(queries), np.int64)
-    if skip_lower_keys:
-        _, places = number_keys(pa.concat_tables([queries, candidates])["key"])
-        skipped = np.searchsorted(places[len(queries) :], places[: len(queries)])
-    for start, first in zip(range(0, len(queries), STRIP_ROWS), skipped[::STRIP_ROWS]):
+    for start in range(0, len(queries), STRIP_ROWS):
+        first = 0 if firsts is None else firsts[start : start + STRIP_ROWS].min()
         if first < len(candidates):
             sources = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
             dots = _exact_dots(sources.narrowed(dimensions), matrix[:, first:])

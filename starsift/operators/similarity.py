@@ -3,10 +3,10 @@
 The key is unique, sortable and may be a struct; the lower key wins a tie. The vector is a struct of
 ``indices`` and ``values``, as ``starsift.operators.search_vectors`` builds it.
 
-One query takes a single scan. Many queries are compared with the candidates in bounded tiles, each of which
-passes on only its winners. There is no join on terms, so a term in a third of all rows costs nothing extra.
-The arithmetic goes with queries times candidates; ``starsift.operators.neighbours`` is the approximate
-alternative, whose cost is almost linear.
+One query takes a single scan. A search for pairs above a threshold compares only rows that share one of their rarest
+terms, which loses none. A search for each row's best few has no such bound, because a tenth-best score is too low to
+rule much out. It compares queries with candidates in bounded tiles, so its arithmetic goes with their product;
+``starsift.operators.neighbours`` is the approximate alternative, whose cost is almost linear.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions import cosine
 from starsift.functions.columns import constant, highest_first
-from starsift.functions.graphs import contract_links
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
-from starsift.operators.tiles import compare_among_themselves, compare_with_candidates
+from starsift.operators.tiles import compare_with_candidates, compare_within_terms
 from starsift.runtime import materialize
 
 TOP_K = 10
@@ -35,12 +34,11 @@ def most_similar_to(vectors: DataFrame, query: Row, k: int = TOP_K) -> DataFrame
         weights[index] = value
     lookup = constant(weights, "array<double>")
     products = F.zip_with("vector.indices", "vector.values", lambda index, value: value * F.get(lookup, index))
-    squares = sum(value * value for value in weights)
-    similarity = f"""coalesce(try_divide(
-        aggregate(_products, 0D, (total, product) -> total + coalesce(product, 0D)),
-        sqrt({squares}D * aggregate(vector.values, 0D, (total, value) -> total + value * value))), 0D)"""
-    scored = vectors.withColumn("_products", products).withColumn("similarity", F.expr(similarity))
-    return top_rows(scored.drop("_products", "vector"), [highest_first("similarity"), "key"], k)
+    dot = F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, product: total + product)
+    squares = F.aggregate("vector.values", F.lit(0.0), lambda total, value: total + value * value)
+    lengths = F.sqrt(squares * sum(weight * weight for weight in weights))
+    scored = vectors.withColumn("similarity", F.coalesce(F.try_divide(dot, lengths), F.lit(0.0)))
+    return top_rows(scored.drop("vector"), [highest_first("similarity"), "key"], k)
 
 
 def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> DataFrame:
@@ -48,7 +46,7 @@ def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> Dat
 
     There are no rows if nothing matches.
     """
-    first = vectors.where(matches).selectExpr("min(key) AS key")
+    first = vectors.where(matches).agg(F.min("key").alias("key"))
     query_key = constant(first.first().asDict(recursive=True), first.schema.simpleString())["key"]
     query = only_value(vectors.where(F.col("key") == query_key).select("vector")) or Row(indices=[], values=[])
     return most_similar_to(vectors.where(F.col("key") != query_key), query, k).withColumn("query_key", query_key)
@@ -56,7 +54,7 @@ def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> Dat
 
 def nearest_neighbours(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every row, the ``k`` nearest other rows: (key, neighbour, similarity, rank). Zero scores count."""
-    return best_per_key(_shortlist(vectors, vectors, k + 1, False).where("key != neighbour"), k)
+    return best_per_key(_shortlist(vectors, vectors, k + 1, False).where(F.col("key") != F.col("neighbour")), k)
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -68,8 +66,9 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """Every pair whose similarity reaches a positive ``threshold``, once, with the lower key first."""
     _check_threshold(threshold)
     schema = f"{_key_fields(vectors, vectors)}, similarity double"
-    pairs = compare_among_themselves(vectors, partial(cosine.pairs_in_tile, threshold=threshold), schema)
-    return pairs.where(F.col("key") < F.col("neighbour"))
+    pairs = compare_within_terms(vectors, threshold, cosine.pairs_in_tile, schema)
+    lower, higher = F.least("key", "neighbour"), F.greatest("key", "neighbour")
+    return pairs.select(lower.alias("key"), higher.alias("neighbour"), "similarity")
 
 
 def similarity_links(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -79,13 +78,12 @@ def similarity_links(vectors: DataFrame, threshold: float) -> DataFrame:
     forest of its pairs.
     """
     _check_threshold(threshold)
-    filled = vectors.where("exists(vector.values, value -> value != 0)")
+    filled = vectors.where(F.exists("vector.values", lambda value: value != 0))
     firsts = materialize(_first_copies(filled, 1))
-    link_tile = partial(cosine.link_tile, threshold=threshold)
-    links = compare_among_themselves(firsts, link_tile, _key_fields(vectors, vectors), condense=contract_links)
-    originals = firsts.selectExpr("digest", "key AS neighbour")
+    links = compare_within_terms(firsts, threshold, cosine.link_tile, _key_fields(vectors, vectors))
+    originals = firsts.select("digest", F.col("key").alias("neighbour"))
     copies = join_lookup(filled.select("key", _digest().alias("digest")), originals, ["digest"])
-    return links.union(copies.select("key", "neighbour").where("key != neighbour"))
+    return links.union(copies.select("key", "neighbour").where(F.col("key") != F.col("neighbour")))
 
 
 def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
@@ -110,7 +108,7 @@ def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _digest() -> Column:
-    return F.expr("unhex(sha2(string(vector), 256))")
+    return F.unhex(F.sha2(F.col("vector").cast("string"), 256))
 
 
 def _key_fields(queries: DataFrame, candidates: DataFrame) -> str:

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,36 @@ def test_pairs_and_links_at_a_threshold(spark, block_rows, threshold):
     assert len(links) < len(pairs) / 3
 
 
+@pytest.mark.parametrize(("threshold", "is_dense"), [(0.05, False), (0.7, False), (0.5, True)])
+def test_rare_terms_lead_to_every_pair_with_any_signs(spark, monkeypatch, threshold, is_dense):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 25)
+    monkeypatch.setattr(cosine, "STRIP_ROWS", 4)
+    rng = np.random.default_rng(23)
+    matrix = (rng.random((200, 40)) < 2 / np.arange(2, 42)) * rng.choice([-2.5, 1, 1, 2, 9], (200, 40))
+    vectors = sparse_table(spark, matrix)
+    if is_dense:
+        arrays = small_table(spark, enumerate(matrix.tolist()), "key bigint, values array<double>")
+        vectors = arrays.select("key", dense_vector("values"))
+    scores = brute_force.cosine_matrix(matrix, matrix)
+    expected = [(a, b, scores[a, b]) for a, b in np.argwhere(np.triu(scores.round(9) >= threshold, 1)).tolist()]
+    assert_same_rows(similarity.similar_pairs(vectors, threshold).collect(), expected)
+
+
+def test_a_light_term_in_every_row_brings_no_rows_together(spark):
+    matrix = np.column_stack([np.ones(120), 3 * np.eye(60).repeat(2, axis=0)])
+
+    def count_rows(left, right, is_rarer, threshold):
+        return pa.table({"n_rows": [len(left)]})
+
+    met = tiles.compare_within_terms(sparse_table(spark, matrix), 0.7, count_rows, "n_rows bigint")
+    assert [row.n_rows for row in met.collect()] == [2] * 60
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_rows_without_terms_have_no_pairs(spark, n_rows):
+    assert similarity.similar_pairs(sparse_table(spark, np.zeros((n_rows, 4))), 0.5).isEmpty()
+
+
 def test_each_pair_is_found_once_even_if_some_blocks_are_empty(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 1)
     found = similarity.similar_pairs(sparse_table(spark, np.ones((5, 2))), 0.5)
