@@ -13,7 +13,7 @@ RANKING_SCALE = 1e9
 
 
 def quoted(name: str) -> str:
-    """A column name as it must be written in SQL text."""
+    """A column name that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -24,17 +24,18 @@ def constant(value: Any, data_type: str) -> Column:
 
 def highest_first(score: str) -> Column:
     """The sort order for a column of scores."""
-    return F.expr(f"rint({quoted(score)} * {RANKING_SCALE}D)").desc()
+    return F.rint(F.col(quoted(score)) * RANKING_SCALE).desc()
 
 
 def seeded_digest(key: str, seed: int) -> Column:
     """A repeatable random sort key for a row: it depends on nothing but the seed and the row's key."""
-    return F.expr(f"md5(concat('{seed:d}:', CAST({quoted(key)} AS string)))")
+    return F.md5(F.concat(F.lit(f"{seed:d}:"), F.col(quoted(key)).cast("string")))
 
 
 def sum_of_arrays(column: str, width: int) -> Column:
     """The element-wise sum of a group's arrays. It is combined map-side, like any other sum."""
-    return F.expr(f"array({', '.join(f'sum({quoted(column)}[{place}])' for place in range(width))})")
+    values = F.col(quoted(column))
+    return F.array(*(F.sum(values[place]) for place in range(width)))
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -42,4 +43,4 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter on it. It does not look through a generator.
     """
-    return frame.withColumn(name, value).withColumn(name, F.expr(f"explode(array({quoted(name)}))"))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(quoted(name))))

@@ -1,6 +1,6 @@
 """The rules that turn lexicon words into sentiment scores, after Hutto and Gilbert's VADER (ICWSM 2014).
 
-They are Spark SQL over the arrays of one row, so scoring needs neither a window nor a shuffle.
+They are expressions over the arrays of one row, so scoring needs neither a window nor a shuffle.
 ``starsift.operators.sentiment`` provides the columns that each rule reads.
 """
 
@@ -38,83 +38,88 @@ def valences() -> Column:
     lexicon word: its position in ``_hits``, and in ``_phrases`` the entry for it and the word before it. Per
     text: ``_mixed_case``, and the position ``_but`` of the first "but" (-1 without one).
     """
-
-    def shout(position: str) -> str:
-        return f"IF(_mixed_case AND _tokens[{position}] RLIKE r'{IN_CAPITALS}', {SHOUT_GAIN}D, 0D)"
-
-    def strengthened(valence: str, gain: str) -> str:
-        return f"{valence} + IF({valence} < 0, -1D, 1D) * {gain}"
-
-    def by_distance(factors: tuple[float, ...]) -> str:
-        return f"element_at(array({', '.join(f'{factor}D' for factor in factors)}), back)"
-
-    boost = f"(_entries[i - back].valence + {shout('i - back')}) * {by_distance(BOOSTER_FACTORS)}"
-    modified = f"""
-        aggregate(array(1, 2, 3), {strengthened('_entries[i].valence', shout('i'))}, (v, back) ->
-            CASE get(_entries, i - back).kind
-                WHEN 'booster' THEN {strengthened('v', boost)}
-                WHEN 'negator' THEN v * IF(_words[i - back] = 'never' AND _words[i - back + 1] IN ('so', 'this'),
-                                           {by_distance(NEVER_SO_FACTORS)}, {NEGATION_FACTOR}D)
-                ELSE v
-            END)"""
-    return F.expr(f"""
-        zip_with(_hits, _phrases, (i, phrase) ->
-            IF(_words[i] = 'kind' AND get(_words, i + 1) = 'of', 0D,
-               IF(phrase.kind = 'idiom', phrase.valence, {modified})
-               * IF(get(_words, i - 1) = 'least' AND coalesce(get(_words, i - 2), '') NOT IN ('at', 'very'),
-                    {NEGATION_FACTOR}D, 1D)
-               * CASE WHEN i < _but THEN {BEFORE_BUT_FACTOR}D
-                      WHEN i > _but AND _but >= 0 THEN {AFTER_BUT_FACTOR}D
-                      ELSE 1D END))""")
+    tokens, words, entries, but = map(F.col, ("_tokens", "_words", "_entries", "_but"))
+
+    def shout(position: Column) -> Column:
+        return F.when(F.col("_mixed_case") & tokens[position].rlike(IN_CAPITALS), SHOUT_GAIN).otherwise(0.0)
+
+    def strengthened(valence: Column, gain: Column) -> Column:
+        return valence + F.when(valence < 0, -1.0).otherwise(1.0) * gain
+
+    def in_context(hit: Column, phrase: Column) -> Column:
+        def modify(valence: Column, distance: Column) -> Column:
+            position = hit - distance
+            modifier = F.get(entries, position)
+            boost = (modifier["valence"] + shout(position)) * F.element_at(F.lit(list(BOOSTER_FACTORS)), distance)
+            is_never_so = (words[position] == "never") & words[position + 1].isin("so", "this")
+            negation = F.when(is_never_so, F.element_at(F.lit(list(NEVER_SO_FACTORS)), distance))
+            return (
+                F.when(modifier["kind"] == "booster", strengthened(valence, boost))
+                .when(modifier["kind"] == "negator", valence * negation.otherwise(NEGATION_FACTOR))
+                .otherwise(valence)
+            )
+
+        modified = F.aggregate(F.lit([1, 2, 3]), strengthened(entries[hit]["valence"], shout(hit)), modify)
+        valence = F.when(phrase["kind"] == "idiom", phrase["valence"]).otherwise(modified)
+        two_back = F.coalesce(F.get(words, hit - 2), F.lit(""))
+        follows_least = (F.get(words, hit - 1) == "least") & ~two_back.isin("at", "very")
+        least_factor = F.when(follows_least, NEGATION_FACTOR).otherwise(1.0)
+        but_factor = F.when(hit < but, BEFORE_BUT_FACTOR).when(but.between(0, hit - 1), AFTER_BUT_FACTOR).otherwise(1.0)
+        is_kind_of = (words[hit] == "kind") & (F.get(words, hit + 1) == "of")
+        return F.when(is_kind_of, 0.0).otherwise(valence * least_factor * but_factor)
+
+    return F.zip_with("_hits", "_phrases", in_context)
 
 
 def emphasis(text: str) -> Column:
     """The intensity that a text's exclamation and question marks add."""
-
-    def occurrences(mark: str) -> str:
-        return f"(octet_length({quoted(text)}) - octet_length(replace({quoted(text)}, '{mark}', '')))"
-
-    return F.expr(f"""
-        {EXCLAMATION_GAIN}D * least({occurrences('!')}, {MAX_EXCLAMATIONS})
-        + CASE WHEN {occurrences('?')} > 3 THEN {MANY_QUESTIONS_GAIN}D
-               WHEN {occurrences('?')} > 1 THEN {QUESTION_GAIN}D * {occurrences('?')}
-               ELSE 0D END""")
+    n_exclamations, n_questions = (
+        F.octet_length(quoted(text)) - F.octet_length(F.replace(quoted(text), F.lit(mark))) for mark in "!?"
+    )
+    questioning = F.when(n_questions > 3, MANY_QUESTIONS_GAIN).when(n_questions > 1, QUESTION_GAIN * n_questions)
+    return EXCLAMATION_GAIN * F.least(n_exclamations, F.lit(MAX_EXCLAMATIONS)) + questioning.otherwise(0.0)
 
 
 def masses() -> dict[str, Column]:
     """A text's summed valence and its positive, negative and neutral mass. Reads ``_valences`` and ``_tokens``."""
+    zero = F.lit(0.0)
     return {
-        "_sum": F.expr("aggregate(_valences, 0D, (total, v) -> total + v)"),
-        "_pos": F.expr("aggregate(_valences, 0D, (total, v) -> total + IF(v > 0, v + 1, 0D))"),
-        "_neg": F.expr("aggregate(_valences, 0D, (total, v) -> total + IF(v < 0, 1 - v, 0D))"),
-        "_neu": F.expr("array_size(_tokens) - array_size(filter(_valences, v -> v != 0))"),
+        "_sum": F.aggregate("_valences", zero, lambda total, value: total + value),
+        "_pos": F.aggregate("_valences", zero, lambda total, value: total + F.when(value > 0, value + 1).otherwise(0)),
+        "_neg": F.aggregate("_valences", zero, lambda total, value: total + F.when(value < 0, 1 - value).otherwise(0)),
+        "_neu": F.array_size("_tokens") - F.array_size(F.filter("_valences", lambda value: value != 0)),
     }
 
 
 def scores() -> Column:
     """The four scores as one struct, null for a null text. Reads the ``masses`` and ``_emphasis``."""
-    pos = f"(_pos + IF(_pos - _neg > {_NOISE}, _emphasis, 0D))"
-    neg = f"(_neg + IF(_neg - _pos > {_NOISE}, _emphasis, 0D))"
-    total = f"greatest({pos} + {neg} + _neu, 1D)"
-    intensity = f"IF(abs(_sum) > {_NOISE}, _sum + sign(_sum) * _emphasis, 0D)"
-    return F.expr(f"""
-        IF(_sum IS NULL, NULL, named_struct(
-            'neg', round({neg} / {total}, 3),
-            'neu', round(_neu / {total}, 3),
-            'pos', round({pos} / {total}, 3),
-            'compound', round({intensity} / sqrt({intensity} * {intensity} + {COMPOUND_DAMPING}), 4)))""")
+    summed, pos_mass, neg_mass, neu, stress = map(F.col, ("_sum", "_pos", "_neg", "_neu", "_emphasis"))
+    pos = pos_mass + F.when(pos_mass - neg_mass > _NOISE, stress).otherwise(0.0)
+    neg = neg_mass + F.when(neg_mass - pos_mass > _NOISE, stress).otherwise(0.0)
+    total = F.greatest(pos + neg + neu, F.lit(1.0))
+    intensity = F.when(F.abs(summed) > _NOISE, summed + F.signum(summed) * stress).otherwise(0.0)
+    return F.when(
+        summed.isNotNull(),
+        F.struct(
+            F.round(neg / total, 3).alias("neg"),
+            F.round(neu / total, 3).alias("neu"),
+            F.round(pos / total, 3).alias("pos"),
+            F.round(intensity / F.sqrt(intensity * intensity + COMPOUND_DAMPING), 4).alias("compound"),
+        ),
+    )
 
 
 def sentiment_class(compound: str = "compound") -> Column:
     """'positive', 'negative' or 'neutral' by the compound score; null without one."""
-    score = quoted(compound)
-    return F.expr(f"""CASE WHEN {score} >= {NEUTRAL_BAND}D THEN 'positive'
-                           WHEN {score} <= -{NEUTRAL_BAND}D THEN 'negative'
-                           WHEN {score} IS NOT NULL THEN 'neutral' END""")
+    score = F.col(quoted(compound))
+    return (
+        F.when(score >= NEUTRAL_BAND, "positive")
+        .when(score <= -NEUTRAL_BAND, "negative")
+        .when(score.isNotNull(), "neutral")
+    )
 
 
 def star_class(star: str = "review_star") -> Column:
     """The same three classes by the stars, of which three are neutral; null without stars."""
-    stars = quoted(star)
-    return F.expr(f"CASE WHEN {stars} < 3 THEN 'negative' WHEN {stars} = 3 THEN 'neutral' "
-                  f"WHEN {stars} > 3 THEN 'positive' END")
+    stars = F.col(quoted(star))
+    return F.when(stars < 3, "negative").when(stars == 3, "neutral").when(stars > 3, "positive")

@@ -25,12 +25,12 @@ _MAX_ALTERNATIVES = 100
 
 def normalized_words(text: str) -> Column:
     """The words of a text without digits, case or punctuation. 'well-made.Great 5/5' is one word."""
-    column = quoted(text)
+    column = F.col(quoted(text))
     # Digits go before lower-casing, but only a sigma can tell: its form depends on whether it ends the word.
-    lowered = rf"lower(IF(contains({column}, 'Σ'), regexp_replace({column}, r'\p{{Nd}}', ''), {column}))"
-    stripped = rf"regexp_replace({lowered}, r'[^[a-z ][\p{{L}}\p{{Nl}}\p{{No}}_{WHITE_SPACE}]]', '')"
-    spaced = f"regexp_replace({stripped}, r'[[^ -~]&&[{WHITE_SPACE}]]', ' ')"
-    return F.expr(f"array_remove(split({spaced}, ' '), '')")
+    lowered = F.lower(F.when(column.contains("Σ"), F.regexp_replace(column, r"\p{Nd}", "")).otherwise(column))
+    stripped = F.regexp_replace(lowered, rf"[^[a-z ][\p{{L}}\p{{Nl}}\p{{No}}_{WHITE_SPACE}]]", "")
+    spaced = F.regexp_replace(stripped, f"[[^ -~]&&[{WHITE_SPACE}]]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def normalize(text: str) -> Column:
@@ -52,13 +52,13 @@ def isolate_words(text: str, wanted: Iterable[str] | None = None) -> Column:
 
 def space_separated(text: str) -> Column:
     """The words of a text that is already clean."""
-    return F.expr(f"array_remove(split({quoted(text)}, ' '), '')")
+    return F.array_remove(F.split(quoted(text), " "), "")
 
 
 def terms(text: str) -> Column:
     """What vocabularies count: the lower-cased runs of two or more word characters."""
-    spaced = f"regexp_replace(lower({quoted(text)}), r'[^[a-z ][{WORD_CHARACTERS}]]', ' ')"
-    return F.expr(f"filter(split({spaced}, ' '), run -> length(run) > 1)")
+    spaced = F.regexp_replace(F.lower(quoted(text)), f"[^[a-z ][{WORD_CHARACTERS}]]", " ")
+    return F.filter(F.split(spaced, " "), lambda run: F.length(run) > 1)
 
 
 def sentiment_tokens(text: str) -> Column:
@@ -70,4 +70,4 @@ def sentiment_tokens(text: str) -> Column:
     visible, inner = f"[^{WHITE_SPACE}]", rf"[^\p{{Punct}}{WHITE_SPACE}]"
     plain, core = r"\p{Alpha}\p{Alpha}+(?=[.,]? )", f"{inner}{visible}*{inner}"
     pattern = rf"(?:\p{{Punct}}++(?={core}))?+({plain}|{core}|{visible}{visible}++)(?: |{visible}*+)"
-    return F.expr(f"regexp_extract_all({quoted(text)}, r'{pattern}', 1)")
+    return F.regexp_extract_all(quoted(text), F.lit(pattern), 1)

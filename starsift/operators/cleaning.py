@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import with_costly_column
@@ -35,36 +35,43 @@ class TextCleaner:
     ):
         self.language = language
         self.language_column = language_column
-        words = stop_words.selectExpr("list_name AS lang", "word", "true AS is_stop", "CAST(NULL AS string) AS lemma")
+        words = stop_words.select(F.col("list_name").alias("lang"), "word")
+        words = words.withColumns({"is_stop": F.lit(True), "lemma": F.lit(None).cast("string")})
         if lemmas is not None:
-            words = words.union(lemmas.selectExpr("lang", "form", "NULL", "lemma"))
+            words = words.union(lemmas.select("lang", "form", F.lit(None), "lemma"))
         if language_column is None:
             words = words.where(F.col("lang") == language)
         else:
             words = words.withColumn("word", F.concat_ws(_LANGUAGE_SEPARATOR, "lang", "word"))
         forms = contractions.where(F.rlike("form", F.lit(rf"\A{WORD}\z")))
         self._contractions, self._words = concurrently(contractions.sparkSession, [
-            lambda: WordTable(forms.selectExpr("form AS word", "expansion")),
+            lambda: WordTable(forms.select(F.col("form").alias("word"), "expansion")),
             lambda: WordTable(words.drop("lang")),
         ])
 
     def expand_contractions(self, frame: DataFrame, text: str, output: str = "expanded_text") -> DataFrame:
         """Add the text with whole-word contractions written out, and their number ``n_expanded``."""
         pieces = drop_nulls(frame, text).withColumn("_pieces", isolate_words(text, self._contractions.inlined_words))
-        form = f"lower(replace(piece, '{TYPOGRAPHIC_APOSTROPHE}', chr(39)))"
-        forms = F.expr(f"transform(_pieces, piece -> IF(contains(piece, ' '), NULL, {form}))")
-        replaced = "zip_with(_pieces, _forms, (piece, form) -> coalesce(form.expansion, piece))"
-        expanded = self._contractions.look_up(pieces, forms, "_forms").withColumns({
-            output: F.concat_ws("", F.expr(replaced)),
-            "n_expanded": F.expr("array_size(array_compact(_forms))"),
+
+        def as_form(piece: Column) -> Column:
+            return F.when(~piece.contains(" "), F.lower(F.replace(piece, F.lit(TYPOGRAPHIC_APOSTROPHE), F.lit("'"))))
+
+        replaced = F.zip_with("_pieces", "_forms", lambda piece, form: F.coalesce(form["expansion"], piece))
+        expanded = self._contractions.look_up(pieces, F.transform("_pieces", as_form), "_forms").withColumns({
+            output: F.concat_ws("", replaced),
+            "n_expanded": F.array_size(F.array_compact("_forms")),
         })
         return expanded.drop("_pieces", "_forms")
 
     def tokenize(self, frame: DataFrame, text: str) -> DataFrame:
         """One row per token, adding ``token_pos``, ``token``, ``is_stop`` and ``lemma`` in place of the text."""
-        tokens = """zip_with(_tokens, _entries, (token, entry) -> named_struct(
-                        'token', token, 'is_stop', entry.is_stop IS TRUE, 'lemma', coalesce(entry.lemma, token)))"""
-        exploded = self._with_tokens(frame, text).selectExpr("*", f"posexplode({tokens}) AS (token_pos, _token)")
+
+        def describe(token: Column, entry: Column) -> Column:
+            is_stop, lemma = entry["is_stop"].eqNullSafe(True), F.coalesce(entry["lemma"], token)
+            return F.struct(token.alias("token"), is_stop.alias("is_stop"), lemma.alias("lemma"))
+
+        tokens = F.zip_with("_tokens", "_entries", describe)
+        exploded = self._with_tokens(frame, text).select("*", F.posexplode(tokens).alias("token_pos", "_token"))
         return exploded.drop(text).select("*", "_token.*").drop("_tokens", "_entries", "_token")
 
     def clean(
@@ -79,9 +86,12 @@ class TextCleaner:
 
         It is the word as written that is tested against the stop list, so a lemma may be a stop word.
         """
-        word = "coalesce(entry.lemma, token)" if lemmatize else "token"
-        kept = f"IF(entry.is_stop, NULL, {word})" if drop_stop_words else word
-        cleaned = F.expr(f"concat_ws(' ', zip_with(_tokens, _entries, (token, entry) -> {kept}))")
+
+        def kept_word(token: Column, entry: Column) -> Column:
+            word = F.coalesce(entry["lemma"], token) if lemmatize else token
+            return F.when(entry["is_stop"], None).otherwise(word) if drop_stop_words else word
+
+        cleaned = F.concat_ws(" ", F.zip_with("_tokens", "_entries", kept_word))
         return with_costly_column(self._with_tokens(frame, text), output, cleaned).drop("_tokens", "_entries")
 
     def look_up(self, frame: DataFrame, tokens: str, output: str) -> DataFrame:

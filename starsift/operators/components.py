@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_task_links: int
     else:
         links = materialize(links.groupBy().applyInArrow(contract_links, links.schema))
     rooted = links.withColumnRenamed("neighbour", "root")
-    sizes = rooted.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
+    sizes = rooted.groupBy("root").agg((F.count("*") + 1).alias("size"))
     members = nodes.join(rooted, "key", "left").withColumn("root", F.coalesce("root", "key"))
     return join_lookup(members, sizes, ["root"], "left").fillna({"size": 1})
 
@@ -35,8 +35,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_task_links: int
 def _downward(links: DataFrame) -> DataFrame:
     """Every link once, pointing from the higher key to the lower."""
     key_type = links.schema["key"].dataType.simpleString()
-    higher, lower = (f"CAST({end}(key, neighbour) AS {key_type})" for end in ("greatest", "least"))
-    return links.where("key != neighbour").selectExpr(f"{higher} AS key", f"{lower} AS neighbour").distinct()
+    higher, lower = F.greatest("key", "neighbour").cast(key_type), F.least("key", "neighbour").cast(key_type)
+    proper = links.where(F.col("key") != F.col("neighbour"))
+    return proper.select(higher.alias("key"), lower.alias("neighbour")).distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -47,16 +48,18 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("key", "neighbour")
     moved = join_lookup(links, onward, ["neighbour"], "left")
-    return _downward(moved.selectExpr("key", "coalesce(lowest, neighbour) AS neighbour"))
+    return _downward(moved.select("key", F.coalesce("lowest", "neighbour").alias("neighbour")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every key, and its other lower neighbours, to its lowest neighbour."""
     joined = join_lookup(links, _lowest_neighbours(links), ["key"])
-    return _downward(joined.selectExpr("IF(neighbour = lowest, key, neighbour) AS key", "lowest AS neighbour"))
+    attached = F.when(F.col("neighbour") == F.col("lowest"), F.col("key")).otherwise(F.col("neighbour"))
+    return _downward(joined.select(attached.alias("key"), F.col("lowest").alias("neighbour")))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """True if every key that points somewhere has no other link."""
-    ends = links.selectExpr("stack(2, key, true, neighbour, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+    ends = links.select(F.stack(F.lit(2), "key", F.lit(True), "neighbour", F.lit(False)).alias("node", "points"))
+    nodes = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("n_links"))
+    return nodes.where(F.col("points") & (F.col("n_links") > 1)).isEmpty()

@@ -41,10 +41,9 @@ class WordVectors:
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.table = table.select("token", "embedding")
-        self.width, n_bytes = table.selectExpr(
-            "coalesce(max(array_size(embedding)), 0)",
-            "coalesce(sum(octet_length(token) + 8L * array_size(embedding)), 0)",
-        ).first()
+        width = F.array_size("embedding")
+        sizes = table.agg(F.max(width).alias("width"), F.sum(F.octet_length("token") + 8 * width).alias("n_bytes"))
+        self.width, n_bytes = sizes.fillna(0).first()
         self.fits_broadcast = n_bytes <= max_broadcast_bytes
 
     def mean_pool(self, frame: DataFrame, text: str, max_length: int | None = MAX_LENGTH) -> DataFrame:
@@ -85,7 +84,7 @@ class WordVectors:
         texts = materialize(listed.withColumn("_text", F.monotonically_increasing_id()))
         known = join_lookup(texts.select("_text", F.explode("_words").alias("token")), self.table, ["token"])
         pooled = group_mean_vectors(known, ["_text"], "embedding", self.width)
-        counted = pooled.selectExpr("_text", "embedding", "int(n_vectors) AS n_known")
+        counted = pooled.select("_text", "embedding", F.col("n_vectors").cast("int").alias("n_known"))
         return texts.join(counted, "_text", "left").fillna({"n_known": 0})
 
 
@@ -112,9 +111,9 @@ def embed_with_encoder(
 
 def group_mean_vectors(frame: DataFrame, groups: Sequence[str], vector: str, width: int) -> DataFrame:
     """The element-wise mean of each group's non-null vectors, and their number ``n_vectors``."""
-    totals = [sum_of_arrays(vector, width).alias(vector), F.expr("count(*) AS n_vectors")]
+    totals = [sum_of_arrays(vector, width).alias(vector), F.count("*").alias("n_vectors")]
     sums = drop_nulls(frame, vector).groupBy(*groups).agg(*totals)
-    return sums.withColumn(vector, F.expr(f"transform({quoted(vector)}, total -> total / n_vectors)"))
+    return sums.withColumn(vector, F.transform(quoted(vector), lambda total: total / F.col("n_vectors")))
 
 
 def _pooled_encodings(encoder: Encoder, sequences: list[Sequence[int]], lengths: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType, TimestampType
 
@@ -23,8 +23,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        size = f"coalesce(sum({_row_bytes(self.table.schema)}), 0)"
-        self.n_rows, self.n_bytes = self.table.selectExpr("count(*)", size).first()
+        size = F.coalesce(F.sum(_row_bytes(self.table.schema)), F.lit(0))
+        self.n_rows, self.n_bytes = self.table.agg(F.count("*"), size).first()
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", view: DataFrame | None = None
@@ -46,29 +46,29 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table).join(rows, keys, how)
 
 
-def _row_bytes(fields: StructType, prefix: str = "") -> str:
-    """SQL for about the size of a row in memory."""
-    sizes = [f"{16 * len(fields)}L"]
+def _row_bytes(fields: StructType, prefix: str = "") -> Column:
+    """About the size of a row in memory."""
+    size = F.lit(16 * len(fields)).cast("long")
     for field in fields:
         name = prefix + quoted(field.name)
         if isinstance(field.dataType, StructType):
-            sizes.append(_row_bytes(field.dataType, f"{name}."))
+            size += _row_bytes(field.dataType, f"{name}.")
         elif not isinstance(field.dataType, (NumericType, BooleanType, TimestampType)):
-            sizes.append(f"coalesce(octet_length(string({name})), 0)")
-    return " + ".join(sizes)
+            size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    return size
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
     # As a struct, a null key equals itself, so a mass of null keys is spread out like any other hot key.
-    key = F.struct(*keys)
-    needed = rows.groupBy(key.alias("_key")).agg(F.expr(f"CAST(ceil(count(*) / {rows_per_salt}) AS int) AS _salts"))
-    hot = F.broadcast(materialize(needed.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+    key, n_salts = F.struct(*keys), F.col("_salts")
+    needed = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+    hot = F.broadcast(materialize(needed.where(n_salts > 1).orderBy(n_salts.desc()).limit(MAX_SALTED_KEYS)))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.withColumn("_key", key).join(hot, "_key", "left").fillna({"_salts": 1})
-        return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
     # The partition number separates even identical rows, and is the same when a lost task runs again.
-    left = salted(rows, "spark_partition_id() % _salts")
-    right = salted(table, "explode(sequence(0, _salts - 1))")
+    left = salted(rows, F.spark_partition_id() % n_salts)
+    right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

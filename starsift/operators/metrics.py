@@ -13,23 +13,18 @@ from starsift.runtime import materialize, small_table
 
 OVERALL_LABEL = "weighted avg"
 
-# Each metric as an aggregate over the rows of ``class_scores``.
-METRICS = {
-    "accuracy": "sum(n_correct) / sum(support)",
-    "weighted_f1": "sum(f1 * support) / sum(support)",
-    "weighted_precision": "sum(precision * support) / sum(support)",
-    "weighted_recall": "sum(recall * support) / sum(support)",
-    "macro_f1": "avg(f1)",
-    "macro_precision": "avg(precision)",
-    "macro_recall": "avg(recall)",
-    "balanced_accuracy": "avg(IF(support > 0, recall, NULL))",
-}
+METRICS = (
+    "accuracy", "weighted_f1", "weighted_precision", "weighted_recall", "macro_f1", "macro_precision", "macro_recall",
+    "balanced_accuracy",
+)
+_MEASURES = ("precision", "recall", "f1")
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """The number of rows for every pair of the classes that occur, including the pairs that do not."""
-    counts = materialize(predictions.groupBy("actual", "predicted").agg(F.expr("count(*) AS n")))
-    classes = [row[0] for row in collect_classes(counts.selectExpr("explode(array(actual, predicted))").distinct())]
+    counts = materialize(predictions.groupBy("actual", "predicted").agg(F.count("*").alias("n")))
+    labels = counts.select(F.explode(F.array("actual", "predicted"))).distinct()
+    classes = [row[0] for row in collect_classes(labels)]
     label_type = counts.schema["actual"].dataType.simpleString()
     cells = small_table(counts.sparkSession, product(classes, classes), f"actual {label_type}, predicted {label_type}")
     return cells.join(counts, ["actual", "predicted"], "left").fillna({"n": 0})
@@ -37,39 +32,53 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 def class_scores(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group and ``label``: precision, recall, f1 and support."""
-    tallies = """inline(array(
-        named_struct('label', actual, 'support', 1, 'n_predicted', 0, 'n_correct', int(actual = predicted)),
-        named_struct('label', predicted, 'support', 0, 'n_predicted', 1, 'n_correct', 0)))"""
-    totals = (
-        predictions.select(*groups, F.expr(tallies))
-        .groupBy(*groups, "label")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("support", "n_predicted", "n_correct")))
+    tallies = predictions.select(
+        *groups,
+        (F.col("actual") == F.col("predicted")).alias("is_correct"),
+        F.posexplode(F.array("actual", "predicted")).alias("side", "label"),
     )
-    return totals.selectExpr(
-        "*",
-        "n_correct / greatest(n_predicted, 1) AS precision",
-        "n_correct / greatest(support, 1) AS recall",
-        "2 * n_correct / (support + n_predicted) AS f1",
+    is_actual = F.col("side") == 0
+    totals = tallies.groupBy(*groups, "label").agg(
+        F.count_if(is_actual).alias("support"),
+        F.count_if(~is_actual).alias("n_predicted"),
+        F.count_if(is_actual & F.col("is_correct")).alias("n_correct"),
     )
+    return totals.withColumns({
+        "precision": F.col("n_correct") / F.greatest("n_predicted", F.lit(1)),
+        "recall": F.col("n_correct") / F.greatest("support", F.lit(1)),
+        "f1": 2 * F.col("n_correct") / (F.col("support") + F.col("n_predicted")),
+    })
 
 
 def classification_report(predictions: DataFrame) -> DataFrame:
     """The ``class_scores``, and one more row with their means weighted by support."""
-    shares = f"stack(2, false, string(label), 1L, true, '{OVERALL_LABEL}', support) AS (overall, label, weight)"
-    measures = ("precision", "recall", "f1")
-    report = class_scores(predictions).selectExpr(*measures, "support", shares).groupBy("overall", "label").agg(
-        *(F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in measures),
-        F.expr("sum(support) AS support"),
+    overall = F.col("overall")
+    label = F.when(overall, OVERALL_LABEL).otherwise(F.col("label").cast("string"))
+    weight = F.when(overall, F.col("support")).otherwise(1)
+    means = ((F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in _MEASURES)
+    return (
+        class_scores(predictions)
+        .withColumn("overall", F.explode(F.lit([False, True])))
+        .groupBy("overall", label.alias("label"))
+        .agg(*means, F.sum("support").alias("support"))
+        .drop("overall")
     )
-    return report.drop("overall")
 
 
 def evaluate(predictions: DataFrame, metrics: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Per group, its number of rows ``n`` and a column for each of the named ``METRICS``."""
     for name in metrics:
         check_metric(name)
-    measured = (F.expr(f"{METRICS[name]} AS {name}") for name in metrics)
-    return class_scores(predictions, groups).groupBy(*groups).agg(F.expr("coalesce(sum(support), 0) AS n"), *measured)
+    support = F.col("support")
+    formulas = {
+        "accuracy": F.sum("n_correct") / F.sum(support),
+        "balanced_accuracy": F.avg(F.when(support > 0, F.col("recall"))),
+        **{f"weighted_{name}": F.sum(F.col(name) * support) / F.sum(support) for name in _MEASURES},
+        **{f"macro_{name}": F.avg(name) for name in _MEASURES},
+    }
+    return class_scores(predictions, groups).groupBy(*groups).agg(
+        F.coalesce(F.sum(support), F.lit(0)).alias("n"), *(formulas[name].alias(name) for name in metrics)
+    )
 
 
 def check_metric(name: str) -> None:

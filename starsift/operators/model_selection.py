@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.functions.columns import RANKING_SCALE, quoted
@@ -117,8 +118,8 @@ def _judge(
     classifiers: Sequence[Classifier], models: Sequence[ClassifierModel], folds: Folds, label: str, metric: str
 ) -> list[Validation]:
     """Score each model on the fold it has not seen. ``models`` holds each classifier's folds in turn."""
-    n_folds, rows = folds.n_folds, folds.rows.selectExpr("fold", "features", f"{quoted(label)} AS actual")
-    predictions = predict_with_each(models, rows, "model").where(f"fold = model % {n_folds}")
+    n_folds, rows = folds.n_folds, folds.rows.select("fold", "features", F.col(quoted(label)).alias("actual"))
+    predictions = predict_with_each(models, rows, "model").where(F.col("fold") == F.col("model") % n_folds)
     found = dict(evaluate(predictions, [metric], ["model"]).select("model", metric).collect())
     scores = [found.get(place, 0.0) for place in range(len(models))]
     return [

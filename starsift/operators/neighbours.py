@@ -38,7 +38,7 @@ def approximate_neighbours(
     More orders or larger blocks find nearer rows. By default the orders grow with the logarithm of the row
     count; ``neighbour_quality`` measures what they achieve. ``vectors`` is read several times.
     """
-    filled = vectors.select("key", "vector").where("array_size(vector.values) > 0")
+    filled = vectors.select("key", "vector").where(F.array_size("vector.values") > 0)
     n_rows = max(1, filled.count())
     n_blocks = math.ceil(n_rows / block_rows)
     n_orders = n_orders or 1 + math.ceil(math.log(n_blocks, 6))
@@ -48,10 +48,11 @@ def approximate_neighbours(
         return to_lists(np.column_stack([_signatures(batch, [seed, order]) for order in range(n_orders)]))
 
     signed = materialize(filled.withColumn("signatures", sign("vector")))
-    copies = signed.selectExpr("key", "vector", "posexplode(signatures) AS (order, signature)")
+    copies = signed.select("key", "vector", F.posexplode("signatures").alias("order", "signature"))
     placed = with_position(copies, ["order", "signature", "key"], "place")
-    tile = f"bigint(order) * {n_blocks} + (place % {n_rows}) * {n_blocks}BD DIV {n_rows} AS tile"
-    blocks = group_by_tile(placed.selectExpr("key", "vector", tile), n_orders * n_blocks, tiles_per_task=16)
+    block = F.floor(F.col("place") % n_rows * float(n_blocks) / n_rows)
+    tile = (F.col("order").cast("long") * n_blocks + block).alias("tile")
+    blocks = group_by_tile(placed.select("key", "vector", tile), n_orders * n_blocks, tiles_per_task=16)
     key_type = filled.schema["key"].dataType.simpleString()
     list_type = f"array<struct<neighbour: {key_type}, similarity: double>>"
 
@@ -61,8 +62,9 @@ def approximate_neighbours(
 
     lists = blocks.applyInArrow(lambda block: cosine.neighbour_lists(block, k), f"key {key_type}, found {list_type}")
     # A key has one list of k entries for each order, and no more.
-    merged = spread_by(lists, "key").groupBy("key").agg(F.expr("flatten(collect_list(found)) AS found"))
-    return merged.select("key", F.posexplode(best_distinct("found"))).selectExpr("key", "col.*", "pos + 1 AS rank")
+    merged = spread_by(lists, "key").groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
+    ranked = merged.select("key", F.posexplode(best_distinct("found")))
+    return ranked.select("key", "col.*", (F.col("pos") + 1).alias("rank"))
 
 
 def neighbour_quality(
@@ -73,14 +75,16 @@ def neighbour_quality(
     One row: the number of probes that have neighbours, and the mean and the lowest ratio of the summed
     similarity that was found to the best possible.
     """
-    filled = vectors.select("key", "vector").where("array_size(vector.values) > 0")
+    filled = vectors.select("key", "vector").where(F.array_size("vector.values") > 0)
     probes = materialize(sample_rows(filled, "key", n_probes, seed))
-    exact = best_per_key(best_matches(probes, filled, k + 1).where("key != neighbour"), k)
+    exact = best_per_key(best_matches(probes, filled, k + 1).where(F.col("key") != F.col("neighbour")), k)
     best = materialize(exact.groupBy("key").agg(F.sum("similarity").alias("best")))
     probed = neighbours.join(F.broadcast(best), "key", "left_semi")
     found = probed.groupBy("key").agg(F.sum("similarity").alias("found"))
-    ratios = best.join(found, "key", "left").selectExpr("coalesce(found, 0) / best AS ratio")
-    return ratios.selectExpr("count(*) AS n_probes", "avg(ratio) AS mean_ratio", "min(ratio) AS min_ratio")
+    ratio = F.coalesce("found", F.lit(0)) / F.col("best")
+    return best.join(found, "key", "left").agg(
+        F.count("*").alias("n_probes"), F.avg(ratio).alias("mean_ratio"), F.min(ratio).alias("min_ratio")
+    )
 
 
 def _signatures(vectors: pa.Array, seed: list[int]) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
@@ -32,9 +32,9 @@ def product_key() -> Column:
     return F.struct(*PRODUCT)
 
 
-def product_columns(key: str, names: Sequence[str] = PRODUCT) -> list[str]:
-    """SQL that spreads a ``product_key`` over three columns again."""
-    return [f"{key}.{field} AS {name}" for field, name in zip(PRODUCT, names)]
+def product_columns(key: str, names: Sequence[str] = PRODUCT) -> list[Column]:
+    """A ``product_key`` spread over three columns again."""
+    return [F.col(f"{key}.{field}").alias(name) for field, name in zip(PRODUCT, names)]
 
 
 def product_medians(reviews: DataFrame, scores: Sequence[str] = ()) -> DataFrame:
@@ -43,19 +43,20 @@ def product_medians(reviews: DataFrame, scores: Sequence[str] = ()) -> DataFrame
     The medians are exact. They are read off counts per distinct value, which are combined before the shuffle;
     stars and rounded scores have few values, so the largest product is no more work than a common one.
     """
-    measures = [quoted(name) for name in ("review_star", *scores)]
-    product = f"PARTITION BY {', '.join(PRODUCT)}"
-    balances, medians = [], []
-    for i, value in enumerate(measures):
-        rows = f"sum(IF({value} IS NULL, 0, count))"
-        so_far = f"{rows} OVER ({product} ORDER BY {value} ROWS UNBOUNDED PRECEDING)"
-        in_all = f"{rows} OVER ({product} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    measures = ["review_star", *scores]
+    balances, medians = {}, []
+    for place, name in enumerate(measures):
+        value, balance = F.col(quoted(name)), F.col(f"balance_{place}")
+        n_rows = F.sum(F.when(value.isNull(), 0).otherwise(F.col("count")))
+        in_order = Window.partitionBy(*PRODUCT).orderBy(value)
+        so_far = n_rows.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        in_all = n_rows.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         # The rows up to here less the rows after here: it changes sign at the median.
-        balances.append(f"2 * {so_far} - {in_all} AS balance_{i}")
-        lower, upper = (f"min(IF(balance_{i} {test} 0, {value}, NULL))" for test in (">=", ">"))
-        medians.append(F.expr(f"({lower} + {upper}) / 2 AS {value}"))
-    counts = spread_by(reviews.groupBy(*PRODUCT, *measures).count(), *PRODUCT).selectExpr("*", *balances)
-    summary = counts.groupBy(*PRODUCT).agg(F.expr("sum(count) AS n_reviews"), *medians)
+        balances[f"balance_{place}"] = 2 * so_far - in_all
+        lower, upper = F.min(F.when(balance >= 0, value)), F.min(F.when(balance > 0, value))
+        medians.append(((lower + upper) / 2).alias(name))
+    counts = spread_by(reviews.groupBy(*PRODUCT, *map(quoted, measures)).count(), *PRODUCT).withColumns(balances)
+    summary = counts.groupBy(*PRODUCT).agg(F.sum("count").alias("n_reviews"), *medians)
     return summary.withColumn("review_star", F.rint("review_star"))
 
 
@@ -103,20 +104,21 @@ def with_product_texts(
 def _whole_texts_and_parts(reviews: DataFrame, text: str, part_bytes: int) -> tuple[DataFrame, DataFrame | None]:
     """The texts of the products that fit into one part, and the parts of the others, if there are any."""
     texts = reviews.select(*PRODUCT, "review_id", text).withColumn("run", F.shiftright("review_id", _RUN_BITS))
-    size = F.expr(f"sum(octet_length({quoted(text)}) + 1) AS size")
-    joined = [F.expr("min(review_id) AS first_review_id"), _joined(text, "review_id")]
-    large = Lookup(texts.groupBy(*PRODUCT).agg(size).where(f"size > {part_bytes}"))
+    size = F.sum(F.octet_length(quoted(text)) + 1).alias("size")
+    joined = [F.min("review_id").alias("first_review_id"), _joined(text, "review_id")]
+    large = Lookup(texts.groupBy(*PRODUCT).agg(size).where(F.col("size") > part_bytes))
     if large.n_rows == 0:
         return texts.groupBy(*PRODUCT).agg(*joined), None
     whole = large.join(texts, PRODUCT, "left_anti").groupBy(*PRODUCT).agg(*joined)
     long_texts = large.join(texts, PRODUCT, "left_semi")
     # Only lengths are shuffled to place the cuts, and a product's lengths are added up in many ranges at once.
     runs = long_texts.groupBy(*PRODUCT, "run").agg(size).repartitionByRange(*PRODUCT, "run")
-    before = f"sum(size) OVER (PARTITION BY {', '.join(PRODUCT)}, span ORDER BY run) - size"
-    cuts = runs.withColumn("span", F.spark_partition_id()).selectExpr("*", f"({before}) DIV {part_bytes} AS part")
+    before = F.sum("size").over(Window.partitionBy(*PRODUCT, "span").orderBy("run")) - F.col("size")
+    cuts = runs.withColumn("span", F.spark_partition_id()).withColumn("part", F.floor(before / part_bytes))
     placed = join_lookup(long_texts, cuts, [*PRODUCT, "run"])
     return whole, placed.groupBy(*PRODUCT, "span", "part").agg(*joined).drop("span", "part")
 
 
 def _joined(text: str, order: str) -> Column:
-    return F.expr(f"concat_ws(' ', sort_array(collect_list(struct({order}, {quoted(text)} AS text))).text)").alias(text)
+    in_order = F.sort_array(F.collect_list(F.struct(order, F.col(quoted(text)).alias("text"))))
+    return F.concat_ws(" ", in_order["text"]).alias(text)

@@ -6,11 +6,12 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starsift.functions.columns import quoted
+from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import with_position
 from starsift.operators.rows import drop_nulls, first_keys, nan_to_null
 from starsift.runtime import materialize, small_table
@@ -28,9 +29,8 @@ _DESCRIPTION = (
 
 def null_counts(frame: DataFrame) -> DataFrame:
     """The number of missing values in each column."""
-    names = map(quoted, frame.columns)
-    counts = nan_to_null(frame).selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in names))
-    return counts.unpivot([], None, "column_name", "n_null")
+    counts = (F.count_if(F.isnull(quoted(name))).alias(name) for name in frame.columns)
+    return nan_to_null(frame).agg(*counts).unpivot([], None, "column_name", "n_null")
 
 
 def distinct_count(frame: DataFrame, column: str) -> DataFrame:
@@ -40,15 +40,13 @@ def distinct_count(frame: DataFrame, column: str) -> DataFrame:
 
 def table_info(frame: DataFrame) -> DataFrame:
     """Each column's type and its exact numbers of filled, missing and distinct values, from one scan."""
-    # Long texts are told apart by their SHA-256 digest, so that they need not be shuffled.
-    short = "IF(octet_length(value) < 32, CAST(value AS binary), unhex(sha2(value, 256))) AS value"
-    counts = _cells(frame, frame.columns).selectExpr("column_name", short).groupBy("column_name", "value").count()
+    counts = _cells(frame, frame.columns).groupBy("column_name", "digest").count()
     types = small_table(frame.sparkSession, frame.dtypes, "column_name string, data_type string")
     totals = counts.groupBy("column_name").agg(
-        F.expr("sum(count) AS n_rows"),
-        F.expr("sum(IF(value IS NULL, 0, count)) AS n_non_null"),
-        F.expr("sum(IF(value IS NULL, count, 0)) AS n_null"),
-        F.expr("count(value) AS n_distinct"),
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(F.col("digest").isNotNull(), F.col("count"))).alias("n_non_null"),
+        F.sum(F.when(F.col("digest").isNull(), F.col("count"))).alias("n_null"),
+        F.count("digest").alias("n_distinct"),
     )
     return types.join(totals, "column_name", "left").fillna(0)
 
@@ -60,7 +58,7 @@ def describe(frame: DataFrame, max_percentile_values: int = MAX_PERCENTILE_VALUE
     parts = [small_table(frame.sparkSession, [], _DESCRIPTION)]
     if numeric:
         numbers = nan_to_null(frame)
-        estimates = numbers.selectExpr(*(f"approx_count_distinct({quoted(name)})" for name in numeric)).first()
+        estimates = numbers.agg(*(F.approx_count_distinct(quoted(name)) for name in numeric)).first()
         varied = [name for name, estimate in zip(numeric, estimates) if estimate > max_percentile_values]
         parts.append(describe_numbers(numbers, numeric, {name: _sorted_quartiles(numbers, name) for name in varied}))
     if other:
@@ -73,20 +71,21 @@ def describe_numbers(
 ) -> DataFrame:
     """Summarise numeric columns in one pass. Each must have few distinct values, or ``known_quartiles``."""
 
-    def summary(name: str) -> str:
-        value = f"CAST({quoted(name)} AS double)"
+    def summary(name: str) -> Column:
+        value = F.col(quoted(name)).cast("double")
         known = (known_quartiles or {}).get(name)
-        quartiles = f"percentile({value}, array{QUARTILES})"
-        if known is not None:
-            quartiles = f"CAST(array{tuple(map(str, known))} AS array<double>)"
-        return f"""struct(count({value}) AS n, avg({value}) AS mean, stddev_samp({value}) AS std,
-                          min({value}) AS min_value, {quartiles} AS q, max({value}) AS max_value) AS {quoted(name)}"""
-
-    summaries = frame.selectExpr(*map(summary, columns)).unpivot([], None, "column_name", "s")
-    return summaries.selectExpr(
-        "column_name", "s.n", "s.mean", "s.std", "s.min_value",
-        "s.q[0] AS q25", "s.q[1] AS q50", "s.q[2] AS q75", "s.max_value",
-    )
+        return F.struct(
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min_value"),
+            (F.percentile(value, list(QUARTILES)) if known is None else F.lit(known)).alias("q"),
+            F.max(value).alias("max_value"),
+        ).alias(name)
+
+    summaries = frame.agg(*map(summary, columns)).unpivot([], None, "column_name", "s")
+    quartiles = (F.col("s.q")[place].alias(name) for place, name in enumerate(["q25", "q50", "q75"]))
+    return summaries.select("column_name", "s.n", "s.mean", "s.std", "s.min_value", *quartiles, "s.max_value")
 
 
 def distinct_labels(frame: DataFrame, label: str, key: str) -> DataFrame:
@@ -100,31 +99,40 @@ def class_distribution(frame: DataFrame, label: str, key: str) -> DataFrame:
 
 
 def _cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell, as text. Adding zero turns a negative zero into the plain one."""
-    types = dict(frame.dtypes)
-    as_text = (
-        f"CAST({quoted(name)}{' + 0' if types[name] in ('float', 'double') else ''} AS string) AS {quoted(name)}"
-        for name in columns
-    )
-    return nan_to_null(frame).selectExpr(*as_text).unpivot([], None, "column_name", "value")
+    """One row per cell, with its ``value`` as text and a short ``digest`` that stands for it in shuffles."""
+    types, as_text = dict(frame.dtypes), []
+    for name in columns:
+        # Adding zero turns a negative zero into the plain one.
+        column = F.col(quoted(name)) + 0 if types[name] in ("float", "double") else F.col(quoted(name))
+        as_text.append(column.cast("string").alias(name))
+    value = F.col("value")
+    digest = F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+    return nan_to_null(frame).select(as_text).unpivot([], None, "column_name", "value").withColumn("digest", digest)
 
 
 def _describe_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = small_table(frame.sparkSession, [(name, None) for name in columns], "column_name string, value string")
-    counts = _cells(frame, columns).union(names).groupBy("column_name", "value").agg(F.expr("count(value) AS n"))
-    return counts.groupBy("column_name").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("count(value) AS n_distinct"),
-        F.expr("min(struct(-n, value)).value AS top_value"),
-        F.expr("max(IF(n > 0, n, NULL)) AS top_count"),
+    """Count the digests, then fetch the smallest of the commonest values in a second scan, so no text is shuffled."""
+    cells = _cells(frame, columns).where(F.col("value").isNotNull())
+    counts = materialize(cells.groupBy("column_name", "digest").count())
+    totals = counts.groupBy("column_name").agg(
+        F.sum("count").alias("n"), F.count("*").alias("n_distinct"), F.max("count").alias("top_count")
+    )
+    # Where no value repeats, all of them lead, and need not be listed.
+    leads = (F.col("count") == F.col("top_count")) & (F.col("count") > 1)
+    leaders = counts.join(F.broadcast(totals), "column_name").where(leads).select("column_name", "digest", "count")
+    smallest_leader = F.min(F.when(F.col("count").isNotNull(), F.col("value")))
+    tops = join_lookup(cells, leaders, ["column_name", "digest"], "left").groupBy("column_name").agg(
+        F.coalesce(smallest_leader, F.min("value")).alias("top_value")
     )
+    names = small_table(frame.sparkSession, zip(columns), "column_name string")
+    return names.join(totals.join(tops, "column_name"), "column_name", "left").fillna({"n": 0, "n_distinct": 0})
 
 
 def _sorted_quartiles(frame: DataFrame, column: str) -> list[float]:
     """Exact quartiles by a distributed sort, of which only the six values around them are fetched."""
     # The row number lets the sort spread the copies of one very common value over several partitions.
-    numbered = [f"CAST({quoted(column)} AS double) AS value", "monotonically_increasing_id() AS row"]
-    values = materialize(drop_nulls(frame, column).selectExpr(*numbered))
+    numbered = [F.col(quoted(column)).cast("double").alias("value"), F.monotonically_increasing_id().alias("row")]
+    values = materialize(drop_nulls(frame, column).select(numbered))
     last = values.count() - 1
     spans = [(math.floor(share * last), math.ceil(share * last), share * last % 1) for share in QUARTILES]
     wanted = F.col("place").isin([place for low, high, _ in spans for place in (low, high)])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
@@ -39,15 +39,15 @@ class RatingLog:
 
     def counts(self, ratings: DataFrame) -> DataFrame:
         """The non-null ratings of every item and user, as (side, id, n_ratings). ``ratings`` may be a stream."""
-        sides = f"stack(2, '{self.item_side}', {quoted(self.item)}, 'user', {quoted(self.user)}) AS (side, id)"
-        mentions = ratings.selectExpr(sides, quoted(self.rating)).where("id IS NOT NULL")
+        sides = F.stack(F.lit(2), F.lit(self.item_side), quoted(self.item), F.lit("user"), quoted(self.user))
+        mentions = ratings.select(sides.alias("side", "id"), quoted(self.rating)).where(F.col("id").isNotNull())
         return mentions.groupBy("side", "id").agg(F.count(self.rating).alias("n_ratings"))
 
     def supported(
         self, ratings: DataFrame, min_item: int = MIN_ITEM_RATINGS, min_user: int = MIN_USER_RATINGS
     ) -> DataFrame:
         """The ``counts`` that reach their side's minimum."""
-        return self.counts(ratings).where(f"{_spare(min_item, min_user)} >= 0")
+        return self.counts(ratings).where(_spare(min_item, min_user) >= 0)
 
     def filter_by_support(
         self, ratings: DataFrame, min_item: int = MIN_ITEM_RATINGS, min_user: int = MIN_USER_RATINGS
@@ -66,9 +66,9 @@ class RatingLog:
         rows = drop_nulls(ratings, self.user, self.item, self.rating)
         margin = max(min_item, min_user)
         while True:
-            spare = self.counts(rows).selectExpr("side", "id", f"{_spare(min_item, min_user)} AS spare")
-            fragile = Lookup(spare.where(f"spare < {margin}"))
-            weak = fragile.table.where("spare < 0").select("side", "id")
+            spare = self.counts(rows).select("side", "id", _spare(min_item, min_user).alias("spare"))
+            fragile = Lookup(spare.where(F.col("spare") < margin))
+            weak = fragile.table.where(F.col("spare") < 0).select("side", "id")
             if weak.isEmpty():
                 return rows
             n_tasks = math.ceil(fragile.n_rows * margin / ratings_per_task)
@@ -89,25 +89,28 @@ class RatingLog:
         """
         complete = drop_nulls(ratings, self.user, self.item, self.rating)
         cells = materialize(complete.groupBy(self.item, self.user).avg(self.rating).toDF("item", "user", "value"))
-        lengths = Lookup(cells.groupBy("item").agg(F.expr("sqrt(sum(value * value)) AS length")).where("length > 0"))
+        length = F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length")
+        lengths = Lookup(cells.groupBy("item").agg(length).where(F.col("length") > 0))
         cores = ratings.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(math.ceil(lengths.n_rows / block_items), math.isqrt(cores))
         n_groups = max(1, math.ceil(2 * cells.count() / n_blocks / ratings_per_task))
-        units = lengths.join(cells, ["item"]).selectExpr("bigint(item) AS item", "user", "value / length AS value")
+        units = lengths.join(cells, ["item"]).select(
+            F.col("item").cast("long"), "user", (F.col("value") / F.col("length")).alias("value")
+        )
         # A task that sees all users has whole products, and need only pass on the best.
         kept = k if n_groups == 1 else None
         partial = _item_tiles(units, n_groups, n_blocks).applyInArrow(
             lambda tile: _item_products(tile, kept), "key bigint, neighbour bigint, similarity double"
         )
-        sums = partial.groupBy("key", "neighbour").agg(F.expr("least(sum(similarity), 1D) AS similarity"))
-        return best_per_key(sums.where("similarity > 0"), k)
+        sums = partial.groupBy("key", "neighbour").agg(F.least(F.sum("similarity"), F.lit(1.0)).alias("similarity"))
+        return best_per_key(sums.where(F.col("similarity") > 0), k)
 
     def _match_both_sides(self, ratings: DataFrame, listed: Lookup, how: str) -> DataFrame:
         """Join on the user and then on the item to a table of (side, id, ...), prefixing its other columns."""
         rows = ratings
         for side, column, prefix in (("user", self.user, "user"), (self.item_side, self.item, "item")):
-            others = (f"{name} AS {prefix}_{name}" for name in listed.table.columns[2:])
-            view = listed.table.where(f"side = '{side}'").selectExpr(f"id AS {quoted(column)}", *others)
+            others = (F.col(name).alias(f"{prefix}_{name}") for name in listed.table.columns[2:])
+            view = listed.table.where(F.col("side") == side).select(F.col("id").alias(column), *others)
             rows = listed.join(rows, [column], how, view)
         return rows.select(*ratings.columns, *(name for name in rows.columns if name not in ratings.columns))
 
@@ -115,13 +118,13 @@ class RatingLog:
         """Those that reach their minimum now, but are certain to drop below it, as (side, id)."""
         edges = self._match_both_sides(ratings.select(self.user, self.item), fragile, "inner")
         named = edges.toDF("user", "item", "user_spare", "item_spare")
-        dealt = named.withColumn("tile", F.expr(f"pmod(xxhash64(user), {n_tasks})"))
+        dealt = named.withColumn("tile", F.pmod(F.xxhash64("user"), F.lit(n_tasks)))
         removed = group_by_tile(dealt, n_tasks).applyInArrow(_follow_removals, "is_user boolean, id bigint")
-        return removed.selectExpr(f"IF(is_user, 'user', '{self.item_side}') AS side", "id")
+        return removed.select(F.when(F.col("is_user"), "user").otherwise(self.item_side).alias("side"), "id")
 
 
-def _spare(min_item: int, min_user: int) -> str:
-    return f"n_ratings - IF(side = 'user', {min_user:d}, {min_item:d})"
+def _spare(min_item: int, min_user: int) -> Column:
+    return F.col("n_ratings") - F.when(F.col("side") == "user", min_user).otherwise(min_item)
 
 
 def _follow_removals(edges: pa.Table) -> pa.Table:
@@ -136,15 +139,16 @@ def _follow_removals(edges: pa.Table) -> pa.Table:
 
 def _item_tiles(cells: DataFrame, n_groups: int, n_blocks: int) -> GroupedData:
     """One tile for each group of users, left block of items and right block of items."""
-    placed = cells.selectExpr(
+    placed = cells.select(
         "*",
-        f"pmod(xxhash64(user), {n_groups}) AS user_group",
-        f"pmod(xxhash64(item), {n_blocks}) AS own",
-        f"explode(sequence(0L, {n_blocks - 1})) AS other",
+        F.pmod(F.xxhash64("user"), F.lit(n_groups)).alias("user_group"),
+        F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"),
     )
-    sided = placed.selectExpr("*", "stack(2, true, own, other, false, other, own) AS (is_left, row, column)")
-    tile = f"(user_group * {n_blocks} + row) * {n_blocks} + column AS tile"
-    return group_by_tile(sided.selectExpr("item", "user", "value", "is_left", tile), n_groups * n_blocks**2)
+    both_sides = F.stack(F.lit(2), F.lit(True), "own", "other", F.lit(False), "other", "own")
+    sided = placed.select("*", both_sides.alias("is_left", "row", "column"))
+    tile = ((F.col("user_group") * n_blocks + F.col("row")) * n_blocks + F.col("column")).alias("tile")
+    return group_by_tile(sided.select("item", "user", "value", "is_left", tile), n_groups * n_blocks**2)
 
 
 def _item_products(tile: pa.Table, k: int | None) -> pa.Table:

@@ -22,7 +22,7 @@ def recommend(history: DataFrame, neighbours: DataFrame, k: int = TOP_K) -> Data
     ``affinity`` is an item's mean similarity to the user's history, and ``score`` is that times its sentiment
     brought to the range 0 to 1. ``history`` is read twice.
     """
-    sizes = history.groupBy("user").agg(F.expr("count(*) AS history_size"))
+    sizes = history.groupBy("user").agg(F.count("*").alias("history_size"))
     candidates = _candidates(join_lookup(history.select("user", "key"), sizes, ["user"]), neighbours)
     return top_per_group(candidates, ["user"], [highest_first("score"), "neighbour"], k)
 
@@ -33,35 +33,36 @@ def evaluate_leaving_last_out(history: DataFrame, neighbours: DataFrame, k: int
     One row for ranking with sentiment and one without, with the hit rate and the mean reciprocal rank.
     """
     users = history.groupBy("user").agg(
-        F.expr("count(*) - 1 AS history_size"), F.expr("max_by(key, last_seen) AS hidden")
+        (F.count("*") - 1).alias("history_size"), F.max_by("key", "last_seen").alias("hidden")
     )
-    tested = Lookup(users.where("history_size > 0"))
-    visible = tested.join(history.select("user", "key"), ["user"]).where("key != hidden")
-    variants = _candidates(visible, neighbours).selectExpr(
-        "user", "neighbour", "neighbour = hidden AS is_hit",
-        "stack(2, 'with_sentiment', score, 'content_only', affinity) AS (variant, score)",
+    tested = Lookup(users.where(F.col("history_size") > 0))
+    visible = tested.join(history.select("user", "key"), ["user"]).where(F.col("key") != F.col("hidden"))
+    scores = F.stack(F.lit(2), F.lit("with_sentiment"), "score", F.lit("content_only"), "affinity")
+    variants = _candidates(visible, neighbours).select(
+        "user", "neighbour", (F.col("neighbour") == F.col("hidden")).alias("is_hit"), scores.alias("variant", "score")
     )
-    hits = top_per_group(variants, ["user", "variant"], [highest_first("score"), "neighbour"], k).where("is_hit")
+    offers = top_per_group(variants, ["user", "variant"], [highest_first("score"), "neighbour"], k)
+    hits, n_users = offers.where(F.col("is_hit")), F.lit(tested.n_rows).cast("long")
     names = small_table(history.sparkSession, [("with_sentiment",), ("content_only",)], "variant string")
     return hits.select("variant", "rank").unionByName(names, allowMissingColumns=True).groupBy("variant").agg(
-        F.expr(f"{tested.n_rows}L AS n_users"),
-        F.expr("count(rank) AS n_hits"),
-        F.expr(f"try_divide(count(rank), {tested.n_rows}) AS hit_rate"),
-        F.expr(f"try_divide(coalesce(sum(1 / rank), 0), {tested.n_rows}) AS mean_reciprocal_rank"),
+        n_users.alias("n_users"),
+        F.count("rank").alias("n_hits"),
+        F.try_divide(F.count("rank"), n_users).alias("hit_rate"),
+        F.try_divide(F.coalesce(F.sum(1 / F.col("rank")), F.lit(0)), n_users).alias("mean_reciprocal_rank"),
     )
 
 
 def _candidates(history: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Score the neighbours of each user's items. Columns of ``history`` other than ``key`` describe the user."""
     # Listing each item as its own neighbour marks a user's items within the same aggregation, with no anti-join.
-    itself = neighbours.selectExpr("key", "key AS neighbour").distinct()
+    itself = neighbours.select("key", F.col("key").alias("neighbour")).distinct()
     others = neighbours.select("key", "neighbour", "similarity", "compound")
     listed = others.unionByName(itself, allowMissingColumns=True)
     user = [name for name in history.columns if name != "key"]
     sums = join_lookup(history, listed, ["key"]).groupBy(*user, "neighbour").agg(
-        F.expr("sum(similarity) / history_size AS affinity"),
-        F.expr("max(compound) AS compound"),
-        F.expr("any(similarity IS NULL) AS is_known"),
+        (F.sum("similarity") / F.col("history_size")).alias("affinity"),
+        F.max("compound").alias("compound"),
+        F.bool_or(F.col("similarity").isNull()).alias("is_known"),
     )
-    unknown = sums.where("NOT is_known")
-    return unknown.selectExpr(*user, "neighbour", "affinity", "affinity * (1 + compound) / 2 AS score")
+    score = F.col("affinity") * (1 + F.col("compound")) / 2
+    return sums.where(~F.col("is_known")).select(*user, "neighbour", "affinity", score.alias("score"))

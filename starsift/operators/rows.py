@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
     floating = [name for name, data_type in frame.dtypes if data_type in ("float", "double")]
     if not floating:
         return frame
-    return frame.withColumns({name: F.expr(f"IF(isnan({quoted(name)}), NULL, {quoted(name)})") for name in floating})
+    return frame.withColumns({name: F.when(~F.isnan(quoted(name)), F.col(quoted(name))) for name in floating})
 
 
 def project_columns(frame: DataFrame, keep: Sequence[str], rename: Mapping[str, str] | None = None) -> DataFrame:
@@ -27,7 +29,7 @@ def project_columns(frame: DataFrame, keep: Sequence[str], rename: Mapping[str,
 
 def drop_nulls(frame: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have a value in all the columns. Unlike ``dropna``, this reaches the file scan."""
-    return frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    return frame.where(reduce(and_, (F.col(quoted(name)).isNotNull() for name in columns)))
 
 
 def expand_struct(frame: DataFrame, column: str) -> DataFrame:
@@ -69,7 +71,7 @@ def only_value(frame: DataFrame) -> Any:
 
 def first_keys(frame: DataFrame, label: str, key: str) -> DataFrame:
     """Each distinct non-null label with the key of its first row, and its number of rows ``n``."""
-    return drop_nulls(frame, label).groupBy(label).agg(F.min(key).alias(key), F.expr("count(*) AS n"))
+    return drop_nulls(frame, label).groupBy(label).agg(F.min(key).alias(key), F.count("*").alias("n"))
 
 
 def rows_for_keys(catalogue: DataFrame, mentions: DataFrame, key: str) -> DataFrame:

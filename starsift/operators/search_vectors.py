@@ -29,7 +29,7 @@ def text_vectors(frame: DataFrame, text: str, vocabulary: Terms) -> DataFrame:
 
 def dense_vector(values: str) -> Column:
     """An array column as a ``vector``."""
-    return _vector("NULL", values)
+    return _vector(F.lit(None), values)
 
 
 @dataclass(frozen=True)
@@ -55,47 +55,56 @@ class ProductVectors:
         product with a third of all reviews sends no more than ``max_features`` rows from each.
         """
         spark, texts = reviews.sparkSession, reviews.select(*PRODUCT, text).toDF(*PRODUCT, "text")
-        sizes = texts.groupBy(*PRODUCT).agg(F.expr("sum(octet_length(text) + 1) AS size"))
+        sizes = texts.groupBy(*PRODUCT).agg(F.sum(F.octet_length("text") + 1).alias("size"))
         vocabulary, large = concurrently(spark, [
             lambda: Terms.most_frequent(texts, "text", max_features, stop_words),
-            lambda: Lookup(sizes.where(f"size > {max_gathered_bytes}")),
+            lambda: Lookup(sizes.where(F.col("size") > max_gathered_bytes)),
         ])
         small = large.join(texts, PRODUCT, "left_anti") if large.n_rows else texts
-        joined = F.expr("concat_ws(' ', collect_list(text)) AS text")
+        joined = F.concat_ws(" ", F.collect_list("text")).alias("text")
         gathered = spread_by(small, *PRODUCT).groupBy(*PRODUCT).agg(joined)
         vectors = text_vectors(gathered, "text", vocabulary)
         if large.n_rows:
-            vectors = vectors.union(_summed_counts(large.join(texts, PRODUCT, "left_semi"), vocabulary))
+            by_review = text_vectors(large.join(texts, PRODUCT, "left_semi"), "text", vocabulary)
+            vectors = vectors.union(sum_by_product(by_review))
         return cls(materialize(vectors.select(product_key().alias("key"), "vector")), vocabulary)
 
     def term_rows(self) -> DataFrame:
         """One row per product and vocabulary term in its reviews, with its count ``n``."""
-        cells = self.table.selectExpr("key", "inline(arrays_zip(vector.indices, vector.values)) AS (place, n)")
-        return cells.select("key.*", self.vocabulary.term_at("place"), F.expr("bigint(n) AS n"))
+        cells = self.table.select("key", F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("place", "n"))
+        return cells.select("key.*", self.vocabulary.term_at("place"), F.col("n").cast("long"))
 
     def keywords(self, k: int) -> DataFrame:
         """Each product's ``k`` terms with the highest TF-IDF ``weight``, taking products as the documents."""
         # Place -1 stands in every product, and so counts them.
-        places = self.table.selectExpr("explode(array_append(vector.indices, -1)) AS place")
+        places = self.table.select(F.explode(F.array_append("vector.indices", -1)).alias("place"))
         (_, n_products), *holders = sorted(places.groupBy("place").count().collect()) or [(-1, 0)]
         idf = constant([inverse_frequency(n_holders, n_products) for _, n_holders in holders], "array<double>")
         weights = F.zip_with("vector.indices", "vector.values", lambda place, n: n * F.get(idf, place))
-        ranked = f"""aggregate(weights, 0D, (squares, raw) -> squares + raw * raw, squares ->
-            sort_array(zip_with(vector.indices, weights, (place, raw) ->
-                struct(-rint(raw / sqrt(squares) * {RANKING_SCALE}D), place, raw / sqrt(squares) AS weight))))"""
-        best = self.table.withColumn("weights", weights).selectExpr("key", f"posexplode(slice({ranked}, 1, {k}))")
-        return best.select("key.*", F.expr("pos + 1 AS rank"), self.vocabulary.term_at("col.place"), "col.weight")
-
-
-def _summed_counts(texts: DataFrame, vocabulary: Terms) -> DataFrame:
-    cells = text_vectors(texts, "text", vocabulary).selectExpr(
-        *PRODUCT, "inline_outer(arrays_zip(vector.indices, vector.values)) AS (place, n)"
-    )
-    counts = cells.groupBy(*PRODUCT, "place").agg(F.expr("sum(n) AS n"))
-    filled = "collect_list(struct(place, n)) FILTER (WHERE n > 0)"
-    listed = counts.groupBy(*PRODUCT).agg(F.expr(f"sort_array({filled}) AS cells"))
+
+        def ranked(squares: Column) -> Column:
+            def entry(place: Column, raw: Column) -> Column:
+                weight = raw / F.sqrt(squares)
+                order = -F.rint(weight * RANKING_SCALE)
+                return F.struct(order.alias("order"), place.alias("place"), weight.alias("weight"))
+
+            return F.slice(F.sort_array(F.zip_with("vector.indices", "weights", entry)), 1, k)
+
+        leading = F.aggregate("weights", F.lit(0.0), lambda squares, raw: squares + raw * raw, ranked)
+        best = self.table.withColumn("weights", weights).select("key", F.posexplode(leading))
+        rank = (F.col("pos") + 1).alias("rank")
+        return best.select("key.*", rank, self.vocabulary.term_at("col.place"), "col.weight")
+
+
+def sum_by_product(reviews: DataFrame) -> DataFrame:
+    """Add up the ``vector`` of each product's reviews. The sums are combined map-side, so no product is too large."""
+    pairs = F.arrays_zip("vector.indices", "vector.values")
+    cells = reviews.select(*PRODUCT, F.inline_outer(pairs).alias("place", "n"))
+    counts = cells.groupBy(*PRODUCT, "place").agg(F.sum("n").alias("n"))
+    filled = F.collect_list(F.when(F.col("n") > 0, F.struct("place", "n")))
+    listed = counts.groupBy(*PRODUCT).agg(F.sort_array(filled).alias("cells"))
     return listed.select(*PRODUCT, _vector("cells.place", "cells.n"))
 
 
-def _vector(indices: str, values: str) -> Column:
-    return F.expr(f"CAST(struct({indices}, {values}) AS {_VECTOR_TYPE})").alias("vector")
+def _vector(indices: Column | str, values: Column | str) -> Column:
+    return F.struct(indices, values).cast(_VECTOR_TYPE).alias("vector")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import sentiment as rules
@@ -16,7 +16,7 @@ class SentimentAnalyzer:
     """Scores text with a lexicon of (token, kind, valence), whose kinds are word, booster, negator and idiom."""
 
     def __init__(self, lexicon: DataFrame):
-        self._lexicon = WordTable(lexicon.selectExpr("token AS word", "kind", "valence"))
+        self._lexicon = WordTable(lexicon.select(F.col("token").alias("word"), "kind", "valence"))
 
     def score_as_struct(self, frame: DataFrame, text: str, output: str = "scores") -> DataFrame:
         """Add one struct of ``neg``, ``neu``, ``pos`` and ``compound``, null where the text is."""
@@ -33,29 +33,32 @@ class SentimentAnalyzer:
 
     def explain(self, frame: DataFrame, key: str, text: str) -> DataFrame:
         """One row per lexicon word of each text, with the valence that its context gives it."""
-        words = """zip_with(_hits, _valences, (i, valence) ->
-                       named_struct('token_pos', i, 'token', _words[i], 'valence', valence))"""
-        return self._with_valences(frame, text).selectExpr(quoted(key), f"inline({words})")
+
+        def describe(hit: Column, valence: Column) -> Column:
+            return F.struct(hit.alias("token_pos"), F.col("_words")[hit].alias("token"), valence.alias("valence"))
+
+        words = F.zip_with("_hits", "_valences", describe)
+        return self._with_valences(frame, text).select(quoted(key), F.inline(words))
 
     def _with_valences(self, frame: DataFrame, text: str) -> DataFrame:
         listed = self._lexicon.look_up(_with_tokens(frame, text), "_words", "_entries").withColumns({
-            "_hits": F.expr("array_compact(transform(_entries, (entry, i) -> IF(entry.kind = 'word', i, NULL)))"),
-            "_but": F.expr("array_position(_words, 'but') - 1"),
+            "_hits": F.array_compact(F.transform("_entries", lambda entry, i: F.when(entry["kind"] == "word", i))),
+            "_but": F.array_position("_words", "but") - 1,
         })
-        phrases = F.expr("transform(_hits, i -> concat(get(_words, i - 1), ' ', _words[i]))")
+        phrases = F.transform("_hits", lambda i: F.concat(F.get("_words", i - 1), F.lit(" "), F.get("_words", i)))
         return self._lexicon.look_up(listed, phrases, "_phrases").withColumn("_valences", rules.valences())
 
 
 def lexicon_coverage(frame: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """Every token that scoring sees, with its kind in the lexicon, if any, and how often it occurs."""
-    shouted = f"filter(_words, (word, i) -> _tokens[i] RLIKE r'{rules.IN_CAPITALS}')"
-    tallies = f"array(_words, IF(_mixed_case, {shouted}, array()), array_distinct(_words))"
+    shouted = F.filter("_words", lambda _, i: F.col("_mixed_case") & F.col("_tokens")[i].rlike(rules.IN_CAPITALS))
+    tallies = {"n": F.col("_words"), "n_shouted": shouted, "n_reviews": F.array_distinct("_words")}
     counts = (
         _with_tokens(frame, text)
-        .selectExpr(f"posexplode({tallies}) AS (tally, words)")
-        .selectExpr("tally", "explode(words) AS token")
+        .select(F.posexplode(F.array(*tallies.values())).alias("tally", "words"))
+        .select("tally", F.explode("words").alias("token"))
         .groupBy("token")
-        .agg(*(F.expr(f"count_if(tally = {i}) AS {name}") for i, name in enumerate(["n", "n_shouted", "n_reviews"])))
+        .agg(*(F.count_if(F.col("tally") == place).alias(name) for place, name in enumerate(tallies)))
     )
     return counts.join(lexicon, "token", "left").select("token", "kind", "n", "n_shouted", "n_reviews")
 
@@ -63,6 +66,6 @@ def lexicon_coverage(frame: DataFrame, text: str, lexicon: DataFrame) -> DataFra
 def _with_tokens(frame: DataFrame, text: str) -> DataFrame:
     """Capitals count as shouting only in a text that is not all capitals, which ``_mixed_case`` tells."""
     return frame.withColumn("_tokens", sentiment_tokens(text)).withColumns({
-        "_words": F.expr("transform(_tokens, token -> lower(token))"),
-        "_mixed_case": F.expr(f"exists(_tokens, token -> token NOT RLIKE r'{rules.IN_CAPITALS}')"),
+        "_words": F.transform("_tokens", lambda token: F.lower(token)),
+        "_mixed_case": F.exists("_tokens", lambda token: ~token.rlike(rules.IN_CAPITALS)),
     })

@@ -49,11 +49,11 @@ class Split(NamedTuple):
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where("split = 'train'").drop("split")
+        return self.rows.where(F.col("split") == "train").drop("split")
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where("split = 'test'").drop("split")
+        return self.rows.where(F.col("split") == "test").drop("split")
 
     @property
     def sizes(self) -> dict[str, int]:
@@ -104,7 +104,8 @@ def stratified_folds(frame: DataFrame, key: str, label: str, n_folds: int) -> Fo
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     # With the sign bit flipped, the hexadecimal digits of an integer sort as the integer does.
-    classes = _Classes(frame, label, F.expr(f"lpad(hex(bigint({quoted(key)}) ^ shiftleft(1L, 63)), 16, '0')"))
+    flipped = F.col(quoted(key)).cast("long").bitwiseXOR(-(2**63))
+    classes = _Classes(frame, label, F.lpad(F.hex(flipped), 16, "0"))
     class_sizes, dealt = {}, 0
     for name, run in sorted(classes.runs.items(), key=lambda item: item[1].first):
         even, spare = divmod(run.n, n_folds)
@@ -185,9 +186,10 @@ class _Classes:
         for index, (first, last, _) in runs:
             by_class[index].append({"low": first, "high": last, "digits": len(commonprefix([first, last])) + digits})
         own = F.get(constant(by_class, "array<array<struct<low: string, high: string, digits: int>>>"), "_class")
-        inside = self._keyed.select("_class", "_key", F.inline(own)).where("_key BETWEEN low AND high")
+        inside = self._keyed.select("_class", "_key", F.inline(own))
+        inside = inside.where(F.col("_key").between(F.col("low"), F.col("high")))
         pieces = defaultdict(list)
-        summaries = self._summarise(inside, "_class", "low", F.expr("left(_key, digits)"))
+        summaries = self._summarise(inside, "_class", "low", F.left("_key", "digits"))
         for index, low, _, *piece in sorted(summaries.collect()):
             pieces[index, low].append(_Run(*piece))
         return pieces

@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
@@ -30,20 +30,22 @@ def correlation_matrix(frame: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Pearson's correlation for each ordered pair of columns over the complete rows; null for a constant one."""
     names = [quoted(name) for name in scores]
     places = range(len(names))
-    moments = drop_nulls(frame, *scores).selectExpr(
-        *(f"covar_pop({names[i]}, {names[j]}) AS c_{i}_{j}" for i, j in combinations_with_replacement(places, 2)),
-        *(f"min({names[i]}) < max({names[i]}) AS varies_{i}" for i in places),
-    )
-    cells = (
-        f"""named_struct('a', {i}, 'b', {j}, 'correlation',
-                IF(varies_{i} AND varies_{j}, c_{min(i, j)}_{max(i, j)} / sqrt(c_{i}_{i} * c_{j}_{j}), NULL))"""
-        for i, j in product(places, places)
-    )
-    listed = F.lit(list(scores))
-    return moments.selectExpr(f"inline(array({', '.join(cells)}))").select(
-        F.get(listed, "a").alias("score_a"), F.get(listed, "b").alias("score_b"), "correlation"
+    pairs = combinations_with_replacement(places, 2)
+    moments = drop_nulls(frame, *scores).agg(
+        *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs),
+        *((F.min(names[i]) < F.max(names[i])).alias(f"varies_{i}") for i in places),
     )
 
+    def cell(i: int, j: int) -> Column:
+        correlation = F.col(f"c_{min(i, j)}_{max(i, j)}") / F.sqrt(F.col(f"c_{i}_{i}") * F.col(f"c_{j}_{j}"))
+        return F.struct(
+            F.lit(scores[i]).alias("score_a"),
+            F.lit(scores[j]).alias("score_b"),
+            F.when(F.col(f"varies_{i}") & F.col(f"varies_{j}"), correlation).alias("correlation"),
+        )
+
+    return moments.select(F.inline(F.array(*(cell(i, j) for i, j in product(places, places)))))
+
 
 def histogram(frame: DataFrame, score: str, bins: int = HISTOGRAM_BINS, decimals: int = SCORE_DECIMALS) -> DataFrame:
     """Counts in bins of equal width from the lowest to the highest score; the last bin includes its end.
@@ -52,17 +54,18 @@ def histogram(frame: DataFrame, score: str, bins: int = HISTOGRAM_BINS, decimals
     """
     unit = 10**decimals
     counts = _unit_counts(frame, score, unit)
-    low, high, n_values = counts.selectExpr("coalesce(min(units), 0)", "coalesce(max(units), 0)", "count(*)").first()
+    low, high, n_values = (value or 0 for value in counts.agg(F.min("units"), F.max("units"), F.count("*")).first())
     # In half units, so that the range around a constant score has whole ends too.
     low, high = (2 * low - unit, 2 * high + unit) if low == high else (2 * low, 2 * high)
-    filled = counts.selectExpr(f"least((2 * units - {low}) * {bins} DIV {high - low}, {bins - 1}) AS bin", "n")
-    empty = frame.sparkSession.range(bins if n_values else 0, numPartitions=1).selectExpr("id", "0")
+    own_bin = F.least(F.floor((2 * F.col("units") - low) * bins / (high - low)), F.lit(bins - 1))
+    filled = counts.select(own_bin.alias("bin"), "n")
+    empty = frame.sparkSession.range(bins if n_values else 0, numPartitions=1).select("id", F.lit(0))
 
-    def edge(place: str) -> str:
-        return f"({low * bins}D + ({place}) * {high - low}D) / {2 * unit * bins}"
+    def edge(place: Column) -> Column:
+        return (float(low * bins) + place * float(high - low)) / (2 * unit * bins)
 
-    totals = filled.union(empty).groupBy("bin").agg(F.expr("sum(n) AS n"))
-    return totals.selectExpr("int(bin) AS bin", f"{edge('bin')} AS bin_low", f"{edge('bin + 1')} AS bin_high", "n")
+    totals, number = filled.union(empty).groupBy("bin").agg(F.sum("n").alias("n")), F.col("bin")
+    return totals.select(number.cast("int"), edge(number).alias("bin_low"), edge(number + 1).alias("bin_high"), "n")
 
 
 def density_curve(
@@ -77,35 +80,37 @@ def density_curve(
     A constant score has no density, and gives no rows.
     """
     unit = 10**decimals
-    counts = _unit_counts(frame, score, unit).selectExpr(f"units / {unit} AS value", "n")
-    total, low, high, mean = counts.selectExpr("sum(n)", "min(value)", "max(value)", "sum(n * value) / sum(n)").first()
+    counts, value, n = _unit_counts(frame, score, unit), F.col("units") / unit, F.col("n")
+    total, low, high, mean = counts.agg(F.sum(n), F.min(value), F.max(value), F.sum(n * value) / F.sum(n)).first()
     if low == high:
         return small_table(frame.sparkSession, [], "point int, x double, density double, scaled_count double")
-    variance = only_value(counts.selectExpr(f"sum(n * pow(value - {mean}D, 2)) / {total - 1}"))
+    variance = only_value(counts.agg(F.sum(n * (value - mean) ** 2) / (total - 1)))
     bandwidth = math.sqrt(variance) * total**-0.2
-    x = f"({low}D + {high - low}D * point / {points - 1})"
-    kernels = f"sum(n * exp(-pow(({x} - value) / {bandwidth}D, 2) / 2))"
-    curve = counts.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point").groupBy("point").agg(
-        F.expr(f"{kernels} / {total * bandwidth * math.sqrt(math.tau)}D AS density")
-    )
+    kernels = F.sum(n * F.exp(-(((F.col("x") - value) / bandwidth) ** 2) / 2))
     bin_width = (high - low) / bins
-    return curve.selectExpr("point", f"{x} AS x", "density", f"density * {total * bin_width}D AS scaled_count")
+    return (
+        counts.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", low + (high - low) * F.col("point") / (points - 1))
+        .groupBy("point", "x")
+        .agg((kernels / (total * bandwidth * math.sqrt(math.tau))).alias("density"))
+        .withColumn("scaled_count", F.col("density") * (total * bin_width))
+    )
 
 
 def score_means(frame: DataFrame, scores: Sequence[str]) -> DataFrame:
     """The mean of each score."""
-    means = frame.selectExpr(*(f"avg({name}) AS {name}" for name in map(quoted, scores)))
+    means = frame.agg(*(F.avg(quoted(name)).alias(name) for name in scores))
     return means.unpivot([], None, "score", "mean")
 
 
 def group_means(frame: DataFrame, group: str, scores: Sequence[str]) -> DataFrame:
     """Each score's mean per non-null group, with a 95% normal interval, which a single row does not have."""
-    margin = f"{NORMAL_95}D * stddev_samp(value) / sqrt(count(*))"
+    mean, margin = F.avg("value"), NORMAL_95 * F.stddev_samp("value") / F.sqrt(F.count("*"))
     return _long_scores(frame, group, scores).groupBy(group, "score").agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(value) AS mean"),
-        F.expr(f"avg(value) - {margin} AS ci_low"),
-        F.expr(f"avg(value) + {margin} AS ci_high"),
+        F.count("*").alias("n"),
+        mean.alias("mean"),
+        (mean - margin).alias("ci_low"),
+        (mean + margin).alias("ci_high"),
     )
 
 
@@ -137,9 +142,9 @@ def bootstrap_group_means(
 
 
 def _unit_counts(frame: DataFrame, score: str, unit: int) -> DataFrame:
-    units = F.expr(f"CAST(rint({quoted(score)} * {unit}) AS bigint) AS units")
-    return materialize(drop_nulls(frame, score).groupBy(units).agg(F.expr("count(*) AS n")))
+    units = F.rint(F.col(quoted(score)) * unit).cast("long").alias("units")
+    return materialize(drop_nulls(frame, score).groupBy(units).agg(F.count("*").alias("n")))
 
 
 def _long_scores(frame: DataFrame, group: str, scores: Sequence[str]) -> DataFrame:
-    return drop_nulls(frame, group).unpivot(group, list(scores), "score", "value").where("value IS NOT NULL")
+    return drop_nulls(frame, group).unpivot(group, list(scores), "score", "value").where(F.col("value").isNotNull())

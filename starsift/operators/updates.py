@@ -23,7 +23,7 @@ VERSION = ("version_at", "message_id")
 
 def as_first_versions(reviews: DataFrame) -> DataFrame:
     """Give stored reviews an empty version, which any message supersedes."""
-    return reviews.selectExpr("*", "timestamp(NULL) AS version_at", "bigint(NULL) AS message_id")
+    return reviews.withColumns({"version_at": F.lit(None).cast("timestamp"), "message_id": F.lit(None).cast("long")})
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def newer_versions(messages: DataFrame, stored: VersionedTable, remember: Sequen
     latest = Lookup(latest_versions(messages))
     known = stored.read(near=latest.table).select("review_id", F.struct(*VERSION, *remember).alias("previous"))
     replaced = latest.join(known, ["review_id"], "left_semi")
-    is_newer = "previous.message_id IS NULL OR (version_at, message_id) > (previous.version_at, previous.message_id)"
+    stored_version = F.struct("previous.version_at", "previous.message_id")
+    is_newer = F.col("previous.message_id").isNull() | (F.struct(*VERSION) > stored_version)
     return latest.table.join(replaced, "review_id", "left").where(is_newer)
 
 
@@ -51,7 +52,7 @@ def start_review_table(table: VersionedTable, reviews: DataFrame) -> None:
 
 def merge_reviews(table: VersionedTable, messages: DataFrame) -> None:
     """Merge messages into a review table, whose ``origin`` tells 'kept', 'updated' and 'inserted' rows apart."""
-    origin = F.expr("IF(previous.origin != 'inserted', 'updated', 'inserted')")
+    origin = F.when(F.col("previous.origin") != "inserted", "updated").otherwise("inserted")
     newer = newer_versions(messages, table, ["origin"])
     changes = materialize(newer.withColumn("origin", origin).drop("previous"))
     if not changes.isEmpty():
@@ -94,7 +95,7 @@ class ProductSummary:
         if changes.n_rows == 0:
             return
         changed = changes.table.drop("previous")
-        left_or_joined = changes.table.selectExpr(*product_columns("previous")).union(changed.select(*PRODUCT))
+        left_or_joined = changes.table.select(*product_columns("previous")).union(changed.select(*PRODUCT))
         touched = Lookup(with_product(left_or_joined).distinct())
         current = changes.join(stored, ["review_id"], "left_anti").unionByName(changed)
         summaries = materialize(self.summarise(touched.join(self._counted(current), PRODUCT, "left_semi")))
@@ -103,4 +104,4 @@ class ProductSummary:
 
     @staticmethod
     def _counted(scored: DataFrame) -> DataFrame:
-        return with_product(scored).where("has_text")
+        return with_product(scored).where(F.col("has_text"))

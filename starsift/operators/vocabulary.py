@@ -68,14 +68,15 @@ class Vocabulary(Terms):
     def fit(cls, documents: DataFrame, text: str, max_features: int = MAX_FEATURES) -> Vocabulary:
         """Keep the terms with the highest total count, the smallest on a tie, in one pass over the documents."""
         # No real term is empty. Adding that one to every document counts the documents along the way.
+        distinct_terms = F.array_append(F.array_distinct("terms"), "")
         totals = (
             documents.select(terms(text).alias("terms"))
-            .selectExpr("posexplode(array(terms, array_append(array_distinct(terms), ''))) AS (tally, terms)")
-            .selectExpr("tally", "explode(terms) AS term")
+            .select(F.posexplode(F.array("terms", distinct_terms)).alias("tally", "terms"))
+            .select((F.col("tally") == 1).alias("is_distinct"), F.explode("terms").alias("term"))
             .groupBy("term")
-            .agg(F.expr("count_if(tally = 0) AS total_count"), F.expr("count_if(tally = 1) AS doc_count"))
+            .agg(F.count_if(~F.col("is_distinct")).alias("total_count"), F.count_if("is_distinct").alias("doc_count"))
         )
-        rows = sorted(totals.orderBy(F.expr("term != ''"), F.desc("total_count"), "term").take(max_features + 1))
+        rows = sorted(totals.orderBy(F.col("term") != "", F.desc("total_count"), "term").take(max_features + 1))
         if len(rows) < 2:
             raise ValueError(f"empty vocabulary: column {text!r} holds no terms")
         return cls(*map(list, zip(*rows[1:])), n_documents=rows[0].doc_count)
@@ -108,19 +109,19 @@ class Vocabulary(Terms):
         """Add both encodings as three aligned arrays: ``term_indexes``, ``term_counts`` and ``weights``."""
         encoded = self._weighted(self.count(frame, text, "_bow"), "_bow", "_tfidf")
         both = F.struct(F.unwrap_udt("_bow").alias("bow"), F.unwrap_udt("_tfidf").alias("tfidf"))
-        return with_costly_column(encoded, "_encoded", both).selectExpr(
+        return with_costly_column(encoded, "_encoded", both).select(
             *map(quoted, frame.columns),
-            "_encoded.bow.indices AS term_indexes",
-            "CAST(_encoded.bow.values AS array<bigint>) AS term_counts",
-            "_encoded.tfidf.values AS weights",
+            F.col("_encoded.bow.indices").alias("term_indexes"),
+            F.col("_encoded.bow.values").cast("array<bigint>").alias("term_counts"),
+            F.col("_encoded.tfidf.values").alias("weights"),
         )
 
     def term_rows(self, frame: DataFrame, key: str, text: str, methods: Sequence[str] = METHODS) -> DataFrame:
         """One row per text and vocabulary term in it, with its count ``n`` for 'bow' and its ``weight`` for 'tfidf'."""
         for method in methods:
             _check_method(method)
-        cells = "inline(arrays_zip(term_indexes, term_counts, weights)) AS (term_index, n, weight)"
-        rows = self.attach(frame.select(key, text), text).selectExpr(quoted(key), cells)
+        cells = F.inline(F.arrays_zip("term_indexes", "term_counts", "weights")).alias("term_index", "n", "weight")
+        rows = self.attach(frame.select(key, text), text).select(quoted(key), cells)
         values = ("n" if method == "bow" else "weight" for method in methods)
         return rows.select(key, self.term_at("term_index"), "term_index", *values)
 

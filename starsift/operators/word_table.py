@@ -66,8 +66,8 @@ class WordTable:
     def _joined_entries(self, frame: DataFrame, words: Column | str, output: str) -> DataFrame:
         listed = F.col(words) if isinstance(words, str) else words
         texts = materialize(frame.withColumns({"_text": F.monotonically_increasing_id(), "_listed": listed}))
-        exploded = texts.selectExpr("_text", "posexplode(_listed) AS (place, word)")
-        in_order = F.expr("sort_array(collect_list(struct(place, entry))).entry AS _found")
+        exploded = texts.select("_text", F.posexplode("_listed").alias("place", "word"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias("_found")
         found = self._lookup.join(exploded, ["word"], "left").groupBy("_text").agg(in_order)
-        aligned = F.expr("IF(array_size(_listed) = 0, array(), _found)")
+        aligned = F.when(F.array_size("_listed") == 0, F.array()).otherwise(F.col("_found"))
         return texts.join(found, "_text", "left").withColumn(output, aligned).drop("_text", "_listed", "_found")

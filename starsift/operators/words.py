@@ -15,12 +15,12 @@ CLOUD_WORDS = 200
 def word_counts(frame: DataFrame, label: str, text: str) -> DataFrame:
     """How often each ``word`` of a cleaned text occurs under each non-null label, as ``n``."""
     words = drop_nulls(frame, label).select(label, F.explode(space_separated(text)).alias("word"))
-    return words.groupBy(label, "word").agg(F.expr("count(*) AS n"))
+    return words.groupBy(label, "word").agg(F.count("*").alias("n"))
 
 
 def with_label_share(counts: DataFrame, output: str) -> DataFrame:
     """Add the share of each word's occurrences that fall under the row's label. Meant for few labels."""
-    return counts.withColumn(output, F.expr("n / sum(n) OVER (PARTITION BY word)"))
+    return counts.withColumn(output, F.col("n") / F.sum("n").over(Window.partitionBy("word")))
 
 
 def top_words(counts: DataFrame, label: str, k: int = CLOUD_WORDS) -> DataFrame:

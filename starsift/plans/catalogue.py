@@ -21,7 +21,9 @@ def similar_items(spark: SparkSession, data_dir: str, title: str | None = None,
     vocabulary = Terms.most_frequent(movies, "synopsis", SEARCH_FEATURES, inputs.search_stop_words())
     matches = F.col("title").isNotNull() if title is None else F.col("title") == title
     nearest = similar_to_first(text_vectors(movies, "synopsis", vocabulary), matches, k)
-    return nearest.selectExpr("query_key AS query_movie_id", "rank", "key AS movie_id", "title", "similarity")
+    return nearest.select(
+        F.col("query_key").alias("query_movie_id"), "rank", F.col("key").alias("movie_id"), "title", "similarity"
+    )
 
 
 def id_by_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
@@ -82,4 +84,6 @@ def similar_movies_by_ratings(
 ) -> DataFrame:
     """Find the nearest neighbours of every well-supported movie, by the cosine of active users' ratings."""
     nearest = RatingLog().similar_items(min_support_filter(spark, data_dir, min_movie_ratings, min_user_ratings), k)
-    return nearest.selectExpr("key AS movie_id", "rank", "neighbour AS similar_movie_id", "similarity")
+    return nearest.select(
+        F.col("key").alias("movie_id"), "rank", F.col("neighbour").alias("similar_movie_id"), "similarity"
+    )

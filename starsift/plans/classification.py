@@ -153,7 +153,7 @@ def compare_classifiers(
     inputs = Inputs(spark, data_dir)
     words = inputs.word_vectors()
     pooled = words.mean_pool(with_star_class(inputs.reviews()), "review_text")
-    features = array_to_vector(F.expr(f"coalesce(embedding, array_repeat(0D, {words.width}))"))
+    features = array_to_vector(F.coalesce("embedding", F.array_repeat(F.lit(0.0), words.width)))
     rows = materialize(pooled.select("review_id", F.col("star_class").alias("actual"), features.alias("features")))
     split = splits.stratified_split(rows, "review_id", "actual")
     fits = [partial(classifier.fit, split.train, "actual", split.train_sizes) for classifier in classifiers.values()]
@@ -180,7 +180,9 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure in each department how well the lexicon's sentiment classes agree with the stars."""
     inputs = Inputs(spark, data_dir)
     scored = inputs.scorer()(with_star_class(drop_nulls(inputs.reviews(), "main_department")))
-    classes = scored.selectExpr("main_department", "star_class AS actual", "sentiment AS predicted")
+    classes = scored.select(
+        "main_department", F.col("star_class").alias("actual"), F.col("sentiment").alias("predicted")
+    )
     return metrics.evaluate(classes, ["accuracy", "weighted_f1"], ["main_department"])
 
 
@@ -238,7 +240,7 @@ def _split_vectors(spark: SparkSession, data_dir: str) -> splits.Split:
 def _split_cleaned_reviews(spark: SparkSession, data_dir: str) -> splits.Split:
     inputs = Inputs(spark, data_dir)
     cleaned = inputs.cleaner().clean(with_star_class(inputs.reviews()), "review_text")
-    rows = materialize(cleaned.selectExpr("review_id", "star_class AS actual", "cleaned_text"))
+    rows = materialize(cleaned.select("review_id", F.col("star_class").alias("actual"), "cleaned_text"))
     return splits.stratified_split(rows, "review_id", "actual")
 
 

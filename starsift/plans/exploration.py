@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators import products, profile, rows
 from starsift.operators.ordering import with_position
@@ -109,4 +110,4 @@ def random_item(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
 def single_review_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct author names, and those that wrote exactly one review."""
     authors = rows.drop_nulls(read_table(spark, data_dir, "reviews"), "reviewer_name").groupBy("reviewer_name").count()
-    return authors.selectExpr("count(*) AS n_reviewers", "count_if(count = 1) AS n_single")
+    return authors.agg(F.count("*").alias("n_reviewers"), F.count_if(F.col("count") == 1).alias("n_single"))

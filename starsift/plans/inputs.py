@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import star_class
 from starsift.operators.cleaning import DEFAULT_LANGUAGE, TextCleaner
@@ -57,7 +58,7 @@ class Inputs:
         return usable_vectors(self.table("labelled_vectors", spread=True), "features", LABELLED_VECTOR_WIDTH)
 
     def search_stop_words(self) -> DataFrame:
-        return self.table("stop_words").where("list_name = 'similarity'")
+        return self.table("stop_words").where(F.col("list_name") == "similarity")
 
     def cleaner(self, **options: str) -> TextCleaner:
         """Cleans in the language that the session's ``starsift.text.language`` names, by default English."""

@@ -76,7 +76,9 @@ def recommend_products(
     nearest, *_ = concurrently(spark, [
         search, lambda: _deliver_products(cleaned, outputs, part_bytes), lambda: _report_on_reviews(reviews, outputs),
     ])
-    return nearest.selectExpr("query_key.product_name AS query_name", "rank", *product_columns("key"), "similarity")
+    return nearest.select(
+        F.col("query_key.product_name").alias("query_name"), "rank", *product_columns("key"), "similarity"
+    )
 
 
 def similar_reviews(
@@ -95,17 +97,19 @@ def similar_reviews(
     name = F.lit(product_name).cast("string")
     nearest = similarity.similar_to_first(vectors, F.col("product_name") == name, k)
     by_name = nearest.groupBy("query_key", "product_name").agg(
-        F.expr("min(rank) AS rank"), F.expr("min(similarity) AS similarity"), F.expr("count(*) AS n_reviews")
+        F.min("rank").alias("rank"), F.min("similarity").alias("similarity"), F.count("*").alias("n_reviews")
     )
-    return by_name.withColumn("query_name", name).selectExpr(
-        "query_name", "query_key AS query_review_id", "rank", "product_name", "similarity", "n_reviews"
+    return by_name.withColumn("query_name", name).select(
+        "query_name", F.col("query_key").alias("query_review_id"), "rank", "product_name", "similarity", "n_reviews"
     )
 
 
 def approx_similar_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find about the nearest reviews for every review, without comparing each with all."""
     found = approximate_neighbours(materialize(_review_vectors(Inputs(spark, data_dir))), k)
-    return found.selectExpr("key AS review_id", "rank", "neighbour AS similar_review_id", "similarity")
+    return found.select(
+        F.col("key").alias("review_id"), "rank", F.col("neighbour").alias("similar_review_id"), "similarity"
+    )
 
 
 def audit_similar_reviews(spark: SparkSession, data_dir: str, n_probes: int = 200, k: int = TOP_K) -> DataFrame:
@@ -121,7 +125,7 @@ def product_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cosine_pairs(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """List every pair of products whose similarity reaches a threshold."""
-    return similarity.similar_pairs(_product_vectors(spark, data_dir).table, threshold).selectExpr(
+    return similarity.similar_pairs(_product_vectors(spark, data_dir).table, threshold).select(
         *product_columns("key", ("name_a", "main_department_a", "sub_department_a")),
         *product_columns("neighbour", ("name_b", "main_department_b", "sub_department_b")),
         "similarity",
@@ -131,10 +135,10 @@ def cosine_pairs(spark: SparkSession, data_dir: str, threshold: float = LINK_THR
 def product_families(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Group products that are linked, directly or through others, by very similar reviews."""
     vectors = _product_vectors(spark, data_dir).table
-    return connected_components(vectors.select("key"), similarity.similarity_links(vectors, threshold)).selectExpr(
+    return connected_components(vectors.select("key"), similarity.similarity_links(vectors, threshold)).select(
         *product_columns("key"),
         *product_columns("root", ("family_name", "family_main_department", "family_sub_department")),
-        "size AS family_size",
+        F.col("size").alias("family_size"),
     )
 
 
@@ -167,12 +171,14 @@ def match_new_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     """For every message of the feed, find the stored products whose reviews read most like it."""
     inputs = Inputs(spark, data_dir)
     cleaner = inputs.cleaner()
-    messages = cleaner.clean(inputs.new_messages(), "review_text").selectExpr("message_id AS key", "cleaned_text")
+    messages = cleaner.clean(inputs.new_messages(), "review_text").select(
+        F.col("message_id").alias("key"), "cleaned_text"
+    )
     messages, products = concurrently(spark, [
         partial(materialize, messages), lambda: _count_products(inputs, inputs.cleaned_product_texts(cleaner)),
     ])
     matches = similarity.best_matches(text_vectors(messages, "cleaned_text", products.vocabulary), products.table, k)
-    return matches.selectExpr("key AS message_id", "rank", *product_columns("neighbour"), "similarity")
+    return matches.select(F.col("key").alias("message_id"), "rank", *product_columns("neighbour"), "similarity")
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str, k: int = TOP_K, approximate: bool = False) -> DataFrame:
@@ -181,7 +187,9 @@ def recommend_for_user(spark: SparkSession, data_dir: str, k: int = TOP_K, appro
     With ``approximate``, the products' neighbours are those of ``approx_similar_products``.
     """
     offers = recommend(*_histories_and_neighbours(spark, data_dir, approximate), k)
-    return offers.selectExpr("user AS reviewer_name", "rank", *product_columns("neighbour"), "affinity", "score")
+    return offers.select(
+        F.col("user").alias("reviewer_name"), "rank", *product_columns("neighbour"), "affinity", "score"
+    )
 
 
 def evaluate_recommendations(
@@ -202,14 +210,14 @@ def _product_vectors(spark: SparkSession, data_dir: str) -> ProductVectors:
 
 
 def _review_vectors(inputs: Inputs, *columns: str) -> DataFrame:
-    documents = materialize(inputs.cleaned_reviews().selectExpr("review_id AS key", "cleaned_text", *columns))
+    documents = materialize(inputs.cleaned_reviews().select(F.col("review_id").alias("key"), "cleaned_text", *columns))
     vocabulary = Terms.most_frequent(documents, "cleaned_text", SEARCH_FEATURES, inputs.search_stop_words())
     return text_vectors(documents, "cleaned_text", vocabulary)
 
 
 def _product_pairs(neighbours: DataFrame) -> DataFrame:
     query, found = product_columns("key", _QUERY_PRODUCT), product_columns("neighbour")
-    return neighbours.selectExpr(*query, "rank", *found, "similarity")
+    return neighbours.select(*query, "rank", *found, "similarity")
 
 
 def _histories_and_neighbours(spark: SparkSession, data_dir: str, approximate: bool) -> tuple[DataFrame, DataFrame]:
@@ -240,5 +248,6 @@ def _deliver_products(cleaned: DataFrame, outputs: Outputs, part_bytes: int) ->
 
 
 def _report_on_reviews(reviews: DataFrame, outputs: Outputs) -> None:
-    n_names, n_null_texts = reviews.selectExpr("count(DISTINCT product_name)", "count_if(review_text IS NULL)").first()
+    counts = reviews.agg(F.count_distinct("product_name"), F.count_if(F.col("review_text").isNull()))
+    n_names, n_null_texts = counts.first()
     outputs.report(n_product_names=n_names, n_null_texts_dropped=n_null_texts)

@@ -46,7 +46,7 @@ def pca_transform(spark: SparkSession, data_dir: str, model_dir: str | None = No
         model = PcaModel.fit(materialize(drop_nulls(vectors, "class_label")))
     else:
         model = PcaModel.load(spark, model_dir)
-    return model.transform(vectors.where("class_label IS NULL")).select("sample_id", "components")
+    return model.transform(vectors.where(F.col("class_label").isNull())).select("sample_id", "components")
 
 
 def pca_named_columns(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import highest_first
@@ -133,13 +133,14 @@ def cleaning_effect_on_sentiment(spark: SparkSession, data_dir: str) -> DataFram
     """Measure how often and how far cleaning moves a review from one sentiment class to another."""
     inputs = Inputs(spark, data_dir)
     cleaner, analyzer = concurrently(spark, [inputs.cleaner, inputs.analyzer])
-    raw = analyzer.score(inputs.reviews(), "review_text").selectExpr("review_text", "compound AS raw_compound")
+    raw = analyzer.score(inputs.reviews(), "review_text").select("review_text", F.col("compound").alias("raw_compound"))
     both = analyzer.score(cleaner.clean(raw, "review_text"), "cleaned_text")
     moves = both.groupBy(
         sentiment_class("raw_compound").alias("raw_sentiment"), sentiment_class().alias("cleaned_sentiment")
-    ).agg(F.expr("count(*) AS n"), F.expr("avg(abs(compound - raw_compound)) AS mean_abs_change"))
+    ).agg(F.count("*").alias("n"), F.avg(F.abs(F.col("compound") - F.col("raw_compound"))).alias("mean_abs_change"))
     # The window spans nine rows at most.
-    return moves.selectExpr("raw_sentiment", "cleaned_sentiment", "n", "n / sum(n) OVER () AS share", "mean_abs_change")
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return moves.select("raw_sentiment", "cleaned_sentiment", "n", share.alias("share"), "mean_abs_change")
 
 
 def product_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,7 +63,7 @@ def group_by_tile(rows: DataFrame, n_tiles: int, tiles_per_task: int = 1) -> Gro
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_waves = min(math.ceil(n_tiles / tiles_per_task / cores), MAX_TASKS_PER_CORE)
     n_tasks = max(1, min(n_tiles, n_waves * cores))
-    placed = rows.selectExpr("*", f"int(tile % {n_tasks}) AS task")
+    placed = rows.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
     return placed.repartitionById(n_tasks, "task").groupBy("task", "tile")
 
 

@@ -120,28 +120,30 @@ class ExportFolder:
         return self.real_names.join(rows, ["stored_name"], "left")
 
     def _checked(self, raw: DataFrame) -> DataFrame:
-        missing = ", ".join(f"'{word}'" for word in MISSING_VALUE_WORDS)
-        rebuilt = f"to_csv(struct({', '.join(self.fields)}, surplus_field), map('escape', '\"'))"
+        record, key, star = F.col("record"), F.col("review_id"), F.col("review_star")
+        rebuilt = F.to_csv(F.struct(*self.fields, "surplus_field"), {"escape": '"'})
         # An unquoted last field still holds the CR of a CRLF.
         last = self.fields[-1]
         fields = (
             self._with_file_name(raw)
-            .where("record IS DISTINCT FROM ''")
-            .withColumn(last, F.expr(rf"""IF(endswith(record, '"'), {last}, regexp_replace({last}, r'\r\z', ''))"""))
-            .selectExpr(
+            .where(~record.eqNullSafe(""))
+            .withColumn(last, F.when(record.endswith('"'), F.col(last)).otherwise(F.regexp_replace(last, r"\r\z", "")))
+            .select(
                 "file_name",
-                f"coalesce(record, {rebuilt}) AS record",
-                *(f"IF({name} IN ({missing}), NULL, {name}) AS {name}" for name in REVIEW_COLUMNS),
+                F.coalesce(record, rebuilt).alias("record"),
+                *(F.when(~F.col(name).isin(*MISSING_VALUE_WORDS), F.col(name)).alias(name) for name in REVIEW_COLUMNS),
             )
         )
         whole_record = rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.fields) - 1}}}\z"
-        reason = f"""CASE WHEN record NOT RLIKE r'{whole_record}' THEN 'bad_shape'
-                          WHEN review_id IS NULL OR review_id NOT RLIKE r'{_KEY}' THEN 'bad_key'
-                          WHEN review_star NOT RLIKE r'{_STAR}' THEN 'bad_star' END"""
+        reason = (
+            F.when(~record.rlike(whole_record), "bad_shape")
+            .when(key.isNull() | ~key.rlike(_KEY), "bad_key")
+            .when(~star.rlike(_STAR), "bad_star")
+        )
         return fields.withColumns({
-            "reason": F.expr(reason),
-            "review_id": F.expr("try_cast(review_id AS bigint)"),
-            "review_star": F.expr("try_cast(review_star AS double)"),
+            "reason": reason,
+            "review_id": key.try_cast("long"),
+            "review_star": star.try_cast("double"),
         })
 
 
@@ -193,30 +195,30 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
 
 def mark_key_conflicts(records: DataFrame) -> DataFrame:
     """Reject sound records that share a review_id but not their content. ``records`` is read twice."""
-    versions = records.where("reason IS NULL").select(*REVIEW_COLUMNS).distinct()
-    conflicts = versions.groupBy("review_id").count().where("count > 1").selectExpr("review_id", "true AS _conflict")
+    versions = records.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS).distinct()
+    conflicts = versions.groupBy("review_id").agg((F.count("*") > 1).alias("_conflict")).where(F.col("_conflict"))
     marked = join_lookup(records, conflicts, ["review_id"], "left")
-    reason = F.expr("coalesce(reason, IF(_conflict, 'key_conflict', NULL))")
+    reason = F.coalesce("reason", F.when(F.col("_conflict"), "key_conflict"))
     return marked.withColumn("reason", reason).drop("_conflict")
 
 
 def accepted_reviews(records: DataFrame) -> DataFrame:
     """The review table: the records with nothing against them, a resent one counting once."""
-    return records.where("reason IS NULL").select(*REVIEW_COLUMNS).distinct()
+    return records.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS).distinct()
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The quarantine: each rejected record's file, reason and source text."""
-    return records.where("reason IS NOT NULL").select("file_name", "reason", "record").hint("rebalance")
+    return records.where(F.col("reason").isNotNull()).select("file_name", "reason", "record").hint("rebalance")
 
 
 def validation_report(records: DataFrame, file_names: DataFrame) -> DataFrame:
     """For every file, the number of its records by outcome."""
-    outcomes = records.selectExpr("file_name", "coalesce(reason, 'good') AS outcome", "review_text IS NULL AS no_text")
+    outcomes = records.select("file_name", F.coalesce("reason", F.lit("good")).alias("outcome"), "review_text")
     return outcomes.unionByName(file_names, allowMissingColumns=True).groupBy("file_name").agg(
-        F.expr("count(outcome) AS n_records"),
-        *(F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in (*REASONS, "good")),
-        F.expr("count_if(outcome = 'good' AND no_text) AS n_null_text"),
+        F.count("outcome").alias("n_records"),
+        *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in (*REASONS, "good")),
+        F.count_if((F.col("outcome") == "good") & F.col("review_text").isNull()).alias("n_null_text"),
     )
 
 

@@ -34,8 +34,9 @@ def builtin_stop_words(spark: SparkSession, languages: Sequence[str] = ("english
 
 def read_lemmas(spark: SparkSession, path: str, language: str) -> DataFrame:
     """``lemmas`` from lines of a lemma, a tab and one of its forms. An ambiguous form gets its smallest lemma."""
-    pairs = _fields(spark, path, r"\t").selectExpr("lower(fields[1]) AS form", "lower(fields[0]) AS lemma")
-    return pairs.groupBy(F.lit(language).alias("lang"), "form").agg(F.min("lemma").alias("lemma"))
+    lemma, form = F.lower(F.col("fields")[0]), F.lower(F.col("fields")[1])
+    lines = _fields(spark, path, r"\t")
+    return lines.groupBy(F.lit(language).alias("lang"), form.alias("form")).agg(F.min(lemma).alias("lemma"))
 
 
 def read_sentiment_lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +47,8 @@ def read_sentiment_lexicon(spark: SparkSession, path: str) -> DataFrame:
         *((word, "negator", 0.0) for word in NEGATORS),
     ]
     fixed = small_table(spark, modifiers, "token string, kind string, valence double")
-    listed = _fields(spark, path, r"\t").selectExpr("lower(fields[0]) AS token", "double(fields[1]) AS valence")
+    token, valence = F.lower(F.col("fields")[0]), F.col("fields")[1].cast("double")
+    listed = _fields(spark, path, r"\t").select(token.alias("token"), valence.alias("valence"))
     words = listed.groupBy("token", F.lit("word").alias("kind")).agg(F.avg("valence").alias("valence"))
     return words.join(fixed, "token", "left_anti").unionByName(fixed)
 
@@ -54,11 +56,11 @@ def read_sentiment_lexicon(spark: SparkSession, path: str) -> DataFrame:
 def read_token_vectors(spark: SparkSession, path: str) -> DataFrame:
     """``token_vectors`` from the text format of GloVe and word2vec: a token and its numbers on each line."""
     # word2vec files begin with a line of two numbers, the size of the table.
-    lines = _fields(spark, path, " ").where("array_size(fields) > 2")
-    numbers = "CAST(slice(fields, 2, array_size(fields)) AS array<float>)"
-    return lines.groupBy(F.expr("fields[0] AS token")).agg(F.expr(f"min({numbers}) AS embedding"))
+    lines = _fields(spark, path, " ").where(F.array_size("fields") > 2)
+    numbers = F.slice("fields", 2, F.array_size("fields")).cast("array<float>")
+    return lines.groupBy(F.col("fields")[0].alias("token")).agg(F.min(numbers).alias("embedding"))
 
 
 def _fields(spark: SparkSession, path: str, separator: str) -> DataFrame:
     lines = spark.read.text(path).select(F.split(F.rtrim("value"), separator).alias("fields"))
-    return lines.where("array_size(fields) > 1")
+    return lines.where(F.array_size("fields") > 1)
