@@ -29,9 +29,6 @@ class SparseRows(NamedTuple):
         kept = np.isin(self.columns, columns)
         return SparseRows(self.n_rows, self.rows[kept], np.searchsorted(columns, self.columns[kept]), self.values[kept])
 
-    def squared(self) -> SparseRows:
-        return self._replace(values=self.values**2)
-
     def squared_lengths(self) -> np.ndarray:
         return np.bincount(self.rows, self.values**2, self.n_rows)
 

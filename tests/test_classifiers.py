@@ -64,8 +64,7 @@ def test_logistic_models_fitted_together_each_reach_their_own_minimum(spark, n_c
     matrix[:, 0], matrix[:, 1] = 1e-4 * matrix[:, 0], 3
     folds = stratified_folds(examples(spark, matrix, labels).coalesce(2), "id", "label", 2)
     fold = np.array([row.fold for row in folds.rows.orderBy("id").collect()])
-    solver = "sparse" if width > 100 else "mllib"
-    trials = [Trial(LogisticRegression(0.1, solver=solver)), Trial(LogisticRegression(3, solver=solver), left_out=1)]
+    trials = [Trial(LogisticRegression(0.1)), Trial(LogisticRegression(3), left_out=1)]
     for trial, model in zip(trials, fit_trials(trials, folds, "label")):
         seen = fold != trial.left_out
         expected = brute_force.logistic_probabilities(matrix[seen], labels[seen], matrix, trial.classifier.c)
@@ -73,15 +72,16 @@ def test_logistic_models_fitted_together_each_reach_their_own_minimum(spark, n_c
         assert np.array(found) == pytest.approx(expected, abs=0.003)
 
 
-def test_stock_phrases_and_copies_do_not_slow_the_wide_solver(spark):
+def test_stock_phrases_copies_and_faint_terms_do_not_stall_the_solver(spark):
     random = np.random.default_rng(19)
     phrases = (random.random((40, 700)) < 0.01).astype(float)
     used = random.random((900, 40)) < 0.08
     matrix = used @ phrases + (random.random((900, 700)) < 0.002)
     matrix[::3] = phrases[0]
+    matrix[:, ::4] *= random.uniform(0.005, 0.05, 175)
     labels = (used @ random.normal(size=(40, 3)) + random.normal(size=(900, 3))).argmax(axis=1)
     rows = materialize(examples(spark, matrix, labels).coalesce(2))
-    model = LogisticRegression(max_iterations=25, solver="sparse").fit(rows, "label")
+    model = LogisticRegression(max_iterations=150).fit(rows, "label")
     found = [row.votes for row in model.with_votes(rows, "votes").drop("features").orderBy("id").collect()]
     assert np.array(found) == pytest.approx(brute_force.logistic_probabilities(matrix, labels, matrix, 1), abs=0.003)
 
