@@ -69,7 +69,7 @@ class Strip(NamedTuple):
 
 
 def best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, only_positive: bool) -> pa.Table:
-    """Each query's ``k`` best (key, neighbour, similarity) pairs."""
+    """Each query's ``k`` best (key, neighbour, similarity) pairs. Either block may be empty."""
     candidates = _in_key_order(candidates)
     candidates = candidates.take(_first_copies(candidates, k))
     return _as_table(queries, candidates, _chosen(queries, candidates, lambda strip: strip.highest(k, only_positive)))

@@ -15,6 +15,7 @@ from starsift.runtime import materialize, spread_by
 from starsift.sources.versioned import VersionedTable
 
 PRODUCT = ("product_name", "main_department", "sub_department")
+QUERY_PRODUCT = ("query_name", "query_main_department", "query_sub_department")
 
 TEXT_PART_BYTES = 32 << 20
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import cosine
 from starsift.functions.columns import constant, highest_first
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
 from starsift.operators.tiles import compare_with_candidates, compare_within_terms
@@ -57,6 +57,34 @@ def nearest_neighbours(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     return best_per_key(_shortlist(vectors, vectors, k + 1, False).where(F.col("key") != F.col("neighbour")), k)
 
 
+def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TOP_K) -> DataFrame:
+    """The ``nearest_neighbours`` of ``vectors``, worked out from the result ``stored`` for their earlier state.
+
+    Each list carries the ``version`` of its row's vector. A row is searched anew only if it has changed, or one of
+    its neighbours has changed or gone. Any other list can only be entered by a changed row, so it meets just those.
+    If nothing has changed, ``stored`` itself is returned.
+    """
+    current = materialize(vectors.select("key", "vector", F.struct(_digest(), F.lit(k)).alias("version")))
+    versions = current.select("key", "version")
+    if stored is None:
+        return nearest_neighbours(current, k).join(versions, "key")
+    changed = materialize(current.join(stored, ["key", "version"], "left_anti"))
+    replaced = stored.where(F.col("rank") == 1).join(versions, ["key", "version"], "left_anti")
+    outdated = Lookup(replaced.select(F.col("key").alias("neighbour")))
+    if outdated.n_rows == 0 and changed.isEmpty():
+        return stored
+
+    spoilt = outdated.join(stored, ["neighbour"], "left_semi").select("key").union(changed.select("key"))
+    searched, intact = (materialize(current.join(spoilt, "key", how)) for how in ("left_semi", "left_anti"))
+    shortlist = (
+        stored.join(intact, "key", "left_semi")
+        .select("key", "neighbour", "similarity")
+        .union(_shortlist(intact, changed, k, False))
+        .union(_shortlist(searched, current, k + 1, False).where(F.col("key") != F.col("neighbour")))
+    )
+    return best_per_key(shortlist, k).join(versions, "key")
+
+
 def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank)."""
     return best_per_key(_shortlist(queries, candidates, k, True), k)

@@ -19,6 +19,7 @@ from starsift.runtime import materialize, spread_by
 from starsift.sources.versioned import VersionedTable
 
 VERSION = ("version_at", "message_id")
+SENTIMENT_MEASURES = ("review_star", "compound", "sentiment")
 
 
 def as_first_versions(reviews: DataFrame) -> DataFrame:
@@ -59,10 +60,15 @@ def merge_reviews(table: VersionedTable, messages: DataFrame) -> None:
         table.upsert(changes)
 
 
-def score_versions(versions: DataFrame, score: Callable[[DataFrame], DataFrame], *extra: str) -> DataFrame:
+def score_versions(
+    versions: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    *extra: str,
+    measures: Sequence[str] = SENTIMENT_MEASURES,
+) -> DataFrame:
     """What is stored of a version. One without text is kept too, unscored, so that no older one can bring it back."""
     flagged = versions.withColumn("has_text", F.col("review_text").isNotNull()).fillna({"review_text": ""})
-    kept = ["review_id", *VERSION, *PRODUCT, "review_star", "has_text", "compound", "sentiment", *extra]
+    kept = ["review_id", *VERSION, *PRODUCT, "has_text", *measures, *extra]
     return score(flagged).select(*kept)
 
 
@@ -70,17 +76,18 @@ def score_versions(versions: DataFrame, score: Callable[[DataFrame], DataFrame],
 class ProductSummary:
     """A table of ``products`` that is kept in step with a table of scored ``reviews``.
 
-    ``score`` adds ``compound`` and ``sentiment`` to reviews, and ``summarise`` groups such reviews by product.
+    ``score`` adds the ``measures`` to reviews, and ``summarise`` groups such reviews by product.
     """
 
     reviews: VersionedTable
     products: VersionedTable
     score: Callable[[DataFrame], DataFrame]
     summarise: Callable[[DataFrame], DataFrame]
+    measures: Sequence[str] = SENTIMENT_MEASURES
 
     def build(self, versions: DataFrame) -> None:
         """Write both tables from scratch."""
-        scored = materialize(score_versions(versions, self.score))
+        scored = materialize(score_versions(versions, self.score, measures=self.measures))
         self.products.write(self.summarise(self._counted(scored)))
         self.reviews.write(scored)
 
@@ -91,7 +98,7 @@ class ProductSummary:
         """
         stored = self.reviews.read()
         newer = spread_by(newer_versions(messages, self.reviews, PRODUCT), "review_id")
-        changes = Lookup(score_versions(newer, self.score, "previous"))
+        changes = Lookup(score_versions(newer, self.score, "previous", measures=self.measures))
         if changes.n_rows == 0:
             return
         changed = changes.table.drop("previous")

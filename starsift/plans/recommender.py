@@ -15,6 +15,7 @@ from starsift.operators.joins import Lookup
 from starsift.operators.neighbours import BLOCK_ROWS, approximate_neighbours, neighbour_quality
 from starsift.operators.products import (
     PRODUCT,
+    QUERY_PRODUCT,
     TEXT_PART_BYTES,
     product_columns,
     product_key,
@@ -35,8 +36,6 @@ from starsift.sources.versioned import Outputs
 
 LINK_THRESHOLD = 0.7
 
-_QUERY_PRODUCT = ("query_name", "query_main_department", "query_sub_department")
-
 
 def recommend_products(
     spark: SparkSession,
@@ -216,7 +215,7 @@ def _review_vectors(inputs: Inputs, *columns: str) -> DataFrame:
 
 
 def _product_pairs(neighbours: DataFrame) -> DataFrame:
-    query, found = product_columns("key", _QUERY_PRODUCT), product_columns("neighbour")
+    query, found = product_columns("key", QUERY_PRODUCT), product_columns("neighbour")
     return neighbours.select(*query, "rank", *found, "similarity")
 
 

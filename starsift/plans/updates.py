@@ -6,9 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.products import PRODUCT, product_medians
+from starsift.operators.products import (
+    PRODUCT,
+    QUERY_PRODUCT,
+    product_columns,
+    product_key,
+    product_medians,
+    with_product,
+)
+from starsift.operators.search_vectors import SEARCH_FEATURES, sum_by_product, text_vectors
+from starsift.operators.similarity import TOP_K, refresh_neighbours
 from starsift.operators.updates import VERSION, ProductSummary, as_first_versions, merge_reviews, start_review_table
+from starsift.operators.vocabulary import Terms
 from starsift.plans.inputs import Inputs
+from starsift.runtime import small_table
 from starsift.sources.versioned import Outputs
 
 
@@ -35,3 +46,39 @@ def refresh_product_sentiment(spark: SparkSession, data_dir: str, output_dir: st
         summary.build(as_first_versions(inputs.reviews()))
     summary.apply(inputs.table("review_feed"))
     return summary.products.read()
+
+
+def refresh_similar_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
+) -> DataFrame:
+    """Keep every product's nearest products up to date with the feed, without fitting the vocabulary again.
+
+    The first run fixes the ``terms`` from the stored reviews, and writes ``review_vectors``, ``product_vectors`` and
+    ``neighbour_lists``. From then on only changed reviews are cleaned, and only affected lists are searched.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    cleaner, terms, lists = inputs.cleaner(), outputs.table("terms"), outputs.table("neighbour_lists")
+    if not terms.exists():
+        cleaned = cleaner.clean(with_product(inputs.reviews()), "review_text")
+        fitted = Terms.most_frequent(cleaned, "cleaned_text", SEARCH_FEATURES, inputs.search_stop_words())
+        terms.write(small_table(spark, zip(fitted.terms), "term string"))
+    vocabulary = Terms(sorted(row.term for row in terms.read().collect()))
+    summary = ProductSummary(
+        reviews=outputs.table("review_vectors", ["review_id"]),
+        products=outputs.table("product_vectors", PRODUCT),
+        score=lambda reviews: text_vectors(cleaner.clean(reviews, "review_text"), "cleaned_text", vocabulary),
+        summarise=sum_by_product,
+        measures=["vector"],
+    )
+
+    def update_lists() -> DataFrame:
+        stored = lists.read() if lists.exists() else None
+        current = refresh_neighbours(summary.products.read().select(product_key().alias("key"), "vector"), stored, k)
+        return stored if current is stored else lists.write(current)
+
+    if not summary.reviews.exists():
+        summary.build(as_first_versions(inputs.reviews()))
+        update_lists()
+    summary.apply(inputs.table("review_feed"))
+    query, neighbour = product_columns("key", QUERY_PRODUCT), product_columns("neighbour")
+    return update_lists().select(*query, "rank", *neighbour, "similarity")

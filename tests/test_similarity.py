@@ -56,6 +56,17 @@ def test_dense_neighbours_may_be_negative_or_few(spark, monkeypatch, n_rows, row
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 10))
 
 
+def test_refreshed_lists_follow_changed_new_and_removed_rows(spark):
+    old = word_counts(90)
+    stored = materialize(similarity.refresh_neighbours(sparse_table(spark, old), None, 3))
+    assert similarity.refresh_neighbours(sparse_table(spark, old), stored, 3) is stored
+    edited = np.vstack([old, 2 * old[[5, 8]]])
+    edited[[1, 11]] = old[[14, 0]]
+    for matrix in (edited, old[:80]):
+        found = similarity.refresh_neighbours(sparse_table(spark, matrix), stored, 3).drop("version")
+        assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 3))
+
+
 def test_huge_counts_and_sparse_rows_lose_no_precision(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 60)
     rng = np.random.default_rng(17)

@@ -19,6 +19,7 @@ from tests.odd_tables import odd_tables, write_table
 FEED_JOBS = [
     updates.upsert_reviews,
     updates.refresh_product_sentiment,
+    updates.refresh_similar_products,
     streams.stream_review_sentiment,
     streams.stream_product_sentiment,
     streams.stream_daily_sentiment,
