@@ -50,7 +50,8 @@ def test_one_row_of_each_group_stays(odd_documents, expected):
     assert kept.dtypes == odd_documents.dtypes
     groups = near_groups([int(fingerprint, 16) for _, fingerprint, _ in expected], 4)
     first_ids = {groups[int(fingerprint, 16)]: first_id for _, fingerprint, first_id in expected}
-    assert Counter((groups[plain_simhash(row.text)], row.doc_id) for row in kept.collect()) == Counter(first_ids.items())
+    kept_ids = Counter((groups[plain_simhash(row.text)], row.doc_id) for row in kept.collect())
+    assert kept_ids == Counter(first_ids.items())
 
 
 @pytest.mark.parametrize("max_distance", [1, 4])
