@@ -130,7 +130,8 @@ def _pairs_under_term(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, thr
     sides = [sparse_rows(block["vector"]).unit() for block in (left, right)]
     reaches = [np.sqrt(np.bincount(side.rows, side.values**2 * ~is_rarer[side.columns], side.n_rows)) for side in sides]
     left_order, right_order = (np.argsort(reach, stable=True) for reach in reaches)
-    firsts = np.searchsorted(reaches[1][right_order], (threshold - _SINGLE_ERROR) / reaches[0][left_order])
+    needed = (threshold - _SINGLE_ERROR) / reaches[0][left_order].clip(min=_SINGLE_ERROR)
+    firsts = np.searchsorted(reaches[1][right_order], needed)
     if left is right:
         firsts = np.maximum(firsts, np.arange(len(left)) + 1)
     rarer = np.intersect1d(*(side.columns[is_rarer[side.columns]] for side in sides))

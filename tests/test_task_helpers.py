@@ -48,8 +48,9 @@ def test_links_connect_what_pairs_connect(matrix, threshold):
     block, nodes = as_block(matrix), range(len(matrix))
     scores = brute_force.cosine_matrix(matrix, matrix).round(9)
     pairs = [(a, b) for a in nodes for b in nodes if a < b and scores[a, b] >= threshold]
-    assert sorted((a, b) for a, b, _ in rows_of(cosine.pairs_in_tile(block, block, threshold)) if a < b) == pairs
-    links = rows_of(cosine.link_tile(block, block, threshold))
+    found = rows_of(cosine.pairs_in_tile(block, block, np.zeros(5, bool), threshold))
+    assert sorted((min(a, b), max(a, b)) for a, b, _ in found) == pairs
+    links = rows_of(cosine.link_tile(block, block, np.zeros(5, bool), threshold))
     assert brute_force.component_roots(nodes, links) == brute_force.component_roots(nodes, pairs)
 
 

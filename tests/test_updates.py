@@ -92,7 +92,7 @@ def test_a_job_resumes_where_it_stopped(spark, tmp_path, configure, job):
         run_and_check(spark, arrivals, job)
 
 
-@pytest.mark.parametrize("job", [updates.upsert_reviews, updates.refresh_product_sentiment])
+@pytest.mark.parametrize("job", FEED_JOBS[:3])
 def test_applying_the_same_messages_again_writes_nothing(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, str(tmp_path))
     written = set(tmp_path.rglob("*"))
@@ -134,7 +134,7 @@ def test_streamed_exports_are_quarantined_with_file_and_reason(spark, odd_dir, t
     assert all(row.record for row in quarantined)
 
 
-@pytest.mark.parametrize("job", FEED_JOBS[2:7])
+@pytest.mark.parametrize("job", FEED_JOBS[3:8])
 def test_text_streams_join_dictionaries_that_are_too_large_to_inline(spark, odd_dir, configure, job):
     configure(INLINE_ROWS_SETTING, 0)
     assert_same_table(job(spark, odd_dir).toArrow(), sql_result(job.__name__, odd_dir))
