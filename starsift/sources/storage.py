@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+FACTS_FILE = "_version.json"
 
 
 class NotFittedError(ValueError):
@@ -49,6 +50,10 @@ class Location:
         entries = self._file_system.listStatus(self._handle) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def write_json(self, value: Any) -> None:
         """Create this file. It is an error if it exists."""
         stream = self._file_system.create(self._handle, False)
@@ -74,7 +79,7 @@ def new_version(folder: Location, **facts: Any) -> Iterator[Location]:
     """
     version = folder / f"v{max(_version_numbers(folder), default=0) + 1:08d}"
     yield version
-    (version / "_version.json").write_json(facts)
+    (version / FACTS_FILE).write_json(facts)
     (version / COMMIT_MARKER).write_json(True)
 
 
@@ -83,7 +88,7 @@ def committed_versions(folder: Location) -> Iterator[tuple[Location, dict]]:
     for number in sorted(_version_numbers(folder), reverse=True):
         version = folder / f"v{number:08d}"
         if (version / COMMIT_MARKER).exists():
-            yield version, (version / "_version.json").read_json()
+            yield version, (version / FACTS_FILE).read_json()
 
 
 def save_facts(folder: Location, **facts: Any) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
 from itertools import islice
@@ -15,11 +16,13 @@ from pyspark.sql.types import StructType
 from starsift.operators.joins import Lookup
 from starsift.operators.ordering import top_per_group
 from starsift.runtime import new_work_folder
-from starsift.sources.storage import Location, committed_versions, new_version, save_facts
+from starsift.sources.storage import FACTS_FILE, Location, committed_versions, new_version, save_facts
 
 log = logging.getLogger(__name__)
 
 MAX_CHANGE_SETS = 16
+# The snapshot is written anew only when the changes to it have reached this share of its size.
+REWRITE_SHARE = 0.2
 
 
 class VersionedTable:
@@ -54,7 +57,7 @@ class VersionedTable:
             changes = changes.unionByName(removed_keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         self._commit(changes, is_snapshot=False, **facts)
         if n_layers > MAX_CHANGE_SETS:
-            self.write(self.read(), **facts)
+            self._compact(**facts)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch, unless they are there already, to a table that only ever grows."""
@@ -95,11 +98,17 @@ class VersionedTable:
         if not change_sets:
             return snapshot
         key = self.key or versions[0][1]["key"]
-        aged = [change_set.withColumn("_age", F.lit(age)) for age, change_set in enumerate(change_sets)]
-        changes = reduce(DataFrame.unionByName, aged)
-        newest = top_per_group(changes, key, ["_age"], 1, "_rank") if len(aged) > 1 else changes
-        untouched = snapshot.join(changes, key, "left_anti")
-        return newest.where(~F.col("_removed")).select(snapshot.columns).unionByName(untouched)
+        untouched = snapshot.join(reduce(DataFrame.unionByName, change_sets), key, "left_anti")
+        return _last_changes(change_sets, key).where(~F.col("_removed")).select(snapshot.columns).unionByName(untouched)
+
+    def _compact(self, **facts: Any) -> None:
+        """Fold the change sets into one. Only when they are large beside the snapshot is that read and rewritten."""
+        *changes, (snapshot, _) = self._layers()
+        if sum(version.n_bytes() for version, _ in changes) >= REWRITE_SHARE * snapshot.n_bytes():
+            self.write(self.read(), **facts)
+        else:
+            folded = _last_changes([self._scan(*change_set) for change_set in changes], self.key)
+            self._commit(folded, is_snapshot=False, all_changes_since=posixpath.basename(snapshot.path), **facts)
 
     def _has_batch(self, batch_id: int) -> bool:
         return any(facts.get("batch_id") == batch_id for _, facts in islice(committed_versions(self.folder), 1))
@@ -112,6 +121,9 @@ class VersionedTable:
         layers = []
         for version, facts in committed_versions(self.folder):
             layers.append((version, facts))
+            if "all_changes_since" in facts:
+                snapshot = self.folder / facts["all_changes_since"]
+                return [*layers, (snapshot, (snapshot / FACTS_FILE).read_json())]
             if facts["is_snapshot"]:
                 break
         return layers
@@ -136,6 +148,14 @@ class VersionedTable:
         return rows.drop("_bucket")
 
 
+def _last_changes(change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's last change, be it a removal, in change sets that are given newest first."""
+    if len(change_sets) == 1:
+        return change_sets[0]
+    aged = [change_set.withColumn("_age", F.lit(age)) for age, change_set in enumerate(change_sets)]
+    return top_per_group(reduce(DataFrame.unionByName, aged), key, ["_age"], 1, "_rank").drop("_age", "_rank")
+
+
 class Outputs:
     """The folder where a job delivers its tables, models and report; a fresh shared one by default."""
 

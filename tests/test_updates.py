@@ -12,6 +12,7 @@ from starsift.operators.word_table import INLINE_ROWS_SETTING
 from starsift.plans import streams, updates
 from starsift.runtime import small_table
 from starsift.sources import versioned
+from starsift.sources.storage import committed_versions
 from starsift.sources.versioned import VersionedTable
 from tests.comparison import assert_same_table, sql_result
 from tests.odd_tables import odd_tables, write_table
@@ -73,6 +74,30 @@ def test_changes_are_laid_over_the_snapshot_and_folded_into_it(spark, tmp_path,
     assert dict(first.collect()) == {1: "a", 2: "b", 3: "c"}
 
 
+@pytest.mark.parametrize("n_buckets", [None, 4])
+def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(spark, tmp_path, monkeypatch, n_buckets):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    table = VersionedTable(spark, str(tmp_path), ["key"], n_buckets)
+    key = F.col("id").cast("int").alias("key")
+    expected = dict(table.write(spark.range(20_000).select(key, F.md5(key.cast("string")).alias("value"))).collect())
+    for step in range(5):
+        table.upsert(pairs(spark, {-1: str(step), step: "new"}), small_table(spark, [(step + 3,)], "key int"))
+        expected |= {-1: str(step), step: "new"}
+        del expected[step + 3]
+    assert dict(VersionedTable(spark, str(tmp_path)).read().collect()) == expected
+    assert [facts["is_snapshot"] for _, facts in committed_versions(table.folder)].count(True) == 1
+    assert len({file.partition(tmp_path.name)[2].split("/")[1] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_batch_that_ends_in_folding_is_not_added_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr(versioned, "REWRITE_SHARE", 1000)
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    for batch_id in (0, 1, 2, 2):
+        table.add(small_table(spark, [(7, 1)], "key int, n bigint"), batch_id)
+    assert table.read().collect() == [(7, 3)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
     table.write(pairs(spark, {1: "a"}))
