@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
-from starsift.functions.cosine import Strip
+from starsift.functions.cosine import STRIP_ROWS, Strip
 from starsift.functions.graphs import cascade
 from starsift.operators.joins import Lookup
+from starsift.operators.ordering import with_position
 from starsift.operators.rows import drop_nulls
 from starsift.operators.similarity import TOP_K, best_per_key
 from starsift.runtime import group_by_tile, materialize
@@ -24,6 +26,8 @@ MIN_ITEM_RATINGS, MIN_USER_RATINGS = 300, 1500
 RATINGS_PER_TASK = 4_000_000
 BLOCK_ITEMS, BLOCK_USERS = 2048, 2048
 
+_STRIPS = "row_block bigint, column_block bigint, first_row bigint, products binary"
+
 
 @dataclass(frozen=True)
 class RatingLog:
@@ -84,26 +88,48 @@ class RatingLog:
     ) -> DataFrame:
         """Each item's ``k`` nearest by the cosine of their users' mean ratings: (key, neighbour, similarity, rank).
 
-        Pairs are never listed user by user. A task multiplies two blocks of items over as many users as fit,
-        and where they do not all fit, the partial products of several tasks are added up.
+        Every two blocks of items are multiplied once, and the product serves both. Only each item's best pairs ever
+        become rows. If the users do not fit one task they are split into groups, which also splits the most rated
+        item, and the groups' partial products are added up as strips of a matrix.
         """
         complete = drop_nulls(ratings, self.user, self.item, self.rating)
         cells = materialize(complete.groupBy(self.item, self.user).avg(self.rating).toDF("item", "user", "value"))
         length = F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length")
-        lengths = Lookup(cells.groupBy("item").agg(length).where(F.col("length") > 0))
+        items = Lookup(with_position(cells.groupBy("item").agg(length).where(F.col("length") > 0), ["item"], "number"))
         cores = ratings.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(lengths.n_rows / block_items), math.isqrt(cores))
+        n_blocks = max(math.ceil(items.n_rows / block_items), math.isqrt(cores))
         n_groups = max(1, math.ceil(2 * cells.count() / n_blocks / ratings_per_task))
-        units = lengths.join(cells, ["item"]).select(
-            F.col("item").cast("long"), "user", (F.col("value") / F.col("length")).alias("value")
-        )
-        # A task that sees all users has whole products, and need only pass on the best.
-        kept = k if n_groups == 1 else None
-        partial = _item_tiles(units, n_groups, n_blocks).applyInArrow(
-            lambda tile: _item_products(tile, kept), "key bigint, neighbour bigint, similarity double"
+        blocks, n_pairs = _ItemBlocks(n_blocks, math.ceil(items.n_rows / n_blocks), k), math.comb(n_blocks + 1, 2)
+
+        own, row, column = F.col("number") % n_blocks, F.col("row_block"), F.col("column_block")
+        user_group = F.pmod(F.xxhash64("user"), F.lit(n_groups))
+        dealt = (
+            items.join(cells, ["item"])
+            .select("number", "user", (F.col("value") / F.col("length")).alias("value"))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+            .withColumns({"row_block": F.least(own, "partner"), "column_block": F.greatest(own, "partner")})
+            .withColumn("tile", user_group * n_pairs + F.shiftright(column * (column + 1), 1) + row)
+            .drop("partner")
         )
-        sums = partial.groupBy("key", "neighbour").agg(F.least(F.sum("similarity"), F.lit(1.0)).alias("similarity"))
-        return best_per_key(sums.where(F.col("similarity") > 0), k)
+        tiles, schema = group_by_tile(dealt, n_groups * n_pairs), "key bigint, neighbour bigint, similarity double"
+        if n_groups == 1:
+            shortlist = tiles.applyInArrow(lambda tile: blocks.best_pairs(*blocks.multiply(tile)), schema)
+        else:
+
+            def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                yield from blocks.best_pairs(*blocks.sum_strips(parts)).to_batches()
+
+            shortlist = (
+                tiles.applyInArrow(lambda tile: blocks.cut_into_strips(*blocks.multiply(tile)), _STRIPS)
+                .groupBy("row_block", "column_block", "first_row")
+                .applyInArrow(add_up, schema)
+            )
+
+        nearest = best_per_key(shortlist, k)
+        for side in ("key", "neighbour"):
+            ids = items.table.select("number", F.col("item").cast("long").alias(side))
+            nearest = items.join(nearest.withColumnRenamed(side, "number"), ["number"], view=ids).drop("number")
+        return nearest.select("key", "neighbour", "similarity", "rank")
 
     def _match_both_sides(self, ratings: DataFrame, listed: Lookup, how: str) -> DataFrame:
         """Join on the user and then on the item to a table of (side, id, ...), prefixing its other columns."""
@@ -137,38 +163,56 @@ def _follow_removals(edges: pa.Table) -> pa.Table:
     return pa.table({"is_user": removed < len(users), "id": ids[removed]})
 
 
-def _item_tiles(cells: DataFrame, n_groups: int, n_blocks: int) -> GroupedData:
-    """One tile for each group of users, left block of items and right block of items."""
-    placed = cells.select(
-        "*",
-        F.pmod(F.xxhash64("user"), F.lit(n_groups)).alias("user_group"),
-        F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"),
-    )
-    both_sides = F.stack(F.lit(2), F.lit(True), "own", "other", F.lit(False), "other", "own")
-    sided = placed.select("*", both_sides.alias("is_left", "row", "column"))
-    tile = ((F.col("user_group") * n_blocks + F.col("row")) * n_blocks + F.col("column")).alias("tile")
-    return group_by_tile(sided.select("item", "user", "value", "is_left", tile), n_groups * n_blocks**2)
-
-
-def _item_products(tile: pa.Table, k: int | None) -> pa.Table:
-    """The dot products between a tile's left and right items: the ``k`` best, or all that are not zero."""
-    item, value, is_left = (np.asarray(tile[name]) for name in ("item", "value", "is_left"))
-    users, user = np.unique(tile["user"], return_inverse=True)
-    left, right = np.unique(item[is_left]), np.unique(item[~is_left])
-
-    def matrix(items: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        dense = np.zeros((len(items), min(len(users), BLOCK_USERS)))
-        dense[np.searchsorted(items, item[cells]), user[cells] % BLOCK_USERS] = value[cells]
-        return dense
-
-    by_user = np.argsort(user)
-    products = np.zeros((len(left), len(right)))
-    for cells in np.split(by_user, np.searchsorted(user[by_user], np.arange(BLOCK_USERS, len(users), BLOCK_USERS))):
-        products += matrix(left, cells[is_left[cells]]) @ matrix(right, cells[~is_left[cells]]).T
-    products[left[:, None] == right] = 0
-    if k is None or products.size == 0:
-        rows, columns = np.nonzero(products)
-    else:
-        rows, columns, _ = Strip.of(products, np.ones(len(left)), np.ones(len(right))).highest(k, only_positive=True)
-    return pa.table({"key": left[rows], "neighbour": right[columns], "similarity": products[rows, columns]})
+@dataclass(frozen=True)
+class _ItemBlocks:
+    """Numbered items, dealt in turn into ``n_blocks`` blocks with ``width`` places each."""
+
+    n_blocks: int
+    width: int
+    k: int
+
+    def multiply(self, tile: pa.Table) -> tuple[np.ndarray, int, int]:
+        """The dot products between a tile's two blocks over its users, and the numbers of those blocks."""
+        row_block, column_block = tile["row_block"][0].as_py(), tile["column_block"][0].as_py()
+        place, block = np.divmod(np.asarray(tile["number"]), self.n_blocks)
+        value, (users, user) = np.asarray(tile["value"]), np.unique(tile["user"], return_inverse=True)
+
+        def matrix(cells: np.ndarray) -> np.ndarray:
+            dense = np.zeros((self.width, min(len(users), BLOCK_USERS)))
+            dense[place[cells], user[cells] % BLOCK_USERS] = value[cells]
+            return dense
+
+        by_user, products = np.argsort(user), np.zeros((self.width, self.width))
+        for cells in np.split(by_user, np.searchsorted(user[by_user], np.arange(BLOCK_USERS, len(users), BLOCK_USERS))):
+            products += matrix(cells[block[cells] == row_block]) @ matrix(cells[block[cells] == column_block]).T
+        return products, row_block, column_block
+
+    def cut_into_strips(self, products: np.ndarray, row_block: int, column_block: int) -> pa.Table:
+        strips = [
+            (row_block, column_block, first, products[first : first + STRIP_ROWS].tobytes())
+            for first in range(0, self.width, STRIP_ROWS)
+        ]
+        return pa.table(list(map(list, zip(*strips))), ["row_block", "column_block", "first_row", "products"])
+
+    def sum_strips(self, parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int, int, int]:
+        """One strip's sum over the groups of users, which are taken one at a time, and where the strip lies."""
+        total = 0.0
+        for batch in parts:
+            total = sum((np.frombuffer(part.as_py()) for part in batch["products"]), total)
+            position = [batch[name][0].as_py() for name in ("row_block", "column_block", "first_row")]
+        return total.reshape(-1, self.width), *position
+
+    def best_pairs(self, products: np.ndarray, row_block: int, column_block: int, first_row: int = 0) -> pa.Table:
+        """The ``k`` best positive (key, neighbour, similarity) of each row and, between two blocks, of each column."""
+        rows = (first_row + np.arange(len(products))) * self.n_blocks + row_block
+        columns = np.arange(self.width) * self.n_blocks + column_block
+        products[rows[:, None] == columns] = 0
+        views = [(rows, columns, products)]
+        if row_block != column_block:
+            views.append((columns, rows, np.ascontiguousarray(products.T)))
+        found = []
+        for keys, neighbours, cosines in views:
+            strip = Strip.of(cosines, np.ones(len(keys)), np.ones(len(neighbours)))
+            asking, asked, scores = strip.highest(self.k, only_positive=True)
+            found.append(pa.table({"key": keys[asking], "neighbour": neighbours[asked], "similarity": scores}))
+        return pa.concat_tables(found)

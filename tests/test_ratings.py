@@ -52,3 +52,18 @@ def test_similar_items_match_brute_force(spark, monkeypatch, ratings_per_task):
         matrix[book, reader] = np.mean([row[2] for row in rows if row[:2] == (reader, book)])
     found = LOG.similar_items(as_table(spark, [*rows, (None, 1, 5.0), (1, 2, None)]), 5, 10, ratings_per_task)
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 5, above=0))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_partial_products_of_several_strips_with_an_item_that_all_have_rated(spark):
+    rng = np.random.default_rng(18)
+    matrix = (rng.random((700, 40)) < 0.1) * rng.integers(1, 6, (700, 40)).astype(float)
+    matrix[3], matrix[400:420] = 5.0, matrix[10]
+    rows = [(reader, book, matrix[book, reader].item()) for book, reader in np.argwhere(matrix).tolist()]
+    found = LOG.similar_items(as_table(spark, rows), 3, ratings_per_task=1000)
+    assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 3, above=0))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 10, 5.0), (2, 11, 4.0), (3, 12, 4.0)]], ids=["empty", "no shared reader"])
+def test_items_may_have_no_neighbours(spark, rows):
+    assert LOG.similar_items(as_table(spark, rows), ratings_per_task=1).collect() == []
