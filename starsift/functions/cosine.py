@@ -7,7 +7,7 @@ multiplication, and only the wanted pairs leave the task.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -46,6 +46,12 @@ class Strip(NamedTuple):
         rough *= (rows**-0.5).astype(dots.dtype)[:, None]
         return cls(dots, rows, columns, rough)
 
+    def of_rows(self, rows: np.ndarray) -> Strip:
+        return Strip(self.dots[rows], self.row_squares[rows], self.column_squares, self.rough[rows])
+
+    def transposed(self) -> Strip:
+        return Strip(self.dots.T, self.column_squares, self.row_squares, np.ascontiguousarray(self.rough.T))
+
     def highest(self, k: int, only_positive: bool = False) -> Pairs:
         """The ``k`` best cells of each row in order, the earlier column first on a tie."""
         n_rows, n_columns = self.rough.shape
@@ -55,14 +61,14 @@ class Strip(NamedTuple):
         floor = np.sort(maxima)[:, -k, None] - _SINGLE_ERROR
         if only_positive:
             floor = floor.clip(min=np.finfo(floor.dtype).tiny)
-        return _first_of_each_row(self._reaching(floor), k)
+        return _first_of_each_row(self.reaching(floor), k)
 
     def at_least(self, threshold: float) -> Pairs:
-        rows, columns, scores = self._reaching(threshold - _SINGLE_ERROR)
+        rows, columns, scores = self.reaching(threshold - _SINGLE_ERROR)
         kept = np.rint(scores * RANKING_SCALE) >= np.rint(threshold * RANKING_SCALE)
         return rows[kept], columns[kept], scores[kept]
 
-    def _reaching(self, floor: np.ndarray | float) -> Pairs:
+    def reaching(self, floor: np.ndarray | float) -> Pairs:
         rows, columns = np.divmod(np.flatnonzero(self.rough >= floor), self.rough.shape[1])
         scores = self.dots[rows, columns] / np.sqrt(self.row_squares[rows] * self.column_squares[columns])
         return rows, columns, scores.clip(-1, 1)
@@ -75,6 +81,34 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, only_positive:
     return _as_table(queries, candidates, _chosen(queries, candidates, lambda strip: strip.highest(k, only_positive)))
 
 
+def best_both_ways(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
+    """Each row's ``k`` best (key, neighbour, similarity) in the other block, from one multiplication of the two."""
+    left, right = _in_key_order(left), _in_key_order(right)
+    left_may_win, right_may_win = (np.isin(np.arange(len(side)), _first_copies(side, k)) for side in (left, right))
+    backward, floors, n_seen = _joined([]), np.full(len(right), -2, np.float32), 0
+
+    def choose(strip: Strip) -> Pairs:
+        """The best cells of the strip's rows. Its cells that reach their column's k-th best so far are noted too."""
+        nonlocal backward, n_seen
+        rivals = np.flatnonzero(left_may_win[n_seen : n_seen + len(strip.dots)])
+        offered = strip if len(rivals) == len(strip.dots) else strip.of_rows(rivals)
+        if n_seen == 0:
+            columns, rows, scores = offered.transposed().highest(k)
+        else:
+            rows, columns, scores = offered.reaching(floors)
+        merged = _joined([backward, (columns, rivals[rows] + n_seen, scores)])
+        by_column = np.argsort(merged[0], stable=True)
+        backward = _first_of_each_row(tuple(part[by_column] for part in merged), k)
+        if len(backward[2]) == k * len(right):
+            floors[:] = backward[2][k - 1 :: k] - _SINGLE_ERROR
+        n_seen += len(strip.dots)
+        strip.rough[:, ~right_may_win] = -2
+        return strip.highest(min(k, right_may_win.sum()))
+
+    forward = _as_table(left, right, _chosen(left, right, choose))
+    return pa.concat_tables([forward, _as_table(right, left, [backward])])
+
+
 def prefix_terms(vectors: pa.Array, rarity: np.ndarray, threshold: float) -> pa.ListArray:
     """Each vector's rarest terms: as many as leave less than ``threshold`` of its length to all the others."""
     cells = sparse_rows(vectors).unit()
@@ -162,7 +196,7 @@ def _first_copies(block: pa.Table, k: int) -> np.ndarray:
     return np.flatnonzero([next(copies[columns.tobytes() + values.tobytes()]) < k for columns, values in rows])
 
 
-def _as_table(queries: pa.Table, candidates: pa.Table, strips: Iterator[Pairs]) -> pa.Table:
+def _as_table(queries: pa.Table, candidates: pa.Table, strips: Iterable[Pairs]) -> pa.Table:
     rows, columns, scores = _joined(strips)
     keys, neighbours = queries["key"].take(rows), candidates["key"].take(columns)
     return pa.table({"key": keys, "neighbour": neighbours, "similarity": scores})
@@ -173,7 +207,7 @@ def _as_lists(n_rows: int, rows: np.ndarray, neighbours: pa.ChunkedArray, scores
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), entries)
 
 
-def _joined(strips: Iterator[Pairs]) -> Pairs:
+def _joined(strips: Iterable[Pairs]) -> Pairs:
     nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     return tuple(map(np.concatenate, zip(nothing, *strips)))
 

@@ -21,7 +21,7 @@ from starsift.functions.columns import constant, highest_first
 from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
-from starsift.operators.tiles import compare_with_candidates, compare_within_terms
+from starsift.operators.tiles import compare_among_themselves, compare_with_candidates, compare_within_terms
 from starsift.runtime import materialize
 
 TOP_K = 10
@@ -54,7 +54,9 @@ def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> Dat
 
 def nearest_neighbours(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every row, the ``k`` nearest other rows: (key, neighbour, similarity, rank). Zero scores count."""
-    return best_per_key(_shortlist(vectors, vectors, k + 1, False).where(F.col("key") != F.col("neighbour")), k)
+    within, between = partial(cosine.best_in_tile, k=k + 1, only_positive=False), partial(cosine.best_both_ways, k=k)
+    pairs = compare_among_themselves(vectors, within, between, f"{_key_fields(vectors, vectors)}, similarity double")
+    return best_per_key(pairs.where(F.col("key") != F.col("neighbour")), k)
 
 
 def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TOP_K) -> DataFrame:

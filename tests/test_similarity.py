@@ -56,6 +56,16 @@ def test_dense_neighbours_may_be_negative_or_few(spark, monkeypatch, n_rows, row
     assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 10))
 
 
+@pytest.mark.parametrize(("n_left", "k"), [(0, 3), (2, 5), (70, 1), (70, 20), (150, 3)])
+def test_one_multiplication_serves_both_blocks(spark, monkeypatch, n_left, k):
+    monkeypatch.setattr(cosine, "STRIP_ROWS", 8)
+    vectors = sparse_table(spark, word_counts(150)).toArrow().take(np.random.default_rng(2).permutation(150))
+    left, right = vectors[:n_left], vectors[n_left:]
+    one_by_one = [cosine.best_in_tile(left, right, k, False), cosine.best_in_tile(right, left, k, False)]
+    by_pair = [("key", "ascending"), ("neighbour", "ascending")]
+    assert cosine.best_both_ways(left, right, k).sort_by(by_pair).equals(pa.concat_tables(one_by_one).sort_by(by_pair))
+
+
 def test_refreshed_lists_follow_changed_new_and_removed_rows(spark):
     old = word_counts(90)
     stored = materialize(similarity.refresh_neighbours(sparse_table(spark, old), None, 3))
