@@ -4,21 +4,59 @@ from collections import Counter
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starsift.llm.fingerprints import compare_versions
+from starsift.llm.language_id import identify_languages, train_language_network
+from starsift.llm.neighbours import nearest_neighbours
 from starsift.llm.substring_dedup import remove_repeated_spans
+from starsift.llm.token_counts import count_tokens
 
-STEPS = dict(corpus_pipeline.STAGES) | {"substrings": lambda spark, docs, data_dir: remove_repeated_spans(docs)}
 
-
-@pytest.mark.parametrize("name", STEPS)
-def test_a_second_attempt_gives_the_same_rows(spark, odd_documents, odd_corpus, name):
+def assert_survives_lost_tasks(step, rows: DataFrame) -> None:
     def fail_at_first(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost")
 
-    documents = odd_documents.select("doc_id", "text", "lang", "source", "n_chars")
-    unreliable = documents.mapInArrow(fail_at_first, documents.schema)
-    found, expected = (STEPS[name](spark, docs, odd_corpus) for docs in (unreliable, documents))
-    assert Counter(map(str, found.collect())) == Counter(map(str, expected.collect()))
+    found, expected = step(rows.mapInArrow(fail_at_first, rows.schema)).collect(), step(rows).collect()
+    assert expected
+    assert Counter(map(str, found)) == Counter(map(str, expected))
+
+
+@pytest.fixture
+def documents(odd_documents) -> DataFrame:
+    return odd_documents.select("doc_id", "text", "lang", "source", "n_chars")
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_pipeline_stages(spark, documents, odd_corpus, name):
+    assert_survives_lost_tasks(lambda docs: dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus), documents)
+
+
+def test_substring_dedup(documents):
+    assert_survives_lost_tasks(remove_repeated_spans, documents)
+
+
+def test_language_id(documents):
+    assert_survives_lost_tasks(
+        lambda docs: identify_languages(docs, train_language_network(docs, n_steps=5)), documents
+    )
+
+
+def test_fingerprints(documents):
+    versions = documents.withColumn("edited", F.concat("text", F.lit("\nOne more paragraph.")))
+    assert_survives_lost_tasks(lambda docs: compare_versions(docs, ["edited"]), versions)
+
+
+def test_token_counts(documents, tokenizer_dir):
+    assert_survives_lost_tasks(
+        lambda docs: count_tokens(docs, f"{tokenizer_dir}/word_bpe_49k.json", n_frequent=50), documents
+    )
+
+
+def test_nearest_neighbours(spark, small_dir):
+    embeddings = spark.read.parquet(f"{small_dir}/embeddings.parquet")
+    assert_survives_lost_tasks(lambda rows: nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows), embeddings)
