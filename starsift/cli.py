@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from starsift import plans
-from starsift.plans.inputs import LANGUAGE_SETTING
+from starsift.operators.cleaning import LANGUAGE_SETTING
 from starsift.session import build_session
 from starsift.sources.versioned import VersionedTable
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import with_costly_column
+from starsift.functions.columns import quoted, with_costly_column
 from starsift.functions.text import TYPOGRAPHIC_APOSTROPHE, WORD, isolate_words, normalized_words
-from starsift.operators.rows import drop_nulls
 from starsift.operators.word_table import WordTable
 from starsift.runtime import concurrently
+from starsift.sources.tables import CONTRACTION_SCHEMA, LEMMA_SCHEMA, STOP_WORD_SCHEMA
 
-DEFAULT_LANGUAGE = "english"
+LANGUAGE_SETTING, DEFAULT_LANGUAGE = "starsift.text.language", "english"
 
 # Joins a language to a word in a dictionary key. It is white space, so no token holds it.
 _LANGUAGE_SEPARATOR = "\x1f"
@@ -49,9 +49,23 @@ class TextCleaner:
             lambda: WordTable(words.drop("lang")),
         ])
 
+    @classmethod
+    def load(
+        cls, spark: SparkSession, data_dir: str, language: str | None = None, language_column: str | None = None
+    ) -> TextCleaner:
+        """A cleaner with the dictionaries of a data folder. ``language`` defaults to ``starsift.text.language``."""
+        return cls(
+            spark.read.schema(CONTRACTION_SCHEMA).parquet(f"{data_dir}/contractions.parquet"),
+            spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet"),
+            spark.read.schema(LEMMA_SCHEMA).parquet(f"{data_dir}/lemmas.parquet"),
+            language or spark.conf.get(LANGUAGE_SETTING, DEFAULT_LANGUAGE),
+            language_column,
+        )
+
     def expand_contractions(self, frame: DataFrame, text: str, output: str = "expanded_text") -> DataFrame:
         """Add the text with whole-word contractions written out, and their number ``n_expanded``."""
-        pieces = drop_nulls(frame, text).withColumn("_pieces", isolate_words(text, self._contractions.inlined_words))
+        texts = frame.where(F.col(quoted(text)).isNotNull())
+        pieces = texts.withColumn("_pieces", isolate_words(text, self._contractions.inlined_words))
 
         def as_form(piece: Column) -> Column:
             return F.when(~piece.contains(" "), F.lower(F.replace(piece, F.lit(TYPOGRAPHIC_APOSTROPHE), F.lit("'"))))

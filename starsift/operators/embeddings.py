@@ -16,7 +16,7 @@ from starsift.functions.columns import quoted, sum_of_arrays, with_costly_column
 from starsift.functions.matrices import SparseRows, list_lengths, to_lists
 from starsift.functions.text import normalized_words
 from starsift.operators.joins import join_lookup
-from starsift.operators.rows import drop_nulls, expand_struct
+from starsift.operators.rows import expand_struct
 from starsift.runtime import materialize
 
 MAX_LENGTH = 512
@@ -53,7 +53,8 @@ class WordVectors:
         no word is known, and rows with a null text are dropped.
         """
         words = normalized_words(text) if max_length is None else F.slice(normalized_words(text), 1, max_length)
-        listed = drop_nulls(frame, text).withColumn("_words", words).withColumn("n_tokens", F.array_size("_words"))
+        texts = frame.where(F.col(quoted(text)).isNotNull())
+        listed = texts.withColumn("_words", words).withColumn("n_tokens", F.array_size("_words"))
         pooled = self._pool_from_broadcast(listed) if self.fits_broadcast else self._pool_by_join(listed)
         return pooled.select(*map(quoted, frame.columns), "n_tokens", "n_known", "embedding")
 
@@ -106,13 +107,14 @@ def embed_with_encoder(
             vectors = _pooled_encodings(encoder, sequences, lengths).astype(np.float32)
             yield pa.StructArray.from_arrays([pa.array(lengths), to_lists(vectors)], ["n_positions", "embedding"])
 
-    return expand_struct(with_costly_column(drop_nulls(frame, text), "_encoded", embed(text)), "_encoded")
+    texts = frame.where(F.col(quoted(text)).isNotNull())
+    return expand_struct(with_costly_column(texts, "_encoded", embed(text)), "_encoded")
 
 
 def group_mean_vectors(frame: DataFrame, groups: Sequence[str], vector: str, width: int) -> DataFrame:
     """The element-wise mean of each group's non-null vectors, and their number ``n_vectors``."""
     totals = [sum_of_arrays(vector, width).alias(vector), F.count("*").alias("n_vectors")]
-    sums = drop_nulls(frame, vector).groupBy(*groups).agg(*totals)
+    sums = frame.where(F.col(quoted(vector)).isNotNull()).groupBy(*groups).agg(*totals)
     return sums.withColumn(vector, F.transform(quoted(vector), lambda total: total / F.col("n_vectors")))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import quoted
 from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.ordering import with_total_before
-from starsift.operators.rows import drop_nulls
 from starsift.runtime import materialize, spread_by
 from starsift.sources.versioned import VersionedTable
 
@@ -25,7 +24,9 @@ _RUN_BITS = 12
 
 def with_product(reviews: DataFrame) -> DataFrame:
     """The reviews that name a whole product."""
-    return drop_nulls(reviews, *PRODUCT)
+    return reviews.where(
+        F.col("product_name").isNotNull() & F.col("main_department").isNotNull() & F.col("sub_department").isNotNull()
+    )
 
 
 def product_key() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 from starsift.functions.columns import quoted
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import with_position
-from starsift.operators.rows import drop_nulls, first_keys, nan_to_null
+from starsift.operators.rows import nan_to_null
 from starsift.runtime import materialize, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -90,7 +90,9 @@ def describe_numbers(
 
 def distinct_labels(frame: DataFrame, label: str, key: str) -> DataFrame:
     """Each non-null label with its row count ``n`` and first key, numbered from 1 in order of appearance."""
-    return with_position(first_keys(frame, label, key), [key], "appearance_rank", start=1)
+    labelled = frame.where(F.col(quoted(label)).isNotNull())
+    firsts = labelled.groupBy(label).agg(F.min(key).alias(key), F.count("*").alias("n"))
+    return with_position(firsts, [key], "appearance_rank", start=1)
 
 
 def class_distribution(frame: DataFrame, label: str, key: str) -> DataFrame:
@@ -132,7 +134,7 @@ def _sorted_quartiles(frame: DataFrame, column: str) -> list[float]:
     """Exact quartiles by a distributed sort, of which only the six values around them are fetched."""
     # The row number lets the sort spread the copies of one very common value over several partitions.
     numbered = [F.col(quoted(column)).cast("double").alias("value"), F.monotonically_increasing_id().alias("row")]
-    values = materialize(drop_nulls(frame, column).select(numbered))
+    values = materialize(frame.where(F.col(quoted(column)).isNotNull()).select(numbered))
     last = values.count() - 1
     spans = [(math.floor(share * last), math.ceil(share * last), share * last % 1) for share in QUARTILES]
     wanted = F.col("place").isin([place for low, high, _ in spans for place in (low, high)])

@@ -16,7 +16,6 @@ from starsift.functions.cosine import STRIP_ROWS, Strip
 from starsift.functions.graphs import cascade
 from starsift.operators.joins import Lookup
 from starsift.operators.ordering import with_position
-from starsift.operators.rows import drop_nulls
 from starsift.operators.similarity import TOP_K, best_per_key
 from starsift.runtime import group_by_tile, materialize
 
@@ -67,7 +66,7 @@ class RatingLog:
         Those below it are removed until none is left. One removal leads to the next almost only among those
         close to their minimum, so tasks follow such chains in memory, and few passes over the log are needed.
         """
-        rows = drop_nulls(ratings, self.user, self.item, self.rating)
+        rows = ratings.dropna(subset=[quoted(self.user), quoted(self.item), quoted(self.rating)])
         margin = max(min_item, min_user)
         while True:
             spare = self.counts(rows).select("side", "id", _spare(min_item, min_user).alias("spare"))
@@ -92,7 +91,7 @@ class RatingLog:
         become rows. If the users do not fit one task they are split into groups, which also splits the most rated
         item, and the groups' partial products are added up as strips of a matrix.
         """
-        complete = drop_nulls(ratings, self.user, self.item, self.rating)
+        complete = ratings.dropna(subset=[quoted(self.user), quoted(self.item), quoted(self.rating)])
         cells = materialize(complete.groupBy(self.item, self.user).avg(self.rating).toDF("item", "user", "value"))
         length = F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length")
         items = Lookup(with_position(cells.groupBy("item").agg(length).where(F.col("length") > 0), ["item"], "number"))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,25 +25,11 @@ def project_columns(frame: DataFrame, keep: Sequence[str], rename: Mapping[str,
     return frame.select(*map(quoted, keep)).withColumnsRenamed(dict(rename or {}))
 
 
-def drop_nulls(frame: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows that have a value in all the columns. Unlike ``dropna``, this reaches the file scan."""
-    return frame.where(reduce(and_, (F.col(quoted(name)).isNotNull() for name in columns)))
-
-
 def expand_struct(frame: DataFrame, column: str) -> DataFrame:
     """Replace a struct column by its fields."""
     return frame.select("*", f"{quoted(column)}.*").drop(column)
 
 
-def rows_for_label(frame: DataFrame, label: str, value: Any) -> DataFrame:
-    """The rows whose label equals ``value``. Null equals nothing."""
-    return frame.where(F.col(label) == F.lit(value))
-
-
-def first_rows(frame: DataFrame, key: str, n: int) -> DataFrame:
-    return frame.orderBy(key).limit(n)
-
-
 def sample_rows(frame: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` random rows, numbered in ``draw``. A smaller sample is the start of a larger one."""
     shuffled = frame.withColumn("_digest", seeded_digest(key, seed))
@@ -54,12 +38,12 @@ def sample_rows(frame: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
 def random_value(frame: DataFrame, key: str, column: str, seed: int) -> Any:
     """The value in one random row that has one, so frequent values are likelier. None without such rows."""
-    return only_value(sample_rows(drop_nulls(frame, column), key, 1, seed).select(column))
+    return only_value(sample_rows(frame.where(F.col(column).isNotNull()), key, 1, seed).select(column))
 
 
 def most_frequent_value(frame: DataFrame, column: str) -> Any:
     """The commonest non-null value, the smallest on a tie. None if there is none."""
-    counts = drop_nulls(frame, column).groupBy(F.col(column).alias("value")).count()
+    counts = frame.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
     return only_value(counts.orderBy(F.desc("count"), "value"))
 
 
@@ -67,13 +51,3 @@ def only_value(frame: DataFrame) -> Any:
     """The first cell of a table, or None if it is empty."""
     row = frame.first()
     return None if row is None else row[0]
-
-
-def first_keys(frame: DataFrame, label: str, key: str) -> DataFrame:
-    """Each distinct non-null label with the key of its first row, and its number of rows ``n``."""
-    return drop_nulls(frame, label).groupBy(label).agg(F.min(key).alias(key), F.count("*").alias("n"))
-
-
-def rows_for_keys(catalogue: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    """The catalogue rows whose key occurs in ``mentions``. Repeats are removed before they are shuffled."""
-    return catalogue.join(mentions.select(key).distinct(), key, "left_semi")

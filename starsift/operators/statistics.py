@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import quoted
-from starsift.operators.rows import drop_nulls, only_value
+from starsift.operators.rows import only_value
 from starsift.runtime import materialize, small_table, spread_by
 
 SCORE_DECIMALS = 4
@@ -31,7 +31,7 @@ def correlation_matrix(frame: DataFrame, scores: Sequence[str]) -> DataFrame:
     names = [quoted(name) for name in scores]
     places = range(len(names))
     pairs = combinations_with_replacement(places, 2)
-    moments = drop_nulls(frame, *scores).agg(
+    moments = frame.dropna(subset=list(map(quoted, scores))).agg(
         *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs),
         *((F.min(names[i]) < F.max(names[i])).alias(f"varies_{i}") for i in places),
     )
@@ -143,8 +143,9 @@ def bootstrap_group_means(
 
 def _unit_counts(frame: DataFrame, score: str, unit: int) -> DataFrame:
     units = F.rint(F.col(quoted(score)) * unit).cast("long").alias("units")
-    return materialize(drop_nulls(frame, score).groupBy(units).agg(F.count("*").alias("n")))
+    return materialize(frame.where(F.col(quoted(score)).isNotNull()).groupBy(units).agg(F.count("*").alias("n")))
 
 
 def _long_scores(frame: DataFrame, group: str, scores: Sequence[str]) -> DataFrame:
-    return drop_nulls(frame, group).unpivot(group, list(scores), "score", "value").where(F.col("value").isNotNull())
+    grouped = frame.where(F.col(quoted(group)).isNotNull())
+    return grouped.unpivot(group, list(scores), "score", "value").where(F.col("value").isNotNull())

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import quoted
 from starsift.functions.text import space_separated
 from starsift.operators.ordering import top_per_group
-from starsift.operators.rows import drop_nulls
 
 CLOUD_WORDS = 200
 
 
 def word_counts(frame: DataFrame, label: str, text: str) -> DataFrame:
     """How often each ``word`` of a cleaned text occurs under each non-null label, as ``n``."""
-    words = drop_nulls(frame, label).select(label, F.explode(space_separated(text)).alias("word"))
+    words = frame.where(F.col(quoted(label)).isNotNull()).select(label, F.explode(space_separated(text)).alias("word"))
     return words.groupBy(label, "word").agg(F.count("*").alias("n"))
 
 

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators import catalogue, rows
+from starsift.operators import catalogue
 from starsift.operators.ratings import MIN_ITEM_RATINGS, MIN_USER_RATINGS, RatingLog
+from starsift.operators.rows import nan_to_null
 from starsift.operators.search_vectors import SEARCH_FEATURES, text_vectors
 from starsift.operators.similarity import TOP_K, similar_to_first
 from starsift.operators.vocabulary import Terms
-from starsift.plans.inputs import Inputs
-from starsift.sources.tables import read_table
+from starsift.sources.tables import MOVIE_FEATURE_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA, STOP_WORD_SCHEMA, spread_if_small
 
 
 def similar_items(spark: SparkSession, data_dir: str, title: str | None = None, k: int = TOP_K) -> DataFrame:
     """Find the movies whose synopsis is most like that of the first one with a given title, or with any."""
-    inputs = Inputs(spark, data_dir)
-    movies = rows.drop_nulls(inputs.table("movies", spread=True), "synopsis").withColumnRenamed("movie_id", "key")
-    vocabulary = Terms.most_frequent(movies, "synopsis", SEARCH_FEATURES, inputs.search_stop_words())
+    movies = spread_if_small(spark.read.schema(MOVIE_SCHEMA).parquet(f"{data_dir}/movies.parquet"))
+    stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
+    stop_words = stop_lists.where(F.col("list_name") == "similarity")
+    movies = movies.where(F.col("synopsis").isNotNull()).withColumnRenamed("movie_id", "key")
+    vocabulary = Terms.most_frequent(movies, "synopsis", SEARCH_FEATURES, stop_words)
     matches = F.col("title").isNotNull() if title is None else F.col("title") == title
     nearest = similar_to_first(text_vectors(movies, "synopsis", vocabulary), matches, k)
     return nearest.select(
@@ -28,26 +30,28 @@ def similar_items(spark: SparkSession, data_dir: str, title: str | None = None,
 
 def id_by_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
     """Resolve one title, or every title, to the key of its first row, and tell how many rows bear it."""
-    movies = read_table(spark, data_dir, "movies")
-    wanted = movies if title is None else rows.rows_for_label(movies, "title", title)
-    return rows.first_keys(wanted, "title", "movie_id").withColumnRenamed("n", "n_matches")
+    movies = spark.read.schema(MOVIE_SCHEMA).parquet(f"{data_dir}/movies.parquet")
+    wanted = movies.where(F.col("title").isNotNull() if title is None else F.col("title") == title)
+    return wanted.groupBy("title").agg(F.min("movie_id").alias("movie_id"), F.count("*").alias("n_matches"))
 
 
 def title_by_id(spark: SparkSession, data_dir: str, movie_id: int | None = None) -> DataFrame:
     """Look up the title of one movie, or of every movie that has been rated."""
-    movies = read_table(spark, data_dir, "movies").select("movie_id", "title")
+    movies = spark.read.schema(MOVIE_SCHEMA).parquet(f"{data_dir}/movies.parquet").select("movie_id", "title")
     if movie_id is not None:
-        return rows.rows_for_label(movies, "movie_id", movie_id)
-    return rows.rows_for_keys(movies, read_table(spark, data_dir, "ratings"), "movie_id")
+        return movies.where(F.col("movie_id") == movie_id)
+    ratings = spark.read.schema(RATING_SCHEMA).parquet(f"{data_dir}/ratings.parquet")
+    # Repeats are removed before the shuffle, so the most rated movie is no hot key.
+    return movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_semi")
 
 
 def compare_items(
     spark: SparkSession, data_dir: str, movie_a: int | None = None, movie_b: int | None = None
 ) -> DataFrame:
     """Set two movies side by side for every feature; by default, the two with the lowest keys."""
-    cells = read_table(spark, data_dir, "movie_features")
+    cells = nan_to_null(spark.read.schema(MOVIE_FEATURE_SCHEMA).parquet(f"{data_dir}/movie_features.parquet"))
     if movie_a is None or movie_b is None:
-        lowest = [row.movie_id for row in rows.first_rows(cells.select("movie_id").distinct(), "movie_id", 2).collect()]
+        lowest = [row.movie_id for row in cells.select("movie_id").distinct().orderBy("movie_id").take(2)]
         unused = iter(key for key in lowest if key not in (movie_a, movie_b))
         movie_a, movie_b = [next(unused, None) if key is None else key for key in (movie_a, movie_b)]
     return catalogue.compare_items(cells, "movie_id", "feature", "feature_value", movie_a, movie_b)
@@ -55,7 +59,8 @@ def compare_items(
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings of every movie and of every user."""
-    return RatingLog().counts(read_table(spark, data_dir, "ratings"))
+    ratings = nan_to_null(spark.read.schema(RATING_SCHEMA).parquet(f"{data_dir}/ratings.parquet"))
+    return RatingLog().counts(ratings)
 
 
 def min_support_filter(
@@ -65,14 +70,16 @@ def min_support_filter(
     min_user_ratings: int = MIN_USER_RATINGS,
 ) -> DataFrame:
     """Keep only the ratings of often-rated movies by very active users."""
-    return RatingLog().filter_by_support(read_table(spark, data_dir, "ratings"), min_movie_ratings, min_user_ratings)
+    ratings = nan_to_null(spark.read.schema(RATING_SCHEMA).parquet(f"{data_dir}/ratings.parquet"))
+    return RatingLog().filter_by_support(ratings, min_movie_ratings, min_user_ratings)
 
 
 def rating_core(
     spark: SparkSession, data_dir: str, min_movie_ratings: int = 10, min_user_ratings: int = 10
 ) -> DataFrame:
     """Filter by support again and again, until every movie and user has enough of the remaining ratings."""
-    return RatingLog().core(read_table(spark, data_dir, "ratings"), min_movie_ratings, min_user_ratings)
+    ratings = nan_to_null(spark.read.schema(RATING_SCHEMA).parquet(f"{data_dir}/ratings.parquet"))
+    return RatingLog().core(ratings, min_movie_ratings, min_user_ratings)
 
 
 def similar_movies_by_ratings(

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.sentiment import star_class
 from starsift.operators import metrics, model_selection, splits
 from starsift.operators.classifiers import (
     Classifier,
@@ -19,13 +20,24 @@ from starsift.operators.classifiers import (
     RandomForest,
     classifier_named,
 )
+from starsift.operators.cleaning import TextCleaner
+from starsift.operators.embeddings import WordVectors
 from starsift.operators.reduction import PcaModel
-from starsift.operators.rows import drop_nulls
+from starsift.operators.rows import nan_to_null
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.term_weights import fit_term_weights, predict_from_term_weights
 from starsift.operators.text_classifier import TextClassifier, reduced_features
+from starsift.operators.vectors import usable_vectors
 from starsift.operators.vocabulary import Vocabulary
-from starsift.plans.inputs import Inputs, with_star_class
 from starsift.runtime import concurrently, materialize, small_table
+from starsift.sources.tables import (
+    LEXICON_SCHEMA,
+    REVIEW_SCHEMA,
+    SAMPLE_SCHEMA,
+    SAMPLE_WIDTH,
+    TOKEN_VECTOR_SCHEMA,
+    spread_if_small,
+)
 from starsift.sources.versioned import Outputs
 
 log = logging.getLogger(__name__)
@@ -150,9 +162,10 @@ def compare_classifiers(
     ``models`` maps the ending of a ``predicted_`` column to the kind of model that fills it.
     """
     classifiers = {name: classifier_named(kind) for name, kind in (models or COMPARED_MODELS).items()}
-    inputs = Inputs(spark, data_dir)
-    words = inputs.word_vectors()
-    pooled = words.mean_pool(with_star_class(inputs.reviews()), "review_text")
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    words = WordVectors(spark.read.schema(TOKEN_VECTOR_SCHEMA).parquet(f"{data_dir}/token_vectors.parquet"))
+    starred = reviews.dropna(subset=["review_text", "review_star"]).withColumn("star_class", star_class())
+    pooled = words.mean_pool(starred, "review_text")
     features = array_to_vector(F.coalesce("embedding", F.array_repeat(F.lit(0.0), words.width)))
     rows = materialize(pooled.select("review_id", F.col("star_class").alias("actual"), features.alias("features")))
     split = splits.stratified_split(rows, "review_id", "actual")
@@ -169,8 +182,9 @@ def compare_classifiers(
 
 def predict_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the main department from the review text, and predict it for the reviews that lack one."""
-    reviews = Inputs(spark, data_dir).cleaned_reviews()
-    cleaned = materialize(reviews.select("review_id", "main_department", "cleaned_text"))
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    cleaned = materialize(cleaned.select("review_id", "main_department", "cleaned_text"))
     is_known = F.col("main_department").isNotNull()
     weights = fit_term_weights(cleaned.where(is_known), "cleaned_text", "main_department")
     return predict_from_term_weights(cleaned.where(~is_known), "review_id", "cleaned_text", weights)
@@ -178,11 +192,12 @@ def predict_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure in each department how well the lexicon's sentiment classes agree with the stars."""
-    inputs = Inputs(spark, data_dir)
-    scored = inputs.scorer()(with_star_class(drop_nulls(inputs.reviews(), "main_department")))
-    classes = scored.select(
-        "main_department", F.col("star_class").alias("actual"), F.col("sentiment").alias("predicted")
-    )
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    starred = reviews.where(F.col("main_department").isNotNull() & F.col("review_star").isNotNull())
+    cleaned = TextCleaner.load(spark, data_dir).clean(starred, "review_text")
+    scored = SentimentAnalyzer(lexicon).classify(cleaned, "cleaned_text")
+    classes = scored.select("main_department", star_class().alias("actual"), F.col("sentiment").alias("predicted"))
     return metrics.evaluate(classes, ["accuracy", "weighted_f1"], ["main_department"])
 
 
@@ -229,17 +244,22 @@ def tune_model_settings(
 
 
 def _star_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(with_star_class(Inputs(spark, data_dir).reviews()).select("review_id", "star_class"))
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    starred = reviews.dropna(subset=["review_text", "review_star"]).withColumn("star_class", star_class())
+    return materialize(starred.select("review_id", "star_class"))
 
 
 def _split_vectors(spark: SparkSession, data_dir: str) -> splits.Split:
-    labelled = drop_nulls(Inputs(spark, data_dir).vectors(), "class_label").withColumnRenamed("class_label", "actual")
+    samples = spread_if_small(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{data_dir}/labelled_vectors.parquet"))
+    vectors = usable_vectors(samples, "features", SAMPLE_WIDTH)
+    labelled = vectors.where(F.col("class_label").isNotNull()).withColumnRenamed("class_label", "actual")
     return splits.stratified_split(materialize(labelled), "sample_id", "actual")
 
 
 def _split_cleaned_reviews(spark: SparkSession, data_dir: str) -> splits.Split:
-    inputs = Inputs(spark, data_dir)
-    cleaned = inputs.cleaner().clean(with_star_class(inputs.reviews()), "review_text")
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    starred = reviews.dropna(subset=["review_text", "review_star"]).withColumn("star_class", star_class())
+    cleaned = TextCleaner.load(spark, data_dir).clean(starred, "review_text")
     rows = materialize(cleaned.select("review_id", F.col("star_class").alias("actual"), "cleaned_text"))
     return splits.stratified_split(rows, "review_id", "actual")
 

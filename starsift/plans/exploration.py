@@ -6,56 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import products, profile, rows
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.ordering import with_position
 from starsift.operators.products import PRODUCT, product_medians, with_product, with_product_texts
-from starsift.plans.inputs import Inputs
+from starsift.operators.rows import nan_to_null
 from starsift.runtime import materialize
-from starsift.sources.tables import read_table
+from starsift.sources.tables import REVIEW_SCHEMA, spread_if_small
 
 WORKING_COLUMNS = (*PRODUCT, "review_star", "review_text")
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each review column with its type and its numbers of filled, missing and distinct values."""
-    return profile.table_info(read_table(spark, data_dir, "reviews", spread=True))
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return profile.table_info(nan_to_null(reviews))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each review column: spread and quartiles for numbers, the commonest value for strings."""
-    return profile.describe(read_table(spark, data_dir, "reviews", spread=True).drop("review_id"))
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return profile.describe(nan_to_null(reviews).drop("review_id"))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in each review column."""
-    return profile.null_counts(read_table(spark, data_dir, "reviews"))
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return profile.null_counts(reviews)
 
 
 def distinct_count(spark: SparkSession, data_dir: str, column: str = "product_name") -> DataFrame:
     """Count the different values of a review column exactly."""
-    return profile.distinct_count(read_table(spark, data_dir, "reviews"), column)
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return profile.distinct_count(reviews, column)
 
 
 def distinct_labels(spark: SparkSession, data_dir: str, label: str = "main_department") -> DataFrame:
     """List the values of a label column in the order in which they first appear."""
-    labelled = read_table(spark, data_dir, "reviews").select(label, "review_id").toDF("label", "first_review_id")
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    labelled = reviews.select(F.col(label).alias("label"), F.col("review_id").alias("first_review_id"))
     return profile.distinct_labels(labelled, "label", "first_review_id").drop("n")
 
 
 def class_distribution(spark: SparkSession, data_dir: str, label: str = "product_name") -> DataFrame:
     """Count the reviews of each label, and rank the labels by size and by first appearance."""
-    labelled = read_table(spark, data_dir, "reviews").select(label, "review_id").toDF("label", "first_review_id")
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    labelled = reviews.select(F.col(label).alias("label"), F.col("review_id").alias("first_review_id"))
     ranked = profile.class_distribution(labelled, "label", "first_review_id")
     return ranked.select("label", "n", "size_rank", "first_review_id", "appearance_rank")
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the reviews to their key and the five columns that the analyses use."""
-    return rows.project_columns(read_table(spark, data_dir, "reviews"), ["review_id", *WORKING_COLUMNS])
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return rows.project_columns(reviews, ["review_id", *WORKING_COLUMNS])
 
 
 def drop_null_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the working columns of the reviews that have a text, even an empty one."""
-    return rows.drop_nulls(project_columns(spark, data_dir), "review_text")
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return reviews.where(F.col("review_text").isNotNull()).select("review_id", *WORKING_COLUMNS)
 
 
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,31 +83,33 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_text_parts(spark: SparkSession, data_dir: str, part_size: int = 8192, cleaned: bool = False) -> DataFrame:
     """Give every product's joined text, raw or ``cleaned``, as ordered rows of about ``part_size`` bytes."""
-    if cleaned:
-        reviews, text = materialize(Inputs(spark, data_dir).cleaned_reviews()), "cleaned_text"
-    else:
-        reviews, text = drop_null_text(spark, data_dir), "review_text"
-    return products.product_text_parts(with_product(reviews), text, part_size)
+    reviews = with_product(drop_null_text(spark, data_dir))
+    if not cleaned:
+        return products.product_text_parts(reviews, "review_text", part_size)
+    texts = TextCleaner.load(spark, data_dir).clean(spread_if_small(reviews), "review_text").drop("review_text")
+    return products.product_text_parts(materialize(texts), "cleaned_text", part_size)
 
 
 def rows_for_label(
     spark: SparkSession, data_dir: str, label: str = "product_name", value: str | None = None
 ) -> DataFrame:
     """Fetch the reviews whose label has a given value, by default its most frequent one."""
-    reviews = read_table(spark, data_dir, "reviews")
-    return rows.rows_for_label(reviews, label, rows.most_frequent_value(reviews, label) if value is None else value)
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    if value is None:
+        value = rows.most_frequent_value(reviews, label)
+    return reviews.where(F.col(label) == F.lit(value))
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Preview the reviews with the lowest keys."""
-    return rows.first_rows(read_table(spark, data_dir, "reviews"), "review_id", n)
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return reviews.orderBy("review_id").limit(n)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Draw a repeatable sample of reviews, and show each text before and after cleaning."""
-    cleaned = Inputs(spark, data_dir).cleaner().clean(
-        rows.sample_rows(drop_null_text(spark, data_dir), "review_id", n, seed), "review_text"
-    )
+    reviews = rows.sample_rows(drop_null_text(spark, data_dir), "review_id", n, seed)
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
     return cleaned.select("draw", "review_id", "product_name", "review_text", "cleaned_text")
 
 
@@ -109,5 +120,6 @@ def random_item(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
 
 def single_review_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct author names, and those that wrote exactly one review."""
-    authors = rows.drop_nulls(read_table(spark, data_dir, "reviews"), "reviewer_name").groupBy("reviewer_name").count()
+    reviews = spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")
+    authors = reviews.where(F.col("reviewer_name").isNotNull()).groupBy("reviewer_name").count()
     return authors.agg(F.count("*").alias("n_reviewers"), F.count_if(F.col("count") == 1).alias("n_single"))

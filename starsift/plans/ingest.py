@@ -6,9 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans.inputs import Inputs
-from starsift.runtime import concurrently, materialize
-from starsift.sources.exports import accepted_reviews, mark_key_conflicts, rejected_records, validation_report
+from starsift.runtime import concurrently, materialize, new_work_folder
+from starsift.sources.exports import (
+    ExportFolder,
+    accepted_reviews,
+    mark_key_conflicts,
+    rejected_records,
+    validation_report,
+)
+from starsift.sources.tables import ARCHIVE_SCHEMA
 from starsift.sources.versioned import Outputs
 
 
@@ -26,7 +32,7 @@ def read_reviews_csv(
     and ``max_fields``.
     """
     outputs = Outputs(spark, output_dir)
-    records = mark_key_conflicts(materialize(Inputs(spark, data_dir).exports(exports_dir, csv_layout).records()))
+    records = mark_key_conflicts(materialize(_find_exports(spark, data_dir, exports_dir, csv_layout).records()))
     reviews, _ = concurrently(spark, [
         lambda: outputs.table("reviews").write(accepted_reviews(records)),
         lambda: outputs.table("quarantine").write(rejected_records(records)),
@@ -38,6 +44,14 @@ def validate_reviews_csv(
     spark: SparkSession, data_dir: str, exports_dir: str | None = None, csv_layout: Mapping | None = None
 ) -> DataFrame:
     """Tell for each CSV export how many records are usable, and why the others are not."""
-    exports = Inputs(spark, data_dir).exports(exports_dir, csv_layout)
+    exports = _find_exports(spark, data_dir, exports_dir, csv_layout)
     records = mark_key_conflicts(materialize(exports.records().drop("record")))
     return validation_report(records, exports.file_names())
+
+
+def _find_exports(spark: SparkSession, data_dir: str, exports_dir: str | None, layout: Mapping | None) -> ExportFolder:
+    """The CSV files in ``exports_dir``, or else those archived in the ``review_files`` table, unpacked."""
+    if exports_dir is not None:
+        return ExportFolder(spark, exports_dir, **(layout or {}))
+    archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/review_files.parquet")
+    return ExportFolder.unpack(archive, new_work_folder(spark), **(layout or {}))

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import star_class
 from starsift.functions.text import terms
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.products import PRODUCT, with_product
-from starsift.operators.rows import most_frequent_value
+from starsift.operators.rows import most_frequent_value, nan_to_null
 from starsift.operators.search_vectors import ProductVectors
 from starsift.operators.similarity import similar_to_first
 from starsift.operators.splits import stratified_split
 from starsift.operators.term_weights import fit_term_weights, predict_from_term_weights
 from starsift.operators.vocabulary import Vocabulary
 from starsift.operators.words import top_words, word_counts
-from starsift.plans.inputs import Inputs
 from starsift.runtime import concurrently, materialize
+from starsift.sources.tables import REVIEW_SCHEMA, STOP_WORD_SCHEMA, spread_if_small
 from starsift.sources.versioned import Outputs
 
 
@@ -35,10 +36,13 @@ def analyse_reviews_by_language(
     The folder ``lang=<language>`` gets ``word_clouds`` and the ``model``; and, if the language has any terms,
     ``vocabulary``, ``tfidf`` and the ``similar_products`` of ``product_name``, by default its most reviewed one.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    cleaner = inputs.cleaner(language_column="lang")
+    outputs = Outputs(spark, output_dir)
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
+    stop_words = stop_lists.where(F.col("list_name") == "similarity")
+    cleaner = TextCleaner.load(spark, data_dir, language_column="lang")
     reviews = materialize(
-        cleaner.clean(inputs.reviews(), "review_text")
+        cleaner.clean(reviews, "review_text")
         .fillna({"lang": cleaner.language})
         .select("review_id", "lang", *PRODUCT, "review_star", "cleaned_text")
     )
@@ -55,7 +59,7 @@ def analyse_reviews_by_language(
         vocabulary.save(spark, own.path("vocabulary"))
         own.table("tfidf").write(vocabulary.term_rows(texts, "review_id", "cleaned_text", ["tfidf"]))
         name = product_name or most_frequent_value(with_product(texts), "product_name")
-        products = ProductVectors.fit(with_product(texts), "cleaned_text", stop_words=inputs.search_stop_words())
+        products = ProductVectors.fit(with_product(texts), "cleaned_text", stop_words=stop_words)
         nearest = similar_to_first(products.table, F.col("key.product_name") == F.lit(name))
         query_name = F.col("query_key.product_name").alias("query_name")
         own.table("similar_products").write(nearest.select(query_name, "rank", "key.*", "similarity"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import profile, similarity
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.components import connected_components
-from starsift.operators.embeddings import group_mean_vectors
+from starsift.operators.embeddings import WordVectors, group_mean_vectors
 from starsift.operators.joins import Lookup
 from starsift.operators.neighbours import BLOCK_ROWS, approximate_neighbours, neighbour_quality
 from starsift.operators.products import (
@@ -24,14 +25,21 @@ from starsift.operators.products import (
     with_product_texts,
 )
 from starsift.operators.recommendations import evaluate_leaving_last_out, recommend
-from starsift.operators.rows import drop_nulls, most_frequent_value, random_value
+from starsift.operators.rows import most_frequent_value, nan_to_null, random_value
 from starsift.operators.search_vectors import SEARCH_FEATURES, ProductVectors, dense_vector, text_vectors
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.similarity import TOP_K
 from starsift.operators.vocabulary import Terms
 from starsift.plans.ingest import read_reviews_csv
-from starsift.plans.inputs import Inputs
 from starsift.runtime import concurrently, materialize, spread_by
-from starsift.sources.tables import spread_if_small
+from starsift.sources.tables import (
+    FEED_SCHEMA,
+    LEXICON_SCHEMA,
+    REVIEW_SCHEMA,
+    STOP_WORD_SCHEMA,
+    TOKEN_VECTOR_SCHEMA,
+    spread_if_small,
+)
 from starsift.sources.versioned import Outputs
 
 LINK_THRESHOLD = 0.7
@@ -54,9 +62,10 @@ def recommend_products(
     the most reviews. The tables ``products``, ``product_profile`` and ``products_per_name`` are delivered too,
     and ``large_product_parts`` holds in bounded rows the texts that exceed ``part_bytes``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
     reviews, cleaner = concurrently(spark, [
-        lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir, csv_layout), inputs.cleaner,
+        lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir, csv_layout),
+        lambda: TextCleaner.load(spark, data_dir),
     ])
     cleaned = cleaner.clean(with_product(spread_if_small(reviews)), "review_text")
     cleaned = materialize(cleaned.select("review_id", *PRODUCT, "review_star", "cleaned_text"))
@@ -69,7 +78,7 @@ def recommend_products(
         return most_frequent_value(cleaned, "product_name")
 
     def search() -> DataFrame:
-        name, vectors = concurrently(spark, [choose_name, lambda: _count_products(inputs, cleaned).table])
+        name, vectors = concurrently(spark, [choose_name, lambda: _count_products(spark, data_dir, cleaned).table])
         return similarity.similar_to_first(vectors, F.col("key.product_name") == F.lit(name), k)
 
     nearest, *_ = concurrently(spark, [
@@ -88,7 +97,7 @@ def similar_reviews(
     That is ``product_name``; or else a random review's, if there is a ``random_seed``; or else the name with
     the most reviews. A name that is found several times has its best rank and its lowest similarity.
     """
-    vectors = _review_vectors(Inputs(spark, data_dir), "product_name")
+    vectors = _review_vectors(spark, data_dir, "product_name")
     if product_name is None and random_seed is not None:
         product_name = random_value(vectors, "key", "product_name", random_seed)
     elif product_name is None:
@@ -105,7 +114,7 @@ def similar_reviews(
 
 def approx_similar_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find about the nearest reviews for every review, without comparing each with all."""
-    found = approximate_neighbours(materialize(_review_vectors(Inputs(spark, data_dir))), k)
+    found = approximate_neighbours(materialize(_review_vectors(spark, data_dir)), k)
     return found.select(
         F.col("key").alias("review_id"), "rank", F.col("neighbour").alias("similar_review_id"), "similarity"
     )
@@ -113,7 +122,7 @@ def approx_similar_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -
 
 def audit_similar_reviews(spark: SparkSession, data_dir: str, n_probes: int = 200, k: int = TOP_K) -> DataFrame:
     """Measure how close ``approx_similar_reviews`` comes to an exact search, on randomly chosen probes."""
-    vectors = materialize(_review_vectors(Inputs(spark, data_dir)))
+    vectors = materialize(_review_vectors(spark, data_dir))
     return neighbour_quality(vectors, approximate_neighbours(vectors, k), k, n_probes)
 
 
@@ -158,9 +167,9 @@ def approx_similar_products(
 
 def similar_products_by_embedding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find every product's nearest products by the mean embedding of their reviews."""
-    inputs = Inputs(spark, data_dir)
-    words = inputs.word_vectors()
-    pooled = words.mean_pool(with_product(inputs.reviews()), "review_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    words = WordVectors(spark.read.schema(TOKEN_VECTOR_SCHEMA).parquet(f"{data_dir}/token_vectors.parquet"))
+    pooled = words.mean_pool(with_product(reviews), "review_text")
     means = group_mean_vectors(pooled, PRODUCT, "embedding", words.width)
     vectors = materialize(means.select(product_key().alias("key"), dense_vector("embedding")))
     return _product_pairs(similarity.nearest_neighbours(vectors, k))
@@ -168,13 +177,12 @@ def similar_products_by_embedding(spark: SparkSession, data_dir: str, k: int = T
 
 def match_new_reviews(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For every message of the feed, find the stored products whose reviews read most like it."""
-    inputs = Inputs(spark, data_dir)
-    cleaner = inputs.cleaner()
-    messages = cleaner.clean(inputs.new_messages(), "review_text").select(
-        F.col("message_id").alias("key"), "cleaned_text"
-    )
+    feed = spread_if_small(spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/review_feed.parquet"))
+    # A redelivered message counts once.
+    messages = feed.select(F.col("message_id").alias("key"), "review_text").distinct()
+    messages = TextCleaner.load(spark, data_dir).clean(messages, "review_text").drop("review_text")
     messages, products = concurrently(spark, [
-        partial(materialize, messages), lambda: _count_products(inputs, inputs.cleaned_product_texts(cleaner)),
+        partial(materialize, messages), partial(_product_vectors, spark, data_dir),
     ])
     matches = similarity.best_matches(text_vectors(messages, "cleaned_text", products.vocabulary), products.table, k)
     return matches.select(F.col("key").alias("message_id"), "rank", *product_columns("neighbour"), "similarity")
@@ -199,18 +207,25 @@ def evaluate_recommendations(
     return results.withColumnRenamed("n_users", "n_reviewers")
 
 
-def _count_products(inputs: Inputs, cleaned: DataFrame) -> ProductVectors:
-    return ProductVectors.fit(cleaned, "cleaned_text", stop_words=inputs.search_stop_words())
+def _count_products(spark: SparkSession, data_dir: str, cleaned: DataFrame) -> ProductVectors:
+    stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
+    stop_words = stop_lists.where(F.col("list_name") == "similarity")
+    return ProductVectors.fit(cleaned, "cleaned_text", stop_words=stop_words)
 
 
 def _product_vectors(spark: SparkSession, data_dir: str) -> ProductVectors:
-    inputs = Inputs(spark, data_dir)
-    return _count_products(inputs, inputs.cleaned_product_texts(inputs.cleaner()))
-
-
-def _review_vectors(inputs: Inputs, *columns: str) -> DataFrame:
-    documents = materialize(inputs.cleaned_reviews().select(F.col("review_id").alias("key"), "cleaned_text", *columns))
-    vocabulary = Terms.most_frequent(documents, "cleaned_text", SEARCH_FEATURES, inputs.search_stop_words())
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaned = TextCleaner.load(spark, data_dir).clean(with_product(reviews), "review_text")
+    return _count_products(spark, data_dir, materialize(cleaned.select(*PRODUCT, "cleaned_text")))
+
+
+def _review_vectors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
+    stop_words = stop_lists.where(F.col("list_name") == "similarity")
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    documents = materialize(cleaned.select(F.col("review_id").alias("key"), "cleaned_text", *columns))
+    vocabulary = Terms.most_frequent(documents, "cleaned_text", SEARCH_FEATURES, stop_words)
     return text_vectors(documents, "cleaned_text", vocabulary)
 
 
@@ -221,14 +236,16 @@ def _product_pairs(neighbours: DataFrame) -> DataFrame:
 
 def _histories_and_neighbours(spark: SparkSession, data_dir: str, approximate: bool) -> tuple[DataFrame, DataFrame]:
     search = approximate_neighbours if approximate else similarity.nearest_neighbours
-    inputs = Inputs(spark, data_dir)
-    scored = with_product(inputs.scored_reviews())
-    scored = materialize(scored.drop("lang", "neg", "neu", "pos", "sentiment"))
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaned = TextCleaner.load(spark, data_dir).clean(with_product(reviews), "review_text")
+    scored = SentimentAnalyzer(lexicon).score(cleaned, "cleaned_text")
+    scored = materialize(scored.drop("review_text", "lang", "neg", "neu", "pos"))
     user, product = F.col("reviewer_name").alias("user"), product_key().alias("key")
-    authored = drop_nulls(scored, "reviewer_name").groupBy(user, product)
+    authored = scored.where(F.col("reviewer_name").isNotNull()).groupBy(user, product)
     history, neighbours, sentiment = concurrently(spark, [
         lambda: materialize(spread_by(authored.agg(F.max("review_id").alias("last_seen")), "user", "key")),
-        lambda: materialize(search(_count_products(inputs, scored).table)),
+        lambda: materialize(search(_count_products(spark, data_dir, scored).table)),
         lambda: Lookup(product_medians(scored, ["compound"]).select(product_key().alias("neighbour"), "compound")),
     ])
     return history, sentiment.join(neighbours, ["neighbour"])

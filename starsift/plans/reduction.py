@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.reduction import N_COMPONENTS, PcaModel
-from starsift.operators.rows import drop_nulls
-from starsift.operators.vectors import gather_columns, spread_columns
+from starsift.operators.rows import nan_to_null
+from starsift.operators.vectors import gather_columns, spread_columns, usable_vectors
 from starsift.operators.vocabulary import Vocabulary
-from starsift.plans.inputs import Inputs
 from starsift.runtime import materialize
+from starsift.sources.tables import (
+    MOVIE_FEATURE_SCHEMA,
+    MOVIE_SCHEMA,
+    REVIEW_SCHEMA,
+    SAMPLE_SCHEMA,
+    SAMPLE_WIDTH,
+    spread_if_small,
+)
 from starsift.sources.versioned import Outputs
 
 
@@ -20,7 +28,8 @@ def pca_fit_transform(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = N_COMPONENTS
 ) -> DataFrame:
     """Replace every whole feature vector by its principal components, and save the fit as ``pca``."""
-    vectors = materialize(Inputs(spark, data_dir).vectors())
+    samples = spread_if_small(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{data_dir}/labelled_vectors.parquet"))
+    vectors = materialize(usable_vectors(samples, "features", SAMPLE_WIDTH))
     model = PcaModel.fit(vectors, n_components=n_components)
     model.save(spark, Outputs(spark, output_dir).path("pca"))
     return model.transform(vectors).select("sample_id", "class_label", "components")
@@ -33,7 +42,8 @@ def pca_explained_variance(spark: SparkSession, data_dir: str, model_dir: str |
     """
     if model_dir is not None:
         return PcaModel.load(spark, model_dir).explained_variance(spark)
-    return PcaModel.fit(materialize(Inputs(spark, data_dir).vectors())).explained_variance(spark)
+    samples = spread_if_small(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{data_dir}/labelled_vectors.parquet"))
+    return PcaModel.fit(materialize(usable_vectors(samples, "features", SAMPLE_WIDTH))).explained_variance(spark)
 
 
 def pca_transform(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -41,9 +51,10 @@ def pca_transform(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
     ``model_dir`` is where ``pca_fit_transform`` saved a fit. Without it, the labelled vectors are fitted first.
     """
-    vectors = Inputs(spark, data_dir).vectors()
+    samples = spread_if_small(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{data_dir}/labelled_vectors.parquet"))
+    vectors = usable_vectors(samples, "features", SAMPLE_WIDTH)
     if model_dir is None:
-        model = PcaModel.fit(materialize(drop_nulls(vectors, "class_label")))
+        model = PcaModel.fit(materialize(vectors.where(F.col("class_label").isNotNull())))
     else:
         model = PcaModel.load(spark, model_dir)
     return model.transform(vectors.where(F.col("class_label").isNull())).select("sample_id", "components")
@@ -61,8 +72,9 @@ def pca_named_columns(
     A feature's column is numbered as well as named, because Spark does not tell names apart by their case.
     The fit is saved as ``pca``, and the report lists the columns that it takes.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    cells = inputs.table("movie_features")
+    outputs = Outputs(spark, output_dir)
+    movies = spark.read.schema(MOVIE_SCHEMA).parquet(f"{data_dir}/movies.parquet")
+    cells = nan_to_null(spark.read.schema(MOVIE_FEATURE_SCHEMA).parquet(f"{data_dir}/movie_features.parquet"))
     names = sorted(row.feature for row in cells.select("feature").distinct().collect())
     columns = {name: f"feature_{place}_{name}" for place, name in enumerate(names)}
     for name in set(features or ()) - set(names):
@@ -75,7 +87,7 @@ def pca_named_columns(
     )
     values = [F.coalesce(F.col("cells")[F.lit(name)], F.lit(0.0)).alias(column) for name, column in columns.items()]
     wide = outputs.table("movie_features").write(
-        inputs.table("movies").join(by_movie, "movie_id", "left").select("movie_id", "title", *values)
+        movies.join(by_movie, "movie_id", "left").select("movie_id", "title", *values)
     )
     if wide.count() < n_components:
         raise ValueError(f"cannot fit {n_components} components to fewer movies")
@@ -92,7 +104,9 @@ def tfidf_pca(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = N_COMPONENTS
 ) -> DataFrame:
     """Reduce every review's sparse TF-IDF vector to principal components, and report the variance they keep."""
-    documents = materialize(Inputs(spark, data_dir).cleaned_reviews().select("review_id", "cleaned_text"))
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    documents = materialize(cleaned.select("review_id", "cleaned_text"))
     vocabulary = Vocabulary.fit(documents, "cleaned_text")
     vectors = materialize(vocabulary.encode(documents, "cleaned_text").drop("cleaned_text"))
     model = PcaModel.fit(vectors, n_components=n_components, solver="iterative")

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import highest_first
 from starsift.functions.sentiment import SCORES, sentiment_class
 from starsift.operators import sentiment, statistics
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.ordering import top_per_group
 from starsift.operators.products import PRODUCT, product_medians, with_product, with_product_texts
 from starsift.operators.profile import describe_numbers
-from starsift.operators.rows import expand_struct
+from starsift.operators.rows import nan_to_null
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.plans.ingest import read_reviews_csv
-from starsift.plans.inputs import Inputs
 from starsift.runtime import concurrently, materialize
-from starsift.sources.tables import spread_if_small
+from starsift.sources.tables import LEXICON_SCHEMA, REVIEW_SCHEMA, spread_if_small
 from starsift.sources.versioned import Outputs
 
 
@@ -37,11 +38,12 @@ def review_sentiment_report(
 
     The last one is returned. The cleaned text is scored, unless ``score_raw_text`` is set.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
     reviews, cleaner, analyzer = concurrently(spark, [
         lambda: read_reviews_csv(spark, data_dir, outputs.folder.path, exports_dir, csv_layout),
-        inputs.cleaner,
-        inputs.analyzer,
+        lambda: TextCleaner.load(spark, data_dir),
+        lambda: SentimentAnalyzer(lexicon),
     ])
     cleaned = cleaner.clean(spread_if_small(reviews), "review_text")
     scores = analyzer.score(cleaned, "review_text" if score_raw_text else "cleaned_text")
@@ -61,34 +63,40 @@ def sentiment_scores(
 
     ``lexicon_path`` names a Parquet table of (token, kind, valence) to use in place of ``sentiment_lexicon``.
     """
-    inputs = Inputs(spark, data_dir)
-    lexicon = spark.read.parquet(lexicon_path) if lexicon_path else inputs.table("sentiment_lexicon")
-    return sentiment.SentimentAnalyzer(lexicon).score(inputs.reviews(), text_column).select("review_id", *SCORES)
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    if lexicon_path:
+        lexicon = spark.read.parquet(lexicon_path)
+    else:
+        lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    return SentimentAnalyzer(lexicon).score(reviews, text_column).select("review_id", *SCORES)
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the cleaned text of every review, and class it as positive, negative or neutral."""
-    return Inputs(spark, data_dir).scored_reviews().select("review_id", *SCORES, "sentiment")
+    return _score_cleaned_reviews(spark, data_dir).select("review_id", *SCORES, "sentiment")
 
 
 def expand_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the cleaned review table by one column for each of the four scores of its text."""
-    inputs = Inputs(spark, data_dir)
-    cleaned, analyzer = concurrently(spark, [inputs.cleaned_reviews, inputs.analyzer])
-    reviews = cleaned.select("review_id", *PRODUCT, "review_star", "cleaned_text")
-    return expand_struct(analyzer.score_as_struct(reviews, "cleaned_text"), "scores")
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    kept = cleaned.select("review_id", *PRODUCT, "review_star", "cleaned_text")
+    return SentimentAnalyzer(lexicon).score_as_struct(kept, "cleaned_text").select(*kept.columns, "scores.*")
 
 
 def sentiment_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the raw-text scores: what each lexicon word is worth after capitals, boosters and negations."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.analyzer().explain(inputs.reviews(), "review_id", "review_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    return SentimentAnalyzer(lexicon).explain(reviews, "review_id", "review_text")
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw-text tokens that scoring sees, to find frequent ones that the lexicon lacks."""
-    inputs = Inputs(spark, data_dir)
-    return sentiment.lexicon_coverage(inputs.reviews(), "review_text", inputs.table("sentiment_lexicon"))
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    return sentiment.lexicon_coverage(reviews, "review_text", lexicon)
 
 
 def sentiment_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,22 +126,23 @@ def compound_density(spark: SparkSession, data_dir: str, points: int = statistic
 
 def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """See whether sentiment follows the stars: each cleaned-text score's mean per star, with a 95% interval."""
-    return statistics.group_means(Inputs(spark, data_dir).scored_reviews(), "review_star", SCORES)
+    return statistics.group_means(_score_cleaned_reviews(spark, data_dir), "review_star", SCORES)
 
 
 def sentiment_by_rating_bootstrap(
     spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 42
 ) -> DataFrame:
     """Give the same means per star with bootstrap intervals, which do not assume a normal shape."""
-    scored = Inputs(spark, data_dir).scored_reviews()
+    scored = _score_cleaned_reviews(spark, data_dir)
     return statistics.bootstrap_group_means(scored, "review_star", SCORES, resamples, seed)
 
 
 def cleaning_effect_on_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how far cleaning moves a review from one sentiment class to another."""
-    inputs = Inputs(spark, data_dir)
-    cleaner, analyzer = concurrently(spark, [inputs.cleaner, inputs.analyzer])
-    raw = analyzer.score(inputs.reviews(), "review_text").select("review_text", F.col("compound").alias("raw_compound"))
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
+    raw = analyzer.score(reviews, "review_text").select("review_text", F.col("compound").alias("raw_compound"))
     both = analyzer.score(cleaner.clean(raw, "review_text"), "cleaned_text")
     moves = both.groupBy(
         sentiment_class("raw_compound").alias("raw_sentiment"), sentiment_class().alias("cleaned_sentiment")
@@ -145,18 +154,26 @@ def cleaning_effect_on_sentiment(spark: SparkSession, data_dir: str) -> DataFram
 
 def product_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored reviews up to products: joined cleaned text, rounded median star and median compound."""
-    scored = with_product(Inputs(spark, data_dir).scored_reviews())
+    scored = with_product(_score_cleaned_reviews(spark, data_dir))
     return _product_table(materialize(scored.select("review_id", *PRODUCT, "review_star", "cleaned_text", "compound")))
 
 
 def best_products_by_department(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the products with the highest median compound in every sub-department; more reviews win a tie."""
-    products = product_medians(with_product(Inputs(spark, data_dir).scored_reviews()), ["compound"])
+    products = product_medians(with_product(_score_cleaned_reviews(spark, data_dir)), ["compound"])
     departments = ["main_department", "sub_department"]
     best = top_per_group(products, departments, [highest_first("compound"), F.desc("n_reviews"), "product_name"], k)
     return best.select(*departments, "rank", "product_name", "n_reviews", "review_star", "compound")
 
 
+def _score_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that have a text, with ``cleaned_text`` in its place, its four scores and its ``sentiment``."""
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    return SentimentAnalyzer(lexicon).classify(cleaned.drop("review_text"), "cleaned_text")
+
+
 def _product_table(scored: DataFrame) -> DataFrame:
     reviews = with_product(scored)
     joined = with_product_texts(product_medians(reviews, ["compound"]), reviews, "cleaned_text")

@@ -9,17 +9,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.sentiment import SCORES
+from starsift.functions.sentiment import SCORES, star_class
 from starsift.operators.classifiers import MultinomialNaiveBayes
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.products import PRODUCT
 from starsift.operators.ratings import MIN_ITEM_RATINGS, MIN_USER_RATINGS, RatingLog
+from starsift.operators.rows import nan_to_null
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.text_classifier import TextClassifier
 from starsift.operators.updates import latest_versions, newer_versions, score_versions
 from starsift.operators.words import word_counts
-from starsift.plans.inputs import Inputs, with_star_class
 from starsift.runtime import materialize, spread_by
-from starsift.sources.exports import REVIEW_COLUMNS
-from starsift.sources.tables import stream_table
+from starsift.sources.exports import REVIEW_COLUMNS, ExportFolder
+from starsift.sources.tables import (
+    ARCHIVE_SCHEMA,
+    FEED_SCHEMA,
+    LEXICON_SCHEMA,
+    RATING_SCHEMA,
+    REVIEW_SCHEMA,
+    spread_if_small,
+)
 from starsift.sources.versioned import Outputs
 from starsift.streaming.feed import (
     COUNTED_COLUMNS,
@@ -33,6 +42,11 @@ from starsift.streaming.sinks import StreamRunner
 # Choose enough that a bucket of the stored table is quick to read.
 N_BUCKETS = 16
 
+# A copied file may keep an old modification time; by default Spark would skip it after a week.
+SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
+# The file source takes a folder or a pattern; as a pattern, the name may also be that of a single file.
+FEED_FILES, RATING_FILES = "{review_feed.parquet}", "{ratings.parquet}"
+
 
 def stream_csv_ingest(
     spark: SparkSession,
@@ -48,7 +62,11 @@ def stream_csv_ingest(
     source text. As one table, both sides come from a single read of each file and are committed together.
     """
     outputs = Outputs(spark, output_dir)
-    exports = Inputs(spark, data_dir).exports(exports_dir, csv_layout, outputs.path("exports"))
+    if exports_dir is None:
+        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/review_files.parquet")
+        exports = ExportFolder.unpack(archive, outputs.path("exports"), **(csv_layout or {}))
+    else:
+        exports = ExportFolder(spark, exports_dir, **(csv_layout or {}))
     is_rejected = F.col("reason").isNotNull()
     records = exports.stream_records().select(
         "file_name",
@@ -65,12 +83,16 @@ def stream_review_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Clean, score and class each message as it arrives, and append it to ``scored_messages``."""
-    outputs, score = Outputs(spark, output_dir), Inputs(spark, data_dir).scorer()
-    messages = distinct_messages(stream_table(spark, data_dir, "review_feed"))
+    outputs = Outputs(spark, output_dir)
+    feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
+    messages = distinct_messages(feed)
     table = outputs.table("scored_messages")
 
     def append_scores(batch: DataFrame, batch_id: int) -> None:
-        table.append(score(batch).select("message_id", "review_id", *SCORES, "sentiment"), batch_id)
+        scored = analyzer.classify(cleaner.clean(batch, "review_text"), "cleaned_text")
+        table.append(scored.select("message_id", "review_id", *SCORES, "sentiment"), batch_id)
 
     return StreamRunner(outputs, interval).maintain(table, messages, append_scores)
 
@@ -86,10 +108,16 @@ def stream_product_sentiment(
 
     A batch reads only the buckets of its own reviews and products, and adds signed increments to the totals.
     """
-    outputs, score = Outputs(spark, output_dir), Inputs(spark, data_dir).scorer()
-    feed = stream_table(spark, data_dir, "review_feed")
+    outputs = Outputs(spark, output_dir)
+    feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
     reviews = outputs.table("latest_reviews", ["review_id"], n_buckets)
     products = outputs.table("product_sentiment", PRODUCT, n_buckets)
+
+    def score(versions: DataFrame) -> DataFrame:
+        return analyzer.classify(cleaner.clean(versions, "review_text"), "cleaned_text")
+
     if not reviews.exists():
         reviews.write(score_versions(latest_versions(spark.createDataFrame([], feed.schema).limit(0)), score))
 
@@ -100,19 +128,23 @@ def stream_product_sentiment(
         products.add(product_increments(changes), batch_id, mean_compound=mean_compound("n_reviews"))
         reviews.upsert(changes.drop("previous"))
 
-    return StreamRunner(outputs, interval).maintain(products, feed, apply_messages).drop("compound_points")
+    return StreamRunner(outputs, interval).maintain(products, nan_to_null(feed), apply_messages).drop("compound_points")
 
 
 def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``daily_sentiment`` per department and day of writing, correcting past days as late messages come."""
-    outputs, score = Outputs(spark, output_dir), Inputs(spark, data_dir).scorer()
-    messages = distinct_messages(stream_table(spark, data_dir, "review_feed"), "main_department")
+    outputs = Outputs(spark, output_dir)
+    feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
+    messages = distinct_messages(feed, "main_department")
     table = outputs.table("daily_sentiment", ["review_day", "main_department"])
 
     def add_days(batch: DataFrame, batch_id: int) -> None:
-        table.add(daily_sentiment(score(batch), "main_department"), batch_id, mean_compound=mean_compound("n_messages"))
+        scored = analyzer.classify(cleaner.clean(batch, "review_text"), "cleaned_text")
+        table.add(daily_sentiment(scored, "main_department"), batch_id, mean_compound=mean_compound("n_messages"))
 
     return StreamRunner(outputs, interval).maintain(table, messages, add_days).drop("compound_points")
 
@@ -125,8 +157,10 @@ def stream_word_counts(
     n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Keep the ``word_counts`` behind each department's word cloud current."""
-    outputs, cleaner = Outputs(spark, output_dir), Inputs(spark, data_dir).cleaner()
-    messages = distinct_messages(stream_table(spark, data_dir, "review_feed"), "main_department")
+    outputs = Outputs(spark, output_dir)
+    feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
+    cleaner = TextCleaner.load(spark, data_dir)
+    messages = distinct_messages(feed, "main_department")
     table = outputs.table("word_counts", ["main_department", "word"], n_buckets)
 
     def add_words(batch: DataFrame, batch_id: int) -> None:
@@ -143,15 +177,17 @@ def stream_classify_reviews(
     The stream uses the ``classifier`` saved in the output folder. If there is none yet, naive Bayes is first
     trained on all stored reviews with stars.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    cleaner = inputs.cleaner()
+    outputs = Outputs(spark, output_dir)
+    feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
+    cleaner = TextCleaner.load(spark, data_dir)
     if not outputs.holds("classifier"):
-        cleaned = cleaner.clean(with_star_class(inputs.reviews()), "review_text")
-        train = materialize(cleaned.select("star_class", "cleaned_text"))
+        reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+        cleaned = cleaner.clean(reviews.dropna(subset=["review_star"]), "review_text")
+        train = materialize(cleaned.select(star_class().alias("star_class"), "cleaned_text"))
         fitted = TextClassifier.fit(MultinomialNaiveBayes(), "bow", train, "cleaned_text", "star_class")
         fitted.save(spark, outputs.path("classifier"))
     classifier = TextClassifier.load(spark, outputs.path("classifier"))
-    messages = distinct_messages(stream_table(spark, data_dir, "review_feed"))
+    messages = distinct_messages(feed)
     table = outputs.table("predictions")
 
     def append_predictions(batch: DataFrame, batch_id: int) -> None:
@@ -170,7 +206,8 @@ def stream_rating_support(
     min_user_ratings: int = MIN_USER_RATINGS,
 ) -> DataFrame:
     """Keep the table ``rating_support`` of the movies and users that have enough ratings, with their counts."""
-    supported = RatingLog().supported(stream_table(spark, data_dir, "ratings"), min_movie_ratings, min_user_ratings)
+    ratings = spark.readStream.schema(RATING_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{RATING_FILES}")
+    supported = RatingLog().supported(nan_to_null(ratings), min_movie_ratings, min_user_ratings)
     outputs = Outputs(spark, output_dir)
     table = outputs.table("rating_support", ["side", "id"])
     # Changed groups come with their totals, not with increments, so a repeated batch does no harm.

@@ -7,17 +7,19 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.functions.text import normalize
 from starsift.operators import tagging
-from starsift.operators.cleaning import DEFAULT_LANGUAGE
-from starsift.operators.products import PRODUCT
-from starsift.operators.rows import drop_nulls
+from starsift.operators.cleaning import DEFAULT_LANGUAGE, TextCleaner
+from starsift.operators.products import PRODUCT, with_product
+from starsift.operators.rows import nan_to_null
 from starsift.operators.search_vectors import ProductVectors
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.vocabulary import MAX_FEATURES
 from starsift.operators.words import CLOUD_WORDS, top_words, with_label_share, word_counts
-from starsift.plans.inputs import Inputs
 from starsift.runtime import concurrently, materialize
+from starsift.sources.tables import LEXICON_SCHEMA, REVIEW_SCHEMA, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -26,51 +28,55 @@ def clean_text(
     spark: SparkSession, data_dir: str, text_column: str = "review_text", cleaned_column: str = "cleaned_text"
 ) -> DataFrame:
     """Clean every review as English: expand contractions, normalise, drop stop words and lemmatise."""
-    inputs = Inputs(spark, data_dir)
-    reviews = inputs.table("reviews")
-    n_dropped, cleaner = concurrently(spark, [reviews.where(reviews[text_column].isNull()).count, inputs.cleaner])
+    reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    dropped = reviews.where(F.col(text_column).isNull())
+    n_dropped, cleaner = concurrently(spark, [dropped.count, lambda: TextCleaner.load(spark, data_dir)])
     log.info("dropped %d reviews with a null %s", n_dropped, text_column)
-    cleaned = cleaner.clean(inputs.reviews(), text_column, cleaned_column)
+    cleaned = cleaner.clean(spread_if_small(reviews), text_column, cleaned_column)
     return cleaned.select("review_id", *PRODUCT, "review_star", cleaned_column)
 
 
 def clean_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every review with the stop words and lemmas of its declared language, English if it has none."""
-    inputs = Inputs(spark, data_dir)
-    cleaned = inputs.cleaner(language=DEFAULT_LANGUAGE, language_column="lang").clean(inputs.reviews(), "review_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaner = TextCleaner.load(spark, data_dir, DEFAULT_LANGUAGE, language_column="lang")
+    cleaned = cleaner.clean(reviews, "review_text")
     return cleaned.select("review_id", "lang", "cleaned_text").fillna({"lang": DEFAULT_LANGUAGE})
 
 
 def expand_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out the contractions in every review, and leave the rest of the text as it is."""
-    inputs = Inputs(spark, data_dir)
-    expanded = inputs.cleaner().expand_contractions(inputs.reviews(), "review_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    expanded = TextCleaner.load(spark, data_dir).expand_contractions(reviews, "review_text")
     return expanded.select("review_id", "expanded_text", "n_expanded")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip digits, case, punctuation and spare white space from every review."""
-    reviews = drop_nulls(Inputs(spark, data_dir).reviews(), "review_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    reviews = reviews.where(F.col("review_text").isNotNull())
     return reviews.select("review_id", normalize("review_text").alias("normalized_text"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every review's tokens in order, each with its lemma and whether it is a stop word."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.cleaner().tokenize(inputs.reviews().select("review_id", "review_text"), "review_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    return TextCleaner.load(spark, data_dir).tokenize(reviews.select("review_id", "review_text"), "review_text")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every review, but keep its words in the form in which they were written."""
-    inputs = Inputs(spark, data_dir)
-    cleaned = inputs.cleaner().clean(inputs.reviews(), "review_text", "content_text", lemmatize=False)
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaner = TextCleaner.load(spark, data_dir)
+    cleaned = cleaner.clean(reviews, "review_text", "content_text", lemmatize=False)
     return cleaned.select("review_id", "content_text")
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every review, but keep its stop words, and so its negations."""
-    inputs = Inputs(spark, data_dir)
-    cleaned = inputs.cleaner().clean(inputs.reviews(), "review_text", "lemmatized_text", drop_stop_words=False)
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaner = TextCleaner.load(spark, data_dir)
+    cleaned = cleaner.clean(reviews, "review_text", "lemmatized_text", drop_stop_words=False)
     return cleaned.select("review_id", "lemmatized_text")
 
 
@@ -85,9 +91,9 @@ def lemmatize_with_tagger(
     The model is the one that ``load_tagger`` builds on the executors, or an installed ``spacy_model``. Without
     either, word forms are learnt from the reviews themselves.
     """
-    inputs = Inputs(spark, data_dir)
-    cleaner = inputs.cleaner()
-    prepared = tagging.prepare_for_tagging(inputs.reviews().select("review_id", "review_text"), "review_text", cleaner)
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaner = TextCleaner.load(spark, data_dir)
+    prepared = tagging.prepare_for_tagging(reviews.select("review_id", "review_text"), "review_text", cleaner)
     if load_tagger is None and spacy_model is None:
         prepared = materialize(prepared)
         forms = materialize(tagging.learn_word_forms(prepared, "review_text"))
@@ -98,7 +104,9 @@ def lemmatize_with_tagger(
 
 def word_counts_by_label(spark: SparkSession, data_dir: str, label: str = "product_name") -> DataFrame:
     """Count how often each cleaned word occurs under each label."""
-    labelled = Inputs(spark, data_dir).cleaned_reviews().select(label, "cleaned_text").toDF("label", "cleaned_text")
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    labelled = cleaned.select(F.col(label).alias("label"), "cleaned_text")
     return word_counts(labelled, "label", "cleaned_text")
 
 
@@ -112,12 +120,18 @@ def top_words_by_label(
 
 def top_words_by_sentiment(spark: SparkSession, data_dir: str, k: int = CLOUD_WORDS) -> DataFrame:
     """Give a word cloud for each sentiment class, with the share of each word's uses that fall in the class."""
-    counts = word_counts(Inputs(spark, data_dir).scored_reviews(), "sentiment", "cleaned_text")
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaned = TextCleaner.load(spark, data_dir).clean(reviews, "review_text")
+    scored = SentimentAnalyzer(lexicon).classify(cleaned, "cleaned_text")
+    counts = word_counts(scored, "sentiment", "cleaned_text")
     clouds = top_words(with_label_share(counts, "class_share"), "sentiment", k)
     return clouds.select("sentiment", "rank", "word", "n", "weight", "class_share")
 
 
 def product_keywords(spark: SparkSession, data_dir: str, k: int = 10, max_features: int = MAX_FEATURES) -> DataFrame:
     """Describe every product by the terms that set its reviews apart from those of other products."""
-    inputs = Inputs(spark, data_dir)
-    return ProductVectors.fit(inputs.cleaned_product_texts(inputs.cleaner()), "cleaned_text", max_features).keywords(k)
+    reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+    cleaned = TextCleaner.load(spark, data_dir).clean(with_product(reviews), "review_text")
+    texts = materialize(cleaned.select(*PRODUCT, "cleaned_text"))
+    return ProductVectors.fit(texts, "cleaned_text", max_features).keywords(k)

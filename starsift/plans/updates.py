@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.products import (
     PRODUCT,
     QUERY_PRODUCT,
@@ -14,37 +16,44 @@ from starsift.operators.products import (
     product_medians,
     with_product,
 )
+from starsift.operators.rows import nan_to_null
 from starsift.operators.search_vectors import SEARCH_FEATURES, sum_by_product, text_vectors
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.similarity import TOP_K, refresh_neighbours
 from starsift.operators.updates import VERSION, ProductSummary, as_first_versions, merge_reviews, start_review_table
 from starsift.operators.vocabulary import Terms
-from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
+from starsift.sources.tables import FEED_SCHEMA, LEXICON_SCHEMA, REVIEW_SCHEMA, STOP_WORD_SCHEMA, spread_if_small
 from starsift.sources.versioned import Outputs
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and edited reviews into the table ``reviews``, which starts as a copy of the stored ones."""
-    inputs = Inputs(spark, data_dir)
     table = Outputs(spark, output_dir).table("reviews", ["review_id"])
     if not table.exists():
-        start_review_table(table, inputs.table("reviews"))
-    merge_reviews(table, inputs.table("review_feed"))
+        reviews = nan_to_null(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+        start_review_table(table, reviews)
+    feed = nan_to_null(spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/review_feed.parquet"))
+    merge_reviews(table, feed)
     return table.read().drop(*VERSION)
 
 
 def refresh_product_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the tables ``scored_reviews`` and ``products`` for the reviews that the feed adds or changes."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
+    feed = nan_to_null(spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/review_feed.parquet"))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
     summary = ProductSummary(
         reviews=outputs.table("scored_reviews", ["review_id"]),
         products=outputs.table("products", PRODUCT),
-        score=inputs.scorer(),
+        score=lambda versions: analyzer.classify(cleaner.clean(versions, "review_text"), "cleaned_text"),
         summarise=partial(product_medians, scores=["compound"]),
     )
     if not summary.reviews.exists():
-        summary.build(as_first_versions(inputs.reviews()))
-    summary.apply(inputs.table("review_feed"))
+        reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+        summary.build(as_first_versions(nan_to_null(reviews)))
+    summary.apply(feed)
     return summary.products.read()
 
 
@@ -56,11 +65,16 @@ def refresh_similar_products(
     The first run fixes the ``terms`` from the stored reviews, and writes ``review_vectors``, ``product_vectors`` and
     ``neighbour_lists``. From then on only changed reviews are cleaned, and only affected lists are searched.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    cleaner, terms, lists = inputs.cleaner(), outputs.table("terms"), outputs.table("neighbour_lists")
+    outputs = Outputs(spark, output_dir)
+    feed = nan_to_null(spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/review_feed.parquet"))
+    cleaner = TextCleaner.load(spark, data_dir)
+    terms, lists = outputs.table("terms"), outputs.table("neighbour_lists")
     if not terms.exists():
-        cleaned = cleaner.clean(with_product(inputs.reviews()), "review_text")
-        fitted = Terms.most_frequent(cleaned, "cleaned_text", SEARCH_FEATURES, inputs.search_stop_words())
+        reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+        stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
+        stop_words = stop_lists.where(F.col("list_name") == "similarity")
+        cleaned = cleaner.clean(with_product(reviews), "review_text")
+        fitted = Terms.most_frequent(cleaned, "cleaned_text", SEARCH_FEATURES, stop_words)
         terms.write(small_table(spark, zip(fitted.terms), "term string"))
     vocabulary = Terms(sorted(row.term for row in terms.read().collect()))
     summary = ProductSummary(
@@ -77,8 +91,9 @@ def refresh_similar_products(
         return stored if current is stored else lists.write(current)
 
     if not summary.reviews.exists():
-        summary.build(as_first_versions(inputs.reviews()))
+        reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+        summary.build(as_first_versions(nan_to_null(reviews)))
         update_lists()
-    summary.apply(inputs.table("review_feed"))
+    summary.apply(feed)
     query, neighbour = product_columns("key", QUERY_PRODUCT), product_columns("neighbour")
     return update_lists().select(*query, "rank", *neighbour, "similarity")

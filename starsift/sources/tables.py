@@ -2,42 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from starsift.operators.rows import nan_to_null
+from pyspark.sql import DataFrame
 
 _REVIEW_FIELDS = (
     "product_name string, main_department string, sub_department string, reviewer_name string, "
     "review_star double, review_text string, lang string"
 )
 
+REVIEW_SCHEMA = f"review_id bigint, {_REVIEW_FIELDS}"
+FEED_SCHEMA = f"message_id bigint, review_id bigint, {_REVIEW_FIELDS}, written_at timestamp, received_at timestamp"
+ARCHIVE_SCHEMA = "file_name string, csv_text string"
+RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
+MOVIE_SCHEMA = "movie_id bigint, title string, synopsis string"
+MOVIE_FEATURE_SCHEMA = "movie_id bigint, feature string, feature_value double"
+SAMPLE_SCHEMA = "sample_id bigint, features array<double>, class_label string"
+STOP_WORD_SCHEMA = "list_name string, word string"
+CONTRACTION_SCHEMA = "form string, expansion string"
+LEMMA_SCHEMA = "lang string, form string, lemma string"
+LEXICON_SCHEMA = "token string, kind string, valence double"
+TOKEN_VECTOR_SCHEMA = "token string, embedding array<float>"
+
 SCHEMAS = {
-    "reviews": f"review_id bigint, {_REVIEW_FIELDS}",
-    "review_feed": (
-        f"message_id bigint, review_id bigint, {_REVIEW_FIELDS}, written_at timestamp, received_at timestamp"
-    ),
-    "review_files": "file_name string, csv_text string",
-    "ratings": "user_id bigint, movie_id bigint, rating double",
-    "movies": "movie_id bigint, title string, synopsis string",
-    "movie_features": "movie_id bigint, feature string, feature_value double",
-    "labelled_vectors": "sample_id bigint, features array<double>, class_label string",
-    "stop_words": "list_name string, word string",
-    "contractions": "form string, expansion string",
-    "lemmas": "lang string, form string, lemma string",
-    "sentiment_lexicon": "token string, kind string, valence double",
-    "token_vectors": "token string, embedding array<float>",
+    "reviews": REVIEW_SCHEMA,
+    "review_feed": FEED_SCHEMA,
+    "review_files": ARCHIVE_SCHEMA,
+    "ratings": RATING_SCHEMA,
+    "movies": MOVIE_SCHEMA,
+    "movie_features": MOVIE_FEATURE_SCHEMA,
+    "labelled_vectors": SAMPLE_SCHEMA,
+    "stop_words": STOP_WORD_SCHEMA,
+    "contractions": CONTRACTION_SCHEMA,
+    "lemmas": LEMMA_SCHEMA,
+    "sentiment_lexicon": LEXICON_SCHEMA,
+    "token_vectors": TOKEN_VECTOR_SCHEMA,
 }
 
+# The number of features in a whole row of ``labelled_vectors``.
+SAMPLE_WIDTH = 64
+
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table, with NaN turned into null. Ask for ``spread`` before costly per-row work."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return nan_to_null(spread_if_small(table) if spread else table)
-
-
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Deal a stored table out over the cores, by its first column, if it is too small to give each a row group.
 
@@ -46,11 +52,3 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     stored_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     return table.repartition(cores, table.columns[0]) if stored_bytes < cores * ROW_GROUP_BYTES else table
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a table as a stream of the Parquet files that are added to it, with NaN turned into null."""
-    # A copied file may keep an old modification time; by default Spark would skip it after a week.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # The file source takes a folder or a pattern; as a pattern, the name may also be that of a single file.
-    return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))

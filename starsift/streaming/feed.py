@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.products import PRODUCT, with_product
-from starsift.operators.rows import drop_nulls
 
 # What a review contributes to its product. Compound scores have four decimals.
 COUNTED_COLUMNS = (*PRODUCT, "has_text", "compound", "sentiment")
@@ -21,7 +20,7 @@ _SECONDS_PER_DAY = 86_400
 
 def distinct_messages(feed: DataFrame, *required: str) -> DataFrame:
     """Every message that has a text and the ``required`` columns, once."""
-    return drop_nulls(feed, "review_text", *required).dropDuplicates(["message_id"])
+    return feed.dropna(subset=["review_text", *required]).dropDuplicates(["message_id"])
 
 
 def compound_points() -> Column:

@@ -17,7 +17,7 @@ from starsift.operators.splits import stratified_folds
 from starsift.operators.text_classifier import TextClassifier
 from starsift.operators.vectors import usable_vectors
 from starsift.plans import classification
-from starsift.plans.inputs import Inputs
+from starsift.plans.text import clean_text
 from starsift.runtime import materialize, small_table
 from starsift.sources.versioned import Outputs
 from tests import brute_force
@@ -98,7 +98,7 @@ def test_the_tfidf_job_matches_the_minimiser(spark, small_dir, tmp_path):
     split = [tuple(row.values()) for row in sql_result("stratified_split", small_dir).to_pylist()]
     vocabulary = TextClassifier.load(spark, str(tmp_path / "classifier")).vocabulary
     assert vocabulary.n_documents == sum(side == "train" for _, _, side in split)
-    encoded = vocabulary.encode(Inputs(spark, small_dir).cleaned_reviews(), "cleaned_text").collect()
+    encoded = vocabulary.encode(clean_text(spark, small_dir), "cleaned_text").collect()
     assert_near_the_minimiser(predictions, {row.review_id: row.features.toArray() for row in encoded}, split)
 
 
@@ -171,7 +171,7 @@ def test_the_tuned_classifier_learns_and_can_be_reused(spark, medium_dir, tmp_pa
     assert report["n_test"] == len(keys)
     assert len(report["weighted_f1_by_fold"]) == 5 and len(report["cumulative_explained_variance"]) == 50
     saved = TextClassifier.load(spark, str(tmp_path / "classifier"))
-    again = saved.predict(Inputs(spark, medium_dir).cleaned_reviews(), "cleaned_text")
+    again = saved.predict(clean_text(spark, medium_dir), "cleaned_text")
     assert dict(zip(keys, predicted)).items() <= dict(again.select("review_id", "predicted").collect()).items()
 
 

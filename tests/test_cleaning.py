@@ -5,11 +5,11 @@ import regex
 
 from starsift.functions.text import normalize, terms
 from starsift.operators.cleaning import TextCleaner
+from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.word_table import INLINE_ROWS_SETTING
 from starsift.plans import text as text_jobs
-from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
-from starsift.sources.tables import stream_table
+from starsift.sources.tables import FEED_SCHEMA
 from tests import brute_force
 from tests.comparison import assert_same_rows, physical_plan
 from tests.odd_tables import CONTRACTIONS, ODD_WORDS, SEPARATORS, random_text
@@ -53,7 +53,7 @@ def test_terms_are_runs_of_two_or_more_word_characters(spark, texts):
 @pytest.mark.parametrize("inline_rows", [1000, 0], ids=["inlined", "joined"])
 def test_cleaning_matches_brute_force(spark, odd_dir, configure, texts, inline_rows):
     configure(INLINE_ROWS_SETTING, inline_rows)
-    cleaner, table = Inputs(spark, odd_dir).cleaner(), as_table(spark, [*texts, None])
+    cleaner, table = TextCleaner.load(spark, odd_dir), as_table(spark, [*texts, None])
     expanded = cleaner.expand_contractions(table, "text").drop("n_expanded")
     assert_same_rows(expanded.collect(), [(text, brute_force.expand(text)) for text in texts])
     assert_same_rows(cleaner.clean(table, "text").collect(), [(text, brute_force.clean(text)) for text in texts])
@@ -61,26 +61,27 @@ def test_cleaning_matches_brute_force(spark, odd_dir, configure, texts, inline_r
 
 def test_many_short_forms_are_looked_up_word_by_word(spark, odd_dir, texts):
     forms = small_table(spark, CONTRACTIONS + [(f"slang{n}", "x") for n in range(300)], "form string, expansion string")
-    cleaner = TextCleaner(forms, Inputs(spark, odd_dir).table("stop_words"))
+    cleaner = TextCleaner(forms, spark.read.parquet(f"{odd_dir}/stop_words.parquet"))
     expanded = cleaner.expand_contractions(as_table(spark, texts), "text")
     assert_same_rows(expanded.drop("n_expanded").collect(), [(text, brute_force.expand(text)) for text in texts])
 
 
 def test_one_language_for_all_rows(spark, odd_dir):
-    cleaner = Inputs(spark, odd_dir).cleaner(language="spanish")
+    cleaner = TextCleaner.load(spark, odd_dir, language="spanish")
     cleaned = cleaner.clean(as_table(spark, ["El niños, MÁS mas the"]), "text", output="text")
     assert cleaned.collect() == [("niño mas the",)]
 
 
 def test_a_huge_text_is_cleaned_whole(spark, odd_dir):
     text = "We don't love the cables, " * 40_000 + "plain " * 100_000 + "end"
-    cleaned = Inputs(spark, odd_dir).cleaner().clean(as_table(spark, [text]), "text")
+    cleaned = TextCleaner.load(spark, odd_dir).clean(as_table(spark, [text]), "text")
     assert cleaned.first().cleaned_text == brute_force.clean(text)
 
 
 def test_a_filter_on_the_result_neither_shuffles_nor_repeats_the_work(spark, odd_dir):
-    inputs = Inputs(spark, odd_dir)
-    scored = inputs.scorer()(inputs.table("reviews")).where("compound > 0 AND cleaned_text != ''")
+    cleaned = TextCleaner.load(spark, odd_dir).clean(spark.read.parquet(f"{odd_dir}/reviews.parquet"), "review_text")
+    analyzer = SentimentAnalyzer(spark.read.parquet(f"{odd_dir}/sentiment_lexicon.parquet"))
+    scored = analyzer.classify(cleaned, "cleaned_text").where("compound > 0 AND cleaned_text != ''")
     plan = physical_plan(scored.select("review_id", "sentiment"))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("regexp_extract_all(") == 2
@@ -89,8 +90,9 @@ def test_a_filter_on_the_result_neither_shuffles_nor_repeats_the_work(spark, odd
 
 def test_a_joined_dictionary_has_to_be_applied_batch_by_batch(spark, odd_dir, configure):
     configure(INLINE_ROWS_SETTING, 0)
+    feed = spark.readStream.schema(FEED_SCHEMA).parquet(f"{odd_dir}/review_feed.*")
     with pytest.raises(ValueError, match="inline"):
-        Inputs(spark, odd_dir).cleaner().clean(stream_table(spark, odd_dir, "review_feed"), "review_text")
+        TextCleaner.load(spark, odd_dir).clean(feed, "review_text")
 
 
 def test_the_job_reports_dropped_rows_and_takes_column_names(spark, odd_dir, caplog):

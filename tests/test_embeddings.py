@@ -6,7 +6,6 @@ import pytest
 from starsift.operators.embeddings import WordVectors, embed_with_encoder
 from starsift.operators.encoders import OnnxEncoder
 from starsift.plans import features
-from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -14,13 +13,13 @@ from tests.comparison import assert_same_rows
 
 @pytest.fixture(scope="module")
 def words(spark, odd_dir) -> dict[int, list[str]]:
-    reviews = Inputs(spark, odd_dir).table("reviews").select("review_id", "review_text").dropna()
+    reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet").select("review_id", "review_text").dropna()
     return {key: brute_force.normalize(text).split() for key, text in reviews.collect()}
 
 
 @pytest.fixture(scope="module")
 def vectors(spark, odd_dir) -> dict[str, list[float]]:
-    return dict(Inputs(spark, odd_dir).table("token_vectors").collect())
+    return dict(spark.read.parquet(f"{odd_dir}/token_vectors.parquet").collect())
 
 
 def pooled(words, vectors, max_length):
@@ -35,9 +34,8 @@ def test_mean_pooling_cuts_before_it_looks_up(spark, odd_dir, words, vectors):
 
 
 def test_a_table_too_large_to_broadcast_is_joined(spark, odd_dir, words, vectors):
-    inputs = Inputs(spark, odd_dir)
-    reviews = inputs.table("reviews").select("review_id", "review_text")
-    too_large = WordVectors(inputs.table("token_vectors"), max_broadcast_bytes=0)
+    reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet").select("review_id", "review_text")
+    too_large = WordVectors(spark.read.parquet(f"{odd_dir}/token_vectors.parquet"), max_broadcast_bytes=0)
     result = too_large.mean_pool(reviews, "review_text", max_length=None)
     assert_same_rows(result.drop("review_text").collect(), pooled(words, vectors, None))
 

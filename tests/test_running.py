@@ -10,7 +10,6 @@ from starsift import cli
 from starsift.operators.ordering import with_position
 from starsift.runtime import SHARED_FOLDER_SETTING, concurrently, materialize, new_work_folder, shared_folder
 from starsift.sources.exports import ExportFolder, accepted_reviews, mark_key_conflicts
-from starsift.sources.tables import read_table
 from starsift.sources.versioned import VersionedTable
 from tests.comparison import assert_same_table, sql_result
 
@@ -41,7 +40,8 @@ def failing_at_first(frame: DataFrame) -> DataFrame:
 
 @pytest.mark.usefixtures("as_if_large")
 def test_lost_tasks_neither_lose_nor_repeat_rows(spark, odd_dir, tmp_path):
-    exports = ExportFolder.unpack(failing_at_first(read_table(spark, odd_dir, "review_files")), str(tmp_path / "in"))
+    archive = spark.read.parquet(f"{odd_dir}/review_files.parquet")
+    exports = ExportFolder.unpack(failing_at_first(archive), str(tmp_path / "in"))
     reviews = accepted_reviews(mark_key_conflicts(failing_at_first(exports.records())))
     numbered = with_position(failing_at_first(reviews), ["review_id"], "place")
     written = VersionedTable(spark, str(tmp_path / "out")).write(failing_at_first(numbered))

@@ -5,7 +5,6 @@ import pytest
 from starsift.functions.text import sentiment_tokens
 from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.word_table import INLINE_ROWS_SETTING
-from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
 from starsift.sources.tables import SCHEMAS
 from tests import brute_force
@@ -53,7 +52,8 @@ SCORES = [
 
 
 def test_each_rule(spark, odd_dir):
-    explained = Inputs(spark, odd_dir).analyzer().explain(small_table(spark, zip(RULES), "text string"), "text", "text")
+    analyzer = SentimentAnalyzer(spark.read.parquet(f"{odd_dir}/sentiment_lexicon.parquet"))
+    explained = analyzer.explain(small_table(spark, zip(RULES), "text string"), "text", "text")
     assert_same_rows(explained.select("text", "valence").collect(), RULES.items())
 
 
@@ -77,6 +77,7 @@ def test_scores_match_brute_force(spark, odd_dir, configure, inline_rows):
     rng = random.Random(3)
     texts = [random_text(rng, 25) for _ in range(2000)] + ["not bad, " * 50_000 + "but GOOD", "!" * 100_000 + " good"]
     table = small_table(spark, zip(texts), "text string").repartition(2)
-    scored = Inputs(spark, odd_dir).analyzer().score(table, "text")
+    analyzer = SentimentAnalyzer(spark.read.parquet(f"{odd_dir}/sentiment_lexicon.parquet"))
+    scored = analyzer.score(table, "text")
     expected = [(text, *([None] * 4 if text is None else brute_force.scores(text))) for text in texts]
     assert_same_rows(scored.collect(), expected)

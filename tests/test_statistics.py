@@ -6,7 +6,8 @@ import pytest
 
 from starsift.operators import sketches, statistics
 from starsift.plans import estimates, sentiment
-from starsift.plans.inputs import Inputs
+from starsift.plans.sentiment import expand_scores
+from starsift.plans.text import clean_text
 from starsift.runtime import small_table
 from tests.comparison import assert_same_rows, sql_result
 
@@ -61,14 +62,14 @@ def test_the_bootstrap_job_has_the_plain_groups_and_means(spark, odd_dir):
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_distinct_counts_are_within_three_percent(spark, request, folder):
-    inputs, seen, n_reviews = Inputs(spark, request.getfixturevalue(folder)), defaultdict(set), Counter()
-    cleaned = dict(inputs.cleaned_reviews().select("review_id", "cleaned_text").collect())
-    for review in inputs.table("reviews").where("main_department IS NOT NULL").collect():
+    data_dir, seen, n_reviews = request.getfixturevalue(folder), defaultdict(set), Counter()
+    cleaned = dict(clean_text(spark, data_dir).select("review_id", "cleaned_text").collect())
+    for review in spark.read.parquet(f"{data_dir}/reviews.parquet").where("main_department IS NOT NULL").collect():
         n_reviews[review.main_department] += 1
         seen[review.main_department, "approx_product_names"].add(review.product_name)
         seen[review.main_department, "approx_reviewers"].add(review.reviewer_name)
         seen[review.main_department, "approx_words"].update(cleaned.get(review.review_id, "").split())
-    estimated = {row.main_department: row for row in estimates.approx_distinct_counts(spark, inputs.data_dir).collect()}
+    estimated = {row.main_department: row for row in estimates.approx_distinct_counts(spark, data_dir).collect()}
     assert {name: row.n_reviews for name, row in estimated.items()} == n_reviews
     for (department, column), values in seen.items():
         assert estimated[department][column] == pytest.approx(len(values - {None}), rel=0.03)
@@ -76,7 +77,7 @@ def test_distinct_counts_are_within_three_percent(spark, request, folder):
 
 def test_quartile_estimates_are_within_one_percent_of_their_rank(spark, odd_dir):
     by_product = defaultdict(list)
-    for review in Inputs(spark, odd_dir).scored_reviews().orderBy("compound").collect():
+    for review in expand_scores(spark, odd_dir).orderBy("compound").collect():
         by_product[review.product_name, review.main_department, review.sub_department].append(review.compound)
     rows = estimates.approx_sentiment_quartiles(spark, odd_dir).collect()
     assert {row[:3] for row in rows} == {product for product in by_product if None not in product}

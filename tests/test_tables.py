@@ -99,6 +99,6 @@ def test_a_large_products_text_is_built_in_parts(spark):
 
 
 def test_only_small_tables_are_shuffled_to_spread_them(spark, odd_dir, monkeypatch):
-    assert "Exchange" in physical_plan(tables.read_table(spark, odd_dir, "reviews", spread=True))
+    assert "Exchange" in physical_plan(tables.spread_if_small(spark.read.parquet(f"{odd_dir}/reviews.parquet")))
     monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 100)
-    assert "Exchange" not in physical_plan(tables.read_table(spark, odd_dir, "reviews", spread=True))
+    assert "Exchange" not in physical_plan(tables.spread_if_small(spark.read.parquet(f"{odd_dir}/reviews.parquet")))

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from starsift.operators import tagging
+from starsift.operators.cleaning import TextCleaner
 from starsift.operators.word_table import INLINE_ROWS_SETTING
 from starsift.plans import text as text_jobs
-from starsift.plans.inputs import Inputs
 from starsift.runtime import small_table
 from tests import brute_force
 
@@ -15,7 +15,7 @@ def test_the_callers_tagger_sees_whole_texts_and_its_lemmas_are_used(spark, odd_
     def tagger(texts):
         return [[(word, "X", f"{word}{place}") for place, word in enumerate(text.split())] for text in texts]
 
-    cleaner = Inputs(spark, odd_dir).cleaner()
+    cleaner = TextCleaner.load(spark, odd_dir)
     texts = small_table(spark, [(1, "We DON'T love it, 2 cables!"), (2, ""), (3, None)], "id int, text string")
     prepared = tagging.prepare_for_tagging(texts, "text", cleaner)
     tagged = tagging.lemmatize_with_tagger(prepared, "text", cleaner, lambda: tagger)
@@ -24,7 +24,7 @@ def test_the_callers_tagger_sees_whole_texts_and_its_lemmas_are_used(spark, odd_
 
 @pytest.mark.parametrize("inline_rows", [1000, 0], ids=["inlined", "joined"])
 def test_learnt_forms_choose_lemmas_by_part_of_speech(spark, odd_dir, configure, inline_rows):
-    cleaner = Inputs(spark, odd_dir).cleaner()
+    cleaner = TextCleaner.load(spark, odd_dir)
     configure(INLINE_ROWS_SETTING, inline_rows)
     corpus = ["the building", "we build", "been building", "i stop", "a battery", "really thin"] * 2
     texts = ["the building", "been building", "we stopped", "my batteries", "much thinner", "the thinner", "zzz"]
@@ -46,7 +46,7 @@ def test_the_job_takes_the_callers_tagger(spark, odd_dir):
 
 
 def test_every_token_is_kept(spark, odd_dir):
-    texts = dict(Inputs(spark, odd_dir).table("reviews").select("review_id", "review_text").dropna().collect())
+    texts = dict(spark.read.parquet(f"{odd_dir}/reviews.parquet").select("review_id", "review_text").dropna().collect())
     rows = text_jobs.lemmatize_with_tagger(spark, odd_dir).collect()
     assert {row.review_id: row.tokens for row in rows} == {
         key: brute_force.normalize(brute_force.expand(text)).split() for key, text in texts.items()
@@ -55,7 +55,7 @@ def test_every_token_is_kept(spark, odd_dir):
 
 
 def test_lemmas_agree_with_a_dictionary_that_the_tagger_never_saw(spark, medium_dir):
-    dictionary = Inputs(spark, medium_dir).table("lemmas").where("lang = 'english'")
+    dictionary = spark.read.parquet(f"{medium_dir}/lemmas.parquet").where("lang = 'english'")
     words = text_jobs.lemmatize_with_tagger(spark, medium_dir).selectExpr("inline(arrays_zip(tokens, lemmas))")
     listed = words.join(dictionary, words.tokens == dictionary.form)
     counts = listed.selectExpr("count_if(lemmas = lemma)", "count_if(lemmas != form)", "count(*)")

@@ -1,12 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators.products import with_product
 from starsift.operators.search_vectors import ProductVectors
 from starsift.operators.vectors import spread_columns
 from starsift.operators.vocabulary import Terms, Vocabulary
 from starsift.plans import features
-from starsift.plans.inputs import Inputs
-from starsift.runtime import small_table
+from starsift.plans.text import clean_text
+from starsift.runtime import materialize, small_table
 from starsift.sources.storage import NotFittedError
 from tests.comparison import assert_same_rows, assert_same_table, physical_plan, sql_result
 
@@ -56,8 +57,8 @@ def test_a_saved_vocabulary_encodes_later_texts(spark, odd_dir, tmp_path):
 
 
 def test_large_products_are_counted_without_gathering_their_text(spark, odd_dir):
-    inputs = Inputs(spark, odd_dir)
-    texts, stop_words = inputs.cleaned_product_texts(inputs.cleaner()), inputs.search_stop_words()
+    texts = materialize(with_product(clean_text(spark, odd_dir)).drop("review_id", "review_star"))
+    stop_words = spark.read.parquet(f"{odd_dir}/stop_words.parquet").where(F.col("list_name") == "similarity")
     gathered = ProductVectors.fit(texts, "cleaned_text", stop_words=stop_words)
     mixed = ProductVectors.fit(texts, "cleaned_text", stop_words=stop_words, max_gathered_bytes=100)
     assert sorted(mixed.table.collect()) == sorted(gathered.table.collect())

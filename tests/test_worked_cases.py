@@ -5,9 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators.cleaning import LANGUAGE_SETTING
 from starsift.operators.recommendations import evaluate_leaving_last_out, recommend
 from starsift.plans import features, languages, recommender, sentiment, text
-from starsift.plans.inputs import LANGUAGE_SETTING
 from starsift.runtime import small_table
 from starsift.sources.versioned import Outputs
 from tests.comparison import assert_same_rows
