@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starsift.llm.exact_dedup import group_exact_copies
 from starsift.llm.fingerprints import compare_versions
 from starsift.llm.language_id import identify_languages, train_language_network
 from starsift.llm.neighbours import nearest_neighbours
+from starsift.llm.ranked_search import search_documents
+from starsift.llm.source_divergence import audit_sources
 from starsift.llm.substring_dedup import remove_repeated_spans
 from starsift.llm.token_counts import count_tokens
 
@@ -60,3 +63,17 @@ def test_token_counts(documents, tokenizer_dir):
 def test_nearest_neighbours(spark, small_dir):
     embeddings = spark.read.parquet(f"{small_dir}/embeddings.parquet")
     assert_survives_lost_tasks(lambda rows: nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows), embeddings)
+
+
+def test_ranked_search(documents):
+    assert_survives_lost_tasks(
+        lambda docs: search_documents(docs, docs.withColumnRenamed("doc_id", "item_id")), documents
+    )
+
+
+def test_exact_dedup(documents):
+    assert_survives_lost_tasks(lambda docs: group_exact_copies(docs, max_part_rows=2), documents)
+
+
+def test_source_divergence(documents):
+    assert_survives_lost_tasks(lambda docs: audit_sources(docs, min_documents=2), documents)
