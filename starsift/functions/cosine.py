@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from starsift.functions.columns import RANKING_SCALE
-from starsift.functions.graphs import key_order, links_to_roots, merge_components, number_keys
+from starsift.functions.graphs import key_order, number_keys
 from starsift.functions.matrices import SparseRows, list_lengths, sparse_rows
 
 STRIP_ROWS = 256
@@ -61,7 +61,7 @@ class Strip(NamedTuple):
         floor = np.sort(maxima)[:, -k, None] - _SINGLE_ERROR
         if only_positive:
             floor = floor.clip(min=np.finfo(floor.dtype).tiny)
-        return _first_of_each_row(self.reaching(floor), k)
+        return first_of_each_row(self.reaching(floor), k)
 
     def at_least(self, threshold: float) -> Pairs:
         rows, columns, scores = self.reaching(threshold - _SINGLE_ERROR)
@@ -76,16 +76,23 @@ class Strip(NamedTuple):
 
 def best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, only_positive: bool) -> pa.Table:
     """Each query's ``k`` best (key, neighbour, similarity) pairs. Either block may be empty."""
-    candidates = _in_key_order(candidates)
-    candidates = candidates.take(_first_copies(candidates, k))
-    return _as_table(queries, candidates, _chosen(queries, candidates, lambda strip: strip.highest(k, only_positive)))
+    candidates = in_key_order(candidates)
+    return as_table(queries, candidates, [best_pairs(queries, candidates, k, only_positive)])
+
+
+def best_pairs(queries: pa.Table, candidates: pa.Table, k: int, only_positive: bool = False) -> Pairs:
+    """Each query's ``k`` best in order, as row numbers in the two blocks. The earlier candidate wins a tie."""
+    kept = _first_copies(candidates, k)
+    strips = chosen(queries, candidates.take(kept), lambda strip: strip.highest(k, only_positive))
+    rows, columns, scores = joined(strips)
+    return rows, kept[columns], scores
 
 
 def best_both_ways(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     """Each row's ``k`` best (key, neighbour, similarity) in the other block, from one multiplication of the two."""
-    left, right = _in_key_order(left), _in_key_order(right)
+    left, right = in_key_order(left), in_key_order(right)
     left_may_win, right_may_win = (np.isin(np.arange(len(side)), _first_copies(side, k)) for side in (left, right))
-    backward, floors, n_seen = _joined([]), np.full(len(right), -2, np.float32), 0
+    backward, floors, n_seen = joined([]), np.full(len(right), -2, np.float32), 0
 
     def choose(strip: Strip) -> Pairs:
         """The best cells of the strip's rows. Its cells that reach their column's k-th best so far are noted too."""
@@ -96,43 +103,25 @@ def best_both_ways(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
             columns, rows, scores = offered.transposed().highest(k)
         else:
             rows, columns, scores = offered.reaching(floors)
-        merged = _joined([backward, (columns, rivals[rows] + n_seen, scores)])
+        merged = joined([backward, (columns, rivals[rows] + n_seen, scores)])
         by_column = np.argsort(merged[0], stable=True)
-        backward = _first_of_each_row(tuple(part[by_column] for part in merged), k)
+        backward = first_of_each_row(tuple(part[by_column] for part in merged), k)
         if len(backward[2]) == k * len(right):
             floors[:] = backward[2][k - 1 :: k] - _SINGLE_ERROR
         n_seen += len(strip.dots)
         strip.rough[:, ~right_may_win] = -2
         return strip.highest(min(k, right_may_win.sum()))
 
-    forward = _as_table(left, right, _chosen(left, right, choose))
-    return pa.concat_tables([forward, _as_table(right, left, [backward])])
-
-
-def prefix_terms(vectors: pa.Array, rarity: np.ndarray, threshold: float) -> pa.ListArray:
-    """Each vector's rarest terms: as many as leave less than ``threshold`` of its length to all the others."""
-    cells = sparse_rows(vectors).unit()
-    order = np.lexsort((rarity[cells.columns], cells.rows))
-    terms, values = cells.columns[order], cells.values[order]
-    squares_before = np.r_[0, np.cumsum(values**2)]
-    row_ends = np.searchsorted(cells.rows, cells.rows, side="right")
-    is_kept = (np.sqrt(squares_before[row_ends] - squares_before[:-1]) >= threshold - _SINGLE_ERROR) & (values != 0)
-    offsets = np.searchsorted(cells.rows[is_kept], np.arange(cells.n_rows + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(terms[is_kept], pa.int32()))
-
-
-def pairs_in_tile(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, threshold: float) -> pa.Table:
-    """The (key, neighbour, similarity) pairs that reach ``threshold`` and share no term that ``is_rarer``, once."""
-    return _as_table(left, right, _pairs_under_term(left, right, is_rarer, threshold))
+    forward = as_table(left, right, chosen(left, right, choose))
+    return pa.concat_tables([forward, as_table(right, left, [backward])])
 
 
 def neighbour_lists(block: pa.Table, k: int) -> pa.Table:
     """For each ``key`` of one block, ``found`` lists at least its ``k`` best other (neighbour, similarity) above 0."""
-    block = _in_key_order(block)
-    kept = _first_copies(block, k + 1)
-    rows, columns, scores = _joined(_chosen(block, block.take(kept), lambda strip: strip.highest(k + 1, True)))
-    others = rows != kept[columns]
-    found = _as_lists(len(block), rows[others], block["key"].take(kept[columns[others]]), scores[others])
+    block = in_key_order(block)
+    rows, columns, scores = best_pairs(block, block, k + 1, only_positive=True)
+    others = rows != columns
+    found = _as_lists(len(block), rows[others], block["key"].take(columns[others]), scores[others])
     return pa.table({"key": block["key"], "found": found})
 
 
@@ -142,46 +131,11 @@ def best_distinct(lists: pa.ListArray, k: int) -> pa.ListArray:
     keys, columns = number_keys(pa.chunked_array([neighbours]))
     rows = np.repeat(np.arange(len(lists)), list_lengths(lists))
     _, once = np.unique(rows * len(keys) + columns, return_index=True)
-    rows, columns, scores = _first_of_each_row((rows[once], columns[once], np.asarray(scores)[once]), k)
+    rows, columns, scores = first_of_each_row((rows[once], columns[once], np.asarray(scores)[once]), k)
     return _as_lists(len(lists), rows, keys.take(columns), scores)
 
 
-def link_tile(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, threshold: float) -> pa.Table:
-    """At most one (key, neighbour) link per row, connecting the same rows as the ``pairs_in_tile`` do."""
-    keys, nodes = number_keys(pa.concat_tables([left, right])["key"])
-    roots = np.arange(len(keys))
-    for rows, columns, _ in _pairs_under_term(left, right, is_rarer, threshold):
-        roots = merge_components(roots, nodes[rows], nodes[len(left) + columns])
-    return links_to_roots(keys, roots)
-
-
-def _pairs_under_term(left: pa.Table, right: pa.Table, is_rarer: np.ndarray, threshold: float) -> Iterator[Pairs]:
-    """The pairs of two blocks, or within one that is given twice, that reach ``threshold`` without a rarer term.
-
-    A row's *reach* is the share of its length outside the rarer terms. Such a pair scores at most the product of
-    its two reaches, so with both blocks in order of reach, each row can skip the start of the other block.
-    """
-    sides = [sparse_rows(block["vector"]).unit() for block in (left, right)]
-    reaches = [np.sqrt(np.bincount(side.rows, side.values**2 * ~is_rarer[side.columns], side.n_rows)) for side in sides]
-    left_order, right_order = (np.argsort(reach, stable=True) for reach in reaches)
-    needed = (threshold - _SINGLE_ERROR) / reaches[0][left_order].clip(min=_SINGLE_ERROR)
-    firsts = np.searchsorted(reaches[1][right_order], needed)
-    if left is right:
-        firsts = np.maximum(firsts, np.arange(len(left)) + 1)
-    rarer = np.intersect1d(*(side.columns[is_rarer[side.columns]] for side in sides))
-    left_holds, right_holds = ((side.narrowed(rarer).dense(len(rarer)) != 0).astype(np.float32) for side in sides)
-
-    strips = _chosen(left.take(left_order), right.take(right_order), lambda strip: strip.at_least(threshold), firsts)
-    for rows, columns, scores in strips:
-        is_new = columns >= firsts[rows]
-        rows, columns = left_order[rows], right_order[columns]
-        lefts, rights = np.unique_inverse(rows), np.unique_inverse(columns)
-        n_shared = left_holds[lefts.values] @ right_holds[rights.values].T
-        is_new &= n_shared[lefts.inverse_indices, rights.inverse_indices] == 0
-        yield rows[is_new], columns[is_new], scores[is_new]
-
-
-def _first_of_each_row(pairs: Pairs, k: int) -> Pairs:
+def first_of_each_row(pairs: Pairs, k: int) -> Pairs:
     """Of pairs in row and column order, each row's ``k`` best in order of rank."""
     rows, columns, scores = pairs
     order = np.argsort((rows << 32) - np.rint(scores * RANKING_SCALE).astype(np.int64), stable=True)
@@ -196,8 +150,8 @@ def _first_copies(block: pa.Table, k: int) -> np.ndarray:
     return np.flatnonzero([next(copies[columns.tobytes() + values.tobytes()]) < k for columns, values in rows])
 
 
-def _as_table(queries: pa.Table, candidates: pa.Table, strips: Iterable[Pairs]) -> pa.Table:
-    rows, columns, scores = _joined(strips)
+def as_table(queries: pa.Table, candidates: pa.Table, strips: Iterable[Pairs]) -> pa.Table:
+    rows, columns, scores = joined(strips)
     keys, neighbours = queries["key"].take(rows), candidates["key"].take(columns)
     return pa.table({"key": keys, "neighbour": neighbours, "similarity": scores})
 
@@ -207,29 +161,22 @@ def _as_lists(n_rows: int, rows: np.ndarray, neighbours: pa.ChunkedArray, scores
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), entries)
 
 
-def _joined(strips: Iterable[Pairs]) -> Pairs:
+def joined(strips: Iterable[Pairs]) -> Pairs:
     nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     return tuple(map(np.concatenate, zip(nothing, *strips)))
 
 
-def _chosen(
-    queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs], firsts: np.ndarray | None = None
-) -> Iterator[Pairs]:
-    """The chosen pairs of two blocks, strip by strip, with row numbers in the blocks.
-
-    ``firsts`` may give each query's first candidate of interest. Pairs with earlier ones can then be missing.
-    """
+def chosen(queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pairs]) -> Iterator[Pairs]:
+    """The chosen pairs of two blocks, strip by strip, with row numbers in the blocks."""
     targets = sparse_rows(candidates["vector"])
-    dimensions, squares = np.unique(targets.columns), targets.squared_lengths()
+    dimensions, squares = np.flatnonzero(np.bincount(targets.columns)), targets.squared_lengths()
     matrix = np.zeros((len(dimensions), len(candidates)), np.float32 if _are_counts(targets.values) else np.float64)
     matrix[np.searchsorted(dimensions, targets.columns), targets.rows] = targets.values
-    for start in range(0, len(queries), STRIP_ROWS):
-        first = 0 if firsts is None else firsts[start : start + STRIP_ROWS].min()
-        if first < len(candidates):
-            sources = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
-            dots = _exact_dots(sources.narrowed(dimensions), matrix[:, first:])
-            rows, columns, scores = choose(Strip.of(dots, sources.squared_lengths(), squares[first:]))
-            yield rows + start, columns + first, scores
+    for start in range(0, len(queries) if len(candidates) else 0, STRIP_ROWS):
+        sources = sparse_rows(queries["vector"].slice(start, STRIP_ROWS))
+        dots = _exact_dots(sources.narrowed(dimensions), matrix)
+        rows, columns, scores = choose(Strip.of(dots, sources.squared_lengths(), squares))
+        yield rows + start, columns, scores
 
 
 def _exact_dots(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
@@ -257,5 +204,5 @@ def _are_counts(values: np.ndarray) -> bool:
     return bool(np.all(values == np.rint(values).clip(0, _SINGLE_LIMIT)))
 
 
-def _in_key_order(block: pa.Table) -> pa.Table:
+def in_key_order(block: pa.Table) -> pa.Table:
     return block.take(key_order(block["key"]))

@@ -3,10 +3,10 @@
 The key is unique, sortable and may be a struct; the lower key wins a tie. The vector is a struct of
 ``indices`` and ``values``, as ``starsift.operators.search_vectors`` builds it.
 
-One query takes a single scan. A search for pairs above a threshold compares only rows that share one of their rarest
-terms, which loses none. A search for each row's best few has no such bound, because a tenth-best score is too low to
-rule much out. It compares queries with candidates in bounded tiles, so its arithmetic goes with their product;
-``starsift.operators.neighbours`` is the approximate alternative, whose cost is almost linear.
+One query takes a single scan. The searches among all rows of a table lose no pair, but multiply only those that an
+upper bound cannot rule out; see ``starsift.operators.cells``. Their ``tally``, such as the ``add`` of an accumulator,
+is told how many that were. The bounds themselves are still taken for a share of all pairs, so the work grows with the
+square of the rows. ``starsift.operators.neighbours`` is the approximate alternative, whose cost is almost linear.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starsift.functions import cosine
+from starsift.functions import bounds, cosine
+from starsift.functions.bounds import Tally, no_tally
 from starsift.functions.columns import constant, highest_first
+from starsift.operators.cells import Cells
 from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
-from starsift.operators.tiles import compare_among_themselves, compare_with_candidates, compare_within_terms
+from starsift.operators.tiles import compare_with_candidates
 from starsift.runtime import materialize
 
 TOP_K = 10
@@ -52,11 +54,35 @@ def similar_to_first(vectors: DataFrame, matches: Column, k: int = TOP_K) -> Dat
     return most_similar_to(vectors.where(F.col("key") != query_key), query, k).withColumn("query_key", query_key)
 
 
-def nearest_neighbours(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int = TOP_K, tally: Tally = no_tally) -> DataFrame:
     """For every row, the ``k`` nearest other rows: (key, neighbour, similarity, rank). Zero scores count."""
-    within, between = partial(cosine.best_in_tile, k=k + 1, only_positive=False), partial(cosine.best_both_ways, k=k)
-    pairs = compare_among_themselves(vectors, within, between, f"{_key_fields(vectors, vectors)}, similarity double")
-    return best_per_key(pairs.where(F.col("key") != F.col("neighbour")), k)
+    return best_per_key(Cells.of(vectors).shortlist(k, tally), k)
+
+
+def shared_terms(pairs: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Explain (key, neighbour) ``pairs`` of sparse ``vectors`` by the ``k`` terms that add most to their cosine.
+
+    Adds ``term_rank``, the term's ``place``, its ``key_value`` and ``neighbour_value``, and its ``contribution``.
+    The lower place wins a tie, and a pair without a shared term has no rows.
+    """
+    length = F.sqrt(F.aggregate("vector.values", F.lit(0.0), lambda total, value: total + value * value))
+    cells = F.map_from_arrays("vector.indices", "vector.values")
+    known = Lookup(vectors.select("key", F.struct(cells.alias("cells"), length.alias("length")).alias("_own")))
+    both = known.join(known.join(pairs, ["neighbour"], view=known.table.toDF("neighbour", "_other")), ["key"])
+
+    def entry(place: Column, own: Column, other: Column) -> Column:
+        values = [own.alias("key_value"), other.alias("neighbour_value")]
+        return F.when(own * other != 0, F.struct((-own * other).alias("order"), place.alias("place"), *values))
+
+    shared = F.array_compact(F.map_values(F.map_zip_with("_own.cells", "_other.cells", entry)))
+    return both.select("*", F.posexplode(F.slice(F.sort_array(shared), 1, k)).alias("_rank", "_term")).select(
+        *pairs.columns,
+        (F.col("_rank") + 1).alias("term_rank"),
+        "_term.place",
+        "_term.key_value",
+        "_term.neighbour_value",
+        (-F.col("_term.order") / (F.col("_own.length") * F.col("_other.length"))).alias("contribution"),
+    )
 
 
 def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TOP_K) -> DataFrame:
@@ -92,11 +118,11 @@ def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> D
     return best_per_key(_shortlist(queries, candidates, k, True), k)
 
 
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(vectors: DataFrame, threshold: float, tally: Tally = no_tally) -> DataFrame:
     """Every pair whose similarity reaches a positive ``threshold``, once, with the lower key first."""
     _check_threshold(threshold)
-    schema = f"{_key_fields(vectors, vectors)}, similarity double"
-    pairs = compare_within_terms(vectors, threshold, cosine.pairs_in_tile, schema)
+    cells, verify = Cells.of(vectors), partial(bounds.pairs_in_tile, threshold=threshold, tally=tally)
+    pairs = cells.verify_reachable(threshold, verify, f"{cells.pair_fields}, similarity double")
     lower, higher = F.least("key", "neighbour"), F.greatest("key", "neighbour")
     return pairs.select(lower.alias("key"), higher.alias("neighbour"), "similarity")
 
@@ -110,7 +136,8 @@ def similarity_links(vectors: DataFrame, threshold: float) -> DataFrame:
     _check_threshold(threshold)
     filled = vectors.where(F.exists("vector.values", lambda value: value != 0))
     firsts = materialize(_first_copies(filled, 1))
-    links = compare_within_terms(firsts, threshold, cosine.link_tile, _key_fields(vectors, vectors))
+    cells = Cells.of(firsts)
+    links = cells.verify_reachable(threshold, partial(bounds.link_tile, threshold=threshold), cells.pair_fields)
     originals = firsts.select("digest", F.col("key").alias("neighbour"))
     copies = join_lookup(filled.select("key", _digest().alias("digest")), originals, ["digest"])
     return links.union(copies.select("key", "neighbour").where(F.col("key") != F.col("neighbour")))
@@ -124,8 +151,8 @@ def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
 def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive: bool) -> DataFrame:
     """Distinct pairs that are sure to include every query's ``k`` best."""
     compare = partial(cosine.best_in_tile, k=k, only_positive=only_positive)
-    schema = f"{_key_fields(queries, candidates)}, similarity double"
-    return compare_with_candidates(queries, candidates, compare, schema)
+    key, neighbour = (side.schema["key"].dataType.simpleString() for side in (queries, candidates))
+    return compare_with_candidates(queries, candidates, compare, f"key {key}, neighbour {neighbour}, similarity double")
 
 
 def _check_threshold(threshold: float) -> None:
@@ -139,8 +166,3 @@ def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 def _digest() -> Column:
     return F.unhex(F.sha2(F.col("vector").cast("string"), 256))
-
-
-def _key_fields(queries: DataFrame, candidates: DataFrame) -> str:
-    key, neighbour = (side.schema["key"].dataType.simpleString() for side in (queries, candidates))
-    return f"key {key}, neighbour {neighbour}"

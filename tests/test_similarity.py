@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift import runtime
 from starsift.functions import cosine
 from starsift.operators import similarity, tiles
+from starsift.operators.cells import Cells
 from starsift.operators.components import connected_components
 from starsift.operators.neighbours import approximate_neighbours, neighbour_quality
 from starsift.operators.search_vectors import dense_vector
@@ -120,14 +122,62 @@ def test_rare_terms_lead_to_every_pair_with_any_signs(spark, monkeypatch, thresh
     assert_same_rows(similarity.similar_pairs(vectors, threshold).collect(), expected)
 
 
-def test_a_light_term_in_every_row_brings_no_rows_together(spark):
-    matrix = np.column_stack([np.ones(120), 3 * np.eye(60).repeat(2, axis=0)])
+def test_a_light_term_in_every_row_makes_no_vector_travel(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 15)
+    matrix = np.column_stack([np.ones(120), 3 * np.eye(120)])
 
-    def count_rows(left, right, is_rarer, threshold):
+    def count_rows(left, right):
         return pa.table({"n_rows": [len(left)]})
 
-    met = tiles.compare_within_terms(sparse_table(spark, matrix), 0.7, count_rows, "n_rows bigint")
-    assert [row.n_rows for row in met.collect()] == [2] * 60
+    cells = Cells.of(sparse_table(spark, matrix))
+    assert cells.n_cells == 8
+    assert sum(row.n_rows for row in cells.verify_reachable(0.7, count_rows, "n_rows bigint").collect()) == 120
+
+
+def topical_counts(n_rows: int, n_topics: int = 40, width: int = 600) -> np.ndarray:
+    """Counts in which all rows share the common words, and the rows of a topic share a few heavy ones."""
+    rng = np.random.default_rng(n_rows)
+    topics = 6 * (rng.random((n_topics, width)) < 8 / width)
+    return rng.poisson(4 / np.arange(2, width + 2) ** 0.7 + topics[rng.integers(n_topics, size=n_rows)]).astype(float)
+
+
+def test_the_share_of_full_products_falls_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 300)
+    shares = []
+    for n_rows in (600, 1200, 2400):
+        matrix, n_products = topical_counts(n_rows), spark.sparkContext.accumulator(0)
+        found = similarity.nearest_neighbours(sparse_table(spark, matrix), 5, n_products.add).collect()
+        scores = brute_force.cosine_matrix(matrix, matrix) - 3 * np.eye(n_rows)
+        best = np.argsort(-scores.round(9), stable=True)[:, :5]
+        assert_same_rows(found, [(row, int(at), scores[row, at], rank + 1) for (row, rank), at in np.ndenumerate(best)])
+        shares.append(n_products.value / n_rows**2)
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.5
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_postings_keep_most_vectors_in_their_cell(spark, monkeypatch, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(tiles, "CHUNK_ROWS", 20)
+    matrix, n_products = topical_counts(1000), spark.sparkContext.accumulator(0)
+    scores = brute_force.cosine_matrix(matrix, matrix)
+    expected = [(a, b, scores[a, b]) for a, b in np.argwhere(np.triu(scores.round(9) >= 0.8, 1)).tolist()]
+    assert_same_rows(similarity.similar_pairs(sparse_table(spark, matrix), 0.8, n_products.add).collect(), expected)
+    assert len(expected) > 500 and n_products.value < 0.3 * math.comb(1000, 2)
+
+
+def test_a_mass_of_copies_fills_many_cells_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 100)
+    sizes = Cells.of(sparse_table(spark, word_counts(1500))).rows.groupBy("cell").count().collect()
+    assert len(sizes) == 15 and max(size for _, size in sizes) <= 110
+
+
+def test_the_contributions_of_all_shared_terms_add_up_to_the_similarity(spark):
+    vectors = sparse_table(spark, word_counts(40))
+    pairs = materialize(similarity.nearest_neighbours(vectors, 3))
+    sums = similarity.shared_terms(pairs, vectors, 12).groupBy("key", "neighbour").agg(F.sum("contribution"))
+    assert_same_rows(sums.collect(), pairs.where("similarity > 0").drop("rank").collect())
 
 
 @pytest.mark.parametrize("n_rows", [0, 3])

@@ -1,12 +1,15 @@
 """Properties of the NumPy helpers that run inside tasks, on generated input. No Spark session is needed."""
 
+from collections import defaultdict
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from starsift.functions import cosine, graphs
+from starsift.functions import bounds, cosine, graphs, postings
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -48,12 +51,45 @@ def test_links_connect_what_pairs_connect(matrix, threshold):
     block, nodes = as_block(matrix), range(len(matrix))
     scores = brute_force.cosine_matrix(matrix, matrix).round(9)
     pairs = [(a, b) for a in nodes for b in nodes if a < b and scores[a, b] >= threshold]
-    found = rows_of(cosine.pairs_in_tile(block, block, np.zeros(5, bool), threshold))
+    found = rows_of(bounds.pairs_in_tile(block, block, threshold))
     assert sorted((min(a, b), max(a, b)) for a, b, _ in found) == pairs
-    links = rows_of(cosine.link_tile(block, block, np.zeros(5, bool), threshold))
+    links = rows_of(bounds.link_tile(block, block, threshold))
     assert brute_force.component_roots(nodes, links) == brute_force.component_roots(nodes, pairs)
 
 
+@repeatable
+@given(matrices, matrices, st.integers(1, 3), st.sampled_from([2, 256]), st.sampled_from([0.1, 0.5, 1]))
+def test_bounds_keep_every_pair_that_counts(left, right, k, n_bands, crowded_share):
+    matrix = np.vstack([left, right])
+    scores, rows = brute_force.cosine_matrix(matrix, matrix), as_block(matrix)
+    blocks = rows[len(right) :], rows[: len(right)]
+    with mock.patch.multiple(bounds, N_BANDS=n_bands, CROWDED_SHARE=crowded_share):
+        within, floored = zip(*(bounds.search_block(block, k) for block in blocks))
+        shortlist = rows_of(pa.concat_tables([*within, bounds.improving_pairs(*floored, k)]))
+        reaching = rows_of(bounds.pairs_in_tile(*blocks, 0.5))
+    assert len({row[:2] for row in shortlist}) == len(shortlist)
+    best = {row[:2]: row[:3] for row in brute_force.nearest(scores, k)}
+    assert_same_rows([row for row in shortlist if row[:2] in best], best.values())
+    across = [(a, b) for a, b in np.argwhere(scores.round(9) >= 0.5).tolist() if a < len(left) <= b]
+    assert_same_rows(reaching, [(a, b, scores[a, b]) for a, b in across])
+
+
+@repeatable
+@given(matrices, st.sampled_from([0.1, 0.7, 1.0]))
+def test_a_pair_that_reaches_the_threshold_causes_a_visit(matrix, threshold):
+    lists = defaultdict(list)
+    summaries = postings.summarise(as_block(matrix)["vector"][::-1], np.array([3, 0, 4, 1, 2]), threshold)
+    for row, summary in enumerate(pa.Table.from_struct_array(summaries).to_pylist()):
+        for listed in summary.pop("terms"):
+            lists[listed["term"]].append({"row": row, "cell": row, **listed, **summary})
+    terms, *bands = summaries.type
+    schema = pa.schema([("row", "int64"), ("cell", "int64"), *terms.type.value_type, *bands])
+    blocks = [pa.Table.from_pylist(entries, schema) for entries in lists.values()]
+    visits = {visit for block in blocks for visit in rows_of(postings.needed_visits(block, block, threshold))}
+    scores = brute_force.cosine_matrix(matrix, matrix).round(9)
+    assert visits >= {(a, b) for a, b in np.argwhere(scores >= threshold).tolist() if a > b}
+
+
 @repeatable
 @given(edges)
 def test_contracted_links_point_to_the_lowest_connected_key(links):
