@@ -14,6 +14,9 @@ from starsift.runtime import materialize
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
+# The parts into which a large group is cut before its first rows are picked.
+_PARTS_PER_GROUP = 256
+
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Number all rows consecutively in a total ``order``.
@@ -56,6 +59,17 @@ def top_per_group(
     return ranked.where(F.col(name) <= k)
 
 
+def top_of_large_groups(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """Like ``top_per_group`` for distinct rows and any ``k``. Without ``groups``, the table is one group.
+
+    Each group is cut by chance into parts, and only the first ``k`` rows of each part meet in one task.
+    """
+    if not groups:
+        return top_rows(frame, order, k)
+    parts = frame.withColumn("_part", F.pmod(F.xxhash64(*frame.columns), F.lit(_PARTS_PER_GROUP)))
+    return top_per_group(top_per_group(parts, [*groups, "_part"], order, k).drop("_part"), groups, order, k)
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of the table, ranked from 1. Only those ``k`` meet in one task."""
     return frame.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -1,17 +1,24 @@
-"""Multinomial naive Bayes over the terms of a text, with the model as a table, for any number of classes.
+"""Multinomial naive Bayes over the terms of a text, with the model as a table, for any number of classes and models.
 
 A class's log posterior is the sum, over the terms of a text, of count times ``weight``. A term that the class has
 never seen weighs nothing and has no row. Two made-up terms carry what does not depend on the single term.
+
+With ``groups``, the rows that agree in those columns, which must not be null, get a vocabulary, priors and weights of
+their own. All groups are fitted and applied by the same few Spark jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import highest_first
 from starsift.functions.text import terms
-from starsift.operators.joins import Lookup, join_lookup
+from starsift.operators.joins import join_lookup
+from starsift.operators.ordering import top_of_large_groups
+from starsift.operators.splits import Folds
 from starsift.operators.vocabulary import MAX_FEATURES
 from starsift.runtime import materialize
 
@@ -20,46 +27,75 @@ PRIOR, ANY_TERM = " prior", " any term"
 
 
 def fit_term_weights(
-    train: DataFrame, text: str, label: str, alpha: float = 1.0, max_features: int = MAX_FEATURES
+    train: DataFrame,
+    text: str,
+    label: str,
+    alpha: float = 1.0,
+    max_features: int = MAX_FEATURES,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """The model (label, term, weight) over the most frequent terms, with ``alpha`` added to every count."""
-    labelled = train.select(F.col(label).alias("label"), terms(text).alias("terms"))
-    counts = materialize(labelled.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count())
-    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
-    vocabulary = Lookup(totals.orderBy(F.desc("total"), "term").limit(max_features))
-    known = vocabulary.join(counts, ["term"], "left_semi")
-
-    classes = (
-        labelled.groupBy("label")
-        .agg(F.count("*").alias("n_rows"))
-        .join(known.groupBy("label").agg(F.sum("count").alias("n_terms")), "label", "left")
-        .fillna({"n_terms": 0})
-    )
-    unseen_term = F.log(alpha / (F.col("n_terms") + alpha * max(vocabulary.n_rows, 1)))
-    per_class = F.create_map(F.lit(PRIOR), F.log("n_rows"), F.lit(ANY_TERM), unseen_term)
-    per_term = known.select("label", "term", F.log1p(F.col("count") / alpha).alias("weight"))
-    return per_term.unionByName(classes.select("label", F.explode(per_class).alias("term", "weight")))
+    """The model (groups, label, term, weight) over the most frequent terms, with ``alpha`` added to every count."""
+    return _weights(_class_counts(train, text, label, groups), groups, alpha, max_features)
 
 
-def predict_from_term_weights(documents: DataFrame, key: str, text: str, weights: DataFrame) -> DataFrame:
+def predict_from_term_weights(
+    documents: DataFrame, key: str, text: str, weights: DataFrame, groups: Sequence[str] = ()
+) -> DataFrame:
     """For each unique ``key``, the class ``predicted``, the smallest on a tie, and its ``probability``.
 
-    A text without known terms gets the largest class. A model without classes predicts no rows.
+    A text without known terms gets the largest class. A text whose group has no model gets no row.
     """
-    model = Lookup(weights)
-    words = documents.select(key, F.explode(F.array_append(terms(text), PRIOR)).alias("term"))
-    known = join_lookup(words, model.table.select("term").distinct(), ["term"], "left_semi")
-    counted_as = F.array_compact(F.array("term", F.when(F.col("term") != PRIOR, ANY_TERM)))
-    counts = known.select(key, F.explode(counted_as).alias("term")).groupBy(key, "term").count()
-
+    # One more row for each known term, under no label, counts a text's known terms within the same sums.
+    counters = weights.where(~F.col("term").isin(PRIOR, ANY_TERM)).select(*groups, "term").distinct()
+    model = weights.unionByName(counters.withColumn("weight", F.lit(1.0)), allowMissingColumns=True)
+    uses = documents.select(key, *groups, _each_term(text, PRIOR, ANY_TERM))
+    sums = join_lookup(uses, model, [*groups, "term"]).groupBy(key, "label").agg(
+        F.sum(F.when(F.col("term") != ANY_TERM, F.col("weight"))).alias("score"),
+        F.max(F.when(F.col("term") == ANY_TERM, F.col("weight"))).alias("per_term"),
+    )
     of_text = Window.partitionBy(key)
+    n_known = F.sum(F.when(F.col("label").isNull(), F.col("score")).otherwise(0)).over(of_text)
     return (
-        model.join(counts, ["term"])
-        .groupBy(key, "label")
-        .agg(F.sum(F.col("count") * F.col("weight")).alias("score"))
+        sums.withColumn("score", F.col("score") + n_known * F.col("per_term"))
+        .where(F.col("label").isNotNull())
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_text)))
         .withColumn("probability", F.col("odds") / F.sum("odds").over(of_text))
         .withColumn("rank", F.row_number().over(of_text.orderBy(highest_first("probability"), "label")))
         .where(F.col("rank") == 1)
         .select(key, F.col("label").alias("predicted"), "probability")
     )
+
+
+def predict_out_of_fold(
+    folds: Folds, key: str, text: str, label: str, alpha: float = 1.0, max_features: int = MAX_FEATURES
+) -> DataFrame:
+    """Predict every row by a model, vocabulary included, that has seen only the other folds.
+
+    The texts are counted once, whatever the number of folds: a fold's model adds up the counts of the others.
+    """
+    per_fold = _class_counts(folds.rows, text, label, ["fold"])
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds.n_folds - 1)), F.col("fold")))
+    counts = per_fold.withColumn("fold", others).groupBy("fold", "label", "term").agg(F.sum("count").alias("count"))
+    return predict_from_term_weights(folds.rows, key, text, _weights(counts, ["fold"], alpha, max_features), ["fold"])
+
+
+def _each_term(text: str, *made_up: str) -> Column:
+    return F.explode(F.concat(F.coalesce(terms(text), F.array()), F.lit(list(made_up)))).alias("term")
+
+
+def _class_counts(train: DataFrame, text: str, label: str, groups: Sequence[str]) -> DataFrame:
+    uses = train.where(F.col(label).isNotNull()).select(*groups, F.col(label).alias("label"), _each_term(text, PRIOR))
+    return uses.groupBy(*groups, "label", "term").count()
+
+
+def _weights(counts: DataFrame, groups: Sequence[str], alpha: float, max_features: int) -> DataFrame:
+    counts, is_real = materialize(counts), F.col("term") != PRIOR
+    totals = counts.groupBy(*groups, "term").agg(F.sum("count").alias("total"))
+    kept = top_of_large_groups(totals, groups, [is_real, F.desc("total"), "term"], max_features + 1)
+    vocabulary = kept.select(*groups, "term", F.count_if(is_real).over(Window.partitionBy(*groups)).alias("width"))
+    known = join_lookup(counts, vocabulary, [*groups, "term"])
+
+    own_weight = F.when(is_real, F.log1p(F.col("count") / alpha)).otherwise(F.log("count"))
+    smoothed_total = F.sum(F.when(is_real, F.col("count")).otherwise(0)) + alpha * F.greatest(F.max("width"), F.lit(1))
+    per_class = known.groupBy(*groups, "label").agg(F.lit(ANY_TERM), F.log(alpha / smoothed_total))
+    return known.select(*groups, "label", "term", own_weight.alias("weight")).union(per_class)

@@ -23,12 +23,32 @@ from starsift.sources.storage import Location, save_facts, saved_model
 MAX_FEATURES = 5000
 METHODS = ("bow", "tfidf")
 
+# No real term is empty. Adding that one to every document counts the documents along with the terms.
+EVERY_DOCUMENT = ""
+
 
 def inverse_frequency(doc_count: int, n_documents: int) -> float:
     """The idf of a term, smoothed and raised by one so that no term weighs nothing."""
     return math.log((1 + n_documents) / (1 + doc_count)) + 1
 
 
+def term_totals(documents: DataFrame, text: str, groups: Sequence[str] = ()) -> DataFrame:
+    """The ``total_count`` and the ``doc_count`` of each ``term`` in each of the ``groups``, from one pass."""
+    distinct_terms = F.array_append(F.array_distinct("terms"), EVERY_DOCUMENT)
+    return (
+        documents.select(*groups, terms(text).alias("terms"))
+        .select(*groups, F.posexplode(F.array("terms", distinct_terms)).alias("tally", "terms"))
+        .select(*groups, (F.col("tally") == 1).alias("is_distinct"), F.explode("terms").alias("term"))
+        .groupBy(*groups, "term")
+        .agg(F.count_if(~F.col("is_distinct")).alias("total_count"), F.count_if("is_distinct").alias("doc_count"))
+    )
+
+
+def most_frequent_first() -> list[Column]:
+    """The order in which ``term_totals`` enter a vocabulary, after the row that counts the documents."""
+    return [F.col("term") != EVERY_DOCUMENT, F.desc("total_count"), F.col("term")]
+
+
 @dataclass(frozen=True)
 class Terms:
     """Terms in code point order. A term's place is its index in vectors."""
@@ -67,16 +87,7 @@ class Vocabulary(Terms):
     @classmethod
     def fit(cls, documents: DataFrame, text: str, max_features: int = MAX_FEATURES) -> Vocabulary:
         """Keep the terms with the highest total count, the smallest on a tie, in one pass over the documents."""
-        # No real term is empty. Adding that one to every document counts the documents along the way.
-        distinct_terms = F.array_append(F.array_distinct("terms"), "")
-        totals = (
-            documents.select(terms(text).alias("terms"))
-            .select(F.posexplode(F.array("terms", distinct_terms)).alias("tally", "terms"))
-            .select((F.col("tally") == 1).alias("is_distinct"), F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(F.count_if(~F.col("is_distinct")).alias("total_count"), F.count_if("is_distinct").alias("doc_count"))
-        )
-        rows = sorted(totals.orderBy(F.col("term") != "", F.desc("total_count"), "term").take(max_features + 1))
+        rows = sorted(term_totals(documents, text).orderBy(most_frequent_first()).take(max_features + 1))
         if len(rows) < 2:
             raise ValueError(f"empty vocabulary: column {text!r} holds no terms")
         return cls(*map(list, zip(*rows[1:])), n_documents=rows[0].doc_count)

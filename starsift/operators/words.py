@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from starsift.operators.ordering import top_per_group
 CLOUD_WORDS = 200
 
 
-def word_counts(frame: DataFrame, label: str, text: str) -> DataFrame:
-    """How often each ``word`` of a cleaned text occurs under each non-null label, as ``n``."""
-    words = frame.where(F.col(quoted(label)).isNotNull()).select(label, F.explode(space_separated(text)).alias("word"))
-    return words.groupBy(label, "word").agg(F.count("*").alias("n"))
+def word_counts(frame: DataFrame, label: str, text: str, groups: Sequence[str] = ()) -> DataFrame:
+    """How often each ``word`` of a cleaned text occurs under each non-null label, as ``n``, within ``groups``."""
+    labelled = frame.where(F.col(quoted(label)).isNotNull())
+    words = labelled.select(*groups, label, F.explode(space_separated(text)).alias("word"))
+    return words.groupBy(*groups, label, "word").agg(F.count("*").alias("n"))
 
 
 def with_label_share(counts: DataFrame, output: str) -> DataFrame:
@@ -23,7 +26,7 @@ def with_label_share(counts: DataFrame, output: str) -> DataFrame:
     return counts.withColumn(output, F.col("n") / F.sum("n").over(Window.partitionBy("word")))
 
 
-def top_words(counts: DataFrame, label: str, k: int = CLOUD_WORDS) -> DataFrame:
+def top_words(counts: DataFrame, label: str, k: int = CLOUD_WORDS, groups: Sequence[str] = ()) -> DataFrame:
     """Each label's ``k`` most frequent words, with a ``weight`` relative to the most frequent one."""
-    leading = top_per_group(counts, [label], [F.desc("n"), "word"], k)
-    return leading.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy(label)))
+    leading = top_per_group(counts, [*groups, label], [F.desc("n"), "word"], k)
+    return leading.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy(*groups, label)))

@@ -25,7 +25,7 @@ from starsift.operators.embeddings import WordVectors
 from starsift.operators.reduction import PcaModel
 from starsift.operators.rows import nan_to_null
 from starsift.operators.sentiment import SentimentAnalyzer
-from starsift.operators.term_weights import fit_term_weights, predict_from_term_weights
+from starsift.operators.term_weights import fit_term_weights, predict_from_term_weights, predict_out_of_fold
 from starsift.operators.text_classifier import TextClassifier, reduced_features
 from starsift.operators.vectors import usable_vectors
 from starsift.operators.vocabulary import Vocabulary
@@ -190,6 +190,26 @@ def predict_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_from_term_weights(cleaned.where(~is_known), "review_id", "cleaned_text", weights)
 
 
+def star_text_conflicts(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Flag the reviews whose text contradicts their stars, by the lexicon and by a classifier alike.
+
+    The lexicon reads the raw text. The classifier of each review is trained on the other folds, so it cannot have
+    learnt the very stars that it is to question.
+    """
+    reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
+    lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
+    starred = reviews.dropna(subset=["review_text", "review_star"]).withColumn("star_class", star_class())
+    cleaned = TextCleaner.load(spark, data_dir).clean(starred, "review_text")
+    judged = SentimentAnalyzer(lexicon).classify(cleaned, "review_text").withColumnRenamed("sentiment", "lexicon_class")
+    rows = materialize(judged.select("review_id", "star_class", "lexicon_class", "cleaned_text"))
+    folds = splits.stratified_folds(rows, "review_id", "star_class", n_folds)
+    predictions = predict_out_of_fold(folds, "review_id", "cleaned_text", "star_class")
+    stars = F.col("star_class")
+    opposite = F.when(stars == "positive", "negative").when(stars == "negative", "positive")
+    is_conflict = ((F.col("lexicon_class") == opposite) & (F.col("predicted") == opposite)).eqNullSafe(True)
+    return rows.drop("cleaned_text").join(predictions, "review_id", "left").withColumn("is_conflict", is_conflict)
+
+
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure in each department how well the lexicon's sentiment classes agree with the stars."""
     reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))

@@ -1,26 +1,28 @@
-"""Analysing each language's reviews as a corpus of their own."""
+"""Analysing each language's reviews as a corpus of their own.
 
-from __future__ import annotations
+A review without a language counts as one in the session's language. ``lang`` is a column of every table, so the work
+does not depend on how many languages there are, or on how they are spelt.
+"""
 
-from functools import partial, reduce
-from urllib.parse import quote
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import star_class
-from starsift.functions.text import terms
+from starsift.operators.by_group import GroupVocabularies
 from starsift.operators.cleaning import TextCleaner
-from starsift.operators.products import PRODUCT, with_product
-from starsift.operators.rows import most_frequent_value, nan_to_null
-from starsift.operators.search_vectors import ProductVectors
-from starsift.operators.similarity import similar_to_first
+from starsift.operators.ordering import top_per_group
+from starsift.operators.products import PRODUCT, product_columns, product_key, with_product
+from starsift.operators.rows import nan_to_null
+from starsift.operators.search_vectors import SEARCH_FEATURES
+from starsift.operators.similarity import TOP_K
 from starsift.operators.splits import stratified_split
 from starsift.operators.term_weights import fit_term_weights, predict_from_term_weights
-from starsift.operators.vocabulary import Vocabulary
-from starsift.operators.words import top_words, word_counts
+from starsift.operators.vocabulary import MAX_FEATURES
+from starsift.operators.words import CLOUD_WORDS, top_words, word_counts
 from starsift.runtime import concurrently, materialize
-from starsift.sources.tables import REVIEW_SCHEMA, STOP_WORD_SCHEMA, spread_if_small
+from starsift.sources.tables import FEED_SCHEMA, REVIEW_SCHEMA, STOP_WORD_SCHEMA, spread_if_small
 from starsift.sources.versioned import Outputs
 
 
@@ -33,45 +35,112 @@ def analyse_reviews_by_language(
 ) -> DataFrame:
     """Give every language its own word clouds, TF-IDF, product search and classifier, and predict held-out stars.
 
-    The folder ``lang=<language>`` gets ``word_clouds`` and the ``model``; and, if the language has any terms,
-    ``vocabulary``, ``tfidf`` and the ``similar_products`` of ``product_name``, by default its most reviewed one.
+    It delivers the tables ``word_clouds``, ``vocabulary``, ``tfidf``, ``model``, and the ``similar_products`` of
+    ``product_name``, by default each language's most reviewed one. The split is made over all languages, also with
+    ``only_language``.
     """
     outputs = Outputs(spark, output_dir)
+    all_reviews = materialize(_cleaned_reviews(spark, data_dir))
+    is_wanted = F.lit(True) if only_language is None else F.col("lang") == only_language
+    reviews = all_reviews.where(is_wanted)
+
+    def classify() -> DataFrame:
+        split = stratified_split(_starred(all_reviews), "review_id", "actual")
+        model = outputs.table("model").write(_fit_stars(split.train.where(is_wanted)))
+        return _predict_stars(split.test.where(is_wanted), "review_id", model, "lang", "actual")
+
+    def encode() -> None:
+        vocabularies = GroupVocabularies.fit(reviews, "lang", "cleaned_text")
+        outputs.table("vocabulary").write(vocabularies.table)
+        outputs.table("tfidf").write(vocabularies.term_rows(reviews, "review_id", "cleaned_text"))
+
+    predictions, *_ = concurrently(spark, [
+        classify,
+        encode,
+        lambda: outputs.table("word_clouds").write(_word_clouds(reviews, CLOUD_WORDS)),
+        lambda: outputs.table("similar_products").write(_similar_products(reviews, data_dir, product_name, TOP_K)),
+    ])
+    return predictions
+
+
+def vocabulary_by_language(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
+    """Fit a vocabulary for every language, so that a large language cannot crowd out the terms of a small one."""
+    return GroupVocabularies.fit(_cleaned_reviews(spark, data_dir), "lang", "cleaned_text", max_features).table
+
+
+def tfidf_by_language(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
+    """Count and weight every review's terms by the vocabulary and the document frequencies of its own language."""
+    reviews = materialize(_cleaned_reviews(spark, data_dir).select("review_id", "lang", "cleaned_text"))
+    vocabularies = GroupVocabularies.fit(reviews, "lang", "cleaned_text", max_features)
+    return vocabularies.term_rows(reviews, "review_id", "cleaned_text")
+
+
+def top_words_by_language(spark: SparkSession, data_dir: str, k: int = CLOUD_WORDS) -> DataFrame:
+    """Give the words and weights of one word cloud for every product name in every language."""
+    return _word_clouds(_cleaned_reviews(spark, data_dir), k)
+
+
+def similar_products_by_language(
+    spark: SparkSession, data_dir: str, product_name: str | None = None, k: int = TOP_K
+) -> DataFrame:
+    """Find in every language the products whose reviews read most like those of a chosen product.
+
+    That is ``product_name``, or else the name with the most reviews in that language.
+    """
+    reviews = materialize(_cleaned_reviews(spark, data_dir).select("lang", *PRODUCT, "cleaned_text"))
+    return _similar_products(reviews, data_dir, product_name, k)
+
+
+def classify_new_reviews_by_language(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the star class of every message of the feed with the ``model`` of its language, if there is one.
+
+    The models are those in the output folder, where ``analyse_reviews_by_language`` leaves them. If it holds none
+    yet, they are first trained on all stored reviews with stars.
+    """
+    table = Outputs(spark, output_dir).table("model")
+    model = table.read() if table.exists() else table.write(_fit_stars(_starred(_cleaned_reviews(spark, data_dir))))
+    feed = spread_if_small(spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/review_feed.parquet"))
+    # A redelivered message counts once.
+    messages = _cleaned(feed.select("message_id", "review_id", "lang", "review_text").distinct(), data_dir)
+    return _predict_stars(materialize(messages), "message_id", model, "review_id", "lang")
+
+
+def _cleaned(texts: DataFrame, data_dir: str) -> DataFrame:
+    cleaner = TextCleaner.load(texts.sparkSession, data_dir, language_column="lang")
+    return cleaner.clean(texts, "review_text").fillna({"lang": cleaner.language}).drop("review_text")
+
+
+def _cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = nan_to_null(spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet")))
-    stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
+    return _cleaned(reviews.drop("reviewer_name"), data_dir)
+
+
+def _starred(reviews: DataFrame) -> DataFrame:
+    return reviews.where(F.col("review_star").isNotNull()).withColumn("actual", star_class())
+
+
+def _fit_stars(train: DataFrame) -> DataFrame:
+    return fit_term_weights(train, "cleaned_text", "actual", groups=["lang"])
+
+
+def _predict_stars(texts: DataFrame, key: str, model: DataFrame, *kept: str) -> DataFrame:
+    predictions = predict_from_term_weights(texts, key, "cleaned_text", model, ["lang"])
+    return texts.select(key, *kept).join(predictions, key, "left")
+
+
+def _word_clouds(reviews: DataFrame, k: int) -> DataFrame:
+    counts = word_counts(reviews.withColumnRenamed("product_name", "label"), "label", "cleaned_text", ["lang"])
+    return top_words(counts, "label", k, ["lang"]).select("lang", "label", "rank", "word", "n", "weight")
+
+
+def _similar_products(reviews: DataFrame, data_dir: str, product_name: str | None, k: int) -> DataFrame:
+    stop_lists = reviews.sparkSession.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
     stop_words = stop_lists.where(F.col("list_name") == "similarity")
-    cleaner = TextCleaner.load(spark, data_dir, language_column="lang")
-    reviews = materialize(
-        cleaner.clean(reviews, "review_text")
-        .fillna({"lang": cleaner.language})
-        .select("review_id", "lang", *PRODUCT, "review_star", "cleaned_text")
+    texts = with_product(reviews).withColumn("key", product_key())
+    named = texts if product_name is None else texts.where(F.col("product_name") == product_name)
+    names = named.groupBy("lang", "product_name").agg(F.count("*").alias("n"), F.min("key").alias("query_key"))
+    queries = top_per_group(names, ["lang"], [F.desc("n"), "product_name"], 1).select("lang", "query_key")
+    vocabularies = GroupVocabularies.fit(texts, "lang", "cleaned_text", SEARCH_FEATURES, stop_words)
+    return vocabularies.most_similar(texts, "cleaned_text", queries, k).select(
+        "lang", F.col("query_key.product_name").alias("query_name"), "rank", *product_columns("key"), "similarity"
     )
-    starred = reviews.where(F.col("review_star").isNotNull()).withColumn("actual", star_class())
-    split = stratified_split(starred, "review_id", "actual")
-
-    def describe(language: str, own: Outputs) -> None:
-        texts = reviews.where(F.col("lang") == language)
-        counts = word_counts(texts.withColumn("label", F.col("product_name")), "label", "cleaned_text")
-        own.table("word_clouds").write(top_words(counts, "label"))
-        if texts.where(F.size(terms("cleaned_text")) > 0).isEmpty():
-            return
-        vocabulary = Vocabulary.fit(texts, "cleaned_text")
-        vocabulary.save(spark, own.path("vocabulary"))
-        own.table("tfidf").write(vocabulary.term_rows(texts, "review_id", "cleaned_text", ["tfidf"]))
-        name = product_name or most_frequent_value(with_product(texts), "product_name")
-        products = ProductVectors.fit(with_product(texts), "cleaned_text", stop_words=stop_words)
-        nearest = similar_to_first(products.table, F.col("key.product_name") == F.lit(name))
-        query_name = F.col("query_key.product_name").alias("query_name")
-        own.table("similar_products").write(nearest.select(query_name, "rank", "key.*", "similarity"))
-
-    def classify(language: str, own: Outputs) -> DataFrame:
-        train, test = (side.where(F.col("lang") == language) for side in (split.train, split.test))
-        weights = own.table("model").write(fit_term_weights(train, "cleaned_text", "actual"))
-        predictions = predict_from_term_weights(test, "review_id", "cleaned_text", weights)
-        return test.select("review_id", "lang", "actual").join(predictions, "review_id", "left")
-
-    languages = [only_language] if only_language else [row.lang for row in reviews.select("lang").distinct().collect()]
-    folders = {language: Outputs(spark, outputs.path(f"lang={quote(language, safe='')}")) for language in languages}
-    done = concurrently(spark, [partial(step, *folder) for step in (classify, describe) for folder in folders.items()])
-    schema = "review_id bigint, lang string, actual string, predicted string, probability double"
-    return reduce(DataFrame.unionByName, done[: len(languages)] or [spark.createDataFrame([], schema)])

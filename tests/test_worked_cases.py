@@ -84,7 +84,10 @@ def test_each_language_learns_from_its_own_reviews(spark, tmp_path):
     predictions = languages.analyse_reviews_by_language(spark, folder, output_dir).collect()
     assert len(predictions) == 20 and {row.lang for row in predictions} == {"english", "spanish", "greek"}
     assert all(row.predicted == row.actual for row in predictions)
-    spanish = Outputs(spark, f"{output_dir}/lang=spanish")
-    assert {row.term for row in spanish.table("tfidf").read().collect()} == {"lid", "strap"}
-    assert spanish.table("word_clouds").read().where(F.col("label") == "Pan").first().word == "lid"
-    assert spanish.table("similar_products").read().collect() == [("Pan", 1, "Pot", "M", "S", 0.0)]
+
+    def in_spanish(table: str):
+        return Outputs(spark, output_dir).table(table).read().where(F.col("lang") == "spanish").drop("lang")
+
+    assert {row.term for row in in_spanish("tfidf").collect()} == {"lid", "strap"}
+    assert in_spanish("word_clouds").where(F.col("label") == "Pan").first().word == "lid"
+    assert in_spanish("similar_products").collect() == [("Pan", 1, "Pot", "M", "S", 0.0)]
