@@ -17,7 +17,7 @@ from starsift.operators.ratings import MIN_ITEM_RATINGS, MIN_USER_RATINGS, Ratin
 from starsift.operators.rows import nan_to_null
 from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.text_classifier import TextClassifier
-from starsift.operators.updates import latest_versions, newer_versions, score_versions
+from starsift.operators.updates import latest_versions, score_versions
 from starsift.operators.words import word_counts
 from starsift.runtime import materialize, spread_by
 from starsift.sources.exports import REVIEW_COLUMNS, ExportFolder
@@ -30,20 +30,12 @@ from starsift.sources.tables import (
     spread_if_small,
 )
 from starsift.sources.versioned import Outputs
-from starsift.streaming.feed import (
-    COUNTED_COLUMNS,
-    daily_sentiment,
-    distinct_messages,
-    mean_compound,
-    product_increments,
-)
-from starsift.streaming.sinks import StreamRunner
+from starsift.streaming.feed import daily_sentiment, distinct_messages, mean_compound, product_sentiment
+from starsift.streaming.sinks import SOURCE_OPTIONS, StreamRunner
 
 # Choose enough that a bucket of the stored table is quick to read.
 N_BUCKETS = 16
 
-# A copied file may keep an old modification time; by default Spark would skip it after a week.
-SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
 # The file source takes a folder or a pattern; as a pattern, the name may also be that of a single file.
 FEED_FILES, RATING_FILES = "{review_feed.parquet}", "{ratings.parquet}"
 
@@ -98,37 +90,33 @@ def stream_review_sentiment(
 
 
 def stream_product_sentiment(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    n_buckets: int = N_BUCKETS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``product_sentiment`` current over the feed, with an edit taking back what it replaces.
 
-    A batch reads only the buckets of its own reviews and products, and adds signed increments to the totals.
+    Each review's latest version and each product's totals are kept in Spark's state store. So a batch reads its own
+    messages and no table, and writes only the products that they change. Scores are logged in ``scored_versions``.
     """
     outputs = Outputs(spark, output_dir)
     feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
     lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
     cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
-    reviews = outputs.table("latest_reviews", ["review_id"], n_buckets)
-    products = outputs.table("product_sentiment", PRODUCT, n_buckets)
+    runner, products = StreamRunner(outputs, interval), outputs.table("product_sentiment", PRODUCT)
 
-    def score(versions: DataFrame) -> DataFrame:
+    def classify(versions: DataFrame) -> DataFrame:
         return analyzer.classify(cleaner.clean(versions, "review_text"), "cleaned_text")
 
-    if not reviews.exists():
-        reviews.write(score_versions(latest_versions(spark.createDataFrame([], feed.schema).limit(0)), score))
+    def score(messages: DataFrame) -> DataFrame:
+        # However often a review is edited within a batch, it reaches the state store once.
+        latest = spread_by(latest_versions(messages), "review_id")
+        return score_versions(latest, classify, measures=["compound", "sentiment"])
 
-    def apply_messages(batch: DataFrame, batch_id: int) -> None:
-        newer = spread_by(newer_versions(batch, reviews, COUNTED_COLUMNS), "review_id")
-        changes = materialize(score_versions(newer, score, "previous"))
-        # The reviews are committed last, so after a stop in between, the same batch finds the same changes.
-        products.add(product_increments(changes), batch_id, mean_compound=mean_compound("n_reviews"))
-        reviews.upsert(changes.drop("previous"))
+    def store(totals: DataFrame, batch_id: int) -> None:
+        is_gone = F.col("n_reviews") == 0
+        remaining = totals.where(~is_gone).withColumn("mean_compound", mean_compound("n_reviews"))
+        products.upsert(remaining.drop("compound_points"), totals.where(is_gone).select(*PRODUCT))
 
-    return StreamRunner(outputs, interval).maintain(products, nan_to_null(feed), apply_messages).drop("compound_points")
+    return runner.maintain(products, product_sentiment(runner.relay(feed, "scored_versions", score)), store)
 
 
 def stream_daily_sentiment(

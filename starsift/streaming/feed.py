@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.products import PRODUCT, with_product
+from starsift.streaming.changes import signed_changes
 
-# What a review contributes to its product. Compound scores have four decimals.
-COUNTED_COLUMNS = (*PRODUCT, "has_text", "compound", "sentiment")
+# Compound scores have four decimals.
 POINTS_PER_COMPOUND = 10_000
 
 _SECONDS_PER_DAY = 86_400
@@ -43,15 +43,19 @@ def daily_sentiment(classified: DataFrame, group: str) -> DataFrame:
     )
 
 
-def product_increments(changes: DataFrame) -> DataFrame:
-    """What scored versions add to the figures of their products, less what their ``previous`` versions had added."""
-    added = changes.select(*COUNTED_COLUMNS, F.lit(1).alias("sign"))
-    taken_back = changes.select(*(f"previous.{name}" for name in COUNTED_COLUMNS), F.lit(-1).alias("sign"))
-    return with_product(added.unionByName(taken_back)).where(F.col("has_text")).groupBy(*PRODUCT).agg(
+def product_sentiment(versions: DataFrame) -> DataFrame:
+    """The running figures of each product, from a stream of scored versions in which a review's latest one counts.
+
+    A product whose reviews have all left it stays, with ``n_reviews`` 0.
+    """
+    counted = versions.withColumn("compound_points", compound_points())
+    order = [F.unix_micros("version_at"), F.col("message_id")]
+    changes = signed_changes(counted, "review_id", order, [*PRODUCT, "has_text", "sentiment", "compound_points"])
+    return with_product(changes).where(F.col("has_text")).groupBy(*PRODUCT).agg(
         F.sum("sign").alias("n_reviews"),
         *(
             F.sum(F.when(F.col("sentiment") == name, F.col("sign")).otherwise(0)).alias(f"n_{name}")
             for name in ("positive", "neutral", "negative")
         ),
-        F.sum(F.col("sign") * compound_points()).alias("compound_points"),
+        F.sum(F.col("sign") * F.col("compound_points")).alias("compound_points"),
     )

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.runtime import materialize
 from starsift.sources.versioned import Outputs, VersionedTable
@@ -18,10 +18,15 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses a total after custom state, as a watermark could drop rows between them. These streams have none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+# A copied file may keep an old modification time; by default Spark would skip it after a week.
+SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
 # Unless told otherwise, Spark starts a task for every file of a batch merely to look it up.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STARTING = Lock()
+_SECONDS_PER_WATCH = 1
 
 
 class StreamRunner:
@@ -35,6 +40,7 @@ class StreamRunner:
     def __init__(self, outputs: Outputs, interval: str | None = None):
         self.outputs = outputs
         self.interval = interval
+        self._relays: list[tuple[DataStreamWriter, str]] = []
 
     def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add every row exactly once to a Parquet table, and return that table."""
@@ -56,17 +62,41 @@ class StreamRunner:
             action(self.outputs.spark.createDataFrame([], stream.schema), -1)
         return table.read()
 
+    def relay(self, stream: DataFrame, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put every batch through ``transform``, and return the results as a stream for the next sink of this runner.
+
+        That lets a step which regroups its rows come before a stateful one. The results pass through the Parquet
+        folder ``name``. After a stop, those of the last batch may come again.
+        """
+        spark, folder = self.outputs.spark, self.outputs.folder / name
+        folder.make_folder()
+
+        def pass_on(batch: DataFrame, batch_id: int) -> None:
+            transform(batch).write.mode("append").parquet(folder.path)
+
+        self._relays.append((stream.writeStream.foreachBatch(pass_on), name))
+        schema = transform(spark.createDataFrame([], stream.schema).limit(0)).schema
+        return spark.readStream.schema(schema).options(**SOURCE_OPTIONS).parquet(folder.path)
+
     def _run(self, writer: DataStreamWriter, name: str) -> None:
-        spark = self.outputs.spark
+        """Run the relays and the sink, one after the other or, with an interval, side by side until one ends."""
+        spark, steps, self._relays = self.outputs.spark, [*self._relays, (writer, name)], []
+        listing = {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}
+        with _by_default(spark, listing), ExitStack() as started:
+            queries = []
+            for step in steps:
+                queries.append(query := self._start(*step))
+                started.callback(query.stop)
+                if not self.interval:
+                    query.awaitTermination()
+            while not any(query.awaitTermination(_SECONDS_PER_WATCH) for query in queries):
+                continue
+
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        with _by_default(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
-            # A query copies the session's state settings as it starts.
-            with _STARTING, _by_default(spark, STATE_SETTINGS):
-                query = timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        # A query copies the session's state settings as it starts.
+        with _STARTING, _by_default(self.outputs.spark, STATE_SETTINGS):
+            return timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,10 @@ from starsift.plans import streams, updates
 from starsift.runtime import small_table
 from starsift.sources import versioned
 from starsift.sources.storage import committed_versions
-from starsift.sources.versioned import VersionedTable
-from tests.comparison import assert_same_table, sql_result
+from starsift.sources.versioned import Outputs, VersionedTable
+from starsift.streaming.changes import signed_changes
+from starsift.streaming.sinks import StreamRunner
+from tests.comparison import assert_same_rows, assert_same_table, sql_result
 from tests.odd_tables import odd_tables, write_table
 
 FEED_JOBS = [
@@ -171,17 +174,71 @@ def test_state_goes_to_rocksdb_without_changing_the_session(spark, odd_dir, tmp_
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_one_message_reads_only_its_own_bucket_of_reviews(spark, tmp_path):
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], n_buckets=8)
+    table.write(pairs(spark, dict.fromkeys(range(100), "old")))
+    bucket = spark.range(1).select(F.pmod(F.hash(F.lit(7)), F.lit(8))).first()[0]
+    others = [file for file in tmp_path.glob("*/_bucket=*/*.parquet") if file.parent.name != f"_bucket={bucket}"]
+    assert others
+    for file in others:
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    assert (7, "old") in table.read(near=pairs(spark, {7: "new"})).collect()
+
+
+def test_a_batch_of_edits_reads_neither_the_stored_reviews_nor_the_stored_products(spark, tmp_path):
     arrivals = Arrivals(tmp_path)
     arrivals.deliver(0)
     streams.stream_product_sentiment(spark, arrivals.data_dir, arrivals.output_dir)
-    _, review_id, *_, received = odd_tables()["review_feed"][0]
-    bucket = spark.range(1).select(F.pmod(F.hash(F.lit(review_id).cast("long")), F.lit(streams.N_BUCKETS))).first()[0]
-    stored = (tmp_path / "out/latest_reviews").glob("*/_bucket=*/*.parquet")
-    others = [file for file in stored if file.parent.name != f"_bucket={bucket}"]
-    assert others
-    for file in others:
+    earlier = [*(tmp_path / "out").rglob("*.parquet"), tmp_path / "review_feed.parquet/0.parquet"]
+    contents = {file: file.read_bytes() for file in earlier}
+    assert {"scored_versions", "product_sentiment"} <= {folder.name for file in earlier for folder in file.parents}
+    for file in earlier:
         file.write_text("corrupted on purpose, so that reading it would fail")
-    edit = (999, review_id, "New", "Home", "Misc", None, 5.0, "good", None, received.replace(year=2030), received)
-    write_table(tmp_path / "review_feed.parquet/edit.parquet", "review_feed", [edit])
-    run_and_check(spark, arrivals, streams.stream_product_sentiment)
+
+    feed = odd_tables()["review_feed"]
+    known, now = [message[1] for message in feed[::3]], feed[0][-1].replace(year=2030)
+    edits = [
+        (10_000 + n, review_id, f"Item {n % 9}", "Home", "Misc", None, 5.0, "good" * (n % 2), None, now, now)
+        for n, review_id in enumerate([*known, *range(-2000, -1000)][:1000])
+    ]
+    write_table(tmp_path / "review_feed.parquet/edits.parquet", "review_feed", edits)
+    products = streams.stream_product_sentiment(spark, arrivals.data_dir, arrivals.output_dir)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_same_table(products.toArrow(), sql_result("stream_product_sentiment", arrivals.data_dir))
+
+
+def test_only_a_later_version_takes_an_earlier_one_back(spark, tmp_path):
+    schema = "key bigint, time bigint, tie bigint, value string"
+    batches = [
+        [(1, -5, 0, 'a "😀"\n'), (2, 2**62, 1, None)],
+        [(1, -5, 0, 'a "😀"\n'), (1, -6, 9, "late"), (2, 2**62, 0, "loses the tie")],
+        [(1, 3, -1, "never the latest"), (1, 3, 0, "b"), (2, 2**62, 2, "")],
+    ]
+    for batch in batches:
+        small_table(spark, batch, schema).write.mode("append").parquet(str(tmp_path / "in"))
+        versions = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        changes = signed_changes(versions, "key", [F.col("time"), F.col("tie")], ["value"])
+        log = StreamRunner(Outputs(spark, str(tmp_path))).append(changes, "log")
+    assert_same_rows(log.collect(), [('a "😀"\n', 1), ('a "😀"\n', -1), ("b", 1), (None, 1), (None, -1), ("", 1)])
+
+
+def test_with_an_interval_both_steps_run_on_until_one_is_stopped(spark, tmp_path):
+    arrivals = Arrivals(tmp_path)
+    arrivals.deliver(0)
+    folders = arrivals.data_dir, arrivals.output_dir
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_product_sentiment, spark, *folders, interval="200 milliseconds")
+        while len(spark.streams.active) < 2 and not job.done():
+            time.sleep(0.1)
+        try:
+            # A file must land in one piece.
+            write_table(tmp_path / "draft", "review_feed", odd_tables()["review_feed"][1::2])
+            os.link(tmp_path / "draft", tmp_path / "review_feed.parquet/1.parquet")
+            for query in 2 * spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert spark.streams.active == []
+    assert_same_table(job.result().toArrow(), sql_result("stream_product_sentiment", arrivals.data_dir))
