@@ -29,7 +29,7 @@ def read_reviews_csv(
 
     A record that was sent twice counts once. Records that share a key but differ are all rejected, because
     nothing tells which is right. ``csv_layout`` may give the ``fields`` in file order, ``quoted_line_breaks``
-    and ``max_fields``.
+    and ``max_fields``. With ``{"fields": null}``, every file is read by its own header.
     """
     outputs = Outputs(spark, output_dir)
     records = mark_key_conflicts(materialize(_find_exports(spark, data_dir, exports_dir, csv_layout).records()))

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import Lookup, join_lookup
+from starsift.runtime import concurrently
+from starsift.sources.headers import Layout, arrow_uri, files_by_layout, literal_paths
 from starsift.sources.storage import Location
 
 # The nine fields of an export, in file order.
@@ -31,6 +33,7 @@ HEADINGS = {
     "product_name": "productName", "main_department": "mainDepartment", "sub_department": "subDepartment",
     "reviewer_name": "reviewerName", "review_star": "reviewStar", "review_text": "reviewText",
 }
+OPTIONAL_COLUMNS = ("reviewer_name",)
 REASONS = ("bad_shape", "bad_key", "bad_star", "key_conflict")
 
 # Fields that stand for a missing value: the empty one, and the words that spreadsheets and pandas write.
@@ -50,7 +53,8 @@ _STAR = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 class ExportFolder:
     """A folder of CSV exports.
 
-    ``fields`` names the fields in file order, and must include the ``REVIEW_COLUMNS``. A file that may hold
+    ``fields`` names the fields in file order, and must include the ``REVIEW_COLUMNS`` other than the reviewer. If it
+    is None, each file's fields are found by the ``HEADINGS`` in its own header. A file that may hold
     ``quoted_line_breaks`` has to be read by one task; without them, large files are split. The parser sets aside
     four bytes for each of ``max_fields``, the widest bad record that it can quarantine rather than fail on.
     ``real_names`` gives the ``file_name`` of files that lie under another ``stored_name``.
@@ -58,7 +62,7 @@ class ExportFolder:
 
     spark: SparkSession
     path: str
-    fields: Sequence[str] = FIELDS
+    fields: Sequence[str] | None = FIELDS
     quoted_line_breaks: bool = True
     max_fields: int = 1_000_000
     real_names: Lookup | None = None
@@ -86,8 +90,7 @@ class ExportFolder:
         """
         folder = Location(archive.sparkSession, path)
         folder.make_folder()
-        # Hadoop and Arrow use different scheme names for the same object store.
-        uri = re.sub(r"^s3[an]:", "s3:", folder.uri())
+        uri = arrow_uri(folder.uri())
         written = Lookup(
             archive.mapInArrow(
                 lambda batches: _write_files(batches, uri), "file_name string, stored_name string, n_commas int"
@@ -101,15 +104,31 @@ class ExportFolder:
         return self._with_file_name(self.spark.read.format("binaryFile").load(self.path)).select("file_name")
 
     def records(self) -> DataFrame:
-        """Every record, typed, with its file, its source text and the ``reason`` against it, if any."""
-        return self._checked(self.spark.read.schema(self.schema).options(**self.options).csv(self.path))
+        """Every record, typed, with its file, its source text and the ``reason`` against it, if any.
+
+        Where the fields go by the headers, only those are read beforehand. The files of each layout are then scanned
+        once, with a schema that none of their records can change.
+        """
+        if self.fields is not None:
+            return self._scan(self.path)
+        layouts = files_by_layout(self.spark, self.path, list(HEADINGS.values())).items()
+        scans = [
+            partial(replace(self, fields=_fields(layout, files[0]))._scan, literal_paths(files))
+            for layout, files in layouts
+        ]
+        return _union(concurrently(self.spark, scans)) if scans else replace(self, fields=FIELDS)._scan([])
 
     def stream_records(self, files_per_batch: int = 10_000) -> DataFrame:
         """The same as ``records``, as a stream over the files that land in the folder."""
+        if self.fields is None:
+            raise ValueError("a stream has one schema: name the fields of its files")
         reader = self.spark.readStream.schema(self.schema).options(**self.options, maxFilesPerTrigger=files_per_batch)
         # A copied file may keep an old modification time; by default Spark would skip it after a week.
         return self._checked(reader.option("maxFileAge", "36500d").csv(self.path))
 
+    def _scan(self, paths: str | list[str]) -> DataFrame:
+        return self._checked(self.spark.read.schema(self.schema).options(**self.options).csv(paths))
+
     def _with_file_name(self, rows: DataFrame) -> DataFrame:
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         if self.real_names is None:
@@ -122,11 +141,14 @@ class ExportFolder:
     def _checked(self, raw: DataFrame) -> DataFrame:
         record, key, star = F.col("record"), F.col("review_id"), F.col("review_star")
         rebuilt = F.to_csv(F.struct(*self.fields, "surplus_field"), {"escape": '"'})
+        # Spark refuses a query that reads only the source text, as a count would if this did not read the key too.
+        is_blank_line = record.eqNullSafe("") & (F.coalesce(F.rtrim(key, F.lit("\r")), F.lit("")) == "")
         # An unquoted last field still holds the CR of a CRLF.
         last = self.fields[-1]
         fields = (
             self._with_file_name(raw)
-            .where(~record.eqNullSafe(""))
+            .where(~is_blank_line)
+            .withColumns({name: F.lit(None).cast("string") for name in OPTIONAL_COLUMNS if name not in self.fields})
             .withColumn(last, F.when(record.endswith('"'), F.col(last)).otherwise(F.regexp_replace(last, r"\r\z", "")))
             .select(
                 "file_name",
@@ -147,50 +169,13 @@ class ExportFolder:
         })
 
 
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+def read_by_header(spark: SparkSession, path: str, **layout: Any) -> DataFrame:
     """Load a folder of exports whose columns differ in order and number, by the ``HEADINGS`` in each file's header.
 
     Unknown columns are ignored, and a file without reviewers gives nulls. A file that lacks any other column is
     refused. Records are not checked: a key or star that is no number becomes null.
     """
-    # A header begins with an empty heading, so the widest line that does is wide enough for every file.
-    lines = spark.read.text(path).where(F.col("value").rlike('^("")?,'))
-    width = lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-    places = [f"field_{place}" for place in range(width)]
-    rows = spark.read.csv(
-        path, ", ".join(f"{name} string" for name in places), escape='"', multiLine=True, lineSep="\n"
-    ).select(F.col("_metadata.file_path").alias("file"), F.array(*places).alias("fields"))
-
-    first_row = F.min_by("fields", "row").alias("header")
-    headers = Lookup(
-        rows.withColumn("row", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(first_row)
-        .withColumn("headings", F.transform("header", lambda heading: F.rtrim(heading, F.lit("\r"))))
-    )
-    required = [heading for name, heading in HEADINGS.items() if name != "reviewer_name"]
-    lacking = headers.table.select("file", F.array_except(F.lit(required), "headings").alias("missing"))
-    for file, missing in lacking.where(F.size("missing") > 0).take(1):
-        raise ValueError(f"{file} has no column {', '.join(missing)}")
-
-    def field(heading: str) -> Column:
-        place = F.array_position("headings", heading).cast("int") - 1
-        value = F.get("fields", place)
-        # In a file with CRLF, the last heading still holds the CR, and so does an unquoted field below it.
-        ends_line = F.get("header", place).endswith("\r")
-        value = F.when(ends_line, F.regexp_replace(value, r"\r\z", "")).otherwise(value)
-        return F.when(~value.isin(*MISSING_VALUE_WORDS), value)
-
-    is_empty_line = F.array_compact("fields") == F.array(F.lit("\r"))
-    return (
-        headers.join(rows, ["file"])
-        .where((F.col("fields") != F.col("header")) & ~is_empty_line)
-        .select(
-            F.get("fields", 0).try_cast("long").alias("review_id"),
-            *(field(heading).alias(name) for name, heading in HEADINGS.items()),
-        )
-        .withColumn("review_star", F.col("review_star").try_cast("double"))
-    )
+    return ExportFolder(spark, path, fields=None, **layout).records().select(*REVIEW_COLUMNS)
 
 
 def mark_key_conflicts(records: DataFrame) -> DataFrame:
@@ -222,6 +207,21 @@ def validation_report(records: DataFrame, file_names: DataFrame) -> DataFrame:
     )
 
 
+def _fields(layout: Layout, file: str) -> list[str]:
+    """The names of the fields under a header. The first is the key, whatever its heading."""
+    names = dict(zip(layout.places, HEADINGS)) | {0: "review_id"}
+    fields = [names.get(place, f"field_{place}") for place in range(layout.n_fields)]
+    if missing := [heading for name, heading in HEADINGS.items() if name not in (*fields, *OPTIONAL_COLUMNS)]:
+        raise ValueError(f"{file} has no column {', '.join(missing)}")
+    return fields
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    """United in halves, because adding them one at a time analyses all earlier ones again."""
+    half = len(frames) // 2
+    return _union(frames[:half]).union(_union(frames[half:])) if half else frames[0]
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so that a lost or repeated task leaves no partial file."""
     file_system, folder = FileSystem.from_uri(folder_uri)

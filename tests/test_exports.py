@@ -1,16 +1,19 @@
 """The CSV text in these tests is made up, and much of it is broken on purpose."""
 
+import gzip
 import random
 import re
+import zlib
 
 import pytest
 
 from starsift.plans.ingest import read_reviews_csv, validate_reviews_csv
 from starsift.plans.streams import stream_csv_ingest
-from starsift.sources.exports import MISSING_VALUE_WORDS, REVIEW_COLUMNS, ExportFolder, read_by_header
+from starsift.sources.exports import HEADINGS, MISSING_VALUE_WORDS, REVIEW_COLUMNS, ExportFolder, read_by_header
+from starsift.sources.headers import Layout, files_by_layout
 from starsift.sources.versioned import Outputs
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.odd_tables import CSV_HEADER, write_table
 
 
@@ -127,3 +130,57 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "c.csv").write_text(CSV_HEADER.replace("reviewText", "reviewtext"))
     with pytest.raises(ValueError, match="c.csv has no column reviewText"):
         read_by_header(spark, str(tmp_path))
+
+
+def test_no_review_can_change_the_schema(spark, tmp_path):
+    texts = ["first\n" + "," * 21_000 + "\nlast", f"\n{CSV_HEADER}\n"]
+    records = [f'{key},P,M,S,u,t,"{text}",5,d' for key, text in enumerate(texts)]
+    (tmp_path / "a.csv").write_text("\n".join([CSV_HEADER, *records, "2,P,M,S,u,t,wide,5,d" + "," * 25_000]))
+    reviews = read_by_header(spark, str(tmp_path))
+    assert dict(reviews.select("review_id", "review_text").collect()) == dict(enumerate([*texts, "wide"]))
+    assert physical_plan(reviews).count("FileScan") == 1 and "field_9" not in physical_plan(reviews)
+
+
+def test_each_layout_is_scanned_once_whatever_its_files_are_called(spark, tmp_path):
+    rng, expected = random.Random(8), []
+    orders = [rng.sample([*HEADINGS, *["unknown"] * n_unknown], len(HEADINGS) + n_unknown) for n_unknown in range(5)]
+    # Only Spark can read the last kind of file.
+    packings = {".csv": bytes, ".csv.gz": gzip.compress, ".csv.deflate": zlib.compress}
+    for key in range(30):
+        order, (ending, pack), line_end = orders[key % 5], list(packings.items())[key % 3], rng.choice(["\n", "\r\n"])
+        review = {name: f'{name} {key}, "quoted"\r\n\r' for name in [*HEADINGS, "unknown"]} | {"review_star": "2.5"}
+        headings = [HEADINGS.get(name, f'"notes, {key}"') for name in order]
+        fields = ['"' + review[name].replace('"', '""') + '"' for name in order]
+        lines = [",".join([rng.choice(["", '""', "\N{BOM}"]), *headings]), ",".join([str(key), *fields]), ""]
+        (tmp_path / f"[{key}] {{a,b}}*+%20 é{ending}").write_bytes(pack(line_end.join(lines).encode()))
+        expected.append((key, *(2.5 if name == "review_star" else review[name] for name in REVIEW_COLUMNS[1:])))
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "blank.csv").write_text("\n\n")
+    reviews = read_by_header(spark, str(tmp_path))
+    assert physical_plan(reviews).count("FileScan") == len(orders) and "Exchange" not in physical_plan(reviews)
+    assert_same_rows(reviews.collect(), expected)
+    assert reviews.count() == len(expected)
+
+
+def test_finding_the_layouts_reads_nothing_but_the_headers(spark, tmp_path):
+    packed = gzip.compress(b',"two\nlines",b,a,b\n' + random.Random(9).randbytes(4 << 20).hex().encode())
+    (tmp_path / "cut short.csv.gz").write_bytes(packed[:-1000])
+    assert list(files_by_layout(spark, str(tmp_path), ["a", "b", "c"])) == [Layout(5, (3, 2, None))]
+
+
+def test_an_empty_folder_has_no_reviews(spark, tmp_path):
+    reviews = read_by_header(spark, str(tmp_path))
+    assert reviews.columns == list(REVIEW_COLUMNS) and reviews.isEmpty()
+
+
+def test_exports_of_mixed_layouts_are_checked_and_quarantined_like_any_others(spark, tmp_path):
+    other_header = ",reviewStar,reviewText,subDepartment,mainDepartment,productName"
+    write_table(tmp_path / "review_files.parquet", "review_files", [
+        ("a.csv", f"{CSV_HEADER}\n1,P,M,S,u,t,x,5,d\n2,P,M,S,,t,y,1,d\n"),
+        ("b.csv", f"{other_header}\n2,1,y,S,M,P\n3,five,z,S,M,P\n4,1\n"),
+    ])
+    reviews = read_reviews_csv(spark, str(tmp_path), str(tmp_path / "out"), csv_layout={"fields": None})
+    assert_same_rows(reviews.collect(), [(1, "P", "M", "S", "u", 5.0, "x"), (2, "P", "M", "S", None, 1.0, "y")])
+    assert_same_rows(Outputs(spark, str(tmp_path / "out")).table("quarantine").read().collect(), [
+        ("b.csv", "bad_star", "3,five,z,S,M,P"), ("b.csv", "bad_shape", "4,1"),
+    ])
