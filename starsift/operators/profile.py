@@ -5,22 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starsift.functions.columns import quoted
-from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import with_position
 from starsift.operators.rows import nan_to_null
-from starsift.runtime import materialize, small_table
+from starsift.runtime import concurrently, materialize, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Spark's exact percentile keeps one counter per distinct value in a single task.
 MAX_PERCENTILE_VALUES = 500_000
 
+_HEAD_CHARACTERS = 48
+
 _DESCRIPTION = (
     "column_name string, n bigint, mean double, std double, min_value double, q25 double, q50 double, q75 double, "
     "max_value double, n_distinct bigint, top_value string, top_count bigint"
@@ -55,15 +57,17 @@ def describe(frame: DataFrame, max_percentile_values: int = MAX_PERCENTILE_VALUE
     """One row per column: mean, spread and exact quartiles for numbers; distinct and top values for the rest."""
     numeric = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
     other = [name for name in frame.columns if name not in numeric]
-    parts = [small_table(frame.sparkSession, [], _DESCRIPTION)]
-    if numeric:
+
+    def summarise_numbers() -> DataFrame:
         numbers = nan_to_null(frame)
         estimates = numbers.agg(*(F.approx_count_distinct(quoted(name)) for name in numeric)).first()
         varied = [name for name, estimate in zip(numeric, estimates) if estimate > max_percentile_values]
-        parts.append(describe_numbers(numbers, numeric, {name: _sorted_quartiles(numbers, name) for name in varied}))
-    if other:
-        parts.append(_describe_values(frame, other))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        return describe_numbers(numbers, numeric, {name: _sorted_quartiles(numbers, name) for name in varied})
+
+    steps = [(numeric, summarise_numbers), (other, lambda: _describe_values(frame, other))]
+    parts = concurrently(frame.sparkSession, [step for names, step in steps if names])
+    empty = small_table(frame.sparkSession, [], _DESCRIPTION)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts, empty)
 
 
 def describe_numbers(
@@ -113,21 +117,28 @@ def _cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _describe_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the digests, then fetch the smallest of the commonest values in a second scan, so no text is shuffled."""
-    cells = _cells(frame, columns).where(F.col("value").isNotNull())
-    counts = materialize(cells.groupBy("column_name", "digest").count())
-    totals = counts.groupBy("column_name").agg(
-        F.sum("count").alias("n"), F.count("*").alias("n_distinct"), F.max("count").alias("top_count")
-    )
-    # Where no value repeats, all of them lead, and need not be listed.
-    leads = (F.col("count") == F.col("top_count")) & (F.col("count") > 1)
-    leaders = counts.join(F.broadcast(totals), "column_name").where(leads).select("column_name", "digest", "count")
-    smallest_leader = F.min(F.when(F.col("count").isNotNull(), F.col("value")))
-    tops = join_lookup(cells, leaders, ["column_name", "digest"], "left").groupBy("column_name").agg(
-        F.coalesce(smallest_leader, F.min("value")).alias("top_value")
+    """Count each value by its digest and its first characters, so that no long text is shuffled.
+
+    Those characters mostly tell the smallest of the commonest values. Where that one is longer, a second scan counts
+    just the values that begin like it.
+    """
+    head = F.left("value", F.lit(_HEAD_CHARACTERS)).alias("head")
+    counts = _cells(frame, columns).where(F.col("value").isNotNull()).groupBy("column_name", "digest", head).count()
+    totals = counts.groupBy("column_name").agg(F.sum("count"), F.count("*"), F.min(F.struct(-F.col("count"), "head")))
+    found = {name: (n, n_distinct, top[1], -top[0]) for name, n, n_distinct, top in totals.collect()}
+    rows = [(name, *found.get(name, (0, 0, None, None))) for name in columns]
+    schema = "column_name string, n bigint, n_distinct bigint, top_value string, top_count bigint"
+    summary = small_table(frame.sparkSession, rows, schema)
+    cut_short = {name: top for name, _, _, top, _ in rows if len(top or "") == _HEAD_CHARACTERS}
+    if not cut_short:
+        return summary
+    wanted = F.create_map(*map(F.lit, chain(*cut_short.items())))[F.col("column_name")]
+    alike = _cells(frame, list(cut_short)).where(F.col("value").startswith(wanted))
+    tops = alike.groupBy("column_name", "value").count().groupBy("column_name").agg(
+        F.min(F.struct(-F.col("count"), "value"))["value"].alias("whole")
     )
-    names = small_table(frame.sparkSession, zip(columns), "column_name string")
-    return names.join(totals.join(tops, "column_name"), "column_name", "left").fillna({"n": 0, "n_distinct": 0})
+    completed = summary.join(tops, "column_name", "left")
+    return completed.withColumn("top_value", F.coalesce("whole", "top_value")).drop("whole")
 
 
 def _sorted_quartiles(frame: DataFrame, column: str) -> list[float]:
