@@ -17,6 +17,8 @@ PRODUCT = ("product_name", "main_department", "sub_department")
 QUERY_PRODUCT = ("query_name", "query_main_department", "query_sub_department")
 
 TEXT_PART_BYTES = 32 << 20
+# A row of Spark holds 2 GB. This leaves some room for the other columns.
+MAX_TEXT_BYTES_SETTING, MAX_TEXT_BYTES = "starsift.product.maxTextBytes", (2 << 30) - (1 << 20)
 
 # A product's text is only cut between runs of 2^12 review ids.
 _RUN_BITS = 12
@@ -81,44 +83,57 @@ def product_text_parts(reviews: DataFrame, text: str, part_bytes: int = TEXT_PAR
     )
 
 
-def with_product_texts(
-    products: DataFrame,
-    reviews: DataFrame,
-    text: str,
-    part_bytes: int = TEXT_PART_BYTES,
-    parts_table: VersionedTable | None = None,
-) -> DataFrame:
-    """Add to each row of ``products`` the texts of its ``reviews``, joined by spaces in review_id order.
+class ProductTooLargeError(ValueError):
+    """One product has more text than a single string can hold."""
 
-    A text above ``part_bytes`` is built in parts by many tasks, which are kept in ``parts_table`` if there is one.
-    Putting them together is the very last step, so the whole is never sorted or shuffled. A Spark string holds
-    2 GB at most; where one product has more text than that, use ``product_text_parts``.
+
+class ProductTexts:
+    """The texts of each product's ``reviews``, to be joined by spaces in review_id order.
+
+    Their sizes are added up at once, before any text is shuffled. If a product has more than one string can hold,
+    ``ProductTooLargeError`` names it.
     """
-    whole, parts = _whole_texts_and_parts(reviews, text, part_bytes)
-    columns = [*products.columns, text]
-    if parts is None:
-        return products.join(whole, list(PRODUCT)).select(columns)
-    products, parts = materialize(products), parts_table.write(parts) if parts_table else parts
-    large = join_lookup(parts, products, PRODUCT).groupBy(products.columns).agg(_joined(text, "first_review_id"))
-    return products.join(whole, list(PRODUCT)).select(columns).unionByName(large)
-
-
-def _whole_texts_and_parts(reviews: DataFrame, text: str, part_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The texts of the products that fit into one part, and the parts of the others, if there are any."""
-    texts = reviews.select(*PRODUCT, "review_id", text).withColumn("run", F.shiftright("review_id", _RUN_BITS))
-    size = F.sum(F.octet_length(quoted(text)) + 1).alias("size")
-    joined = [F.min("review_id").alias("first_review_id"), _joined(text, "review_id")]
-    large = Lookup(texts.groupBy(*PRODUCT).agg(size).where(F.col("size") > part_bytes))
-    if large.n_rows == 0:
-        return texts.groupBy(*PRODUCT).agg(*joined), None
-    whole = large.join(texts, PRODUCT, "left_anti").groupBy(*PRODUCT).agg(*joined)
-    long_texts = large.join(texts, PRODUCT, "left_semi")
-    # Only lengths are shuffled to place the cuts, and a product's lengths are added up in many ranges at once.
-    runs = long_texts.groupBy(*PRODUCT, "run").agg(size).repartitionByRange(*PRODUCT, "run")
-    before = F.sum("size").over(Window.partitionBy(*PRODUCT, "span").orderBy("run")) - F.col("size")
-    cuts = runs.withColumn("span", F.spark_partition_id()).withColumn("part", F.floor(before / part_bytes))
-    placed = join_lookup(long_texts, cuts, [*PRODUCT, "run"])
-    return whole, placed.groupBy(*PRODUCT, "span", "part").agg(*joined).drop("span", "part")
+
+    def __init__(self, reviews: DataFrame, text: str, part_bytes: int = TEXT_PART_BYTES):
+        self._texts, self._text, self._part_bytes = reviews.select(*PRODUCT, "review_id", text), text, part_bytes
+        largest = self._sizes(self._texts).dropna().orderBy(F.desc("size"), *PRODUCT).first()
+        max_bytes = int(reviews.sparkSession.conf.get(MAX_TEXT_BYTES_SETTING, str(MAX_TEXT_BYTES)))
+        # The last text is followed by no space.
+        if largest and largest["size"] - 1 > max_bytes:
+            raise ProductTooLargeError(
+                f"the product {tuple(largest)[:-1]} has {largest['size'] - 1:,} bytes of {text}, and one string "
+                f"holds {max_bytes:,} at most: the job product_text_parts gives its whole text in rows of bounded size"
+            )
+        self._has_parts = largest is not None and largest["size"] > part_bytes
+
+    def add_to(self, products: DataFrame, parts_table: VersionedTable | None = None) -> DataFrame:
+        """Add the joined text to each row of ``products``.
+
+        A text above ``part_bytes`` is built in parts by many tasks, which are kept in ``parts_table`` if there is
+        one. Putting them together is the very last step, so the whole is never sorted or shuffled.
+        """
+        columns, whole = [*products.columns, self._text], _joined(self._text, "review_id")
+        if not self._has_parts:
+            return products.join(self._texts.groupBy(*PRODUCT).agg(whole), list(PRODUCT)).select(columns)
+        products = materialize(products)
+        large = Lookup(self._sizes(self._texts).where(F.col("size") > self._part_bytes))
+        short_texts = large.join(self._texts, PRODUCT, "left_anti").groupBy(*PRODUCT).agg(whole)
+        parts = self._parts(large.join(self._texts, PRODUCT, "left_semi"))
+        parts = join_lookup(parts_table.write(parts) if parts_table else parts, products, PRODUCT)
+        long_texts = parts.groupBy(products.columns).agg(_joined(self._text, "first_review_id"))
+        return products.join(short_texts, list(PRODUCT)).select(columns).unionByName(long_texts)
+
+    def _sizes(self, texts: DataFrame, *within: str) -> DataFrame:
+        return texts.groupBy(*PRODUCT, *within).agg(F.sum(F.octet_length(quoted(self._text)) + 1).alias("size"))
+
+    def _parts(self, texts: DataFrame) -> DataFrame:
+        """Only lengths are shuffled to place the cuts, and a product's lengths are added up in many ranges at once."""
+        texts = texts.withColumn("run", F.shiftright("review_id", _RUN_BITS))
+        runs = self._sizes(texts, "run").repartitionByRange(*PRODUCT, "run").withColumn("span", F.spark_partition_id())
+        before = F.sum("size").over(Window.partitionBy(*PRODUCT, "span").orderBy("run")) - F.col("size")
+        placed = join_lookup(texts, runs.withColumn("part", F.floor(before / self._part_bytes)), [*PRODUCT, "run"])
+        joined = [F.min("review_id").alias("first_review_id"), _joined(self._text, "review_id")]
+        return placed.groupBy(*PRODUCT, "span", "part").agg(*joined).drop("span", "part")
 
 
 def _joined(text: str, order: str) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starsift.operators import products, profile, rows
 from starsift.operators.cleaning import TextCleaner
 from starsift.operators.ordering import with_position
-from starsift.operators.products import PRODUCT, product_medians, with_product, with_product_texts
+from starsift.operators.products import PRODUCT, ProductTexts, product_medians, with_product
 from starsift.operators.rows import nan_to_null
 from starsift.runtime import materialize
+from starsift.runtime import concurrently
 from starsift.sources.tables import REVIEW_SCHEMA, spread_if_small
 
 WORKING_COLUMNS = (*PRODUCT, "review_star", "review_text")
@@ -76,9 +77,11 @@ def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the reviews into one numbered document per product, with its rounded median star."""
     reviews = with_product(drop_null_text(spark, data_dir))
-    numbered = with_position(product_medians(reviews), PRODUCT, "product_index")
-    documents = with_product_texts(numbered, reviews, "review_text")
-    return documents.select(*PRODUCT, "product_index", "n_reviews", "review_text", "review_star")
+    texts, numbered = concurrently(spark, [
+        lambda: ProductTexts(reviews, "review_text"),
+        lambda: with_position(product_medians(reviews), PRODUCT, "product_index"),
+    ])
+    return texts.add_to(numbered).select(*PRODUCT, "product_index", "n_reviews", "review_text", "review_star")
 
 
 def product_text_parts(spark: SparkSession, data_dir: str, part_size: int = 8192, cleaned: bool = False) -> DataFrame:

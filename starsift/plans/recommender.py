@@ -18,11 +18,11 @@ from starsift.operators.products import (
     PRODUCT,
     QUERY_PRODUCT,
     TEXT_PART_BYTES,
+    ProductTexts,
     product_columns,
     product_key,
     product_medians,
     with_product,
-    with_product_texts,
 )
 from starsift.operators.recommendations import evaluate_leaving_last_out, recommend
 from starsift.operators.rows import most_frequent_value, nan_to_null, random_value
@@ -77,12 +77,15 @@ def recommend_products(
             return random_value(cleaned.withColumn("key", product_key()), "key", "product_name", random_seed)
         return most_frequent_value(cleaned, "product_name")
 
+    # A product that is too large for its table ends the job here, before the search has cost anything.
+    name, texts = concurrently(spark, [choose_name, lambda: ProductTexts(cleaned, "cleaned_text", part_bytes)])
+
     def search() -> DataFrame:
-        name, vectors = concurrently(spark, [choose_name, lambda: _count_products(spark, data_dir, cleaned).table])
+        vectors = _count_products(spark, data_dir, cleaned).table
         return similarity.similar_to_first(vectors, F.col("key.product_name") == F.lit(name), k)
 
     nearest, *_ = concurrently(spark, [
-        search, lambda: _deliver_products(cleaned, outputs, part_bytes), lambda: _report_on_reviews(reviews, outputs),
+        search, lambda: _deliver_products(cleaned, texts, outputs), lambda: _report_on_reviews(reviews, outputs),
     ])
     return nearest.select(
         F.col("query_key.product_name").alias("query_name"), "rank", *product_columns("key"), "similarity"
@@ -158,6 +161,22 @@ def similar_products_all(
     return Outputs(spark, output_dir).table("similar_products").write(_product_pairs(neighbours))
 
 
+def explain_similar_products(spark: SparkSession, data_dir: str, k: int = TOP_K, n_terms: int = 5) -> DataFrame:
+    """Give the reason for each of a product's nearest products: the shared terms that add most to their similarity."""
+    products = _product_vectors(spark, data_dir)
+    neighbours = materialize(spread_by(similarity.nearest_neighbours(products.table, k), "key"))
+    return similarity.shared_terms(neighbours, products.table, n_terms).select(
+        *product_columns("key", QUERY_PRODUCT),
+        "rank",
+        *product_columns("neighbour"),
+        "term_rank",
+        products.vocabulary.term_at("place"),
+        F.col("key_value").cast("long").alias("query_n"),
+        F.col("neighbour_value").cast("long").alias("n"),
+        "contribution",
+    )
+
+
 def approx_similar_products(
     spark: SparkSession, data_dir: str, k: int = TOP_K, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -251,9 +270,8 @@ def _histories_and_neighbours(spark: SparkSession, data_dir: str, approximate: b
     return history, sentiment.join(neighbours, ["neighbour"])
 
 
-def _deliver_products(cleaned: DataFrame, outputs: Outputs, part_bytes: int) -> None:
-    parts_table = outputs.table("large_product_parts")
-    documents = with_product_texts(product_medians(cleaned), cleaned, "cleaned_text", part_bytes, parts_table)
+def _deliver_products(cleaned: DataFrame, texts: ProductTexts, outputs: Outputs) -> None:
+    documents = texts.add_to(product_medians(cleaned), outputs.table("large_product_parts"))
     products = outputs.table("products").write(documents)
     types = profile.table_info(products).select("column_name", "data_type", "n_null")
     per_name = products.groupBy("product_name").count()

@@ -16,7 +16,7 @@ from starsift.functions.sentiment import SCORES, sentiment_class
 from starsift.operators import sentiment, statistics
 from starsift.operators.cleaning import TextCleaner
 from starsift.operators.ordering import top_per_group
-from starsift.operators.products import PRODUCT, product_medians, with_product, with_product_texts
+from starsift.operators.products import PRODUCT, ProductTexts, product_medians, with_product
 from starsift.operators.profile import describe_numbers
 from starsift.operators.rows import nan_to_null
 from starsift.operators.sentiment import SentimentAnalyzer
@@ -36,7 +36,8 @@ def review_sentiment_report(
 ) -> DataFrame:
     """Go from the CSV exports to the tables ``scored_reviews``, ``sentiment_by_star`` and ``products``.
 
-    The last one is returned. The cleaned text is scored, unless ``score_raw_text`` is set.
+    The last one is returned. The cleaned text is scored, unless ``score_raw_text`` is set. If a product has more text
+    than one string holds, the job says so with an error, but still delivers the other two tables.
     """
     outputs = Outputs(spark, output_dir)
     lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
@@ -176,5 +177,5 @@ def _score_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _product_table(scored: DataFrame) -> DataFrame:
     reviews = with_product(scored)
-    joined = with_product_texts(product_medians(reviews, ["compound"]), reviews, "cleaned_text")
+    joined = ProductTexts(reviews, "cleaned_text").add_to(product_medians(reviews, ["compound"]))
     return joined.select(*PRODUCT, "n_reviews", "cleaned_text", "review_star", "compound")

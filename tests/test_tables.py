@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators import profile, rows
 from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import top_per_group, with_position
-from starsift.operators.products import PRODUCT, product_medians, product_text_parts, with_product_texts
+from starsift.operators.products import PRODUCT, ProductTexts, product_medians, product_text_parts
 from starsift.runtime import small_table
 from starsift.sources import tables
 from tests.comparison import assert_same_rows, physical_plan
@@ -58,6 +58,19 @@ def test_quartiles_are_exact(spark, max_percentile_values):
     assert described[1:9] == pytest.approx([602, np.mean(values), np.std(values, ddof=1), *five_numbers])
 
 
+def test_the_top_value_is_exact_among_long_texts_that_begin_alike(spark):
+    stem = "é" * 48
+    columns = {
+        "tied": [f"{stem}b", f"{stem}b", f"{stem}ab", f"{stem}ab", f"{stem}a", "a"],
+        "unique": [f"{stem}{ending}" for ending in "zyxwvu"],
+        "whole_stem": [stem, f"{stem}a", None, None, None, None],
+    }
+    frame = small_table(spark, zip(*columns.values()), ", ".join(f"{name} string" for name in columns))
+    assert_same_rows(profile.describe(frame).select("column_name", "n_distinct", "top_value", "top_count").collect(), [
+        ("tied", 4, f"{stem}ab", 2), ("unique", 6, f"{stem}u", 1), ("whole_stem", 2, stem, 1),
+    ])
+
+
 def test_an_empty_table_still_lists_its_columns(spark):
     empty = small_table(spark, [], "number double, word string")
     info, described = profile.table_info(empty).collect(), profile.describe(empty).collect()
@@ -92,7 +105,7 @@ def test_a_large_products_text_is_built_in_parts(spark):
     assert " ".join(part.part_text for part in parts) == whole
     assert [part.part_index for part in parts] == list(range(len(parts)))
     assert max(len(part.part_text) for part in parts) < 210
-    joined = with_product_texts(product_medians(reviews), reviews, "text", part_bytes=200)
+    joined = ProductTexts(reviews, "text", part_bytes=200).add_to(product_medians(reviews))
     assert dict(joined.select("product_name", "text").collect()) == {"hot": whole, "cold": "alone"}
     last_branch = physical_plan(joined).split("\n   +- ")[-1]
     assert last_branch.startswith("ObjectHashAggregate") and "collect_list" in last_branch.splitlines()[0]
