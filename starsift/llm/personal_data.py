@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +80,7 @@ _GENERATORS = [
 ]
 # Every span has one of these, so texts without any are passed over.
 _TELLTALE = r"(?i)[0-9@]|[ \[({]dot[ \])}]|[\[({]at[\])}]"
+_LETTERS_OR_DIGITS = re.compile(r"[^\W_]+")
 _DATE = re.compile(r"(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2}")
 _CUE_PATTERNS = {kind: re.compile(rf"(?<![^\W_])(?:{words})") for kind, words in CUES.items()}
 _DECOY_PATTERN = re.compile(rf"(?<![^\W_])(?:{DECOY_CUES})(?![^\W\d_])")
@@ -140,14 +141,15 @@ def base_spans(text: str) -> Iterator[Span]:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """Whatever might be personal data. Candidates overlap, and most are harmless."""
+    """Whatever might be personal data. Candidates overlap, and most are harmless. A blank to fill in is none."""
     matches = ((kind, match) for kind, pattern in _GENERATORS for match in pattern.finditer(text))
-    return sorted({Span(kind, *match.span()) for kind, match in matches if re.search(_TELLTALE, match[0])})
+    filled = ((kind, match) for kind, match in matches if _LETTERS_OR_DIGITS.search(match[0]))
+    return sorted({Span(kind, *match.span()) for kind, match in filled if re.search(_TELLTALE, match[0])})
 
 
 def _features(text: str, span: Span) -> list[float]:
     value, before = text[span.start : span.end], text[max(0, span.start - CONTEXT_CHARACTERS) : span.start].lower()
-    groups = re.findall(r"[^\W_]+", value)
+    groups = _LETTERS_OR_DIGITS.findall(value)
     shares = [count / len(value) for count in Counter(value).values()]
     features = [
         *(span.kind == kind for kind in KINDS),
@@ -291,7 +293,6 @@ def train_span_model(
             if labelled:
                 yield pa.RecordBatch.from_pylist(labelled)
 
-    spark = annotated.sparkSession
     candidates = materialize(
         annotated.select("text", "spans")
         .mapInArrow(label_candidates, "kind string, features array<double>, label double")
@@ -305,8 +306,21 @@ def train_span_model(
     if training.isEmpty():
         return SpanModel([], thresholds)
     boosted = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.4, minInstancesPerNode=3, seed=seed).fit(training)
+    trees = _tree_arrays(annotated.sparkSession, boosted)
 
-    # MLlib shows the nodes of its trees only in the table that it saves.
+    held_out = candidates.where(is_held_out).toArrow().to_pandas()
+    for kind, rows in held_out.groupby("kind"):
+        scores = SpanModel(trees, {}).score(np.stack(rows["features"]))
+        at_or_above = rows["label"].groupby(scores).agg(["sum", "count"])[::-1].cumsum()
+        precise = at_or_above.index[at_or_above["sum"] >= min_precision * at_or_above["count"]]
+        if len(precise):
+            # Halfway to the next lower score, so that an unseen example just below the last one still counts.
+            thresholds[kind] = max(0.5, (precise.min() + scores[scores < precise.min()].max(initial=0)) / 2)
+    return SpanModel(trees, thresholds)
+
+
+def _tree_arrays(spark: SparkSession, boosted: GBTClassificationModel) -> list[dict[str, np.ndarray]]:
+    """MLlib shows the nodes of its trees only in the table that it saves."""
     folder = new_work_folder(spark)
     boosted.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(
@@ -319,24 +333,14 @@ def train_span_model(
         (F.col("prediction") * F.get(F.lit(boosted.treeWeights), F.col("treeID"))).alias("value"),
     )
     by_tree = nodes.toArrow().to_pandas().sort_values("id").groupby("treeID")
-    trees = [{name: column.to_numpy() for name, column in tree.items()} for _, tree in by_tree]
-
-    held_out = candidates.where(is_held_out).toArrow().to_pandas()
-    for kind, rows in held_out.groupby("kind"):
-        scores = SpanModel(trees, {}).score(np.stack(rows["features"]))
-        at_or_above = rows["label"].groupby(scores).agg(["sum", "count"])[::-1].cumsum()
-        precise = at_or_above.index[at_or_above["sum"] >= min_precision * at_or_above["count"]]
-        if len(precise):
-            # Halfway to the next lower score, so that an unseen example just below the last one still counts.
-            thresholds[kind] = max(0.5, (precise.min() + scores[scores < precise.min()].max(initial=0)) / 2)
-    return SpanModel(trees, thresholds)
+    return [{name: column.to_numpy() for name, column in tree.items()} for _, tree in by_tree]
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``spans``: every (kind, start, end, is_base, score) in the whole ``text``, by start and then by kind.
 
     A null or empty text has no spans. Spans of different kinds may overlap. Every row stays, repeated or not,
-    and an input column named ``spans`` is replaced.
+    an input column named ``spans`` is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf(_SPAN_TYPE)
@@ -350,6 +354,7 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans become one placeholder.
 
     A null text stays null, a text without spans stays as it is, and no other column or row changes.
+    An empty table stays empty.
     """
 
     def replace(text: str, spans: list[dict]) -> str:

@@ -4,14 +4,18 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 
 from starsift.llm import personal_data
 from starsift.llm.personal_data import (
     BASE_KINDS,
+    SpanModel,
     base_spans,
     find_personal_data,
     made_up_examples,
@@ -85,6 +89,25 @@ def test_format_and_context_decide(spark, model):
     assert dict(redact_personal_data(rows, model).collect()) == expected
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*"_-.@ %+:=/()", "___", " at ", "[dot]"]), max_size=12).map("".join))
+@example("Email: ____@____.___")
+@example("--- @ ---.---")
+def test_blank_forms_and_stray_marks_get_only_their_base_spans(model, text):
+    (found,) = model.find(pa.array([text])).to_pylist()
+    is_blank = not any(map(str.isalnum, text))
+    assert [tuple(span.values())[:3] for span in found if span["is_base"] or is_blank] == plain_base_spans(text)
+
+
+def test_the_trees_score_as_they_do_in_mllib(spark):
+    features = np.random.default_rng(0).integers(0, 5, (400, 4)).astype(float)
+    table = spark.createDataFrame(pa.table({"values": features.tolist(), "label": features[:, :3].sum(axis=1) % 2}))
+    examples = table.withColumn("features", array_to_vector(table["values"])).coalesce(1)
+    boosted = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.4).fit(examples)
+    expected = [row.probability[1] for row in boosted.transform(examples).collect()]
+    assert SpanModel(personal_data._tree_arrays(spark, boosted), {}).score(features) == pytest.approx(expected)
+
+
 def test_long_runs_take_linear_time(model):
     runs = ["a" * 300_000 + " 1", "1" * 300_000, "1." * 150_000, "a@" * 150_000, "+1" + " " * 300_000, "_" * 40 + " @"]
     assert len(model.find(pa.array(runs))) == len(runs)
