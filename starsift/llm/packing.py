@@ -14,7 +14,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import combinations, pairwise
 from pathlib import Path
 
@@ -23,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starsift.llm.batches import blocks, split_before_spaces, utf8_bytes
 from starsift.operators.joins import join_lookup
@@ -31,15 +32,18 @@ from starsift.runtime import group_by_tile, materialize
 POOL_PIECES = 8192
 # The text whose distinct words are encoded together. More of it repeats more words.
 ENCODED_BLOCK_BYTES = 4 << 20
+# A longer stretch without a word break is left to ``tokenizers``. On a huge one, ``tiktoken`` overflows its stack.
+LONG_CHUNK_BYTES = 1 << 14
 
 # How byte-level BPE splits a text, and the bytes that its vocabulary files spell as themselves.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-def _read_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """The ids of the ordinary and of the special tokens in a byte-level BPE file of the ``tokenizers`` library."""
-    definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+def _read_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int], str]:
+    """The ids of the ordinary and of the special tokens in a byte-level BPE file of ``tokenizers``, and its text."""
+    source = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = json.loads(source)
     model, splitting = definition["model"], definition["pre_tokenizer"] or {}
     is_byte_level = splitting.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
     merged_ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model.get("merges", [])]
@@ -49,17 +53,28 @@ def _read_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, i
     byte_of |= {chr(256 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))}
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}
     ordinary = {bytes(map(byte_of.get, token)): id_ for token, id_ in model["vocab"].items() if token not in special}
-    return ordinary, special
+    return ordinary, special, source
 
 
 class _Encoder:
     """Gives the ids of ``tokenizers`` several times faster, by showing ``tiktoken`` each distinct word only once."""
 
-    def __init__(self, ordinary: dict[bytes, int], special: dict[str, int]):
+    def __init__(self, ordinary: dict[bytes, int], special: dict[str, int], source: str):
         encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ordinary, special_tokens=special)
         self._encode, self._special = partial(encoding.encode_to_numpy, allowed_special="all"), special
         spellings = ordinary | {token.encode(): id_ for token, id_ in special.items()}
         self._token_bytes = np.bincount(list(spellings.values()), list(map(len, spellings))).astype(np.int32)
+        self._source = source
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._source)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode_long(self, chunk: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between which each text's ids lie."""
@@ -68,8 +83,10 @@ class _Encoder:
         data, offsets = utf8_bytes(coded.dictionary)
         # The distinct chunks can be encoded end to end, except that one that opens a text may have no space.
         opening = coded.indices.to_numpy()[text_offsets[text_offsets < len(coded)]]
-        runs = pairwise(np.union1d(offsets[opening], len(data)))
-        encoded = [self._encode(data[start:end].tobytes().decode()) for start, end in runs]
+        long = np.flatnonzero(np.diff(offsets) > LONG_CHUNK_BYTES)
+        runs = pairwise(np.union1d(offsets[np.r_[opening, long, long + 1]], len(data)))
+        encoders = dict.fromkeys(offsets[long], self._encode_long)
+        encoded = [encoders.get(start, self._encode)(data[start:end].tobytes().decode()) for start, end in runs]
         ids = np.concatenate([np.empty(0, np.int32), *encoded], dtype=np.int32)
         id_offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
         in_order = pa.ListArray.from_arrays(id_offsets, ids).take(coded.indices)

@@ -44,6 +44,8 @@ def odd_rows() -> list[dict]:
         rows[32] | {"doc_id": None},
         rows[33] | {"doc_id": None, "text": prose(50)},
         dict.fromkeys(rows[0]) | {"source": "wordless"},
+        rows[34] | {"doc_id": 300, "text": f"{prose(80)} Email: ____@____.___ or --- @ ---.--- {prose(80)}"},
+        rows[35] | {"doc_id": 301, "text": prose(80) + "\n" * 1_100_000 + prose(80)},
     ]
     return [row | dict.fromkeys(CLASHING_COLUMNS, "extra") for row in rows]
 

@@ -3,6 +3,7 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -32,10 +33,12 @@ def encoder(tokenizer_file):
 FRAGMENTS = st.sampled_from([*"  \n\ta1.é語  　\x85\x1c", "'s", "the", "<|endoftext|>"]) | st.text(max_size=2)
 
 
+@pytest.mark.parametrize("long_chunk_bytes", [packing.LONG_CHUNK_BYTES, 4])
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.none() | st.lists(FRAGMENTS, max_size=15).map("".join), min_size=1, max_size=4))
-def test_ids_equal_those_of_the_tokenizers_library(tokenizer, encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer, encoder, long_chunk_bytes, texts):
+    with mock.patch.object(packing, "LONG_CHUNK_BYTES", long_chunk_bytes):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
