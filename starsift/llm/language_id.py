@@ -13,18 +13,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import with_costly_column
 from starsift.llm.batches import blocks, utf8_bytes
 from starsift.operators.joins import Lookup
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 FILTER_WIDTHS = (2, 3, 4)
-SNIPPET_CHARACTERS = 512
 WINDOWS_PER_BATCH = 128
 LEARNING_RATE = 0.02
+# This share of the training windows is partly padding, as short texts and the last window of a long one are.
+PADDED_SHARE = 1 / 8
 
 # This byte occurs nowhere in UTF-8.
 _PADDING = 0xFF
@@ -75,35 +77,50 @@ class LanguageNetwork:
 
 
 def train_language_network(
-    labelled: DataFrame, max_snippets: int = 20_000, filters_per_width: int = 16, n_steps: int = 800, seed: int = 42
+    labelled: DataFrame,
+    max_training_rows: int = 20_000,
+    filters_per_width: int = 16,
+    n_steps: int = 800,
+    seed: int = 42,
 ) -> LanguageNetwork:
-    """Learn from the ``text`` and ``lang`` of at most ``max_snippets`` rows, about equally many per language.
+    """Learn from the ``text`` and ``lang`` of at most ``max_training_rows`` rows, about equally many per language.
 
-    Each sampled row gives one snippet from a random place in its text. Rows with a null ``lang`` or without a
-    letter are left out, and a repeated row counts once. With no rows left, the network knows only ``und``.
+    The windows that the ``n_steps`` take are drawn from all over those rows' whole texts. Rows with a null ``lang``
+    or without a letter are left out, and a repeated row counts once. With no rows left, the network knows only ``und``.
     """
+    sample = _draw_windows(labelled, max_training_rows, n_steps * WINDOWS_PER_BATCH, seed)
+    windows = sample["windows"].combine_chunks()
+    labels = sample["lang"].take(windows.value_parent_indices()).to_pylist()
+    return _fit(windows.flatten(), labels, filters_per_width, n_steps, np.random.default_rng(seed))
+
+
+def _draw_windows(labelled: DataFrame, max_rows: int, n_windows: int, seed: int) -> pa.Table:
+    """Sampled rows of ``lang`` and ``windows``, about ``n_windows`` in all. Only the windows leave the executors."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select("lang", "text")
     languages = Lookup(rows.groupBy("lang").agg(F.count("*").alias("n_rows")))
+    row_quota, window_quota = (total / max(languages.n_rows, 1) for total in (max_rows, n_windows))
     # A row's draw is about its place in a random order of the rows of its language.
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**52)) / 2**52 * F.col("n_rows")
-    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - SNIPPET_CHARACTERS + 1, F.lit(1)))
-    sample = (
-        languages.join(rows, ["lang"])
-        .where(draw < max_snippets / max(languages.n_rows, 1))
-        .select(draw.alias("draw"), "lang", F.substring("text", start, SNIPPET_CHARACTERS).alias("snippet"))
+    drawn = languages.join(rows, ["lang"]).withColumn("draw", draw).where(F.col("draw") < row_quota)
+
+    def window(number: Column) -> Column:
+        return F.substring("lowered", 1 + F.pmod(F.hash("draw", number), F.length("lowered")), WINDOW_BYTES)
+
+    numbers = F.sequence(F.lit(1), F.ceil(window_quota / F.least("n_rows", F.lit(row_quota))))
+    return (
+        with_costly_column(drawn, "lowered", F.lower("text").cast("binary"))
+        .select("draw", "lang", F.transform(numbers, window).alias("windows"))
         .distinct()
-        .orderBy("draw", "lang", "snippet")
-        .limit(max_snippets)
+        .orderBy("draw", "lang", "windows")
+        .limit(max_rows)
         .toArrow()
     )
-    snippets = pc.utf8_lower(sample["snippet"].combine_chunks())
-    return _fit(snippets, sample["lang"].to_pylist(), filters_per_width, n_steps, np.random.default_rng(seed))
 
 
 def _fit(
-    snippets: pa.Array, labels: Sequence[str], n_filters: int, n_steps: int, random: np.random.Generator
+    examples: pa.Array, labels: Sequence[str], n_filters: int, n_steps: int, random: np.random.Generator
 ) -> LanguageNetwork:
-    """Minimise the cross-entropy of random windows with Adam."""
+    """Minimise the cross-entropy of the example windows with Adam."""
     languages, targets = np.unique(np.array(labels or [UNDETERMINED], object), return_inverse=True)
     network = LanguageNetwork(
         languages.tolist(),
@@ -114,13 +131,14 @@ def _fit(
     if len(languages) == 1:
         return network
 
-    data, offsets = utf8_bytes(snippets)
+    data, offsets = utf8_bytes(examples)
     chances = 1 / np.bincount(targets)[targets] / len(languages)
     parameters = [*network.filters, network.weights, network.biases]
     means, squares = [np.zeros_like(array) for array in parameters], [np.zeros_like(array) for array in parameters]
     for step, rows in enumerate(random.choice(len(targets), (n_steps, WINDOWS_PER_BATCH), p=chances), start=1):
-        # Windows near a snippet's end are partly padding, as are short texts and the last window of a long one.
-        places = random.integers(offsets[rows], offsets[rows + 1]) + np.arange(WINDOW_BYTES)[:, None]
+        late_starts = random.integers(offsets[rows], offsets[rows + 1])
+        starts = np.where(random.random(len(rows)) < PADDED_SHARE, late_starts, offsets[rows])
+        places = starts + np.arange(WINDOW_BYTES)[:, None]
         windows = np.where(places < offsets[rows + 1], data.take(places, mode="clip"), _PADDING)
         rate = LEARNING_RATE * (1 - (step - 1) / n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         gradients = _gradients(network, windows, targets[rows])
@@ -153,7 +171,7 @@ def identify_languages(documents: DataFrame, network: LanguageNetwork) -> DataFr
     """Add ``lang_pred`` and its probability ``score``, judged from the whole ``text`` and nothing else.
 
     A null text, or one without a letter, is ``und`` with score 0. A tie goes to the language that sorts first.
-    Every row stays, repeated or not, and input columns with the two names are replaced.
+    Every row stays, repeated or not, input columns with the two names are replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("lang string, score double")
@@ -167,9 +185,9 @@ def identify_languages(documents: DataFrame, network: LanguageNetwork) -> DataFr
     })
 
 
-def predict_document_languages(spark: SparkSession, data_dir: str, max_snippets: int = 20_000) -> DataFrame:
+def predict_document_languages(spark: SparkSession, data_dir: str, max_training_rows: int = 20_000) -> DataFrame:
     """Predict the language of every document, holding a third of them out of the training."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     documents = documents.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1))
-    network = train_language_network(documents.where(~F.col("held_out")), max_snippets)
+    network = train_language_network(documents.where(~F.col("held_out")), max_training_rows)
     return identify_languages(documents, network).select("doc_id", "held_out", "lang_pred", "score")

@@ -1,4 +1,5 @@
 import zlib
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ def test_held_out_accuracy(spark, medium_dir):
 
 
 def test_odd_documents(odd_documents, odd_rows):
-    network = train_language_network(odd_documents, max_snippets=20, n_steps=5)
+    network = train_language_network(odd_documents, max_training_rows=20, n_steps=5)
     predictions = identify_languages(odd_documents, network).collect()
     assert len(predictions) == len(odd_rows)
     for row in predictions:
@@ -40,6 +41,22 @@ def test_the_whole_text_decides():
     assert network.predict(texts).field("lang").to_pylist() == ["xy", "ab"]
 
 
+def test_training_windows_come_from_all_over_a_long_text(spark):
+    text = "".join(letter * 10_000 for letter in ascii_uppercase)
+    drawn = language_id._draw_windows(spark.createDataFrame([("en", text)], "lang string, text string"), 1, 500, 0)
+    assert {chr(window[0]) for window in drawn["windows"][0].as_py()} == set(ascii_lowercase)
+
+
+def test_looking_weights_up_equals_a_convolution_of_one_hot_bytes():
+    random = np.random.default_rng(0)
+    filters = [random.normal(size=(width, 256, 3)) for width in language_id.FILTER_WIDTHS]
+    window = random.integers(0, 256, language_id.WINDOW_BYTES)
+    network = language_id.LanguageNetwork(["a"], filters, np.zeros((9, 1)), np.zeros(1))
+    for bank, responses in zip(filters, network.convolve(window[:, None])):
+        stretches = np.lib.stride_tricks.sliding_window_view(window, len(bank))
+        assert responses[:, 0] == pytest.approx(np.einsum("pwb,wbf->pf", np.eye(256)[stretches], bank))
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     filters = [random.normal(size=(width, 256, 2)) for width in language_id.FILTER_WIDTHS]
