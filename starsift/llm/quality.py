@@ -19,9 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from starsift.llm.batches import blocks, split_words, utf8_bytes
 from starsift.runtime import materialize
@@ -44,6 +46,9 @@ LABELLERS = {
 SLOTS_PER_FAMILY = 4096
 N_FEATURES = 4 * SLOTS_PER_FAMILY
 TRAINING_ROWS_PER_TASK = 4000
+# Agreement alone does not say which kinds of text are junk: those whose texts draw this many objections on average.
+JUNK_OBJECTIONS = 1.5
+MAX_KINDS = 12
 
 _SMALL, _CAPITAL, _DIGIT, _STOP, _PUNCTUATION, _SYMBOL = range(6)
 _SENTENCE_STOPS = ".!?…。！？।"
@@ -166,40 +171,80 @@ def count_votes(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of prose, and for each labeller how often its vote is right on prose and on junk."""
+    """Kinds of text: the ``shares`` of each, how often each labeller objects to it, and whether it ``is_junk``.
 
-    prose_share: float
-    accuracy_on_prose: np.ndarray
-    accuracy_on_junk: np.ndarray
+    Labellers err independently only within one kind. Those that reject tables of numbers accept a phrase that is
+    repeated for pages, so a single class of junk would leave one of the two to be taken for prose.
+    """
+
+    shares: np.ndarray
+    objection_rates: np.ndarray
+    is_junk: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
         """Expectation-maximisation over the distinct rows of ``votes``, which ``counts`` documents have each.
 
-        Agreement alone does not say which class is junk, or that there is any. So the estimates are held to what
-        is known of the heuristics: they seldom reject prose, and each rejects a fair part of the junk.
+        It starts from two kinds, and founds another on the worst explained suspect votes for as long as that gains
+        more than its parameters cost. Junk may be any share of the corpus, or none of it.
         """
-        is_prose = ((votes < 0).sum(axis=1) < 2).astype(float)
+        is_suspect = (votes < 0).sum(axis=1) > JUNK_OBJECTIONS
+        model = cls._maximised(votes, counts, np.column_stack([~is_suspect, is_suspect]), max_steps)
+        while is_suspect.any() and len(model.shares) < MAX_KINDS:
+            explained = np.log(model._joint(votes).sum(axis=1))
+            surprise = counts * (np.log(counts / counts.sum()) - explained)
+            is_founder = np.arange(len(votes)) == np.where(is_suspect, surprise, -np.inf).argmax()
+            memberships = np.column_stack([model._memberships(votes) * ~is_founder[:, None], is_founder])
+            wider = cls._maximised(votes, counts, memberships, max_steps)
+            if counts @ (np.log(wider._joint(votes).sum(axis=1)) - explained) <= votes.shape[1] + 1:
+                break
+            model = wider
+        return model
+
+    @classmethod
+    def _maximised(cls, votes: np.ndarray, counts: np.ndarray, memberships: np.ndarray, max_steps: int) -> LabelModel:
+        # Every kind begins with one imagined objection; the first, plain prose, among 100 votes and others among 2.
+        imagined_votes = np.r_[100, np.full(memberships.shape[1] - 1, 2)][:, None]
         for _ in range(max_steps):
-            prose, junk = counts * is_prose, counts * (1 - is_prose)
-            model = cls(
-                float(np.clip((prose.sum() + 1) / (counts.sum() + 2), 0.6, 0.9999)),
-                np.clip((prose @ (votes > 0) + 99) / (prose @ (votes != 0) + 100), 0.9, 0.9999),
-                np.clip((junk @ (votes < 0) + 5) / (junk @ (votes != 0) + 10), 0.2, 0.99),
-            )
-            previous, is_prose = is_prose, model.posterior(votes)
-            if np.allclose(previous, is_prose, rtol=0, atol=1e-9):
+            members = memberships.T * counts
+            sizes, objections = members.sum(axis=1), members @ (votes < 0)
+            rates = (objections + 1) / (members @ (votes != 0) + imagined_votes)
+            model = cls((sizes + 1) / (sizes + 1).sum(), rates, objections.sum(axis=1) >= JUNK_OBJECTIONS * sizes)
+            previous, memberships = memberships, model._memberships(votes)
+            if np.allclose(previous, memberships, rtol=0, atol=1e-7):
                 break
         return model
 
+    def _joint(self, votes: np.ndarray) -> np.ndarray:
+        rates = self.objection_rates.T
+        return self.shares * np.exp((votes < 0) @ np.log(rates) + (votes > 0) @ np.log1p(-rates))
+
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        joint = self._joint(votes)
+        return joint / joint.sum(axis=1, keepdims=True)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of prose, given each row of votes."""
-        log_odds = (
-            np.log(self.prose_share / (1 - self.prose_share))
-            + (votes > 0) @ np.log(self.accuracy_on_prose / (1 - self.accuracy_on_junk))
-            + (votes < 0) @ np.log((1 - self.accuracy_on_prose) / self.accuracy_on_junk)
-        )
-        return 1 / (1 + np.exp(-log_odds))
+        """The probability of prose, given each row of votes. It is never quite certain, so both classes have weight.
+
+        A text to which nothing objects, such as one too short to judge, is not blamed for the junk around it.
+        """
+        is_prose = self._memberships(votes)[:, ~self.is_junk].sum(axis=1)
+        return np.where((votes < 0).any(axis=1), is_prose, 1).clip(1e-6, 1 - 1e-6)
+
+    @property
+    def prose_share(self) -> float:
+        return float(self.shares[~self.is_junk].sum())
+
+    @property
+    def accuracy_on_prose(self) -> np.ndarray:
+        return 1 - self._mean_objection_rates(~self.is_junk)
+
+    @property
+    def accuracy_on_junk(self) -> np.ndarray:
+        return self._mean_objection_rates(self.is_junk)
+
+    def _mean_objection_rates(self, kinds: np.ndarray) -> np.ndarray:
+        return self.shares[kinds] @ self.objection_rates[kinds] / (self.shares[kinds].sum() or 1)
 
 
 @dataclass(frozen=True)
@@ -233,9 +278,14 @@ def train_quality_scorer(documents: DataFrame, max_training_rows: int = 10_000,
             words = _Words(block["text"])
             rows, slots, values = words.features()
             offsets = np.searchsorted(rows, np.arange(len(block) + 1))
-            yield pa.record_batch({
-                "slots": pa.ListArray.from_arrays(offsets, slots),
+            sparse_vectors = pa.record_batch({
+                "type": np.zeros(len(block), np.int8),
+                "size": np.full(len(block), N_FEATURES),
+                "indices": pa.ListArray.from_arrays(offsets, slots),
                 "values": pa.ListArray.from_arrays(offsets, values),
+            })
+            yield pa.record_batch({
+                "features": sparse_vectors.to_struct_array().cast(to_arrow_type(VectorUDT())),
                 "posterior": label_model.posterior(words.votes()),
             })
 
@@ -251,11 +301,8 @@ def train_quality_scorer(documents: DataFrame, max_training_rows: int = 10_000,
     # A soft label is the same row once in each class, weighted by that class's probability.
     as_prose = F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight"))
     as_junk = F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight"))
-    to_vector = F.udf(lambda slots, values: SparseVector(N_FEATURES, slots, values), VectorUDT(), useArrow=False)
-    examples = materialize(
-        sample.mapInArrow(describe, "slots array<bigint>, values array<double>, posterior double")
-        .select(to_vector("slots", "values").alias("features"), "posterior")
-    ).select("features", F.inline(F.array(as_prose, as_junk)))
+    described = sample.mapInArrow(describe, StructType().add("features", VectorUDT()).add("posterior", "double"))
+    examples = materialize(described).select("features", F.inline(F.array(as_prose, as_junk)))
     learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
     model = learner.fit(examples)
     return QualityScorer(label_model, model.coefficients.toArray(), model.intercept)
@@ -264,8 +311,8 @@ def train_quality_scorer(documents: DataFrame, max_training_rows: int = 10_000,
 def classify_quality(documents: DataFrame, scorer: QualityScorer, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is prose, and ``keep``, true from ``threshold`` up.
 
-    A null or blank text scores 0. Every row stays, equal texts get equal scores, and input columns with the two
-    names are replaced.
+    A null or blank text scores 0. Every row stays, equal texts get equal scores, input columns with the two
+    names are replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("double")

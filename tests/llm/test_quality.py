@@ -1,4 +1,9 @@
+import itertools
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +17,32 @@ def test_decisions_agree_with_labels_that_were_never_seen(spark, medium_dir):
     assert np.mean([keeps[row["doc_id"]] for row in labels if not row["quality"]]) < 0.05
 
 
+def test_a_corpus_that_is_mostly_junk(spark, medium_dir):
+    documents, labels = (pq.read_table(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    labelled = documents.join(labels, "doc_id", join_type="inner").sort_by("doc_id")
+    junk, prose = (labelled.filter(pc.field("quality") == quality) for quality in (0, 1))
+    corpus = spark.createDataFrame(pa.concat_tables([junk, prose[: len(junk) // 4]]))
+    judged = classify_quality(corpus, train_quality_scorer(corpus)).collect()
+    assert np.mean([row.keep for row in judged if not row.quality]) < 0.05
+    assert np.mean([row.keep for row in judged if row.quality]) > 0.95
+
+
+def test_an_empty_table(spark, empty_corpus):
+    assert score_document_quality(spark, empty_corpus).isEmpty()
+
+
+def test_the_posterior_follows_bayes_rule_once_a_labeller_objects():
+    shares, rates = [0.5, 0.3, 0.2], [[0.1, 0.2, 0.05], [0.9, 0.8, 0.1], [0.2, 0.7, 0.9]]
+    model = LabelModel(np.array(shares), np.array(rates), np.array([False, True, True]))
+    for votes in itertools.product([-1, 0, 1], repeat=3):
+        joint = [
+            share * math.prod({-1: rate, 0: 1, 1: 1 - rate}[vote] for vote, rate in zip(votes, own_rates))
+            for share, own_rates in zip(shares, rates)
+        ]
+        expected = joint[0] / sum(joint) if -1 in votes else 1
+        assert model.posterior(np.array([votes])) == pytest.approx(expected, abs=1e-5)
+
+
 def test_odd_documents_with_hardly_any_junk(odd_documents, odd_rows):
     judged = classify_quality(odd_documents, train_quality_scorer(odd_documents)).collect()
     assert len(judged) == len(odd_rows)
