@@ -44,7 +44,11 @@ def plan_mix(
     Returns one row per input row: that row as the struct ``document``, whatever its columns, and ``size`` (words),
     ``source_size``, ``target``, ``rate`` and ``copies``. A null source is a source like any other, and one without
     a positive weight gets no words. A null or blank text has size 0 and keeps its one copy. Rows that agree in
-    ``doc_id`` (null or not) and text are rounded together. An empty table gives an empty result.
+    ``doc_id`` (null or not) and text are rounded together. Long texts are counted whole. An empty table gives an
+    empty result.
+
+    The tilt grows with a document's size: a source that has to shrink loses its longest documents first, and one
+    that has to grow repeats them first.
     """
 
     @F.arrow_udf("int")
