@@ -2,12 +2,16 @@
 
 The terms are dealt into bands. Within a band, two vectors' product is at most the product of their lengths there, so
 the dot product of their *band lengths* bounds their cosine from above. Texts about different things have their weight
-in different bands, which keeps their bound low. Blocks are as in ``starsift.functions.cosine``.
+in different bands, which keeps their bound low. Embeddings have weight everywhere, but mostly along a few axes; for
+them the bound is the product along those axes plus that of the lengths that remain.
+
+Blocks are as in ``starsift.functions.cosine``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +22,13 @@ from starsift.functions.cosine import Pairs
 from starsift.functions.graphs import links_to_roots, merge_components, number_keys
 from starsift.functions.matrices import SparseRows, sparse_rows
 
-N_BANDS = 256
+N_BANDS, N_AXES = 256, 127
 # More than single precision can be off by in a bound.
 SLACK = 1e-4
 # A row that keeps more than this share of a block is multiplied with all of it, which is then quicker.
 CROWDED_SHARE = 1 / 50
-
-_PAIRS_PER_STEP = 1024
+# The rows on which a bound is tried before it is used for a block.
+N_PROBES = 32
 
 # Is told how many pairs have been multiplied in full.
 Tally = Callable[[int], None]
@@ -45,6 +49,16 @@ def band_lengths(unit: SparseRows, ranks: np.ndarray) -> np.ndarray:
     return np.sqrt(squares.reshape(-1, N_BANDS)).astype(np.float32)
 
 
+def axes_and_residuals(blocks: list[np.ndarray]) -> list[np.ndarray]:
+    """For blocks of unit vectors, their coordinates along about their leading axes, and the length that remains."""
+    sample = np.vstack([block[:: len(block) // (8 * N_AXES) + 1] for block in blocks])
+    start = np.random.default_rng(0).standard_normal((sample.shape[1], N_AXES))
+    axes = np.linalg.qr(sample.T @ (sample @ start)).Q
+    along = [block @ axes for block in blocks]
+    residuals = [np.sqrt((1 - np.vecdot(part, part)).clip(min=0)) for part in along]
+    return [np.column_stack(sketch).astype(np.float32) for sketch in zip(along, residuals)]
+
+
 def search_block(block: pa.Table, k: int, tally: Tally = no_tally) -> tuple[pa.Table, pa.Table]:
     """At least each row's ``k`` best (key, neighbour, similarity) within a block, and the block with their ``floor``.
 
@@ -68,13 +82,13 @@ def improving_pairs(left: pa.Table, right: pa.Table, k: int, tally: Tally = no_t
     if forward.is_crowded.sum() * len(right) + backward.is_crowded.sum() * len(left) > len(left) * len(right):
         tally(len(left) * len(right))
         return cosine.best_both_ways(left, right, k)
-    found = []
-    for side in (forward, backward):
-        listed = cosine.first_of_each_row(side.listed_pairs(tally), k)
-        rows, columns, scores = cosine.joined([listed, side.best_of_crowded(k, tally)])
-        kept = _reaches(scores, side.queries["floor"].to_numpy()[rows])
-        found.append(cosine.as_table(side.queries, side.candidates, [(rows[kept], columns[kept], scores[kept])]))
-    return pa.concat_tables(found)
+    return pa.concat_tables(side.best_from_floor(k, tally) for side in (forward, backward))
+
+
+def improving_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """For each of the ``queries``, those of its ``k`` best ``candidates`` that reach its ``floor``."""
+    shortlist, _ = _screen(queries, cosine.in_key_order(candidates), queries["floor"].to_numpy(), None)
+    return shortlist.best_from_floor(k, no_tally)
 
 
 def pairs_in_tile(left: pa.Table, right: pa.Table, threshold: float, tally: Tally = no_tally) -> pa.Table:
@@ -128,13 +142,16 @@ class _Shortlist:
         tally(len(listed))
         return rows, columns, _pair_cosines(*self._cells, rows, columns)
 
-    def best_of_crowded(self, k: int, tally: Tally) -> Pairs:
-        crowded = np.flatnonzero(self.is_crowded)
-        tally(len(crowded) * len(self.candidates))
-        if len(crowded) == 0:
-            return cosine.joined([])
-        rows, columns, scores = cosine.best_pairs(self.queries.take(crowded), self.candidates, k)
-        return crowded[rows], columns, scores
+    def best_from_floor(self, k: int, tally: Tally) -> pa.Table:
+        """Those of each query's ``k`` best that reach its floor. The candidates must be in key order."""
+        best = [cosine.first_of_each_row(self.listed_pairs(tally), k)]
+        if len(crowded := np.flatnonzero(self.is_crowded)):
+            tally(len(crowded) * len(self.candidates))
+            rows, columns, scores = cosine.best_pairs(self.queries.take(crowded), self.candidates, k)
+            best.append((crowded[rows], columns, scores))
+        rows, columns, scores = cosine.joined(best)
+        is_kept = _reaches(scores, self.queries["floor"].to_numpy()[rows])
+        return cosine.as_table(self.queries, self.candidates, [(rows[is_kept], columns[is_kept], scores[is_kept])])
 
     def pairs_that_may_reach(self, threshold: float, tally: Tally) -> Iterator[Pairs]:
         yield self.listed_pairs(tally)
@@ -147,34 +164,57 @@ class _Shortlist:
 def _screen(
     left: pa.Table, right: pa.Table, left_floors: np.ndarray, right_floors: np.ndarray | None
 ) -> tuple[_Shortlist, _Shortlist | None]:
-    """The shortlist of each block that has floors, from one multiplication of their band lengths."""
+    """The shortlist of each block that has floors, from one multiplication of their sketches.
+
+    If one block is given twice, its rows may miss the rows before them.
+    """
     cells = [sparse_rows(block["vector"]) for block in (left, right)]
-    ranks = frequency_ranks(np.bincount(np.concatenate([side.columns for side in cells])))
-    # Where every term has a band to itself, its sign can stay, and the bound is the cosine in single precision.
-    left_bands, right_bands = (
-        band_lengths(unit, ranks) if len(ranks) > N_BANDS else unit.dense(len(ranks)).astype(np.float32)
-        for unit in map(SparseRows.unit, cells)
-    )
+    left_sketches, right_sketches = _sketches([side.unit() for side in cells], left_floors)
     forward = _Shortlist(left, right, cells, left_floors)
     backward = None if right_floors is None else _Shortlist(right, left, cells[::-1], right_floors)
     for start in range(0, len(left) if len(right) else 0, cosine.STRIP_ROWS):
-        strip = slice(start, start + cosine.STRIP_ROWS)
-        bounds = left_bands[strip] @ right_bands.T
-        rows, columns = np.divmod(np.flatnonzero(bounds >= forward.floors[strip, None]), len(right))
-        forward.add(rows + start, columns)
+        strip, first = slice(start, start + cosine.STRIP_ROWS), start if left is right else 0
+        bounds = left_sketches[strip] @ right_sketches[first:].T
+        rows, columns = np.divmod(np.flatnonzero(bounds >= forward.floors[strip, None]), len(right) - first)
+        forward.add(rows + start, columns + first)
         if backward:
             rows, columns = np.divmod(np.flatnonzero(bounds >= backward.floors), len(right))
             backward.add(columns, rows + start)
     return forward, backward
 
 
+def _sketches(units: list[SparseRows], floors: np.ndarray) -> list[np.ndarray]:
+    """For two blocks, short vectors whose products bound the cosines, of the kind that prunes more at ``floors``."""
+    ranks = frequency_ranks(np.bincount(np.concatenate([unit.columns for unit in units])))
+    if len(ranks) <= N_BANDS:
+        return [unit.dense(len(ranks)).astype(np.float32) for unit in units]
+    probes = np.arange(0, len(floors), len(floors) // N_PROBES + 1)
+
+    def n_crowded(sketches: list[np.ndarray]) -> int:
+        left, right = sketches
+        return np.sum((left[probes] @ right.T >= floors[probes, None]).sum(axis=1) > CROWDED_SHARE * len(right))
+
+    by_bands = [band_lengths(unit, ranks) for unit in units]
+    if n_crowded(by_bands) <= len(probes) / 2:
+        return by_bands
+    return min(by_bands, axes_and_residuals([unit.dense(len(ranks)) for unit in units]), key=n_crowded)
+
+
 def _pair_cosines(left: SparseRows, right: SparseRows, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The exact cosines of single pairs, given in the order of their rows. A zero vector scores 0."""
-    dots, width = np.empty(len(rows)), max(side.columns.max(initial=0) for side in (left, right)) + 1
-    for start in range(0, len(rows), _PAIRS_PER_STEP):
-        step = slice(start, start + _PAIRS_PER_STEP)
-        queries, others = np.unique_inverse(rows[step]), right.take(columns[step])
-        weights = left.take(queries.values).dense(width)[queries.inverse_indices[others.rows], others.columns]
-        dots[step] = np.bincount(others.rows, weights * others.values, others.n_rows)
+    dots, width = np.zeros(len(rows)), max(side.columns.max(initial=0) for side in (left, right)) + 1
+    lengths = np.bincount(right.rows, minlength=right.n_rows)
+    starts, weights = np.cumsum(lengths) - lengths, np.zeros(width)
+    filled = np.flatnonzero(lengths[columns])
+    ends = np.searchsorted(rows[filled], np.arange(left.n_rows + 1)).tolist()
+    for (terms, values), (first, last) in zip(left.each(), pairwise(ends)):
+        if first < last:
+            partners = columns[filled[first:last]]
+            sizes = lengths[partners]
+            offsets = sizes.cumsum() - sizes
+            cells = (starts[partners] - offsets).repeat(sizes) + np.arange(offsets[-1] + sizes[-1])
+            weights[terms] = values
+            dots[filled[first:last]] = np.add.reduceat(weights[right.columns[cells]] * right.values[cells], offsets)
+            weights[terms] = 0
     squares = left.squared_lengths()[rows] * right.squared_lengths()[columns]
     return (dots / np.sqrt(np.where(squares > 0, squares, 1))).clip(-1, 1)

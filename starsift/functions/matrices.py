@@ -29,13 +29,6 @@ class SparseRows(NamedTuple):
         kept = np.isin(self.columns, columns)
         return SparseRows(self.n_rows, self.rows[kept], np.searchsorted(columns, self.columns[kept]), self.values[kept])
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        """The matrix of the given ``rows``, which may repeat."""
-        starts = np.searchsorted(self.rows, rows)
-        lengths = np.searchsorted(self.rows, rows, side="right") - starts
-        cells = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        return SparseRows(len(rows), np.repeat(np.arange(len(rows)), lengths), self.columns[cells], self.values[cells])
-
     def squared_lengths(self) -> np.ndarray:
         return np.bincount(self.rows, self.values**2, self.n_rows)
 

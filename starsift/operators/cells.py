@@ -23,6 +23,8 @@ from starsift.operators import tiles
 from starsift.operators.joins import Lookup
 from starsift.runtime import group_by_tile, materialize
 
+# A table of only a few full cells gets more and smaller ones, to occupy more cores.
+_FEW_CELLS, _SMALL_CELL_ROWS = 8, 2048
 # A row's position packs two terms and a hash of its key into the 53 bits that a double holds exactly.
 _TERM_VALUES, _HASH_VALUES = 1 << 12, 1 << 28
 
@@ -32,19 +34,20 @@ class Cells:
     """The ``rows`` (key, vector, cell), in ``n_cells`` of about equal size. A mass of copies just fills many."""
 
     rows: DataFrame
+    n_rows: int
     n_cells: int
 
     @classmethod
     def of(cls, vectors: DataFrame) -> Cells:
         """No vector moves for this: only the cuts between cells are fitted. ``vectors`` is read several times."""
         rows = vectors.select(F.col("key").cast(vectors.schema["key"].dataType.simpleString()), "vector")
-        n_cells = math.ceil(rows.count() / tiles.BLOCK_ROWS)
-        if n_cells <= 1:
-            return cls(rows.withColumn("cell", F.lit(0).cast("long")), 1)
+        if (n_rows := rows.count()) <= tiles.BLOCK_ROWS:
+            return cls(rows.withColumn("cell", F.lit(0).cast("long")), n_rows, 1)
+        n_cells = max(math.ceil(n_rows / tiles.BLOCK_ROWS), min(_FEW_CELLS, n_rows // _SMALL_CELL_ROWS))
         placed = rows.withColumn("position", _position())
         cutter = QuantileDiscretizer(numBuckets=n_cells, relativeError=0.02 / n_cells)
         cut = cutter.setInputCol("position").setOutputCol("cell").fit(placed).transform(placed)
-        return cls(cut.select("key", "vector", F.col("cell").cast("long").alias("cell", metadata={})), n_cells)
+        return cls(cut.select("key", "vector", F.col("cell").cast("long").alias("cell", metadata={})), n_rows, n_cells)
 
     @property
     def pair_fields(self) -> str:
@@ -88,8 +91,9 @@ class Cells:
         rows, visitors, n_chunks = self.rows, None, np.ones(self.n_cells, np.int64)
         if self.n_cells > 1:
             rows = materialize(_with_summaries(rows, threshold).withColumn("row", F.monotonically_increasing_id()))
+            needed = _needed_visits(rows, self.n_rows, threshold)
             # A row has fewer hosts than there are cells.
-            visits = Lookup(_needed_visits(rows, threshold).groupBy("row").agg(F.collect_set("host").alias("hosts")))
+            visits = Lookup(needed.groupBy("row").agg(F.collect_set("host").alias("hosts")))
             n_visitors = _counts(visits.table.select(F.explode("hosts")), self.n_cells)
             n_chunks = np.maximum(-(-n_visitors // tiles.CHUNK_ROWS), 1)
             tile = _at(n_chunks.cumsum() - n_chunks, "host") + F.pmod(F.xxhash64("row"), _at(n_chunks, "host"))
@@ -132,10 +136,15 @@ def _with_summaries(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.withColumn("summary", summarise("vector"))
 
 
-def _needed_visits(rows: DataFrame, threshold: float) -> DataFrame:
+def _needed_visits(rows: DataFrame, n_rows: int, threshold: float) -> DataFrame:
     """Screen each term's postings against each other. A long list is cut into blocks, every two of which meet once."""
-    listed = rows.select("row", "cell", "summary.filled_bands", "summary.band_lengths", F.inline("summary.terms"))
+    posting = ["row", "cell", "summary.filled_bands", "summary.band_lengths"]
+    listed = rows.select(*posting, F.inline("summary.terms"))
     list_sizes = _counts(listed.select("term"))
+    # At a low threshold, the lists hold more pairs than there are. Then one list of all rows is less work.
+    if np.linalg.norm(list_sizes) > n_rows:
+        listed = rows.select(posting).withColumns({"term": F.lit(0), "weight": F.lit(0.0), "residual": F.lit(1.0)})
+        list_sizes = np.array([n_rows])
     n_blocks = -(-list_sizes // tiles.BLOCK_ROWS)
     n_tiles = n_blocks * (n_blocks + 1) // 2
     place = _triangle(F.greatest("block", "partner")) + F.least("block", "partner")

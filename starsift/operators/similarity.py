@@ -23,7 +23,7 @@ from starsift.operators.cells import Cells
 from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
-from starsift.operators.tiles import compare_with_candidates
+from starsift.operators.tiles import Compare, compare_with_candidates
 from starsift.runtime import materialize
 
 TOP_K = 10
@@ -89,8 +89,8 @@ def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TO
     """The ``nearest_neighbours`` of ``vectors``, worked out from the result ``stored`` for their earlier state.
 
     Each list carries the ``version`` of its row's vector. A row is searched anew only if it has changed, or one of
-    its neighbours has changed or gone. Any other list can only be entered by a changed row, so it meets just those.
-    If nothing has changed, ``stored`` itself is returned.
+    its neighbours has changed or gone. Any other list can only be entered by a changed row, so it meets just those,
+    with its last score as its floor. If nothing has changed, ``stored`` itself is returned.
     """
     current = materialize(vectors.select("key", "vector", F.struct(_digest(), F.lit(k)).alias("version")))
     versions = current.select("key", "version")
@@ -104,18 +104,28 @@ def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TO
 
     spoilt = outdated.join(stored, ["neighbour"], "left_semi").select("key").union(changed.select("key"))
     searched, intact = (materialize(current.join(spoilt, "key", how)) for how in ("left_semi", "left_anti"))
+    lists = materialize(nearest_neighbours(searched, k))
+
+    def improvements(rows: DataFrame, known: DataFrame, candidates: DataFrame) -> DataFrame:
+        floors = known.where(F.col("rank") == k).select("key", F.col("similarity").alias("floor"))
+        floored = rows.join(floors, "key", "left").fillna({"floor": -1.0})
+        return _shortlist(floored, candidates, partial(bounds.improving_candidates, k=k))
+
     shortlist = (
-        stored.join(intact, "key", "left_semi")
-        .select("key", "neighbour", "similarity")
-        .union(_shortlist(intact, changed, k, False))
-        .union(_shortlist(searched, current, k + 1, False).where(F.col("key") != F.col("neighbour")))
+        lists.unionByName(stored.join(intact, "key", "left_semi").drop("version"))
+        .drop("rank")
+        .union(improvements(intact, stored, changed))
+        .union(improvements(searched, lists, intact))
     )
     return best_per_key(shortlist, k).join(versions, "key")
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
-    """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank)."""
-    return best_per_key(_shortlist(queries, candidates, k, True), k)
+    """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank).
+
+    No bound is taken here: for a short text, the exact product over its few terms costs about as much.
+    """
+    return best_per_key(_shortlist(queries, candidates, partial(cosine.best_in_tile, k=k, only_positive=True)), k)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float, tally: Tally = no_tally) -> DataFrame:
@@ -148,9 +158,7 @@ def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["key"], [highest_first("similarity"), "neighbour"], k)
 
 
-def _shortlist(queries: DataFrame, candidates: DataFrame, k: int, only_positive: bool) -> DataFrame:
-    """Distinct pairs that are sure to include every query's ``k`` best."""
-    compare = partial(cosine.best_in_tile, k=k, only_positive=only_positive)
+def _shortlist(queries: DataFrame, candidates: DataFrame, compare: Compare) -> DataFrame:
     key, neighbour = (side.schema["key"].dataType.simpleString() for side in (queries, candidates))
     return compare_with_candidates(queries, candidates, compare, f"key {key}, neighbour {neighbour}, similarity double")
 

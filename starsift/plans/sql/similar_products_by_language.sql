@@ -21,6 +21,6 @@ WITH texts AS (
 )
 SELECT lang, query_name,
     row_number() OVER (PARTITION BY lang ORDER BY round(coalesce(dot, 0), 9) DESC, product)::INT AS rank,
-    product.*, coalesce(dot, 0) AS similarity
+    unnest(product), coalesce(dot, 0) AS similarity
 FROM (SELECT DISTINCT lang, product FROM texts) JOIN queries USING (lang) LEFT JOIN dots USING (lang, product)
 WHERE product != query QUALIFY rank <= 10

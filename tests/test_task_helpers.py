@@ -63,7 +63,7 @@ def test_bounds_keep_every_pair_that_counts(left, right, k, n_bands, crowded_sha
     matrix = np.vstack([left, right])
     scores, rows = brute_force.cosine_matrix(matrix, matrix), as_block(matrix)
     blocks = rows[len(right) :], rows[: len(right)]
-    with mock.patch.multiple(bounds, N_BANDS=n_bands, CROWDED_SHARE=crowded_share):
+    with mock.patch.multiple(bounds, N_BANDS=n_bands, N_AXES=3, CROWDED_SHARE=crowded_share):
         within, floored = zip(*(bounds.search_block(block, k) for block in blocks))
         shortlist = rows_of(pa.concat_tables([*within, bounds.improving_pairs(*floored, k)]))
         reaching = rows_of(bounds.pairs_in_tile(*blocks, 0.5))
@@ -74,6 +74,17 @@ def test_bounds_keep_every_pair_that_counts(left, right, k, n_bands, crowded_sha
     assert_same_rows(reaching, [(a, b, scores[a, b]) for a, b in across])
 
 
+def test_wide_embeddings_are_pruned_along_their_leading_axes():
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(2000, 40)) @ rng.normal(size=(40, 400)) + rng.normal(size=(2000, 400))
+    rows, n_products = as_block(matrix), []
+    within, floored = zip(*(bounds.search_block(block, 3) for block in (rows[:1000], rows[1000:])))
+    shortlist = pa.concat_tables([*within, bounds.improving_pairs(*floored, 3, n_products.append)])
+    best = np.argsort(-brute_force.cosine_matrix(matrix, matrix))[:, 1:4]
+    assert {row[:2] for row in rows_of(shortlist)} >= {(row, other) for (row, _), other in np.ndenumerate(best)}
+    assert sum(n_products) < 0.02 * 1000 * 1000
+
+
 @repeatable
 @given(matrices, st.sampled_from([0.1, 0.7, 1.0]))
 def test_a_pair_that_reaches_the_threshold_causes_a_visit(matrix, threshold):
