@@ -38,6 +38,24 @@ def test_odd_documents_reach_their_targets(spark, odd_corpus, odd_rows):
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
 
 
+def test_rates_equal_those_that_bisection_finds(spark):
+    sizes = {"a": [1, 2, 5, 40, 300], "b": [3, 3, 8, 90]}
+    rows = [(size, "word " * size, source) for source, own in sizes.items() for size in own]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    for row in plan_mix(documents, weights).collect():
+        low, high = -1.0, 1.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            words = sum(size * min(3, math.exp(middle * size)) for size in sizes[row.document.source])
+            low, high = (middle, high) if words < row.target else (low, middle)
+        assert row.rate == pytest.approx(min(3, math.exp(low * row.size)), rel=1e-3)
+
+
+def test_an_empty_table(spark, empty_corpus):
+    assert mix_sources(spark, empty_corpus).isEmpty()
+
+
 def test_rates_are_tilted_and_do_not_depend_on_the_plan(spark, configure):
     documents = spark.range(3000).select(
         F.col("id").alias("doc_id"),
