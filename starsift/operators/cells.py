@@ -7,7 +7,6 @@ Most near pairs then lie within a cell, and the work between cells is mostly to
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np

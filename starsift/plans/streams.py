@@ -30,6 +30,7 @@ from starsift.sources.tables import (
     spread_if_small,
 )
 from starsift.sources.versioned import Outputs
+from starsift.streaming.changes import TOTALS_WITHOUT_WATERMARK
 from starsift.streaming.feed import daily_sentiment, distinct_messages, mean_compound, product_sentiment
 from starsift.streaming.sinks import SOURCE_OPTIONS, StreamRunner
 
@@ -101,7 +102,8 @@ def stream_product_sentiment(
     feed = spark.readStream.schema(FEED_SCHEMA).options(**SOURCE_OPTIONS).parquet(f"{data_dir}/{FEED_FILES}")
     lexicon = spark.read.schema(LEXICON_SCHEMA).parquet(f"{data_dir}/sentiment_lexicon.parquet")
     cleaner, analyzer = TextCleaner.load(spark, data_dir), SentimentAnalyzer(lexicon)
-    runner, products = StreamRunner(outputs, interval), outputs.table("product_sentiment", PRODUCT)
+    runner = StreamRunner(outputs, interval, TOTALS_WITHOUT_WATERMARK)
+    products = outputs.table("product_sentiment", PRODUCT)
 
     def classify(versions: DataFrame) -> DataFrame:
         return analyzer.classify(cleaner.clean(versions, "review_text"), "cleaned_text")

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# By default Spark refuses a total after custom state, as a watermark could drop rows between the two. A stream without
+# a watermark drops none, and needs this setting to add its changes up.
+TOTALS_WITHOUT_WATERMARK = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 _DIGITS_PER_NUMBER = 16
 
 

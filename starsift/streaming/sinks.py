@@ -18,8 +18,6 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark refuses a total after custom state, as a watermark could drop rows between them. These streams have none.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 # A copied file may keep an old modification time; by default Spark would skip it after a week.
 SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
@@ -34,12 +32,13 @@ class StreamRunner:
 
     By default a run takes what has arrived and then stops, so it can be scheduled like a batch job. With an
     ``interval`` such as '1 minute', it goes on until it is stopped. State is kept in RocksDB, unless the session
-    names another store.
+    names another store. Further ``settings`` apply in the same way, to this runner's streams alone.
     """
 
-    def __init__(self, outputs: Outputs, interval: str | None = None):
+    def __init__(self, outputs: Outputs, interval: str | None = None, settings: dict[str, str] | None = None):
         self.outputs = outputs
         self.interval = interval
+        self.settings = STATE_SETTINGS | (settings or {})
         self._relays: list[tuple[DataStreamWriter, str]] = []
 
     def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +94,7 @@ class StreamRunner:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # A query copies the session's state settings as it starts.
-        with _STARTING, _by_default(self.outputs.spark, STATE_SETTINGS):
+        with _STARTING, _by_default(self.outputs.spark, self.settings):
             return timed.option("checkpointLocation", self.outputs.path(f"checkpoints/{name}")).start()
 
 
