@@ -57,10 +57,11 @@ def test_an_empty_table(spark, empty_corpus):
 
 
 def test_rates_are_tilted_and_do_not_depend_on_the_plan(spark, configure):
+    sources = F.lit(["hot", "hot", "hot", "rare", "unlisted"])
     documents = spark.range(3000).select(
         F.col("id").alias("doc_id"),
         F.repeat(F.lit("word "), (1 + F.col("id") % 53).cast("int")).alias("text"),
-        F.element_at(F.lit(["hot", "hot", "hot", "rare", "unlisted"]), (1 + F.col("id") % 5).cast("int")).alias("source"),
+        F.element_at(sources, (1 + F.col("id") % 5).cast("int")).alias("source"),
     )
     weights = spark.createDataFrame([("hot", 1.0), ("rare", 1.0)], "source string, weight double")
     plan = sorted(plan_mix(documents, weights, budget=0.8).collect())
