@@ -33,7 +33,11 @@ def files_by_layout(spark: SparkSession, path: str, headings: Sequence[str]) ->
     """
 
     def locate(lines: Iterable[str]) -> list[int | None]:
-        header = next(filter(None, csv.reader(lines)), [])
+        try:
+            header = next(filter(None, csv.reader(lines)), [])
+        except csv.Error:
+            # A quote that is never closed makes the whole file one heading.
+            header = [""]
         return [len(header), *(header.index(heading) if heading in header else None for heading in headings)]
 
     @F.arrow_udf("array<int>")

@@ -168,6 +168,12 @@ def test_finding_the_layouts_reads_nothing_but_the_headers(spark, tmp_path):
     assert list(files_by_layout(spark, str(tmp_path), ["a", "b", "c"])) == [Layout(5, (3, 2, None))]
 
 
+def test_a_header_with_an_open_quote_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "open.csv").write_text(',"productName,reviewText\n' + "1,P,text\n" * 50_000)
+    with pytest.raises(ValueError, match="open.csv has no column productName"):
+        read_by_header(spark, str(tmp_path))
+
+
 def test_an_empty_folder_has_no_reviews(spark, tmp_path):
     reviews = read_by_header(spark, str(tmp_path))
     assert reviews.columns == list(REVIEW_COLUMNS) and reviews.isEmpty()
