@@ -32,11 +32,12 @@ from starsift.sources.tables import (
 from starsift.sources.versioned import Outputs
 from starsift.streaming.changes import TOTALS_WITHOUT_WATERMARK
 from starsift.streaming.feed import daily_sentiment, distinct_messages, mean_compound, product_sentiment
-from starsift.streaming.sinks import SOURCE_OPTIONS, StreamRunner
+from starsift.streaming.sinks import ANY_FILE_AGE, StreamRunner
 
 # Choose enough that a bucket of the stored table is quick to read.
 N_BUCKETS = 16
 
+SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, **ANY_FILE_AGE}
 # The file source takes a folder or a pattern; as a pattern, the name may also be that of a single file.
 FEED_FILES, RATING_FILES = "{review_feed.parquet}", "{ratings.parquet}"
 

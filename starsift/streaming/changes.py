@@ -19,13 +19,12 @@ _DIGITS_PER_NUMBER = 16
 def signed_changes(versions: DataFrame, key: str, order: Sequence[Column], values: Sequence[str]) -> DataFrame:
     """A stream of the ``values`` with ``sign`` 1 when they become a key's latest version, and -1 when replaced.
 
-    The latest version is the greatest in ``order``, which is a list of whole numbers that are never null. Versions
+    The latest version is the greatest in ``order``, a list of whole numbers in which null is the lowest. Versions
     may come in any order and any number of times: the signs always add up to one row for each key, its latest. That
     version is kept in Spark's state store, so a batch touches only the state of its own keys, and reads no table.
     """
     # Handing a key to Python costs by the column, so a version travels as one string that sorts as it does.
-    digits = (F.lpad(F.hex(number.cast("long").bitwiseXOR(-(2**63))), _DIGITS_PER_NUMBER, "0") for number in order)
-    records = versions.select(key, F.concat(*digits, F.to_json(F.struct(*values))).alias("record"))
+    records = versions.select(key, F.concat(*map(_sortable, order), F.to_json(F.struct(*values))).alias("record"))
     n_digits = _DIGITS_PER_NUMBER * len(order)
 
     def keep_latest(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -41,3 +40,9 @@ def signed_changes(versions: DataFrame, key: str, order: Sequence[Column], value
     signed = replacements.select(F.stack(F.lit(2), F.lit(1), "added", F.lit(-1), "taken_back").alias("sign", "record"))
     fields = F.from_json(F.substr("record", F.lit(n_digits + 1)), versions.select(*values).schema)
     return signed.where(F.col("record").isNotNull()).select(fields.alias("fields"), "sign").select("fields.*", "sign")
+
+
+def _sortable(number: Column) -> Column:
+    """With the sign bit flipped, the hexadecimal digits of an integer sort as the integer does."""
+    flipped = F.coalesce(number.cast("long").bitwiseXOR(-(2**63)), F.lit(0))
+    return F.lpad(F.hex(flipped), _DIGITS_PER_NUMBER, "0")

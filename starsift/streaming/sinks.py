@@ -20,7 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # A copied file may keep an old modification time; by default Spark would skip it after a week.
-SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Unless told otherwise, Spark starts a task for every file of a batch merely to look it up.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STARTING = Lock()
@@ -71,11 +71,11 @@ class StreamRunner:
         folder.make_folder()
 
         def pass_on(batch: DataFrame, batch_id: int) -> None:
-            transform(batch).write.mode("append").parquet(folder.path)
+            transform(batch).hint("rebalance").write.mode("append").parquet(folder.path)
 
         self._relays.append((stream.writeStream.foreachBatch(pass_on), name))
         schema = transform(spark.createDataFrame([], stream.schema).limit(0)).schema
-        return spark.readStream.schema(schema).options(**SOURCE_OPTIONS).parquet(folder.path)
+        return spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(folder.path)
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         """Run the relays and the sink, one after the other or, with an interval, side by side until one ends."""

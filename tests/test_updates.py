@@ -212,7 +212,7 @@ def test_only_a_later_version_takes_an_earlier_one_back(spark, tmp_path):
     schema = "key bigint, time bigint, tie bigint, value string"
     batches = [
         [(1, -5, 0, 'a "😀"\n'), (2, 2**62, 1, None)],
-        [(1, -5, 0, 'a "😀"\n'), (1, -6, 9, "late"), (2, 2**62, 0, "loses the tie")],
+        [(1, -5, 0, 'a "😀"\n'), (1, -6, 9, "late"), (2, 2**62, 0, "loses the tie"), (2, None, 9, "no time")],
         [(1, 3, -1, "never the latest"), (1, 3, 0, "b"), (2, 2**62, 2, "")],
     ]
     for batch in batches:
