@@ -37,6 +37,8 @@ SHARE_SCALE = 1_000_000_000
 SPLIT_BLOCK_BYTES, COMBINED_BYTES = 4 << 20, 32 << 20
 # About the most counts that go into one tree.
 TREE_CELLS = 500_000
+# The counts at the start of a row that decide which task gets it.
+PLACING_CELLS = 4
 
 SOURCE_DIVERGENCE_SQL = f"""
 WITH texts AS (
@@ -258,7 +260,7 @@ def _divergences(shares: DataFrame, groups: Lookup) -> DataFrame:
         .groupBy("path")
         .agg(F.count("*").alias("n_terms"))
         # Rows that begin alike come together, yet a beginning that most rows share is spread over many trees.
-        .repartitionByRange("path")
+        .repartitionByRange(F.slice("path", 1, PLACING_CELLS), F.xxhash64("path"))
         .sortWithinPartitions("path")
         .mapInArrow(_pair_corrections, "low long, high long, value long")
     )
