@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, redaction, mixing and packing.
 
-Every module holds one operator, from DataFrame to DataFrame, and ends with the job that applies it to the
-tables of a data folder. Documents have a ``doc_id`` (bigint) and a ``text``. Nothing else in the library
-depends on this package.
+The corpus can also be searched, and its sources compared. Apart from the helpers ``batches`` and ``terms``, every
+module holds one operator, from DataFrame to DataFrame, and ends with the job that applies it to the tables of a data
+folder. Documents have a ``doc_id`` (bigint) and a ``text``. Nothing else in the library depends on this package.
 """
