@@ -235,7 +235,8 @@ def test_with_an_interval_both_steps_run_on_until_one_is_stopped(spark, tmp_path
             # A file must land in one piece.
             write_table(tmp_path / "draft", "review_feed", odd_tables()["review_feed"][1::2])
             os.link(tmp_path / "draft", tmp_path / "review_feed.parquet/1.parquet")
-            for query in 2 * spark.streams.active:
+            # The steps are listed in no particular order, so each is waited for several times.
+            for query in 3 * spark.streams.active:
                 query.processAllAvailable()
         finally:
             for query in spark.streams.active[:1]:
