@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType, TimestampType
 
@@ -26,6 +26,10 @@ class Lookup:
         size = F.coalesce(F.sum(_row_bytes(self.table.schema)), F.lit(0))
         self.n_rows, self.n_bytes = self.table.agg(F.count("*"), size).first()
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", view: DataFrame | None = None
     ) -> DataFrame:
@@ -35,10 +39,39 @@ class Lookup:
         they need, and only those keys' lookup rows are repeated.
         """
         table = self.table if view is None else view
-        setting = rows.sparkSession.conf.get
-        if self.n_bytes <= int(setting(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self.is_small:
             return rows.join(F.broadcast(table), list(keys), how)
-        return _salted_join(rows, table, keys, how, int(setting(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT))))
+        return SaltedRows(rows, keys).join(table, how)
+
+
+class SaltedRows:
+    """Possibly skewed rows, ready to be joined on ``keys`` to tables that are too large to broadcast.
+
+    All joins salt the rows alike. So left joins that read the same columns in one plan share one shuffle of them.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        # As a struct, a null key equals itself, so a mass of null keys is spread out like any other hot key.
+        by_key = rows.groupBy(F.struct(*keys).alias("_key"))
+        needed = by_key.agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+        self._hot = materialize(needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+        # The partition number separates even identical rows, and is the same when a lost task runs again.
+        self._rows = self._salted(rows, F.spark_partition_id() % F.col("_salts"))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        repeated = self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return self._rows.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key", F.struct(*self._keys)).join(F.broadcast(self._hot), "_key", "left")
+        return counted.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_key", "_salts")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,19 +89,3 @@ def _row_bytes(fields: StructType, prefix: str = "") -> Column:
         elif not isinstance(field.dataType, (NumericType, BooleanType, TimestampType)):
             size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     return size
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
-    # As a struct, a null key equals itself, so a mass of null keys is spread out like any other hot key.
-    key, n_salts = F.struct(*keys), F.col("_salts")
-    needed = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-    hot = F.broadcast(materialize(needed.where(n_salts > 1).orderBy(n_salts.desc()).limit(MAX_SALTED_KEYS)))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("_key", key).join(hot, "_key", "left").fillna({"_salts": 1})
-        return counted.withColumn("_salt", salt).drop("_key", "_salts")
-
-    # The partition number separates even identical rows, and is the same when a lost task runs again.
-    left = salted(rows, F.spark_partition_id() % n_salts)
-    right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
