@@ -5,26 +5,44 @@ vectors, is then chi-square distributed. A query visits the leaves of a kd-tree
 and verifies the points that it meets on the original vectors. It stops when the next leaf is so far away that,
 by that distribution, a better neighbour would almost surely have been met already.
 
-Every vector is indexed in one shard of bounded size, and every block of queries searches every shard.
+The top of the kd-tree partitions the table: it cuts the projections into *cells*, and each cell's own tree is built
+once, by a task. A query searches its home cell first. The k-th best score there is its *floor*, and it is then sent
+only to the cells that the same test cannot rule out at that floor.
+
+How much this prunes depends on the data. Where a vector's neighbours are far nearer than the other vectors, few cells
+are visited and few vectors verified. Where all vectors are about equally far apart, no projection tells them apart,
+and every query meets nearly all of them, in blocks.
 """
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.runtime import group_by_tile
+from starsift.functions.bounds import Tally, no_tally
+from starsift.functions.columns import constant
+from starsift.operators.joins import Lookup
+from starsift.runtime import group_by_tile, materialize
 
 LEAF_POINTS = 128
 QUERIES_PER_BATCH = 1024
 PAIRS_PER_BATCH = 128
+# The cuts between cells are fitted on about this many projections for each cell.
+SAMPLE_ROWS_PER_CELL = 128
+# If queries meet more than this share of a leaf's points, one matrix product is quicker than a product for each pair.
+DENSE_SHARE = 1 / 8
+
+_ROUNDING = 1e-9
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -38,6 +56,16 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _directions(width: int, n_projections: int, seed: int) -> np.ndarray:
+    """Gaussian directions for vectors of ``width`` and one extra coordinate, the same in every task."""
+    return np.random.default_rng(seed).standard_normal((width + 1, n_projections))
+
+
+def _reach(floors: np.ndarray, norms: np.ndarray, radius: np.ndarray | float, quantile: float) -> np.ndarray:
+    """The squared projected distance beyond which a vector that scores at least the floor is unlikely to lie."""
+    return quantile * (2 - 2 * floors / norms / radius) + _ROUNDING
+
+
 @dataclass(frozen=True)
 class ProjectionIndex:
     """One shard: its vectors by ascending id, their projections, and the rows in each leaf of the kd-tree.
@@ -53,34 +81,49 @@ class ProjectionIndex:
     leaves: list[np.ndarray]
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int) -> ProjectionIndex:
+    def build(
+        cls, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int, leaves: list[np.ndarray] | None = None
+    ) -> ProjectionIndex:
         norms = np.linalg.norm(vectors, axis=1)
-        radius = norms.max()
-        directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, n_projections))
+        radius, directions = norms.max(), _directions(vectors.shape[1], n_projections, seed)
         points = np.column_stack([vectors / radius, np.sqrt(1 - (norms / radius) ** 2)]) @ directions
-        leaves, nodes = [], [np.arange(len(ids))]
-        while nodes:
-            rows = nodes.pop()
-            if len(rows) <= LEAF_POINTS:
-                leaves.append(rows)
-            else:
-                widest = np.ptp(points[rows], axis=0).argmax()
-                nodes += np.array_split(rows[np.argsort(points[rows, widest], kind="stable")], 2)
-        return cls(ids, vectors, radius, directions, points, leaves)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, quantile: float) -> pa.Table:
-        """The ``k`` best (query_id, vec_id, score) that each query finds before its stopping test holds."""
+        return cls(ids, vectors, radius, directions, points, leaves or _split_into_leaves(points))
+
+    def pack(self) -> bytes:
+        """The vectors, in single precision if that loses nothing, and the leaves. The projections follow from them."""
+        narrow, packed = self.vectors.astype(np.float32), io.BytesIO()
+        vectors = narrow if np.array_equal(narrow, self.vectors) else self.vectors
+        rows, ends = np.concatenate(self.leaves, dtype=np.int32), np.cumsum([len(leaf) for leaf in self.leaves])
+        np.savez(packed, ids=self.ids, vectors=vectors, rows=rows, ends=ends)
+        return packed.getvalue()
+
+    @classmethod
+    def unpack(cls, packed: bytes, n_projections: int, seed: int) -> ProjectionIndex:
+        parts = np.load(io.BytesIO(packed))
+        leaves = np.split(parts["rows"], parts["ends"][:-1])
+        return cls.build(parts["ids"], parts["vectors"].astype(np.float64), n_projections, seed, leaves)
+
+    def search(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        quantile: float,
+        floors: np.ndarray | float = -np.inf,
+        tally: Tally = no_tally,
+    ) -> pa.Table:
+        """The ``k`` best (query_id, vec_id, score) from its floor up that each query finds before it stops."""
         norms = np.linalg.norm(queries, axis=1)
         centres = queries / norms[:, None] @ self.directions[:-1]
         boxes = ((self.points[rows].min(axis=0), self.points[rows].max(axis=0)) for rows in self.leaves)
         leaf_distances = np.array([((centres - centres.clip(*box)) ** 2).sum(axis=1) for box in boxes])
         leaf_ranks = leaf_distances.argsort(axis=0, kind="stable").argsort(axis=0)
 
-        best_rows, best_scores = np.full((len(queries), k), len(self.ids)), np.full((len(queries), k), -np.inf)
+        best_rows, best_scores = np.full((len(queries), k), len(self.ids)), np.full((k, len(queries)), floors).T
         # All queries advance together, over twice as many of their leaves in each round.
         for first, last in pairwise([0, *(2**power for power in range(len(self.leaves).bit_length() + 1))]):
             kth_row, kth_score = best_rows[:, -1], best_scores[:, -1]
-            reach = quantile * (2 - 2 * kth_score / norms / self.radius) + 1e-9
+            reach = _reach(kth_score, norms, self.radius, quantile)
             visits = (leaf_ranks >= first) & (leaf_ranks < last) & (leaf_distances <= reach)
             if not visits.any():
                 break
@@ -91,9 +134,13 @@ class ProjectionIndex:
                 is_met = distances <= reach[visitors, None]
                 meets_any = is_met.any(axis=1)
                 visitors, is_met = visitors[meets_any], is_met[meets_any]
-                # One matrix product tells, up to rounding, which of the points met can still win.
-                floors = kth_score[visitors] - 1e-9 * norms[visitors] * self.radius
-                askers, rows = np.nonzero(is_met & (queries[visitors] @ self.vectors[leaf].T >= floors[:, None]))
+                if (n_met := np.count_nonzero(is_met)) > DENSE_SHARE * is_met.size:
+                    # One matrix product tells, up to rounding, which of the points met can still win.
+                    bars = kth_score[visitors] - _ROUNDING * norms[visitors] * self.radius
+                    is_met &= queries[visitors] @ self.vectors[leaf].T >= bars[:, None]
+                    n_met = is_met.size
+                tally(int(n_met))
+                askers, rows = np.nonzero(is_met)
                 askers, rows = visitors[askers], leaf[rows]
                 scores = self._verify(queries, askers, rows)
                 bars = kth_score[askers]
@@ -118,6 +165,214 @@ class ProjectionIndex:
         return scores
 
 
+def _split_into_leaves(points: np.ndarray) -> list[np.ndarray]:
+    leaves, nodes = [], [np.arange(len(points))]
+    while nodes:
+        rows = nodes.pop()
+        if len(rows) <= LEAF_POINTS:
+            leaves.append(rows)
+        else:
+            widest = np.ptp(points[rows], axis=0).argmax()
+            nodes += np.array_split(rows[np.argsort(points[rows, widest], kind="stable")], 2)
+    return leaves
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The top of the kd-tree, as a heap from 1: node ``n`` sends a place to ``2n + 1`` if it lies above its cut."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, places: np.ndarray, depth: int) -> CellTree:
+        """Cut a sample of ``_places`` at the median of its widest axis, ``depth`` times over."""
+        axes, cuts, members = np.zeros(2**depth, np.int64), np.zeros(2**depth), {1: places}
+        for node in range(1, 2**depth):
+            if len(own := members.pop(node)):
+                axes[node] = own.std(axis=0).argmax()
+                cuts[node] = np.median(own[:, axes[node]])
+            is_above = own[:, axes[node]] > cuts[node]
+            members |= {2 * node: own[~is_above], 2 * node + 1: own[is_above]}
+        return cls(axes, cuts)
+
+    @property
+    def n_cells(self) -> int:
+        return len(self.cuts)
+
+    def cells(self, places: np.ndarray) -> np.ndarray:
+        nodes = np.ones(len(places), np.int64)
+        for _ in range(self.n_cells.bit_length() - 1):
+            nodes = 2 * nodes + (places[np.arange(len(places)), self.axes[nodes]] > self.cuts[nodes])
+        return nodes - self.n_cells
+
+
+@dataclass(frozen=True)
+class CellBoxes:
+    """For each cell that holds vectors, the box around their projections and their largest norm."""
+
+    cells: np.ndarray
+    radii: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, shards: DataFrame, n_projections: int) -> CellBoxes:
+        corners = (
+            F.array(*(extreme(F.col(name)[axis]) for axis in range(n_projections))).alias(name)
+            for name, extreme in (("low", F.min), ("high", F.max))
+        )
+        boxes = shards.groupBy("cell").agg(F.max("radius").alias("radius"), *corners).toArrow()
+        lows, highs = (_rows_of(boxes[name], n_projections) for name in ("low", "high"))
+        return cls(boxes["cell"].to_numpy(), boxes["radius"].to_numpy(), lows, highs)
+
+    def in_reach(self, centres: np.ndarray, norms: np.ndarray, floors: np.ndarray, quantile: float) -> pa.ListArray:
+        """For each query, the cells that the stopping test does not rule out. A negative floor rules out none."""
+        distances = np.zeros((len(centres), len(self.cells)))
+        for along, low, high in zip(centres.T[:, :, None], self.lows.T, self.highs.T):
+            distances += (along - along.clip(low, high)) ** 2
+        reach = _reach(np.where(floors < 0, -np.inf, floors)[:, None], norms[:, None], self.radii, quantile)
+        askers, boxes = np.nonzero(distances <= reach)
+        return pa.ListArray.from_arrays(np.searchsorted(askers, np.arange(len(centres) + 1)), self.cells[boxes])
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """A kd-tree over a whole table, built once and searched any number of times.
+
+    Its top and the cells' boxes are held in memory. ``shards`` has the packed tree of each (cell, shard, width).
+    """
+
+    top: CellTree
+    boxes: CellBoxes
+    shards: DataFrame
+    shards_per_cell: int
+    n_projections: int
+    seed: int
+
+    @classmethod
+    def build(
+        cls,
+        candidates: DataFrame,
+        n_projections: int = 12,
+        shard_rows: int = 16_384,
+        max_cells: int = 4096,
+        seed: int = 42,
+    ) -> NeighbourIndex:
+        """Index every usable (vec_id, embedding), in shards of about ``shard_rows`` at most.
+
+        Only the cuts are fitted on a sample, of about ``SAMPLE_ROWS_PER_CELL`` for each of up to ``max_cells`` cells.
+        A table too large for that many has several shards in each cell.
+        """
+        rows = _usable_vectors(candidates)
+        n_rows = max(1, rows.count())
+        depth = min((math.ceil(n_rows / shard_rows) - 1).bit_length(), max_cells.bit_length() - 1)
+        shards_per_cell = math.ceil(n_rows / 2**depth / shard_rows)
+        top = CellTree.fit(_sample_places(rows, n_rows, depth, n_projections, seed), depth)
+
+        @F.arrow_udf("long")
+        def cell_of(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+            return pa.array(top.cells(_places(ids, embeddings, n_projections, seed)))
+
+        def build_shard(tile: pa.Table) -> pa.Table:
+            cell, shard = divmod(tile["tile"][0].as_py(), shards_per_cell)
+            trees = []
+            for width, same in _by_width((tile := tile.sort_by("vec_id"))["embedding"]):
+                tree = ProjectionIndex.build(*_matrix(tile.take(same)), n_projections, seed)
+                box = {"radius": tree.radius, "low": tree.points.min(axis=0), "high": tree.points.max(axis=0)}
+                trees.append({"cell": cell, "shard": shard, "width": width, **box, "packed": tree.pack()})
+            return pa.Table.from_pylist(trees)
+
+        placed = rows.withColumn("tile", cell_of("vec_id", "embedding") * shards_per_cell + _own_shard(shards_per_cell))
+        built = group_by_tile(placed, top.n_cells * shards_per_cell).applyInArrow(
+            build_shard,
+            "cell long, shard long, width long, radius double, low array<double>, high array<double>, packed binary",
+        )
+        shards = materialize(built)
+        return cls(top, CellBoxes.of(shards, n_projections), shards, shards_per_cell, n_projections, seed)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        confidence: float = 0.98,
+        block_rows: int = 16_384,
+        tally: Tally = no_tally,
+    ) -> DataFrame:
+        """The ``nearest_neighbours`` of the ``queries``. A task serves about ``block_rows`` of them at a time."""
+        top, boxes, n_projections, seed = self.top, self.boxes, self.n_projections, self.seed
+        quantile = chi_square_quantile(confidence, n_projections)
+
+        @F.arrow_udf("long")
+        def home_of(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+            places = _places(ids, embeddings, n_projections, seed)
+            # The largest products are with the longest vectors, whatever the query's own length.
+            places[:, -1] = np.inf
+            return pa.array(top.cells(places))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pa.table(batch).to_batches(QUERIES_PER_BATCH):
+                    centres, norms = _project(part["embedding"], n_projections, seed)
+                    cells = boxes.in_reach(centres, norms, part["floor"].to_numpy(), quantile)
+                    yield part.drop_columns("cells").append_column("cells", cells)
+
+        home = {"cell": home_of("vec_id", "embedding"), "shard": _own_shard(self.shards_per_cell)}
+        asking = materialize(_usable_vectors(queries).withColumns(home))
+        found = self._visit(asking.withColumn("floor", F.lit(-math.inf)), k, quantile, block_rows, tally)
+        if top.n_cells * self.shards_per_cell > 1:
+            found = materialize(found)
+            kth_best = F.when(F.count("*") == k, F.min("score")).alias("floor")
+            floored = asking.join(found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best), "vec_id", "left")
+            floored = floored.select(
+                "vec_id",
+                "embedding",
+                F.coalesce("floor", F.lit(-math.inf)).alias("floor"),
+                F.struct("cell", "shard").alias("home"),
+                F.lit(None).cast("array<long>").alias("cells"),
+            )
+            visits = (
+                floored.mapInArrow(route, floored.schema)
+                .withColumn("cell", F.explode("cells"))
+                .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards_per_cell - 1))))
+                .where(F.struct("cell", "shard") != F.col("home"))
+            )
+            found = found.union(self._visit(visits, k, quantile, block_rows, tally))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def _visit(self, visits: DataFrame, k: int, quantile: float, block_rows: int, tally: Tally) -> DataFrame:
+        """Search the (cell, shard) of each query in ``visits``. A shard is copied once for each block of visitors."""
+        n_projections, seed = self.n_projections, self.seed
+        n_visits = dict(visits.groupBy("cell").count().collect())
+        per_shard = np.array([n_visits.get(cell, 0) for cell in range(self.top.n_cells)]) / self.shards_per_cell
+        counts = np.ceil(per_shard / block_rows).astype(np.int64)
+        n_blocks, first_block = (
+            F.get(constant(values.tolist(), "array<long>"), F.col("cell").cast("int"))
+            for values in (counts, counts.cumsum() - counts)
+        )
+
+        def tile_of(block: Column) -> Column:
+            return ((first_block + block) * self.shards_per_cell + F.col("shard")).alias("tile")
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            found, trees = [_FOUND.empty_table()], tile.filter(tile["packed"].is_valid())
+            for width, packed in zip(trees["width"].to_pylist(), trees["packed"]):
+                tree = ProjectionIndex.unpack(packed.as_py(), n_projections, seed)
+                asked = tile.filter(pc.equal(pc.list_value_length(tile["embedding"]), width)).sort_by("vec_id")
+                for start in range(0, len(asked), QUERIES_PER_BATCH):
+                    part = asked.slice(start, QUERIES_PER_BATCH)
+                    found.append(tree.search(*_matrix(part), k, quantile, part["floor"].to_numpy(), tally))
+            return pa.concat_tables(found)
+
+        guests = visits.select("vec_id", "embedding", "floor", tile_of(F.pmod(F.hash("vec_id"), n_blocks)))
+        copies = self.shards.where(n_blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        hosts = copies.select("width", "packed", tile_of(F.col("block")))
+        n_tiles = int(counts.sum()) * self.shards_per_cell
+        tiles = group_by_tile(guests.unionByName(hosts, allowMissingColumns=True), n_tiles)
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -127,64 +382,83 @@ def nearest_neighbours(
     shard_rows: int = 16_384,
     block_rows: int = 16_384,
     seed: int = 42,
+    tally: Tally = no_tally,
 ) -> DataFrame:
     """For each query, about the ``k`` candidates with the largest inner product, other than the query's own id.
 
     Both tables have a ``vec_id`` and an ``embedding``; other columns are ignored. Each true neighbour is found
     with a probability of at least ``confidence``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact
-    ``score``. Ties go to the smaller ``vec_id``, and with ``k`` or fewer candidates all are returned.
+    ``score``. Ties go to the smaller ``vec_id``, and with ``k`` or fewer candidates all are returned. ``tally``,
+    such as the ``add`` of an accumulator, is told how many pairs of whole vectors were multiplied.
 
     A row takes no part if its id or vector is null, or its vector is zero or holds a null, NaN or infinity.
     A repeated id counts once, with the vector that sorts first. Only vectors of equal length are compared.
     If either table is empty, so is the result.
     """
-    n_blocks = max(1, math.ceil(queries.count() / block_rows))
-    n_shards = max(1, math.ceil(candidates.count() / shard_rows))
-    queries, candidates = _usable_vectors(queries), _usable_vectors(candidates)
-    block, shard = (F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (n_blocks, n_shards))
-    tiles_of_block = F.sequence(block * n_shards, (block + 1) * n_shards - 1)
-    tiles_of_shard = F.sequence(shard, shard + (n_blocks - 1) * n_shards, F.lit(n_shards))
-    asking = queries.withColumn("is_query", F.lit(True)).withColumn("tile", F.explode(tiles_of_block))
-    indexed = candidates.withColumn("is_query", F.lit(False)).withColumn("tile", F.explode(tiles_of_shard))
-    quantile = chi_square_quantile(confidence, n_projections)
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        tile = _one_row_per_id(tile)
-        widths, is_query = pc.list_value_length(tile["embedding"]).to_numpy(), tile["is_query"].to_numpy()
-        found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-        for width in np.intersect1d(widths[is_query], widths[~is_query]):
-            index = ProjectionIndex.build(*_matrix(tile.filter(~is_query & (widths == width))), n_projections, seed)
-            asked = tile.filter(is_query & (widths == width))
-            for start in range(0, len(asked), QUERIES_PER_BATCH):
-                found.append(index.search(*_matrix(asked.slice(start, QUERIES_PER_BATCH)), k, quantile))
-        return pa.concat_tables(found)
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        group_by_tile(asking.unionByName(indexed), n_blocks * n_shards)
-        .applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    index = NeighbourIndex.build(candidates, n_projections, shard_rows, seed=seed)
+    return index.search(queries, k, confidence, block_rows, tally)
 
 
 def _usable_vectors(vectors: DataFrame) -> DataFrame:
+    """One (vec_id, embedding) per id. Only the vectors of repeated ids are shuffled for that."""
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
+    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    rows, repeated = vectors.where(is_usable), Lookup(vectors.groupBy("vec_id").count().where("count > 1"))
+    if repeated.n_rows == 0:
+        return rows
+    smallest = repeated.join(rows, ["vec_id"], "left_semi").groupBy("vec_id").agg(F.min("embedding"))
+    return repeated.join(rows, ["vec_id"], "left_anti").union(smallest)
+
+
+def _own_shard(shards_per_cell: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(shards_per_cell))
+
+
+def _sample_places(rows: DataFrame, n_rows: int, depth: int, n_projections: int, seed: int) -> np.ndarray:
+    if depth == 0:
+        return np.empty((0, n_projections + 1))
+
+    @F.arrow_udf("array<double>")
+    def place_of(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+        return pa.array(list(_places(ids, embeddings, n_projections, seed)), pa.list_(pa.float64()))
+
+    stride = math.ceil(n_rows / 2**depth / SAMPLE_ROWS_PER_CELL)
+    sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(stride)) == 0)
+    return _rows_of(sample.select(place_of("vec_id", "embedding")).toArrow()[0], n_projections + 1)
+
+
+def _places(ids: pa.Array, embeddings: pa.Array, n_projections: int, seed: int) -> np.ndarray:
+    """What the top of the tree cuts: each vector's projected direction, and last the logarithm of its norm.
+
+    A tiny shift that depends on the id alone lets cuts pass through a mass of copies.
+    """
+    centres, norms = _project(embeddings, n_projections, seed)
+    shifts = ids.to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) / 2.0**80
+    return np.column_stack([centres, np.log(norms) * math.sqrt(n_projections)]) + shifts[:, None]
+
+
+def _project(embeddings: pa.Array, n_projections: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The projections of the unit vectors, and the norms. Neither depends on a row's batch, so a rerun agrees."""
+    centres, norms = np.empty((len(embeddings), n_projections)), np.empty(len(embeddings))
+    for width, same in _by_width(embeddings):
+        vectors, directions = _rows_of(embeddings.take(same), width), _directions(width, n_projections, seed)[:-1]
+        norms[same] = np.linalg.norm(vectors, axis=1)
+        centres[same] = np.vecdot(vectors[:, None], directions.T.copy()) / norms[same, None]
+    return centres, norms
+
+
+def _by_width(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    widths = pc.list_value_length(embeddings).to_numpy()
+    return ((int(width), np.flatnonzero(widths == width)) for width in np.unique(widths))
 
 
-def _one_row_per_id(tile: pa.Table) -> pa.Table:
-    """A tile's candidates and queries by ascending id. Of different vectors with one id, the smallest stays."""
-    by_id = tile.append_column("row", [np.arange(len(tile))]).group_by(["is_query", "vec_id"], use_threads=False)
-    groups = by_id.aggregate([("row", "list")]).sort_by("vec_id")["row_list"].to_pylist()
-    vectors = tile["embedding"]
-    return tile.take([min(rows, key=lambda row: vectors[row].as_py()) if rows[1:] else rows[0] for rows in groups])
+def _rows_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), width)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), _rows_of(rows["embedding"], -1)
 
 
 def search_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:

@@ -62,7 +62,9 @@ def test_token_counts(documents, tokenizer_dir):
 
 def test_nearest_neighbours(spark, small_dir):
     embeddings = spark.read.parquet(f"{small_dir}/embeddings.parquet")
-    assert_survives_lost_tasks(lambda rows: nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows), embeddings)
+    assert_survives_lost_tasks(
+        lambda rows: nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows, shard_rows=128), embeddings
+    )
 
 
 def test_ranked_search(documents):

@@ -6,7 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm.neighbours import ProjectionIndex, chi_square_quantile, nearest_neighbours, search_embeddings
+from starsift import runtime
+from starsift.llm.neighbours import (
+    NeighbourIndex,
+    ProjectionIndex,
+    chi_square_quantile,
+    nearest_neighbours,
+    search_embeddings,
+)
+
+
+def vector_table(spark, vectors: np.ndarray):
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
 
 
 def recall(found: list, ids: np.ndarray, vectors: np.ndarray, k: int) -> float:
@@ -32,15 +43,49 @@ def test_recall_over_many_tiles_with_unequal_norms(spark):
     assert recall(found.collect(), np.arange(3000), vectors, 10) > 0.95
 
 
-def test_odd_vectors_and_ties(spark):
+def test_clustered_queries_visit_few_cells_and_multiply_few_vectors(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASKS_PER_CORE", 1)
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(160, 32))[random.integers(160, size=8000)] + random.normal(0, 0.05, (8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows, n_products, n_visits = vector_table(spark, vectors), spark.sparkContext.accumulator(0), []
+    visit = NeighbourIndex._visit
+    monkeypatch.setattr(NeighbourIndex, "_visit", lambda *args: n_visits.append(args[1].count()) or visit(*args))
+    found = nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows, 10, shard_rows=250, tally=n_products.add)
+    assert recall(found.collect(), np.arange(8000), vectors, 10) > 0.95
+    assert 400 * 10 < n_products.value < 0.1 * 400 * 8000
+    assert sum(n_visits) < 0.3 * 400 * 32
+
+
+@pytest.mark.parametrize("max_cells", [8, 2])
+def test_a_mass_of_copies_fills_shards_of_bounded_size_and_ties_by_id(spark, max_cells):
+    vectors = np.random.default_rng(4).normal(size=(2400, 8))
+    vectors[::3] = 5
+    rows = vector_table(spark, vectors)
+    index = NeighbourIndex.build(rows, shard_rows=300, max_cells=max_cells)
+    held = [ProjectionIndex.unpack(row.packed, 12, 42).ids for row in index.shards.collect()]
+    assert sorted(np.concatenate(held)) == list(range(2400))
+    assert max(map(len, held)) < 450
+    found = index.search(rows.where(F.col("vec_id").isin(3, 2397)), k=3).drop("score")
+    assert sorted(found.collect()) == [(3, 1, 0), (3, 2, 6), (3, 3, 9), (2397, 1, 0), (2397, 2, 3), (2397, 3, 6)]
+
+
+@pytest.mark.parametrize("shard_rows", [100, 1])
+def test_odd_vectors_and_ties(spark, shard_rows):
     vectors = [
         (0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [2.0, 5.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (5, [-1.0, 0.0]),
         (1, None), (2, [0.0, 0.0]), (3, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [None, 1.0]), (8, []),
         (10, [1.0, 1.0, 1.0]), (None, [3.0, 3.0]), (9, [7.0, 0.0]),
     ]
     rows = spark.createDataFrame(vectors, "vec_id long, embedding array<float>").withColumn("tile", F.lit("extra"))
-    found = nearest_neighbours(rows.where(F.col("vec_id").isin(0, 1, 2, 10)), rows)
+    found = nearest_neighbours(rows.where(F.col("vec_id").isin(0, 1, 2, 10)), rows, shard_rows=shard_rows)
     assert sorted(found.collect()) == [(0, 1, 4, 2.0), (0, 2, 9, 2.0), (0, 3, 5, -1.0)]
+    assert nearest_neighbours(rows.limit(0), rows, shard_rows=shard_rows).isEmpty()
+
+
+def test_an_empty_index(spark):
+    rows = vector_table(spark, np.eye(2))
+    assert nearest_neighbours(rows, rows.limit(0)).isEmpty()
     assert nearest_neighbours(rows.limit(0), rows.limit(0)).isEmpty()
 
 
