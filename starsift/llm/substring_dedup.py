@@ -4,10 +4,12 @@ Streaming every document through every shard would be quadratic, so the job firs
 
 1. Equal hashes of word windows give *leads*: this stretch of a document may repeat that stretch of an earlier one.
 2. The earlier stretches are dealt out into reference shards of bounded size, and each becomes a suffix automaton.
-3. The automata are sent to the later stretches, which stream through them for their matching statistics.
+3. The later stretches stream through the automata for their matching statistics. The automata are broadcast while
+   they fit the limit for that; beyond it, each stays in the task that built it, and its stretches come to it.
 4. Maximal matches of at least the threshold length are cut out of the documents.
 
 Hashes only route text. A word is removed only where an automaton has matched the words themselves.
+Whole texts are shuffled once at most, and not at all while the leads and the spans can be broadcast.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import blocks, filter_elements, split_words
-from starsift.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, join_lookup
-from starsift.runtime import materialize
+from starsift.operators.joins import Lookup, SaltedRows, broadcast_limit, join_lookup
+from starsift.runtime import group_by_tile, materialize
 
 # The text whose windows are hashed and dealt out together. More of it gives fuller parcels.
 HASHED_BLOCK_BYTES = 3 << 20
@@ -38,10 +40,13 @@ STRETCH_WORDS = 2048
 LEADS_PER_SOURCE = 256
 # An automaton of n words has at most 2n states of 24 bytes and 3n edges of 16 bytes.
 AUTOMATON_BYTES_PER_WORD = 96
+SHARDS_PER_TASK = 4
 
 _WINDOW_COLUMNS = ["hash", "doc_id", "start", "length"]
 _LEAD_COLUMNS = ["doc_id", "start", "length", "source_id", "source_start"]
 _PARCELS = "bucket long, holds_leads boolean, columns array<binary>"
+_PASSAGES = "tile long, is_reference boolean, doc_id long, text_hash long, start long, n_words long, words binary"
+_MATCHES = "doc_id long, text_hash long, start long, end long"
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,10 +74,20 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 13, sizes: Task
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     ordered_texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     leads = materialize(_find_leads(ordered_texts.drop("text_hash"), min_words, sizes))
-    passages = materialize(_cut_passages(ordered_texts, leads, sizes.shard_words))
-    spans = _match_passages(passages, min_words).groupBy("doc_id", "text_hash")
-    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return join_lookup(texts, spans, ["doc_id", "text_hash"], "left").mapInArrow(
+    lead_words = F.col("end") - F.col("start") + F.col("source_end") - F.col("source_start")
+    n_shards = math.ceil((leads.agg(F.sum(lead_words)).first()[0] or 1) / sizes.shard_words)
+    wanted = Lookup(_stretches_by_document(leads, n_shards))
+    if wanted.is_small:
+        passages = materialize(wanted.join(texts, ["doc_id"]).mapInArrow(_cut_passages, _PASSAGES))
+        match = _match_by_broadcast if _automata_fit_broadcast(passages) else _match_in_place
+        marked = join_lookup(texts, _spans_by_document(match(passages, n_shards, min_words)), ["doc_id"], "left")
+    else:
+        # Both are left joins in one plan, with no checkpoint between them, so they share one shuffle of the texts.
+        placed = SaltedRows(texts, ["doc_id"])
+        passages = placed.join(wanted.table, "left").mapInArrow(_cut_passages, _PASSAGES)
+        marked = placed.join(_spans_by_document(_match_in_place(passages, n_shards, min_words)), "left")
+    own_spans = F.filter("spans", lambda span: span["text_hash"] == F.col("text_hash"))
+    return marked.select("doc_id", "text", own_spans.alias("spans")).mapInArrow(
         _remove_spans,
         "doc_id long, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, "
         "kept_text string",
@@ -92,7 +107,7 @@ def _find_leads(texts: DataFrame, min_words: int, sizes: TaskSizes) -> DataFrame
 
     def hash_and_deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, HASHED_BLOCK_BYTES):
-            windows, leads = _link_windows(_hash_windows(block, min_words))
+            windows, leads = _link_windows(_hash_windows(block.sort_by("doc_id"), min_words))
             yield from _pack_parcels(windows, leads, first_bits, bucket_bits).to_batches()
 
     def deal_on(bucket: pa.Table) -> pa.Table:
@@ -173,11 +188,14 @@ def _pack_parcels(windows: pd.DataFrame, leads: pd.DataFrame, hash_bits: int, bu
     buckets, columns = buckets[order], [windows[name].to_numpy()[order] for name in _WINDOW_COLUMNS]
     bounds = [*np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets)]
     codec = zstandard.ZstdCompressor(level=1)
-    contents = [[_compress(column[start:end], codec) for column in columns] for start, end in pairwise(bounds)]
+    contents = [
+        [_pack_column(name, column[start:end], codec) for name, column in zip(_WINDOW_COLUMNS, columns)]
+        for start, end in pairwise(bounds)
+    ]
     return pa.table({
         "bucket": np.r_[buckets[bounds[:-1]], salt % 2**bucket_bits],
         "holds_leads": [False] * len(contents) + [True],
-        "columns": [*contents, [_compress(leads[name], codec) for name in _LEAD_COLUMNS]],
+        "columns": [*contents, [_pack_column(name, leads[name].to_numpy(), codec) for name in _LEAD_COLUMNS]],
     })
 
 
@@ -187,13 +205,23 @@ def _open_parcels(bucket: pa.Table) -> tuple[pd.DataFrame, pd.DataFrame]:
 
     def contents(holds_leads: bool, names: list[str]) -> pd.DataFrame:
         parcels = bucket["columns"].filter(pc.equal(bucket["holds_leads"], holds_leads)).to_pylist()
-        parts = [[_decompress(column, codec) for column in parcel] for parcel in parcels]
+        parts = [[_unpack_column(name, column, codec) for name, column in zip(names, parcel)] for parcel in parcels]
         return pd.DataFrame(np.hstack([np.empty((len(names), 0), np.int64), *parts]).T, columns=names)
 
     windows, leads = _link_windows(contents(False, _WINDOW_COLUMNS))
     return windows, pd.concat([leads, contents(True, _LEAD_COLUMNS)])
 
 
+def _pack_column(name: str, values: np.ndarray, codec: zstandard.ZstdCompressor) -> bytes:
+    """Windows lie in the order of their documents, so the steps between the ids are shorter than the ids."""
+    return _compress(np.diff(values, prepend=0) if name == "doc_id" else values, codec)
+
+
+def _unpack_column(name: str, packed: bytes, codec: zstandard.ZstdDecompressor) -> np.ndarray:
+    values = _decompress(packed, codec)
+    return values.cumsum() if name == "doc_id" else values
+
+
 def _compress(numbers: Sequence[int], codec: zstandard.ZstdCompressor) -> bytes:
     """Bytes of equal significance are stored together, so that the unused high ones cost nothing."""
     return codec.compress(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
@@ -203,37 +231,39 @@ def _decompress(packed: bytes, codec: zstandard.ZstdDecompressor) -> np.ndarray:
     return np.frombuffer(codec.decompress(packed), np.uint8).reshape(8, -1).T.ravel().view("<i8")
 
 
-def _cut_passages(texts: DataFrame, leads: DataFrame, shard_words: int) -> DataFrame:
-    """The words at both ends of every lead, marked with the shard in which they will meet."""
-    lead_words = F.col("end") - F.col("start") + F.col("source_end") - F.col("source_start")
-    n_shards = math.ceil((leads.agg(F.sum(lead_words)).first()[0] or 1) / shard_words)
+def _stretches_by_document(leads: DataFrame, n_shards: int) -> DataFrame:
+    """For each document, its ``stretches`` at either end of a lead, marked with the shard in which the ends meet."""
     leads = leads.withColumn("shard", F.pmod(F.xxhash64("source_id", "source_stretch"), F.lit(n_shards)))
     later = leads.select("doc_id", "shard", F.lit(False).alias("is_reference"), "start", "end")
     earlier = leads.select("source_id", "shard", F.lit(True), "source_start", "source_end")
     stretch = F.struct("shard", "is_reference", "start", "end")
-    wanted = later.union(earlier).groupBy("doc_id").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            passages = []
-            for document in block.to_pylist():
-                words = document["text"].encode().split()
-                for shard, is_reference, start, end in _merge_overlaps(document["stretches"]):
-                    passages.append({
-                        "shard": shard,
-                        "is_reference": is_reference,
-                        "doc_id": document["doc_id"],
-                        "text_hash": document["text_hash"],
-                        "start": start,
-                        "n_words": end - start,
-                        "words": b" ".join(words[start:end]),
-                    })
+    return later.union(earlier).groupBy("doc_id").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
+
+
+def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the documents' ``stretches``. A task cuts a repeated row once, so that it fills no shard."""
+    seen = set()
+    has_stretches = pc.field("stretches").is_valid() & pc.field("text").is_valid()
+    for block in blocks(part for batch in batches for part in pa.table(batch).filter(has_stretches).to_batches()):
+        passages = []
+        for document in block.to_pylist():
+            if (row := (document["doc_id"], document["text_hash"])) in seen:
+                continue
+            seen.add(row)
+            words = document["text"].encode().split()
+            for shard, is_reference, start, end in _merge_overlaps(document["stretches"]):
+                passages.append({
+                    "tile": shard,
+                    "is_reference": is_reference,
+                    "doc_id": document["doc_id"],
+                    "text_hash": document["text_hash"],
+                    "start": start,
+                    "n_words": end - start,
+                    "words": b" ".join(words[start:end]),
+                })
+        if passages:
             yield pa.RecordBatch.from_pylist(passages)
 
-    return join_lookup(texts, wanted, ["doc_id"]).mapInArrow(
-        cut, "shard long, is_reference boolean, doc_id long, text_hash long, start long, n_words long, words binary"
-    )
-
 
 def _merge_overlaps(stretches: list[dict]) -> list[list]:
     merged = []
@@ -325,43 +355,60 @@ class SuffixAutomaton:
         return cls(codes, dict(zip(keys, targets)), *states)
 
 
-def _match_passages(passages: DataFrame, min_words: int) -> DataFrame:
-    """The maximal matches (doc_id, text_hash, start, end) of the later passages in their shards' automata."""
+def _automata_fit_broadcast(passages: DataFrame) -> bool:
+    size_bound = F.sum((F.col("n_words") + 1) * AUTOMATON_BYTES_PER_WORD + F.octet_length("words"))
+    return (passages.where("is_reference").agg(size_bound).first()[0] or 0) <= broadcast_limit(passages.sparkSession)
+
+
+def _match_by_broadcast(passages: DataFrame, n_shards: int, min_words: int) -> DataFrame:
+    """The maximal matches of the later passages in their shards' automata, all of which go to every executor."""
 
     def build(shard: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.build(zip(shard["doc_id"].to_pylist(), shard["words"].to_pylist()))
-        return pa.table({"shard": shard["shard"][:1], "automaton": [automaton.pack()]})
+        automaton = SuffixAutomaton.build(set(_rows(shard, "doc_id", "words")))
+        return pa.table({"tile": shard["tile"][:1], "automaton": [automaton.pack()]})
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, later_passages in zip(batch["automaton"], batch["passages"]):
-                automaton, spans = SuffixAutomaton.unpack(packed.as_py()), []
-                for doc_id, text_hash, start, words in map(dict.values, later_passages.as_py()):
-                    lengths = np.array([*automaton.matching_statistics(words.split(), doc_id), 0])
-                    ends = np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1])) + 1
-                    spans += [(doc_id, text_hash, start + end - lengths[end - 1], start + end) for end in ends]
-                columns = np.array(spans, np.int64).reshape(-1, 4).T
-                yield pa.record_batch(list(columns), ["doc_id", "text_hash", "start", "end"])
-
-    # Dropping duplicates ahead of the shuffle keeps a row that is repeated many times from filling a shard.
+            for packed, later in zip(batch["automaton"], batch["passages"]):
+                automaton = SuffixAutomaton.unpack(packed.as_py())
+                yield _maximal_matches(automaton, map(dict.values, later.as_py()), min_words)
+
+    shards = group_by_tile(passages.where("is_reference"), n_shards)
+    automata = shards.applyInArrow(build, "tile long, automaton array<binary>")
     passage = F.struct("doc_id", "text_hash", "start", "words")
-    references = passages.where(F.col("is_reference"))
-    automata = (
-        references.groupBy("shard")
-        .agg(F.collect_set(F.struct("doc_id", "words")).alias("passages"))
-        .select("shard", F.inline("passages"))
-        .groupBy("shard")
-        .applyInArrow(build, "shard long, automaton array<binary>")
-    )
-    streams = passages.where(~F.col("is_reference")).groupBy("shard").agg(F.collect_set(passage).alias("passages"))
+    streams = passages.where(~F.col("is_reference")).groupBy("tile").agg(F.collect_set(passage).alias("passages"))
+    return streams.join(F.broadcast(automata), "tile").mapInArrow(stream, _MATCHES)
 
-    # While all automata fit the broadcast limit, every executor gets them all. Beyond it, each goes only to
-    # the task that holds its shard's stream.
-    size_bound = F.sum((F.col("n_words") + 1) * AUTOMATON_BYTES_PER_WORD + F.octet_length("words"))
-    limit = int(passages.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if (references.agg(size_bound).first()[0] or 0) <= limit:
-        automata = F.broadcast(automata)
-    return streams.join(automata, "shard").mapInArrow(stream, "doc_id long, text_hash long, start long, end long")
+
+def _match_in_place(passages: DataFrame, n_shards: int, min_words: int) -> DataFrame:
+    """The same matches for automata of any total size: each is used in the task that builds it, and never travels."""
+
+    def build_and_stream(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        references, later = set(), set()
+        for batch in shard:
+            references.update(_rows(batch.filter(batch["is_reference"]), "doc_id", "words"))
+            later.update(_rows(batch.filter(pc.invert(batch["is_reference"])), "doc_id", "text_hash", "start", "words"))
+        yield _maximal_matches(SuffixAutomaton.build(references), sorted(later), min_words)
+
+    return group_by_tile(passages, n_shards, SHARDS_PER_TASK).applyInArrow(build_and_stream, _MATCHES)
+
+
+def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_pylist() for name in names))
+
+
+def _maximal_matches(automaton: SuffixAutomaton, passages: Iterable[Iterable], min_words: int) -> pa.RecordBatch:
+    """The (doc_id, text_hash, start, end) that (doc_id, text_hash, start, words) share with earlier documents."""
+    spans = []
+    for doc_id, text_hash, start, words in passages:
+        lengths = np.array([*automaton.matching_statistics(words.split(), doc_id), 0])
+        ends = np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1])) + 1
+        spans += [(doc_id, text_hash, start + end - lengths[end - 1], start + end) for end in ends]
+    return pa.record_batch(list(np.array(spans, np.int64).reshape(-1, 4).T), ["doc_id", "text_hash", "start", "end"])
+
+
+def _spans_by_document(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

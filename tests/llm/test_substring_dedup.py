@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -26,7 +27,9 @@ def brute_force(documents: list[tuple], width: int) -> list[tuple]:
     return results
 
 
-def test_odd_documents_match_brute_force(spark, odd_corpus, odd_rows):
+@pytest.mark.parametrize("limit", [64 << 20, 20_000, -1], ids=["all broadcast", "leads broadcast", "none broadcast"])
+def test_odd_documents_match_brute_force(spark, configure, odd_corpus, odd_rows, limit):
+    configure("starsift.join.broadcastBytes", limit)
     expected = [
         (doc_id, n_words, len(removed), hashlib.sha256(kept.encode()).hexdigest())
         for doc_id, n_words, removed, kept in brute_force([(row["doc_id"], row["text"]) for row in odd_rows], 13)
@@ -51,7 +54,23 @@ def test_many_shards_and_shuffles_without_broadcasts(spark, as_if_large):
     assert Counter(actual) == Counter(brute_force(documents, 6))
 
 
-def test_an_empty_table(spark, empty_corpus):
+def test_large_inputs_shuffle_their_texts_once(spark, odd_corpus, as_if_large):
+    report = deduplicate_substrings(spark, odd_corpus)
+    report.collect()
+    executed = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet") == 1
+
+
+def test_a_hot_id_and_a_mass_of_null_ids_are_salted(spark, as_if_large):
+    documents = [(1, "a b c d")] + [(2, "x a b c"), (2, "b c d y"), (2, None), (None, "a b c"), (3, "x a b y")] * 20
+    found = remove_repeated_spans(spark.createDataFrame(documents, "doc_id long, text string"), 3)
+    expected = Counter((doc_id, kept) for doc_id, _, _, kept in brute_force(documents, 3))
+    assert Counter(map(tuple, found.select("doc_id", "kept_text").collect())) == expected
+
+
+@pytest.mark.parametrize("limit", [64 << 20, -1])
+def test_an_empty_table(spark, configure, empty_corpus, limit):
+    configure("starsift.join.broadcastBytes", limit)
     assert deduplicate_substrings(spark, empty_corpus).isEmpty()
 
 
