@@ -398,12 +398,18 @@ def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
 
 
 def _maximal_matches(automaton: SuffixAutomaton, passages: Iterable[Iterable], min_words: int) -> pa.RecordBatch:
-    """The (doc_id, text_hash, start, end) that (doc_id, text_hash, start, words) share with earlier documents."""
+    """The (doc_id, text_hash, start, end) that (doc_id, text_hash, start, words) share with earlier documents.
+
+    Repetitive text has a maximal match at almost every word, so those that touch are joined at once.
+    """
     spans = []
     for doc_id, text_hash, start, words in passages:
         lengths = np.array([*automaton.matching_statistics(words.split(), doc_id), 0])
         ends = np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1])) + 1
-        spans += [(doc_id, text_hash, start + end - lengths[end - 1], start + end) for end in ends]
+        starts = ends - lengths[ends - 1]
+        is_first = starts > np.r_[-1, ends][:-1]
+        joined = zip(start + starts[is_first], start + ends[np.roll(is_first, -1)])
+        spans += [(doc_id, text_hash, *span) for span in joined]
     return pa.record_batch(list(np.array(spans, np.int64).reshape(-1, 4).T), ["doc_id", "text_hash", "start", "end"])
 
 
