@@ -7,12 +7,14 @@ Most near pairs then lie within a cell, and the work between cells is mostly to
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.functions import bounds, postings
@@ -26,6 +28,8 @@ from starsift.runtime import group_by_tile, materialize
 _FEW_CELLS, _SMALL_CELL_ROWS = 8, 2048
 # A row's position packs two terms and a hash of its key into the 53 bits that a double holds exactly.
 _TERM_VALUES, _HASH_VALUES = 1 << 12, 1 << 28
+# The most bytes of compressed cells that travel together. A task holds two such teams, and opens two cells at a time.
+TEAM_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,8 @@ class Cells:
         """Distinct (key, neighbour, similarity) of different rows that are sure to include every row's ``k`` best.
 
         A first pass searches each cell, which gives every row a floor. Then every two cells meet, each as one
-        compressed value, and only pairs whose bound reaches a floor are multiplied.
+        compressed value, and only pairs whose bound reaches a floor are multiplied. Cells travel in teams, so
+        a cell is shuffled once for each team rather than once for each other cell.
         """
         schema = f"{self.pair_fields}, similarity double"
         cells = group_by_tile(self.rows.withColumnRenamed("cell", "tile"), self.n_cells)
@@ -69,16 +74,18 @@ class Cells:
             whole = pa.table({"block": cell["tile"][:1], "packed": [_packed(floored)]})
             return pa.concat_tables([pairs, whole], promote_options="default")
 
-        def search_each_other(tile: pa.Table) -> pa.Table:
-            left, right = (pa.ipc.open_stream(cell.as_buffer()).read_all() for cell in tile["packed"])
-            return bounds.improving_pairs(left, right, k, tally)
+        def search_each_other(meeting: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            present = pa.Table.from_batches(list(meeting)).sort_by("block")
+            teams = present["team"].to_pylist()
+            is_one_team = len(set(teams)) == 1
+            for first, second in combinations(range(len(present)), 2):
+                if is_one_team or teams[first] != teams[second]:
+                    left, right = (_unpacked(present["packed"][place]) for place in (first, second))
+                    yield from bounds.improving_pairs(left, right, k, tally).to_batches()
 
         first_pass = materialize(cells.applyInArrow(search_own_cell, f"{schema}, block long, packed binary"))
         packed = first_pass.where(F.col("block").isNotNull()).select("block", "packed")
-        filled = packed.agg(F.collect_list("block")).first()[0]
-        dealt = packed.withColumn("partner", F.explode(constant(filled, "array<bigint>"))).where("block != partner")
-        meetings = dealt.withColumn("tile", _triangle(F.greatest("block", "partner") - 1) + F.least("block", "partner"))
-        better = group_by_tile(meetings, math.comb(self.n_cells, 2)).applyInArrow(search_each_other, schema)
+        better = _meetings_of_teams(packed, self.n_cells).applyInArrow(search_each_other, schema)
         return first_pass.where(F.col("block").isNull()).select(better.columns).union(better)
 
     def verify_reachable(self, threshold: float, verify: tiles.Compare, schema: str) -> DataFrame:
@@ -112,6 +119,24 @@ class Cells:
         return group_by_tile(dealt, int(n_chunks.sum())).applyInArrow(run, schema)
 
 
+def _meetings_of_teams(packed: DataFrame, n_cells: int) -> GroupedData:
+    """Deal the cells into teams, and group them once for each team alone and once for every two teams.
+
+    Teams are as large as ``TEAM_BYTES`` allows, as long as that leaves about two meetings for each core.
+    """
+    largest = packed.agg(F.max(F.octet_length("packed"))).first()[0]
+    enough_for_cores = math.isqrt(4 * packed.sparkSession.sparkContext.defaultParallelism)
+    n_teams = max(math.ceil(n_cells / max(1, TEAM_BYTES // largest)), min(n_cells, enough_for_cores))
+    meetings = (
+        packed.withColumn("team", F.col("block") % n_teams)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_teams - 1))))
+        .withColumn("tile", _triangle(F.greatest("team", "partner")) + F.least("team", "partner"))
+    )
+    has_several_cells = F.col("team") + n_teams < n_cells
+    needed = meetings.where((F.col("team") != F.col("partner")) | has_several_cells)
+    return group_by_tile(needed, math.comb(n_teams + 1, 2))
+
+
 def _position() -> Column:
     """Where a row lies in the order that is cut into cells: by its heaviest term, its next one, and then by chance."""
 
@@ -184,3 +209,7 @@ def _packed(block: pa.Table) -> bytes:
     with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(block)
     return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all()

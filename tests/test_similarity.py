@@ -154,6 +154,24 @@ def test_the_share_of_full_products_falls_as_the_table_grows(spark, monkeypatch)
     assert shares == sorted(shares, reverse=True) and shares[-1] < 0.5
 
 
+@pytest.mark.parametrize(("team_bytes", "n_copies"), [(1 << 20, 4), (1, 11)], ids=["teams", "cells too large"])
+def test_a_cell_is_shuffled_once_for_each_team_and_meets_every_other(spark, monkeypatch, team_bytes, n_copies):
+    shuffled = []
+
+    def group_and_count(rows, n_tiles):
+        shuffled.append(rows.count())
+        return runtime.group_by_tile(rows, n_tiles)
+
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(runtime, "MAX_TASKS_PER_CORE", 1)
+    monkeypatch.setattr("starsift.operators.cells.TEAM_BYTES", team_bytes)
+    monkeypatch.setattr("starsift.operators.cells.group_by_tile", group_and_count)
+    matrix = word_counts(120)
+    found = similarity.nearest_neighbours(sparse_table(spark, matrix), 119)
+    assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 119))
+    assert shuffled == [120, 12 * n_copies]
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_postings_keep_most_vectors_in_their_cell(spark, monkeypatch, request, is_large):
     if is_large:
