@@ -7,7 +7,8 @@ by that distribution, a better neighbour would almost surely have been met alrea
 
 The top of the kd-tree partitions the table: it cuts the projections into *cells*, and each cell's own tree is built
 once, by a task. A query searches its home cell first. The k-th best score there is its *floor*, and it is then sent
-only to the cells that the same test cannot rule out at that floor.
+only to the cells that the same test cannot rule out at that floor: to the nearest few, which may raise the floor, and
+then to the others.
 
 How much this prunes depends on the data. Where a vector's neighbours are far nearer than the other vectors, few cells
 are visited and few vectors verified. Where all vectors are about equally far apart, no projection tells them apart,
@@ -25,12 +26,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.bounds import Tally, no_tally
 from starsift.functions.columns import constant
 from starsift.operators.joins import Lookup
+from starsift.operators.ordering import top_per_group
 from starsift.runtime import group_by_tile, materialize
 
 LEAF_POINTS = 128
@@ -38,6 +40,8 @@ QUERIES_PER_BATCH = 1024
 PAIRS_PER_BATCH = 128
 # The cuts between cells are fitted on about this many projections for each cell.
 SAMPLE_ROWS_PER_CELL = 128
+# A query beside a cut may have its neighbours beyond it. So it visits this many nearest cells before any further one.
+NEAR_CELLS = 4
 # If queries meet more than this share of a leaf's points, one matrix product is quicker than a product for each pair.
 DENSE_SHARE = 1 / 8
 
@@ -226,14 +230,21 @@ class CellBoxes:
         lows, highs = (_rows_of(boxes[name], n_projections) for name in ("low", "high"))
         return cls(boxes["cell"].to_numpy(), boxes["radius"].to_numpy(), lows, highs)
 
-    def in_reach(self, centres: np.ndarray, norms: np.ndarray, floors: np.ndarray, quantile: float) -> pa.ListArray:
-        """For each query, the cells that the stopping test does not rule out. A negative floor rules out none."""
+    def in_reach(
+        self, centres: np.ndarray, norms: np.ndarray, floors: np.ndarray, quantile: float, ranks: slice
+    ) -> pa.ListArray:
+        """For each query, the cells at these ``ranks`` of nearness that the stopping test does not rule out.
+
+        A negative floor rules out none.
+        """
         distances = np.zeros((len(centres), len(self.cells)))
         for along, low, high in zip(centres.T[:, :, None], self.lows.T, self.highs.T):
             distances += (along - along.clip(low, high)) ** 2
         reach = _reach(np.where(floors < 0, -np.inf, floors)[:, None], norms[:, None], self.radii, quantile)
-        askers, boxes = np.nonzero(distances <= reach)
-        return pa.ListArray.from_arrays(np.searchsorted(askers, np.arange(len(centres) + 1)), self.cells[boxes])
+        boxes = distances.argsort(kind="stable")[:, ranks]
+        askers, places = np.nonzero(np.take_along_axis(distances <= reach, boxes, axis=1))
+        offsets = np.searchsorted(askers, np.arange(len(centres) + 1))
+        return pa.ListArray.from_arrays(offsets, self.cells[boxes[askers, places]])
 
 
 @dataclass(frozen=True)
@@ -300,7 +311,7 @@ class NeighbourIndex:
         tally: Tally = no_tally,
     ) -> DataFrame:
         """The ``nearest_neighbours`` of the ``queries``. A task serves about ``block_rows`` of them at a time."""
-        top, boxes, n_projections, seed = self.top, self.boxes, self.n_projections, self.seed
+        top, n_projections, seed = self.top, self.n_projections, self.seed
         quantile = chi_square_quantile(confidence, n_projections)
 
         @F.arrow_udf("long")
@@ -310,36 +321,36 @@ class NeighbourIndex:
             places[:, -1] = np.inf
             return pa.array(top.cells(places))
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in pa.table(batch).to_batches(QUERIES_PER_BATCH):
-                    centres, norms = _project(part["embedding"], n_projections, seed)
-                    cells = boxes.in_reach(centres, norms, part["floor"].to_numpy(), quantile)
-                    yield part.drop_columns("cells").append_column("cells", cells)
-
         home = {"cell": home_of("vec_id", "embedding"), "shard": _own_shard(self.shards_per_cell)}
         asking = materialize(_usable_vectors(queries).withColumns(home))
         found = self._visit(asking.withColumn("floor", F.lit(-math.inf)), k, quantile, block_rows, tally)
-        if top.n_cells * self.shards_per_cell > 1:
-            found = materialize(found)
-            kth_best = F.when(F.count("*") == k, F.min("score")).alias("floor")
-            floored = asking.join(found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best), "vec_id", "left")
-            floored = floored.select(
-                "vec_id",
-                "embedding",
-                F.coalesce("floor", F.lit(-math.inf)).alias("floor"),
-                F.struct("cell", "shard").alias("home"),
-                F.lit(None).cast("array<long>").alias("cells"),
-            )
-            visits = (
-                floored.mapInArrow(route, floored.schema)
-                .withColumn("cell", F.explode("cells"))
-                .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards_per_cell - 1))))
-                .where(F.struct("cell", "shard") != F.col("home"))
-            )
-            found = found.union(self._visit(visits, k, quantile, block_rows, tally))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        for ranks in (slice(0, NEAR_CELLS), slice(NEAR_CELLS, None)):
+            if top.n_cells * self.shards_per_cell > 1 and ranks.start < len(self.boxes.cells):
+                found = materialize(_ranked(found, k))
+                floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+                visits = self._route(asking.join(floors, "vec_id", "left"), quantile, ranks)
+                found = found.drop("rank").union(self._visit(visits, k, quantile, block_rows, tally))
+        return _ranked(found, k)
+
+    def _route(self, floored: DataFrame, quantile: float, ranks: slice) -> DataFrame:
+        """Repeat each query for the (cell, shard) in its reach at these ``ranks``, other than its home."""
+        boxes, n_projections, seed = self.boxes, self.n_projections, self.seed
+
+        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pa.table(batch).to_batches(QUERIES_PER_BATCH):
+                    centres, norms = _project(part["embedding"], n_projections, seed)
+                    cells = boxes.in_reach(centres, norms, part["floor"].to_numpy(), quantile, ranks)
+                    yield part.append_column("cells", cells)
+
+        floor = F.coalesce("floor", F.lit(-math.inf)).alias("floor")
+        queries = floored.select("vec_id", "embedding", floor, F.struct("cell", "shard").alias("home"))
+        return (
+            queries.mapInArrow(add_cells, f"{queries.schema.toDDL()}, cells array<long>")
+            .withColumn("cell", F.explode("cells"))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shards_per_cell - 1))))
+            .where(F.struct("cell", "shard") != F.col("home"))
+        )
 
     def _visit(self, visits: DataFrame, k: int, quantile: float, block_rows: int, tally: Tally) -> DataFrame:
         """Search the (cell, shard) of each query in ``visits``. A shard is copied once for each block of visitors."""
@@ -399,6 +410,11 @@ def nearest_neighbours(
     return index.search(queries, k, confidence, block_rows, tally)
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
 def _usable_vectors(vectors: DataFrame) -> DataFrame:
     """One (vec_id, embedding) per id. Only the vectors of repeated ids are shuffled for that."""
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))

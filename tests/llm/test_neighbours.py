@@ -53,6 +53,7 @@ def test_clustered_queries_visit_few_cells_and_multiply_few_vectors(spark, monke
     monkeypatch.setattr(NeighbourIndex, "_visit", lambda *args: n_visits.append(args[1].count()) or visit(*args))
     found = nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows, 10, shard_rows=250, tally=n_products.add)
     assert recall(found.collect(), np.arange(8000), vectors, 10) > 0.95
+    assert n_visits[0] == 400 and len(n_visits) == 3
     assert 400 * 10 < n_products.value < 0.1 * 400 * 8000
     assert sum(n_visits) < 0.3 * 400 * 32
 
