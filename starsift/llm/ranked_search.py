@@ -4,7 +4,8 @@
 2. The queries are dealt into blocks. Each block is mined for sets of terms that several queries share, which gives a
    directed acyclic graph: a node adds up some terms and some earlier nodes, and the last nodes are the queries.
 3. Each shard of the postings is taken through each block's graph. A shared node's partial scores are materialised
-   once, and added wherever they are needed. Only a query's best documents leave the task.
+   once, and added wherever they are needed. Only a query's best documents leave the task. The graphs travel in teams,
+   so a shard is shuffled and opened once for each team, not for each block.
 
 Scores are whole numbers, so the order in which the parts are added cannot change them.
 """
@@ -35,6 +36,8 @@ TOP_K = 20
 SEGMENT_BYTES = 4 << 20
 SHARD_DOCUMENTS, SHARD_POSTINGS = 16_384, 2_000_000
 BLOCK_QUERIES, BLOCK_TERMS = 4096, 200_000
+# The graphs that a task holds beside its shard. It works through them one at a time.
+TEAM_BLOCKS = 16
 # The partial scores that a task holds. Terms that find no place among them are added up by each query itself.
 MAX_SHARED_NODES = 1024
 # The shards whose best documents are merged in one task before the final merge.
@@ -52,6 +55,7 @@ _NODE_SCHEMA = "block long, node int, query long, terms array<string>, factors a
 _ARROW_NODE = pa.struct({
     "query": pa.int64(), "terms": pa.list_(pa.string()), "factors": pa.list_(pa.int64()), "parts": pa.list_(pa.int32()),
 })
+_FOUND = pa.schema(dict.fromkeys(["tile", "query", "doc_id", "score"], pa.int64()))
 
 BEST_DOCUMENTS_SQL = f"""
 WITH postings AS (
@@ -137,30 +141,32 @@ def search_documents(
     n_postings = holders.agg(F.sum("n_holders")).first()[0] or 0
     n_shards = max(1, math.ceil(n_rows / SHARD_DOCUMENTS), math.ceil(n_postings / SHARD_POSTINGS))
     n_blocks = max(1, math.ceil(numbered.count() / BLOCK_QUERIES), math.ceil(asked.count() / BLOCK_TERMS))
+    enough_for_cores = math.ceil(documents.sparkSession.sparkContext.defaultParallelism / n_shards)
+    n_teams = max(math.ceil(n_blocks / TEAM_BLOCKS), min(n_blocks, enough_for_cores))
 
     weighted = join_lookup(asked, holders, ["term"]).select(
-        F.pmod(F.xxhash64("query"), F.lit(n_blocks)).alias("block"),
+        F.pmod(F.xxhash64("query"), F.lit(n_blocks)).alias("tile"),
         "query",
         "term",
         (F.col("repeats") * bm25.weight(F.col("n_holders"))).alias("factor"),
         (F.col("n_holders") / max(n_documents, 1)).alias("coverage"),
     )
-    graphs = weighted.where(F.col("factor") > 0).groupBy("block").applyInArrow(_plan_block, _NODE_SCHEMA)
+    graphs = group_by_tile(weighted.where(F.col("factor") > 0), n_blocks).applyInArrow(_plan_block, _NODE_SCHEMA)
 
-    def score_tile(shard: pa.Table, graph: pa.Table) -> pa.Table:
-        return _best_in_shard(shard, graph, bm25, k)
+    def score_tile(shard: pa.Table, team: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_best_in_shard(shard, team, bm25, k), _FOUND)
 
     def by_tile(rows: DataFrame, tiles: Column) -> GroupedData:
-        return group_by_tile(rows.withColumn("tile", F.explode(tiles)), n_shards * n_blocks)
+        return group_by_tile(rows.withColumn("tile", F.explode(tiles)), n_shards * n_teams)
 
-    first_tile, block = F.pmod(F.xxhash64("segment"), F.lit(n_shards)) * n_blocks, F.col("block")
+    first_tile, team = F.pmod(F.xxhash64("segment"), F.lit(n_shards)) * n_teams, F.col("block") % n_teams
     shortlist = (
-        by_tile(postings, F.sequence(first_tile, first_tile + n_blocks - 1))
-        .cogroup(by_tile(graphs, F.sequence(block, block + (n_shards - 1) * n_blocks, F.lit(n_blocks))))
+        by_tile(postings, F.sequence(first_tile, first_tile + n_teams - 1))
+        .cogroup(by_tile(graphs, F.sequence(team, team + (n_shards - 1) * n_teams, F.lit(n_teams))))
         .applyInArrow(score_tile, "tile long, query long, doc_id long, score long")
     )
     order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-    merge = F.floor(F.col("tile") / (n_blocks * SHARDS_PER_MERGE))
+    merge = F.floor(F.col("tile") / (n_teams * SHARDS_PER_MERGE))
     merged = top_per_group(shortlist.withColumn("merge", merge), ["query", "merge"], order, k)
     best = join_lookup(top_per_group(merged, ["query"], order, k), numbered.select("query", "item_id"), ["query"])
     return best.select("item_id", "rank", "doc_id", "score")
@@ -191,7 +197,7 @@ def _plan_block(asked: pa.Table) -> pa.Table:
     nodes = mine_shared_sets(list(zip(*asked.select(["query", "term", "factor", "coverage"]).to_pydict().values())))
     graph = pa.Table.from_struct_array(pa.array(nodes, _ARROW_NODE))
     numbers = pa.array(range(len(nodes)), pa.int32())
-    return graph.append_column("block", pa.repeat(asked["block"][0], len(nodes))).append_column("node", numbers)
+    return graph.append_column("block", pa.repeat(asked["tile"][0], len(nodes))).append_column("node", numbers)
 
 
 def mine_shared_sets(asked: list[tuple[int, str, int, float]]) -> list[Node]:
@@ -289,20 +295,22 @@ class _Shard:
                 yield node.query, total
 
 
-def _best_in_shard(postings: pa.Table, graph: pa.Table, bm25: Bm25, k: int) -> pa.Table:
-    found = {"tile": [], "query": [], "doc_id": [], "score": []}
-    if len(postings) and len(graph):
-        shard = _Shard(postings, bm25)
-        nodes = [Node(**row) for row in graph.sort_by("node").select(Node._fields).to_pylist()]
-        for query, scores in shard.evaluate(nodes):
+def _best_in_shard(postings: pa.Table, team: pa.Table, bm25: Bm25, k: int) -> Iterator[pa.RecordBatch]:
+    """For each graph of a team, its queries' ``k`` best documents of one shard."""
+    if not len(postings) or not len(team):
+        return
+    shard = _Shard(postings, bm25)
+    for block in pc.unique(team["block"]):
+        graph = team.filter(pc.equal(team["block"], block)).sort_by("node")
+        found = []
+        for query, scores in shard.evaluate([Node(**row) for row in graph.select(Node._fields).to_pylist()]):
             floor = np.partition(scores, -k)[-k] if len(scores) > k else 0
             reaching = np.flatnonzero(scores >= max(floor, 1))
             best = reaching[np.argsort(-scores[reaching], stable=True)[:k]]
-            found["query"] += [query] * len(best)
-            found["doc_id"] += shard.doc_ids.take(best).to_pylist()
-            found["score"] += scores[best].tolist()
-        found["tile"] = [graph["tile"][0].as_py()] * len(found["query"])
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
+            found.append((np.full(len(best), query), best, scores[best]))
+        queries, places, scores = map(np.concatenate, zip(*found))
+        tiles = pa.repeat(team["tile"][0], len(queries))
+        yield pa.record_batch([tiles, queries, shard.doc_ids.take(places), scores], schema=_FOUND)
 
 
 def _elements(lists: pa.ChunkedArray) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starsift import runtime
 from starsift.llm import ranked_search
 from starsift.llm.ranked_search import (
     BEST_DOCUMENTS_SQL,
@@ -66,6 +67,24 @@ def test_many_shards_and_blocks_change_nothing(spark, odd_documents, odd_rows, o
     assert_same_rows(search(spark, odd_documents, odd_queries, 2), scored_one_by_one(odd_rows, odd_queries, 2))
 
 
+@pytest.mark.parametrize(("team_blocks", "n_copies"), [(16, 1), (4, 3)], ids=["one team", "three teams"])
+def test_postings_are_shuffled_once_for_each_team_of_blocks(
+    spark, odd_documents, odd_rows, odd_queries, monkeypatch, team_blocks, n_copies
+):
+    copies = set()
+
+    def count_and_group(rows, n_tiles):
+        if "segment" in rows.columns:
+            copies.update(count for _, count in rows.where("term = ''").groupBy("segment").count().collect())
+        return runtime.group_by_tile(rows, n_tiles)
+
+    bounds = {"SEGMENT_BYTES": 3000, "SHARD_DOCUMENTS": 18, "BLOCK_QUERIES": 5, "TEAM_BLOCKS": team_blocks}
+    for name, value in (bounds | {"group_by_tile": count_and_group}).items():
+        monkeypatch.setattr(ranked_search, name, value)
+    assert_same_rows(search(spark, odd_documents, odd_queries, 3), scored_one_by_one(odd_rows, odd_queries, 3))
+    assert copies == {n_copies}
+
+
 def test_the_job_matches_its_sql(spark, medium_dir):
     expected = corpus_sql_result(BEST_DOCUMENTS_SQL, medium_dir)
     assert_same_table(search_benchmark_items(spark, medium_dir).toArrow(), expected)
