@@ -85,6 +85,36 @@ def improving_pairs(left: pa.Table, right: pa.Table, k: int, tally: Tally = no_t
     return pa.concat_tables(side.best_from_floor(k, tally) for side in (forward, backward))
 
 
+class RisingFloors:
+    """Lets blocks from ``search_block`` meet in turn. A row's floor rises once it has found ``k`` better neighbours.
+
+    So a row whose own block was a poor guide gives few pairs however many blocks it meets, and not ``k`` for each.
+    """
+
+    def __init__(self, k: int, tally: Tally = no_tally):
+        self._k, self._tally = k, tally
+        self._best_scores: dict[int, np.ndarray] = {}
+
+    def meet(self, blocks: dict[int, pa.Table]) -> pa.Table:
+        """The ``improving_pairs`` of two blocks, given by their numbers, that may still be among a row's ``k`` best."""
+        for number, block in blocks.items():
+            if number not in self._best_scores:
+                self._best_scores[number] = block["floor"].to_numpy()[:, None].repeat(self._k, axis=1)
+        both, best = pa.concat_tables(blocks.values()), np.vstack([self._best_scores[number] for number in blocks])
+        n_left, _ = map(len, blocks.values())
+        # Each block is in key order, so row numbers break ties as the keys do.
+        numbered = pa.table({"key": np.arange(len(both)), "vector": both["vector"], "floor": best[:, 0]})
+        found = improving_pairs(numbered[:n_left], numbered[n_left:], self._k, self._tally).sort_by("key")
+        rows, columns, scores = (column.to_numpy() for column in found.columns)
+
+        offered = np.full(best.shape, -1.0)
+        offered[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = scores
+        best = np.sort(np.hstack([best, offered]))[:, self._k :]
+        self._best_scores.update(zip(blocks, (best[:n_left].copy(), best[n_left:].copy())))
+        is_kept = _reaches(scores, best[rows, 0])
+        return cosine.as_table(both, both, [(rows[is_kept], columns[is_kept], scores[is_kept])])
+
+
 def improving_candidates(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """For each of the ``queries``, those of its ``k`` best ``candidates`` that reach its ``floor``."""
     shortlist, _ = _screen(queries, cosine.in_key_order(candidates), queries["floor"].to_numpy(), None)

@@ -82,7 +82,7 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, only_positive:
 
 def best_pairs(queries: pa.Table, candidates: pa.Table, k: int, only_positive: bool = False) -> Pairs:
     """Each query's ``k`` best in order, as row numbers in the two blocks. The earlier candidate wins a tie."""
-    kept = _first_copies(candidates, k)
+    kept = first_copies(candidates, k)
     strips = chosen(queries, candidates.take(kept), lambda strip: strip.highest(k, only_positive))
     rows, columns, scores = joined(strips)
     return rows, kept[columns], scores
@@ -91,7 +91,7 @@ def best_pairs(queries: pa.Table, candidates: pa.Table, k: int, only_positive: b
 def best_both_ways(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     """Each row's ``k`` best (key, neighbour, similarity) in the other block, from one multiplication of the two."""
     left, right = in_key_order(left), in_key_order(right)
-    left_may_win, right_may_win = (np.isin(np.arange(len(side)), _first_copies(side, k)) for side in (left, right))
+    left_may_win, right_may_win = (np.isin(np.arange(len(side)), first_copies(side, k)) for side in (left, right))
     backward, floors, n_seen = joined([]), np.full(len(right), -2, np.float32), 0
 
     def choose(strip: Strip) -> Pairs:
@@ -143,7 +143,13 @@ def first_of_each_row(pairs: Pairs, k: int) -> Pairs:
     return rows[kept], columns[kept], scores[kept]
 
 
-def _first_copies(block: pa.Table, k: int) -> np.ndarray:
+def best_of_each_row(pairs: Pairs, k: int) -> Pairs:
+    """The same as ``first_of_each_row``, for distinct pairs in any order."""
+    order = np.argsort(pairs[0] << 32 | pairs[1])
+    return first_of_each_row(tuple(part[order] for part in pairs), k)
+
+
+def first_copies(block: pa.Table, k: int) -> np.ndarray:
     """The rows that can win a tie: the first ``k`` of each distinct vector."""
     copies: defaultdict[bytes, Iterator[int]] = defaultdict(count)
     rows = sparse_rows(block["vector"]).each()
@@ -182,8 +188,8 @@ def chosen(queries: pa.Table, candidates: pa.Table, choose: Callable[[Strip], Pa
 def _exact_dots(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
     """Multiply counts in single precision, and redo in double precision the few products too large for that."""
     if matrix.dtype == np.float64 or not _are_counts(rows.values):
-        return _multiply(rows, matrix.astype(np.float64, copy=False))
-    dots = _multiply(rows, matrix)
+        return multiply(rows, matrix.astype(np.float64, copy=False))
+    dots = multiply(rows, matrix)
     if dots.max() >= _SINGLE_LIMIT:
         columns, large = (np.flatnonzero(dots.max(axis) >= _SINGLE_LIMIT) for axis in (0, 1))
         dots = dots.astype(np.float64)
@@ -191,7 +197,8 @@ def _exact_dots(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
     return dots
 
 
-def _multiply(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
+def multiply(rows: SparseRows, matrix: np.ndarray) -> np.ndarray:
+    """The product in the precision of the ``matrix``."""
     if len(rows.values) >= _SPARSE_SHARE * rows.n_rows * len(matrix):
         return rows.dense(len(matrix)).astype(matrix.dtype) @ matrix
     dots = np.empty((rows.n_rows, matrix.shape[1]), matrix.dtype)

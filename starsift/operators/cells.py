@@ -62,7 +62,8 @@ class Cells:
 
         A first pass searches each cell, which gives every row a floor. Then every two cells meet, each as one
         compressed value, and only pairs whose bound reaches a floor are multiplied. Cells travel in teams, so
-        a cell is shuffled once for each team rather than once for each other cell.
+        a cell is shuffled once for each team rather than once for each other cell, and its floors rise as it
+        meets one member after the other.
         """
         schema = f"{self.pair_fields}, similarity double"
         cells = group_by_tile(self.rows.withColumnRenamed("cell", "tile"), self.n_cells)
@@ -77,15 +78,16 @@ class Cells:
         def search_each_other(meeting: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             present = pa.Table.from_batches(list(meeting)).sort_by("block")
             teams = present["team"].to_pylist()
-            is_one_team = len(set(teams)) == 1
+            is_one_team, floors = len(set(teams)) == 1, bounds.RisingFloors(k, tally)
             for first, second in combinations(range(len(present)), 2):
                 if is_one_team or teams[first] != teams[second]:
-                    left, right = (_unpacked(present["packed"][place]) for place in (first, second))
-                    yield from bounds.improving_pairs(left, right, k, tally).to_batches()
+                    opened = {place: _unpacked(present["packed"][place]) for place in (first, second)}
+                    yield from floors.meet(opened).to_batches()
 
         first_pass = materialize(cells.applyInArrow(search_own_cell, f"{schema}, block long, packed binary"))
         packed = first_pass.where(F.col("block").isNotNull()).select("block", "packed")
-        better = _meetings_of_teams(packed, self.n_cells).applyInArrow(search_each_other, schema)
+        score_bytes = 8 * k * self.n_rows // self.n_cells
+        better = _meetings_of_teams(packed, self.n_cells, score_bytes).applyInArrow(search_each_other, schema)
         return first_pass.where(F.col("block").isNull()).select(better.columns).union(better)
 
     def verify_reachable(self, threshold: float, verify: tiles.Compare, schema: str) -> DataFrame:
@@ -119,12 +121,13 @@ class Cells:
         return group_by_tile(dealt, int(n_chunks.sum())).applyInArrow(run, schema)
 
 
-def _meetings_of_teams(packed: DataFrame, n_cells: int) -> GroupedData:
+def _meetings_of_teams(packed: DataFrame, n_cells: int, score_bytes: int) -> GroupedData:
     """Deal the cells into teams, and group them once for each team alone and once for every two teams.
 
-    Teams are as large as ``TEAM_BYTES`` allows, as long as that leaves about two meetings for each core.
+    Teams are as large as ``TEAM_BYTES`` allows, as long as that leaves about two meetings for each core. The same
+    bound holds for the best scores that a meeting keeps, which take ``score_bytes`` for a cell.
     """
-    largest = packed.agg(F.max(F.octet_length("packed"))).first()[0]
+    largest = max(score_bytes, packed.agg(F.max(F.octet_length("packed"))).first()[0])
     enough_for_cores = math.isqrt(4 * packed.sparkSession.sparkContext.defaultParallelism)
     n_teams = max(math.ceil(n_cells / max(1, TEAM_BYTES // largest)), min(n_cells, enough_for_cores))
     meetings = (

@@ -3,7 +3,7 @@
 The key is unique, sortable and may be a struct; the lower key wins a tie. The vector is a struct of
 ``indices`` and ``values``, as ``starsift.operators.search_vectors`` builds it.
 
-One query takes a single scan. The searches among all rows of a table lose no pair, but multiply only those that an
+One query takes a single scan. The searches for all rows of a table lose no pair, but multiply only those that an
 upper bound cannot rule out; see ``starsift.operators.cells``. Their ``tally``, such as the ``add`` of an accumulator,
 is told how many that were. The bounds themselves are still taken for a share of all pairs, so the work grows with the
 square of the rows. ``starsift.operators.neighbours`` is the approximate alternative, whose cost is almost linear.
@@ -16,14 +16,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starsift.functions import bounds, cosine
+from starsift.functions import bounds, group_maxima
 from starsift.functions.bounds import Tally, no_tally
 from starsift.functions.columns import constant, highest_first
 from starsift.operators.cells import Cells
 from starsift.operators.joins import Lookup, join_lookup
 from starsift.operators.ordering import top_per_group, top_rows
 from starsift.operators.rows import only_value
-from starsift.operators.tiles import Compare, compare_with_candidates
+from starsift.operators.tiles import search_candidates
 from starsift.runtime import materialize
 
 TOP_K = 10
@@ -109,7 +109,7 @@ def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TO
     def improvements(rows: DataFrame, known: DataFrame, candidates: DataFrame) -> DataFrame:
         floors = known.where(F.col("rank") == k).select("key", F.col("similarity").alias("floor"))
         floored = rows.join(floors, "key", "left").fillna({"floor": -1.0})
-        return _shortlist(floored, candidates, partial(bounds.improving_candidates, k=k))
+        return search_candidates(floored, candidates, partial(bounds.improving_candidates, k=k), k)
 
     shortlist = (
         lists.unionByName(stored.join(intact, "key", "left_semi").drop("version"))
@@ -120,12 +120,14 @@ def refresh_neighbours(vectors: DataFrame, stored: DataFrame | None, k: int = TO
     return best_per_key(shortlist, k).join(versions, "key")
 
 
-def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
+def best_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K, tally: Tally = no_tally) -> DataFrame:
     """For every query, the ``k`` nearest candidates that score above 0: (key, neighbour, similarity, rank).
 
-    No bound is taken here: for a short text, the exact product over its few terms costs about as much.
+    A short query is multiplied only with the groups of candidates whose largest weights can reach its floor; see
+    ``starsift.functions.group_maxima``. A zero vector neither finds nor is found.
     """
-    return best_per_key(_shortlist(queries, candidates, partial(cosine.best_in_tile, k=k, only_positive=True)), k)
+    improve = partial(group_maxima.best_positive, k=k, tally=tally)
+    return best_per_key(search_candidates(queries, candidates, improve, k), k)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float, tally: Tally = no_tally) -> DataFrame:
@@ -158,11 +160,6 @@ def best_per_key(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["key"], [highest_first("similarity"), "neighbour"], k)
 
 
-def _shortlist(queries: DataFrame, candidates: DataFrame, compare: Compare) -> DataFrame:
-    key, neighbour = (side.schema["key"].dataType.simpleString() for side in (queries, candidates))
-    return compare_with_candidates(queries, candidates, compare, f"key {key}, neighbour {neighbour}, similarity double")
-
-
 def _check_threshold(threshold: float) -> None:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0, which all pairs reach, and 1 at most")

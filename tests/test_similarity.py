@@ -39,6 +39,7 @@ def word_counts(n_rows: int, width: int = 12) -> np.ndarray:
 def block_rows(request, monkeypatch) -> None:
     monkeypatch.setattr(tiles, "BLOCK_ROWS", request.param)
     monkeypatch.setattr(tiles, "CHUNK_ROWS", 60)
+    monkeypatch.setattr(tiles, "PART_BYTES", 400 * request.param)
     monkeypatch.setattr(cosine, "STRIP_ROWS", 16)
     monkeypatch.setattr(runtime, "MAX_TASKS_PER_CORE", 1)
 
