@@ -130,12 +130,18 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
     return _difference(parse(old), parse(new), F.lit(FINGERPRINT_WIDTH))
 
 
+def _peeled(items: Column, width: Column) -> Column:
+    """The ``items`` with the ``width`` of the tables that gave them away, or null if peeling got stuck."""
+    return _let(items, lambda found: F.when(found.isNotNull(), F.struct(found.alias("items"), width.alias("width"))))
+
+
 def _compare_with_larger_tables(old_text: Column, new_text: Column) -> Column:
     def retry(digests: Column) -> Column:
         def attempt(found: Column, width: Column) -> Column:
-            return F.coalesce(found, _difference(_table(digests[0], width), _table(digests[1], width), width))
+            items = _difference(_table(digests[0], width), _table(digests[1], width), width)
+            return F.coalesce(found, _peeled(items, width))
 
-        return F.aggregate(F.lit(RETRY_WIDTHS), F.lit(None).cast(_ITEMS), attempt)
+        return F.aggregate(F.lit(RETRY_WIDTHS), F.lit(None).cast(f"struct<items: {_ITEMS}, width: int>"), attempt)
 
     return _let(F.array(paragraph_digests(old_text), paragraph_digests(new_text)), retry)
 
@@ -144,8 +150,9 @@ def compare_versions(documents: DataFrame, versions: Sequence[str], text: str =
     """Compare each row's ``text`` with the other versions of it that the columns ``versions`` hold.
 
     Adds ``fingerprint`` and, for each version, ``<version>_fingerprint`` and the struct ``<version>_changes``: the
-    sorted digests of the paragraphs ``removed`` and ``added``, and the ``likeness``, which is the share of all
-    paragraphs that both have.
+    sorted digests of the paragraphs ``removed`` and ``added``; the ``likeness``, which is the share of all
+    paragraphs that both have; and the ``width`` of the tables that told them. If that is ``FINGERPRINT_WIDTH``, the
+    two fingerprints were enough. A larger one means that the tables had to be built again from the texts.
 
     A null text counts as empty, and two empty texts have likeness 1. A repeated paragraph counts once. Texts of any
     length are compared whole. Rows are independent and all stay; input columns with the added names are replaced.
@@ -153,16 +160,18 @@ def compare_versions(documents: DataFrame, versions: Sequence[str], text: str =
     """
     n_paragraphs = F.substring_index("fingerprint", " ", 1).cast("int")
 
-    def describe(items: Column) -> Column:
+    def describe(peeled: Column) -> Column:
+        items, width = peeled["items"], peeled["width"].alias("width")
         removed = F.sort_array(F.filter(items, lambda item: item["count"] > 0)["digest"])
         added = F.sort_array(F.filter(items, lambda item: item["count"] < 0)["digest"])
         likeness = F.when(F.size(items) == 0, 1.0)
         likeness = likeness.otherwise((n_paragraphs - F.size(removed)) / (n_paragraphs + F.size(added)))
-        return F.struct(removed.alias("removed"), added.alias("added"), likeness.alias("likeness"))
+        return F.struct(removed.alias("removed"), added.alias("added"), likeness.alias("likeness"), width)
 
     def changes(version: str) -> Column:
         from_fingerprints = compare_fingerprints(F.col("fingerprint"), F.col(f"{version}_fingerprint"))
-        return _let(F.coalesce(from_fingerprints, _compare_with_larger_tables(F.col(text), F.col(version))), describe)
+        from_texts = _compare_with_larger_tables(F.col(text), F.col(version))
+        return _let(F.coalesce(_peeled(from_fingerprints, F.lit(FINGERPRINT_WIDTH)), from_texts), describe)
 
     return (
         documents.withColumn("fingerprint", fingerprint(F.col(text)))

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starsift.llm.fingerprints import compare_fingerprints, compare_versions, fingerprint_documents
+from starsift.llm.fingerprints import FINGERPRINT_WIDTH, compare_fingerprints, compare_versions, fingerprint_documents
 from tests.comparison import physical_plan
 
 
@@ -46,5 +46,14 @@ def test_stored_fingerprints_alone_tell_a_small_change_in_a_long_text(spark, tmp
     assert large is None
 
 
+def test_the_width_tells_whether_the_fingerprints_were_enough(spark):
+    pairs = [(shift, numbered(0, 400), numbered(shift, 400)) for shift in (0, 2, 20, 40, 60, 400)]
+    compared = compare_versions(spark.createDataFrame(pairs, "shift int, text string, new string"), ["new"])
+    is_enough = compare_fingerprints(F.col("fingerprint"), F.col("new_fingerprint")).isNotNull()
+    _, widths, enough = zip(*sorted(compared.select("shift", "new_changes.width", is_enough.alias("enough")).collect()))
+    assert enough == tuple(width == FINGERPRINT_WIDTH for width in widths)
+    assert list(widths) == sorted(widths) and (widths[0], widths[-1]) == (FINGERPRINT_WIDTH, 16 * FINGERPRINT_WIDTH)
+
+
 def test_an_empty_table(spark, empty_corpus):
     assert fingerprint_documents(spark, empty_corpus).collect() == []
