@@ -104,8 +104,9 @@ def group_exact_copies(
 
     ``kept`` marks exactly one row of each group, also if that id is repeated; a null id is kept only among nulls.
     Texts of any length are compared whole and unchanged, and a null text equals the empty one. Other columns pass
-    through, unless they have one of the three names. An empty table stays empty. The two bounds only decide where
-    a part is split, not the result.
+    through, unless they have one of the three names. They travel in Arrow batches, which hold neither year-month
+    intervals nor untyped empty arrays, and no two may have the same name. An empty table stays empty. The two bounds
+    only decide where a part is split, not the result.
     """
     columns = [name for name in documents.columns if name.lower() not in ADDED_COLUMNS]
     others = F.struct(*(quoted(name) for name in columns if name != "text"))
