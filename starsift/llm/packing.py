@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starsift.llm.batches import blocks, split_before_spaces, utf8_bytes
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import SaltedRows
 from starsift.runtime import group_by_tile, materialize
 
 POOL_PIECES = 8192
@@ -223,7 +223,8 @@ def assemble_sequences(pieces: DataFrame, layout: DataFrame) -> DataFrame:
     # As a struct, a key with a null id equals itself.
     key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
     contents = pieces.select(key, "ids").dropDuplicates(["key"])
-    placed = join_lookup(layout.select(key, "sequence_id", "offset"), contents, ["key"])
+    # The contents are as large as the corpus, so storing and measuring them for a broadcast would be in vain.
+    placed = SaltedRows(layout.select(key, "sequence_id", "offset"), ["key"]).join(contents)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return placed.groupBy("sequence_id").agg(F.flatten(in_order["ids"]).alias("ids"))
 
