@@ -6,7 +6,8 @@ from collections.abc import Callable
 import numpy as np
 
 from starsift.functions import bounds
-from tests.test_candidate_search import block_of
+from starsift.functions.matrices import sparse_rows
+from tests.test_candidate_search import block_of, topical_counts
 
 
 def peak_megabytes(work: Callable[[], object]) -> float:
@@ -22,3 +23,9 @@ def test_the_pairs_of_a_crowded_tile_leave_it_in_small_pieces():
     block = block_of(np.random.default_rng(0).random((900, 3)) + 5)
     sizes = [len(piece) for piece in bounds.pairs_in_pieces(block, block, 0.7)]
     assert sum(sizes) == 900 * 899 // 2 and max(sizes) <= bounds.PAIRS_AT_ONCE
+
+
+def test_sketches_never_make_a_whole_block_dense():
+    unit = sparse_rows(block_of(topical_counts(4096, 20, width=1000))["vector"]).unit()
+    floors = np.zeros(unit.n_rows)
+    assert peak_megabytes(lambda: bounds._sketches([unit, unit], floors)) < 4096 * 1000 * 8 / 2**20
