@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import cosine
@@ -39,7 +39,7 @@ def approximate_neighbours(
     count; ``neighbour_quality`` measures what they achieve. ``vectors`` is read several times.
     """
     filled = vectors.select("key", "vector").where(F.array_size("vector.values") > 0)
-    n_rows = max(1, filled.count())
+    n_rows, narrow_vector = _measure(filled)
     n_blocks = math.ceil(n_rows / block_rows)
     n_orders = n_orders or 1 + math.ceil(math.log(n_blocks, 6))
 
@@ -47,12 +47,16 @@ def approximate_neighbours(
     def sign(batch: pa.Array) -> pa.Array:
         return to_lists(np.column_stack([_signatures(batch, [seed, order]) for order in range(n_orders)]))
 
-    signed = materialize(filled.withColumn("signatures", sign("vector")))
-    copies = signed.select("key", "vector", F.posexplode("signatures").alias("order", "signature"))
+    # Only keys are sorted. A vector then travels once to learn its tiles, and once to each of them.
+    signed = materialize(filled.select("key", sign("vector").alias("signatures")))
+    copies = signed.select("key", F.posexplode("signatures").alias("order", "signature"))
     placed = with_position(copies, ["order", "signature", "key"], "place")
     block = F.floor(F.col("place") % n_rows * float(n_blocks) / n_rows)
     tile = (F.col("order").cast("long") * n_blocks + block).alias("tile")
-    blocks = group_by_tile(placed.select("key", "vector", tile), n_orders * n_blocks, tiles_per_task=16)
+    tiles = spread_by(placed.select("key", tile), "key").groupBy("key").agg(F.collect_set("tile").alias("tiles"))
+    located = spread_by(filled.select("key", narrow_vector), "key").join(tiles, "key")
+    dealt = located.select("key", "vector", F.explode("tiles").alias("tile"))
+    blocks = group_by_tile(dealt, n_orders * n_blocks, tiles_per_task=16)
     key_type = filled.schema["key"].dataType.simpleString()
     list_type = f"array<struct<neighbour: {key_type}, similarity: double>>"
 
@@ -61,8 +65,9 @@ def approximate_neighbours(
         return cosine.best_distinct(found, k)
 
     lists = blocks.applyInArrow(lambda block: cosine.neighbour_lists(block, k), f"key {key_type}, found {list_type}")
-    # A key has one list of k entries for each order, and no more.
-    merged = spread_by(lists, "key").groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
+    # A key has one list of k entries for each order, and no more. As two plain arrays it is half the size.
+    moved = spread_by(lists.select("key", "found.neighbour", "found.similarity"), "key")
+    merged = moved.groupBy("key").agg(F.flatten(F.collect_list(F.arrays_zip("neighbour", "similarity"))).alias("found"))
     ranked = merged.select("key", F.posexplode(best_distinct("found")))
     return ranked.select("key", "col.*", (F.col("pos") + 1).alias("rank"))
 
@@ -87,6 +92,21 @@ def neighbour_quality(
     )
 
 
+def _measure(vectors: DataFrame) -> tuple[int, Column]:
+    """The number of rows, 1 at least, and their ``vector`` in short integers as far as those hold it exactly."""
+
+    def all_short(numbers: Column) -> Column:
+        return F.every(F.forall(numbers, lambda number: number.eqNullSafe(number.try_cast("smallint"))))
+
+    parts = {name: F.col("vector")[name] for name in ("indices", "values")}
+    n_rows, *are_short = vectors.agg(F.count("*"), *map(all_short, parts.values())).first()
+    fields = [
+        (part.cast("array<smallint>") if is_short else part).alias(name)
+        for (name, part), is_short in zip(parts.items(), are_short)
+    ]
+    return max(1, n_rows), F.struct(*fields).alias("vector")
+
+
 def _signatures(vectors: pa.Array, seed: list[int]) -> np.ndarray:
     """Let each row's terms run an exponential race, heavier ones faster, and pack the first few to arrive."""
     cells = sparse_rows(vectors)
