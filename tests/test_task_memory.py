@@ -4,8 +4,9 @@ import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-from starsift.functions import bounds
+from starsift.functions import bounds, postings
 from starsift.functions.matrices import sparse_rows
 from tests.test_candidate_search import block_of, topical_counts
 
@@ -29,3 +30,14 @@ def test_sketches_never_make_a_whole_block_dense():
     unit = sparse_rows(block_of(topical_counts(4096, 20, width=1000))["vector"]).unit()
     floors = np.zeros(unit.n_rows)
     assert peak_megabytes(lambda: bounds._sketches([unit, unit], floors)) < 4096 * 1000 * 8 / 2**20
+
+
+def test_postings_that_all_meet_are_screened_in_little_memory():
+    n_rows, vectors = 4096, block_of(np.ones((4096, 1)))["vector"].combine_chunks()
+    summary = postings.summarise(vectors, np.zeros(1, int), 0.7)
+    plain = {"row": np.arange(n_rows), "cell": np.arange(n_rows) % 50, "weight": np.ones(n_rows)}
+    bands = {name: summary.field(name) for name in ("filled_bands", "band_lengths")}
+    listed, found = pa.table(plain | bands | {"residual": np.zeros(n_rows)}), []
+    assert peak_megabytes(lambda: found.append(postings.needed_visits(listed, listed, 0.7))) < 40
+    visits = set(zip(*found[0].to_pydict().values()))
+    assert visits == {(row, host) for row in range(n_rows) for host in range(row % 50)}
