@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,15 @@ from starsift.functions.graphs import cascade
 from starsift.operators.joins import Lookup
 from starsift.operators.ordering import with_position
 from starsift.operators.similarity import TOP_K, best_per_key
-from starsift.runtime import group_by_tile, materialize
+from starsift.runtime import deal_tiles, group_by_tile, materialize
 
 MIN_ITEM_RATINGS, MIN_USER_RATINGS = 300, 1500
 
-# The most ratings that one task takes into memory, and the sides of the matrices it builds from them.
+# The most ratings that one task works on, and the sides of the matrices it builds from them.
 RATINGS_PER_TASK = 4_000_000
 BLOCK_ITEMS, BLOCK_USERS = 2048, 2048
+# A task that multiplies ratings holds only about this many of them at a time.
+RATINGS_AT_ONCE = 100_000
 
 _STRIPS = "row_block bigint, column_block bigint, first_row bigint, products binary"
 
@@ -110,19 +114,21 @@ class RatingLog:
             .withColumn("tile", user_group * n_pairs + F.shiftright(column * (column + 1), 1) + row)
             .drop("partner")
         )
-        tiles, schema = group_by_tile(dealt, n_groups * n_pairs), "key bigint, neighbour bigint, similarity double"
-        if n_groups == 1:
-            shortlist = tiles.applyInArrow(lambda tile: blocks.best_pairs(*blocks.multiply(tile)), schema)
-        else:
+        tiles = deal_tiles(dealt, n_groups * n_pairs).sortWithinPartitions("tile", "user")
+        schema = "key bigint, neighbour bigint, similarity double"
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for product in blocks.multiply(batches):
+                yield from blocks.cut_into_strips(*product) if n_groups > 1 else blocks.best_pairs(*product)
 
-            def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                yield from blocks.best_pairs(*blocks.sum_strips(parts)).to_batches()
+        def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from blocks.best_pairs(*blocks.sum_strips(parts))
 
-            shortlist = (
-                tiles.applyInArrow(lambda tile: blocks.cut_into_strips(*blocks.multiply(tile)), _STRIPS)
-                .groupBy("row_block", "column_block", "first_row")
-                .applyInArrow(add_up, schema)
-            )
+        if n_groups == 1:
+            shortlist = tiles.mapInArrow(multiply, schema)
+        else:
+            strips = tiles.mapInArrow(multiply, _STRIPS)
+            shortlist = strips.groupBy("row_block", "column_block", "first_row").applyInArrow(add_up, schema)
 
         nearest = best_per_key(shortlist, k)
         for side in ("key", "neighbour"):
@@ -162,6 +168,12 @@ def _follow_removals(edges: pa.Table) -> pa.Table:
     return pa.table({"is_user": removed < len(users), "id": ids[removed]})
 
 
+def _cut_at_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["tile"], prepend=-1)).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
 @dataclass(frozen=True)
 class _ItemBlocks:
     """Numbered items, dealt in turn into ``n_blocks`` blocks with ``width`` places each."""
@@ -170,28 +182,39 @@ class _ItemBlocks:
     width: int
     k: int
 
-    def multiply(self, tile: pa.Table) -> tuple[np.ndarray, int, int]:
-        """The dot products between a tile's two blocks over its users, and the numbers of those blocks."""
-        row_block, column_block = tile["row_block"][0].as_py(), tile["column_block"][0].as_py()
-        place, block = np.divmod(np.asarray(tile["number"]), self.n_blocks)
-        value, (users, user) = np.asarray(tile["value"]), np.unique(tile["user"], return_inverse=True)
-
-        def matrix(cells: np.ndarray) -> np.ndarray:
-            dense = np.zeros((self.width, min(len(users), BLOCK_USERS)))
-            dense[place[cells], user[cells] % BLOCK_USERS] = value[cells]
-            return dense
-
-        by_user, products = np.argsort(user), np.zeros((self.width, self.width))
-        for cells in np.split(by_user, np.searchsorted(user[by_user], np.arange(BLOCK_USERS, len(users), BLOCK_USERS))):
-            products += matrix(cells[block[cells] == row_block]) @ matrix(cells[block[cells] == column_block]).T
-        return products, row_block, column_block
-
-    def cut_into_strips(self, products: np.ndarray, row_block: int, column_block: int) -> pa.Table:
-        strips = [
-            (row_block, column_block, first, products[first : first + STRIP_ROWS].tobytes())
-            for first in range(0, self.width, STRIP_ROWS)
-        ]
-        return pa.table(list(map(list, zip(*strips))), ["row_block", "column_block", "first_row", "products"])
+    def multiply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, int]]:
+        """For each tile, the dot products between its two blocks over its users, and the numbers of those blocks.
+
+        The ratings come in order of tile and user, and are let go as soon as their users are complete.
+        """
+        for _, parts in groupby(_cut_at_tiles(batches), lambda part: part["tile"][0].as_py()):
+            products, held = np.zeros((self.width, self.width)), []
+            for part in parts:
+                held.append(part)
+                if sum(map(len, held)) >= RATINGS_AT_ONCE:
+                    ratings = pa.Table.from_batches(held)
+                    n_complete = pc.index(ratings["user"], ratings["user"][-1]).as_py()
+                    self._add_products(ratings[:n_complete], products)
+                    held = ratings[n_complete:].to_batches()
+            self._add_products(pa.Table.from_batches(held), products)
+            yield products, part["row_block"][0].as_py(), part["column_block"][0].as_py()
+
+    def _add_products(self, ratings: pa.Table, products: np.ndarray) -> None:
+        place, block = np.divmod(np.asarray(ratings["number"]), self.n_blocks)
+        value, (users, user) = np.asarray(ratings["value"]), np.unique(ratings["user"], return_inverse=True)
+        sides = [block == np.asarray(ratings[name]) for name in ("row_block", "column_block")]
+        for first in range(0, len(users), BLOCK_USERS):
+            left, right = np.zeros((2, self.width, min(len(users) - first, BLOCK_USERS)))
+            for dense, is_on_side in zip((left, right), sides):
+                cells = np.flatnonzero(is_on_side & (user >= first) & (user < first + BLOCK_USERS))
+                dense[place[cells], user[cells] - first] = value[cells]
+            for start in range(0, self.width, STRIP_ROWS):
+                products[start : start + STRIP_ROWS] += left[start : start + STRIP_ROWS] @ right.T
+
+    def cut_into_strips(self, products: np.ndarray, row_block: int, column_block: int) -> Iterator[pa.RecordBatch]:
+        for first in range(0, self.width, STRIP_ROWS):
+            strip = [row_block], [column_block], [first], [products[first : first + STRIP_ROWS].tobytes()]
+            yield pa.record_batch(list(map(pa.array, strip)), ["row_block", "column_block", "first_row", "products"])
 
     def sum_strips(self, parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int, int, int]:
         """One strip's sum over the groups of users, which are taken one at a time, and where the strip lies."""
@@ -201,17 +224,19 @@ class _ItemBlocks:
             position = [batch[name][0].as_py() for name in ("row_block", "column_block", "first_row")]
         return total.reshape(-1, self.width), *position
 
-    def best_pairs(self, products: np.ndarray, row_block: int, column_block: int, first_row: int = 0) -> pa.Table:
+    def best_pairs(
+        self, products: np.ndarray, row_block: int, column_block: int, first_row: int = 0
+    ) -> Iterator[pa.RecordBatch]:
         """The ``k`` best positive (key, neighbour, similarity) of each row and, between two blocks, of each column."""
         rows = (first_row + np.arange(len(products))) * self.n_blocks + row_block
         columns = np.arange(self.width) * self.n_blocks + column_block
         products[rows[:, None] == columns] = 0
         views = [(rows, columns, products)]
         if row_block != column_block:
-            views.append((columns, rows, np.ascontiguousarray(products.T)))
-        found = []
-        for keys, neighbours, cosines in views:
-            strip = Strip.of(cosines, np.ones(len(keys)), np.ones(len(neighbours)))
-            asking, asked, scores = strip.highest(self.k, only_positive=True)
-            found.append(pa.table({"key": keys[asking], "neighbour": neighbours[asked], "similarity": scores}))
-        return pa.concat_tables(found)
+            views.append((columns, rows, products.T))
+        for all_keys, neighbours, cosines in views:
+            for start in range(0, len(all_keys), STRIP_ROWS):
+                keys, some = all_keys[start : start + STRIP_ROWS], cosines[start : start + STRIP_ROWS]
+                strip = Strip.of(np.ascontiguousarray(some), np.ones(len(keys)), np.ones(len(neighbours)))
+                asking, asked, scores = strip.highest(self.k, only_positive=True)
+                yield pa.record_batch({"key": keys[asking], "neighbour": neighbours[asked], "similarity": scores})

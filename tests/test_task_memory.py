@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from starsift.functions import bounds, postings
 from starsift.functions.matrices import sparse_rows
+from starsift.operators import ratings
 from tests.test_candidate_search import block_of, topical_counts
 
 
@@ -41,3 +42,19 @@ def test_postings_that_all_meet_are_screened_in_little_memory():
     assert peak_megabytes(lambda: found.append(postings.needed_visits(listed, listed, 0.7))) < 40
     visits = set(zip(*found[0].to_pydict().values()))
     assert visits == {(row, host) for row in range(n_rows) for host in range(row % 50)}
+
+
+def test_ratings_are_multiplied_as_they_stream_by(monkeypatch):
+    monkeypatch.setattr(ratings, "RATINGS_AT_ONCE", 5000)
+    matrix, found = np.random.default_rng(1).random((20_000, 30)), []
+
+    def batches():
+        for start in range(0, 2 * matrix.size, 1001):
+            tile, cell = np.divmod(np.arange(start, min(start + 1001, 2 * matrix.size)), matrix.size)
+            user, number = np.divmod(cell, 30)
+            blocks = {"row_block": 0 * tile, "column_block": 0 * tile + 1}
+            yield pa.record_batch({"tile": tile, "user": user, "number": number, "value": matrix.flat[cell]} | blocks)
+
+    assert peak_megabytes(lambda: found.extend(ratings._ItemBlocks(2, 15, 3).multiply(batches()))) < 2
+    assert len(found) == 2
+    assert all(np.allclose(products, matrix[:, ::2].T @ matrix[:, 1::2]) for products, _, _ in found)
