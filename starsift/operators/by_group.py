@@ -6,6 +6,8 @@ column, so the same few Spark jobs serve any number of groups, and no group has
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from starsift.operators.ordering import top_of_large_groups, top_per_group
 from starsift.operators.similarity import TOP_K
 from starsift.operators.vocabulary import EVERY_DOCUMENT, MAX_FEATURES, most_frequent_first, term_totals
 
+# About the most text whose terms one task counts and sorts. They take some thirty times its size.
+TEXT_BYTES_PER_TASK = 4 << 20
+
 
 class GroupVocabularies:
     """A vocabulary for each group: a ``table`` of the group, term, term_index, total_count, doc_count and idf.
@@ -56,9 +61,16 @@ class GroupVocabularies:
     def term_rows(self, frame: DataFrame, key: str, text: str) -> DataFrame:
         """One row per text and term of its group's vocabulary, with its count ``n`` and its TF-IDF ``weight``.
 
-        The ``key`` must be unique. A text of an unknown group, or without known terms, has no rows.
+        The ``key`` must be unique. A text of an unknown group, or without known terms, has no rows. ``frame`` is read
+        twice: the tasks are sized by its text, as shuffled bytes say little about the memory that the terms take.
         """
-        uses = self._known_uses(frame, text, key).repartition(key)
+        texts, cores = frame.select(key, self.group, text), frame.sparkSession.sparkContext.defaultParallelism
+        n_bytes = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        n_tasks = max(cores, math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
+        if self._terms.is_small:
+            uses = self._known_uses(texts.repartition(n_tasks, key), text, key)
+        else:
+            uses = self._known_uses(texts, text, key).repartition(n_tasks, key)
         counts = uses.groupBy(key, self.group, "term", "term_index", "idf").agg(F.count("*").alias("n"))
         raw = F.col("n") * F.col("idf")
         return counts.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))).drop("idf")
