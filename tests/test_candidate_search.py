@@ -126,3 +126,18 @@ def test_either_table_may_be_empty(spark):
     vectors = spark.createDataFrame(block_of(topical_counts(5, 12)))
     assert similarity.best_matches(vectors.limit(0), vectors).collect() == []
     assert similarity.best_matches(vectors, vectors.limit(0)).collect() == []
+
+
+def test_a_short_query_is_multiplied_with_little_more_than_its_matches():
+    queries, candidates, n_products = topical_counts(40, 12), topical_counts(3000, 100), []
+    found = search(queries, candidates, partial(group_maxima.best_positive, tally=n_products.append), 5, 3000)
+    assert_same_rows(found, [row[:3] for row in best_one_by_one(queries, candidates, 5)])
+    assert sum(n_products) < 8 * len(found)
+
+
+@pytest.mark.parametrize(("n_words", "scale"), [(40, 1), (150, 1), (40, 0.37), (12, 100_000)])
+def test_sums_and_counts_too_large_for_their_short_types_lose_no_match(n_words, scale):
+    queries, candidates = topical_counts(30, n_words) * scale, topical_counts(400, 100) * scale
+    queries[::3, 0] += 1
+    found = search(queries, candidates, group_maxima.best_positive, 5, 150)
+    assert_same_rows(found, [row[:3] for row in best_one_by_one(queries, candidates, 5)])
