@@ -22,6 +22,8 @@ from starsift.operators.similarity import TOP_K, best_matches, best_per_key
 from starsift.runtime import group_by_tile, materialize, spread_by
 
 BLOCK_ROWS = 2048
+# About the most found neighbours that one task merges. Tasks that grew with the table would spill what they sort.
+NEIGHBOURS_PER_TASK = 1 << 22
 
 # A signature packs this many terms, of this many bits each, into one integer.
 _SIGNATURE_TERMS, _TERM_BITS = 5, 12
@@ -42,6 +44,10 @@ def approximate_neighbours(
     n_rows, narrow_vector = _measure(filled)
     n_blocks = math.ceil(n_rows / block_rows)
     n_orders = n_orders or 1 + math.ceil(math.log(n_blocks, 6))
+    n_tasks = math.ceil(n_rows * n_orders * k / NEIGHBOURS_PER_TASK)
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return spread_by(rows, "key", min_tasks=n_tasks)
 
     @F.arrow_udf("array<bigint>")
     def sign(batch: pa.Array) -> pa.Array:
@@ -53,8 +59,8 @@ def approximate_neighbours(
     placed = with_position(copies, ["order", "signature", "key"], "place")
     block = F.floor(F.col("place") % n_rows * float(n_blocks) / n_rows)
     tile = (F.col("order").cast("long") * n_blocks + block).alias("tile")
-    tiles = spread_by(placed.select("key", tile), "key").groupBy("key").agg(F.collect_set("tile").alias("tiles"))
-    located = spread_by(filled.select("key", narrow_vector), "key").join(tiles, "key")
+    tiles = by_key(placed.select("key", tile)).groupBy("key").agg(F.collect_set("tile").alias("tiles"))
+    located = by_key(filled.select("key", narrow_vector)).join(tiles, "key")
     dealt = located.select("key", "vector", F.explode("tiles").alias("tile"))
     blocks = group_by_tile(dealt, n_orders * n_blocks, tiles_per_task=16)
     key_type = filled.schema["key"].dataType.simpleString()
@@ -66,7 +72,7 @@ def approximate_neighbours(
 
     lists = blocks.applyInArrow(lambda block: cosine.neighbour_lists(block, k), f"key {key_type}, found {list_type}")
     # A key has one list of k entries for each order, and no more. As two plain arrays it is half the size.
-    moved = spread_by(lists.select("key", "found.neighbour", "found.similarity"), "key")
+    moved = by_key(lists.select("key", "found.neighbour", "found.similarity"))
     merged = moved.groupBy("key").agg(F.flatten(F.collect_list(F.arrays_zip("neighbour", "similarity"))).alias("found"))
     ranked = merged.select("key", F.posexplode(best_distinct("found")))
     return ranked.select("key", "col.*", (F.col("pos") + 1).alias("rank"))

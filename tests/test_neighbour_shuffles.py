@@ -27,3 +27,11 @@ def test_only_keys_are_sorted_and_vectors_travel_as_small_as_is_exact(spark, mon
     found = neighbours.approximate_neighbours(spark.createDataFrame(block_of(matrix)), 3, n_orders=2).collect()
     assert seen == {"sorted": ["key", "order", "signature"], "values": f"array<{kind}>"}
     assert_same_rows(found, brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 3, above=0))
+
+
+def test_more_neighbours_are_merged_by_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "NEIGHBOURS_PER_TASK", 24)
+    matrix = topical_counts(40, 60)
+    found = neighbours.approximate_neighbours(spark.createDataFrame(block_of(matrix)), 3, n_orders=2)
+    assert found.rdd.getNumPartitions() == 10
+    assert_same_rows(found.collect(), brute_force.nearest(brute_force.cosine_matrix(matrix, matrix), 3, above=0))
