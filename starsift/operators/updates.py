@@ -87,7 +87,11 @@ class ProductSummary:
 
     def build(self, versions: DataFrame) -> None:
         """Write both tables from scratch."""
-        scored = materialize(score_versions(versions, self.score, measures=self.measures))
+        self.build_from_scored(score_versions(versions, self.score, measures=self.measures))
+
+    def build_from_scored(self, scored: DataFrame) -> None:
+        """The same from versions that have their ``measures`` already, as ``score_versions`` gives them."""
+        scored = materialize(scored)
         self.products.write(self.summarise(self._counted(scored)))
         self.reviews.write(scored)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,16 @@ from starsift.operators.rows import nan_to_null
 from starsift.operators.search_vectors import SEARCH_FEATURES, sum_by_product, text_vectors
 from starsift.operators.sentiment import SentimentAnalyzer
 from starsift.operators.similarity import TOP_K, refresh_neighbours
-from starsift.operators.updates import VERSION, ProductSummary, as_first_versions, merge_reviews, start_review_table
+from starsift.operators.updates import (
+    VERSION,
+    ProductSummary,
+    as_first_versions,
+    merge_reviews,
+    score_versions,
+    start_review_table,
+)
 from starsift.operators.vocabulary import Terms
-from starsift.runtime import small_table
+from starsift.runtime import materialize, small_table
 from starsift.sources.tables import FEED_SCHEMA, LEXICON_SCHEMA, REVIEW_SCHEMA, STOP_WORD_SCHEMA, spread_if_small
 from starsift.sources.versioned import Outputs
 
@@ -67,20 +74,24 @@ def refresh_similar_products(
     """
     outputs = Outputs(spark, output_dir)
     feed = nan_to_null(spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/review_feed.parquet"))
-    cleaner = TextCleaner.load(spark, data_dir)
+    clean = partial(TextCleaner.load(spark, data_dir).clean, text="review_text")
     terms, lists = outputs.table("terms"), outputs.table("neighbour_lists")
-    if not terms.exists():
+
+    @cache
+    def cleaned_reviews() -> DataFrame:
         reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
+        return materialize(score_versions(as_first_versions(reviews), clean, measures=["cleaned_text"]))
+
+    if not terms.exists():
         stop_lists = spark.read.schema(STOP_WORD_SCHEMA).parquet(f"{data_dir}/stop_words.parquet")
         stop_words = stop_lists.where(F.col("list_name") == "similarity")
-        cleaned = cleaner.clean(with_product(reviews), "review_text")
-        fitted = Terms.most_frequent(cleaned, "cleaned_text", SEARCH_FEATURES, stop_words)
+        fitted = Terms.most_frequent(with_product(cleaned_reviews()), "cleaned_text", SEARCH_FEATURES, stop_words)
         terms.write(small_table(spark, zip(fitted.terms), "term string"))
     vocabulary = Terms(sorted(row.term for row in terms.read().collect()))
     summary = ProductSummary(
         reviews=outputs.table("review_vectors", ["review_id"]),
         products=outputs.table("product_vectors", PRODUCT),
-        score=lambda reviews: text_vectors(cleaner.clean(reviews, "review_text"), "cleaned_text", vocabulary),
+        score=lambda reviews: text_vectors(clean(reviews), "cleaned_text", vocabulary),
         summarise=sum_by_product,
         measures=["vector"],
     )
@@ -91,8 +102,7 @@ def refresh_similar_products(
         return stored if current is stored else lists.write(current)
 
     if not summary.reviews.exists():
-        reviews = spread_if_small(spark.read.schema(REVIEW_SCHEMA).parquet(f"{data_dir}/reviews.parquet"))
-        summary.build(as_first_versions(nan_to_null(reviews)))
+        summary.build_from_scored(text_vectors(cleaned_reviews(), "cleaned_text", vocabulary))
         update_lists()
     summary.apply(feed)
     query, neighbour = product_columns("key", QUERY_PRODUCT), product_columns("neighbour")
