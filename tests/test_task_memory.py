@@ -5,10 +5,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from starsift.functions import bounds, postings
 from starsift.functions.matrices import sparse_rows
 from starsift.operators import ratings
+from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.test_candidate_search import block_of, topical_counts
 
 
@@ -33,6 +36,17 @@ def test_sketches_never_make_a_whole_block_dense():
     assert peak_megabytes(lambda: bounds._sketches([unit, unit], floors)) < 4096 * 1000 * 8 / 2**20
 
 
+@pytest.mark.parametrize("floor", [0.0, 0.9], ids=["crowded", "pruned"])
+def test_two_blocks_of_long_vectors_meet_without_copies_of_all_their_cells(floor):
+    matrix = topical_counts(4096, 1500, width=1000)
+    block = block_of(matrix).append_column("floor", pa.array(np.full(4096, floor)))
+    left, right, found = block[:2048], block[2048:], []
+    assert peak_megabytes(lambda: found.append(bounds.improving_pairs(left, right, 3))) < 2 * block.nbytes / 2**20
+    scores = brute_force.cosine_matrix(matrix[:2048], matrix[2048:])
+    expected = [(a, b + 2048, score) for a, b, score, _ in brute_force.nearest(scores[:50], 3, floor, skip_self=False)]
+    assert_same_rows([row for row in zip(*found[0].to_pydict().values()) if row[0] < 50], expected)
+
+
 def test_postings_that_all_meet_are_screened_in_little_memory():
     n_rows, vectors = 4096, block_of(np.ones((4096, 1)))["vector"].combine_chunks()
     summary = postings.summarise(vectors, np.zeros(1, int), 0.7)
